@@ -1,0 +1,85 @@
+"""The whole model selection, separately for every city whose rows fit into one task."""
+
+from collections.abc import Callable, Sequence
+from typing import Any
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+
+from hazecast.models.base import SEED
+from hazecast.models.city_ridge import Moments
+from hazecast.models.city_trees import grow_boosted, grow_forest
+from hazecast.models.dataset import LABEL
+from hazecast.models.holdout import baseline_predictions
+from hazecast.models.ridge import Ridge
+from hazecast.models.shapley import BACKGROUND_ROWS, EXPLAINED_ROWS
+from hazecast.models.trees import GradientBoosting, RandomForest
+from hazecast.schemas import FEATURES
+
+# ``coefficients`` and ``importances`` follow the order of the 25 features. A winner has either coefficients or trees.
+WINNER_SCHEMA = """
+    city_id bigint, model_name string,
+    candidate_metrics array<struct<candidate string, rmse double, mae double, r2 double>>,
+    importances array<double>, coefficients array<double>, intercept double, trees binary"""
+
+_RIDGE = Ridge.name
+_GROWERS = {RandomForest.name: grow_forest, GradientBoosting.name: grow_boosted}
+CANDIDATES = (_RIDGE, *_GROWERS)
+
+Predictor = Callable[[np.ndarray], np.ndarray]
+
+
+def _fit(name: str, x: np.ndarray, y: np.ndarray) -> tuple[Predictor, dict[str, Any]]:
+    """A candidate's predictor, and the fields in which it would be registered."""
+    if name == _RIDGE:
+        weights, intercept = Moments.of(np.column_stack([x, y])).ridge()
+        return lambda rows: rows @ weights + intercept, {"coefficients": weights, "intercept": intercept, "trees": None}
+    trees = _GROWERS[name](x, y)
+    return trees.predict, {"coefficients": None, "intercept": None, "trees": trees.to_bytes()}
+
+
+def _metrics(name: str, predicted: np.ndarray, observed: np.ndarray) -> dict[str, Any]:
+    """The same figures as ``holdout.regression_metrics``."""
+    errors = predicted - observed
+    rmse = float(np.sqrt(np.mean(errors**2)))
+    if np.ptp(observed) > 0:
+        r2 = 1 - rmse**2 / observed.var()
+    else:
+        r2 = float(len(observed) > 1 and rmse < 1e-9)
+    return {"candidate": name, "rmse": rmse, "mae": float(np.abs(errors).mean()), "r2": r2}
+
+
+def _importances(predict: Predictor, holdout: np.ndarray) -> np.ndarray:
+    """Mean absolute permutation Shapley values of the latest holdout rows, against the mean background row."""
+    explained, background = holdout[-EXPLAINED_ROWS:], holdout[-BACKGROUND_ROWS:]
+    width = holdout.shape[1]
+    place, step = np.random.default_rng(SEED).permutation(width), np.arange(2 * width + 1)[:, None, None]
+    typical = background[0] + (background - background[0]).mean(axis=0)
+    blends = np.where((step > place) & (step <= place + width), explained, typical)
+    changes = np.diff(predict(blends.reshape(-1, width)).reshape(len(step), -1), axis=0)
+    return np.abs(changes[place] - changes[place + width]).mean(axis=1) / 2
+
+
+def select_city_models(rows: DataFrame, candidates: Sequence[str] = CANDIDATES) -> DataFrame:
+    """One row in ``WINNER_SCHEMA`` per city of ``CityTrainingSets.rows``, which must hold no crowded city."""
+
+    def select(city: pd.DataFrame) -> pd.DataFrame:
+        city = city.sort_values("position")
+        train, test = city[city["is_train"]], city[~city["is_train"]]
+        test = test.assign(train_mean=train[LABEL].mean())
+        x, holdout, observed = train[list(FEATURES)].to_numpy(float), test[list(FEATURES)].to_numpy(float), test[LABEL].to_numpy()
+
+        fitted = {name: _fit(name, x, train[LABEL].to_numpy()) for name in candidates}
+        naive = [_metrics(name, test[column].to_numpy(), observed) for name, column in baseline_predictions("train_mean").items()]
+        measured = [_metrics(name, predict(holdout), observed) for name, (predict, _) in fitted.items()]
+        winner = min(measured, key=lambda metrics: metrics["rmse"])["candidate"]
+        predict, fields = fitted[winner]
+        outcome = {"model_name": winner, "candidate_metrics": naive + measured, "importances": _importances(predict, holdout)}
+        return pd.DataFrame([{"city_id": city["city_id"].iloc[0], **outcome, **fields}])
+
+    # Fitting costs far more than its input suggests, so the cities are spread more finely than Spark would by size.
+    spark = rows.sparkSession
+    tasks = max(8 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    needed = rows.selectExpr("city_id", "position", "is_train", LABEL, *FEATURES)
+    return needed.repartition(tasks, "city_id").groupBy("city_id").applyInPandas(select, WINNER_SCHEMA)

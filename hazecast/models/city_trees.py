@@ -1,0 +1,135 @@
+"""Tree ensembles for the rows of one small city, grown inside a task.
+
+Spark ML fits one model at a time, with several jobs per tree level, so it can't fit a model for each of many thousand
+cities. These helpers use the same settings as ``trees`` and only ever see cities whose size has been checked.
+"""
+
+import io
+import math
+from collections.abc import Sequence
+from typing import NamedTuple
+
+import numpy as np
+
+from hazecast.models.base import SEED
+from hazecast.models.trees import (
+    BOOSTING_DEPTH,
+    BOOSTING_RATE,
+    BOOSTING_STAGES,
+    FOREST_DEPTH,
+    FOREST_LEAF_ROWS,
+    FOREST_TREES,
+)
+
+BOOSTING_LEAF_ROWS = 20
+BOOSTING_LEAF_PENALTY = 0.01
+
+_SAMPLES_PER_PASS = 6_000
+_MIN_GAIN = 1e-9
+
+
+class Trees(NamedTuple):
+    """Trees whose leaf values add up to the prediction. A leaf is a node that is its own left and right child."""
+
+    roots: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
+    feature: np.ndarray
+    threshold: np.ndarray
+    value: np.ndarray
+
+    def predict(self, x: np.ndarray) -> np.ndarray:
+        rows = np.arange(len(x))
+        nodes = np.repeat(self.roots[:, None], len(x), axis=1)
+        while (self.left[nodes] != nodes).any():
+            nodes = np.where(x[rows, self.feature[nodes]] <= self.threshold[nodes], self.left[nodes], self.right[nodes])
+        return self.value[nodes].sum(axis=0)
+
+    def to_bytes(self) -> bytes:
+        buffer = io.BytesIO()
+        np.savez(buffer, **self._asdict())
+        return buffer.getvalue()
+
+    @classmethod
+    def from_bytes(cls, data: bytes) -> "Trees":
+        return cls(**np.load(io.BytesIO(data), allow_pickle=False))
+
+    @classmethod
+    def combine(cls, parts: Sequence["Trees"]) -> "Trees":
+        offsets = np.cumsum([0, *(len(part.value) for part in parts)], dtype=np.int32)
+        moved = [
+            part._replace(roots=part.roots + offset, left=part.left + offset, right=part.right + offset)
+            for part, offset in zip(parts, offsets)
+        ]
+        return cls(*map(np.concatenate, zip(*moved)))
+
+
+def grow(
+    x: np.ndarray, y: np.ndarray, draws: np.ndarray, depth: int, leaf_rows: int, shrink: float, penalty: float = 0.0
+) -> Trees:
+    """Grow one least-squares tree for each row of ``draws``, which says how often it has drawn each row of ``x``.
+
+    All trees grow a level at a time. ``order`` lists the samples node by node, once sorted by each feature, so the
+    gain of every possible split of a level comes from one cumulative sum.
+    """
+    tree, row = np.nonzero(draws)
+    weight, target, values = draws[tree, row].astype(float), y[row], np.ascontiguousarray(x[row].T)
+    order = np.lexsort((values, np.broadcast_to(tree, values.shape)))
+    sizes = np.bincount(tree)
+    levels, first_node = [], 0
+    for level in range(depth + 1):
+        starts, members = np.cumsum(sizes) - sizes, order[0]
+        node = np.repeat(np.arange(len(sizes)), sizes)
+        mass = np.add.reduceat(weight[members], starts)
+        total = np.add.reduceat((weight * target)[members], starts)
+
+        centred = np.zeros_like(target)
+        centred[members] = weight[members] * (target[members] - (total / mass)[node])
+        left_mass = np.cumsum(weight[order], axis=1) - (np.cumsum(mass) - mass)[node]
+        gain = np.cumsum(centred[order], axis=1) ** 2 / np.maximum(left_mass * (mass[node] - left_mass), 1)
+        ordered = np.take_along_axis(values, order, axis=1)
+        gain[:, :-1] *= ordered[:, :-1] < ordered[:, 1:]
+
+        left_rows = np.arange(len(members)) - starts[node] + 1
+        allowed = (np.minimum(left_rows, sizes[node] - left_rows) >= leaf_rows) & (level < depth)
+        best = gain.max(axis=0) * mass[node] * allowed
+        cut = np.lexsort((-best, node))[starts]
+        feature, splits = gain[:, cut].argmax(axis=0), best[cut] > _MIN_GAIN
+        below, above = ordered[feature, cut], ordered[feature, cut + splits]
+        threshold = np.where((below + above) / 2 < above, (below + above) / 2, below)
+
+        own = first_node + np.arange(len(sizes))
+        first_node += len(sizes)
+        child = first_node + np.cumsum(splits) - 1
+        children = np.where(splits, [child, child + splits.sum()], own).astype(np.int32)
+        levels.append((*children, feature.astype(np.int8), threshold, shrink * total / (mass + penalty)))
+        if not splits.any():
+            break
+
+        side = np.zeros(len(target), np.int8)
+        side[members] = splits[node] * np.where(values[feature[node], members] <= threshold[node], 1, 2)
+        sides = side[order]
+        order = np.hstack([order[sides == which].reshape(len(order), -1) for which in (1, 2)])
+        sizes = np.concatenate([left_rows[cut][splits], (sizes - left_rows[cut])[splits]])
+    return Trees(np.arange(len(draws), dtype=np.int32), *map(np.concatenate, zip(*levels)))
+
+
+def grow_forest(x: np.ndarray, y: np.ndarray) -> Trees:
+    """The mean of 250 trees on bootstrap samples, grown in groups that fit the processor's cache."""
+    draws = np.random.default_rng(SEED).multinomial(len(y), np.full(len(y), 1 / len(y)), FOREST_TREES)
+    groups = np.array_split(draws, min(FOREST_TREES, math.ceil(draws.size / _SAMPLES_PER_PASS)))
+    return Trees.combine([grow(x, y, group, FOREST_DEPTH, FOREST_LEAF_ROWS, 1 / FOREST_TREES) for group in groups])
+
+
+def grow_boosted(x: np.ndarray, y: np.ndarray) -> Trees:
+    """The mean label plus up to 250 trees, each fitted to the residuals of the earlier ones."""
+    every_row = np.ones((1, len(y)), int)
+    stages = [grow(x, y, every_row, depth=0, leaf_rows=1, shrink=1.0)]
+    residual = y - y.mean()
+    for _ in range(BOOSTING_STAGES):
+        stage = grow(x, residual, every_row, BOOSTING_DEPTH, BOOSTING_LEAF_ROWS, BOOSTING_RATE, BOOSTING_LEAF_PENALTY)
+        if len(stage.value) == 1:
+            break
+        stages.append(stage)
+        residual -= stage.predict(x)
+    return Trees.combine(stages)

@@ -1,0 +1,83 @@
+"""Reports on trained models."""
+
+import json
+from collections.abc import Mapping
+from typing import Any
+
+from pyspark.sql import DataFrame
+
+from hazecast.functions import markdown
+from hazecast.functions.clock import utc_text
+from hazecast.models.registry import REPORT_SECTIONS
+from hazecast.operators.frames import with_columns
+
+# The title of each section of an entry's report, and the heading of each of its columns.
+_LAYOUT = {
+    "candidate": ("Candidates on the holdout", {"item": "candidate", "figure": "rmse", "mae": "mae", "r2": "r2"}),
+    "excluded": ("Weather columns left out", {"item": "feature"}),
+    "weather_missing": ("Missing weather", {"item": "feature", "figure": "fraction"}),
+    "top_feature": ("Most important features", {"item": "feature", "figure": "importance"}),
+}
+_DECIMALS = 4
+
+
+def entry_reports(entries: DataFrame) -> DataFrame:
+    """``entry_id``, ``city_id`` and the Markdown ``report`` of each registry entry."""
+
+    def section(name: str) -> str:
+        title, headings = _LAYOUT[name]
+        cells = (
+            markdown.plain("line.item") if field == "item" else markdown.figure(f"line.{field}", _DECIMALS) for field in headings
+        )
+        return markdown.section(title, list(headings.values()), f"transform({name}, line -> {markdown.table_row(cells)})")
+
+    overview = markdown.facts(
+        {
+            "Version": markdown.plain("version_text"),
+            "Type": markdown.plain("model_type"),
+            "Trained at": markdown.plain(utc_text("trained_at")),
+            "Rows": markdown.plain("training_rows"),
+            "Holdout rows": markdown.plain("test_rows"),
+        }
+    )
+    report = markdown.document("concat('Model ', entry_id, ' of city ', city_id)", overview, *map(section, _LAYOUT))
+    return with_columns(entries, REPORT_SECTIONS).selectExpr("entry_id", "city_id", f"{report} AS report")
+
+
+def _json(document: Mapping[str, Any]) -> str:
+    return json.dumps(document, indent=2, sort_keys=True) + "\n"
+
+
+def explanation_documents(model_name: str, summary: Mapping[str, Any]) -> dict[str, str]:
+    """The explanation summary and the bare feature ranking of a fleet-wide model, by file name."""
+    return {
+        "explanation_summary.json": _json({"model_name": model_name, **summary}),
+        "feature_importance.json": _json({"model_name": model_name, "top_features": summary["top_features"]}),
+    }
+
+
+def training_documents(metadata: Mapping[str, Any]) -> dict[str, str]:
+    """Everything that is written about one fleet-wide training, by file name."""
+    explanation = metadata["explanation"]
+    report = [
+        f"# Training of {metadata['trained_at']}",
+        "",
+        f"- Selected: {metadata['model_name']}",
+        f"- Rows: {metadata['training_rows']}, of which the last {metadata['test_rows']} are held out",
+        f"- Weather columns left out: {', '.join(metadata['excluded_feature_columns']) or 'none'}",
+        "",
+        "## Candidates on the holdout",
+        "",
+        "| candidate | rmse | mae | r2 |",
+        "| --- | --- | --- | --- |",
+        *("| {candidate} | {rmse:.4f} | {mae:.4f} | {r2:.4f} |".format(**row) for row in metadata["candidate_metrics"]),
+        "",
+        f"## Most important features ({explanation['method']})",
+        "",
+        *("- {feature}: {importance:.4f}".format(**row) for row in explanation["top_features"]),
+    ]
+    return {
+        "metadata.json": _json(metadata),
+        "training_report.md": "\n".join(report) + "\n",
+        **explanation_documents(metadata["model_name"], explanation),
+    }
