@@ -115,13 +115,13 @@ class DenseNetwork(SavedAsJson):
 
     def predict(self, frame: DataFrame) -> DataFrame:
         layers = _layers(np.array(self.parameters), len(self.features))
-        label = self.scaling[LABEL]
+        mean, std = self.scaling[LABEL].mean, self.scaling[LABEL].std
 
         @F.pandas_udf("double")
         def network(rows: pd.DataFrame) -> pd.Series:
             # Each row is multiplied as a matrix of its own, so equal rows give equal bits in any batch.
             output = _forward(layers, np.ascontiguousarray(rows.to_numpy())[:, None, :])[-1]
-            return pd.Series(label.mean + label.std * output.ravel())
+            return pd.Series(mean + std * output.ravel())
 
         columns = ", ".join(f"{self.scaling[name].standardized(name)} AS {name}" for name in self.features)
         return frame.withColumn(PREDICTION, network(F.expr(f"struct({columns})")))

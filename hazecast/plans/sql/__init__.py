@@ -1,6 +1,6 @@
 """Plain restatements of the queries in DuckDB's SQL, over views named after the input tables.
 
-``<query>.sql`` states one query. A first line such as ``-- uses: zones, lagged`` names other files, here or in
+``<query>.sql`` states one query. Leading lines such as ``-- uses: readings, bands`` name other files, here or in
 ``parts``, that it reads as common table expressions. ``name=template(argument)`` reads ``parts/template.sql`` under
 the given name, with ``argument`` in place of ``$rows``.
 """
@@ -30,7 +30,7 @@ def _add(use: str, tables: dict[str, str]) -> None:
         return
     file, _, rows = (call or name).removesuffix(")").partition("(")
     text = next(_FOLDER.rglob(f"{file}.sql")).read_text(encoding="utf-8").strip()
-    if text.startswith(_USES):
+    while text.startswith(_USES):
         uses, text = text.removeprefix(_USES).split("\n", 1)
         for used in uses.split(","):
             _add(used, tables)

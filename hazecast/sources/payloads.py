@@ -41,6 +41,12 @@ def _has_time(item: str) -> str:
     return is_digits(f"{item}.dt", 10)
 
 
+def _as_variant(text: str) -> str:
+    """VARIANT would turn ``2.0`` into ``2``. Quoting such times and levels first keeps them from passing as digits."""
+    fractional = r'("(?:dt|aqi)"\s*:\s*)((?:0|[1-9]\d*)\.\d+)(?=\s*[,}])'
+    return f"""try_parse_json(regexp_replace({text}, r'{fractional}', '$1"$2"'))"""
+
+
 def _read_bodies(responses: DataFrame, endpoints: Sequence[str] | None, schema: str) -> DataFrame:
     """Add ``body``: the payload in ``schema``, or null unless the payload is exactly one JSON object.
 
@@ -55,7 +61,7 @@ def _read_bodies(responses: DataFrame, endpoints: Sequence[str] | None, schema:
     return (
         spread(responses)
         .selectExpr("*", f"from_json({envelope}, '{envelope_schema}', {_STRICT_JSON}) AS strict")
-        .selectExpr("*", f"if(strict.unfit IS NULL, NULL, try_parse_json({envelope})) AS loose")
+        .selectExpr("*", f"if(strict.unfit IS NULL, NULL, {_as_variant(envelope)}) AS loose")
         .selectExpr(
             *_RESPONSE,
             "payload",
