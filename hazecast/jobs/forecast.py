@@ -22,6 +22,7 @@ from hazecast.sinks.documents import json_lines
 from hazecast.sinks.warehouse import Warehouse
 from hazecast.sources import payloads
 from hazecast.sources.inputs import Inputs
+from hazecast.sources.sample import sample_forecast_inputs
 
 PREDICTION_ROW = (
     *KEY,
@@ -46,10 +47,9 @@ class ForecastRun:
 
 def read_forecast_inputs(inputs: Inputs, horizon: int | None = None, only: DataFrame | None = None) -> DataFrame:
     """The future rows of all cities, or of those in ``only``; other cities' responses are then not even parsed."""
-    pollution, weather = inputs["pollution_responses"], inputs["weather_responses"]
     return forecast_inputs(
-        payloads.pollution_rows(payloads.parse_pollution(pollution, ["forecast"]).transform(_among, only)),
-        payloads.forecast_weather_rows(payloads.parse_forecast_weather(weather).transform(_among, only)),
+        payloads.pollution_rows(payloads.parse_pollution(_among(inputs["pollution_responses"], only), ["forecast"])),
+        payloads.forecast_weather_rows(payloads.parse_forecast_weather(_among(inputs["weather_responses"], only))),
         inputs["cities"],
         horizon,
     )
@@ -59,8 +59,8 @@ def _among(rows: DataFrame, cities: DataFrame | None) -> DataFrame:
     return rows if cities is None else rows.join(cities, "city_id", "left_semi")
 
 
-def _roll(inputs: Inputs, warehouse: Warehouse, horizon: int | None, model_folder: str | None, version: int | None) -> DataFrame:
-    future, history = read_forecast_inputs(inputs, horizon), current_rows(warehouse.features, inputs, "stored_features")
+def _roll(inputs: Inputs, warehouse: Warehouse, future: DataFrame, model_folder: str | None, version: int | None) -> DataFrame:
+    history = current_rows(warehouse.features, inputs, "stored_features")
     if model_folder is None:
         return roll_city_models(future, history, current_rows(warehouse.registry, inputs, "model_versions"), inputs["cities"])
     stored = ModelStore(inputs.spark, model_folder).load(version)
@@ -96,6 +96,7 @@ def run(
     model_folder: str | None = None,
     model_version: int | None = None,
     import_stored: bool = True,
+    sample: bool = False,
 ) -> ForecastRun:
     """Forecast every city that has a usable model and forecast response; other cities keep their old predictions.
 
@@ -105,11 +106,13 @@ def run(
         model_folder: A store of fleet-wide models to serve, in place of each city's entry in the registry.
         model_version: The version to serve from ``model_folder``, if not the newest approved one.
         import_stored: Whether a new prediction table starts from the input's ``prediction_log``.
+        sample: Whether to forecast invented series instead of the forecast responses.
     """
     inputs, warehouse = Inputs(spark, input_folder), Warehouse(spark, output_folder)
 
     def predict() -> DataFrame:
-        rolled = _roll(inputs, warehouse, horizon, model_folder, model_version)
+        future = sample_forecast_inputs(inputs["cities"], as_of, horizon) if sample else read_forecast_inputs(inputs, horizon)
+        rolled = _roll(inputs, warehouse, future, model_folder, model_version)
         stamped = with_prediction_labels(rolled).selectExpr("*", f"{instant(as_of)} AS created_at")
         return materialize(stamped.selectExpr(*PREDICTION_ROW, "model_version"))
 

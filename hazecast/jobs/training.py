@@ -19,7 +19,10 @@ from hazecast.reports.models import training_documents
 from hazecast.schemas import FEATURES
 from hazecast.session import concurrently
 from hazecast.settings import as_utc
+from hazecast.sinks.files import Folder
+from hazecast.sinks.tables import KeyedTable
 from hazecast.sources.inputs import read_features, read_table
+from hazecast.sources.sample import sample_history
 
 DEFAULT_CANDIDATES = ("ridge", "random_forest", "hist_gradient_boosting")
 
@@ -106,9 +109,16 @@ def run(
     candidates: Sequence[str] = DEFAULT_CANDIDATES,
     approval: str | None = None,
     leak_free: bool = False,
+    sample_if_empty: bool = False,
 ) -> TrainingRun:
-    """Train one model for all cities. Raises ``TooFewRowsError`` with fewer than 24 scored rows."""
-    data = TrainingSet.prepare(read_features(spark, feature_table), read_table(spark, "cities", cities_table), leak_free)
+    """Train one model for all cities. Raises ``TooFewRowsError`` with fewer than 24 scored rows.
+
+    With ``sample_if_empty``, a feature table that is absent or empty is first filled with invented series.
+    """
+    cities = read_table(spark, "cities", cities_table)
+    if sample_if_empty and (not Folder(spark, feature_table).has() or read_features(spark, feature_table).isEmpty()):
+        KeyedTable(spark, feature_table).upsert(sample_history(cities, as_of))
+    data = TrainingSet.prepare(read_features(spark, feature_table), cities, leak_free)
     stored = train_into_store(data, ModelStore(spark, model_folder), as_of, candidates, approval)
     sizes = (data.holdout.rows, data.holdout.test_rows, len(data.features))
     rows = [(*row.values(), row["candidate"] == stored.model.name, *sizes) for row in stored.metadata["candidate_metrics"]]

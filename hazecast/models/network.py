@@ -27,8 +27,10 @@ from hazecast.session import cached
 HIDDEN_UNITS = (48, 24)
 DROPOUT = 0.1
 PASSES = 25
-BATCH_ROWS = 64
+BATCH_ROWS = (8, 64)
 LEARNING_RATE = 0.003
+# Decay of the input weights, which keeps spikes in features of little use from reaching the prediction.
+INPUT_DECAY = 1.0
 MIN_TRAIN_ROWS = 96
 PARTITION_ROWS = (2_000, 200_000)
 
@@ -76,13 +78,15 @@ def _descend(start: np.ndarray, number: int, chunks: Iterator[pd.DataFrame]) ->
     for chunk in chunks:
         layers = _layers(parameters, chunk.shape[1] - 1)
         rows += len(chunk)
-        for batch in np.array_split(random.permutation(chunk.to_numpy()), math.ceil(len(chunk) / BATCH_ROWS)):
+        batch_rows = np.clip(len(chunk) / 100, *BATCH_ROWS)
+        for batch in np.array_split(random.permutation(chunk.to_numpy()), math.ceil(len(chunk) / batch_rows)):
             kept = (random.random((len(batch), HIDDEN_UNITS[0])) >= DROPOUT) / (1 - DROPOUT)
             gradient = _gradient(layers, batch[:, :-1], batch[:, -1], kept)
             steps += 1
             momentum += 0.1 * (gradient - momentum)
             energy += 0.001 * (gradient**2 - energy)
             parameters -= rate / (1 - 0.9**steps) * momentum / (np.sqrt(energy / (1 - 0.999**steps)) + 1e-7)
+            layers[0][:-1] *= 1 - rate * INPUT_DECAY
     if rows:
         yield pd.DataFrame({"rows": [float(rows)], "parameters": [parameters]})
 

@@ -33,6 +33,13 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def widened(frame: DataFrame, like: DataFrame) -> DataFrame:
+    """Add, as nulls, the columns of ``like`` that ``frame`` lacks."""
+    present = set(frame.columns)
+    absent = {field.name: F.lit(None).cast(field.dataType) for field in like.schema if field.name not in present}
+    return frame.withColumns(absent) if absent else frame
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.jobs.common import set_aside
-from hazecast.operators.features import hourly_weather, recent_features
+from hazecast.operators.features import hourly_weather, newest_features, recent_features
 from hazecast.plans import SNAPSHOT_TIME
 from hazecast.session import scratch_folder
 from hazecast.settings import HourWindow
@@ -53,6 +53,11 @@ def feature_read_with_fallback(spark: SparkSession, folder: str) -> DataFrame:
     return recent_features(Inputs(spark, folder)["stored_features"], feature_csv_load(spark, folder))
 
 
+def newest_feature_rows(spark: SparkSession, folder: str, limit: int = 200) -> DataFrame:
+    """The tail of the feature table: its latest rows across all cities."""
+    return newest_features(Inputs(spark, folder)["stored_features"], limit)
+
+
 def weather_window_hourly(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
     """The cached weather of the last 60 days, one row per city and hour."""
     return hourly_weather(Inputs(spark, folder)["weather_readings"], HourWindow.ending(as_of))

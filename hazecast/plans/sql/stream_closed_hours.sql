@@ -1,0 +1,2 @@
+-- uses: stream_hourly_last_reading
+SELECT * FROM stream_hourly_last_reading WHERE window_end <= (SELECT max(event_time) - INTERVAL 2 HOUR FROM air_readings)

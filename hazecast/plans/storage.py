@@ -10,7 +10,7 @@ from hazecast.models.registry import report_lines, version_choice
 from hazecast.operators import outlook
 from hazecast.operators.batching import successive_batches
 from hazecast.operators.features import export_records
-from hazecast.operators.frames import summarize, union_all
+from hazecast.operators.frames import summarize, union_all, widened
 from hazecast.operators.merging import with_row_change
 from hazecast.operators.ranking import keep_last
 from hazecast.plans import SNAPSHOT_TIME
@@ -52,7 +52,7 @@ def feature_cache_merge(spark: SparkSession, folder: str) -> DataFrame:
         lambda: warehouse.features.start_from(stored),
     )
     warehouse.features.upsert(incoming)
-    merged = warehouse.features.read()
+    merged = widened(warehouse.features.read(), like=incoming)
     DocumentFolder(spark, warehouse.path("feature_csv")).publish(features=csv_files(merged.orderBy(*KEY)))
     return with_row_change(merged, stored, incoming, KEY).selectExpr(*KEY, "row_change", "city", *stored.drop(*KEY).columns)
 

@@ -1,53 +1,64 @@
 """Queries that replay whole input tables through a streaming job and return the table that it has built."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.session import scratch_folder
 from hazecast.sources.inputs import Inputs
 from hazecast.streaming.alerts import PredictionAlerts
 from hazecast.streaming.base import StreamJob
+from hazecast.streaming.closed_hours import ClosedHours
 from hazecast.streaming.ingest import HourlyLastReading, LatestRecord, PayloadIngest
 from hazecast.streaming.lags import LagsOnArrival, LateRowRepair
 from hazecast.streaming.replay import replay
 from hazecast.streaming.weather import WeatherMatch
 
+_IN_TIME_ORDER = "coalesce(unix_micros(event_time), 0)"
+
 
-def _replayed(job_class: type[StreamJob], inputs: Inputs, *feeds: str, **options: str) -> DataFrame:
-    scratch = scratch_folder(inputs.spark, job_class.table_name)
-    return replay(job_class(inputs.spark, f"{scratch}/landing", f"{scratch}/output", **options), inputs, *feeds)
+def _replayed(make_job: Callable[[SparkSession, str, str], StreamJob], inputs: Inputs, **feeds: str) -> DataFrame:
+    scratch = scratch_folder(inputs.spark, "stream")
+    return replay(make_job(inputs.spark, f"{scratch}/landing", f"{scratch}/output"), inputs, feeds)
 
 
 def stream_payload_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The scored readings, by city and time, of pollution responses ingested as they land."""
-    return _replayed(PayloadIngest, Inputs(spark, folder), "pollution_responses")
+    return _replayed(PayloadIngest, Inputs(spark, folder), pollution_responses="response_id")
 
 
 def stream_hourly_last_reading(spark: SparkSession, folder: str) -> DataFrame:
     """The last reading of each city and hour, kept up to date from the feed."""
-    return _replayed(HourlyLastReading, Inputs(spark, folder), "air_readings")
+    return _replayed(HourlyLastReading, Inputs(spark, folder), air_readings="reading_id")
+
+
+def stream_closed_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """The final reading of each city and hour that the feed, replayed in time order, has left two hours behind."""
+    return _replayed(ClosedHours, Inputs(spark, folder), air_readings=_IN_TIME_ORDER)
 
 
 def stream_latest_record(spark: SparkSession, folder: str) -> DataFrame:
     """One scored latest record per city, kept up to date from the feed."""
-    return _replayed(LatestRecord, Inputs(spark, folder), "air_readings")
+    return _replayed(LatestRecord, Inputs(spark, folder), air_readings="reading_id")
 
 
 def stream_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """An alert for every unhealthy predicted hour, raised as predictions arrive."""
     inputs = Inputs(spark, folder)
-    return _replayed(PredictionAlerts, inputs, "prediction_log", cities_table=inputs.path("cities"))
+    return _replayed(partial(PredictionAlerts, cities_table=inputs.path("cities")), inputs, prediction_log="prediction_id")
 
 
 def stream_lags_on_arrival(spark: SparkSession, folder: str) -> DataFrame:
     """Every feature row with the true lags that it was given on arrival."""
-    return _replayed(LagsOnArrival, Inputs(spark, folder), "stored_features")
+    return _replayed(LagsOnArrival, Inputs(spark, folder), stored_features=_IN_TIME_ORDER)
 
 
 def stream_late_row_repair(spark: SparkSession, folder: str) -> DataFrame:
     """Scores and lags by city and time, kept right while late and corrected readings arrive."""
-    return _replayed(LateRowRepair, Inputs(spark, folder), "air_readings")
+    return _replayed(LateRowRepair, Inputs(spark, folder), air_readings="reading_id")
 
 
 def stream_weather_match(spark: SparkSession, folder: str) -> DataFrame:
     """Every timed reading with its nearest weather, matched between two live feeds."""
-    return _replayed(WeatherMatch, Inputs(spark, folder), "air_readings", "weather_readings")
+    return _replayed(WeatherMatch, Inputs(spark, folder), air_readings="reading_id", weather_readings="weather_id")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hazecast.functions.clock import utc_date
-from hazecast.operators.frames import no_rows
+from hazecast.operators.frames import no_rows, widened
 from hazecast.operators.merging import merge_fields, replace_rows
 from hazecast.operators.ranking import keep_last
 from hazecast.schemas import KEY
@@ -91,8 +91,8 @@ class KeyedTable(_Table):
         return [date.fromisoformat(part) for part in self._parts_of(rows) if part not in (_ONLY_PART, _UNDATED_PART)]
 
     def read_keys(self, wanted: DataFrame) -> DataFrame:
-        """The stored rows whose keys occur in ``wanted``."""
-        stored = self._scan(self._manifest(), self._parts_of(wanted))
+        """The stored rows whose keys occur in ``wanted``, with at least the columns of ``wanted``."""
+        stored = widened(self._scan(self._manifest(), self._parts_of(wanted)), like=wanted)
         return stored.join(wanted.selectExpr(*self.keys), list(self.keys), "left_semi")
 
     def start_from(self, rows: DataFrame) -> None:

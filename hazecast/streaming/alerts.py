@@ -1,17 +1,16 @@
 """Alerts raised as predictions arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from hazecast.functions import scale
 from hazecast.sources.inputs import read_table
-from hazecast.streaming.base import StreamJob
+from hazecast.streaming.base import AppendingStreamJob
 
 _SCORE = "predicted_aqi_score"
 
 
-class PredictionAlerts(StreamJob):
-    """One alert for every unhealthy predicted hour. The stream has no state, and the file sink commits exactly once."""
+class PredictionAlerts(AppendingStreamJob):
+    """One alert for every unhealthy predicted hour. Overlapping runs each raise their own."""
 
     table_name = "raised_alerts"
 
@@ -21,7 +20,7 @@ class PredictionAlerts(StreamJob):
         super().__init__(spark, landing_folder, output_folder, files_per_batch)
         self.cities_table = cities_table
 
-    def _alerts(self) -> DataFrame:
+    def rows(self) -> DataFrame:
         names = read_table(self.spark, "cities", self.cities_table).select("city_id", "city")
         return self.feed("prediction_log").where(scale.is_alert(_SCORE)).join(names, "city_id", "left").selectExpr(
             "prediction_id",
@@ -32,9 +31,3 @@ class PredictionAlerts(StreamJob):
             f"{scale.clamp(_SCORE)} AS {_SCORE}",
             f"{scale.alert_level(_SCORE)} AS alert_level",
         )
-
-    def writer(self) -> DataStreamWriter:
-        return self._alerts().writeStream.format("parquet").option("path", self.table_path)
-
-    def result(self) -> DataFrame:
-        return self.spark.read.schema(self._alerts().schema).parquet(self.table_path)

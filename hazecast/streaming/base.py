@@ -54,3 +54,17 @@ class StreamJob(ABC):
     @abstractmethod
     def result(self) -> DataFrame:
         """The maintained table as it is now."""
+
+
+class AppendingStreamJob(StreamJob):
+    """A job whose rows are final when they are emitted. Spark's file sink commits each batch exactly once."""
+
+    @abstractmethod
+    def rows(self) -> DataFrame:
+        """The stream to append."""
+
+    def writer(self) -> DataStreamWriter:
+        return self.rows().writeStream.format("parquet").option("path", self.table_path)
+
+    def result(self) -> DataFrame:
+        return self.spark.read.schema(self.rows().schema.toDDL()).parquet(self.table_path)

@@ -1,5 +1,6 @@
 """Feeding archived tables through a streaming job, to build its table for the first time."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -9,22 +10,13 @@ from hazecast.session import concurrently
 from hazecast.sources.inputs import Inputs
 from hazecast.streaming.base import StreamJob
 
-# What rises with arrival in each feed.
-ARRIVAL_ORDER = {
-    "pollution_responses": "response_id",
-    "air_readings": "reading_id",
-    "weather_readings": "weather_id",
-    "prediction_log": "prediction_id",
-    "stored_features": "unix_micros(event_time)",
-}
 
-
-def replay(job: StreamJob, inputs: Inputs, *feeds: str, deliveries: int = 3) -> DataFrame:
-    """Land the whole of each of ``feeds`` in arrival order, and return the job's table.
+def replay(job: StreamJob, inputs: Inputs, feeds: Mapping[str, str], deliveries: int = 3) -> DataFrame:
+    """Land the whole of each of ``feeds`` in the order of the integer that it maps to, and return the job's table.
 
     The job stops after each delivery and resumes from its checkpoint for the next.
     """
-    cut = [partial(successive_batches, inputs[feed], ARRIVAL_ORDER[feed], deliveries) for feed in feeds]
+    cut = [partial(successive_batches, inputs[feed], arrival, deliveries) for feed, arrival in feeds.items()]
     for number, batches in enumerate(zip(*concurrently(job.spark, *cut))):
         folders = (f"{job.landing(feed)}/replay-{number}" for feed in feeds)
         concurrently(job.spark, *(partial(batch.write.parquet, folder) for batch, folder in zip(batches, folders)))

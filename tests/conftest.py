@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from hazecast.session import GROUP_ROWS_SETTING
 from tests import awkward_tables
-from tests.support import session_setting
+from tests.support import session_setting, write_inputs
 
 
 @pytest.fixture(scope="session")
@@ -40,6 +40,11 @@ def awkward_folder(tmp_path_factory) -> str:
     return awkward_tables.write(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def empty_folder(tmp_path_factory) -> str:
+    return write_inputs(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def tiny_groups(spark):
     """Makes any city with more than 10 rows count as crowded."""

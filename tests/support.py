@@ -4,15 +4,19 @@ import math
 from collections.abc import Iterable, Mapping
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
+from functools import cache
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.plans import sql
 from hazecast.schemas import INPUT_SCHEMAS
+from hazecast.sinks.versions import VersionLog
 
 NOW = datetime(2025, 4, 1, tzinfo=timezone.utc)
 
@@ -35,6 +39,7 @@ def session_setting(spark: SparkSession, key: str, value: str):
             spark.conf.set(key, previous)
 
 
+@cache
 def _arrow_schema(table: str) -> pa.Schema:
     ddl = INPUT_SCHEMAS[table].replace("array<struct<", "struct(").replace(">>", ")[]").replace("array<", "")
     with duckdb.connect() as connection:
@@ -96,3 +101,17 @@ def assert_same_rows(actual: list[dict], expected: list[dict], tolerance: float
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
     for found, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
         assert _close(found, wanted, tolerance), f"found {found}, expected {wanted}"
+
+
+@contextmanager
+def stopped_before_publishing(table: str):
+    """Fail the run in the block at the moment when its finished files would become part of ``table``."""
+    publish = VersionLog.publish
+
+    def stop(log: VersionLog, *arguments):
+        if log.folder.path.endswith(f"/{table}"):
+            raise RuntimeError("stopped on purpose")
+        publish(log, *arguments)
+
+    with mock.patch.object(VersionLog, "publish", stop), pytest.raises(Exception, match="stopped on purpose"):
+        yield
