@@ -44,13 +44,12 @@ def _winners(features: DataFrame, cities: DataFrame, warehouse: Warehouse, as_of
     """Ordinary cities train side by side, each inside a task. A crowded one takes its turn on the whole cluster."""
     crowding = Crowding.of(features)
     data = CityTrainingSets.prepare(features, cities, crowding=crowding)
-    rows, large = data.rows, []
-    if crowding.cities is not None:
-        rows = rows.join(crowding.cities, "city_id", "left_anti")
-        for (city_id,) in crowding.cities.join(data.profiles, "city_id", "left_semi").toLocalIterator():
-            own_data = TrainingSet.prepare(features.where(f"city_id = {city_id}"), cities)
-            own_store = ModelStore(warehouse.spark, warehouse.path(f"city_models/{city_id}"))
-            large.append(_as_winner(city_id, train_into_store(own_data, own_store, as_of, candidates)))
+    large = []
+    for (city_id,) in crowding.crowded_rows(data.profiles).select("city_id").toLocalIterator():
+        own_data = TrainingSet.prepare(features.where(f"city_id = {city_id}"), cities)
+        own_store = ModelStore(warehouse.spark, warehouse.path(f"city_models/{city_id}"))
+        large.append(_as_winner(city_id, train_into_store(own_data, own_store, as_of, candidates)))
+    rows = crowding.calm_rows(data.rows)
     saved = warehouse.spark.createDataFrame(large, f"{WINNER_SCHEMA}, model_folder string")
     return materialize(union_all([select_city_models(rows, candidates), saved]).join(data.profiles, "city_id"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from hazecast.functions.clock import floor_hour, in_window, utc_text
 from hazecast.operators.calendar import with_calendar, with_local_text, with_zone
-from hazecast.operators.frames import with_columns
+from hazecast.operators.frames import summarize, with_columns
 from hazecast.operators.lags import with_lags
 from hazecast.operators.matching import with_nearest_weather
 from hazecast.operators.merging import first_available
@@ -22,11 +22,21 @@ def last_per_instant(feed: DataFrame, arrival: Sequence[str]) -> DataFrame:
     return keep_last(feed.where("event_time IS NOT NULL"), KEY, arrival)
 
 
-def last_per_hour(feed: DataFrame, arrival: Sequence[str], **aggregates: str) -> DataFrame:
+def last_per_hour(feed: DataFrame, arrival: Sequence[str]) -> DataFrame:
     """The latest row of each city and UTC hour. ``event_time`` becomes the hour, ``measured_at`` the row's own time."""
     timed = feed.where("event_time IS NOT NULL")
     floored = with_columns(timed, {"event_time": floor_hour("event_time"), "measured_at": "event_time"})
-    return keep_last(floored, KEY, ["measured_at", *arrival], **aggregates)
+    return keep_last(floored, KEY, ["measured_at", *arrival])
+
+
+def clean_hourly_readings(readings: DataFrame) -> DataFrame:
+    """The last reading of each city and UTC hour, with the number of distinct readings in that hour."""
+    values = ("ow_aqi", *POLLUTANTS)
+    timed = readings.where("event_time IS NOT NULL")
+    identities = timed.selectExpr("city_id", f"{floor_hour('event_time')} AS event_time", "reading_id")
+    counts = summarize(identities, KEY, readings_in_hour="count(DISTINCT reading_id)")
+    hourly = last_per_hour(timed.selectExpr(*KEY, "reading_id", *values), ["reading_id"])
+    return hourly.join(counts, list(KEY)).selectExpr(*KEY, "measured_at", "reading_id", "readings_in_hour", *values)
 
 
 def hourly_weather(weather: DataFrame, window: HourWindow) -> DataFrame:

@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame
 from hazecast.functions.numbers import double_literal
 from hazecast.operators.frames import melt, summarize
 from hazecast.operators.timeline import Crowding
+from hazecast.session import broadcast_if_small
 
-# Cells keep the order of the values and are about 0.025% wide.
-_CELL = "floor(signum(value) * log1p(abs(value)) * 4096) AS cell"
+# Cells keep the order of the values. They are 0.001 wide around 1 and 0.17 wide around 1,000.
+_CELL = "floor(signum(value) * sqrt(sqrt(abs(value))) * 4096) AS cell"
 
 
-def exact_quantiles(values: DataFrame, keys: Sequence[str], fractions: Sequence[float]) -> DataFrame:
-    """One row per group that has a non-null ``value``, with its linearly interpolated ``quantiles`` as an array."""
+def exact_quantiles(values: DataFrame, keys: Sequence[str], fractions: Sequence[float], groups: int) -> DataFrame:
+    """The linearly interpolated ``quantiles`` of ``value``, as an array, in each of at most ``groups`` groups."""
     group = ", ".join(keys)
     positions = [f"({double_literal(fraction)} * (total - 1))" for fraction in fractions]
 
@@ -32,7 +33,8 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], fractions: Sequence[
         f"sum(tally) OVER (PARTITION BY {group}) AS total",
     )
     wanted = cells.where(" OR ".join(holds(f"{side}{position}") for position in positions for side in ("floor", "ceil")))
-    inside = celled.join(wanted.selectExpr(*keys, "cell", "below AS below_cell", "total"), [*keys, "cell"])
+    located = wanted.selectExpr(*keys, "cell", "below AS below_cell", "total")
+    inside = celled.join(broadcast_if_small(located, groups * 2 * len(fractions)), [*keys, "cell"])
     tallies = summarize(inside, [*keys, "cell", "below_cell", "total", "value"], tally="count(*)").selectExpr(
         "*", f"below_cell + sum(tally) OVER (PARTITION BY {group}, cell ORDER BY value) - tally AS below"
     )
@@ -48,7 +50,7 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], fractions: Sequence[
 
 def column_medians(frame: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     """The exact median of each column over the whole frame. Columns without a value are left out."""
-    medians = exact_quantiles(melt(frame, [], columns, "name"), ["name"], [0.5])
+    medians = exact_quantiles(melt(frame, [], columns, "name"), ["name"], [0.5], len(columns))
     return {row["name"]: row["quantiles"][0] for row in medians.collect()}
 
 
@@ -62,15 +64,17 @@ def city_quantiles(
     """One row per city with an array ``<column>_quantiles`` for each column, null without values, and ``aggregates``."""
     wanted = f"array({', '.join(map(double_literal, fractions))})"
     in_memory = {f"{name}_quantiles": f"percentile({name}, {wanted})" for name in columns}
-    crowded = (crowding or Crowding.of(frame)).cities
-    if crowded is None:
-        return summarize(frame, ["city_id"], **aggregates, **in_memory)
-
-    calm = summarize(frame.join(crowded, "city_id", "left_anti"), ["city_id"], **aggregates, **in_memory)
-    busy_rows = frame.join(crowded, "city_id", "left_semi")
-    by_column = exact_quantiles(melt(busy_rows, ["city_id"], columns, "name"), ["city_id", "name"], fractions)
+    crowding = crowding or Crowding.of(frame)
+    # Partial percentiles would be no smaller than a calm city's rows, and are much slower to shuffle.
+    calm = summarize(crowding.calm_rows(frame).repartition("city_id"), ["city_id"], **aggregates, **in_memory)
+    if not crowding.count:
+        return calm
+
+    busy_rows = crowding.crowded_rows(frame)
+    values = melt(busy_rows, ["city_id"], columns, "name")
+    by_column = exact_quantiles(values, ["city_id", "name"], fractions, crowding.count * len(columns))
     pivoted = summarize(
         by_column, ["city_id"], **{f"{name}_quantiles": f"max(quantiles) FILTER (WHERE name = '{name}')" for name in columns}
     )
-    busy = summarize(busy_rows, ["city_id"], **aggregates) if aggregates else crowded
+    busy = summarize(busy_rows, ["city_id"], **aggregates) if aggregates else crowding.cities
     return calm.unionByName(busy.join(pivoted, "city_id", "left"))

@@ -1,19 +1,9 @@
-"""The last or the first few rows of each group. Both shrink a group in every input task, before the shuffle."""
+"""The first few rows of each group, found without bringing a whole group together."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from hazecast.operators.frames import summarize
-
-
-def keep_last(frame: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: str) -> DataFrame:
-    """The whole row with the greatest ``order`` for each key, followed by any ``aggregates`` over the key's rows."""
-    values = [name for name in frame.columns if name not in keys]
-    last = f"max_by(struct({', '.join(values)}), struct({', '.join(order)}))"
-    columns = (name if name in keys else f"_last.{name} AS {name}" for name in frame.columns)
-    return summarize(frame, keys, _last=last, **aggregates).selectExpr(*columns, *aggregates)
-
 
 def first_rows(frame: DataFrame, keys: Sequence[str], order: str, limit: int, rank: str | None = None) -> DataFrame:
     """The first ``limit`` rows of each group by ``order``, numbered from 1 in the column ``rank`` if that is given.
@@ -26,6 +16,11 @@ def first_rows(frame: DataFrame, keys: Sequence[str], order: str, limit: int, ra
     return kept if rank else kept.drop(column)
 
 
+def keep_last(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The whole row with the greatest ``order`` for each key."""
+    return first_rows(frame, keys, ", ".join(f"{name} DESC" for name in order), 1)
+
+
 def latest_rows(frame: DataFrame, limit: int) -> DataFrame:
     """Each city's ``limit`` latest rows."""
     return first_rows(frame, ["city_id"], "event_time DESC", limit)

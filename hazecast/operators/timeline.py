@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame
 
 from hazecast.functions.clock import MINUTE, period_number
 from hazecast.operators.frames import summarize, with_columns
-from hazecast.session import max_group_rows
+from hazecast.session import as_lookup, broadcast_if_small, materialize, max_group_rows
 
 
 @dataclass(frozen=True)
 class Crowding:
-    """The ``cities`` that have too many rows for one task; ``None`` if there are none, or by construction can't be."""
+    """The ``count`` cities that have too many rows for one task. ``Crowding()`` states that there are none."""
 
+    count: int = 0
     cities: DataFrame | None = None
 
     @classmethod
@@ -27,13 +28,23 @@ class Crowding:
         """Count each city's rows now, reading only ``city_id``. The result also serves any subset of ``frame``."""
         sizes = summarize(frame, ["city_id"], city_rows="count(*)")
         crowded = sizes.where(f"city_rows > {max_group_rows(frame.sparkSession)}").select("city_id")
-        return cls(None if crowded.isEmpty() else crowded)
+        if crowded.isEmpty():
+            return cls()
+        crowded = materialize(crowded)
+        count = crowded.count()
+        return cls(count, broadcast_if_small(crowded, count))
 
+    def crowded_rows(self, frame: DataFrame) -> DataFrame:
+        return frame.join(self.cities, "city_id", "left_semi") if self.count else frame.limit(0)
 
-def _slice_plan(by_minute: DataFrame, crowded: DataFrame, lookback: int) -> DataFrame:
+    def calm_rows(self, frame: DataFrame) -> DataFrame:
+        return frame.join(self.cities, "city_id", "left_anti") if self.count else frame
+
+
+def _slice_plan(by_minute: DataFrame, lookback: int) -> DataFrame:
     """For each minute of a crowded city: the rows before it, and the slices that need it, its own slice first."""
     size = max_group_rows(by_minute.sparkSession)
-    minutes = summarize(by_minute.join(crowded, "city_id", "left_semi"), ["city_id", "_minute"], minute_rows="count(*)")
+    minutes = summarize(by_minute, ["city_id", "_minute"], minute_rows="count(*)")
     counted = minutes.selectExpr("*", "sum(minute_rows) OVER (PARTITION BY city_id ORDER BY _minute) AS rows_through")
     borrowers = f"sequence(rows_through DIV {size}, (rows_through + {lookback - 1}) DIV {size})" if lookback else "array()"
     return counted.selectExpr(
@@ -55,13 +66,14 @@ def with_history_columns(
         lookback: How many preceding rows the expressions read at most.
         crowding: The cities to slice, if that is already known.
     """
-    crowded = (crowding or Crowding.of(frame)).cities
-    if crowded is None:
+    crowding = crowding or Crowding.of(frame)
+    if not crowding.count:
         history = "PARTITION BY city_id ORDER BY event_time"
         return _evaluate(frame, expressions, history, f"bigint(row_number() OVER ({history}))")
 
     by_minute = frame.selectExpr("*", f"{period_number('event_time', MINUTE)} AS _minute")
-    planned = by_minute.join(_slice_plan(by_minute, crowded, lookback), ["city_id", "_minute"], "left")
+    plan = as_lookup(_slice_plan(crowding.crowded_rows(by_minute), lookback))
+    planned = by_minute.join(plan, ["city_id", "_minute"], "left")
     copies = planned.selectExpr(*frame.columns, "_rows_before", "posexplode(coalesce(_slices, array(0L))) AS (_copy, _slice)")
     # One struct as the key keeps Spark from settling for an earlier partitioning by city alone.
     sliced = copies.selectExpr("*", "struct(city_id, _slice) AS _stretch")

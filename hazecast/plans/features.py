@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hazecast.functions.clock import weekday_name
 from hazecast.functions.scale import SCORED_POLLUTANTS
 from hazecast.operators.calendar import with_calendar, with_local_text
-from hazecast.operators.features import features_from_feeds, last_per_hour
+from hazecast.operators.features import clean_hourly_readings, features_from_feeds
 from hazecast.operators.lags import clock_lags, next_hour_lags, with_lags
 from hazecast.operators.matching import match_feeds
 from hazecast.operators.scoring import SUBSCORES, with_prediction_labels, with_scores, with_subscores
@@ -39,9 +39,7 @@ def local_calendar_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def hourly_readings_clean(spark: SparkSession, folder: str) -> DataFrame:
     """The last reading of each city and hour, and how many readings that hour had."""
-    readings = Inputs(spark, folder)["air_readings"].drop("received_at").dropDuplicates(["reading_id"])
-    hourly = last_per_hour(readings, ["reading_id"], readings_in_hour="count(*)")
-    return hourly.selectExpr(*KEY, "measured_at", "reading_id", "readings_in_hour", "ow_aqi", *POLLUTANTS)
+    return clean_hourly_readings(Inputs(spark, folder)["air_readings"])
 
 
 def nearest_weather_match(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,12 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 GROUP_ROWS_SETTING = "spark.hazecast.maxGroupRows"
 DEFAULT_GROUP_ROWS = 20_000
+BROADCAST_ROWS_SETTING = "spark.hazecast.maxBroadcastRows"
+DEFAULT_BROADCAST_ROWS = 250_000
 
 RUNTIME_DEFAULTS = {
     # A busy city is split in joins on city_id even where the next step could have reused the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Small shuffles still feed heavy steps, such as writing one file per day, so they keep their parallelism.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # The JVM never compiles longer methods, so very wide stages run faster without whole-stage code generation.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Unlike INT96, this type has Parquet statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Listing a few months of day folders doesn't need a job of its own.
@@ -68,6 +72,21 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def broadcast_if_small(frame: DataFrame, rows: int) -> DataFrame:
+    """Mark ``frame``, whose narrow rows number at most ``rows``, for broadcast if that is few. Else joins shuffle it."""
+    limit = int(frame.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+    return frame.hint("broadcast") if rows <= limit else frame
+
+
+def as_lookup(frame: DataFrame) -> DataFrame:
+    """Compute and count the small side of a join first.
+
+    Spark can't tell the size of a derived frame, and would have shuffled the large side by the time it found out.
+    """
+    stored = materialize(frame)
+    return broadcast_if_small(stored, stored.count())
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache ``frame`` for the actions inside the block. Lost blocks are recomputed from its lineage."""
