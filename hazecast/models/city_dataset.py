@@ -15,6 +15,7 @@ from hazecast.operators.quality import MAX_WEATHER_MISSING
 from hazecast.operators.quantiles import city_quantiles
 from hazecast.operators.timeline import Crowding, with_position
 from hazecast.schemas import FEATURES, KEY, MEASUREMENTS, WEATHER
+from hazecast.session import as_lookup, concurrently
 
 
 @dataclass(frozen=True)
@@ -45,13 +46,17 @@ class CityTrainingSets:
         """
         observations = features.selectExpr(*KEY, LABEL, *MEASUREMENTS)
         crowding = crowding or Crowding.of(observations)
-        profiles = _profiles(observations, crowding, max_missing).where(f"training_rows >= {min_rows}")
+        profiles = with_zone(_profiles(observations, crowding, max_missing), cities)
+        profiles, labelled = concurrently(
+            features.sparkSession,
+            lambda: as_lookup(profiles.where(f"training_rows >= {min_rows}")),
+            lambda: with_position(with_lags(observations, crowding).where(IS_LABELLED), crowding),
+        )
 
         filled = {name: f"coalesce({name}, {name}_median)" for name in MEASUREMENTS}
         filled |= {name: f"if({name}_sparse, 0D, {filled[name]})" for name in WEATHER}
-        labelled = with_position(with_lags(observations, crowding).where(IS_LABELLED), crowding)
         rows = with_columns(
-            with_local_calendar(labelled.join(with_zone(profiles, cities), "city_id")),
+            with_local_calendar(labelled.join(profiles, "city_id")),
             filled | {"forecast_horizon": "0", "is_train": "position <= training_rows - test_rows"},
         )
         return cls(

@@ -1,7 +1,7 @@
 """Tree ensembles for the rows of one small city, grown inside a task.
 
 Spark ML fits one model at a time, with several jobs per tree level, so it can't fit a model for each of many thousand
-cities. These helpers use the same settings as ``trees`` and only ever see cities whose size has been checked.
+cities. These helpers only ever see cities whose size has been checked.
 """
 
 import io
@@ -13,7 +13,7 @@ import numpy as np
 
 from hazecast.models.base import SEED
 from hazecast.models.trees import (
-    BOOSTING_DEPTH,
+    BOOSTING_LEAF_ROWS,
     BOOSTING_RATE,
     BOOSTING_STAGES,
     FOREST_DEPTH,
@@ -21,7 +21,7 @@ from hazecast.models.trees import (
     FOREST_TREES,
 )
 
-BOOSTING_LEAF_ROWS = 20
+BOOSTING_DEPTH = 5
 BOOSTING_LEAF_PENALTY = 0.01
 
 _SAMPLES_PER_PASS = 6_000

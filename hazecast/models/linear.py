@@ -14,6 +14,7 @@ from hazecast.operators.quality import freshness
 from hazecast.operators.ranking import latest_rows
 from hazecast.operators.timeline import Crowding
 from hazecast.schemas import FEATURES, KEY, MEASUREMENTS
+from hazecast.session import as_lookup, concurrently
 
 CARD_ROWS = 200
 CARD_FEATURES = 12
@@ -37,8 +38,12 @@ def _serving_rows(features: DataFrame, cities: DataFrame, crowding: Crowding | N
 
 def stored_row_scores(features: DataFrame, cities: DataFrame, models: DataFrame) -> DataFrame:
     """The unclamped prediction and residual of each city's model on every one of its feature rows."""
-    rows = _serving_rows(features, cities).join(models.selectExpr("city_id", "entry_id", "intercept", "coefficients"), "city_id")
-    predicted = rows.selectExpr(*KEY, "entry_id", "aqi_score", f"{linear_score()} AS predicted_aqi_score")
+    rows, weights = concurrently(
+        features.sparkSession,
+        lambda: _serving_rows(features, cities),
+        lambda: as_lookup(models.selectExpr("city_id", "entry_id", "intercept", "coefficients")),
+    )
+    predicted = rows.join(weights, "city_id").selectExpr(*KEY, "entry_id", "aqi_score", f"{linear_score()} AS predicted_aqi_score")
     return predicted.selectExpr(*KEY, "entry_id", "predicted_aqi_score", "aqi_score - predicted_aqi_score AS residual")
 
 

@@ -17,7 +17,7 @@ from hazecast.operators.frames import summarize, with_columns
 from hazecast.operators.lags import recent_scores
 from hazecast.operators.timeline import Crowding, with_position
 from hazecast.schemas import CALENDAR, KEY, LAGS, MEASUREMENTS
-from hazecast.session import materialize
+from hazecast.session import as_lookup, concurrently, materialize
 from hazecast.settings import MAX_HORIZON
 
 KNOWN_AHEAD = (*MEASUREMENTS, *CALENDAR, "forecast_horizon")
@@ -85,15 +85,20 @@ def backtest(features: DataFrame, cities: DataFrame, models: DataFrame) -> DataF
 
     A block starts from the stored rows before it, never from other predictions, so all blocks run in parallel.
     """
-    modelled = with_calendar(features, cities).join(models.selectExpr("city_id", "intercept", "coefficients"), "city_id")
+    crowding, weights = concurrently(
+        features.sparkSession,
+        lambda: Crowding.of(features),
+        lambda: as_lookup(models.selectExpr("city_id", "intercept", "coefficients")),
+    )
+    modelled = with_calendar(features, cities).join(weights, "city_id")
     narrow = modelled.selectExpr(*KEY, "aqi_score", f"{linear_score((*MEASUREMENTS, *CALENDAR))} AS known_part")
-    placed = with_position(narrow, Crowding.of(features)).selectExpr(
+    placed = with_position(narrow, crowding).selectExpr(
         "*", f"(position - 1) DIV {MAX_HORIZON} AS block", f"int((position - 1) % {MAX_HORIZON}) + 1 AS forecast_horizon"
     )
     blocks = summarize(placed, ["city_id", "block"], steps=_steps("known_part", "aqi_score"))
     scores = f"array_compact(slice(steps.aqi_score, {MAX_HORIZON - LOOKBACK_ROWS + 1}, {LOOKBACK_ROWS}))"
     starts = blocks.selectExpr("city_id", "block + 1 AS block", f"{starting_series(scores)} AS start")
-    ready = blocks.join(starts, ["city_id", "block"]).join(models.selectExpr("city_id", "coefficients"), "city_id")
+    ready = blocks.join(starts, ["city_id", "block"]).join(weights, "city_id")
     series = _linear_series(f"step.known_part + {coefficient('forecast_horizon')} * step.forecast_horizon")
     steps = ready.selectExpr("*", f"{series} AS series").selectExpr("start", "series", "inline_outer(steps)")
     errors = steps.where("aqi_score IS NOT NULL").selectExpr(

@@ -24,7 +24,10 @@ FOREST_LEAF_ROWS = 2
 
 BOOSTING_STAGES = 250
 BOOSTING_RATE = 0.06
-BOOSTING_DEPTH = 5
+BOOSTING_BINS = 255
+BOOSTING_LEAF_ROWS = 20
+# Each level of each tree is a pass over the data, and deeper trees remove more error per pass.
+BOOSTING_DEPTH = 8
 
 # Every partition builds its own histograms for every node, so small partitions multiply the work of growing a tree.
 ROWS_PER_PARTITION = 100_000
@@ -119,7 +122,7 @@ class GradientBoosting(_TreeEnsemble):
 
     @classmethod
     def fit(cls, data: TrainingSet) -> "GradientBoosting":
-        """Boosting stops early once a tree no longer helps on a random tenth of the train rows."""
+        """Boosting stops early once a tree removes less than 1% of the squared error on a random tenth of the train rows."""
         drawn = f"pmod(xxhash64({SEED}, {', '.join(KEY)}), 1000) < {round(1000 * VALIDATION_SHARE)} AS _validation"
         vectors = _train_vectors(data).selectExpr("*", drawn)
         booster = GBTRegressor(
@@ -129,6 +132,8 @@ class GradientBoosting(_TreeEnsemble):
             maxIter=BOOSTING_STAGES,
             stepSize=BOOSTING_RATE,
             maxDepth=BOOSTING_DEPTH,
+            maxBins=BOOSTING_BINS,
+            minInstancesPerNode=BOOSTING_LEAF_ROWS,
             seed=SEED,
         )
         if 0 < vectors.where("_validation").count() < data.holdout.train_rows:
