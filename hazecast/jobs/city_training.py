@@ -16,7 +16,7 @@ from hazecast.models.registry import LINEAR_MODEL_TYPES, MODEL_VERSION, TREE_MOD
 from hazecast.models.ridge import Ridge
 from hazecast.models.shapley import TOP_FEATURES
 from hazecast.models.store import ModelStore, StoredModel
-from hazecast.operators.frames import summarize, union_all
+from hazecast.operators.frames import few_rows, summarize, union_all
 from hazecast.operators.timeline import Crowding
 from hazecast.schemas import FEATURES
 from hazecast.session import concurrently, materialize
@@ -50,7 +50,7 @@ def _winners(features: DataFrame, cities: DataFrame, warehouse: Warehouse, as_of
         own_store = ModelStore(warehouse.spark, warehouse.path(f"city_models/{city_id}"))
         large.append(_as_winner(city_id, train_into_store(own_data, own_store, as_of, candidates)))
     rows = crowding.calm_rows(data.rows)
-    saved = warehouse.spark.createDataFrame(large, f"{WINNER_SCHEMA}, model_folder string")
+    saved = few_rows(warehouse.spark, large, f"{WINNER_SCHEMA}, model_folder string")
     return materialize(union_all([select_city_models(rows, candidates), saved]).join(data.profiles, "city_id"))
 
 

@@ -15,6 +15,7 @@ from hazecast.models.dataset import LABEL, TooFewRowsError, TrainingSet
 from hazecast.models.holdout import baseline_predictions, regression_metrics
 from hazecast.models.shapley import explain
 from hazecast.models.store import MODEL_CLASSES, ModelStore, StoredModel
+from hazecast.operators.frames import few_rows
 from hazecast.reports.models import training_documents
 from hazecast.schemas import FEATURES
 from hazecast.session import concurrently
@@ -122,5 +123,5 @@ def run(
     stored = train_into_store(data, ModelStore(spark, model_folder), as_of, candidates, approval)
     sizes = (data.holdout.rows, data.holdout.test_rows, len(data.features))
     rows = [(*row.values(), row["candidate"] == stored.model.name, *sizes) for row in stored.metadata["candidate_metrics"]]
-    comparison = spark.createDataFrame(rows, _COMPARISON_SCHEMA)
+    comparison = few_rows(spark, rows, _COMPARISON_SCHEMA)
     return TrainingRun(stored.version, stored.model.name, data.holdout.rows, stored.folder, comparison)

@@ -16,6 +16,7 @@ from hazecast.models.ridge import Ridge
 from hazecast.models.shapley import BACKGROUND_ROWS, EXPLAINED_ROWS
 from hazecast.models.trees import GradientBoosting, RandomForest
 from hazecast.schemas import FEATURES
+from hazecast.session import fan_out
 
 # ``coefficients`` and ``importances`` follow the order of the 25 features. A winner has either coefficients or trees.
 WINNER_SCHEMA = """
@@ -78,8 +79,5 @@ def select_city_models(rows: DataFrame, candidates: Sequence[str] = CANDIDATES)
         outcome = {"model_name": winner, "candidate_metrics": naive + measured, "importances": _importances(predict, holdout)}
         return pd.DataFrame([{"city_id": city["city_id"].iloc[0], **outcome, **fields}])
 
-    # Fitting costs far more than its input suggests, so the cities are spread more finely than Spark would by size.
-    spark = rows.sparkSession
-    tasks = max(8 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     needed = rows.selectExpr("city_id", "position", "is_train", LABEL, *FEATURES)
-    return needed.repartition(tasks, "city_id").groupBy("city_id").applyInPandas(select, WINNER_SCHEMA)
+    return fan_out(needed, "city_id", tasks_per_core=8).groupBy("city_id").applyInPandas(select, WINNER_SCHEMA)

@@ -1,15 +1,19 @@
 """The model matrix of all cities together."""
 
-from collections.abc import Mapping
+import math
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from hazecast.functions.numbers import double_literal
 from hazecast.models.holdout import Holdout, baseline_predictions, regression_metrics
 from hazecast.operators.calendar import with_calendar
-from hazecast.operators.frames import melt, summarize, with_columns
+from hazecast.operators.frames import with_columns
 from hazecast.operators.lags import with_lags, with_serving_lags
 from hazecast.operators.quality import MAX_WEATHER_MISSING, weather_selection
 from hazecast.operators.quantiles import column_medians
@@ -36,6 +40,11 @@ class Scaling:
         return f"(({column} - {double_literal(self.mean)}) / {double_literal(self.std)})" if self.std else "0D"
 
 
+def as_vector(values: Iterable[str]) -> Column:
+    """Numeric expressions, none of them null, as one Spark ML vector."""
+    return array_to_vector(F.expr(f"array({', '.join(f'double({value})' for value in values)})"))
+
+
 def _observations(features: DataFrame) -> DataFrame:
     return features.selectExpr(*KEY, LABEL, *MEASUREMENTS)
 
@@ -118,13 +127,13 @@ class TrainingSet:
     @cached_property
     def scaling(self) -> dict[str, Scaling]:
         """The scaling of every feature and of the label."""
-        moments = summarize(
-            melt(self.train, [], (*self.features, LABEL), "name"),
-            ["name"],
-            mean="if(min(value) = max(value), min(value), avg(value))",
-            std="if(min(value) = max(value), 0D, stddev_pop(value))",
-        )
-        return {row["name"]: Scaling(row["mean"], row["std"]) for row in moments.collect()}
+        columns = (*self.features, LABEL)
+        summary = self.train.select(Summarizer.metrics("mean", "variance", "min", "max").summary(as_vector(columns))).first()[0]
+        to_population = 1 - 1 / self.holdout.train_rows
+        return {
+            name: Scaling(mean, math.sqrt(variance * to_population)) if lowest < highest else Scaling(lowest, 0.0)
+            for name, mean, variance, lowest, highest in zip(columns, *(figures.toArray().tolist() for figures in summary))
+        }
 
     def shuffled_train(self, partitions: int) -> DataFrame:
         """The train rows in an order that looks random but is the same whenever a lost partition is recomputed."""

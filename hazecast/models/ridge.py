@@ -3,14 +3,13 @@
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.functions.numbers import double_literal
 from hazecast.models.base import PREDICTION, SavedAsJson
-from hazecast.models.dataset import LABEL, Scaling, TrainingSet
+from hazecast.models.dataset import LABEL, Scaling, TrainingSet, as_vector
 from hazecast.schemas import FEATURES
 
 PENALTY = 1.0
@@ -37,9 +36,9 @@ class Ridge(SavedAsJson):
         weights = dict.fromkeys(data.features, 0.0)
         varying = [name for name in data.features if scaling[name].std]
         if varying and scaling[LABEL].std:
-            columns = F.expr(f"array({', '.join(scaling[name].standardized(name) for name in varying)})")
             matrix = data.train.select(
-                array_to_vector(columns).alias("features"), F.expr(scaling[LABEL].standardized(LABEL)).alias("label")
+                as_vector(scaling[name].standardized(name) for name in varying).alias("features"),
+                F.expr(scaling[LABEL].standardized(LABEL)).alias("label"),
             )
             solver = LinearRegression(solver="normal", regParam=PENALTY / data.holdout.train_rows, standardization=False)
             fitted = solver.fit(matrix).coefficients.toArray() * scaling[LABEL].std

@@ -6,14 +6,12 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Any, ClassVar, Self
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hazecast.functions.numbers import double_literal
 from hazecast.models.base import PREDICTION, SEED
-from hazecast.models.dataset import LABEL, TrainingSet
+from hazecast.models.dataset import LABEL, TrainingSet, as_vector
 from hazecast.schemas import KEY
 from hazecast.session import concurrently, materialize
 from hazecast.sinks.files import Folder
@@ -37,17 +35,12 @@ VALIDATION_SHARE = 0.1
 _VECTOR = "_features"
 
 
-def _with_vector(frame: DataFrame, features: tuple[str, ...]) -> DataFrame:
-    values = ", ".join(f"double({name})" for name in features)
-    return frame.withColumn(_VECTOR, array_to_vector(F.expr(f"array({values})")))
-
-
 def _partitions(data: TrainingSet) -> int:
     return math.ceil(data.holdout.train_rows / ROWS_PER_PARTITION)
 
 
 def _train_vectors(data: TrainingSet) -> DataFrame:
-    return materialize(_with_vector(data.shuffled_train(_partitions(data)), data.features).select(*KEY, LABEL, _VECTOR))
+    return materialize(data.shuffled_train(_partitions(data)).select(*KEY, LABEL, as_vector(data.features).alias(_VECTOR)))
 
 
 @dataclass(frozen=True)
@@ -61,7 +54,7 @@ class _TreeEnsemble:
     shares: list[float]
 
     def predict(self, frame: DataFrame) -> DataFrame:
-        scored = _with_vector(frame, self.features)
+        scored = frame.withColumn(_VECTOR, as_vector(self.features))
         for member in self.members:
             scored = member.transform(scored)
         terms = (f"{double_literal(share)} * {member.getPredictionCol()}" for member, share in zip(self.members, self.shares))

@@ -3,8 +3,10 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructType
 
 from hazecast.functions.numbers import finite
@@ -40,9 +42,14 @@ def widened(frame: DataFrame, like: DataFrame) -> DataFrame:
     return frame.withColumns(absent) if absent else frame
 
 
+def few_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
+    """A handful of rows as a local relation, whose size the optimizer knows and which needs no Python worker."""
+    layout = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(layout.names, row)) for row in rows], layout))
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """An empty frame that the optimizer knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
+    return few_rows(spark, [], schema)
 
 
 def null_non_finite(frame: DataFrame) -> DataFrame:

@@ -7,12 +7,6 @@ from pyspark.sql import DataFrame
 from hazecast.operators.frames import union_all
 
 
-def replace_rows(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Incoming rows replace whole stored rows of the same key. The result has the columns of both sides."""
-    survivors = stored.join(incoming.selectExpr(*keys), list(keys), "left_anti").selectExpr(*stored.columns)
-    return union_all([survivors, incoming])
-
-
 def merge_fields(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Incoming rows set the columns that they have, nulls included, and leave the other columns as stored."""
     given = [name for name in incoming.columns if name not in keys]

@@ -15,7 +15,7 @@ from hazecast.models.network import DenseNetwork
 from hazecast.models.ridge import Ridge
 from hazecast.models.shapley import ATTRIBUTION_SCHEMA, explain
 from hazecast.models.trees import GradientBoosting, RandomForest
-from hazecast.operators.frames import no_rows
+from hazecast.operators.frames import few_rows, no_rows
 from hazecast.reports.models import explanation_documents
 from hazecast.schemas import KEY
 from hazecast.session import scratch_folder
@@ -91,7 +91,7 @@ def ridge_fit(spark: SparkSession, folder: str) -> DataFrame:
         (name, model.scaling[name].mean, model.scaling[name].std, weight, abs(weight), model.intercept)
         for name, weight in weights.items()
     ]
-    return spark.createDataFrame(rows, _WEIGHT_SCHEMA)
+    return few_rows(spark, rows, _WEIGHT_SCHEMA)
 
 
 def ridge_per_city(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,7 +134,7 @@ def forest_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """The features, ranked by their share of the error that the forest's splits remove."""
     shares = RandomForest.fit(training_set(spark, folder)).importances()
     ranked = sorted(shares.items(), key=lambda share: -share[1])
-    return spark.createDataFrame([(*share, rank) for rank, share in enumerate(ranked, start=1)], _IMPORTANCE_SCHEMA)
+    return few_rows(spark, [(*share, rank) for rank, share in enumerate(ranked, start=1)], _IMPORTANCE_SCHEMA)
 
 
 @empty_if_too_few_rows(ATTRIBUTION_SCHEMA)

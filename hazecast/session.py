@@ -15,6 +15,13 @@ DEFAULT_GROUP_ROWS = 20_000
 BROADCAST_ROWS_SETTING = "spark.hazecast.maxBroadcastRows"
 DEFAULT_BROADCAST_ROWS = 250_000
 
+STARTUP_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Spark removes a run's own checkpoints once nothing refers to them, so a long stream doesn't pile them up.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
 RUNTIME_DEFAULTS = {
     # A busy city is split in joins on city_id even where the next step could have reused the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -31,9 +38,7 @@ RUNTIME_DEFAULTS = {
 
 def build_session(app_name: str = "hazecast", settings: dict[str, str] | None = None) -> SparkSession:
     """A session for the command line. The master and resources come from ``spark-submit`` or ``settings``."""
-    builder = SparkSession.builder.appName(app_name).config(
-        map={"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false", **(settings or {})}
-    )
+    builder = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS | (settings or {}))
     return apply_defaults(builder.getOrCreate())
 
 
@@ -90,9 +95,6 @@ def as_lookup(frame: DataFrame) -> DataFrame:
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Cache ``frame`` for the actions inside the block. Lost blocks are recomputed from its lineage."""
-    if frame.is_cached:
-        yield frame
-        return
     try:
         yield frame.persist()
     finally:
@@ -105,6 +107,13 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
+def fan_out(frame: DataFrame, key: str, tasks_per_core: int = 1) -> DataFrame:
+    """Partition by ``key`` for a step that costs far more than its input suggests, which Spark would give few tasks."""
+    spark = frame.sparkSession
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return frame.repartition(max(usual, tasks_per_core * spark.sparkContext.defaultParallelism), key)
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:

@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazecast.session import concurrently
+from hazecast.session import concurrently, fan_out
 from hazecast.sinks.versions import VersionLog
 
 Writer = Callable[[str], None]
@@ -33,7 +33,7 @@ def csv_files(rows: DataFrame) -> Writer:
 
 def text_files(documents: DataFrame, key: str, text: str = "report") -> Writer:
     """One file per row, in a folder named after its key, such as ``city_id=7``."""
-    return lambda path: documents.selectExpr(key, text).hint("rebalance", key).write.partitionBy(key).text(path)
+    return lambda path: fan_out(documents.selectExpr(key, text), key).write.partitionBy(key).text(path)
 
 
 class DocumentFolder:

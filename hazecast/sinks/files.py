@@ -34,13 +34,24 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
-        """Write a small file under a draft name and rename it, so that it appears whole or not at all."""
-        target = self._hadoop_path(self.child(name))
-        draft = self._hadoop_path(target.getParent(), f"_draft-{uuid.uuid4().hex}")
-        stream = self._file_system.create(draft, False)
+        """Write a small file so that it appears whole or not at all."""
+        draft = self.new_draft()
+        stream = self._file_system.create(self._hadoop_path(self.child(draft)), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self._file_system.exists(target) or not self._file_system.rename(draft, target):
+        self.release(draft, name)
+
+    @staticmethod
+    def new_draft() -> str:
+        """An unused name that Spark's readers skip."""
+        return f"_draft-{uuid.uuid4().hex}"
+
+    def release(self, draft: str, name: str) -> None:
+        """Give a finished draft its real name, which must still be free."""
+        target = self._hadoop_path(self.child(name))
+        if not self._file_system.exists(target.getParent()):
+            self._file_system.mkdirs(target.getParent())
+        if self.has(name) or not self._file_system.rename(self._hadoop_path(self.child(draft)), target):
             raise FileExistsError(f"Another writer has already created {self.child(name)}.")

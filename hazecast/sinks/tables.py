@@ -1,17 +1,17 @@
 """Parquet tables with upserts and repeatable appends."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hazecast.functions.clock import utc_date
-from hazecast.operators.frames import no_rows, widened
-from hazecast.operators.merging import merge_fields, replace_rows
+from hazecast.operators.frames import no_rows, union_all, widened
+from hazecast.operators.merging import merge_fields
 from hazecast.operators.ranking import keep_last
 from hazecast.schemas import KEY
-from hazecast.session import apply_defaults, cached, concurrently
+from hazecast.session import apply_defaults, concurrently
 from hazecast.sinks.versions import Manifest, VersionLog
 
 _PART = "part"
@@ -100,9 +100,12 @@ class KeyedTable(_Table):
         if not self.exists():
             self.upsert(rows)
 
-    def upsert(self, batch: DataFrame) -> None:
-        """Insert new keys and replace whole rows of known ones. New columns are added; an empty batch is ignored."""
-        self._merge(batch, self._replaced)
+    def upsert(self, batch: DataFrame, within: Iterable[date] | None = None) -> None:
+        """Insert new keys and replace whole rows of known ones. New columns are added; an empty batch is ignored.
+
+        The batch is read twice, first for its days. A caller that knows days ``within`` which it lies saves that pass.
+        """
+        self._merge(batch, self._replaced, within)
 
     def load(self, batch: DataFrame, rejected: "AppendTable", batch_name: str) -> None:
         """Upsert the rows of a raw feed that have a whole key, and append the others to ``rejected``."""
@@ -118,21 +121,25 @@ class KeyedTable(_Table):
         self._merge(batch, lambda stored, incoming: merge_fields(stored, incoming, self.keys))
 
     def _replaced(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        if self.order:
-            return keep_last(stored.unionByName(incoming, allowMissingColumns=True), self.keys, self.order)
-        return replace_rows(stored, incoming, self.keys)
+        both = union_all([stored, incoming.selectExpr("*", "true AS _incoming")])
+        return keep_last(both, self.keys, self.order or ["_incoming"]).drop("_incoming")
 
-    def _merge(self, batch: DataFrame, combine) -> None:
+    def _merge(
+        self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], within: Iterable[date] | None = None
+    ) -> None:
         version, manifest = self.log.latest()
         if not version:
             rows = keep_last(batch, self.keys, self.order) if self.order else batch
             self._publish(1, rows.schema, self._write(rows))
             return
-        with cached(batch):
-            touched = self._parts_of(batch)
-            if touched:
-                rows = combine(self._scan(manifest, touched), batch)
-                self._publish(version + 1, rows.schema, manifest["parts"] | self._write(rows))
+        touched = self._parts_of(batch) if within is None else [day.isoformat() for day in within]
+        if not touched:
+            return
+        rows = combine(self._scan(manifest, touched), batch)
+        written = self._write(rows)
+        if unmerged := sorted(written.keys() - touched):
+            raise ValueError(f"The batch has rows in days that were not merged: {unmerged}.")
+        self._publish(version + 1, rows.schema, manifest["parts"] | written)
 
     def _part_name(self) -> str:
         name = f"coalesce(string({utc_date(self.day_of)}), '{_UNDATED_PART}')" if self.day_of else f"'{_ONLY_PART}'"

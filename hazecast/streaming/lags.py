@@ -7,12 +7,11 @@ from hazecast.functions.series import SERIES_LENGTH
 from hazecast.operators.features import last_per_instant
 from hazecast.operators.frames import summarize, union_all
 from hazecast.operators.lags import over_preceding, with_lags
-from hazecast.operators.merging import replace_rows
 from hazecast.operators.ranking import first_rows, keep_last, latest_rows
 from hazecast.operators.scoring import with_scores
 from hazecast.operators.timeline import Crowding
 from hazecast.schemas import KEY, LAGS
-from hazecast.session import cached
+from hazecast.session import as_lookup, materialize
 from hazecast.sinks.tables import AppendTable, KeyedTable
 from hazecast.streaming.base import StreamJob
 
@@ -34,16 +33,16 @@ class LagsOnArrival(StreamJob):
     def _append(self, batch: DataFrame, batch_id: int) -> None:
         """The history advances only after the append, so a repeated batch either sees the old history or is skipped."""
         history = KeyedTable(self.spark, self.warehouse.path("recent_scores"), keys=["city_id"], day_of=None)
-        with cached(batch):
-            known = batch.selectExpr("*", "true AS arrived")
-            if history.exists():
-                earlier = history.read().join(batch.select("city_id").distinct(), "city_id", "left_semi")
-                known = replace_rows(earlier.selectExpr("city_id", "inline(scores)"), known, KEY)
-            lagged = with_lags(known, Crowding.of(batch), rows_before=f"int({over_preceding('count(*)', SERIES_LENGTH)})")
-            featured = lagged.where("arrived").selectExpr(*KEY, "aqi_score", *LAGS, "rows_before")
-            AppendTable(self.spark, self.table_path).append(featured, f"batch-{batch_id}")
-            scores = "collect_list(struct(event_time, aqi_score))"
-            history.upsert(summarize(latest_rows(known, SERIES_LENGTH), ["city_id"], scores=scores))
+        known = batch.selectExpr("*", "true AS arrived")
+        if history.exists():
+            spans = summarize(batch, ["city_id"], earliest="min(event_time)")
+            earlier = history.read().join(spans, "city_id").selectExpr("city_id", "earliest", "inline(scores)")
+            known = union_all([known, earlier.where("event_time < earliest").drop("earliest")])
+        lagged = with_lags(known, Crowding.of(batch), rows_before=f"int({over_preceding('count(*)', SERIES_LENGTH)})")
+        featured = lagged.where("arrived").selectExpr(*KEY, "aqi_score", *LAGS, "rows_before")
+        AppendTable(self.spark, self.table_path).append(featured, f"batch-{batch_id}")
+        scores = "collect_list(struct(event_time, aqi_score))"
+        history.upsert(summarize(latest_rows(known, SERIES_LENGTH), ["city_id"], scores=scores))
 
 
 class LateRowRepair(StreamJob):
@@ -61,22 +60,22 @@ class LateRowRepair(StreamJob):
         """New and corrected rows are published together, so the table's lags are right after every write."""
         table = KeyedTable(self.spark, self.table_path)
         columns = (*KEY, "reading_id", "aqi_score")
-        with cached(last_per_instant(with_scores(batch).selectExpr(*columns), ["reading_id"])) as arrived:
-            if not table.exists():
-                table.upsert(with_lags(arrived))
-                return
-            lags = f"struct({', '.join(LAGS)})"
-            stored = _surroundings(table.read(), arrived).selectExpr(*columns, "is_context", f"{lags} AS stored_lags")
-            both = union_all([stored, arrived.selectExpr("*", "false AS is_context")])
-            with cached(keep_last(both, KEY, ["reading_id", "stored_lags"])) as merged:
-                changed = with_lags(merged).where(f"NOT is_context AND {lags} IS DISTINCT FROM stored_lags")
-                table.upsert(changed.selectExpr(*columns, *LAGS))
+        arrived = materialize(last_per_instant(with_scores(batch).selectExpr(*columns), ["reading_id"]))
+        if not table.exists():
+            table.upsert(with_lags(arrived))
+            return
+        lags = f"struct({', '.join(LAGS)})"
+        stored = _surroundings(table.read(), arrived).selectExpr(*columns, "is_context", f"{lags} AS stored_lags")
+        both = union_all([stored, arrived.selectExpr("*", "false AS is_context")])
+        merged = materialize(keep_last(both, KEY, ["reading_id", "stored_lags"]))
+        changed = with_lags(merged).where(f"NOT is_context AND {lags} IS DISTINCT FROM stored_lags")
+        table.upsert(materialize(changed.selectExpr(*columns, *LAGS)))
 
 
 def _surroundings(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """The stored rows from 24 before each city's first arrival to 24 after its last. Those before are only context."""
-    spans = summarize(arrived, ["city_id"], earliest="min(event_time)", latest="max(event_time)")
+    spans = as_lookup(summarize(arrived, ["city_id"], earliest="min(event_time)", latest="max(event_time)"))
     placed = stored.join(spans, "city_id").selectExpr("*", "event_time < earliest AS is_context")
-    before = latest_rows(placed.where("is_context"), SERIES_LENGTH)
-    after = first_rows(placed.where("event_time > latest"), ["city_id"], "event_time", SERIES_LENGTH)
-    return union_all([before, placed.where("event_time BETWEEN earliest AND latest"), after])
+    inside, distance = "event_time BETWEEN earliest AND latest", "abs(unix_micros(event_time) - unix_micros(earliest))"
+    nearest = first_rows(placed.where(f"NOT ({inside})"), ["city_id", "is_context"], distance, SERIES_LENGTH)
+    return placed.where(inside).unionByName(nearest)

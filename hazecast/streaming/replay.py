@@ -7,18 +7,26 @@ from pyspark.sql import DataFrame
 
 from hazecast.operators.batching import successive_batches
 from hazecast.session import concurrently
+from hazecast.sinks.files import Folder
 from hazecast.sources.inputs import Inputs
 from hazecast.streaming.base import StreamJob
 
 
+def _draft_deliveries(landing: Folder, table: DataFrame, arrival: str, deliveries: int) -> list[str]:
+    drafts = {landing.new_draft(): batch for batch in successive_batches(table, arrival, deliveries)}
+    concurrently(table.sparkSession, *(partial(batch.write.parquet, landing.child(name)) for name, batch in drafts.items()))
+    return list(drafts)
+
+
 def replay(job: StreamJob, inputs: Inputs, feeds: Mapping[str, str], deliveries: int = 3) -> DataFrame:
     """Land the whole of each of ``feeds`` in the order of the integer that it maps to, and return the job's table.
 
     The job stops after each delivery and resumes from its checkpoint for the next.
     """
-    cut = [partial(successive_batches, inputs[feed], arrival, deliveries) for feed, arrival in feeds.items()]
-    for number, batches in enumerate(zip(*concurrently(job.spark, *cut))):
-        folders = (f"{job.landing(feed)}/replay-{number}" for feed in feeds)
-        concurrently(job.spark, *(partial(batch.write.parquet, folder) for batch, folder in zip(batches, folders)))
+    landings = {feed: Folder(job.spark, job.landing(feed)) for feed in feeds}
+    writes = (partial(_draft_deliveries, landings[feed], inputs[feed], feeds[feed], deliveries) for feed in feeds)
+    for number, drafts in enumerate(zip(*concurrently(job.spark, *writes))):
+        for landing, draft in zip(landings.values(), drafts):
+            landing.release(draft, f"replay-{number}")
         job.catch_up()
     return job.result()

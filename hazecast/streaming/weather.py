@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from hazecast.operators.frames import union_all
-from hazecast.operators.matching import match_feeds, own_bucket, reachable_buckets
+from hazecast.operators.matching import BUCKET_SECONDS, match_feeds, own_bucket, reachable_buckets
 from hazecast.schemas import KEY, WEATHER
-from hazecast.session import cached, concurrently
+from hazecast.session import concurrently
 from hazecast.sinks.tables import KeyedTable
 from hazecast.streaming.base import StreamJob
 
@@ -39,17 +39,20 @@ class WeatherMatch(StreamJob):
     def _merge(self, batch: DataFrame) -> None:
         matches = self.table
         seen_weather = KeyedTable(self.spark, self.warehouse.path("seen_weather"), keys=["weather_id"], order=["event_time"])
-        with cached(batch):
-            days = {day + timedelta(days=step) for day in matches.days_of(batch) for step in (-1, 0, 1)}
-            readings = batch.where("reading_id IS NOT NULL").selectExpr(*_READING)
-            weather = new_weather = batch.where("weather_id IS NOT NULL").selectExpr(*_WEATHER_ROW)
-            if matches.exists():
-                readings = readings.unionByName(_near(matches.read_days(days), new_weather))
-            if seen_weather.exists():
-                weather = weather.unionByName(seen_weather.read_days(days))
-            concurrently(
-                self.spark, lambda: matches.upsert(match_feeds(readings, weather)), lambda: seen_weather.upsert(new_weather)
-            )
+        readings = batch.where("reading_id IS NOT NULL").selectExpr(*_READING)
+        weather = new_weather = batch.where("weather_id IS NOT NULL").selectExpr(*_WEATHER_ROW)
+        # A bucket never spans two days, so these days hold every reading whose match can change.
+        starts = batch.selectExpr(f"explode({reachable_buckets()}) AS bucket")
+        days = matches.days_of(starts.selectExpr(f"timestamp_seconds(bucket * {BUCKET_SECONDS}) AS event_time"))
+        if matches.exists():
+            readings = readings.unionByName(_near(matches.read_days(days), new_weather))
+        if seen_weather.exists():
+            weather = weather.unionByName(seen_weather.read_days(day + timedelta(step) for day in days for step in (-1, 0, 1)))
+        concurrently(
+            self.spark,
+            lambda: matches.upsert(match_feeds(readings, weather), within=days),
+            lambda: seen_weather.upsert(new_weather),
+        )
 
 
 def _near(matched: DataFrame, weather: DataFrame) -> DataFrame:
