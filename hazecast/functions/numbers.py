@@ -38,6 +38,11 @@ def whole_number_or_zero(text: str) -> str:
     return f"if({is_digits(text, 9)}, int({text}), 0)"
 
 
+def array_sum(values: str) -> str:
+    """The sum of an array, from left to right."""
+    return f"aggregate({values}, 0D, (total, term) -> total + term)"
+
+
 def array_mean(values: str) -> str:
-    """The mean of a non-empty array, summed from left to right."""
-    return f"(aggregate({values}, 0D, (total, term) -> total + term) / size({values}))"
+    """The mean of a non-empty array."""
+    return f"({array_sum(values)} / size({values}))"

@@ -3,35 +3,42 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.jobs.forecast import read_forecast_inputs
-from hazecast.models.recursion import roll_linear_models
-from hazecast.models.registry import serving_models
+from hazecast.models.city_serving import roll_city_models
+from hazecast.operators.city_sets import CitySet
 from hazecast.operators.frames import with_columns
 from hazecast.operators.outlook import forecast_alert_lists, stored_alert_lists
 from hazecast.operators.ranking import keep_last
-from hazecast.schemas import KEY
+from hazecast.schemas import KEY, SCORE_COLUMNS
 from hazecast.session import materialize
 from hazecast.settings import DEFAULT_ALERT_LIMIT, clamp_limit
 from hazecast.sources.inputs import Inputs
 
 
-def run(spark: SparkSession, input_folder: str, limit: int = DEFAULT_ALERT_LIMIT, forecast: bool = True) -> DataFrame:
+def run(
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str | None = None,
+    limit: int = DEFAULT_ALERT_LIMIT,
+    forecast: bool = True,
+) -> DataFrame:
     """Up to ``limit`` alerts per listed city: stored alerts, else alerts among stored predictions, else fresh ones.
 
     Only cities without a stored alert of either kind are forecast, and only if ``forecast`` is true. A city without
-    any alert has one row with ``alert_no`` 0. No table is changed.
+    any alert has one row with ``alert_no`` 0. The tables in ``output_folder`` are read, and none is changed.
     """
-    inputs, limit = Inputs(spark, input_folder), clamp_limit(limit)
+    inputs, limit = Inputs(spark, input_folder, output_folder), clamp_limit(limit)
     listed = inputs["cities"].select("city_id")
     logged = inputs["prediction_log"].selectExpr(*KEY, "prediction_id", "predicted_aqi_score")
     alerts = stored_alert_lists(inputs["stored_alerts"], keep_last(logged, KEY, ["prediction_id"]), limit)
     if forecast:
         alerts = materialize(alerts)
-        quiet = listed.join(alerts.where("alert_no = 1"), "city_id", "left_anti")
-        fresh = roll_linear_models(
-            read_forecast_inputs(inputs, only=quiet),
-            inputs["stored_features"].join(quiet, "city_id", "left_semi"),
-            serving_models(inputs["model_versions"], inputs["cities"]),
-        )
-        alerts = alerts.unionByName(forecast_alert_lists(fresh, limit))
+        quiet = CitySet.of(listed.join(alerts.where("alert_no = 1"), "city_id", "left_anti"))
+        alerts = alerts.unionByName(forecast_alert_lists(_fresh_forecast(inputs, quiet), limit))
     placeholders = {"alert_no": "coalesce(alert_no, 0)", "alert_source": "coalesce(alert_source, 'none')"}
     return with_columns(listed.join(alerts, "city_id", "left"), placeholders)
+
+
+def _fresh_forecast(inputs: Inputs, wanted: CitySet) -> DataFrame:
+    future = read_forecast_inputs(inputs, only=wanted).drop(*SCORE_COLUMNS)
+    history, registry = wanted.inside(inputs["stored_features"]), wanted.inside(inputs["model_versions"])
+    return roll_city_models(future, history, registry, inputs["cities"])

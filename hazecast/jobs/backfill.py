@@ -3,27 +3,24 @@
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from hazecast.functions.clock import in_window
-from hazecast.jobs.common import import_once, set_aside, store_observations
+from hazecast.jobs.common import set_aside, store_features, store_weather
+from hazecast.operators.city_sets import NO_CITIES
 from hazecast.operators.features import feature_rows, hourly_weather, last_per_hour
 from hazecast.operators.frames import summarize
 from hazecast.operators.lags import with_lags
 from hazecast.operators.matching import with_nearest_weather
 from hazecast.operators.quality import backfill_summary
 from hazecast.operators.scoring import with_scores
-from hazecast.operators.timeline import Crowding
-from hazecast.schemas import FEATURE_ROW, KEY
+from hazecast.schemas import KEY
 from hazecast.session import cached, concurrently, materialize
 from hazecast.settings import BACKFILL_DAYS, HourWindow
 from hazecast.sinks.documents import json_lines
-from hazecast.sinks.warehouse import Warehouse
 from hazecast.sources import payloads
 from hazecast.sources.inputs import Inputs
 
-_ARRIVAL = ("response_id", "item_no")
-
 
 @dataclass(frozen=True)
 class BackfillRun:
@@ -36,62 +33,72 @@ class BackfillRun:
     written: DataFrame
 
 
-def _history_responses(inputs: Inputs) -> DataFrame:
-    return inputs["pollution_responses"].where("endpoint = 'history'")
-
-
 def preview(spark: SparkSession, input_folder: str, end: datetime, days: int = BACKFILL_DAYS) -> DataFrame:
     """The summary by city that ``run`` would report, without scoring or writing anything."""
     inputs, window = Inputs(spark, input_folder), HourWindow.ending(end, days)
-    responses = _history_responses(inputs)
-    items = payloads.pollution_rows(payloads.parse_pollution(responses)).selectExpr(*KEY, *_ARRIVAL)
-    hours = last_per_hour(items.where(in_window("event_time", window)), _ARRIVAL).selectExpr(*KEY)
-    return backfill_summary(with_nearest_weather(hours, hourly_weather(inputs["weather_readings"], window)), responses, window)
+    hours = _hourly_readings(_history_bodies(inputs), window).selectExpr(*KEY)
+    matched = with_nearest_weather(hours, hourly_weather(inputs["weather_readings"], window))
+    return _summary(inputs, matched, window)
 
 
 def run(
     spark: SparkSession,
     input_folder: str,
-    output_folder: str,
+    output_folder: str | None,
     end: datetime,
     days: int = BACKFILL_DAYS,
     import_stored: bool = True,
 ) -> BackfillRun:
     """Upsert one feature row for each city and hour with a reading in the ``days`` days up to ``end``.
 
-    A new feature table starts from the input's ``stored_features`` unless ``import_stored`` is false.
+    The pollution service keeps a history but the weather service doesn't, so weather comes from the delivered cache
+    and from earlier hourly runs. A new feature table starts from the delivered one unless ``import_stored`` is false.
     """
-    inputs, warehouse, window = Inputs(spark, input_folder), Warehouse(spark, output_folder), HourWindow.ending(end, days)
-    responses = _history_responses(inputs)
+    inputs, window = Inputs(spark, input_folder, output_folder), HourWindow.ending(end, days)
+    warehouse = inputs.warehouse
+    imports = [lambda: inputs.take_over("stored_features")] if import_stored else []
     with (
-        cached(payloads.parse_pollution(responses)) as bodies,
+        cached(_history_bodies(inputs)) as bodies,
         cached(hourly_weather(inputs["weather_readings"], window)) as weather,
     ):
-        readings = last_per_hour(payloads.pollution_rows(bodies).where(in_window("event_time", window)), _ARRIVAL)
         # No city is crowded here, as each has at most one row per hour of the window.
-        lagged = with_lags(with_scores(readings), Crowding())
+        lagged = with_lags(with_scores(_hourly_readings(bodies, window)), NO_CITIES)
         features, *_ = concurrently(
             spark,
             lambda: materialize(feature_rows(lagged, weather, inputs["cities"])),
             lambda: set_aside(warehouse, bodies),
-            lambda: import_stored and import_once(warehouse.features, inputs, "stored_features"),
-        )
-        summary, _ = concurrently(
-            spark,
-            lambda: materialize(backfill_summary(features, responses, window)),
-            lambda: store_observations(warehouse, features, weather),
+            lambda: store_weather(warehouse, weather),
+            *imports,
         )
+    written, (totals, summary) = concurrently(
+        spark, lambda: store_features(warehouse, features), lambda: _measured(_summary(inputs, features, window))
+    )
+    warehouse.backfill_summary.publish(cities=json_lines(summary))
+    return BackfillRun(**totals.asDict(), summary=summary, written=written)
+
+
+def _history_bodies(inputs: Inputs) -> DataFrame:
+    return payloads.parse_pollution(inputs.responses("pollution"), ["history"])
+
+
+def _hourly_readings(bodies: DataFrame, window: HourWindow) -> DataFrame:
+    readings = payloads.pollution_rows(bodies).where(in_window("event_time", window))
+    return last_per_hour(readings, ["response_id", "item_no"])
+
+
+def _summary(inputs: Inputs, hourly_rows: DataFrame, window: HourWindow) -> DataFrame:
+    return backfill_summary(hourly_rows, inputs["pollution_responses"].where("endpoint = 'history'"), window)
+
+
+def _measured(summary: DataFrame) -> tuple[Row, DataFrame]:
+    """The totals of all cities, and the summary that they were taken from, computed once."""
+    summary = materialize(summary)
+    covered_share = "try_divide(sum(rows_inserted * weather_coverage_fraction), sum(rows_inserted))"
     totals = summarize(
         summary,
         [],
         rows_inserted="coalesce(sum(rows_inserted), 0)",
         missing_hours="coalesce(sum(missing_hours), 0)",
-        coverage="coalesce(try_divide(sum(rows_inserted * weather_coverage_fraction), sum(rows_inserted)), 0D)",
-    )
-    figures, written, _ = concurrently(
-        spark,
-        totals.first,
-        lambda: warehouse.features.read_keys(features).selectExpr(*FEATURE_ROW),
-        lambda: warehouse.backfill_summary.publish(cities=json_lines(summary)),
+        weather_coverage_fraction=f"coalesce({covered_share}, 0D)",
     )
-    return BackfillRun(*figures, summary, written)
+    return totals.first(), summary

@@ -7,7 +7,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.functions.clock import instant
-from hazecast.jobs.common import current_rows, import_once
 from hazecast.jobs.training import train_into_store
 from hazecast.models.city_dataset import CityTrainingSets
 from hazecast.models.city_training import CANDIDATES, WINNER_SCHEMA, select_city_models
@@ -15,12 +14,12 @@ from hazecast.models.dataset import TrainingSet
 from hazecast.models.registry import LINEAR_MODEL_TYPES, MODEL_VERSION, TREE_MODEL_TYPE, by_listed_feature
 from hazecast.models.ridge import Ridge
 from hazecast.models.shapley import TOP_FEATURES
-from hazecast.models.store import ModelStore, StoredModel
+from hazecast.models.store import ModelStore
+from hazecast.operators.city_sets import crowded_cities
 from hazecast.operators.frames import few_rows, summarize, union_all
-from hazecast.operators.timeline import Crowding
 from hazecast.schemas import FEATURES
 from hazecast.session import concurrently, materialize
-from hazecast.sinks.warehouse import Warehouse
+from hazecast.settings import as_utc
 from hazecast.sources.inputs import Inputs
 
 
@@ -32,33 +31,39 @@ class CityTrainingRun:
     entries: DataFrame
 
 
-def _as_winner(city_id: int, stored: StoredModel) -> tuple:
-    """A row of ``WINNER_SCHEMA`` followed by the folder of the saved model."""
-    importances = {term["feature"]: term["importance"] for term in stored.metadata["explanation"]["top_features"]}
-    linear = stored.model.unscaled() if isinstance(stored.model, Ridge) else (None, None)
-    outcome = (stored.model.name, stored.metadata["candidate_metrics"], [importances.get(name, 0.0) for name in FEATURES])
-    return (city_id, *outcome, *linear, None, stored.folder)
+def _train_on_the_cluster(inputs: Inputs, city_id: int, as_of: datetime, candidates: Sequence[str]) -> tuple:
+    """Train one crowded city like a whole fleet. Returns a row of ``WINNER_SCHEMA`` and the folder of its model."""
+    data = TrainingSet.prepare(inputs["stored_features"].where(f"city_id = {city_id}L"), inputs["cities"])
+    store = ModelStore(inputs.spark, inputs.warehouse.path(f"city_models/{city_id}"))
+    stored = train_into_store(data, store, as_of, candidates)
+    explained = {term["feature"]: term["importance"] for term in stored.metadata["explanation"]["top_features"]}
+    importances = [explained.get(name, 0.0) for name in FEATURES]
+    coefficients, intercept = stored.model.unscaled() if isinstance(stored.model, Ridge) else (None, None)
+    metrics = stored.metadata["candidate_metrics"]
+    return city_id, stored.model.name, metrics, importances, coefficients, intercept, None, stored.folder
 
 
-def _winners(features: DataFrame, cities: DataFrame, warehouse: Warehouse, as_of: datetime, candidates: Sequence[str]) -> DataFrame:
+def _winners(inputs: Inputs, as_of: datetime, candidates: Sequence[str]) -> DataFrame:
     """Ordinary cities train side by side, each inside a task. A crowded one takes its turn on the whole cluster."""
-    crowding = Crowding.of(features)
-    data = CityTrainingSets.prepare(features, cities, crowding=crowding)
-    large = []
-    for (city_id,) in crowding.crowded_rows(data.profiles).select("city_id").toLocalIterator():
-        own_data = TrainingSet.prepare(features.where(f"city_id = {city_id}"), cities)
-        own_store = ModelStore(warehouse.spark, warehouse.path(f"city_models/{city_id}"))
-        large.append(_as_winner(city_id, train_into_store(own_data, own_store, as_of, candidates)))
-    rows = crowding.calm_rows(data.rows)
-    saved = few_rows(warehouse.spark, large, f"{WINNER_SCHEMA}, model_folder string")
-    return materialize(union_all([select_city_models(rows, candidates), saved]).join(data.profiles, "city_id"))
+    features = inputs["stored_features"]
+    crowded = crowded_cities(features)
+    data = CityTrainingSets.prepare(features, inputs["cities"], crowded=crowded)
+    large = [
+        _train_on_the_cluster(inputs, row["city_id"], as_of, candidates)
+        for row in crowded.inside(data.profiles).select("city_id").toLocalIterator()
+    ]
+    saved = few_rows(inputs.spark, large, f"{WINNER_SCHEMA}, model_folder string")
+    winners = union_all([select_city_models(crowded.outside(data.rows), candidates), saved])
+    return materialize(winners.join(data.profiles, "city_id"))
 
 
 def _new_entries(winners: DataFrame, registry: DataFrame, as_of: datetime) -> DataFrame:
     """An entry's id follows from its city and the run time, so a repeated run replaces its own entries."""
     entry_id = f"xxhash64(city_id, {instant(as_of)}) & 9223372036854775807"
     newest = summarize(registry.where(f"entry_id <> ({entry_id})"), ["city_id"], last_version=f"max({MODEL_VERSION})")
-    terms = f"""zip_with(feature_columns, {by_listed_feature("importances")}, (feature, importance) -> struct(feature, importance))"""
+    importances = by_listed_feature("importances")
+    terms = f"zip_with(feature_columns, {importances}, (feature, importance) -> struct(feature, importance))"
+    ranked = f"array_sort({terms}, (one, other) -> int(signum(other.importance - one.importance)))"
     return winners.join(newest, "city_id", "left").selectExpr(
         f"{entry_id} AS entry_id",
         "city_id",
@@ -73,7 +78,7 @@ def _new_entries(winners: DataFrame, registry: DataFrame, as_of: datetime) -> Da
         "intercept",
         "candidate_metrics",
         "weather_missing",
-        f"slice(array_sort({terms}, (a, b) -> int(signum(b.importance - a.importance))), 1, {TOP_FEATURES}) AS top_features",
+        f"slice({ranked}, 1, {TOP_FEATURES}) AS top_features",
         f"{instant(as_of)} AS trained_at",
         "model_name",
         "trees",
@@ -82,16 +87,17 @@ def _new_entries(winners: DataFrame, registry: DataFrame, as_of: datetime) -> Da
 
 
 def run(
-    spark: SparkSession, input_folder: str, output_folder: str, as_of: datetime, candidates: Sequence[str] = CANDIDATES
+    spark: SparkSession, input_folder: str, output_folder: str | None, as_of: datetime, candidates: Sequence[str] = CANDIDATES
 ) -> CityTrainingRun:
     """Train every city that has at least 24 scored rows on its own rows alone. Older versions stay in the registry."""
-    inputs, warehouse = Inputs(spark, input_folder), Warehouse(spark, output_folder)
-    features = current_rows(warehouse.features, inputs, "stored_features")
+    inputs = Inputs(spark, input_folder, output_folder)
+    registry = inputs.warehouse.registry
     winners, _ = concurrently(
         spark,
-        lambda: _winners(features, inputs["cities"], warehouse, as_of, candidates),
-        lambda: import_once(warehouse.registry, inputs, "model_versions"),
+        lambda: _winners(inputs, as_of, candidates),
+        lambda: inputs.take_over("model_versions"),
     )
-    entries = _new_entries(winners, current_rows(warehouse.registry, inputs, "model_versions"), as_of)
-    warehouse.registry.upsert(entries)
-    return CityTrainingRun(winners.count(), warehouse.registry.read_keys(entries))
+    entries = _new_entries(winners, inputs["model_versions"], as_of)
+    today = [as_utc(as_of).date()]
+    registry.upsert(entries, within=today)
+    return CityTrainingRun(winners.count(), registry.read_keys(entries, within=today))

@@ -12,7 +12,6 @@ from hazecast.functions.clock import instant
 from hazecast.jobs import backfill, forecast, training
 from hazecast.settings import BACKFILL_DAYS, as_utc
 from hazecast.sinks.files import Folder
-from hazecast.sinks.warehouse import Warehouse
 from hazecast.sources.inputs import Inputs
 
 
@@ -37,14 +36,15 @@ def _once(progress: Folder, stage: Callable[[], dict[str, Any]]) -> dict[str, An
 def run(
     spark: SparkSession,
     input_folder: str,
-    output_folder: str,
+    output_folder: str | None,
     as_of: datetime,
     days: int = BACKFILL_DAYS,
     horizon: int | None = None,
     candidates: Sequence[str] = training.DEFAULT_CANDIDATES,
 ) -> ColdStartRun:
     """Each stage reads what the one before wrote. Run again with the same ``as_of``, it resumes at the unfinished one."""
-    warehouse = Warehouse(spark, output_folder)
+    inputs = Inputs(spark, input_folder, output_folder)
+    warehouse = inputs.warehouse
     models = warehouse.path("models")
     progress = Folder(spark, warehouse.path(f"cold_starts/{as_utc(as_of):%Y%m%dT%H%M%S%f}"))
 
@@ -53,8 +53,7 @@ def run(
         return {"rows_inserted": filled.rows_inserted}
 
     def train_model() -> dict[str, Any]:
-        cities = Inputs(spark, input_folder).path("cities")
-        trained = training.run(spark, warehouse.path("features"), cities, models, as_of, candidates)
+        trained = training.run(spark, warehouse.path("features"), inputs.path("cities"), models, as_of, candidates)
         return {"model_version": trained.version, "model_name": trained.model_name, "training_rows": trained.training_rows}
 
     def store_forecast() -> dict[str, Any]:

@@ -2,12 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from hazecast.operators.frames import no_rows, union_all
-from hazecast.schemas import INPUT_SCHEMAS, KEY, POLLUTANTS, SCORE_COLUMNS, WEATHER
+from hazecast.operators.frames import union_all
+from hazecast.schemas import FEATURE_ROW, KEY, POLLUTANTS, SCORE_COLUMNS, WEATHER
 from hazecast.session import concurrently
-from hazecast.sinks.tables import KeyedTable
 from hazecast.sinks.warehouse import Warehouse
-from hazecast.sources.inputs import Inputs
 from hazecast.sources.payloads import faulty_responses
 
 
@@ -16,24 +14,18 @@ def set_aside(warehouse: Warehouse, *parsed: DataFrame) -> None:
     warehouse.quarantine.upsert(union_all(map(faulty_responses, parsed)))
 
 
-def import_once(table: KeyedTable, inputs: Inputs, name: str) -> None:
-    """Start ``table`` from the input table ``name``, if there is such an input and ``table`` doesn't exist yet."""
-    if name in inputs:
-        table.start_from(inputs[name])
+def store_weather(warehouse: Warehouse, weather: DataFrame) -> None:
+    """Upsert weather observations, which have one row per city and time."""
+    warehouse.raw_weather.upsert(weather.selectExpr(*KEY, *WEATHER))
 
 
-def current_rows(table: KeyedTable, inputs: Inputs, name: str) -> DataFrame:
-    """The rows of ``table``. Until a job has created it, those of the input table ``name``, or else none."""
-    if table.exists():
-        return table.read()
-    return inputs[name] if name in inputs else no_rows(inputs.spark, INPUT_SCHEMAS[name])
-
-
-def store_observations(warehouse: Warehouse, features: DataFrame, weather: DataFrame) -> None:
-    """Upsert new feature rows, the readings in them and the weather that they were matched with."""
+def store_features(warehouse: Warehouse, features: DataFrame) -> DataFrame:
+    """Upsert new feature rows and the readings in them, and return the feature rows as read back."""
+    table, readings = warehouse.features, features.selectExpr(*KEY, "ow_aqi", *SCORE_COLUMNS, *POLLUTANTS)
+    days = table.days_of(features)
     concurrently(
         warehouse.spark,
-        lambda: warehouse.raw_air.upsert(features.selectExpr(*KEY, "ow_aqi", *SCORE_COLUMNS, *POLLUTANTS)),
-        lambda: warehouse.raw_weather.upsert(weather.selectExpr(*KEY, *WEATHER)),
-        lambda: warehouse.features.upsert(features),
+        lambda: warehouse.raw_air.upsert(readings, within=days),
+        lambda: table.upsert(features, within=days),
     )
+    return table.read_keys(features, within=days).selectExpr(*FEATURE_ROW)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hazecast.reports.exploration import city_reports
 from hazecast.session import materialize
 from hazecast.sinks.documents import DocumentFolder, text_files
-from hazecast.sources.inputs import read_features, read_table
+from hazecast.sources.inputs import read_table
 
 
 @dataclass(frozen=True)
@@ -20,7 +20,8 @@ class ExplorationRun:
 
 def run(spark: SparkSession, feature_table: str, cities_table: str, report_folder: str) -> ExplorationRun:
     """Describe every city of the feature table. The new reports replace all earlier ones at once."""
-    reports = materialize(city_reports(read_features(spark, feature_table), read_table(spark, "cities", cities_table)))
+    features = read_table(spark, "stored_features", feature_table)
+    reports = materialize(city_reports(features, read_table(spark, "cities", cities_table)))
     documents = DocumentFolder(spark, report_folder)
     documents.publish(reports=text_files(reports, "city_id"))
     return ExplorationRun(documents.location("reports"), reports)

@@ -6,11 +6,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.functions.clock import instant
-from hazecast.jobs.common import current_rows
 from hazecast.models.base import PREDICTION
 from hazecast.models.city_serving import roll_city_models
 from hazecast.models.recursion import roll_model
 from hazecast.models.store import ModelStore
+from hazecast.operators.city_sets import CitySet
 from hazecast.operators.forecast_input import forecast_inputs
 from hazecast.operators.outlook import forecast_documents
 from hazecast.operators.ranking import keep_last
@@ -34,6 +34,7 @@ PREDICTION_ROW = (
     "primary_pollutant",
     "created_at",
 )
+_IS_ALERT = "alert_level <> 'normal'"
 
 
 @dataclass(frozen=True)
@@ -45,32 +46,32 @@ class ForecastRun:
     predictions: DataFrame
 
 
-def read_forecast_inputs(inputs: Inputs, horizon: int | None = None, only: DataFrame | None = None) -> DataFrame:
+def read_forecast_inputs(inputs: Inputs, horizon: int | None = None, only: CitySet | None = None) -> DataFrame:
     """The future rows of all cities, or of those in ``only``; other cities' responses are then not even parsed."""
+    pollution, weather = inputs.responses("pollution"), inputs.responses("weather")
+    if only is not None:
+        pollution, weather = only.inside(pollution), only.inside(weather)
     return forecast_inputs(
-        payloads.pollution_rows(payloads.parse_pollution(_among(inputs["pollution_responses"], only), ["forecast"])),
-        payloads.forecast_weather_rows(payloads.parse_forecast_weather(_among(inputs["weather_responses"], only))),
+        payloads.pollution_rows(payloads.parse_pollution(pollution, ["forecast"])),
+        payloads.forecast_weather_rows(payloads.parse_forecast_weather(weather)),
         inputs["cities"],
         horizon,
     )
 
 
-def _among(rows: DataFrame, cities: DataFrame | None) -> DataFrame:
-    return rows if cities is None else rows.join(cities, "city_id", "left_semi")
-
-
-def _roll(inputs: Inputs, warehouse: Warehouse, future: DataFrame, model_folder: str | None, version: int | None) -> DataFrame:
-    history = current_rows(warehouse.features, inputs, "stored_features")
+def _roll(inputs: Inputs, future: DataFrame, model_folder: str | None, version: int | None) -> DataFrame:
+    history = inputs["stored_features"]
     if model_folder is None:
-        return roll_city_models(future, history, current_rows(warehouse.registry, inputs, "model_versions"), inputs["cities"])
+        return roll_city_models(future, history, inputs["model_versions"], inputs["cities"])
     stored = ModelStore(inputs.spark, model_folder).load(version)
     return roll_model(future, history, stored.model).selectExpr("*", f"{stored.version} AS model_version")
 
 
-def _import_log(inputs: Inputs, warehouse: Warehouse) -> None:
-    if "prediction_log" in inputs:
+def _import_log(inputs: Inputs) -> None:
+    """Start a new prediction table from the last prediction logged for each city and time."""
+    if inputs.is_delivered("prediction_log"):
         last_written = keep_last(inputs["prediction_log"], KEY, ["prediction_id"])
-        warehouse.predictions.start_from(with_prediction_labels(last_written).selectExpr(*PREDICTION_ROW))
+        inputs.warehouse.predictions.start_from(with_prediction_labels(last_written).selectExpr(*PREDICTION_ROW))
 
 
 def _store(warehouse: Warehouse, forecast: DataFrame, cities: DataFrame, as_of: datetime) -> None:
@@ -81,7 +82,7 @@ def _store(warehouse: Warehouse, forecast: DataFrame, cities: DataFrame, as_of:
         warehouse.spark,
         lambda: warehouse.predictions.upsert(keep_last(rows, KEY, ["forecast_horizon"])),
         lambda: warehouse.prediction_history.append(rows, run_name),
-        lambda: warehouse.alerts.append(rows.where("alert_level <> 'normal'"), run_name),
+        lambda: warehouse.alerts.append(rows.where(_IS_ALERT), run_name),
         lambda: warehouse.forecast_documents.publish(cities=json_lines(documents)),
     )
 
@@ -89,7 +90,7 @@ def _store(warehouse: Warehouse, forecast: DataFrame, cities: DataFrame, as_of:
 def run(
     spark: SparkSession,
     input_folder: str,
-    output_folder: str,
+    output_folder: str | None,
     as_of: datetime,
     horizon: int | None = None,
     store: bool = True,
@@ -108,18 +109,20 @@ def run(
         import_stored: Whether a new prediction table starts from the input's ``prediction_log``.
         sample: Whether to forecast invented series instead of the forecast responses.
     """
-    inputs, warehouse = Inputs(spark, input_folder), Warehouse(spark, output_folder)
+    inputs = Inputs(spark, input_folder, output_folder)
 
     def predict() -> DataFrame:
-        future = sample_forecast_inputs(inputs["cities"], as_of, horizon) if sample else read_forecast_inputs(inputs, horizon)
-        rolled = _roll(inputs, warehouse, future, model_folder, model_version)
+        if sample:
+            future = sample_forecast_inputs(inputs["cities"], as_of, horizon)
+        else:
+            future = read_forecast_inputs(inputs, horizon)
+        rolled = _roll(inputs, future.drop("aqi_score", "aqi_category"), model_folder, model_version)
         stamped = with_prediction_labels(rolled).selectExpr("*", f"{instant(as_of)} AS created_at")
         return materialize(stamped.selectExpr(*PREDICTION_ROW, "model_version"))
 
-    forecast, _ = concurrently(spark, predict, lambda: store and import_stored and _import_log(inputs, warehouse))
-    counts, _ = concurrently(
-        spark,
-        forecast.selectExpr("count(*)", "count_if(alert_level <> 'normal')").first,
-        lambda: store and _store(warehouse, forecast, inputs["cities"], as_of),
-    )
-    return ForecastRun(*counts, forecast)
+    imports = [lambda: _import_log(inputs)] if store and import_stored else []
+    forecast, *_ = concurrently(spark, predict, *imports)
+    if store:
+        _store(inputs.warehouse, forecast, inputs["cities"], as_of)
+    prediction_rows, alert_rows = forecast.selectExpr("count(*)", f"count_if({_IS_ALERT})").first()
+    return ForecastRun(prediction_rows, alert_rows, forecast)

@@ -6,13 +6,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.functions.clock import instant
-from hazecast.jobs.common import import_once, set_aside, store_observations
+from hazecast.jobs.common import set_aside, store_features, store_weather
 from hazecast.operators.features import feature_rows, last_per_instant, with_placeholder_lags
 from hazecast.operators.ranking import keep_last
 from hazecast.operators.scoring import with_scores
-from hazecast.schemas import FEATURE_ROW
 from hazecast.session import cached, concurrently, materialize
-from hazecast.sinks.warehouse import Warehouse
 from hazecast.sources import payloads
 from hazecast.sources.inputs import Inputs
 
@@ -25,16 +23,20 @@ class HourlyRun:
     written: DataFrame
 
 
-def run(spark: SparkSession, input_folder: str, output_folder: str, as_of: datetime) -> HourlyRun:
-    """Ingest the responses of the 'current' endpoints.
+def run(
+    spark: SparkSession, input_folder: str, output_folder: str | None, as_of: datetime, since: datetime | None = None
+) -> HourlyRun:
+    """Ingest the responses of the 'current' endpoints: all of them, or those fetched at or after ``since``.
 
-    The run reads no history, so its lag columns are placeholders. Training recomputes them and the repair job
-    rewrites them.
+    Ingesting a response again is harmless, so runs may overlap. A run reads no history, so its lag columns are
+    placeholders. Training recomputes them and the repair job rewrites them.
     """
-    inputs, warehouse = Inputs(spark, input_folder), Warehouse(spark, output_folder)
+    inputs = Inputs(spark, input_folder, output_folder)
+    warehouse = inputs.warehouse
+    is_due = f"fetched_at >= {instant(since)}" if since else "true"
     with (
-        cached(payloads.parse_pollution(inputs["pollution_responses"], ["current"])) as pollution_bodies,
-        cached(payloads.parse_current_weather(inputs["weather_responses"])) as weather_bodies,
+        cached(payloads.parse_pollution(inputs.responses("pollution").where(is_due), ["current"])) as pollution_bodies,
+        cached(payloads.parse_current_weather(inputs.responses("weather").where(is_due))) as weather_bodies,
     ):
         readings = last_per_instant(payloads.pollution_rows(pollution_bodies), ["response_id", "item_no"])
         weather = last_per_instant(payloads.current_weather_rows(weather_bodies), ["response_id"])
@@ -42,14 +44,15 @@ def run(spark: SparkSession, input_folder: str, output_folder: str, as_of: datet
             spark,
             lambda: materialize(feature_rows(with_placeholder_lags(with_scores(readings)), weather, inputs["cities"])),
             lambda: set_aside(warehouse, pollution_bodies, weather_bodies),
-            lambda: import_once(warehouse.features, inputs, "stored_features"),
-            lambda: import_once(warehouse.latest, inputs, "latest_records"),
+            lambda: store_weather(warehouse, weather),
+            lambda: inputs.take_over("stored_features"),
+            lambda: inputs.take_over("latest_records"),
         )
-        newest = keep_last(features, ["city_id"], ["event_time"]).selectExpr("*", f"{instant(as_of)} AS updated_at")
-        rows_inserted, *_ = concurrently(
-            spark,
-            features.count,
-            lambda: store_observations(warehouse, features, weather),
-            lambda: warehouse.latest.upsert_fields(newest),
-        )
-    return HourlyRun(rows_inserted, warehouse.features.read_keys(features).selectExpr(*FEATURE_ROW))
+    newest = keep_last(features, ["city_id"], ["event_time"]).selectExpr("*", f"{instant(as_of)} AS updated_at")
+    rows_inserted, written, _ = concurrently(
+        spark,
+        features.count,
+        lambda: store_features(warehouse, features),
+        lambda: warehouse.latest.upsert_fields(newest),
+    )
+    return HourlyRun(rows_inserted, written)

@@ -9,7 +9,7 @@ from hazecast.models.linear import feature_spreads, ranked_importances
 from hazecast.models.registry import serving_models
 from hazecast.models.shapley import BACKGROUND_ROWS, EXPLAINED_ROWS, TOP_FEATURES
 from hazecast.operators.frames import summarize
-from hazecast.reports.models import entry_reports
+from hazecast.reports.registry import entry_reports
 from hazecast.schemas import KEY, MEASUREMENTS
 from hazecast.session import materialize
 from hazecast.sinks.documents import DocumentFolder, json_lines, text_files
@@ -50,9 +50,13 @@ def _explanations(inputs: Inputs, models: DataFrame) -> DataFrame:
     )
 
 
-def run(spark: SparkSession, registry_table: str, input_folder: str, report_folder: str) -> ModelReportRun:
-    """Publish the explanation, metadata and Markdown report of every city that has a valid model and data."""
-    inputs, registry = Inputs(spark, input_folder), read_table(spark, "model_versions", registry_table)
+def run(spark: SparkSession, registry_table: str, input_folder: str, report_folder: str, output_folder: str | None = None) -> ModelReportRun:
+    """Publish the explanation, metadata and Markdown report of every city that has a valid linear model and data.
+
+    Tree ensembles keep the explanation that their training registered.
+    """
+    inputs = Inputs(spark, input_folder, output_folder)
+    registry = read_table(spark, "model_versions", registry_table)
     summaries = materialize(_explanations(inputs, serving_models(registry, inputs["cities"])))
     rankings = summaries.select("city_id", "entry_id", "top_features")
     entries = registry.drop("top_features").join(rankings, ["entry_id", "city_id"])

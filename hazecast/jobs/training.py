@@ -16,13 +16,13 @@ from hazecast.models.holdout import baseline_predictions, regression_metrics
 from hazecast.models.shapley import explain
 from hazecast.models.store import MODEL_CLASSES, ModelStore, StoredModel
 from hazecast.operators.frames import few_rows
-from hazecast.reports.models import training_documents
+from hazecast.reports.training import training_documents
 from hazecast.schemas import FEATURES
 from hazecast.session import concurrently
 from hazecast.settings import as_utc
 from hazecast.sinks.files import Folder
 from hazecast.sinks.tables import KeyedTable
-from hazecast.sources.inputs import read_features, read_table
+from hazecast.sources.inputs import read_table
 from hazecast.sources.sample import sample_history
 
 DEFAULT_CANDIDATES = ("ridge", "random_forest", "hist_gradient_boosting")
@@ -101,6 +101,10 @@ def train_into_store(
     return store.register(winner, metadata, training_documents(metadata))
 
 
+def _is_empty(spark: SparkSession, feature_table: str) -> bool:
+    return not Folder(spark, feature_table).has() or read_table(spark, "stored_features", feature_table).isEmpty()
+
+
 def run(
     spark: SparkSession,
     feature_table: str,
@@ -117,9 +121,9 @@ def run(
     With ``sample_if_empty``, a feature table that is absent or empty is first filled with invented series.
     """
     cities = read_table(spark, "cities", cities_table)
-    if sample_if_empty and (not Folder(spark, feature_table).has() or read_features(spark, feature_table).isEmpty()):
+    if sample_if_empty and _is_empty(spark, feature_table):
         KeyedTable(spark, feature_table).upsert(sample_history(cities, as_of))
-    data = TrainingSet.prepare(read_features(spark, feature_table), cities, leak_free)
+    data = TrainingSet.prepare(read_table(spark, "stored_features", feature_table), cities, leak_free)
     stored = train_into_store(data, ModelStore(spark, model_folder), as_of, candidates, approval)
     sizes = (data.holdout.rows, data.holdout.test_rows, len(data.features))
     rows = [(*row.values(), row["candidate"] == stored.model.name, *sizes) for row in stored.metadata["candidate_metrics"]]

@@ -9,11 +9,12 @@ from hazecast.models.dataset import IS_LABELLED, LABEL, MIN_TRAINING_ROWS
 from hazecast.models.holdout import train_size
 from hazecast.models.registry import FEATURE_NAMES
 from hazecast.operators.calendar import with_local_calendar, with_zone
+from hazecast.operators.city_sets import CitySet, crowded_cities
 from hazecast.operators.frames import with_columns
 from hazecast.operators.lags import with_lags
 from hazecast.operators.quality import MAX_WEATHER_MISSING
 from hazecast.operators.quantiles import city_quantiles
-from hazecast.operators.timeline import Crowding, with_position
+from hazecast.operators.timeline import with_position
 from hazecast.schemas import FEATURES, KEY, MEASUREMENTS, WEATHER
 from hazecast.session import as_lookup, concurrently
 
@@ -37,7 +38,7 @@ class CityTrainingSets:
         cities: DataFrame,
         min_rows: int = MIN_TRAINING_ROWS,
         max_missing: float = MAX_WEATHER_MISSING,
-        crowding: Crowding | None = None,
+        crowded: CitySet | None = None,
     ) -> "CityTrainingSets":
         """Prepare the cities that have at least ``min_rows`` labelled rows.
 
@@ -45,12 +46,12 @@ class CityTrainingSets:
         learns from a constant, so all cities can share one row layout.
         """
         observations = features.selectExpr(*KEY, LABEL, *MEASUREMENTS)
-        crowding = crowding or Crowding.of(observations)
-        profiles = with_zone(_profiles(observations, crowding, max_missing), cities)
+        crowded = crowded or crowded_cities(observations)
+        profiles = with_zone(_profiles(observations, crowded, max_missing), cities)
         profiles, labelled = concurrently(
             features.sparkSession,
             lambda: as_lookup(profiles.where(f"training_rows >= {min_rows}")),
-            lambda: with_position(with_lags(observations, crowding).where(IS_LABELLED), crowding),
+            lambda: with_position(with_lags(observations, crowded).where(IS_LABELLED), crowded),
         )
 
         filled = {name: f"coalesce({name}, {name}_median)" for name in MEASUREMENTS}
@@ -65,7 +66,7 @@ class CityTrainingSets:
         )
 
 
-def _profiles(observations: DataFrame, crowding: Crowding, max_missing: float) -> DataFrame:
+def _profiles(observations: DataFrame, crowded: CitySet, max_missing: float) -> DataFrame:
     """Missing fractions count all of a city's rows, medians only the labelled ones."""
     masked = observations.selectExpr(
         "city_id",
@@ -74,7 +75,7 @@ def _profiles(observations: DataFrame, crowding: Crowding, max_missing: float) -
         *(f"{name} IS NULL AS {name}_absent" for name in WEATHER),
     )
     fractions = {f"{name}_missing": f"count_if({name}_absent) / count(*)" for name in WEATHER}
-    figures = city_quantiles(masked, MEASUREMENTS, [0.5], crowding, training_rows=f"count({LABEL})", **fractions)
+    figures = city_quantiles(masked, MEASUREMENTS, [0.5], crowded, training_rows=f"count({LABEL})", **fractions)
     sparse = {name: f"{name}_missing > {double_literal(max_missing)}" for name in WEATHER}
     missing = ", ".join(f"named_struct('feature', '{name}', 'fraction', {name}_missing)" for name in WEATHER)
     excluded = ", ".join(f"if({sparse[name]}, '{name}', NULL)" for name in WEATHER)

@@ -1,5 +1,7 @@
 """Forecasting every city with its own registered model, be that linear or a tree ensemble."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -8,27 +10,45 @@ from pyspark.sql import functions as F
 from hazecast.functions.scale import MAX_SCORE
 from hazecast.functions.series import SERIES_LENGTH, SHORT_LENGTH
 from hazecast.models.city_trees import Trees
-from hazecast.models.recursion import packed_forecasts, roll_linear_models, roll_model, unpacked_forecasts
-from hazecast.models.registry import TREE_MODEL_TYPE, serving_models, version_choice
+from hazecast.models.recursion import (
+    MODEL_IDENTITY,
+    packed_forecasts,
+    roll_linear_models,
+    roll_model,
+    unpacked_forecasts,
+)
+from hazecast.models.registry import IS_TREE_ENSEMBLE, can_hold_trees, serving_entries, serving_models
 from hazecast.models.store import load_model
 from hazecast.operators.frames import union_all
 from hazecast.schemas import FEATURES, LAGS
 
-_IDENTITY = ("entry_id", "model_version")
 _LAG_PLACES = [FEATURES.index(name) for name in LAGS]
 
 
+def roll_city_models(inputs: DataFrame, history: DataFrame, registry: DataFrame, cities: DataFrame) -> DataFrame:
+    """Forecast each city with the entry that it serves, in the layout of ``recursion.roll_linear_models``."""
+    forecasts = [roll_linear_models(inputs, history, serving_models(registry, cities))]
+    if can_hold_trees(registry):
+        chosen = serving_entries(registry, cities).where(IS_TREE_ENSEMBLE).selectExpr(*MODEL_IDENTITY)
+        ensembles = registry.where(IS_TREE_ENSEMBLE).join(chosen, "entry_id")
+        forecasts.append(_roll_embedded_trees(inputs, history, ensembles.where("model_folder IS NULL")))
+        forecasts.extend(_roll_saved_trees(inputs, history, ensembles.where("model_folder IS NOT NULL")))
+    return union_all(forecasts)
+
+
 def _continued(trees: bytes, start: np.ndarray, steps: np.ndarray) -> list[float]:
     """``start`` followed by one clamped prediction for each 25 values of ``steps``."""
     model, series = Trees.from_bytes(trees), list(start)
     for row in np.array(steps).reshape(-1, 1, len(FEATURES)):
-        short, long = np.mean(series[-SHORT_LENGTH:]), np.mean(series[-SERIES_LENGTH:])
-        row[0, _LAG_PLACES] = series[-1], short, long, series[-1] - series[-2:][0]
+        change = series[-1] - series[-2] if len(series) > 1 else 0.0
+        row[0, _LAG_PLACES] = series[-1], np.mean(series[-SHORT_LENGTH:]), np.mean(series[-SERIES_LENGTH:]), change
         series.append(float(np.clip(model.predict(row)[0], 0, MAX_SCORE)))
     return series
 
 
 def _roll_embedded_trees(inputs: DataFrame, history: DataFrame, entries: DataFrame) -> DataFrame:
+    """The trees of an ordinary city are part of its entry, and meet its packed forecast in a join."""
+
     @F.pandas_udf("array<double>")
     def continued(trees: pd.Series, start: pd.Series, steps: pd.Series) -> pd.Series:
         return pd.Series(map(_continued, trees, start, steps))
@@ -36,23 +56,13 @@ def _roll_embedded_trees(inputs: DataFrame, history: DataFrame, entries: DataFra
     values = ", ".join("0D" if name in LAGS else f"coalesce(double(step.{name}), 0D)" for name in FEATURES)
     steps = F.expr(f"flatten(transform(steps, step -> array({values})))")
     modelled = packed_forecasts(inputs, history).join(entries, "city_id")
-    return unpacked_forecasts(modelled.withColumn("series", continued("trees", "start", steps)), _IDENTITY)
-
+    return unpacked_forecasts(modelled.withColumn("series", continued("trees", "start", steps)), MODEL_IDENTITY)
 
-def roll_city_models(inputs: DataFrame, history: DataFrame, registry: DataFrame, cities: DataFrame) -> DataFrame:
-    """Forecast each city with the entry that it serves, in the layout of ``recursion.roll_linear_models``.
 
-    The trees of an ordinary city are part of its entry. Those of the few crowded cities are Spark ML models in a
-    folder, and are loaded one at a time.
-    """
-    forecasts = [roll_linear_models(inputs, history, serving_models(registry, cities))]
-    if "trees" in registry.columns:
-        chosen = version_choice(registry, cities).selectExpr(*_IDENTITY)
-        ensembles = registry.where(f"model_type = '{TREE_MODEL_TYPE}'").join(chosen, "entry_id")
-        forecasts.append(_roll_embedded_trees(inputs, history, ensembles.where("trees IS NOT NULL")))
-        saved = ensembles.where("model_folder IS NOT NULL").selectExpr("city_id", "model_name", "model_folder", *_IDENTITY)
-        for city_id, name, folder, entry_id, version in saved.toLocalIterator():
-            own = f"city_id = {city_id}"
-            forecast = roll_model(inputs.where(own), history.where(own), load_model(inputs.sparkSession, name, folder))
-            forecasts.append(forecast.selectExpr("*", f"{entry_id}L AS entry_id", f"{version} AS model_version"))
-    return union_all(forecasts)
+def _roll_saved_trees(inputs: DataFrame, history: DataFrame, entries: DataFrame) -> Iterator[DataFrame]:
+    """The trees of the few crowded cities are Spark ML models in a folder, and are loaded one at a time."""
+    for entry in entries.selectExpr("city_id", "model_name", "model_folder", *MODEL_IDENTITY).toLocalIterator():
+        model = load_model(inputs.sparkSession, entry["model_name"], entry["model_folder"])
+        is_own = F.col("city_id") == entry["city_id"]
+        forecast = roll_model(inputs.where(is_own), history.where(is_own), model)
+        yield forecast.selectExpr("*", f"{entry['entry_id']}L AS entry_id", f"{entry['model_version']} AS model_version")

@@ -128,13 +128,19 @@ class TrainingSet:
     def scaling(self) -> dict[str, Scaling]:
         """The scaling of every feature and of the label."""
         columns = (*self.features, LABEL)
-        summary = self.train.select(Summarizer.metrics("mean", "variance", "min", "max").summary(as_vector(columns))).first()[0]
+        summary = Summarizer.metrics("mean", "variance", "min", "max").summary(as_vector(columns))
+        figures = [vector.toArray().tolist() for vector in self.train.select(summary).first()[0]]
         to_population = 1 - 1 / self.holdout.train_rows
         return {
             name: Scaling(mean, math.sqrt(variance * to_population)) if lowest < highest else Scaling(lowest, 0.0)
-            for name, mean, variance, lowest, highest in zip(columns, *(figures.toArray().tolist() for figures in summary))
+            for name, mean, variance, lowest, highest in zip(columns, *figures)
         }
 
+    def partitions(self, fewest_rows: int, most_rows: int) -> int:
+        """One partition per core, or as near to that as keeps each within the given numbers of train rows."""
+        cores, rows = self.rows.sparkSession.sparkContext.defaultParallelism, self.holdout.train_rows
+        return max(min(cores, rows // fewest_rows), math.ceil(rows / most_rows))
+
     def shuffled_train(self, partitions: int) -> DataFrame:
         """The train rows in an order that looks random but is the same whenever a lost partition is recomputed."""
         hashed = self.train.selectExpr("*", f"xxhash64({', '.join(KEY)}) AS _shuffle")

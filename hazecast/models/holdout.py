@@ -1,11 +1,13 @@
 """The time-ordered holdout, and the metrics measured on it."""
 
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, Row
 
-from hazecast.operators.frames import melt, summarize, with_columns
+from hazecast.operators.frames import melt, melted_name, summarize
 from hazecast.session import max_group_rows
 
 _HISTOGRAM_BITS = 10
@@ -55,33 +57,45 @@ def _nth_key(keys: DataFrame, extent: Row, rank: int) -> tuple[int, int]:
         column = next((name for name, span in spans.items() if span), None)
         if column is None:
             return extent["min_micros"], extent["min_city_id"]
-        shift = max(0, spans[column].bit_length() - _HISTOGRAM_BITS)
-        binned = keys.selectExpr("*", f"shiftright({column}, {shift}) AS bin")
-        for extent in sorted(summarize(binned, ["bin"], **_EXTENT).collect()):
-            if rank <= extent["size"]:
-                break
-            rank -= extent["size"]
-        keys = keys.where(f"shiftright({column}, {shift}) = {extent['bin']}L")
+        bin_number = f"shiftright({column}, {max(0, spans[column].bit_length() - _HISTOGRAM_BITS)})"
+        histogram = summarize(keys.selectExpr("*", f"{bin_number} AS bin"), ["bin"], **_EXTENT).collect()
+        extent, rank = _bin_holding(sorted(histogram), rank)
+        keys = keys.where(f"{bin_number} = {extent['bin']}L")
     return tuple(keys.orderBy("micros", "city_id").offset(rank - 1).first())
 
 
+def _bin_holding(histogram: Sequence[Row], rank: int) -> tuple[Row, int]:
+    """The bin in which the key of ``rank`` lies, and the key's rank within that bin."""
+    before = [0, *accumulate(extent["size"] for extent in histogram)]
+    place = bisect_left(before, rank) - 1
+    return histogram[place], rank - before[place]
+
+
 def regression_metrics(test: DataFrame, predictions: Mapping[str, str], keys: Sequence[str] = ()) -> DataFrame:
     """RMSE, MAE and R² against ``aqi_score`` of each named prediction, in one pass, in total or by ``keys``.
 
     R² is 0 for a single row. If all scores are equal it is 1 for exact predictions and 0 for any others.
     """
-    measured = melt(with_columns(test, predictions), [*keys, "aqi_score"], list(predictions), "candidate")
     sums = summarize(
-        measured,
-        [*keys, "candidate"],
+        melt(test, [*keys, "aqi_score"], list(predictions.values())),
+        [*keys, "column_no"],
         mse="avg(pow(value - aqi_score, 2))",
         mae="avg(abs(value - aqi_score))",
         variance="var_pop(aqi_score)",
         constant="min(aqi_score) = max(aqi_score)",
         test_rows="count(*)",
     )
-    r2 = "CASE WHEN test_rows = 1 THEN 0D WHEN constant THEN double(sqrt(mse) < 1e-9) ELSE 1 - try_divide(mse, variance) END"
-    return sums.selectExpr(*keys, "candidate", "sqrt(mse) AS rmse", "mae", f"{r2} AS r2", "test_rows")
+    return sums.selectExpr(
+        *keys,
+        f"{melted_name(list(predictions))} AS candidate",
+        "sqrt(mse) AS rmse",
+        "mae",
+        """CASE WHEN test_rows = 1 THEN 0D
+                WHEN constant THEN double(sqrt(mse) < 1e-9)
+                ELSE 1 - try_divide(mse, variance)
+           END AS r2""",
+        "test_rows",
+    )
 
 
 def baseline_predictions(train_mean: str) -> dict[str, str]:

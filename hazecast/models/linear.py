@@ -6,13 +6,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from hazecast.functions.series import SERIES_LENGTH
-from hazecast.models.registry import FEATURE_NAMES, serving_models
+from hazecast.models.registry import FEATURE_NAMES, serving_entries
 from hazecast.operators.calendar import with_calendar
+from hazecast.operators.city_sets import NO_CITIES, CitySet
 from hazecast.operators.frames import summarize, with_columns
 from hazecast.operators.lags import with_lags
 from hazecast.operators.quality import freshness
 from hazecast.operators.ranking import latest_rows
-from hazecast.operators.timeline import Crowding
 from hazecast.schemas import FEATURES, KEY, MEASUREMENTS
 from hazecast.session import as_lookup, concurrently
 
@@ -31,8 +31,8 @@ def linear_score(features: Sequence[str] = FEATURES) -> str:
     return " + ".join(["intercept", *(f"{coefficient(name)} * coalesce({name}, 0)" for name in features)])
 
 
-def _serving_rows(features: DataFrame, cities: DataFrame, crowding: Crowding | None = None) -> DataFrame:
-    lagged = with_lags(features.selectExpr(*KEY, "aqi_score", *MEASUREMENTS), crowding)
+def _serving_rows(features: DataFrame, cities: DataFrame, crowded: CitySet | None = None) -> DataFrame:
+    lagged = with_lags(features.selectExpr(*KEY, "aqi_score", *MEASUREMENTS), crowded)
     return with_calendar(lagged, cities).selectExpr("*", "0 AS forecast_horizon")
 
 
@@ -78,11 +78,11 @@ def model_cards(registry: DataFrame, cities: DataFrame, features: DataFrame, as_
 
     Importances are computed, from the city's last 200 rows, only where the registry has none.
     """
-    models = serving_models(registry, cities, "trained_at", "top_features")
+    models = serving_entries(registry, cities, "trained_at", "top_features")
     precomputed = "coalesce(array_size(top_features), 0) > 0"
     needed = features.join(models.where(f"NOT {precomputed}"), "city_id", "left_semi")
     with_history = latest_rows(needed, CARD_ROWS + SERIES_LENGTH)
-    recent = latest_rows(_serving_rows(with_history, cities, Crowding()), CARD_ROWS)
+    recent = latest_rows(_serving_rows(with_history, cities, NO_CITIES), CARD_ROWS)
     spreads = feature_spreads(with_columns(recent, {name: f"coalesce({name}, 0)" for name in FEATURES}))
     return models.join(freshness(features, cities, as_of), "city_id").join(spreads, "city_id", "left").selectExpr(
         "city_id",

@@ -106,12 +106,10 @@ class DenseNetwork(SavedAsJson):
         rows = data.holdout.train_rows
         if rows < MIN_TRAIN_ROWS:
             raise TooFewRowsError(f"The network needs {MIN_TRAIN_ROWS} train rows, but there are {rows}.")
-        fewest, most = PARTITION_ROWS
-        partitions = max(min(data.rows.sparkSession.sparkContext.defaultParallelism, rows // fewest), math.ceil(rows / most))
         columns = (f"{data.scaling[name].standardized(name)} AS {name}" for name in (*data.features, LABEL))
         average = Summarizer.mean(array_to_vector(F.col("parameters")), F.col("rows"))
         parameters = _initial_parameters(len(data.features))
-        with cached(data.shuffled_train(partitions).selectExpr(*columns)) as matrix:
+        with cached(data.shuffled_train(data.partitions(*PARTITION_ROWS)).selectExpr(*columns)) as matrix:
             for number in range(PASSES):
                 descended = matrix.mapInPandas(partial(_descend, parameters, number), "rows double, parameters array<double>")
                 parameters = descended.select(average).first()[0].toArray()

@@ -1,7 +1,8 @@
 """Multi-step forecasts, in which every prediction becomes a lag value of the next hour.
 
 The hours of one forecast depend on each other, but there are at most 72. So each forecast is packed into one row, and
-all rows advance together.
+all rows advance together. A forecast has one row per input row: its city and horizon, the input columns that are no
+model features, the four lag values that the step saw, and the clamped ``predicted_aqi_score``.
 """
 
 from collections.abc import Sequence
@@ -9,108 +10,84 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from hazecast.functions.scale import MAX_SCORE
-from hazecast.functions.series import LOOKBACK_ROWS, series_lags, starting_series
+from hazecast.functions.series import series_lags, starting_series
 from hazecast.models.base import PREDICTION, Regressor
 from hazecast.models.linear import coefficient, linear_score
-from hazecast.operators.calendar import with_calendar
 from hazecast.operators.frames import summarize, with_columns
 from hazecast.operators.lags import recent_scores
-from hazecast.operators.timeline import Crowding, with_position
-from hazecast.schemas import CALENDAR, KEY, LAGS, MEASUREMENTS
-from hazecast.session import as_lookup, concurrently, materialize
-from hazecast.settings import MAX_HORIZON
+from hazecast.schemas import CALENDAR, LAGS, MEASUREMENTS
+from hazecast.session import materialize
 
-KNOWN_AHEAD = (*MEASUREMENTS, *CALENDAR, "forecast_horizon")
+CONDITIONS = (*MEASUREMENTS, *CALENDAR)
+KNOWN_AHEAD = (*CONDITIONS, "forecast_horizon")
+MODEL_IDENTITY = ("entry_id", "model_version")
+LAG_WEIGHTS = {f"{name}_weight": coefficient(name) for name in LAGS}
 STEPS_PER_CHECKPOINT = 12
 
 
-def _clamped(score: str) -> str:
-    return f"least(greatest({score}, 0D), {MAX_SCORE}D)"
-
+def roll_linear_models(inputs: DataFrame, history: DataFrame, models: DataFrame) -> DataFrame:
+    """Forecast every city that has one of the linear ``models``, and add that model's id and version.
 
-def _steps(*columns: str) -> str:
-    return f"sort_array(collect_list(struct(forecast_horizon, {', '.join(columns)})))"
+    The terms that need no lags are summed for all hours at once. Only the four lag terms are left to the recursion,
+    which is a single expression inside the JVM.
+    """
+    weighted = with_columns(inputs.join(models, "city_id"), LAG_WEIGHTS | {"known_part": linear_score(KNOWN_AHEAD)})
+    per_city = (*MODEL_IDENTITY, *LAG_WEIGHTS)
+    narrow = weighted.selectExpr(*inputs.drop(*CONDITIONS).columns, "known_part", *per_city)
+    rolled = packed_forecasts(narrow, history, per_city).selectExpr("*", f"{linear_series('step.known_part')} AS series")
+    return unpacked_forecasts(rolled, MODEL_IDENTITY).drop("known_part")
 
 
-def packed_forecasts(inputs: DataFrame, history: DataFrame) -> DataFrame:
-    """One row per city, with its input rows as ``steps`` in horizon order and the series to ``start`` from."""
-    columns = [name for name in inputs.columns if name not in ("city_id", "forecast_horizon", *LAGS)]
-    packed = summarize(inputs, ["city_id"], steps=_steps(*columns)).join(recent_scores(history), "city_id", "left")
-    return packed.selectExpr("city_id", "steps", f"{starting_series('scores')} AS start")
+def roll_model(inputs: DataFrame, history: DataFrame, model: Regressor) -> DataFrame:
+    """Forecast every city with one model of any kind, as a chain of predictions without a shuffle between them."""
+    filled = with_columns(inputs, {name: f"coalesce({name}, 0)" for name in CONDITIONS})
+    rolled = materialize(packed_forecasts(filled, history).selectExpr("*", "start AS series"))
+    longest = rolled.selectExpr("coalesce(max(size(steps)), 0)").first()[0]
+    for horizon in range(1, longest + 1):
+        rolled = _advanced(rolled, model)
+        if horizon % STEPS_PER_CHECKPOINT == 0:
+            rolled = materialize(rolled)
+    return unpacked_forecasts(rolled)
 
 
-def unpacked_forecasts(rolled: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per step with the lags it saw and its prediction, from a ``series`` that continues ``start``."""
-    steps = rolled.selectExpr("city_id", *keep, "series", "size(start) AS known", "posexplode_outer(steps) AS (done, step)")
-    seen = steps.selectExpr(
-        "city_id", *keep, "step.*", "slice(series, 1, known + done) AS past", f"series[known + done] AS {PREDICTION}"
-    )
-    return with_columns(seen, series_lags("past")).drop("past")
+def _advanced(rolled: DataFrame, model: Regressor) -> DataFrame:
+    """Append the next prediction to every ``series``. A finished forecast repeats its last step, which is ignored."""
+    step = "get(steps, least(size(series) - size(start), size(steps) - 1))"
+    lags = (f"{value} AS {name}" for name, value in series_lags("series").items())
+    predicted = model.predict(rolled.selectExpr("*", f"inline(array({step}))", *lags))
+    return predicted.selectExpr("city_id", "steps", "start", f"concat(series, array({_clamped(PREDICTION)})) AS series")
 
 
-def _linear_series(known_part: str) -> str:
-    """Fold ``steps`` onto ``start``. ``known_part`` is the part of a ``step``'s prediction that needs no lags."""
-    lag_part = " + ".join(f"{coefficient(name)} * {value}" for name, value in series_lags("past").items())
-    prediction = _clamped(f"{known_part} + {lag_part}")
-    return f"aggregate(steps, cast(start AS array<double>), (past, step) -> concat(past, array({prediction})))"
+def packed_forecasts(inputs: DataFrame, history: DataFrame, per_city: Sequence[str] = ()) -> DataFrame:
+    """One row per city: its ``per_city`` columns, the others as ``steps``, and the series to ``start`` from."""
+    keys = ("city_id", *per_city)
+    columns = [name for name in inputs.columns if name not in (*keys, "forecast_horizon", *LAGS)]
+    packed = summarize(inputs, keys, steps=gathered_steps(*columns)).join(recent_scores(history), "city_id", "left")
+    return packed.selectExpr(*keys, "steps", f"{starting_series('scores')} AS start")
 
 
-def roll_linear_models(inputs: DataFrame, history: DataFrame, models: DataFrame) -> DataFrame:
-    """Forecast every city that has one of the linear ``models``, wholly inside the JVM.
+def unpacked_forecasts(rolled: DataFrame, per_city: Sequence[str] = ()) -> DataFrame:
+    """One row per step with the lags it saw and its prediction, from a ``series`` that continues ``start``."""
+    keys = ("city_id", *per_city)
+    steps = rolled.selectExpr(*keys, "series", "size(start) AS known", "posexplode_outer(steps) AS (done, step)")
+    seen = steps.selectExpr(
+        *keys, "step.*", "slice(series, 1, known + done) AS past", f"series[known + done] AS {PREDICTION}"
+    )
+    return with_columns(seen, series_lags("past")).drop("past", *CONDITIONS)
 
-    Returns its ``inputs`` rows with the model's id and version, the four lag columns and the clamped ``predicted_aqi_score``.
-    """
-    terms = (f"{coefficient(name)} * coalesce(step.{name}, 0)" for name in KNOWN_AHEAD)
-    modelled = packed_forecasts(inputs, history).join(models, "city_id")
-    rolled = modelled.selectExpr("*", f"{_linear_series(' + '.join(['intercept', *terms]))} AS series")
-    return unpacked_forecasts(rolled, ["entry_id", "model_version"])
 
+def gathered_steps(*columns: str, where: str = "true") -> str:
+    """The aggregate that lists the at most 72 rows of a forecast in horizon order."""
+    return f"sort_array(collect_list(struct(forecast_horizon, {', '.join(columns)})) FILTER (WHERE {where}))"
 
-def roll_model(inputs: DataFrame, history: DataFrame, model: Regressor) -> DataFrame:
-    """Forecast every city with one model of any kind, as a chain of predictions without a shuffle between them."""
-    rolled = materialize(packed_forecasts(inputs, history).selectExpr("*", "start AS series"))
-    longest = rolled.selectExpr("coalesce(max(size(steps)), 0)").first()[0]
-    carried = ("city_id", "steps", "start")
-    for done in range(longest):
-        known = {name: f"coalesce(get(steps, {done}).{name}, 0)" for name in KNOWN_AHEAD}
-        predicted = model.predict(with_columns(rolled, known | series_lags("series")))
-        rolled = predicted.selectExpr(*carried, f"concat(series, array({_clamped(PREDICTION)})) AS series")
-        if (done + 1) % STEPS_PER_CHECKPOINT == 0:
-            rolled = materialize(rolled)
-    return unpacked_forecasts(rolled)
 
+def linear_series(known_part: str) -> str:
+    """Fold ``steps`` onto ``start`` with a row's ``LAG_WEIGHTS``. ``known_part`` gives the other terms of a ``step``."""
+    lag_part = " + ".join(f"{name}_weight * {value}" for name, value in series_lags("past").items())
+    prediction = _clamped(f"{known_part} + {lag_part}")
+    return f"aggregate(steps, cast(start AS array<double>), (past, step) -> concat(past, array({prediction})))"
 
-def backtest(features: DataFrame, cities: DataFrame, models: DataFrame) -> DataFrame:
-    """The error by horizon of forecasting each city's history again, in blocks of 72 rows, beside that of persistence.
 
-    A block starts from the stored rows before it, never from other predictions, so all blocks run in parallel.
-    """
-    crowding, weights = concurrently(
-        features.sparkSession,
-        lambda: Crowding.of(features),
-        lambda: as_lookup(models.selectExpr("city_id", "intercept", "coefficients")),
-    )
-    modelled = with_calendar(features, cities).join(weights, "city_id")
-    narrow = modelled.selectExpr(*KEY, "aqi_score", f"{linear_score((*MEASUREMENTS, *CALENDAR))} AS known_part")
-    placed = with_position(narrow, crowding).selectExpr(
-        "*", f"(position - 1) DIV {MAX_HORIZON} AS block", f"int((position - 1) % {MAX_HORIZON}) + 1 AS forecast_horizon"
-    )
-    blocks = summarize(placed, ["city_id", "block"], steps=_steps("known_part", "aqi_score"))
-    scores = f"array_compact(slice(steps.aqi_score, {MAX_HORIZON - LOOKBACK_ROWS + 1}, {LOOKBACK_ROWS}))"
-    starts = blocks.selectExpr("city_id", "block + 1 AS block", f"{starting_series(scores)} AS start")
-    ready = blocks.join(starts, ["city_id", "block"]).join(weights, "city_id")
-    series = _linear_series(f"step.known_part + {coefficient('forecast_horizon')} * step.forecast_horizon")
-    steps = ready.selectExpr("*", f"{series} AS series").selectExpr("start", "series", "inline_outer(steps)")
-    errors = steps.where("aqi_score IS NOT NULL").selectExpr(
-        "forecast_horizon",
-        "element_at(series, size(start) + forecast_horizon) - aqi_score AS error",
-        "element_at(start, -1) - aqi_score AS persistence_error",
-    )
-    return summarize(
-        errors,
-        ["forecast_horizon"],
-        pair_count="count(*)",
-        rmse="sqrt(avg(error * error))",
-        mae="avg(abs(error))",
-        persistence_rmse="sqrt(avg(persistence_error * persistence_error))",
-    )
+def _clamped(score: str) -> str:
+    """Like ``scale.clamp`` for a score that is never null, but evaluating it only once."""
+    return f"least(greatest({score}, 0D), {MAX_SCORE}D)"

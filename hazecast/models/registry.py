@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame
 
-from hazecast.functions.numbers import finite, text_literals, whole_number_or_zero
+from hazecast.functions.numbers import array_sum, finite, text_literals, whole_number_or_zero
 from hazecast.operators.calendar import is_known_zone
 from hazecast.operators.frames import with_columns
 from hazecast.operators.ranking import keep_last
-from hazecast.schemas import FEATURES, WEATHER
+from hazecast.schemas import FEATURES
 
 # The registry's own vocabulary. An entry of either type is served as a linear model.
 LINEAR_MODEL_TYPES = ("sklearn", "tensorflow_keras")
@@ -14,22 +14,13 @@ APPROVED_STATUSES = ("approved", "production", "prod")
 
 # The type of the forests and boosted trees that the per-city training registers. They have no weights.
 TREE_MODEL_TYPE = "tree_ensemble"
+IS_TREE_ENSEMBLE = f"model_type = '{TREE_MODEL_TYPE}'"
 
-REPORTED_TOP_FEATURES = 8
 MODEL_VERSION = whole_number_or_zero("version_text")
 FEATURE_NAMES = f"array({text_literals(FEATURES)})"
 
 _MODEL_COLUMNS = ("model_type", "feature_columns", "weights", "intercept")
 _UNKNOWN_FEATURES = f"array_except(feature_columns, {FEATURE_NAMES})"
-_VERDICT = f"""
-    CASE WHEN model_type IS NULL OR model_type NOT IN ({text_literals(LINEAR_MODEL_TYPES)}) THEN 'unsupported_model_type'
-         WHEN feature_columns IS NULL OR size(feature_columns) = 0 THEN 'missing_feature_schema'
-         WHEN size({_UNKNOWN_FEATURES}) > 0 THEN 'unknown_feature_schema'
-         WHEN weights IS NULL OR exists(array_append(weights, intercept), weight -> {finite("weight")} IS NULL)
-              THEN 'missing_model_artifact'
-         WHEN size(weights) <> size(feature_columns) THEN 'feature_count_mismatch'
-         ELSE 'ok'
-    END"""
 _CHOICES = ("none", "latest", "approved", "pinned")
 
 
@@ -38,6 +29,26 @@ def by_listed_feature(values: str) -> str:
     return f"transform(feature_columns, listed -> element_at({values}, int(array_position({FEATURE_NAMES}, listed))))"
 
 
+def can_hold_trees(registry: DataFrame) -> bool:
+    """Whether the registry has the columns in which the per-city training stores tree ensembles."""
+    return "trees" in registry.columns
+
+
+def _verdict(registry: DataFrame) -> str:
+    """'ok', or the first reason why an entry can't be served."""
+    types = (*LINEAR_MODEL_TYPES, TREE_MODEL_TYPE) if can_hold_trees(registry) else LINEAR_MODEL_TYPES
+    return f"""
+        CASE WHEN model_type IS NULL OR model_type NOT IN ({text_literals(types)}) THEN 'unsupported_model_type'
+             WHEN feature_columns IS NULL OR size(feature_columns) = 0 THEN 'missing_feature_schema'
+             WHEN size({_UNKNOWN_FEATURES}) > 0 THEN 'unknown_feature_schema'
+             WHEN {IS_TREE_ENSEMBLE} THEN 'ok'
+             WHEN weights IS NULL OR exists(array_append(weights, intercept), weight -> {finite("weight")} IS NULL)
+                  THEN 'missing_model_artifact'
+             WHEN size(weights) <> size(feature_columns) THEN 'feature_count_mismatch'
+             ELSE 'ok'
+        END"""
+
+
 def _is_approved(status: str) -> str:
     return rf"{status} RLIKE r'(?i)\A(?:{'|'.join(APPROVED_STATUSES)})\z'"
 
@@ -72,21 +83,29 @@ def schema_check(registry: DataFrame) -> DataFrame:
     return registry.selectExpr(
         "entry_id",
         "city_id",
-        f"{_VERDICT} AS verdict",
+        f"{_verdict(registry)} AS verdict",
         "coalesce(array_size(feature_columns), 0) AS feature_count",
         f"coalesce(sort_array(array_compact({_UNKNOWN_FEATURES})), array()) AS unknown_features",
     )
 
 
-def serving_models(registry: DataFrame, cities: DataFrame, *columns: str) -> DataFrame:
-    """The chosen entry of every city in which that entry is valid, with further ``columns`` of it.
+def serving_entries(registry: DataFrame, cities: DataFrame, *columns: str) -> DataFrame:
+    """The chosen entry of every city in which that entry is valid: its model and further ``columns`` of it.
+
+    An invalid entry is never replaced by an older one, which nobody has chosen.
+    """
+    return version_choice(registry, cities, *_MODEL_COLUMNS, *columns).where(f"{_verdict(registry)} = 'ok'")
+
+
+def serving_models(registry: DataFrame, cities: DataFrame) -> DataFrame:
+    """The linear ones among the ``serving_entries``.
 
     ``coefficients`` restates the weights in the order of the 25 features, so that predicting needs no lookup by name.
     """
-    chosen = version_choice(registry, cities, *_MODEL_COLUMNS, *columns).where(f"{_VERDICT} = 'ok'")
     own_weights = "zip_with(feature_columns, weights, (listed, weight) -> if(listed = feature, weight, 0D))"
-    coefficients = f"transform({FEATURE_NAMES}, feature -> aggregate({own_weights}, 0D, (total, term) -> total + term))"
-    return chosen.selectExpr("*", f"{coefficients} AS coefficients")
+    coefficients = f"transform({FEATURE_NAMES}, feature -> {array_sum(own_weights)})"
+    linear = serving_entries(registry, cities).where(f"NOT ({IS_TREE_ENSEMBLE})")
+    return linear.selectExpr("*", f"{coefficients} AS coefficients")
 
 
 def readiness(registry: DataFrame, cities: DataFrame) -> DataFrame:
@@ -96,7 +115,7 @@ def readiness(registry: DataFrame, cities: DataFrame) -> DataFrame:
         "coalesce(city <> '' AND tz_name <> '' AND lat <> 0 AND lon <> 0, false) AS settings_ok",
         f"{is_known_zone(cities.sparkSession, 'tz_name')} AS zone_known",
     )
-    verdicts = version_choice(with_columns(registry, {"verdict": _VERDICT}), cities, "verdict")
+    verdicts = version_choice(with_columns(registry, {"verdict": _verdict(registry)}), cities, "verdict")
     return settings.join(verdicts, "city_id").selectExpr(
         *settings.columns,
         "coalesce(verdict, 'model_registry_unavailable') AS model_status",
@@ -106,13 +125,15 @@ def readiness(registry: DataFrame, cities: DataFrame) -> DataFrame:
 
 def candidate_selection(registry: DataFrame) -> DataFrame:
     """Each past training's best fitted candidate and best baseline by RMSE; the earlier one wins a tie."""
-
-    def best(kind: str) -> str:
-        return f"""try_element_at(array_sort(filter(
-            transform(candidate_metrics, (metrics, place) -> struct({finite("metrics.rmse")} AS rmse, place, metrics.candidate)),
-            metrics -> metrics.rmse IS NOT NULL AND {kind} startswith(metrics.candidate, 'baseline_'))), 1)"""
-
-    return registry.selectExpr("entry_id", "city_id", f"{best('NOT')} AS fitted", f"{best('')} AS naive").selectExpr(
+    placed = f"""transform(candidate_metrics,
+                           (tried, place) -> struct({finite("tried.rmse")} AS rmse, place, tried.candidate))"""
+    ranked = registry.selectExpr("*", f"sort_array(filter({placed}, tried -> tried.rmse IS NOT NULL)) AS ranking")
+    best = ranked.selectExpr(
+        "*",
+        "get(filter(ranking, tried -> NOT startswith(tried.candidate, 'baseline_')), 0) AS fitted",
+        "get(filter(ranking, tried -> startswith(tried.candidate, 'baseline_')), 0) AS naive",
+    )
+    return best.selectExpr(
         "entry_id",
         "city_id",
         "fitted.candidate AS best_candidate",
@@ -121,34 +142,3 @@ def candidate_selection(registry: DataFrame) -> DataFrame:
         "naive.rmse AS baseline_rmse",
         "fitted.rmse < naive.rmse AS beats_baseline",
     )
-
-
-def _line(item: str, figure: str = "double(NULL)", mae: str = "double(NULL)", r2: str = "double(NULL)") -> str:
-    return f"named_struct('item', {item}, 'figure', {finite(figure)}, 'mae', {finite(mae)}, 'r2', {finite(r2)})"
-
-
-def _named(elements: str, name: str) -> str:
-    return f"filter({elements}, element -> element.{name} IS NOT NULL)"
-
-
-_WEATHER_BY_NAME = f"""array_sort(transform({_named("weather_missing", "feature")},
-                                            (element, place) -> struct(element.feature, place, element.fraction)))"""
-
-# The lines of each section of an entry's report, as arrays of (item, figure, mae, r2); null for a null list.
-REPORT_SECTIONS = {
-    "candidate": f"""transform({_named("candidate_metrics", "candidate")},
-                               line -> {_line("line.candidate", "line.rmse", "line.mae", "line.r2")})""",
-    "excluded": f"""transform(array_except(array({text_literals(WEATHER)}), coalesce(feature_columns, array())),
-                              feature -> {_line("feature")})""",
-    "weather_missing": f"transform({_WEATHER_BY_NAME}, line -> {_line('line.feature', 'line.fraction')})",
-    "top_feature": f"""transform(slice({_named("top_features", "feature")}, 1, {REPORTED_TOP_FEATURES}),
-                                 line -> {_line("line.feature", "line.importance")})""",
-}
-
-
-def report_lines(registry: DataFrame) -> DataFrame:
-    """Every entry's nested metadata as numbered lines in four sections."""
-    sections = ", ".join(f"named_struct('section', '{name}', 'lines', {lines})" for name, lines in REPORT_SECTIONS.items())
-    by_section = registry.selectExpr("entry_id", "city_id", f"inline(array({sections}))")
-    lines = by_section.selectExpr("*", "posexplode(lines) AS (place, line)")
-    return lines.selectExpr("entry_id", "section", "place + 1 AS line_no", "city_id", "line.*")

@@ -49,7 +49,7 @@ class ModelStore:
 
     def register(self, model: Regressor, metadata: Mapping[str, Any], documents: Mapping[str, str]) -> StoredModel:
         """Save ``model`` as the next version, beside ``documents``, which maps file names to their text."""
-        version = max(self.log.versions(), default=0) + 1
+        version = self.log.latest_version() + 1
         folder = self.log.new_data_folder()
         model.save(self.spark, self.log.folder.child(f"{folder}/model"))
         for name, text in documents.items():
@@ -60,7 +60,7 @@ class ModelStore:
 
     def serving_version(self, pinned: int | None = None) -> int | None:
         """The pinned version, else the newest approved one, else the newest; ``None`` if there is no such version."""
-        versions = self.log.versions()
+        versions = range(1, self.log.latest_version() + 1)
         if pinned is not None:
             return pinned if pinned in versions else None
         for version in reversed(versions):

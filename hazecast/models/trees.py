@@ -1,7 +1,6 @@
 """The random forest and the gradient-boosted trees, for all cities together, on Spark ML."""
 
 import json
-import math
 from dataclasses import dataclass
 from functools import partial
 from typing import Any, ClassVar, Self
@@ -27,20 +26,19 @@ BOOSTING_LEAF_ROWS = 20
 # Each level of each tree is a pass over the data, and deeper trees remove more error per pass.
 BOOSTING_DEPTH = 8
 
-# Every partition builds its own histograms for every node, so small partitions multiply the work of growing a tree.
-ROWS_PER_PARTITION = 100_000
+# The fewest and most rows of a partition. Each builds and shuffles its own histograms for every node, whatever its
+# size, so small partitions multiply the work of growing a tree.
+PARTITION_ROWS = (50_000, 1_000_000)
+MAX_GROVES = 10
 HISTOGRAM_MEMORY_MB = 256
 VALIDATION_SHARE = 0.1
 
 _VECTOR = "_features"
 
 
-def _partitions(data: TrainingSet) -> int:
-    return math.ceil(data.holdout.train_rows / ROWS_PER_PARTITION)
-
-
 def _train_vectors(data: TrainingSet) -> DataFrame:
-    return materialize(data.shuffled_train(_partitions(data)).select(*KEY, LABEL, as_vector(data.features).alias(_VECTOR)))
+    shuffled = data.shuffled_train(data.partitions(*PARTITION_ROWS))
+    return materialize(shuffled.select(*KEY, LABEL, as_vector(data.features).alias(_VECTOR)))
 
 
 @dataclass(frozen=True)
@@ -86,8 +84,8 @@ class RandomForest(_TreeEnsemble):
     def fit(cls, data: TrainingSet) -> "RandomForest":
         """Where the data alone can't occupy every core, the trees are grown as several groves side by side."""
         spark = data.rows.sparkSession
-        vectors = _train_vectors(data)
-        groves = max(1, min(spark.sparkContext.defaultParallelism // _partitions(data), 10))
+        vectors, partitions = _train_vectors(data), data.partitions(*PARTITION_ROWS)
+        groves = max(1, min(spark.sparkContext.defaultParallelism // partitions, MAX_GROVES))
         sizes = [len(range(grove, FOREST_TREES, groves)) for grove in range(groves)]
         growers = [
             RandomForestRegressor(
@@ -99,7 +97,8 @@ class RandomForest(_TreeEnsemble):
                 minInstancesPerNode=FOREST_LEAF_ROWS,
                 featureSubsetStrategy="all",
                 maxMemoryInMB=HISTOGRAM_MEMORY_MB // groves,
-                seed=SEED + grove * _partitions(data),
+                # Spark adds the partition's number to the seed, and no two samples should share one.
+                seed=SEED + grove * partitions,
             )
             for grove, size in enumerate(sizes)
         ]

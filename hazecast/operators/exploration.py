@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame
 
 from hazecast.functions.clock import weekday_name
-from hazecast.functions.numbers import text_literals
 from hazecast.operators.calendar import with_calendar, with_zone
-from hazecast.operators.frames import melt, summarize
+from hazecast.operators.city_sets import CitySet
+from hazecast.operators.frames import melt, melted_name, stack_by_name, summarize
 from hazecast.operators.lags import with_lags
 from hazecast.operators.quality import HAS_WEATHER, PERCENTILES
 from hazecast.operators.quantiles import city_quantiles
 from hazecast.operators.ranking import first_rows
-from hazecast.operators.timeline import Crowding
 from hazecast.schemas import KEY, LAGS, SCORE_COLUMNS, WEATHER
 
 REPORTED_POLLUTANTS = ("pm2_5", "pm10", "co", "no2", "o3", "so2", "nh3")
@@ -45,12 +44,14 @@ def coverage(features: DataFrame, cities: DataFrame) -> DataFrame:
     )
 
 
-def score_distribution(features: DataFrame, crowding: Crowding | None = None) -> DataFrame:
+def score_distribution(features: DataFrame, crowded: CitySet | None = None) -> DataFrame:
     """Count, mean, deviation, range and exact percentiles of each city's scores."""
     fractions = [percent / 100 for percent in PERCENTILES]
-    figures = city_quantiles(features, ["aqi_score"], fractions, crowding, std_score=_deviation("aqi_score"), **_SCORE_RANGE)
+    moments = _SCORE_RANGE | {"std_score": _deviation("aqi_score")}
     percentiles = (f"aqi_score_quantiles[{index}] AS p{percent}" for index, percent in enumerate(PERCENTILES))
-    return figures.selectExpr("city_id", "score_count", "mean_score", "std_score", "min_score", *percentiles, "max_score")
+    return city_quantiles(features, ["aqi_score"], fractions, crowded, **moments).selectExpr(
+        "city_id", "score_count", "mean_score", "std_score", "min_score", *percentiles, "max_score"
+    )
 
 
 def _value_counts(features: DataFrame, column: str) -> tuple[DataFrame, str]:
@@ -71,27 +72,22 @@ def primary_pollutant_counts(features: DataFrame, limit: int = 10) -> DataFrame:
     return ranked.selectExpr("city_id", "pollutant_rank", "primary_pollutant", "row_count")
 
 
-def pollutant_summary(features: DataFrame, crowding: Crowding | None = None) -> DataFrame:
+def pollutant_summary(features: DataFrame, crowded: CitySet | None = None) -> DataFrame:
     """Count, mean, deviation, range and exact median of each pollutant in each city."""
-    moments = {
-        f"{name}_moments": f"""named_struct('size', count({name}), 'mean', avg({name}), 'deviation', {_deviation(name)},
-                                            'lowest', min({name}), 'highest', max({name}))"""
-        for name in REPORTED_POLLUTANTS
-    }
-    figures = city_quantiles(features, REPORTED_POLLUTANTS, [0.5], crowding, **moments)
-    entries = ", ".join(
-        f"named_struct('pollutant', '{name}', 'moments', {name}_moments, 'median_value', {name}_quantiles[0])"
-        for name in REPORTED_POLLUTANTS
-    )
-    return figures.selectExpr("city_id", f"inline(array({entries}))").selectExpr(
-        "city_id",
+    moments = {f"{name}_std": _deviation(name) for name in REPORTED_POLLUTANTS}
+    for function in ("count", "avg", "min", "max"):
+        moments |= {f"{name}_{function}": f"{function}({name})" for name in REPORTED_POLLUTANTS}
+    return stack_by_name(
+        city_quantiles(features, REPORTED_POLLUTANTS, [0.5], crowded, **moments),
+        ["city_id"],
         "pollutant",
-        "moments.size AS value_count",
-        "moments.mean AS mean_value",
-        "moments.deviation AS std_value",
-        "moments.lowest AS min_value",
-        "median_value",
-        "moments.highest AS max_value",
+        REPORTED_POLLUTANTS,
+        value_count="{0}_count",
+        mean_value="{0}_avg",
+        std_value="{0}_std",
+        min_value="{0}_min",
+        median_value="{0}_quantiles[0]",
+        max_value="{0}_max",
     )
 
 
@@ -104,13 +100,12 @@ def weather_missingness(features: DataFrame) -> DataFrame:
         covered=f"count_if({HAS_WEATHER})",
         **{name: f"count(*) - count({name})" for name in WEATHER},
     )
-    order = f"value DESC, array_position(array({text_literals(WEATHER)}), feature)"
-    return melt(counts, ["city_id", "row_count", "covered"], WEATHER, "feature").selectExpr(
+    return melt(counts, ["city_id", "row_count", "covered"], WEATHER).selectExpr(
         "city_id",
-        "feature",
+        f"{melted_name(WEATHER)} AS feature",
         "bigint(value) AS missing_rows",
         "100 * value / row_count AS missing_pct",
-        f"row_number() OVER (PARTITION BY city_id ORDER BY {order}) AS missing_rank",
+        "row_number() OVER (PARTITION BY city_id ORDER BY value DESC, column_no) AS missing_rank",
         "covered / row_count AS weather_coverage_fraction",
     )
 
@@ -129,27 +124,33 @@ def weekday_pattern(features: DataFrame, cities: DataFrame) -> DataFrame:
 
 
 def score_correlations(
-    features: DataFrame, cities: DataFrame, limit: int = 12, crowding: Crowding | None = None
+    features: DataFrame, cities: DataFrame, limit: int = 12, crowded: CitySet | None = None
 ) -> DataFrame:
     """The columns most strongly correlated with the score in each city.
 
     Measurements that are missing in over half of a city's rows are left out, and so are constant columns.
     """
     measured = (*REPORTED_POLLUTANTS, *WEATHER)
-    derived = ("hour", "weekday", *LAGS)
-    rows = with_calendar(with_lags(features.selectExpr(*KEY, "aqi_score", *measured), crowding), cities)
-    paired = "FILTER (WHERE value IS NOT NULL AND aqi_score IS NOT NULL)"
+    candidates = (*measured, "hour", "weekday", *LAGS)
+    rows = with_calendar(with_lags(features.selectExpr(*KEY, "aqi_score", *measured), crowded), cities)
+    pairs = melt(rows, ["city_id", "aqi_score"], candidates).selectExpr(
+        "*", "if(aqi_score IS NULL, NULL, value) AS x", "if(value IS NULL, NULL, aqi_score) AS y"
+    )
+    # Under ANSI rules ``corr`` fails on a constant column, so the quotient is taken afterwards.
     sums = summarize(
-        melt(rows, ["city_id", "aqi_score"], (*measured, *derived), "feature"),
-        ["city_id", "feature"],
+        pairs,
+        ["city_id", "column_no"],
         dense="2 * count(value) >= count(*)",
-        varies=f"min(value) {paired} < max(value) {paired} AND min(aqi_score) {paired} < max(aqi_score) {paired}",
-        pair_count="count(value, aqi_score)",
-        covariance="covar_pop(value, aqi_score)",
-        deviations=f"stddev_pop(value) {paired} * stddev_pop(aqi_score) {paired}",
+        varies="min(x) < max(x) AND min(y) < max(y)",
+        pair_count="count(x)",
+        covariance="covar_pop(x, y)",
+        deviations="stddev_pop(x) * stddev_pop(y)",
     )
-    correlations = sums.where(f"varies AND (dense OR feature IN ({text_literals(derived)}))").selectExpr(
-        "city_id", "feature", "round(try_divide(covariance, deviations), 9) AS correlation", "pair_count"
+    correlations = sums.where(f"varies AND (dense OR column_no >= {len(measured)})").selectExpr(
+        "city_id",
+        f"{melted_name(candidates)} AS feature",
+        "round(try_divide(covariance, deviations), 9) AS correlation",
+        "pair_count",
     )
     ranked = first_rows(correlations, ["city_id"], "abs(correlation) DESC, feature", limit, "correlation_rank")
     return ranked.selectExpr("city_id", "correlation_rank", "feature", "correlation", "pair_count")

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 
 from hazecast.functions.clock import floor_hour, in_window, utc_text
 from hazecast.operators.calendar import with_calendar, with_local_text, with_zone
+from hazecast.operators.city_sets import crowded_cities
 from hazecast.operators.frames import summarize, with_columns
 from hazecast.operators.lags import with_lags
 from hazecast.operators.matching import with_nearest_weather
 from hazecast.operators.merging import first_available
 from hazecast.operators.ranking import keep_last, latest_rows
 from hazecast.operators.scoring import with_scores
-from hazecast.operators.timeline import Crowding
 from hazecast.schemas import FEATURE_ROW, KEY, MEASUREMENTS, POLLUTANTS, SCORE_COLUMNS, WEATHER
 from hazecast.settings import HourWindow
 
@@ -61,7 +61,7 @@ def features_from_feeds(readings: DataFrame, weather: DataFrame, cities: DataFra
     """The feature table of the raw feeds, in which a correction replaces the earlier row of its city and time."""
     kept = last_per_instant(readings.selectExpr(*KEY, "reading_id", "ow_aqi", *POLLUTANTS), ["reading_id"])
     kept_weather = last_per_instant(weather.selectExpr(*KEY, "weather_id", *WEATHER), ["weather_id"])
-    return feature_rows(with_lags(with_scores(kept), Crowding.of(readings)), kept_weather, cities)
+    return feature_rows(with_lags(with_scores(kept), crowded_cities(readings)), kept_weather, cities)
 
 
 def recent_features(stored: DataFrame, csv_rows: DataFrame, limit: int = 24) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructType
 
-from hazecast.functions.numbers import finite
+from hazecast.functions.numbers import finite, text_literals
 
 
 def with_columns(frame: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
@@ -24,10 +24,28 @@ def summarize(frame: DataFrame, keys: Sequence[str], **aggregates: str) -> DataF
     return frame.groupBy(*keys).agg(*(F.expr(f"{expression} AS {name}") for name, expression in aggregates.items()))
 
 
-def melt(frame: DataFrame, keep: Sequence[str], columns: Sequence[str], name: str) -> DataFrame:
-    """One row per input row and each of ``columns``, with the column's name in ``name`` and its DOUBLE in ``value``."""
-    pairs = ", ".join(f"named_struct('{name}', '{column}', 'value', double({column}))" for column in columns)
-    return frame.selectExpr(*keep, f"inline(array({pairs}))")
+def melt(frame: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """One row per input row and each of ``columns``: its place among them in ``column_no``, its DOUBLE in ``value``.
+
+    Numbers are far cheaper to group by than names; ``melted_name`` gives the name back afterwards.
+    """
+    values = ", ".join(f"double({column})" for column in columns)
+    return frame.selectExpr(*keep, f"posexplode(array({values})) AS (column_no, value)")
+
+
+def melted_name(columns: Sequence[str]) -> str:
+    """The name among ``columns`` that a row's ``column_no`` stands for."""
+    return f"array({text_literals(columns)})[column_no]"
+
+
+def stack_by_name(frame: DataFrame, keep: Sequence[str], label: str, names: Sequence[str], **fields: str) -> DataFrame:
+    """One row per input row and each of ``names``, given in ``label``. In ``fields``, ``{0}`` stands for that name."""
+
+    def row(name: str) -> str:
+        values = ", ".join(f"{template.format(name)} AS {field}" for field, template in fields.items())
+        return f"struct('{name}' AS {label}, {values})"
+
+    return frame.selectExpr(*keep, f"inline(array({', '.join(map(row, names))}))")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -54,7 +72,7 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 def null_non_finite(frame: DataFrame) -> DataFrame:
     """Turn NaN and the infinities into null in every DOUBLE column."""
-    doubles = [field.name for field in frame.schema if isinstance(field.dataType, DoubleType)]
+    doubles = _double_columns(frame)
     return with_columns(frame, {name: finite(name) for name in doubles}) if doubles else frame
 
 
@@ -64,3 +82,13 @@ def as_numbers(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     return with_columns(
         frame, {name: finite(f"try_cast({name} AS double)") if name in present else "double(NULL)" for name in columns}
     )
+
+
+def conformed(frame: DataFrame, schema: str) -> DataFrame:
+    """``frame`` with at least the columns of ``schema``, and with finite numbers or null in its DOUBLE columns."""
+    layout = no_rows(frame.sparkSession, schema)
+    return widened(as_numbers(frame, _double_columns(layout)), like=layout)
+
+
+def _double_columns(frame: DataFrame) -> list[str]:
+    return [field.name for field in frame.schema if isinstance(field.dataType, DoubleType)]

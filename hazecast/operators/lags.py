@@ -2,15 +2,15 @@
 
 from pyspark.sql import DataFrame
 
-from hazecast.functions.clock import HOUR, MICROS, period_number
 from hazecast.functions.series import LOOKBACK_ROWS, SERIES_LENGTH, SHORT_LENGTH, series_lags, starting_series
+from hazecast.operators.city_sets import CitySet
 from hazecast.operators.frames import summarize, with_columns
 from hazecast.operators.ranking import latest_rows
-from hazecast.operators.timeline import Crowding, with_history_columns
-from hazecast.schemas import KEY, LAGS
+from hazecast.operators.timeline import with_history_columns
+from hazecast.schemas import KEY
 
 
-def _with_defaults(frame: DataFrame) -> DataFrame:
+def with_lag_defaults(frame: DataFrame) -> DataFrame:
     """Where history has nothing to offer, the row's own score stands in, and the change is 0."""
     previous = "coalesce(aqi_lag_1h, aqi_score)"
     return with_columns(
@@ -29,7 +29,7 @@ def over_preceding(aggregate: str, rows: int) -> str:
     return f"{aggregate} OVER ({{history}} ROWS BETWEEN {rows} PRECEDING AND 1 PRECEDING)"
 
 
-def with_lags(frame: DataFrame, crowding: Crowding | None = None, **extra: str) -> DataFrame:
+def with_lags(frame: DataFrame, crowded: CitySet | None = None, **extra: str) -> DataFrame:
     """Set the four lag columns from each city's preceding rows, however far apart in time those are.
 
     ``extra`` history expressions, over at most 24 preceding rows, share the same sort.
@@ -39,7 +39,7 @@ def with_lags(frame: DataFrame, crowding: Crowding | None = None, **extra: str)
         "aqi_rolling_3h": over_preceding("avg(aqi_score)", SHORT_LENGTH),
         "aqi_rolling_24h": over_preceding("avg(aqi_score)", SERIES_LENGTH),
     }
-    return _with_defaults(with_history_columns(frame, windows | extra, SERIES_LENGTH, crowding))
+    return with_lag_defaults(with_history_columns(frame, windows | extra, SERIES_LENGTH, crowded))
 
 
 def with_serving_lags(frame: DataFrame) -> DataFrame:
@@ -67,66 +67,3 @@ def next_hour_lags(features: DataFrame, cities: DataFrame) -> DataFrame:
         f"{starting_series('scores')} AS series",
     )
     return with_columns(series, series_lags("series")).drop("series")
-
-
-def clock_lags(features: DataFrame) -> DataFrame:
-    """Lag features over the 1, 3 and 24 hours before each row, and the number of scores in those 24 hours.
-
-    A sliding range window would cost the square of a city's polling rate and sort the city in one task. Instead, an
-    N-hour window is put together from three pieces: the row's own hour so far, the N - 1 whole hours before that, and
-    the rest of the hour N hours back. The first and last are running sums within one city-hour, and the whole hours
-    come from hourly totals.
-    """
-    spans = (SHORT_LENGTH, SERIES_LENGTH)
-    rows = features.selectExpr(
-        *KEY,
-        "aqi_score",
-        f"{period_number('event_time', HOUR)} AS hour_no",
-        f"pmod(unix_micros(event_time), {HOUR * MICROS}) AS phase",
-    )
-
-    def hours_before(aggregate: str, hours: int) -> str:
-        return f"{aggregate} OVER (PARTITION BY city_id ORDER BY hour_no RANGE BETWEEN {hours} PRECEDING AND 1 PRECEDING)"
-
-    hourly = summarize(
-        rows,
-        ["city_id", "hour_no"],
-        hour_sum="sum(aqi_score)",
-        hour_count="count(aqi_score)",
-        last_phase="max(phase) FILTER (WHERE aqi_score IS NOT NULL)",
-        last_score="max_by(aqi_score, phase) FILTER (WHERE aqi_score IS NOT NULL)",
-    )
-    whole_hours = hourly.selectExpr(
-        "city_id",
-        "hour_no",
-        *(f"{hours_before(f'max(last_{part})', 1)} AS previous_{part}" for part in ("phase", "score")),
-        *(f"{hours_before(f'sum(hour_{part})', span - 1)} AS whole_{part}_{span}" for span in spans for part in ("sum", "count")),
-    )
-
-    shifted = rows.selectExpr("*", f"explode(array(0, {', '.join(map(str, spans))})) AS shift")
-    shifted = with_columns(shifted.where("shift = 0 OR aqi_score IS NOT NULL"), {"hour_no": "hour_no + shift"})
-    so_far = "OVER (PARTITION BY city_id, hour_no ORDER BY phase RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    from_here = "OVER (PARTITION BY city_id, hour_no ORDER BY phase DESC)"
-    own_score = "if(shift = 0, aqi_score, NULL)"
-    part_hours = shifted.selectExpr(
-        "*",
-        f"last({own_score}, true) {so_far} AS own_last",
-        *(f"{part}({own_score}) {so_far} AS own_{part}" for part in ("sum", "count")),
-        *(
-            f"{part}(if(shift = {span}, aqi_score, NULL)) {from_here} AS rest_{part}_{span}"
-            for span in spans
-            for part in ("sum", "count")
-        ),
-    ).where("shift = 0")
-
-    def total(part: str, span: int) -> str:
-        return f"(coalesce(rest_{part}_{span}, 0) + coalesce(whole_{part}_{span}, 0) + coalesce(own_{part}, 0))"
-
-    pieced = part_hours.join(whole_hours, ["city_id", "hour_no"]).selectExpr(
-        *KEY,
-        "aqi_score",
-        "coalesce(own_last, if(previous_phase >= phase, previous_score, NULL)) AS aqi_lag_1h",
-        *(f"try_divide({total('sum', span)}, {total('count', span)}) AS aqi_rolling_{span}h" for span in spans),
-        f"{total('count', SERIES_LENGTH)} AS scores_in_24h",
-    )
-    return _with_defaults(pieced).selectExpr(*KEY, "aqi_score", *LAGS, "scores_in_24h")

@@ -1,14 +1,14 @@
 """Checks of feeds and tables: keys, continuity, freshness and missing values."""
 
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
 from hazecast.functions import clock, scale
 from hazecast.functions.numbers import double_literal
 from hazecast.operators.calendar import city_zones, with_local_text
-from hazecast.operators.frames import melt, summarize, union_all
+from hazecast.operators.frames import melt, melted_name, stack_by_name, summarize, union_all, with_columns
 from hazecast.operators.ranking import keep_last
 from hazecast.schemas import KEY, MEASUREMENTS, POLLUTANTS, SCORE_COLUMNS, WEATHER
 from hazecast.settings import HourWindow
@@ -19,6 +19,7 @@ MIN_WEATHER_COVERAGE = 0.5
 PERCENTILES = (10, 25, 50, 75, 90)
 
 HAS_WEATHER = f"coalesce({', '.join(WEATHER)}) IS NOT NULL"
+_OUTCOMES = ("scored", "missing", "negative", "gap", "over_range")
 _HOUR_NO = clock.period_number("event_time", clock.HOUR)
 
 
@@ -63,8 +64,10 @@ def hour_gaps(features: DataFrame, cities: DataFrame, window: HourWindow) -> Dat
     hour of the window by the time it is sorted.
     """
     first, last = (int(moment.timestamp()) // clock.HOUR for moment in (window.start, window.end))
-    inside = features.where(f"event_time >= {clock.hour_start(f'{first}L')} AND event_time < {clock.hour_start(f'{last + 1}L')}")
+    opening, closing = clock.instant(window.start), clock.instant(window.end + timedelta(hours=1))
+    inside = features.where(f"event_time >= {opening} AND event_time < {closing}")
     observed = _observed_hours(inside).join(cities, "city_id", "left_semi")
+    # The hours just outside the window count as observed, which closes the gaps at both ends.
     fenced = observed.unionByName(cities.selectExpr("city_id", f"{last + 1}L AS hour_no"))
     steps = fenced.selectExpr("*", f"lag(hour_no, 1, {first - 1}L) OVER (PARTITION BY city_id ORDER BY hour_no) AS previous")
     return steps.where("hour_no - previous > 1").selectExpr(
@@ -92,8 +95,10 @@ def backfill_summary(hourly_rows: DataFrame, requested: DataFrame, window: HourW
 def weather_selection(features: DataFrame, max_missing: float = MAX_WEATHER_MISSING) -> DataFrame:
     """For each weather column, how much of it is missing and whether that excludes it from training."""
     counts = summarize(features, [], row_count="count(*)", **{name: f"count(*) - count({name})" for name in WEATHER})
-    fractions = melt(counts, ["row_count"], WEATHER, "feature").selectExpr(
-        "feature", "bigint(value) AS missing_rows", "coalesce(try_divide(value, row_count), 1D) AS missing_fraction"
+    fractions = melt(counts, ["row_count"], WEATHER).selectExpr(
+        f"{melted_name(WEATHER)} AS feature",
+        "bigint(value) AS missing_rows",
+        "coalesce(try_divide(value, row_count), 1D) AS missing_fraction",
     )
     return fractions.selectExpr("*", f"missing_fraction > {double_literal(max_missing)} AS excluded")
 
@@ -118,22 +123,26 @@ def current_conditions(features: DataFrame, cities: DataFrame) -> DataFrame:
     return dated.selectExpr("city_id", "city", "event_time", "event_time_local", *values)
 
 
-def unscored_values(readings: DataFrame) -> DataFrame:
-    """For each city and scored pollutant, how many readings are scored, and why the others are not."""
-    distinct = readings.selectExpr("reading_id", "city_id", *scale.SCORED_POLLUTANTS).dropDuplicates(["reading_id"])
-    amounts = distinct.selectExpr("city_id", *(f"{scale.concentration(name)} AS {name}" for name in scale.BANDS))
+def _scoring_outcome(pollutant: str) -> str:
+    """The place in ``_OUTCOMES`` of what scoring does with a converted concentration."""
+    return f"""CASE WHEN {pollutant} IS NULL THEN {_OUTCOMES.index("missing")}
+                    WHEN {scale.is_banded(pollutant, pollutant)} THEN {_OUTCOMES.index("scored")}
+                    WHEN {pollutant} < 0 THEN {_OUTCOMES.index("negative")}
+                    WHEN {pollutant} < {double_literal(scale.BANDS[pollutant][-1].high)} THEN {_OUTCOMES.index("gap")}
+                    ELSE {_OUTCOMES.index("over_range")}
+               END"""
 
-    def outcome(name: str) -> str:
-        return f"""named_struct('pollutant', '{name}', 'outcome',
-            CASE WHEN {name} IS NULL THEN 'missing'
-                 WHEN {name} < 0 THEN 'negative'
-                 WHEN {name} > {double_literal(scale.BANDS[name][-1].high)} THEN 'over_range'
-                 WHEN {scale.is_banded(name, name)} THEN 'scored'
-                 ELSE 'gap' END)"""
 
-    outcomes = amounts.selectExpr("city_id", f"inline(array({', '.join(map(outcome, scale.BANDS))}))")
-    kinds = ("scored", "missing", "negative", "gap", "over_range")
-    return summarize(outcomes, ["city_id", "pollutant"], **{f"{kind}_values": f"count_if(outcome = '{kind}')" for kind in kinds})
+def unscored_values(readings: DataFrame) -> DataFrame:
+    """For each city and scored pollutant, how many readings are scored, and why the others are not."""
+    pollutants = scale.SCORED_POLLUTANTS
+    amounts = with_columns(readings, {name: scale.concentration(name) for name in pollutants})
+    outcomes = amounts.selectExpr("reading_id", "city_id", *(f"{_scoring_outcome(name)} AS {name}" for name in pollutants))
+    # A city's readings fall into few combinations of outcomes, so those are counted before they are taken apart.
+    combinations = summarize(outcomes.distinct(), ["city_id", *pollutants], readings="count(*)")
+    counts = {f"{outcome}_values": f"sum(if(outcome = {place}, readings, 0))" for place, outcome in enumerate(_OUTCOMES)}
+    by_pollutant = stack_by_name(combinations, ["city_id", "readings"], "pollutant", pollutants, outcome="{0}")
+    return summarize(by_pollutant, ["city_id", "pollutant"], **counts)
 
 
 def _by_day(readings: DataFrame) -> DataFrame:
@@ -142,17 +151,16 @@ def _by_day(readings: DataFrame) -> DataFrame:
 
 def daily_pollutant_quantiles(readings: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate percentiles of each pollutant by UTC day. Ranks are off by at most 1/``accuracy`` of the count."""
-    values = melt(_by_day(readings), ["event_date"], POLLUTANTS, "pollutant").where("value IS NOT NULL")
     fractions = ", ".join(double_literal(percent / 100) for percent in PERCENTILES)
     sketched = summarize(
-        values,
-        ["event_date", "pollutant"],
-        value_count="count(*)",
-        quantiles=f"percentile_approx(value, array({fractions}), {accuracy})",
-    )
-    return sketched.selectExpr(
-        "* EXCEPT (quantiles)", *(f"quantiles[{index}] AS p{percent}" for index, percent in enumerate(PERCENTILES))
+        _by_day(readings),
+        ["event_date"],
+        **{f"{name}_count": f"count({name})" for name in POLLUTANTS},
+        **{f"{name}_quantiles": f"percentile_approx({name}, array({fractions}), {accuracy})" for name in POLLUTANTS},
     )
+    percentiles = {f"p{percent}": f"{{0}}_quantiles[{index}]" for index, percent in enumerate(PERCENTILES)}
+    stacked = stack_by_name(sketched, ["event_date"], "pollutant", POLLUTANTS, value_count="{0}_count", **percentiles)
+    return stacked.where("value_count > 0")
 
 
 def daily_coverage(readings: DataFrame, sketch_bits: int = 14) -> DataFrame:

@@ -1,17 +1,17 @@
-"""Exact quantiles of groups of any size.
+"""Exact, linearly interpolated quantiles of groups of any size.
 
-Spark's ``percentile`` holds every distinct value of a group in one task's memory, so it is used only for cities whose
-size has been checked. Larger groups are counted in narrow value cells first, and only the cells that hold a wanted
-rank are looked into.
+A group's values are gathered and sorted in memory only where its size has been checked. Larger groups are counted in
+narrow value cells first, and only the cells that hold a wanted rank are looked into.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from hazecast.functions.numbers import double_literal
-from hazecast.operators.frames import melt, summarize
-from hazecast.operators.timeline import Crowding
+from hazecast.operators.city_sets import CitySet, crowded_cities
+from hazecast.operators.frames import melt, summarize, with_columns
 from hazecast.session import broadcast_if_small
 
 # Cells keep the order of the values. They are 0.001 wide around 1 and 0.17 wide around 1,000.
@@ -19,62 +19,95 @@ _CELL = "floor(signum(value) * sqrt(sqrt(abs(value))) * 4096) AS cell"
 
 
 def exact_quantiles(values: DataFrame, keys: Sequence[str], fractions: Sequence[float], groups: int) -> DataFrame:
-    """The linearly interpolated ``quantiles`` of ``value``, as an array, in each of at most ``groups`` groups."""
-    group = ", ".join(keys)
-    positions = [f"({double_literal(fraction)} * (total - 1))" for fraction in fractions]
-
-    def holds(rank: str) -> str:
-        return f"({rank} >= below AND {rank} < below + tally)"
-
+    """The ``quantiles`` of ``value``, as an array, in each of at most ``groups`` groups."""
     celled = values.where("value IS NOT NULL").selectExpr(*keys, "value", _CELL)
-    cells = summarize(celled, [*keys, "cell"], tally="count(*)").selectExpr(
-        "*",
-        f"sum(tally) OVER (PARTITION BY {group} ORDER BY cell) - tally AS below",
-        f"sum(tally) OVER (PARTITION BY {group}) AS total",
-    )
-    wanted = cells.where(" OR ".join(holds(f"{side}{position}") for position in positions for side in ("floor", "ceil")))
-    located = wanted.selectExpr(*keys, "cell", "below AS below_cell", "total")
-    inside = celled.join(broadcast_if_small(located, groups * 2 * len(fractions)), [*keys, "cell"])
-    tallies = summarize(inside, [*keys, "cell", "below_cell", "total", "value"], tally="count(*)").selectExpr(
-        "*", f"below_cell + sum(tally) OVER (PARTITION BY {group}, cell ORDER BY value) - tally AS below"
-    )
-
-    def interpolated(position: str) -> str:
-        lower, upper = (f"max(value) FILTER (WHERE {holds(f'{side}{position}')})" for side in ("floor", "ceil"))
-        share = f"({position} - floor{position})"
-        return f"if({lower} = {upper}, {lower}, (1 - {share}) * {lower} + {share} * {upper})"
-
-    quantiles = f"array({', '.join(map(interpolated, positions))})"
-    return summarize(tallies, [*keys, "total"], quantiles=quantiles).drop("total")
+    wanted = broadcast_if_small(_wanted_cells(celled, keys, fractions), rows=groups * 2 * len(fractions))
+    inside = celled.join(wanted, [*keys, "cell"])
+    tallies = summarize(inside, [*keys, "cell", "below_cell", "total", "value"], tally="count(*)")
+    through = f"sum(tally) OVER (PARTITION BY {', '.join(keys)}, cell ORDER BY value)"
+    ranked = tallies.selectExpr("*", f"below_cell + {through} - tally AS below")
+    quantiles = _quantiles(fractions, "total", lambda rank: f"max(value) FILTER (WHERE {_holds(rank)})")
+    return summarize(ranked, [*keys, "total"], quantiles=quantiles).drop("total")
 
 
 def column_medians(frame: DataFrame, columns: Sequence[str]) -> dict[str, float]:
-    """The exact median of each column over the whole frame. Columns without a value are left out."""
-    medians = exact_quantiles(melt(frame, [], columns, "name"), ["name"], [0.5], len(columns))
-    return {row["name"]: row["quantiles"][0] for row in medians.collect()}
+    """The median of each column over the whole frame. Columns without a value are left out."""
+    medians = exact_quantiles(melt(frame, [], columns), ["column_no"], [0.5], len(columns))
+    return {columns[row["column_no"]]: row["quantiles"][0] for row in medians.collect()}
 
 
 def city_quantiles(
     frame: DataFrame,
     columns: Sequence[str],
     fractions: Sequence[float],
-    crowding: Crowding | None = None,
+    crowded: CitySet | None = None,
     **aggregates: str,
 ) -> DataFrame:
-    """One row per city with an array ``<column>_quantiles`` for each column, null without values, and ``aggregates``."""
-    wanted = f"array({', '.join(map(double_literal, fractions))})"
-    in_memory = {f"{name}_quantiles": f"percentile({name}, {wanted})" for name in columns}
-    crowding = crowding or Crowding.of(frame)
-    # Partial percentiles would be no smaller than a calm city's rows, and are much slower to shuffle.
-    calm = summarize(crowding.calm_rows(frame).repartition("city_id"), ["city_id"], **aggregates, **in_memory)
-    if not crowding.count:
+    """One row per city with ``aggregates`` and, for each column, an array ``<column>_quantiles`` or null."""
+    crowded = crowded or crowded_cities(frame)
+    calm = _by_sorting(crowded.outside(frame), columns, fractions, aggregates)
+    if not crowded.count:
         return calm
+    return calm.unionByName(_by_counting(crowded.inside(frame), columns, fractions, aggregates, crowded.count))
+
 
-    busy_rows = crowding.crowded_rows(frame)
-    values = melt(busy_rows, ["city_id"], columns, "name")
-    by_column = exact_quantiles(values, ["city_id", "name"], fractions, crowding.count * len(columns))
-    pivoted = summarize(
-        by_column, ["city_id"], **{f"{name}_quantiles": f"max(quantiles) FILTER (WHERE name = '{name}')" for name in columns}
+def _by_sorting(
+    frame: DataFrame, columns: Sequence[str], fractions: Sequence[float], aggregates: dict[str, str]
+) -> DataFrame:
+    gathered = {f"{name}_quantiles": f"sort_array(collect_list({name}))" for name in columns}
+    picked = {
+        values: f"if(size({values}) > 0, {_quantiles(fractions, f'size({values})', partial(_element, values))}, NULL)"
+        for values in gathered
+    }
+    # Partial lists would be no smaller than the rows themselves, and are slower to shuffle.
+    return with_columns(summarize(frame.repartition("city_id"), ["city_id"], **aggregates, **gathered), picked)
+
+
+def _by_counting(
+    frame: DataFrame, columns: Sequence[str], fractions: Sequence[float], aggregates: dict[str, str], cities: int
+) -> DataFrame:
+    values = melt(frame, ["city_id"], columns)
+    by_column = exact_quantiles(values, ["city_id", "column_no"], fractions, cities * len(columns))
+    pivot = {
+        f"{name}_quantiles": f"max(quantiles) FILTER (WHERE column_no = {number})"
+        for number, name in enumerate(columns)
+    }
+    figures = summarize(frame, ["city_id"], **aggregates) if aggregates else frame.select("city_id").distinct()
+    return figures.join(summarize(by_column, ["city_id"], **pivot), "city_id", "left")
+
+
+def _wanted_cells(celled: DataFrame, keys: Sequence[str], fractions: Sequence[float]) -> DataFrame:
+    """The cells that hold a rank next to a wanted position, with the number of values below them and in the group."""
+    group = ", ".join(keys)
+    cells = summarize(celled, [*keys, "cell"], tally="count(*)").selectExpr(
+        "*",
+        f"sum(tally) OVER (PARTITION BY {group} ORDER BY cell) - tally AS below",
+        f"sum(tally) OVER (PARTITION BY {group}) AS total",
     )
-    busy = summarize(busy_rows, ["city_id"], **aggregates) if aggregates else crowding.cities
-    return calm.unionByName(busy.join(pivoted, "city_id", "left"))
+    ranks = (f"{side}({_position(fraction, 'total')})" for fraction in fractions for side in ("floor", "ceil"))
+    return cells.where(" OR ".join(map(_holds, ranks))).selectExpr(*keys, "cell", "below AS below_cell", "total")
+
+
+def _quantiles(fractions: Sequence[float], count: str, value_at: Callable[[str], str]) -> str:
+    """The array of quantiles of ``count`` values, of which ``value_at`` gives the one of a rank, counted from 0."""
+
+    def interpolated(fraction: float) -> str:
+        position = _position(fraction, count)
+        lower, upper = value_at(f"floor({position})"), value_at(f"ceil({position})")
+        share = f"({position} - floor({position}))"
+        return f"if({lower} = {upper}, {lower}, (1 - {share}) * {lower} + {share} * {upper})"
+
+    return f"array({', '.join(map(interpolated, fractions))})"
+
+
+def _position(fraction: float, count: str) -> str:
+    return f"{double_literal(fraction)} * ({count} - 1)"
+
+
+def _element(values: str, rank: str) -> str:
+    return f"get({values}, int({rank}))"
+
+
+def _holds(rank: str) -> str:
+    """Whether ``rank`` is among the ``tally`` values of a row that has ``below`` smaller ones before it."""
+    return f"({rank} >= below AND {rank} < below + tally)"

@@ -7,56 +7,17 @@ and drops them again afterwards. Other cities are one slice each and borrow noth
 """
 
 from collections.abc import Mapping
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from hazecast.functions.clock import MINUTE, period_number
+from hazecast.operators.city_sets import CitySet, crowded_cities
 from hazecast.operators.frames import summarize, with_columns
-from hazecast.session import as_lookup, broadcast_if_small, materialize, max_group_rows
-
-
-@dataclass(frozen=True)
-class Crowding:
-    """The ``count`` cities that have too many rows for one task. ``Crowding()`` states that there are none."""
-
-    count: int = 0
-    cities: DataFrame | None = None
-
-    @classmethod
-    def of(cls, frame: DataFrame) -> "Crowding":
-        """Count each city's rows now, reading only ``city_id``. The result also serves any subset of ``frame``."""
-        sizes = summarize(frame, ["city_id"], city_rows="count(*)")
-        crowded = sizes.where(f"city_rows > {max_group_rows(frame.sparkSession)}").select("city_id")
-        if crowded.isEmpty():
-            return cls()
-        crowded = materialize(crowded)
-        count = crowded.count()
-        return cls(count, broadcast_if_small(crowded, count))
-
-    def crowded_rows(self, frame: DataFrame) -> DataFrame:
-        return frame.join(self.cities, "city_id", "left_semi") if self.count else frame.limit(0)
-
-    def calm_rows(self, frame: DataFrame) -> DataFrame:
-        return frame.join(self.cities, "city_id", "left_anti") if self.count else frame
-
-
-def _slice_plan(by_minute: DataFrame, lookback: int) -> DataFrame:
-    """For each minute of a crowded city: the rows before it, and the slices that need it, its own slice first."""
-    size = max_group_rows(by_minute.sparkSession)
-    minutes = summarize(by_minute, ["city_id", "_minute"], minute_rows="count(*)")
-    counted = minutes.selectExpr("*", "sum(minute_rows) OVER (PARTITION BY city_id ORDER BY _minute) AS rows_through")
-    borrowers = f"sequence(rows_through DIV {size}, (rows_through + {lookback - 1}) DIV {size})" if lookback else "array()"
-    return counted.selectExpr(
-        "city_id",
-        "_minute",
-        "rows_through - minute_rows AS _rows_before",
-        f"array_union(array((rows_through - minute_rows) DIV {size}), {borrowers}) AS _slices",
-    )
+from hazecast.session import as_lookup, max_group_rows
 
 
 def with_history_columns(
-    frame: DataFrame, expressions: Mapping[str, str], lookback: int, crowding: Crowding | None = None
+    frame: DataFrame, expressions: Mapping[str, str], lookback: int, crowded: CitySet | None = None
 ) -> DataFrame:
     """Add window expressions over each city's rows in time order. ``frame`` has one row per city and time.
 
@@ -64,23 +25,22 @@ def with_history_columns(
         expressions: SQL text by column name, in which ``{history}`` stands for the window's partitioning and order,
             and ``{position}`` for the row's number in its city, counted from 1.
         lookback: How many preceding rows the expressions read at most.
-        crowding: The cities to slice, if that is already known.
+        crowded: The cities to slice, if they are already known.
     """
-    crowding = crowding or Crowding.of(frame)
-    if not crowding.count:
+    crowded = crowded or crowded_cities(frame)
+    if not crowded.count:
         history = "PARTITION BY city_id ORDER BY event_time"
         return _evaluate(frame, expressions, history, f"bigint(row_number() OVER ({history}))")
 
-    by_minute = frame.selectExpr("*", f"{period_number('event_time', MINUTE)} AS _minute")
-    plan = as_lookup(_slice_plan(crowding.crowded_rows(by_minute), lookback))
-    planned = by_minute.join(plan, ["city_id", "_minute"], "left")
-    copies = planned.selectExpr(*frame.columns, "_rows_before", "posexplode(coalesce(_slices, array(0L))) AS (_copy, _slice)")
-    # One struct as the key keeps Spark from settling for an earlier partitioning by city alone.
-    sliced = copies.selectExpr("*", "struct(city_id, _slice) AS _stretch")
-    history = "PARTITION BY _stretch ORDER BY event_time"
+    history = "PARTITION BY _city_slice ORDER BY event_time"
     position = f"(coalesce(min(_rows_before) OVER ({history}), 0) + row_number() OVER ({history}))"
-    evaluated = _evaluate(sliced, expressions, history, position)
-    return evaluated.where("_copy = 0").drop("_rows_before", "_copy", "_slice", "_stretch")
+    evaluated = _evaluate(_sliced(frame, crowded, lookback), expressions, history, position)
+    return evaluated.where("NOT _borrowed").drop("_city_slice", "_borrowed", "_rows_before")
+
+
+def with_position(frame: DataFrame, crowded: CitySet | None = None) -> DataFrame:
+    """Number each city's rows from 1 in time order, in the column ``position``."""
+    return with_history_columns(frame, {"position": "{position}"}, lookback=0, crowded=crowded)
 
 
 def _evaluate(frame: DataFrame, expressions: Mapping[str, str], history: str, position: str) -> DataFrame:
@@ -89,6 +49,26 @@ def _evaluate(frame: DataFrame, expressions: Mapping[str, str], history: str, po
     )
 
 
-def with_position(frame: DataFrame, crowding: Crowding | None = None) -> DataFrame:
-    """Number each city's rows from 1 in time order, in the column ``position``."""
-    return with_history_columns(frame, {"position": "{position}"}, lookback=0, crowding=crowding)
+def _sliced(frame: DataFrame, crowded: CitySet, lookback: int) -> DataFrame:
+    """Every row once in its own ``_city_slice``, and once more, ``_borrowed``, in each later slice that needs it."""
+    by_minute = frame.selectExpr("*", f"{period_number('event_time', MINUTE)} AS _minute")
+    plan = as_lookup(_slice_plan(crowded.inside(by_minute), lookback))
+    copies = by_minute.join(plan, ["city_id", "_minute"], "left").selectExpr(
+        *frame.columns, "_rows_before", "posexplode(coalesce(_slices, array(0L))) AS (_copy, _slice)"
+    )
+    # One struct as the key keeps Spark from settling for an earlier partitioning by city alone.
+    return copies.selectExpr(
+        *frame.columns, "_rows_before", "struct(city_id, _slice) AS _city_slice", "_copy > 0 AS _borrowed"
+    )
+
+
+def _slice_plan(by_minute: DataFrame, lookback: int) -> DataFrame:
+    """For each minute of a crowded city: the rows before it, and the slices that need it, its own slice first."""
+    size = max_group_rows(by_minute.sparkSession)
+    minutes = summarize(by_minute, ["city_id", "_minute"], minute_rows="count(*)").selectExpr(
+        "*", "sum(minute_rows) OVER (PARTITION BY city_id ORDER BY _minute) AS rows_through"
+    )
+    own = f"array((rows_through - minute_rows) DIV {size})"
+    borrowers = f"sequence(rows_through DIV {size}, (rows_through + {lookback - 1}) DIV {size})"
+    slices = f"array_union({own}, {borrowers})" if lookback else own
+    return minutes.selectExpr("city_id", "_minute", "rows_through - minute_rows AS _rows_before", f"{slices} AS _slices")

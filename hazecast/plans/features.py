@@ -5,11 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from hazecast.functions.clock import weekday_name
 from hazecast.functions.scale import SCORED_POLLUTANTS
 from hazecast.operators.calendar import with_calendar, with_local_text
+from hazecast.operators.clock_lags import clock_lags
 from hazecast.operators.features import clean_hourly_readings, features_from_feeds
-from hazecast.operators.lags import clock_lags, next_hour_lags, with_lags
+from hazecast.operators.lags import next_hour_lags, with_lags
 from hazecast.operators.matching import match_feeds
 from hazecast.operators.scoring import SUBSCORES, with_prediction_labels, with_scores, with_subscores
-from hazecast.schemas import KEY, POLLUTANTS, SCORE_COLUMNS
+from hazecast.schemas import KEY, SCORE_COLUMNS
 from hazecast.sources.inputs import Inputs
 
 

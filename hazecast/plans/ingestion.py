@@ -17,17 +17,17 @@ from hazecast.sources.inputs import Inputs
 
 def pollution_payload_flatten(spark: SparkSession, folder: str) -> DataFrame:
     """One typed row per timed item of every pollution response."""
-    return payloads.pollution_rows(payloads.parse_pollution(Inputs(spark, folder)["pollution_responses"]))
+    return payloads.pollution_rows(payloads.parse_pollution(Inputs(spark, folder).responses("pollution")))
 
 
 def current_weather_flatten(spark: SparkSession, folder: str) -> DataFrame:
     """One typed row per usable current-weather response."""
-    return payloads.current_weather_rows(payloads.parse_current_weather(Inputs(spark, folder)["weather_responses"]))
+    return payloads.current_weather_rows(payloads.parse_current_weather(Inputs(spark, folder).responses("weather")))
 
 
 def forecast_weather_flatten(spark: SparkSession, folder: str) -> DataFrame:
     """One typed row per timed item of every weather forecast response."""
-    return payloads.forecast_weather_rows(payloads.parse_forecast_weather(Inputs(spark, folder)["weather_responses"]))
+    return payloads.forecast_weather_rows(payloads.parse_forecast_weather(Inputs(spark, folder).responses("weather")))
 
 
 def payload_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,9 +35,9 @@ def payload_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     inputs, warehouse = Inputs(spark, folder), Warehouse(spark, scratch_folder(spark, "quarantine"))
     set_aside(
         warehouse,
-        payloads.parse_pollution(inputs["pollution_responses"]),
-        payloads.parse_current_weather(inputs["weather_responses"]),
-        payloads.parse_forecast_weather(inputs["weather_responses"]),
+        payloads.parse_pollution(inputs.responses("pollution")),
+        payloads.parse_current_weather(inputs.responses("weather")),
+        payloads.parse_forecast_weather(inputs.responses("weather")),
     )
     faults = warehouse.quarantine.read().selectExpr("*", "inline(faults)")
     return faults.selectExpr("feed", "response_id", "item_no", "city_id", "endpoint", "reason")

@@ -16,7 +16,7 @@ from hazecast.models.ridge import Ridge
 from hazecast.models.shapley import ATTRIBUTION_SCHEMA, explain
 from hazecast.models.trees import GradientBoosting, RandomForest
 from hazecast.operators.frames import few_rows, no_rows
-from hazecast.reports.models import explanation_documents
+from hazecast.reports.training import explanation_documents
 from hazecast.schemas import KEY
 from hazecast.session import scratch_folder
 from hazecast.sinks.files import Folder

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.jobs.forecast import read_forecast_inputs
 from hazecast.models import recursion, registry
+from hazecast.models.backtest import backtest
 from hazecast.models.base import PREDICTION
 from hazecast.models.linear import stored_row_scores
 from hazecast.models.trees import GradientBoosting
 from hazecast.operators import outlook
 from hazecast.plans.learning import empty_if_too_few_rows, training_set
-from hazecast.schemas import LAGS, typed
+from hazecast.schemas import LAGS, SCORE_COLUMNS, typed
 from hazecast.settings import DEFAULT_ALERT_LIMIT
 from hazecast.sources.inputs import Inputs
 
@@ -51,7 +52,8 @@ def forecast_input_frame(spark: SparkSession, folder: str) -> DataFrame:
 def recursive_forecast(spark: SparkSession, folder: str, horizon: int | None = None) -> DataFrame:
     """Each city's serving model rolled forward up to 72 hours."""
     inputs = Inputs(spark, folder)
-    forecast = recursion.roll_linear_models(read_forecast_inputs(inputs, horizon), inputs["stored_features"], _models(inputs))
+    future = read_forecast_inputs(inputs, horizon).drop(*SCORE_COLUMNS)
+    forecast = recursion.roll_linear_models(future, inputs["stored_features"], _models(inputs))
     return forecast.selectExpr(*_STEP, "entry_id", *LAGS, PREDICTION)
 
 
@@ -59,14 +61,15 @@ def recursive_forecast(spark: SparkSession, folder: str, horizon: int | None = N
 def recursive_forecast_trees(spark: SparkSession, folder: str) -> DataFrame:
     """One boosted-tree model, trained on all cities and rolled forward up to 72 hours in each."""
     inputs, model = Inputs(spark, folder), GradientBoosting.fit(training_set(spark, folder))
-    forecast = recursion.roll_model(read_forecast_inputs(inputs), inputs["stored_features"], model)
+    future = read_forecast_inputs(inputs).drop(*SCORE_COLUMNS)
+    forecast = recursion.roll_model(future, inputs["stored_features"], model)
     return forecast.selectExpr(*_STEP, *LAGS, PREDICTION)
 
 
 def recursive_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """How the error of the recursive forecast grows with the horizon, replayed over all stored history."""
     inputs = Inputs(spark, folder)
-    return recursion.backtest(inputs["stored_features"], inputs["cities"], _models(inputs))
+    return backtest(inputs["stored_features"], inputs["cities"], _models(inputs))
 
 
 def forecast_error_by_horizon(spark: SparkSession, folder: str) -> DataFrame:

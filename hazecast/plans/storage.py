@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.functions import scale
 from hazecast.functions.clock import instant
-from hazecast.models.registry import report_lines, version_choice
+from hazecast.models.registry import version_choice
 from hazecast.operators import outlook
 from hazecast.operators.batching import successive_batches
 from hazecast.operators.features import export_records
@@ -14,7 +14,7 @@ from hazecast.operators.frames import summarize, union_all, widened
 from hazecast.operators.merging import with_row_change
 from hazecast.operators.ranking import keep_last
 from hazecast.plans import SNAPSHOT_TIME
-from hazecast.reports.models import entry_reports
+from hazecast.reports.registry import entry_reports, report_lines
 from hazecast.schemas import KEY, POLLUTANTS
 from hazecast.session import concurrently, materialize, scratch_folder, spread
 from hazecast.sinks.documents import DocumentFolder, csv_files, json_lines, text_files

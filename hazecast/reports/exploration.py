@@ -9,8 +9,8 @@ from pyspark.sql.types import DoubleType, StructField, TimestampType
 from hazecast.functions import markdown
 from hazecast.functions.clock import utc_text
 from hazecast.operators import exploration
+from hazecast.operators.city_sets import crowded_cities
 from hazecast.operators.frames import summarize, union_all
-from hazecast.operators.timeline import Crowding
 
 
 class _Table(NamedTuple):
@@ -33,14 +33,14 @@ class _Table(NamedTuple):
 
 
 def _tables(features: DataFrame, cities: DataFrame) -> list[_Table]:
-    crowding = Crowding.of(features)
+    crowded = crowded_cities(features)
     pollutant_place = f"find_in_set(pollutant, '{','.join(exploration.REPORTED_POLLUTANTS)}')"
-    correlations = exploration.score_correlations(features, cities, crowding=crowding)
+    correlations = exploration.score_correlations(features, cities, crowded=crowded)
     return [
-        _Table("Score distribution", exploration.score_distribution(features, crowding), "0"),
+        _Table("Score distribution", exploration.score_distribution(features, crowded), "0"),
         _Table("Categories", exploration.category_counts(features), "category_rank"),
         _Table("Primary pollutants", exploration.primary_pollutant_counts(features), "pollutant_rank"),
-        _Table("Pollutant summary", exploration.pollutant_summary(features, crowding), pollutant_place),
+        _Table("Pollutant summary", exploration.pollutant_summary(features, crowded), pollutant_place),
         _Table("Missing weather", exploration.weather_missingness(features), "missing_rank"),
         _Table("Scores by local hour", exploration.hour_pattern(features, cities), "local_hour"),
         _Table("Scores by local weekday", exploration.weekday_pattern(features, cities), "weekday", hidden=["weekday"]),

@@ -55,6 +55,11 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROWS_SETTING, str(DEFAULT_GROUP_ROWS)))
 
 
+def max_broadcast_rows(spark: SparkSession) -> int:
+    """The number of rows above which a derived lookup is shuffled instead of broadcast."""
+    return int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
+
+
 def _shared_folder(spark: SparkSession) -> str:
     """The session's folder under ``spark.checkpoint.dir``. Only a local session may do without that setting."""
     context = spark.sparkContext
@@ -78,9 +83,8 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def broadcast_if_small(frame: DataFrame, rows: int) -> DataFrame:
-    """Mark ``frame``, whose narrow rows number at most ``rows``, for broadcast if that is few. Else joins shuffle it."""
-    limit = int(frame.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    return frame.hint("broadcast") if rows <= limit else frame
+    """Mark ``frame``, whose narrow rows number at most ``rows``, for broadcast if that is few enough."""
+    return frame.hint("broadcast") if rows <= max_broadcast_rows(frame.sparkSession) else frame
 
 
 def as_lookup(frame: DataFrame) -> DataFrame:
@@ -102,7 +106,7 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has too few splits. Larger scans are not shuffled."""
+    """Give every core a share of a plain scan that has too few splits. Larger scans are not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 

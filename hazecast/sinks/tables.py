@@ -19,6 +19,10 @@ _ONLY_PART = "all"
 _UNDATED_PART = "undated"
 
 
+def _as_days(parts: Iterable[str]) -> list[date]:
+    return sorted(date.fromisoformat(part) for part in parts if part not in (_ONLY_PART, _UNDATED_PART))
+
+
 class _Table:
     """Named Parquet folders, the parts, listed in a manifest together with their common schema."""
 
@@ -29,7 +33,7 @@ class _Table:
     @property
     def version(self) -> int:
         """The number of writes so far."""
-        return max(self.log.versions(), default=0)
+        return self.log.latest_version()
 
     def exists(self) -> bool:
         return self.version > 0
@@ -40,7 +44,7 @@ class _Table:
         return self._scan(manifest, manifest["parts"])
 
     def live_folders(self) -> list[str]:
-        """The folders that the current version reads. A retention policy may expire all others."""
+        """The folders that the current version reads. A retention policy may expire all others below ``data``."""
         return [self.log.folder.child(folder) for folder in self._manifest()["parts"].values()]
 
     def _manifest(self) -> Manifest:
@@ -86,13 +90,17 @@ class KeyedTable(_Table):
         """The rows of some UTC days. Other days' files are not even listed."""
         return self._scan(self._manifest(), (day.isoformat() for day in days))
 
+    def days(self) -> list[date]:
+        """The UTC days that have rows."""
+        return _as_days(self._manifest()["parts"])
+
     def days_of(self, rows: DataFrame) -> list[date]:
         """The UTC days in which ``rows`` would be stored."""
-        return [date.fromisoformat(part) for part in self._parts_of(rows) if part not in (_ONLY_PART, _UNDATED_PART)]
+        return _as_days(self._parts_of(rows))
 
-    def read_keys(self, wanted: DataFrame) -> DataFrame:
-        """The stored rows whose keys occur in ``wanted``, with at least the columns of ``wanted``."""
-        stored = widened(self._scan(self._manifest(), self._parts_of(wanted)), like=wanted)
+    def read_keys(self, wanted: DataFrame, within: Iterable[date] | None = None) -> DataFrame:
+        """The stored rows whose keys occur in ``wanted``, with at least its columns. ``within`` is as in ``upsert``."""
+        stored = widened(self._scan(self._manifest(), self._parts_of(wanted, within)), like=wanted)
         return stored.join(wanted.selectExpr(*self.keys), list(self.keys), "left_semi")
 
     def start_from(self, rows: DataFrame) -> None:
@@ -132,7 +140,7 @@ class KeyedTable(_Table):
             rows = keep_last(batch, self.keys, self.order) if self.order else batch
             self._publish(1, rows.schema, self._write(rows))
             return
-        touched = self._parts_of(batch) if within is None else [day.isoformat() for day in within]
+        touched = self._parts_of(batch, within)
         if not touched:
             return
         rows = combine(self._scan(manifest, touched), batch)
@@ -145,8 +153,10 @@ class KeyedTable(_Table):
         name = f"coalesce(string({utc_date(self.day_of)}), '{_UNDATED_PART}')" if self.day_of else f"'{_ONLY_PART}'"
         return f"{name} AS {_PART}"
 
-    def _parts_of(self, rows: DataFrame) -> list[str]:
+    def _parts_of(self, rows: DataFrame, within: Iterable[date] | None = None) -> list[str]:
         """One name for each calendar day in ``rows``, however many rows there are."""
+        if within is not None:
+            return [day.isoformat() for day in within]
         return [row[_PART] for row in rows.selectExpr(self._part_name()).distinct().collect()]
 
     def _write(self, rows: DataFrame) -> dict[str, str]:

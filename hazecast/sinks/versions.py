@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from bisect import bisect_left
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -23,16 +24,20 @@ class VersionLog:
     def __init__(self, spark: SparkSession, path: str):
         self.folder = Folder(spark, path)
 
-    def versions(self) -> list[int]:
-        stems = (name.removesuffix(".json") for name in self.folder.names(_MANIFESTS))
-        return sorted(int(stem) for stem in stems if stem.isdigit())
+    def latest_version(self) -> int:
+        """The newest version, or 0. Numbers have no gaps, so a few probes find it in a log of any length."""
+        absent = 1
+        while not self._is_absent(absent):
+            absent *= 2
+        first_absent = bisect_left(range(absent), True, absent // 2 + 1, key=self._is_absent)
+        return first_absent - 1
 
     def read(self, version: int) -> Manifest:
         return json.loads(self.folder.read_text(self._name(version)))
 
     def latest(self) -> tuple[int, Manifest]:
         """The newest version and its manifest; 0 and an empty one before the first publication."""
-        version = max(self.versions(), default=0)
+        version = self.latest_version()
         return version, self.read(version) if version else {}
 
     def publish(self, version: int, manifest: Manifest) -> None:
@@ -43,6 +48,9 @@ class VersionLog:
         """An unused folder name, relative to the root."""
         return f"data/{uuid.uuid4().hex}"
 
+    def _is_absent(self, version: int) -> bool:
+        return not self.folder.has(self._name(version))
+
     @staticmethod
     def _name(version: int) -> str:
         return f"{_MANIFESTS}/{version:08d}.json"

@@ -1,37 +1,100 @@
-"""The input tables of a folder."""
+"""The tables that jobs and queries read: what was delivered, together with what jobs have written since."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hazecast.operators.frames import null_non_finite
+from hazecast.operators.frames import conformed, no_rows, null_non_finite, with_columns
 from hazecast.schemas import INPUT_SCHEMAS
-from hazecast.session import apply_defaults
+from hazecast.session import apply_defaults, spread
 from hazecast.sinks.files import Folder
 from hazecast.sinks.tables import KeyedTable
+from hazecast.sinks.warehouse import Warehouse
+from hazecast.sources.feature_csv import read_csv_lines
+from hazecast.sources.response_files import read_response_files
 
+_RAW_FILE_READERS = {
+    "pollution_responses": read_response_files,
+    "weather_responses": read_response_files,
+    "feature_csv_lines": read_csv_lines,
+}
 
-def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Read plain Parquet with the declared schema of the input table ``name``. NaN and infinities become null."""
-    return null_non_finite(spark.read.schema(INPUT_SCHEMAS[name]).parquet(path))
+# Delivered tables that a job imports once and maintains from then on, and the warehouse table that takes their place.
+_REPLACED_BY = {"stored_features": "features", "latest_records": "latest", "model_versions": "registry"}
+
+# Delivered logs, the warehouse table that continues each, and the columns that its rows lack. Predictions and alerts
+# are numbered within their city by run and horizon. Weather gets negative ids, so that a delivered row wins a tie.
+_RUN_ORDER = "unix_micros(created_at) + forecast_horizon"
+_NEGATIVE_ID = "~shiftrightunsigned(xxhash64(city_id, event_time), 1)"
+_CONTINUED_BY = {
+    "prediction_log": ("prediction_history", {"prediction_id": _RUN_ORDER}),
+    "stored_alerts": ("alerts", {"alert_id": _RUN_ORDER}),
+    "weather_readings": ("raw_weather", {"weather_id": _NEGATIVE_ID, "received_at": "event_time"}),
+}
+
+# A new deployment has none of these yet.
+_OPTIONAL = (*_REPLACED_BY, *_CONTINUED_BY, "feature_csv_lines")
 
 
-def read_features(spark: SparkSession, path: str) -> DataFrame:
-    """A feature table, be it one that the jobs maintain or plain Parquet from an earlier release."""
+def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """The table at ``path`` with the columns of the input table ``name``. NaN and infinities become null.
+
+    It may be plain Parquet or a keyed table that the jobs maintain; the latter keeps any further columns.
+    """
     table = KeyedTable(spark, path)
-    return table.read() if table.exists() else read_table(spark, "stored_features", path)
+    if table.exists():
+        return conformed(table.read(), INPUT_SCHEMAS[name])
+    return null_non_finite(spark.read.schema(INPUT_SCHEMAS[name]).parquet(path))
 
 
 class Inputs:
-    """A folder with one ``<table>.parquet`` file or folder for each table in ``schemas.INPUT_SCHEMAS``."""
+    """The tables of ``schemas.INPUT_SCHEMAS`` as they are now, by name.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    Args:
+        folder: Where tables are delivered, each as a file or folder ``<table>.parquet``. Responses and CSV copies may
+            instead be raw files below ``<table>/``.
+        output_folder: Where jobs keep their tables, if not in ``folder`` too. What they have written there replaces
+            or continues the delivered tables, so each job builds on the runs before it.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, output_folder: str | None = None):
         self.spark = apply_defaults(spark)
-        self.folder = str(folder).rstrip("/")
+        self.folder = Folder(spark, folder)
+        self.warehouse = Warehouse(spark, output_folder or folder)
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name in _REPLACED_BY and self._successor(name).exists():
+            return conformed(self._successor(name).read(), INPUT_SCHEMAS[name])
+        rows = self._delivered(name)
+        if name in _CONTINUED_BY:
+            table_name, lacking = _CONTINUED_BY[name]
+            table = getattr(self.warehouse, table_name)
+            if table.exists():
+                rows = rows.unionByName(with_columns(table.read(), lacking).selectExpr(*rows.columns))
+        return rows
 
     def path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+        """Where a table is delivered as Parquet."""
+        return self.folder.child(f"{name}.parquet")
 
-    def __contains__(self, name: str) -> bool:
-        return Folder(self.spark, self.path(name)).has()
+    def is_delivered(self, name: str) -> bool:
+        return self.folder.has(f"{name}.parquet")
 
-    def __getitem__(self, name: str) -> DataFrame:
-        return read_table(self.spark, name, self.path(name))
+    def responses(self, feed: str) -> DataFrame:
+        """The 'pollution' or 'weather' responses, divided so that every core has some to parse."""
+        return spread(self[f"{feed}_responses"])
+
+    def take_over(self, name: str) -> None:
+        """Import a delivered table into the warehouse table that replaces it, unless that exists already."""
+        if self.is_delivered(name):
+            self._successor(name).start_from(self._delivered(name))
+
+    def _successor(self, name: str) -> KeyedTable:
+        return getattr(self.warehouse, _REPLACED_BY[name])
+
+    def _delivered(self, name: str) -> DataFrame:
+        if self.is_delivered(name):
+            return read_table(self.spark, name, self.path(name))
+        if name in _RAW_FILE_READERS and self.folder.has(name):
+            return _RAW_FILE_READERS[name](self.spark, self.folder.child(name))
+        if name in _OPTIONAL and self.folder.has():
+            return no_rows(self.spark, INPUT_SCHEMAS[name])
+        raise FileNotFoundError(f"The table {name} has not been delivered as {self.path(name)}.")

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from hazecast.functions.numbers import is_digits, parse_decimal, text_literals, whole_number_or_zero
 from hazecast.operators.frames import null_non_finite
 from hazecast.schemas import POLLUTANTS, typed
-from hazecast.session import spread
 
 # Where the services put each column inside an item.
 _COMPONENTS = {name: "no" if name == "nitric_oxide" else name for name in POLLUTANTS}
@@ -26,7 +25,9 @@ _WEATHER_PATHS = {
     "clouds": "clouds.all",
 }
 
-POLLUTION_ITEM = f"struct<dt string, main struct<aqi string>, components struct<{typed(_COMPONENTS.values(), 'string')}>>"
+POLLUTION_ITEM = (
+    f"struct<dt string, main struct<aqi string>, components struct<{typed(_COMPONENTS.values(), 'string')}>>"
+)
 WEATHER_ITEM = (
     "struct<dt string, main struct<temp string, feels_like string, pressure string, humidity string>, "
     "wind struct<speed string, deg string>, clouds struct<all string>>"
@@ -34,7 +35,9 @@ WEATHER_ITEM = (
 _WEATHER_FIELDS = ("dt", "main", "wind", "clouds")
 
 _RESPONSE = ("response_id", "city_id", "endpoint", "fetched_at")
-_STRICT_JSON = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'unfit')"
+_STRICT_JSON = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'unfit')"
+)
 
 
 def _has_time(item: str) -> str:
@@ -59,8 +62,7 @@ def _read_bodies(responses: DataFrame, endpoints: Sequence[str] | None, schema:
     envelope = """concat('{"bodies":[', payload, '],"complete":true}')"""
     envelope_schema = f"struct<bodies array<{schema}>, complete boolean, unfit string>"
     return (
-        spread(responses)
-        .selectExpr("*", f"from_json({envelope}, '{envelope_schema}', {_STRICT_JSON}) AS strict")
+        responses.selectExpr("*", f"from_json({envelope}, '{envelope_schema}', {_STRICT_JSON}) AS strict")
         .selectExpr("*", f"if(strict.unfit IS NULL, NULL, {_as_variant(envelope)}) AS loose")
         .selectExpr(
             *_RESPONSE,
@@ -173,9 +175,9 @@ def current_weather_rows(parsed: DataFrame) -> DataFrame:
 
 def faulty_responses(parsed: DataFrame) -> DataFrame:
     """One row for each response with a fault: its original body and its ``faults``, where item 0 is the whole body."""
-    faults = """CASE WHEN fault IS NOT NULL THEN array(array(named_struct('item_no', 0, 'reason', fault)))
-                     WHEN size(untimed_items) > 0
-                     THEN array(transform(untimed_items, number -> named_struct('item_no', number, 'reason', 'bad_time')))
-                END"""
+    of_body = "array(struct(0 AS item_no, fault AS reason))"
+    of_items = "transform(untimed_items, number -> struct(number AS item_no, 'bad_time' AS reason))"
+    # As in ``_items``, the outer explode of one element keeps the filter from repeating the parse.
+    faults = f"CASE WHEN fault IS NOT NULL THEN array({of_body}) WHEN size(untimed_items) > 0 THEN array({of_items}) END"
     judged = parsed.selectExpr("feed", *_RESPONSE, "payload", f"explode_outer({faults}) AS faults")
     return judged.where("faults IS NOT NULL")

@@ -1,20 +1,25 @@
 """Streams that keep lag features right. Both use the sliced batch windows, so a busy city never lands in one task."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from hazecast.functions.series import SERIES_LENGTH
+from hazecast.operators.city_sets import CitySet, crowded_cities
 from hazecast.operators.features import last_per_instant
 from hazecast.operators.frames import summarize, union_all
 from hazecast.operators.lags import over_preceding, with_lags
 from hazecast.operators.ranking import first_rows, keep_last, latest_rows
 from hazecast.operators.scoring import with_scores
-from hazecast.operators.timeline import Crowding
 from hazecast.schemas import KEY, LAGS
 from hazecast.session import as_lookup, materialize
 from hazecast.sinks.tables import AppendTable, KeyedTable
 from hazecast.streaming.base import StreamJob
 
+# How far back an hourly series, even with gaps, usually has the 24 rows that a new row's lags read.
+CONTEXT_DAYS = 3
+
 
 class LagsOnArrival(StreamJob):
     """Gives feature rows that arrive in time order their true lags, and appends each row once.
@@ -38,7 +43,7 @@ class LagsOnArrival(StreamJob):
             spans = summarize(batch, ["city_id"], earliest="min(event_time)")
             earlier = history.read().join(spans, "city_id").selectExpr("city_id", "earliest", "inline(scores)")
             known = union_all([known, earlier.where("event_time < earliest").drop("earliest")])
-        lagged = with_lags(known, Crowding.of(batch), rows_before=f"int({over_preceding('count(*)', SERIES_LENGTH)})")
+        lagged = with_lags(known, crowded_cities(batch), rows_before=f"int({over_preceding('count(*)', SERIES_LENGTH)})")
         featured = lagged.where("arrived").selectExpr(*KEY, "aqi_score", *LAGS, "rows_before")
         AppendTable(self.spark, self.table_path).append(featured, f"batch-{batch_id}")
         scores = "collect_list(struct(event_time, aqi_score))"
@@ -64,18 +69,39 @@ class LateRowRepair(StreamJob):
         if not table.exists():
             table.upsert(with_lags(arrived))
             return
+        days = table.days_of(arrived)
+        if not days:
+            return
+        spans = as_lookup(summarize(arrived, ["city_id"], earliest="min(event_time)", latest="max(event_time)"))
         lags = f"struct({', '.join(LAGS)})"
-        stored = _surroundings(table.read(), arrived).selectExpr(*columns, "is_context", f"{lags} AS stored_lags")
+        around = _surroundings(_within_reach(table, spans, days[0]), spans)
+        stored = around.selectExpr(*columns, "is_context", f"{lags} AS stored_lags")
         both = union_all([stored, arrived.selectExpr("*", "false AS is_context")])
         merged = materialize(keep_last(both, KEY, ["reading_id", "stored_lags"]))
         changed = with_lags(merged).where(f"NOT is_context AND {lags} IS DISTINCT FROM stored_lags")
         table.upsert(materialize(changed.selectExpr(*columns, *LAGS)))
 
 
-def _surroundings(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+def _within_reach(table: KeyedTable, spans: DataFrame, first_day: date) -> DataFrame:
+    """Stored rows among which are all that the arrivals need, so that a batch doesn't read the whole history.
+
+    These are the days from shortly before the first arrival. Older days are searched only for the cities that still
+    lack 24 rows of context.
+    """
+    stored_days = table.days()
+    older = [day for day in stored_days if (first_day - day).days > CONTEXT_DAYS]
+    recent = table.read_days(stored_days[len(older) :])
+    if not older:
+        return recent
+    context = summarize(recent.join(spans, "city_id").where("event_time < earliest"), ["city_id"], found="count(*)")
+    lacking = CitySet.of(spans.join(context.where(f"found >= {SERIES_LENGTH}"), "city_id", "left_anti"))
+    return recent.unionByName(lacking.inside(table.read_days(older))) if lacking.count else recent
+
+
+def _surroundings(stored: DataFrame, spans: DataFrame) -> DataFrame:
     """The stored rows from 24 before each city's first arrival to 24 after its last. Those before are only context."""
-    spans = as_lookup(summarize(arrived, ["city_id"], earliest="min(event_time)", latest="max(event_time)"))
     placed = stored.join(spans, "city_id").selectExpr("*", "event_time < earliest AS is_context")
-    inside, distance = "event_time BETWEEN earliest AND latest", "abs(unix_micros(event_time) - unix_micros(earliest))"
+    inside = "event_time BETWEEN earliest AND latest"
+    distance = "abs(unix_micros(event_time) - unix_micros(earliest))"
     nearest = first_rows(placed.where(f"NOT ({inside})"), ["city_id", "is_context"], distance, SERIES_LENGTH)
     return placed.where(inside).unionByName(nearest)

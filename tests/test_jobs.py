@@ -7,9 +7,18 @@ from unittest import mock
 import pytest
 
 from hazecast import cli
-from hazecast.jobs import alert_feed, backfill, cold_start, exploration, forecast, hourly, model_reports, repair, training
+from hazecast.jobs import (
+    alert_feed,
+    backfill,
+    cold_start,
+    exploration,
+    forecast,
+    hourly,
+    model_reports,
+    repair,
+    training,
+)
 from hazecast.plans import serving
-from hazecast.schemas import KEY
 from hazecast.sinks.documents import DocumentFolder
 from hazecast.sinks.warehouse import Warehouse
 from hazecast.sources.inputs import Inputs

@@ -6,7 +6,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from hazecast.operators.lags import clock_lags, with_lags
+from hazecast.operators.clock_lags import clock_lags
+from hazecast.operators.lags import with_lags
 from hazecast.operators.matching import match_feeds
 from hazecast.operators.quality import daily_coverage
 from hazecast.operators.quantiles import city_quantiles
