@@ -1,6 +1,7 @@
 """The command line: one subcommand per job. A job's outcome is printed as one line of JSON."""
 
 import argparse
+import inspect
 import json
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
@@ -27,12 +28,14 @@ from hazecast.session import build_session
 from hazecast.settings import as_utc
 from hazecast.streaming.alerts import PredictionAlerts
 from hazecast.streaming.closed_hours import ClosedHours
+from hazecast.streaming.features import CurrentFeatures
 from hazecast.streaming.ingest import HourlyLastReading, LatestRecord, PayloadIngest
 from hazecast.streaming.lags import LagsOnArrival, LateRowRepair
 from hazecast.streaming.weather import WeatherMatch
 
 STREAMS = {
     "payloads": PayloadIngest,
+    "features": CurrentFeatures,
     "hourly-readings": HourlyLastReading,
     "closed-hours": ClosedHours,
     "latest": LatestRecord,
@@ -49,28 +52,31 @@ def _moment(text: str) -> datetime:
 
 _OPTIONS: dict[str, dict[str, Any]] = {
     "--input": {"dest": "input_folder", "required": True, "help": "folder of input tables"},
-    "--output": {"dest": "output_folder", "required": True, "help": "folder of the tables that jobs maintain"},
+    "--output": {"dest": "output_folder", "default": None, "help": "folder of maintained tables (default: --input)"},
     "--features": {"dest": "feature_table", "required": True, "help": "the feature table"},
     "--cities": {"dest": "cities_table", "required": True, "help": "the cities table"},
     "--registry": {"dest": "registry_table", "required": True, "help": "the table of model versions"},
     "--models": {"dest": "model_folder", "required": True, "help": "folder of fleet-wide models"},
     "--reports": {"dest": "report_folder", "required": True, "help": "folder for the reports"},
     "--as-of": {"type": _moment, "default": "now", "help": "ISO time of the run, in UTC unless it has an offset"},
+    "--since": {"type": _moment, "help": "ISO time before which fetched responses are skipped (default: none)"},
     "--end": {"type": _moment, "default": "now", "help": "ISO time at which the window ends"},
     "--days": {"type": int, "help": "length of the backfill window (default: 60)"},
     "--horizon": {"type": int, "help": "hours to forecast, 1 to 72 (default: each city's own)"},
+    "--approval": {"help": "status to register new models with, such as 'approved'"},
     "--to": {"dest": "target", "help": "new folder for the result as Parquet (default: show its first rows)"},
 }
 
 
 def _run_stream(spark: SparkSession, name: str, interval: str | None = None, **options: Any) -> None:
-    if (name == "alerts") != ("cities_table" in options):
-        raise SystemExit("The alerts stream needs --cities, and no other stream takes it.")
     STREAMS[name](spark, **options).start(interval).awaitTermination()
 
 
-def _run_query(spark: SparkSession, name: str, input_folder: str) -> DataFrame:
-    return all_queries()[name](spark, input_folder)
+def _run_query(spark: SparkSession, name: str, input_folder: str, as_of: datetime) -> DataFrame:
+    query = all_queries()[name]
+    if "as_of" in inspect.signature(query).parameters:
+        return query(spark, input_folder, as_of=as_of)
+    return query(spark, input_folder)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -84,20 +90,19 @@ def _parser() -> argparse.ArgumentParser:
             own.add_argument(flag, **_OPTIONS[flag])
         return own
 
-    folders = ("--input", "--output")
-    command("hourly", hourly.run, "ingest current pollution and weather responses", *folders, "--as-of")
+    folders, tables = ("--input", "--output"), ("--features", "--cities")
+    command("hourly", hourly.run, "ingest current pollution and weather responses", *folders, "--as-of", "--since")
     command("backfill", backfill.run, "build hourly features from history responses", *folders, "--end", "--days")
-    command("repair", repair.run, "rescore a feature table and rebuild its lags", "--features", "--cities")
-    command("explore", exploration.run, "write an exploratory report per city", "--features", "--cities", "--reports")
-    command("model-reports", model_reports.run, "explain each city's serving model", "--registry", "--input", "--reports")
+    command("repair", repair.run, "rescore a feature table and rebuild its lags", *tables)
+    command("explore", exploration.run, "write an exploratory report per city", *tables, "--reports")
+    command("model-reports", model_reports.run, "explain each serving model", "--registry", *folders, "--reports")
 
-    own = command("train", training.run, "train one model for all cities", "--features", "--cities", "--models", "--as-of")
+    own = command("train", training.run, "train one model for all cities", *tables, "--models", "--as-of", "--approval")
     own.add_argument("--candidates", nargs="+", choices=list(MODEL_CLASSES))
-    own.add_argument("--approval", help="status to register the winner with, such as 'approved'")
     own.add_argument("--leak-free", action="store_true", help="use lags as a forecast sees them")
     own.add_argument("--sample-if-empty", action="store_true", help="fill an empty feature table with invented series")
 
-    own = command("train-cities", city_training.run, "train a model for every city", *folders, "--as-of")
+    own = command("train-cities", city_training.run, "train a model for every city", *folders, "--as-of", "--approval")
     own.add_argument("--candidates", nargs="+", choices=CANDIDATES)
 
     own = command("forecast", forecast.run, "forecast every city", *folders, "--as-of", "--horizon")
@@ -106,32 +111,40 @@ def _parser() -> argparse.ArgumentParser:
     own.add_argument("--no-store", dest="store", action="store_false", help="write nothing")
     own.add_argument("--sample", action="store_true", help="forecast invented series instead of responses")
 
-    own = command("cold-start", cold_start.run, "backfill, train and forecast", *folders, "--as-of", "--days", "--horizon")
+    own = command(
+        "cold-start", cold_start.run, "backfill, train and forecast", *folders, "--as-of", "--days", "--horizon"
+    )
     own.add_argument("--candidates", nargs="+", choices=list(MODEL_CLASSES))
 
-    own = command("alerts", alert_feed.run, "list each city's alerts", "--input", "--to")
+    own = command("alerts", alert_feed.run, "list each city's alerts", *folders, "--to")
     own.add_argument("--limit", type=int, help="alerts per city, 1 to 500 (default: 20)")
     own.add_argument("--no-forecast", dest="forecast", action="store_false", help="use stored rows only")
 
-    own = command("stream", _run_stream, "keep a table up to date from landed files", "--output")
+    own = command("stream", _run_stream, "keep a table up to date from landed files")
     own.add_argument("name", choices=list(STREAMS))
     own.add_argument("--landing", dest="landing_folder", required=True, help="folder with one subfolder per feed")
-    own.add_argument("--cities", dest="cities_table", help="the cities table, for the alerts stream")
+    own.add_argument("--output", dest="output_folder", required=True, help="folder of maintained tables")
+    own.add_argument("--cities", dest="cities_table", help="the cities table, for the features and alerts streams")
     own.add_argument("--files-per-batch", type=int)
     own.add_argument("--interval", help="keep running and poll this often, such as '5 minutes'")
 
-    own = command("query", _run_query, "run a named query", "--input", "--to")
+    own = command("query", _run_query, "run a named query", "--input", "--as-of", "--to")
     own.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of: %(choices)s")
     return parser
 
 
+def _figures(outcome: Any) -> dict[str, Any]:
+    fields = {} if outcome is None else vars(outcome)
+    return {name: value for name, value in fields.items() if not isinstance(value, DataFrame)}
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command. Jobs print their figures; lists of rows are shown, or saved with ``--to``."""
     options = vars(_parser().parse_args(arguments))
     run, target = options.pop("run"), options.pop("target", None)
     outcome = run(build_session(), **options)
     if not isinstance(outcome, DataFrame):
-        figures = {} if outcome is None else vars(outcome)
-        print(json.dumps({"status": "ok"} | {key: value for key, value in figures.items() if not isinstance(value, DataFrame)}))
+        print(json.dumps({"status": "ok", **_figures(outcome)}))
     elif target:
         outcome.write.parquet(target)
     else:

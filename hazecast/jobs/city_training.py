@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.functions.clock import instant
+from hazecast.functions.numbers import text_literals
 from hazecast.jobs.training import train_into_store
 from hazecast.models.city_dataset import CityTrainingSets
 from hazecast.models.city_training import CANDIDATES, WINNER_SCHEMA, select_city_models
@@ -57,7 +58,7 @@ def _winners(inputs: Inputs, as_of: datetime, candidates: Sequence[str]) -> Data
     return materialize(winners.join(data.profiles, "city_id"))
 
 
-def _new_entries(winners: DataFrame, registry: DataFrame, as_of: datetime) -> DataFrame:
+def _new_entries(winners: DataFrame, registry: DataFrame, as_of: datetime, approval: str | None) -> DataFrame:
     """An entry's id follows from its city and the run time, so a repeated run replaces its own entries."""
     entry_id = f"xxhash64(city_id, {instant(as_of)}) & 9223372036854775807"
     newest = summarize(registry.where(f"entry_id <> ({entry_id})"), ["city_id"], last_version=f"max({MODEL_VERSION})")
@@ -68,7 +69,7 @@ def _new_entries(winners: DataFrame, registry: DataFrame, as_of: datetime) -> Da
         f"{entry_id} AS entry_id",
         "city_id",
         "string(coalesce(last_version, 0) + 1) AS version_text",
-        "string(NULL) AS approval",
+        f"string({text_literals([approval]) if approval else 'NULL'}) AS approval",
         "array(named_struct('tag_name', 'candidate', 'tag_value', model_name)) AS model_tags",
         f"if(coefficients IS NULL, '{TREE_MODEL_TYPE}', '{LINEAR_MODEL_TYPES[0]}') AS model_type",
         "training_rows",
@@ -87,9 +88,18 @@ def _new_entries(winners: DataFrame, registry: DataFrame, as_of: datetime) -> Da
 
 
 def run(
-    spark: SparkSession, input_folder: str, output_folder: str | None, as_of: datetime, candidates: Sequence[str] = CANDIDATES
+    spark: SparkSession,
+    input_folder: str,
+    output_folder: str | None,
+    as_of: datetime,
+    candidates: Sequence[str] = CANDIDATES,
+    approval: str | None = None,
 ) -> CityTrainingRun:
-    """Train every city that has at least 24 scored rows on its own rows alone. Older versions stay in the registry."""
+    """Train every city that has at least 24 scored rows on its own rows alone.
+
+    Older versions stay in the registry, and an approved one goes on being served unless the new entry gets an
+    ``approval`` too.
+    """
     inputs = Inputs(spark, input_folder, output_folder)
     registry = inputs.warehouse.registry
     winners, _ = concurrently(
@@ -97,7 +107,7 @@ def run(
         lambda: _winners(inputs, as_of, candidates),
         lambda: inputs.take_over("model_versions"),
     )
-    entries = _new_entries(winners, inputs["model_versions"], as_of)
+    entries = _new_entries(winners, inputs["model_versions"], as_of, approval)
     today = [as_utc(as_of).date()]
     registry.upsert(entries, within=today)
     return CityTrainingRun(winners.count(), registry.read_keys(entries, within=today))

@@ -42,7 +42,7 @@ def run(
     horizon: int | None = None,
     candidates: Sequence[str] = training.DEFAULT_CANDIDATES,
 ) -> ColdStartRun:
-    """Each stage reads what the one before wrote. Run again with the same ``as_of``, it resumes at the unfinished one."""
+    """Each stage reads what the one before wrote. A rerun with the same ``as_of`` resumes at the unfinished one."""
     inputs = Inputs(spark, input_folder, output_folder)
     warehouse = inputs.warehouse
     models = warehouse.path("models")
@@ -54,7 +54,11 @@ def run(
 
     def train_model() -> dict[str, Any]:
         trained = training.run(spark, warehouse.path("features"), inputs.path("cities"), models, as_of, candidates)
-        return {"model_version": trained.version, "model_name": trained.model_name, "training_rows": trained.training_rows}
+        return {
+            "model_version": trained.version,
+            "model_name": trained.model_name,
+            "training_rows": trained.training_rows,
+        }
 
     def store_forecast() -> dict[str, Any]:
         served = {"model_folder": models, "model_version": model["model_version"]}
@@ -64,4 +68,6 @@ def run(
     _once(progress, fill_features)
     model = _once(progress, train_model)
     _once(progress, store_forecast)
-    return ColdStartRun(**model, predictions=warehouse.prediction_history.read().where(f"created_at = {instant(as_of)}"))
+    return ColdStartRun(
+        **model, predictions=warehouse.prediction_history.read().where(f"created_at = {instant(as_of)}")
+    )

@@ -50,7 +50,9 @@ def _explanations(inputs: Inputs, models: DataFrame) -> DataFrame:
     )
 
 
-def run(spark: SparkSession, registry_table: str, input_folder: str, report_folder: str, output_folder: str | None = None) -> ModelReportRun:
+def run(
+    spark: SparkSession, registry_table: str, input_folder: str, report_folder: str, output_folder: str | None = None
+) -> ModelReportRun:
     """Publish the explanation, metadata and Markdown report of every city that has a valid linear model and data.
 
     Tree ensembles keep the explanation that their training registered.

@@ -48,7 +48,9 @@ class TrainingRun:
 
 
 def _measure(test: DataFrame, predictions: dict[str, str]) -> list[Metrics]:
-    measured = {row["candidate"]: row.asDict() for row in regression_metrics(test, predictions).drop("test_rows").collect()}
+    measured = {
+        row["candidate"]: row.asDict() for row in regression_metrics(test, predictions).drop("test_rows").collect()
+    }
     return [measured[name] for name in predictions]
 
 
@@ -126,6 +128,8 @@ def run(
     data = TrainingSet.prepare(read_table(spark, "stored_features", feature_table), cities, leak_free)
     stored = train_into_store(data, ModelStore(spark, model_folder), as_of, candidates, approval)
     sizes = (data.holdout.rows, data.holdout.test_rows, len(data.features))
-    rows = [(*row.values(), row["candidate"] == stored.model.name, *sizes) for row in stored.metadata["candidate_metrics"]]
+    rows = [
+        (*row.values(), row["candidate"] == stored.model.name, *sizes) for row in stored.metadata["candidate_metrics"]
+    ]
     comparison = few_rows(spark, rows, _COMPARISON_SCHEMA)
     return TrainingRun(stored.version, stored.model.name, data.holdout.rows, stored.folder, comparison)

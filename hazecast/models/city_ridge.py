@@ -21,9 +21,10 @@ from hazecast.models.linear import linear_score
 from hazecast.models.registry import by_listed_feature
 from hazecast.models.ridge import PENALTY, Ridge
 from hazecast.schemas import FEATURES
-from hazecast.session import materialize
+from hazecast.session import as_lookup, materialize
 
 _MOMENTS_SCHEMA = "city_id bigint, rows bigint, mean array<double>, scatter array<double>"
+_MODEL_SCHEMA = "city_id bigint, coefficients array<double>, intercept double"
 _CITIES_PER_BATCH = 500
 
 
@@ -88,7 +89,9 @@ def fit_city_ridges(data: CityTrainingSets) -> DataFrame:
     rows = materialize(data.rows)
     train = rows.where("is_train").selectExpr("city_id", *FEATURES, LABEL).sortWithinPartitions("city_id")
     summaries = train.mapInPandas(_summarize, _MOMENTS_SCHEMA).repartition("city_id").sortWithinPartitions("city_id")
-    models = materialize(summaries.mapInPandas(_solve, "city_id bigint, coefficients array<double>, intercept double"))
-    metrics = regression_metrics(rows.where("NOT is_train").join(models, "city_id"), {Ridge.name: linear_score()}, ["city_id"])
-    described = data.profiles.join(models, "city_id").join(metrics.drop("test_rows"), "city_id")
-    return described.selectExpr(*data.profiles.columns, f"{by_listed_feature('coefficients')} AS weights", "intercept", "rmse", "mae", "r2")
+    models = as_lookup(summaries.mapInPandas(_solve, _MODEL_SCHEMA))
+    test = rows.where("NOT is_train").join(models, "city_id")
+    metrics = regression_metrics(test, {Ridge.name: linear_score()}, ["city_id"]).drop("test_rows")
+    return data.profiles.join(models, "city_id").join(metrics, "city_id").selectExpr(
+        *data.profiles.columns, f"{by_listed_feature('coefficients')} AS weights", "intercept", "rmse", "mae", "r2"
+    )

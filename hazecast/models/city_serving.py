@@ -65,4 +65,6 @@ def _roll_saved_trees(inputs: DataFrame, history: DataFrame, entries: DataFrame)
         model = load_model(inputs.sparkSession, entry["model_name"], entry["model_folder"])
         is_own = F.col("city_id") == entry["city_id"]
         forecast = roll_model(inputs.where(is_own), history.where(is_own), model)
-        yield forecast.selectExpr("*", f"{entry['entry_id']}L AS entry_id", f"{entry['model_version']} AS model_version")
+        yield forecast.selectExpr(
+            "*", f"{entry['entry_id']}L AS entry_id", f"{entry['model_version']} AS model_version"
+        )

@@ -24,16 +24,15 @@ WINNER_SCHEMA = """
     candidate_metrics array<struct<candidate string, rmse double, mae double, r2 double>>,
     importances array<double>, coefficients array<double>, intercept double, trees binary"""
 
-_RIDGE = Ridge.name
 _GROWERS = {RandomForest.name: grow_forest, GradientBoosting.name: grow_boosted}
-CANDIDATES = (_RIDGE, *_GROWERS)
+CANDIDATES = (Ridge.name, *_GROWERS)
 
 Predictor = Callable[[np.ndarray], np.ndarray]
 
 
 def _fit(name: str, x: np.ndarray, y: np.ndarray) -> tuple[Predictor, dict[str, Any]]:
     """A candidate's predictor, and the fields in which it would be registered."""
-    if name == _RIDGE:
+    if name == Ridge.name:
         weights, intercept = Moments.of(np.column_stack([x, y])).ridge()
         return lambda rows: rows @ weights + intercept, {"coefficients": weights, "intercept": intercept, "trees": None}
     trees = _GROWERS[name](x, y)
@@ -62,22 +61,35 @@ def _importances(predict: Predictor, holdout: np.ndarray) -> np.ndarray:
     return np.abs(changes[place] - changes[place + width]).mean(axis=1) / 2
 
 
+def _selected(city: pd.DataFrame, candidates: Sequence[str]) -> dict[str, Any]:
+    """Measure baselines and candidates on one city's holdout, and explain the candidate with the lowest RMSE."""
+    city = city.sort_values("position")
+    train, test = city[city["is_train"]], city[~city["is_train"]]
+    x, y = train[list(FEATURES)].to_numpy(float), train[LABEL].to_numpy()
+    holdout, observed = test[list(FEATURES)].to_numpy(float), test[LABEL].to_numpy()
+
+    guesses = test.assign(train_mean=y.mean())
+    baselines = baseline_predictions("train_mean")
+    naive = [_metrics(name, guesses[column].to_numpy(), observed) for name, column in baselines.items()]
+    fitted = {name: _fit(name, x, y) for name in candidates}
+    measured = [_metrics(name, predict(holdout), observed) for name, (predict, _) in fitted.items()]
+
+    winner = min(measured, key=lambda metrics: metrics["rmse"])["candidate"]
+    predict, model_fields = fitted[winner]
+    return {
+        "city_id": city["city_id"].iloc[0],
+        "model_name": winner,
+        "candidate_metrics": naive + measured,
+        "importances": _importances(predict, holdout),
+        **model_fields,
+    }
+
+
 def select_city_models(rows: DataFrame, candidates: Sequence[str] = CANDIDATES) -> DataFrame:
     """One row in ``WINNER_SCHEMA`` per city of ``CityTrainingSets.rows``, which must hold no crowded city."""
 
     def select(city: pd.DataFrame) -> pd.DataFrame:
-        city = city.sort_values("position")
-        train, test = city[city["is_train"]], city[~city["is_train"]]
-        test = test.assign(train_mean=train[LABEL].mean())
-        x, holdout, observed = train[list(FEATURES)].to_numpy(float), test[list(FEATURES)].to_numpy(float), test[LABEL].to_numpy()
-
-        fitted = {name: _fit(name, x, train[LABEL].to_numpy()) for name in candidates}
-        naive = [_metrics(name, test[column].to_numpy(), observed) for name, column in baseline_predictions("train_mean").items()]
-        measured = [_metrics(name, predict(holdout), observed) for name, (predict, _) in fitted.items()]
-        winner = min(measured, key=lambda metrics: metrics["rmse"])["candidate"]
-        predict, fields = fitted[winner]
-        outcome = {"model_name": winner, "candidate_metrics": naive + measured, "importances": _importances(predict, holdout)}
-        return pd.DataFrame([{"city_id": city["city_id"].iloc[0], **outcome, **fields}])
+        return pd.DataFrame([_selected(city, candidates)])
 
     needed = rows.selectExpr("city_id", "position", "is_train", LABEL, *FEATURES)
     return fan_out(needed, "city_id", tasks_per_core=8).groupBy("city_id").applyInPandas(select, WINNER_SCHEMA)

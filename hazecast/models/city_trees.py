@@ -7,6 +7,8 @@ cities. These helpers only ever see cities whose size has been checked.
 import io
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -41,8 +43,8 @@ class Trees(NamedTuple):
     def predict(self, x: np.ndarray) -> np.ndarray:
         rows = np.arange(len(x))
         nodes = np.repeat(self.roots[:, None], len(x), axis=1)
-        while (self.left[nodes] != nodes).any():
-            nodes = np.where(x[rows, self.feature[nodes]] <= self.threshold[nodes], self.left[nodes], self.right[nodes])
+        while ((left := self.left[nodes]) != nodes).any():
+            nodes = np.where(x[rows, self.feature[nodes]] <= self.threshold[nodes], left, self.right[nodes])
         return self.value[nodes].sum(axis=0)
 
     def to_bytes(self) -> bytes:
@@ -64,56 +66,6 @@ class Trees(NamedTuple):
         return cls(*map(np.concatenate, zip(*moved)))
 
 
-def grow(
-    x: np.ndarray, y: np.ndarray, draws: np.ndarray, depth: int, leaf_rows: int, shrink: float, penalty: float = 0.0
-) -> Trees:
-    """Grow one least-squares tree for each row of ``draws``, which says how often it has drawn each row of ``x``.
-
-    All trees grow a level at a time. ``order`` lists the samples node by node, once sorted by each feature, so the
-    gain of every possible split of a level comes from one cumulative sum.
-    """
-    tree, row = np.nonzero(draws)
-    weight, target, values = draws[tree, row].astype(float), y[row], np.ascontiguousarray(x[row].T)
-    order = np.lexsort((values, np.broadcast_to(tree, values.shape)))
-    sizes = np.bincount(tree)
-    levels, first_node = [], 0
-    for level in range(depth + 1):
-        starts, members = np.cumsum(sizes) - sizes, order[0]
-        node = np.repeat(np.arange(len(sizes)), sizes)
-        mass = np.add.reduceat(weight[members], starts)
-        total = np.add.reduceat((weight * target)[members], starts)
-
-        centred = np.zeros_like(target)
-        centred[members] = weight[members] * (target[members] - (total / mass)[node])
-        left_mass = np.cumsum(weight[order], axis=1) - (np.cumsum(mass) - mass)[node]
-        gain = np.cumsum(centred[order], axis=1) ** 2 / np.maximum(left_mass * (mass[node] - left_mass), 1)
-        ordered = np.take_along_axis(values, order, axis=1)
-        gain[:, :-1] *= ordered[:, :-1] < ordered[:, 1:]
-
-        left_rows = np.arange(len(members)) - starts[node] + 1
-        allowed = (np.minimum(left_rows, sizes[node] - left_rows) >= leaf_rows) & (level < depth)
-        best = gain.max(axis=0) * mass[node] * allowed
-        cut = np.lexsort((-best, node))[starts]
-        feature, splits = gain[:, cut].argmax(axis=0), best[cut] > _MIN_GAIN
-        below, above = ordered[feature, cut], ordered[feature, cut + splits]
-        threshold = np.where((below + above) / 2 < above, (below + above) / 2, below)
-
-        own = first_node + np.arange(len(sizes))
-        first_node += len(sizes)
-        child = first_node + np.cumsum(splits) - 1
-        children = np.where(splits, [child, child + splits.sum()], own).astype(np.int32)
-        levels.append((*children, feature.astype(np.int8), threshold, shrink * total / (mass + penalty)))
-        if not splits.any():
-            break
-
-        side = np.zeros(len(target), np.int8)
-        side[members] = splits[node] * np.where(values[feature[node], members] <= threshold[node], 1, 2)
-        sides = side[order]
-        order = np.hstack([order[sides == which].reshape(len(order), -1) for which in (1, 2)])
-        sizes = np.concatenate([left_rows[cut][splits], (sizes - left_rows[cut])[splits]])
-    return Trees(np.arange(len(draws), dtype=np.int32), *map(np.concatenate, zip(*levels)))
-
-
 def grow_forest(x: np.ndarray, y: np.ndarray) -> Trees:
     """The mean of 250 trees on bootstrap samples, grown in groups that fit the processor's cache."""
     draws = np.random.default_rng(SEED).multinomial(len(y), np.full(len(y), 1 / len(y)), FOREST_TREES)
@@ -123,13 +75,112 @@ def grow_forest(x: np.ndarray, y: np.ndarray) -> Trees:
 
 def grow_boosted(x: np.ndarray, y: np.ndarray) -> Trees:
     """The mean label plus up to 250 trees, each fitted to the residuals of the earlier ones."""
-    every_row = np.ones((1, len(y)), int)
-    stages = [grow(x, y, every_row, depth=0, leaf_rows=1, shrink=1.0)]
+    root = _Level.of_roots(x, draws=np.ones((1, len(y))))
+    stages = [_grow(root, y, depth=0, leaf_rows=1, shrink=1.0)]
     residual = y - y.mean()
     for _ in range(BOOSTING_STAGES):
-        stage = grow(x, residual, every_row, BOOSTING_DEPTH, BOOSTING_LEAF_ROWS, BOOSTING_RATE, BOOSTING_LEAF_PENALTY)
+        stage = _grow(root, residual, BOOSTING_DEPTH, BOOSTING_LEAF_ROWS, BOOSTING_RATE, BOOSTING_LEAF_PENALTY)
         if len(stage.value) == 1:
             break
         stages.append(stage)
         residual -= stage.predict(x)
     return Trees.combine(stages)
+
+
+def grow(x: np.ndarray, y: np.ndarray, draws: np.ndarray, depth: int, leaf_rows: int, shrink: float) -> Trees:
+    """Grow one least-squares tree for each row of ``draws``, which says how often it has drawn each row of ``x``."""
+    _, drawn_rows = np.nonzero(draws)
+    return _grow(_Level.of_roots(x, draws), y[drawn_rows], depth, leaf_rows, shrink)
+
+
+class _Splits(NamedTuple):
+    """For each node of a level: how many samples go left, 0 for a leaf, and by which column and threshold."""
+
+    left_sizes: np.ndarray
+    column: np.ndarray
+    threshold: np.ndarray
+
+
+@dataclass(frozen=True)
+class _Level:
+    """The nodes of one depth in several trees. A sample is a row as one tree has drawn it, ``weight`` times.
+
+    ``values`` holds the samples' values of each of the varying ``features``. ``order`` lists the samples node by node,
+    once sorted by each of these, so the gain of every possible split comes from one cumulative sum.
+    """
+
+    features: np.ndarray
+    values: np.ndarray
+    weight: np.ndarray
+    order: np.ndarray
+    sizes: np.ndarray
+
+    @classmethod
+    def of_roots(cls, x: np.ndarray, draws: np.ndarray) -> "_Level":
+        tree, row = np.nonzero(draws)
+        features = np.union1d([0], np.flatnonzero(np.ptp(x, axis=0))).astype(np.int8)
+        values = np.ascontiguousarray(x[row][:, features].T)
+        order = np.lexsort((values, np.broadcast_to(tree, values.shape)))
+        return cls(features, values, draws[tree, row].astype(float), order, np.bincount(tree))
+
+    @cached_property
+    def starts(self) -> np.ndarray:
+        """The place in ``order`` at which each node begins."""
+        return np.cumsum(self.sizes) - self.sizes
+
+    @cached_property
+    def node(self) -> np.ndarray:
+        """The node of each place in ``order``."""
+        return np.repeat(np.arange(len(self.sizes)), self.sizes)
+
+    def weighted_sums(self, per_sample: np.ndarray | float) -> np.ndarray:
+        return np.add.reduceat((self.weight * per_sample)[self.order[0]], self.starts)
+
+    def best_splits(self, target: np.ndarray, leaf_rows: float) -> _Splits:
+        """The split of each node that removes the most squared error and leaves ``leaf_rows`` on either side."""
+        if self.sizes.max() < 2 * leaf_rows:
+            return _Splits(np.zeros_like(self.sizes), np.zeros_like(self.sizes), np.zeros(len(self.sizes)))
+        node, members, mass = self.node, self.order[0], self.weighted_sums(1.0)
+        centred = np.zeros_like(target)
+        centred[members] = self.weight[members] * (target[members] - (self.weighted_sums(target) / mass)[node])
+
+        left_mass = np.cumsum(self.weight[self.order], axis=1) - (np.cumsum(mass) - mass)[node]
+        gain = np.cumsum(centred[self.order], axis=1) ** 2 / np.maximum(left_mass * (mass[node] - left_mass), 1)
+        ordered = np.take_along_axis(self.values, self.order, axis=1)
+        gain[:, :-1] *= ordered[:, :-1] < ordered[:, 1:]
+
+        left_sizes = np.arange(len(members)) - self.starts[node] + 1
+        best = gain.max(axis=0) * mass[node] * (np.minimum(left_sizes, self.sizes[node] - left_sizes) >= leaf_rows)
+        cut = np.lexsort((-best, node))[self.starts]
+        column, worthwhile = gain[:, cut].argmax(axis=0), best[cut] > _MIN_GAIN
+        below, above = ordered[column, cut], ordered[column, cut + worthwhile]
+        midpoint = (below + above) / 2
+        return _Splits(left_sizes[cut] * worthwhile, column, np.where(midpoint < above, midpoint, below))
+
+    def children(self, splits: _Splits) -> "_Level":
+        """The next level: all left children, then all right ones. Samples in leaves drop out."""
+        node, members, divided = self.node, self.order[0], splits.left_sizes > 0
+        goes_left = self.values[splits.column[node], members] <= splits.threshold[node]
+        side = np.zeros(len(self.weight), np.int8)
+        side[members] = divided[node] * np.where(goes_left, -1, 1)
+        sides = side[self.order]
+        order = np.hstack([self.order[sides == which].reshape(len(sides), -1) for which in (-1, 1)])
+        sizes = np.concatenate([splits.left_sizes[divided], (self.sizes - splits.left_sizes)[divided]])
+        return replace(self, order=order, sizes=sizes)
+
+
+def _grow(level: _Level, target: np.ndarray, depth: int, leaf_rows: int, shrink: float, penalty: float = 0.0) -> Trees:
+    """Grow all trees from their roots, a level at a time. Nodes are numbered in that order."""
+    roots, layers, numbered = np.arange(len(level.sizes), dtype=np.int32), [], 0
+    while True:
+        splits = level.best_splits(target, leaf_rows if len(layers) < depth else math.inf)
+        divided = splits.left_sizes > 0
+        own = numbered + np.arange(len(divided))
+        numbered += len(divided)
+        left_child = numbered + np.cumsum(divided) - 1
+        left, right = np.where(divided, [left_child, left_child + divided.sum()], own).astype(np.int32)
+        value = shrink * level.weighted_sums(target) / (level.weighted_sums(1.0) + penalty)
+        layers.append((left, right, level.features[splits.column], splits.threshold, value))
+        if not divided.any():
+            return Trees(roots, *map(np.concatenate, zip(*layers)))
+        level = level.children(splits)

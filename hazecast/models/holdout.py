@@ -47,7 +47,9 @@ class Holdout:
             return cls(extent["size"], 0, "false")
         micros, city_id = _nth_key(keys, extent, train_rows)
         time = "unix_micros(event_time)"
-        return cls(extent["size"], train_rows, f"({time} < {micros}L OR ({time} = {micros}L AND city_id <= {city_id}L))")
+        return cls(
+            extent["size"], train_rows, f"({time} < {micros}L OR ({time} = {micros}L AND city_id <= {city_id}L))"
+        )
 
 
 def _nth_key(keys: DataFrame, extent: Row, rank: int) -> tuple[int, int]:

@@ -43,12 +43,14 @@ def stored_row_scores(features: DataFrame, cities: DataFrame, models: DataFrame)
         lambda: _serving_rows(features, cities),
         lambda: as_lookup(models.selectExpr("city_id", "entry_id", "intercept", "coefficients")),
     )
-    predicted = rows.join(weights, "city_id").selectExpr(*KEY, "entry_id", "aqi_score", f"{linear_score()} AS predicted_aqi_score")
+    predicted = rows.join(weights, "city_id").selectExpr(
+        *KEY, "entry_id", "aqi_score", f"{linear_score()} AS predicted_aqi_score"
+    )
     return predicted.selectExpr(*KEY, "entry_id", "predicted_aqi_score", "aqi_score - predicted_aqi_score AS residual")
 
 
 def feature_spreads(explained: DataFrame, is_background: str = "true") -> DataFrame:
-    """Each city's ``explained_rows`` and ``spreads``: how far its 25 features lie from their background mean, on average.
+    """Each city's ``explained_rows`` and ``spreads``: each feature's mean distance from its background mean.
 
     Times the size of a weight, that is the mean absolute Shapley value of a linear model. ``explained`` holds a
     bounded number of rows per city.
@@ -93,7 +95,10 @@ def model_cards(registry: DataFrame, cities: DataFrame, features: DataFrame, as_
         "latest_event_time",
         "age_minutes",
         "freshness",
-        f"CASE WHEN {precomputed} THEN 'precomputed' WHEN spreads IS NULL THEN 'none' ELSE 'computed' END AS importance_source",
+        f"""CASE WHEN {precomputed} THEN 'precomputed'
+                 WHEN spreads IS NULL THEN 'none'
+                 ELSE 'computed'
+            END AS importance_source""",
         f"""CASE WHEN {precomputed} THEN top_features.feature
                  WHEN spreads IS NULL THEN array()
                  ELSE {ranked_importances(CARD_FEATURES)}.feature

@@ -29,11 +29,15 @@ DROPOUT = 0.1
 PASSES = 25
 BATCH_ROWS = (8, 64)
 LEARNING_RATE = 0.003
+MOMENTUM_DECAY = 0.9
+ENERGY_DECAY = 0.999
 # Decay of the input weights, which keeps spikes in features of little use from reaching the prediction.
 INPUT_DECAY = 1.0
 MIN_TRAIN_ROWS = 96
 PARTITION_ROWS = (2_000, 200_000)
 
+_DESCENT_SCHEMA = "rows double, parameters array<double>"
+
 
 def _layers(parameters: np.ndarray, inputs: int) -> list[np.ndarray]:
     """Views of the flat parameters: one matrix per layer, whose last row is the bias."""
@@ -64,8 +68,8 @@ def _gradient(layers: list[np.ndarray], x: np.ndarray, y: np.ndarray, kept: np.n
     at_output = 2 * (output - y[:, None]) / len(y)
     at_second = (at_output @ layers[2][:-1].T) * (inputs[2] > 0)
     at_first = (at_second @ layers[1][:-1].T) * (inputs[1] > 0) * kept
-    errors = (at_first, at_second, at_output)
-    return np.concatenate([part for fed, error in zip(inputs, errors) for part in ((fed.T @ error).ravel(), error.sum(0))])
+    by_layer = zip(inputs, (at_first, at_second, at_output))
+    return np.concatenate([np.append(fed.T @ error, error.sum(axis=0)) for fed, error in by_layer])
 
 
 def _descend(start: np.ndarray, number: int, chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -83,9 +87,10 @@ def _descend(start: np.ndarray, number: int, chunks: Iterator[pd.DataFrame]) ->
             kept = (random.random((len(batch), HIDDEN_UNITS[0])) >= DROPOUT) / (1 - DROPOUT)
             gradient = _gradient(layers, batch[:, :-1], batch[:, -1], kept)
             steps += 1
-            momentum += 0.1 * (gradient - momentum)
-            energy += 0.001 * (gradient**2 - energy)
-            parameters -= rate / (1 - 0.9**steps) * momentum / (np.sqrt(energy / (1 - 0.999**steps)) + 1e-7)
+            momentum += (1 - MOMENTUM_DECAY) * (gradient - momentum)
+            energy += (1 - ENERGY_DECAY) * (gradient**2 - energy)
+            deviation = np.sqrt(energy / (1 - ENERGY_DECAY**steps)) + 1e-7
+            parameters -= rate * momentum / (1 - MOMENTUM_DECAY**steps) / deviation
             layers[0][:-1] *= 1 - rate * INPUT_DECAY
     if rows:
         yield pd.DataFrame({"rows": [float(rows)], "parameters": [parameters]})
@@ -111,7 +116,7 @@ class DenseNetwork(SavedAsJson):
         parameters = _initial_parameters(len(data.features))
         with cached(data.shuffled_train(data.partitions(*PARTITION_ROWS)).selectExpr(*columns)) as matrix:
             for number in range(PASSES):
-                descended = matrix.mapInPandas(partial(_descend, parameters, number), "rows double, parameters array<double>")
+                descended = matrix.mapInPandas(partial(_descend, parameters, number), _DESCENT_SCHEMA)
                 parameters = descended.select(average).first()[0].toArray()
         return cls(data.features, data.scaling, parameters.tolist())
 

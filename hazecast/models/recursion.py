@@ -34,7 +34,9 @@ def roll_linear_models(inputs: DataFrame, history: DataFrame, models: DataFrame)
     weighted = with_columns(inputs.join(models, "city_id"), LAG_WEIGHTS | {"known_part": linear_score(KNOWN_AHEAD)})
     per_city = (*MODEL_IDENTITY, *LAG_WEIGHTS)
     narrow = weighted.selectExpr(*inputs.drop(*CONDITIONS).columns, "known_part", *per_city)
-    rolled = packed_forecasts(narrow, history, per_city).selectExpr("*", f"{linear_series('step.known_part')} AS series")
+    rolled = packed_forecasts(narrow, history, per_city).selectExpr(
+        "*", f"{linear_series('step.known_part')} AS series"
+    )
     return unpacked_forecasts(rolled, MODEL_IDENTITY).drop("known_part")
 
 
@@ -82,7 +84,7 @@ def gathered_steps(*columns: str, where: str = "true") -> str:
 
 
 def linear_series(known_part: str) -> str:
-    """Fold ``steps`` onto ``start`` with a row's ``LAG_WEIGHTS``. ``known_part`` gives the other terms of a ``step``."""
+    """Fold ``steps`` onto ``start`` with a row's ``LAG_WEIGHTS``. ``known_part`` sums a ``step``'s other terms."""
     lag_part = " + ".join(f"{name}_weight * {value}" for name, value in series_lags("past").items())
     prediction = _clamped(f"{known_part} + {lag_part}")
     return f"aggregate(steps, cast(start AS array<double>), (past, step) -> concat(past, array({prediction})))"

@@ -61,7 +61,11 @@ def version_choice(registry: DataFrame, cities: DataFrame, *columns: str) -> Dat
     """
     staged = f"exists(model_tags, tag -> tag.tag_name = 'stage' AND {_is_approved('tag.tag_value')})"
     entries = registry.selectExpr(
-        "city_id", "entry_id", f"{MODEL_VERSION} AS model_version", f"{_is_approved('approval')} OR {staged} AS approved", *columns
+        "city_id",
+        "entry_id",
+        f"{MODEL_VERSION} AS model_version",
+        f"{_is_approved('approval')} OR {staged} AS approved",
+        *columns,
     )
     details = ("entry_id", "model_version", *columns)
     options = cities.selectExpr("city_id", "pinned_version").join(entries, "city_id", "full").selectExpr(

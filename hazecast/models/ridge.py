@@ -40,7 +40,9 @@ class Ridge(SavedAsJson):
                 as_vector(scaling[name].standardized(name) for name in varying).alias("features"),
                 F.expr(scaling[LABEL].standardized(LABEL)).alias("label"),
             )
-            solver = LinearRegression(solver="normal", regParam=PENALTY / data.holdout.train_rows, standardization=False)
+            solver = LinearRegression(
+                solver="normal", regParam=PENALTY / data.holdout.train_rows, standardization=False
+            )
             fitted = solver.fit(matrix).coefficients.toArray() * scaling[LABEL].std
             weights.update(zip(varying, fitted.tolist()))
         return cls(data.features, scaling, weights)
@@ -56,7 +58,9 @@ class Ridge(SavedAsJson):
         return [slopes.get(name, 0.0) for name in FEATURES], self.intercept - shift
 
     def predict(self, frame: DataFrame) -> DataFrame:
-        terms = (f"{double_literal(self.weights[name])} * {self.scaling[name].standardized(name)}" for name in self.features)
+        terms = (
+            f"{double_literal(self.weights[name])} * {self.scaling[name].standardized(name)}" for name in self.features
+        )
         return frame.selectExpr("*", f"{double_literal(self.intercept)} + {' + '.join(terms)} AS {PREDICTION}")
 
     def importances(self) -> dict[str, float]:

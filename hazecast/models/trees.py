@@ -55,7 +55,9 @@ class _TreeEnsemble:
         scored = frame.withColumn(_VECTOR, as_vector(self.features))
         for member in self.members:
             scored = member.transform(scored)
-        terms = (f"{double_literal(share)} * {member.getPredictionCol()}" for member, share in zip(self.members, self.shares))
+        terms = (
+            f"{double_literal(share)} * {member.getPredictionCol()}" for member, share in zip(self.members, self.shares)
+        )
         return scored.selectExpr(*frame.columns, f"{' + '.join(terms)} AS {PREDICTION}")
 
     def importances(self) -> dict[str, float]:
@@ -64,7 +66,9 @@ class _TreeEnsemble:
         return dict(zip(self.features, (pooled / (pooled.sum() or 1)).tolist()))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        concurrently(spark, *(partial(member.save, f"{folder}/member-{number}") for number, member in enumerate(self.members)))
+        concurrently(
+            spark, *(partial(member.save, f"{folder}/member-{number}") for number, member in enumerate(self.members))
+        )
         Folder(spark, folder).create_text("model.json", json.dumps({"features": self.features, "shares": self.shares}))
 
     @classmethod
@@ -114,7 +118,7 @@ class GradientBoosting(_TreeEnsemble):
 
     @classmethod
     def fit(cls, data: TrainingSet) -> "GradientBoosting":
-        """Boosting stops early once a tree removes less than 1% of the squared error on a random tenth of the train rows."""
+        """Stops early once a tree removes less than 1% of the squared error on a random tenth of the train rows."""
         drawn = f"pmod(xxhash64({SEED}, {', '.join(KEY)}), 1000) < {round(1000 * VALIDATION_SHARE)} AS _validation"
         vectors = _train_vectors(data).selectExpr("*", drawn)
         booster = GBTRegressor(

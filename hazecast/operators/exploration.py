@@ -39,9 +39,8 @@ def coverage(features: DataFrame, cities: DataFrame) -> DataFrame:
         max_score="max(aqi_score)",
         weather_complete=f"count({', '.join(WEATHER)}) = count(*)",
     )
-    return with_zone(overview, cities).selectExpr(
-        "city_id", "row_count", "first_time", "last_time", "event_timezone", "mean_score", "max_score", "weather_complete"
-    )
+    extent = ("row_count", "first_time", "last_time", "event_timezone")
+    return with_zone(overview, cities).selectExpr("city_id", *extent, "mean_score", "max_score", "weather_complete")
 
 
 def score_distribution(features: DataFrame, crowded: CitySet | None = None) -> DataFrame:

@@ -19,7 +19,9 @@ def _newest_response(items: DataFrame) -> DataFrame:
     return ranked.where("_age = 1").drop("_age")
 
 
-def forecast_inputs(pollution: DataFrame, weather: DataFrame, cities: DataFrame, horizon: int | None = None) -> DataFrame:
+def forecast_inputs(
+    pollution: DataFrame, weather: DataFrame, cities: DataFrame, horizon: int | None = None
+) -> DataFrame:
     """The first hours of each city's newest pollution forecast, scored, with forecast weather and the local calendar.
 
     A city gets its own ``forecast_hours`` unless ``horizon`` is given. Either is clamped to 1..72.

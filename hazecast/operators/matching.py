@@ -11,16 +11,22 @@ from hazecast.schemas import KEY, WEATHER
 TOLERANCE_SECONDS = 90 * MINUTE
 BUCKET_SECONDS = 2 * TOLERANCE_SECONDS
 
+# The bucket in which a reading looks for weather, and the two that hold every reading within reach of a weather row.
+_OWN_BUCKET = period_number("event_time", BUCKET_SECONDS)
+_REACHED_BUCKETS = f"""array({period_number("event_time", BUCKET_SECONDS, -TOLERANCE_SECONDS)},
+                             {period_number("event_time", BUCKET_SECONDS, TOLERANCE_SECONDS)})"""
 
-def own_bucket(time: str = "event_time") -> str:
-    """The time bucket in which a reading looks for weather."""
-    return period_number(time, BUCKET_SECONDS)
 
+def reached_buckets(rows: DataFrame) -> DataFrame:
+    """The time buckets, by city and starting time, in which ``rows`` can change a match. None spans two days."""
+    buckets = rows.selectExpr("city_id", f"explode({_REACHED_BUCKETS}) AS bucket")
+    return buckets.selectExpr("city_id", f"timestamp_seconds(bucket * {BUCKET_SECONDS}) AS event_time").distinct()
 
-def reachable_buckets(time: str = "event_time") -> str:
-    """The two buckets that hold every reading within the tolerance of a weather row."""
-    ends = (period_number(time, BUCKET_SECONDS, shift) for shift in (-TOLERANCE_SECONDS, TOLERANCE_SECONDS))
-    return f"array({', '.join(ends)})"
+
+def in_buckets(readings: DataFrame, buckets: DataFrame) -> DataFrame:
+    """The readings that lie in some ``reached_buckets``."""
+    placed, wanted = (rows.selectExpr("*", f"{_OWN_BUCKET} AS _bucket") for rows in (readings, buckets))
+    return placed.join(wanted, ["city_id", "_bucket"], "left_semi").selectExpr(*readings.columns)
 
 
 def with_nearest_weather(
@@ -35,12 +41,12 @@ def with_nearest_weather(
     pairs are formed, and a busy city is spread over as many tasks as it has buckets.
     """
     kept = [name for name in readings.columns if name not in columns]
-    seekers = readings.selectExpr(*kept, f"{own_bucket()} AS _bucket")
+    seekers = readings.selectExpr(*kept, f"{_OWN_BUCKET} AS _bucket")
     offers = weather.where("event_time IS NOT NULL").selectExpr(
         *KEY,
         f"{arrival} AS _arrival",
         f"struct(event_time AS _time, {', '.join(columns)}) AS _offer",
-        f"explode({reachable_buckets()}) AS _bucket",
+        f"explode({_REACHED_BUCKETS}) AS _bucket",
     )
     in_order = "IGNORE NULLS OVER (PARTITION BY city_id, _bucket ORDER BY event_time, _arrival NULLS LAST)"
     neighbours = union_all([seekers, offers]).selectExpr(
@@ -49,9 +55,8 @@ def with_nearest_weather(
     behind = "unix_micros(event_time) - unix_micros(_before._time)"
     ahead = "unix_micros(_after._time) - unix_micros(event_time)"
     reach = TOLERANCE_SECONDS * MICROS
-    matched = neighbours.where("_offer IS NULL").selectExpr(
-        *kept, f"CASE WHEN {behind} <= least({ahead}, {reach}) THEN _before WHEN {ahead} <= {reach} THEN _after END AS _match"
-    )
+    nearest = f"CASE WHEN {behind} <= least({ahead}, {reach}) THEN _before WHEN {ahead} <= {reach} THEN _after END"
+    matched = neighbours.where("_offer IS NULL").selectExpr(*kept, f"{nearest} AS _match")
     return matched.selectExpr(*kept, *(f"_match.{name} AS {name}" for name in columns))
 
 

@@ -44,7 +44,9 @@ def daily_summary(run: DataFrame, cities: DataFrame) -> DataFrame:
 def alert_summary(run: DataFrame) -> DataFrame:
     """For each city of a run: its number of alert hours, the worst level and the first alert times."""
     totals = summarize(run, ["city_id"], alert_hours=f"count_if({scale.is_alert(_SCORE)})", worst=f"max({_SCORE})")
-    earliest = first_rows(run.where(scale.is_alert(_SCORE)).selectExpr(*KEY), ["city_id"], "event_time", ALERT_TIMES_SHOWN)
+    earliest = first_rows(
+        run.where(scale.is_alert(_SCORE)).selectExpr(*KEY), ["city_id"], "event_time", ALERT_TIMES_SHOWN
+    )
     times = summarize(earliest, ["city_id"], times="sort_array(collect_list(event_time))")
     return totals.join(times, "city_id", "left").selectExpr(
         "city_id",
@@ -56,7 +58,7 @@ def alert_summary(run: DataFrame) -> DataFrame:
 
 
 def headline(run: DataFrame, features: DataFrame) -> DataFrame:
-    """Each forecast city's current score, next hour and worst hour. The next hour fills in for a missing observation."""
+    """Each forecast city's current score, next hour and worst hour. The next hour stands in for no observation."""
     forecast = summarize(
         _usable(run),
         ["city_id"],
@@ -65,13 +67,14 @@ def headline(run: DataFrame, features: DataFrame) -> DataFrame:
         worst_forecast_score=f"max({_SCORE})",
     )
     observed = keep_last(features.selectExpr(*KEY, *SCORE_COLUMNS), ["city_id"], ["event_time"])
+    pollutant = "coalesce(nullif(primary_pollutant, ''), nullif(next_hour_pollutant, ''), 'unknown')"
     return forecast.join(observed, "city_id", "left").selectExpr(
         "city_id",
         "aqi_score AS current_score",
         "next_hour_score",
         "worst_forecast_score",
         f"coalesce(nullif(aqi_category, ''), {scale.category('next_hour_score')}) AS aqi_category",
-        "upper(coalesce(nullif(primary_pollutant, ''), nullif(next_hour_pollutant, ''), 'unknown')) AS primary_pollutant",
+        f"upper({pollutant}) AS primary_pollutant",
         f"{scale.color('coalesce(aqi_score, next_hour_score)')} AS color",
     )
 
@@ -123,9 +126,9 @@ def newest_alerts(alerts: DataFrame, cities: DataFrame, limit: int = DEFAULT_ALE
     """The newest alerts of all cities together, with the city's name. ``limit`` is clamped to 1..500."""
     newest = alerts.orderBy(F.desc("event_time"), F.desc("alert_id")).limit(clamp_limit(limit))
     numbered = newest.selectExpr("row_number() OVER (ORDER BY event_time DESC, alert_id DESC) AS alert_no", "*")
-    return numbered.join(cities.selectExpr("city_id", "city"), "city_id", "left").selectExpr(
-        "alert_no", "alert_id", "city_id", "city", "event_time", "created_at", _SCORE, "alert_level", "primary_pollutant"
-    )
+    named = numbered.join(cities.selectExpr("city_id", "city"), "city_id", "left")
+    details = ("event_time", "created_at", _SCORE, "alert_level", "primary_pollutant")
+    return named.selectExpr("alert_no", "alert_id", "city_id", "city", *details)
 
 
 def _alert_list(numbered: DataFrame, source: str, level: str) -> DataFrame:

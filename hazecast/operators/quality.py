@@ -46,7 +46,9 @@ def _observed_hours(rows: DataFrame) -> DataFrame:
 
 def hourly_continuity(readings: DataFrame) -> DataFrame:
     """The hours that each city should have between its first and last reading, has, and lacks."""
-    spans = summarize(_observed_hours(readings), ["city_id"], earliest="min(hour_no)", latest="max(hour_no)", seen="count(*)")
+    spans = summarize(
+        _observed_hours(readings), ["city_id"], earliest="min(hour_no)", latest="max(hour_no)", seen="count(*)"
+    )
     return spans.selectExpr(
         "city_id",
         f"{clock.hour_start('earliest')} AS first_hour",
@@ -69,7 +71,9 @@ def hour_gaps(features: DataFrame, cities: DataFrame, window: HourWindow) -> Dat
     observed = _observed_hours(inside).join(cities, "city_id", "left_semi")
     # The hours just outside the window count as observed, which closes the gaps at both ends.
     fenced = observed.unionByName(cities.selectExpr("city_id", f"{last + 1}L AS hour_no"))
-    steps = fenced.selectExpr("*", f"lag(hour_no, 1, {first - 1}L) OVER (PARTITION BY city_id ORDER BY hour_no) AS previous")
+    steps = fenced.selectExpr(
+        "*", f"lag(hour_no, 1, {first - 1}L) OVER (PARTITION BY city_id ORDER BY hour_no) AS previous"
+    )
     return steps.where("hour_no - previous > 1").selectExpr(
         "city_id",
         f"{clock.hour_start('previous + 1')} AS gap_start",
@@ -79,7 +83,7 @@ def hour_gaps(features: DataFrame, cities: DataFrame, window: HourWindow) -> Dat
 
 
 def backfill_summary(hourly_rows: DataFrame, requested: DataFrame, window: HourWindow) -> DataFrame:
-    """What a backfill delivers for each city in ``requested``: hours, and whether there is enough weather to train on."""
+    """What a backfill delivers for each ``requested`` city: hours, and whether its weather is worth training on."""
     delivered = summarize(hourly_rows, ["city_id"], hours="count(*)", coverage=f"count_if({HAS_WEATHER}) / count(*)")
     return requested.select("city_id").distinct().join(delivered, "city_id", "left").selectExpr(
         "city_id",
@@ -107,7 +111,9 @@ def freshness(features: DataFrame, cities: DataFrame, as_of: datetime) -> DataFr
     """Whether each listed city's newest row is 'fresh' or 'stale' at ``as_of``; 'unknown' if it has none."""
     newest = summarize(features, ["city_id"], latest_event_time="max(event_time)")
     dated = with_local_text(city_zones(cities).join(newest, "city_id", "left"), "latest_event_time")
-    aged = dated.drop("event_timezone").selectExpr("*", f"{clock.age_minutes('latest_event_time', as_of)} AS age_minutes")
+    aged = dated.drop("event_timezone").selectExpr(
+        "*", f"{clock.age_minutes('latest_event_time', as_of)} AS age_minutes"
+    )
     return aged.selectExpr(
         "*",
         f"""CASE WHEN age_minutes IS NULL THEN 'unknown' WHEN age_minutes <= {FRESH_MINUTES} THEN 'fresh' ELSE 'stale'
@@ -137,10 +143,14 @@ def unscored_values(readings: DataFrame) -> DataFrame:
     """For each city and scored pollutant, how many readings are scored, and why the others are not."""
     pollutants = scale.SCORED_POLLUTANTS
     amounts = with_columns(readings, {name: scale.concentration(name) for name in pollutants})
-    outcomes = amounts.selectExpr("reading_id", "city_id", *(f"{_scoring_outcome(name)} AS {name}" for name in pollutants))
+    outcomes = amounts.selectExpr(
+        "reading_id", "city_id", *(f"{_scoring_outcome(name)} AS {name}" for name in pollutants)
+    )
     # A city's readings fall into few combinations of outcomes, so those are counted before they are taken apart.
     combinations = summarize(outcomes.distinct(), ["city_id", *pollutants], readings="count(*)")
-    counts = {f"{outcome}_values": f"sum(if(outcome = {place}, readings, 0))" for place, outcome in enumerate(_OUTCOMES)}
+    counts = {
+        f"{outcome}_values": f"sum(if(outcome = {place}, readings, 0))" for place, outcome in enumerate(_OUTCOMES)
+    }
     by_pollutant = stack_by_name(combinations, ["city_id", "readings"], "pollutant", pollutants, outcome="{0}")
     return summarize(by_pollutant, ["city_id", "pollutant"], **counts)
 

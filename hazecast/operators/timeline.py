@@ -71,4 +71,6 @@ def _slice_plan(by_minute: DataFrame, lookback: int) -> DataFrame:
     own = f"array((rows_through - minute_rows) DIV {size})"
     borrowers = f"sequence(rows_through DIV {size}, (rows_through + {lookback - 1}) DIV {size})"
     slices = f"array_union({own}, {borrowers})" if lookback else own
-    return minutes.selectExpr("city_id", "_minute", "rows_through - minute_rows AS _rows_before", f"{slices} AS _slices")
+    return minutes.selectExpr(
+        "city_id", "_minute", "rows_through - minute_rows AS _rows_before", f"{slices} AS _slices"
+    )

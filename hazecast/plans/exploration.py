@@ -13,48 +13,78 @@ def dataset_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_distribution(spark: SparkSession, folder: str) -> DataFrame:
-    """Count, mean, spread and exact percentiles of each city's scores."""
+    """Count, mean, spread and exact percentiles of each city's scores.
+
+    Percentiles are interpolated between neighbouring scores. A city without scores keeps its row, with a count of 0.
+    """
     return exploration.score_distribution(Inputs(spark, folder)["stored_features"])
 
 
 def category_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each city's rows by stored category."""
+    """Each city's rows by stored category.
+
+    Categories are compared exactly as stored, null included, so stray spellings show up. The most frequent has rank 1.
+    """
     return exploration.category_counts(Inputs(spark, folder)["stored_features"])
 
 
 def primary_pollutant_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten most frequent primary pollutants of each city."""
+    """The ten most frequent primary pollutants of each city.
+
+    Names are compared exactly as stored, and ties are ranked by name.
+    """
     return exploration.primary_pollutant_counts(Inputs(spark, folder)["stored_features"])
 
 
 def pollutant_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Each pollutant's concentrations, summarised by city."""
+    """Each pollutant's concentrations, summarised by city.
+
+    Count, mean, sample deviation, range and exact median. Sentinels such as -9999 are not removed, as finding them is
+    the point.
+    """
     return exploration.pollutant_summary(Inputs(spark, folder)["stored_features"])
 
 
 def weather_missingness(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each weather column is missing in each city."""
+    """How much of each weather column is missing in each city.
+
+    Seven rows per city, ranked from the most missing column. Each repeats the share of the city's rows that have any
+    weather.
+    """
     return exploration.weather_missingness(Inputs(spark, folder)["stored_features"])
 
 
 def hour_of_day_pattern(spark: SparkSession, folder: str) -> DataFrame:
-    """Each city's scores by local hour of the day."""
+    """Each city's scores by local hour of the day.
+
+    Count, mean and range for each hour that has rows, which shows rush hours and night-time inversions.
+    """
     inputs = Inputs(spark, folder)
     return exploration.hour_pattern(inputs["stored_features"], inputs["cities"])
 
 
 def weekday_pattern(spark: SparkSession, folder: str) -> DataFrame:
-    """Each city's scores by local day of the week."""
+    """Each city's scores by local day of the week.
+
+    Count, mean and range for each weekday that has rows, from Monday 0.
+    """
     inputs = Inputs(spark, folder)
     return exploration.weekday_pattern(inputs["stored_features"], inputs["cities"])
 
 
 def score_correlations(spark: SparkSession, folder: str) -> DataFrame:
-    """The twelve columns most strongly correlated with the score in each city."""
+    """The twelve columns most strongly correlated with the score in each city.
+
+    Pearson's coefficient of measurements, local hour, weekday and fresh lags, ranked by size. Constant columns and
+    measurements that are mostly missing are left out.
+    """
     inputs = Inputs(spark, folder)
     return exploration.score_correlations(inputs["stored_features"], inputs["cities"])
 
 
 def worst_hours(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten highest-scoring rows of each city."""
+    """The ten highest-scoring rows of each city.
+
+    The earlier row wins a tie. Particle concentrations are shown too, as they are the usual cause.
+    """
     return exploration.worst_hours(Inputs(spark, folder)["stored_features"])

@@ -15,57 +15,96 @@ from hazecast.sources.inputs import Inputs
 
 
 def pollutant_subscores(spark: SparkSession, folder: str) -> DataFrame:
-    """The unrounded scores of the six scored pollutants of every reading."""
+    """The unrounded scores of the six scored pollutants of every reading.
+
+    Gases are converted to ppm or ppb, and each concentration is interpolated in its band. One that is missing or in no
+    band has no score. A reading that was delivered twice has one row.
+    """
     readings = Inputs(spark, folder)["air_readings"].selectExpr("reading_id", *SCORED_POLLUTANTS)
     return with_subscores(readings).selectExpr("reading_id", *SUBSCORES).distinct()
 
 
 def reading_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """The overall score, category and primary pollutant of every reading."""
+    """The overall score, category and primary pollutant of every reading.
+
+    The worst pollutant sets the score. If none can be scored, the source's own coarse level stands in and the pollutant
+    is 'unknown', so every reading has a score.
+    """
     return with_scores(Inputs(spark, folder)["air_readings"]).selectExpr("reading_id", *KEY, *SCORE_COLUMNS).distinct()
 
 
 def prediction_labels(spark: SparkSession, folder: str) -> DataFrame:
-    """Every logged prediction, clamped, with its level, category, color and alert wording."""
+    """Every logged prediction, clamped, with its level, category, color and alert wording.
+
+    Predictions are not rounded first. A missing one has no level and raises no alert.
+    """
     log = Inputs(spark, folder)["prediction_log"]
     return with_prediction_labels(log.selectExpr("prediction_id", *KEY, "predicted_aqi_score"))
 
 
 def local_calendar_features(spark: SparkSession, folder: str) -> DataFrame:
-    """The calendar features and display time of every feature row in its city's own zone."""
+    """The calendar features and display time of every feature row in its city's own zone.
+
+    Traffic and heating follow the local clock, daylight saving included. A city that is unlisted or whose zone is not
+    exactly an IANA name is placed in UTC.
+    """
     inputs = Inputs(spark, folder)
     dated = with_calendar(inputs["stored_features"].selectExpr(*KEY), inputs["cities"])
     return with_local_text(dated.selectExpr("*", f"{weekday_name('weekday')} AS weekday_name"))
 
 
 def hourly_readings_clean(spark: SparkSession, folder: str) -> DataFrame:
-    """The last reading of each city and hour, and how many readings that hour had."""
+    """The last reading of each city and hour, and how many readings that hour had.
+
+    Some cities are polled many times an hour, and corrections repeat a time. ``event_time`` becomes the start of the
+    UTC hour and ``measured_at`` keeps the reading's own time; the highest id wins a tie.
+    """
     return clean_hourly_readings(Inputs(spark, folder)["air_readings"])
 
 
 def nearest_weather_match(spark: SparkSession, folder: str) -> DataFrame:
-    """Every reading with its city's nearest weather within 90 minutes."""
+    """Every reading with its city's nearest weather within 90 minutes.
+
+    The two feeds keep different clocks, so weather may lie before or after the reading; the earlier wins at equal
+    distance. Readings without a match or a time stay, with null weather.
+    """
     inputs = Inputs(spark, folder)
     return match_feeds(inputs["air_readings"], inputs["weather_readings"])
 
 
 def lag_rolling_features(spark: SparkSession, folder: str) -> DataFrame:
-    """The previous score, rolling means and change of every feature row, counted in rows."""
+    """The previous score, rolling means and change of every feature row, counted in rows.
+
+    The means cover the 3 and 24 rows before the current one, skipping missing scores. Where there is no history, the
+    row's own score stands in. Stored lag columns are ignored, as they may be placeholders.
+    """
     return with_lags(Inputs(spark, folder)["stored_features"].selectExpr(*KEY, "aqi_score"))
 
 
 def clock_lag_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Lag features counted in true hours, for series with gaps or frequent polling."""
+    """Lag features counted in true hours, for series with gaps or frequent polling.
+
+    Each window reaches from 1, 3 or 24 hours before a row up to it, and ``scores_in_24h`` tells how much the longest
+    one holds. On an unbroken hourly series these are the values of ``lag_rolling_features``.
+    """
     return clock_lags(Inputs(spark, folder)["stored_features"])
 
 
 def feature_frame_build(spark: SparkSession, folder: str) -> DataFrame:
-    """The full table of 25 features, built from the raw pollution and weather feeds."""
+    """The full table of 25 features, built from the raw pollution and weather feeds.
+
+    One row per city and exact reading time, where the last correction wins: scored, with its nearest weather, local
+    calendar and lags. Nothing is imputed; that is left to training.
+    """
     inputs = Inputs(spark, folder)
     return features_from_feeds(inputs["air_readings"], inputs["weather_readings"], inputs["cities"])
 
 
 def recent_history_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """The lag values from which each city's next forecast starts."""
+    """The lag values from which each city's next forecast starts.
+
+    They describe the last 24 scores among the city's 48 latest rows. A city without any starts from a neutral 100, and
+    has ``scores_used`` 0.
+    """
     inputs = Inputs(spark, folder)
     return next_hour_lags(inputs["stored_features"], inputs["cities"])

@@ -16,22 +16,38 @@ from hazecast.sources.inputs import Inputs
 
 
 def pollution_payload_flatten(spark: SparkSession, folder: str) -> DataFrame:
-    """One typed row per timed item of every pollution response."""
+    """One typed row per timed item of every pollution response.
+
+    ``item_no`` is the item's place in its body. Broken bodies and items without epoch seconds give no row, and a value
+    that is no number becomes null without harming its neighbours. Repeated times stay, since only a later step can tell
+    which response to trust.
+    """
     return payloads.pollution_rows(payloads.parse_pollution(Inputs(spark, folder).responses("pollution")))
 
 
 def current_weather_flatten(spark: SparkSession, folder: str) -> DataFrame:
-    """One typed row per usable current-weather response."""
+    """One typed row per usable current-weather response.
+
+    A body without a usable time is dated by its fetch and marked ``time_assumed``, as current weather is still worth
+    matching.
+    """
     return payloads.current_weather_rows(payloads.parse_current_weather(Inputs(spark, folder).responses("weather")))
 
 
 def forecast_weather_flatten(spark: SparkSession, folder: str) -> DataFrame:
-    """One typed row per timed item of every weather forecast response."""
+    """One typed row per timed item of every weather forecast response.
+
+    These rows give forecasts their future weather. Faults are treated as in ``pollution_payload_flatten``.
+    """
     return payloads.forecast_weather_rows(payloads.parse_forecast_weather(Inputs(spark, folder).responses("weather")))
 
 
 def payload_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Put every faulty response into quarantine, and list each of its faults."""
+    """Put every faulty response into quarantine, and list each of its faults.
+
+    Ingestion skips bad input silently, so this is where to see what was lost. ``item_no`` 0 stands for a whole body
+    ('empty_body', 'not_json_object' or 'no_items'), any other for an item with a 'bad_time'.
+    """
     inputs, warehouse = Inputs(spark, folder), Warehouse(spark, scratch_folder(spark, "quarantine"))
     set_aside(
         warehouse,
@@ -44,12 +60,20 @@ def payload_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_csv_load(spark: SparkSession, folder: str) -> DataFrame:
-    """The cities' CSV feature copies as a typed table with one row per city and time."""
+    """The cities' CSV feature copies as a typed table with one row per city and time.
+
+    The files are appended to, so the last line of a time wins. Headers and malformed lines are skipped, and words in
+    place of numbers become null.
+    """
     return load_feature_csv(Inputs(spark, folder)["feature_csv_lines"])
 
 
 def feature_read_with_fallback(spark: SparkSession, folder: str) -> DataFrame:
-    """Each city's last 24 feature rows, from the store or else from its CSV copy."""
+    """Each city's last 24 feature rows, from the store or else from its CSV copy.
+
+    This keeps a city visible while the store lacks it. Sources never mix within a city: ``data_source`` names the one
+    used, and ``row_no`` counts from its earliest row.
+    """
     return recent_features(Inputs(spark, folder)["stored_features"], feature_csv_load(spark, folder))
 
 
@@ -59,5 +83,8 @@ def newest_feature_rows(spark: SparkSession, folder: str, limit: int = 200) -> D
 
 
 def weather_window_hourly(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """The cached weather of the last 60 days, one row per city and hour."""
+    """The cached weather of the last 60 days, one row per city and hour.
+
+    The hour's latest observation stands for it, as a whole row. This is the weather that a backfill attaches.
+    """
     return hourly_weather(Inputs(spark, folder)["weather_readings"], HourWindow.ending(as_of))

@@ -1,4 +1,7 @@
-"""Queries that prepare training data, and fit, test and explain models."""
+"""Queries that prepare training data, and fit, test and explain models.
+
+Those that fit a model give no rows if fewer than 24 rows have a score.
+"""
 
 from collections.abc import Callable
 from functools import wraps
@@ -26,7 +29,8 @@ from hazecast.sources.inputs import Inputs
 Query = Callable[[SparkSession, str], DataFrame]
 
 _HOLDOUT_SCHEMA = f"city_id bigint, event_time timestamp, {LABEL} double, {PREDICTION} double"
-_WEIGHT_SCHEMA = "feature string, train_mean double, train_std double, weight double, importance double, intercept double"
+_WEIGHT_SCHEMA = """
+    feature string, train_mean double, train_std double, weight double, importance double, intercept double"""
 _IMPORTANCE_SCHEMA = "feature string, importance double, importance_rank int"
 
 
@@ -66,25 +70,40 @@ def _explained(model_class: type[Regressor], spark: SparkSession, folder: str) -
 
 
 def training_frame(spark: SparkSession, folder: str) -> DataFrame:
-    """The labelled rows with all 25 features, gaps filled with medians."""
+    """The labelled rows with all 25 features, gaps filled with medians.
+
+    Calendar and lags are rebuilt over all rows first, so a row without a score still takes up its place in the windows.
+    Medians are exact and taken over all cities.
+    """
     inputs = Inputs(spark, folder)
     return dataset.training_frame(inputs["stored_features"], inputs["cities"])
 
 
 def temporal_holdout_split(spark: SparkSession, folder: str) -> DataFrame:
-    """The labelled rows, divided by time into the first 80% for training and the rest for testing."""
+    """The labelled rows, divided by time into the first 80% for training and the rest for testing.
+
+    A random split would let a model peek at the hours around each test row. The counts are exact: rows that share the
+    boundary time are divided by city.
+    """
     labelled = Inputs(spark, folder)["stored_features"].where(IS_LABELLED)
     return labelled.selectExpr(*KEY, LABEL, f"if({Holdout.of(labelled).is_train}, 'train', 'test') AS split")
 
 
 def baseline_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    """The holdout metrics of three naive forecasts, as the yardstick for fitted models."""
+    """The holdout metrics of three naive forecasts, as the yardstick for fitted models.
+
+    They predict the previous score, the mean of the last 24 rows, and the mean train score.
+    """
     return dataset.baseline_metrics(Inputs(spark, folder)["stored_features"])
 
 
 @empty_if_too_few_rows(_WEIGHT_SCHEMA)
 def ridge_fit(spark: SparkSession, folder: str) -> DataFrame:
-    """The scaling and weight of each feature in one ridge regression for all cities."""
+    """The scaling and weight of each feature in one ridge regression for all cities.
+
+    Weights apply to standardised features, so their sizes compare, and are rounded to 4 decimals. The last score and
+    the change dominate, since together they give the label away.
+    """
     model = Ridge.fit(training_set(spark, folder))
     weights = {name: round(weight, 4) + 0.0 for name, weight in model.weights.items()}
     rows = [
@@ -95,43 +114,65 @@ def ridge_fit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ridge_per_city(spark: SparkSession, folder: str) -> DataFrame:
-    """Fit a ridge model for every city, write them to a model table, and report their holdout metrics."""
+    """Fit a ridge model for every city, write them to a model table, and report their holdout metrics.
+
+    Each city has its own feature selection, medians and holdout, as if it were alone. Cities with fewer than 24 scores
+    are left out.
+    """
     inputs = Inputs(spark, folder)
     table = KeyedTable(spark, scratch_folder(spark, "city-ridges"), keys=["city_id"], day_of=None)
     table.upsert(fit_city_ridges(CityTrainingSets.prepare(inputs["stored_features"], inputs["cities"])))
-    return table.read().selectExpr(
-        "city_id", "training_rows", "test_rows", "size(feature_columns) AS feature_count", "round(rmse, 6) AS rmse",
-        "round(mae, 6) AS mae", "round(r2, 6) AS r2",
-    )
+    sizes = ("training_rows", "test_rows", "size(feature_columns) AS feature_count")
+    metrics = (f"round({name}, 6) AS {name}" for name in ("rmse", "mae", "r2"))
+    return table.read().selectExpr("city_id", *sizes, *metrics)
 
 
 @empty_if_too_few_rows(_HOLDOUT_SCHEMA)
 def leak_free_ridge_holdout(spark: SparkSession, folder: str) -> DataFrame:
-    """Ridge's holdout predictions when no feature holds the row's own score."""
+    """Ridge's holdout predictions when no feature holds the row's own score.
+
+    Lags are those that a forecast would have seen, and medians come from the train rows alone. This is the error to
+    expect for the next hour.
+    """
     return _holdout_predictions(Ridge, training_set(spark, folder, leak_free=True))
 
 
 @empty_if_too_few_rows(_HOLDOUT_SCHEMA)
 def random_forest_holdout(spark: SparkSession, folder: str) -> DataFrame:
-    """The random forest's holdout predictions."""
+    """The random forest's holdout predictions.
+
+    One row per holdout row, with its label and the unclamped mean of 250 trees that were fitted on the train rows of
+    all cities.
+    """
     return _holdout_predictions(RandomForest, training_set(spark, folder))
 
 
 @empty_if_too_few_rows(_HOLDOUT_SCHEMA)
 def gradient_boosting_holdout(spark: SparkSession, folder: str) -> DataFrame:
-    """The gradient-boosted trees' holdout predictions."""
+    """The gradient-boosted trees' holdout predictions.
+
+    One row per holdout row, with its label and the unclamped prediction of up to 250 rounds on the train rows of all
+    cities.
+    """
     return _holdout_predictions(GradientBoosting, training_set(spark, folder))
 
 
 @empty_if_too_few_rows(_HOLDOUT_SCHEMA)
 def dense_network_holdout(spark: SparkSession, folder: str) -> DataFrame:
-    """The dense network's holdout predictions."""
+    """The dense network's holdout predictions.
+
+    One row per holdout row, with its label and the unclamped prediction after 25 passes. The network needs 96 train
+    rows.
+    """
     return _holdout_predictions(DenseNetwork, training_set(spark, folder))
 
 
 @empty_if_too_few_rows(_IMPORTANCE_SCHEMA)
 def forest_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
-    """The features, ranked by their share of the error that the forest's splits remove."""
+    """The features, ranked by their share of the error that the forest's splits remove.
+
+    The shares add up to 1. They come free with the fit, and stand in when Shapley values can't be had.
+    """
     shares = RandomForest.fit(training_set(spark, folder)).importances()
     ranked = sorted(shares.items(), key=lambda share: -share[1])
     return few_rows(spark, [(*share, rank) for rank, share in enumerate(ranked, start=1)], _IMPORTANCE_SCHEMA)
@@ -139,7 +180,11 @@ def forest_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 
 @empty_if_too_few_rows(ATTRIBUTION_SCHEMA)
 def forest_shapley_attribution(spark: SparkSession, folder: str) -> DataFrame:
-    """The Shapley values of the forest's latest holdout predictions; a summary of them is written as JSON."""
+    """The Shapley values of the forest's latest holdout predictions; a summary of them is written as JSON.
+
+    One row per feature of each of the last 100 holdout rows. A row's attributions add up to its prediction minus
+    ``base_value``, the mean prediction of the last 50.
+    """
     return _explained(RandomForest, spark, folder)
 
 

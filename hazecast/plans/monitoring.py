@@ -16,65 +16,110 @@ KEYED_BY_CITY_AND_TIME = ("air_readings", "weather_readings", "stored_features",
 
 
 def city_readiness_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each city has valid settings and a model that can be served."""
+    """Whether each city has valid settings and a model that can be served.
+
+    Run it before a forecast to see which cities will be left out, and why: ``model_status`` is the verdict on the entry
+    that the city would serve.
+    """
     inputs = Inputs(spark, folder)
     return readiness(inputs["model_versions"], inputs["cities"])
 
 
 def primary_key_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Null and repeated keys in the feeds and tables, by city."""
+    """Null and repeated keys in the feeds and tables, by city.
+
+    The key is city and time. Feeds are expected to break it and keyed tables never; ``surplus_rows`` is what an upsert
+    would fold away.
+    """
     inputs = Inputs(spark, folder)
     return quality.key_audit({name: inputs[name] for name in KEYED_BY_CITY_AND_TIME})
 
 
 def backfill_run_summary(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """What a 60-day backfill would deliver for each city: rows, missing hours and weather coverage."""
+    """What a 60-day backfill would deliver for each city: rows, missing hours and weather coverage.
+
+    One row per city with a history response, usable or not. ``weather_strategy`` warns where under half of the rows
+    have weather, which training will then leave out.
+    """
     return backfill.preview(spark, folder, as_of)
 
 
 def repair_run_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """How many rows the score repair would correct in each city."""
+    """How many rows the score repair would correct in each city.
+
+    A dry run of ``runs.score_repair_job``, to judge a change of the scoring rules before anything is written.
+    """
     return repair_counts(rescored(Inputs(spark, folder)["stored_features"]), ["city_id"])
 
 
 def hourly_continuity_report(spark: SparkSession, folder: str) -> DataFrame:
-    """How many hours each city's feed should have, has and lacks."""
+    """How many hours each city's feed should have, has and lacks.
+
+    A city is expected to report in every UTC hour between its first and last reading. Lags count rows, so missing hours
+    quietly stretch them.
+    """
     return quality.hourly_continuity(Inputs(spark, folder)["air_readings"])
 
 
 def missing_hour_gaps(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """The runs of hours that each city lacks in the last 60 days, so that they can be fetched again."""
+    """The runs of hours that each city lacks in the last 60 days, so that they can be fetched again.
+
+    One row per listed city and unbroken run, with its first and last missing hour. A city without rows has a single
+    gap.
+    """
     inputs = Inputs(spark, folder)
     return quality.hour_gaps(inputs["stored_features"], inputs["cities"], HourWindow.ending(as_of))
 
 
 def weather_feature_selection(spark: SparkSession, folder: str) -> DataFrame:
-    """Which weather columns are too sparse to train on."""
+    """Which weather columns are too sparse to train on.
+
+    One row per column, over all cities. A column that is missing in more than half of the rows would be mostly its
+    median, and is excluded.
+    """
     return quality.weather_selection(Inputs(spark, folder)["stored_features"])
 
 
 def feature_freshness(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """Whether each city's newest feature row is fresh, stale or absent."""
+    """Whether each city's newest feature row is fresh, stale or absent.
+
+    A row is 'fresh' for three hours, which allows for two missed hourly runs. A listed city without rows is 'unknown'.
+    """
     inputs = Inputs(spark, folder)
     return quality.freshness(inputs["stored_features"], inputs["cities"], as_of)
 
 
 def unscored_value_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """The pollutant values that scoring leaves out, counted by city and reason."""
+    """The pollutant values that scoring leaves out, counted by city and reason.
+
+    Every value of every distinct reading is scored, missing, negative, in a gap between two bands, or over the last
+    band. The last kind matters most: the worst air then doesn't count at all.
+    """
     return quality.unscored_values(Inputs(spark, folder)["air_readings"])
 
 
 def latest_observation(spark: SparkSession, folder: str) -> DataFrame:
-    """Each city's current conditions: its newest feature row."""
+    """Each city's current conditions: its newest feature row.
+
+    One row per listed city. Values are never filled in from older rows.
+    """
     inputs = Inputs(spark, folder)
     return quality.current_conditions(inputs["stored_features"], inputs["cities"])
 
 
 def approx_pollutant_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Approximate daily percentiles of each pollutant over the whole feed."""
+    """Approximate daily percentiles of each pollutant over the whole feed.
+
+    One row per UTC day and pollutant, from sketches that tasks merge, so a shift in the source shows without sorting
+    the feed.
+    """
     return quality.daily_pollutant_quantiles(Inputs(spark, folder)["air_readings"])
 
 
 def approx_fleet_continuity(spark: SparkSession, folder: str) -> DataFrame:
-    """Daily estimates of how many cities and city-hours the feed covers."""
+    """Daily estimates of how many cities and city-hours the feed covers.
+
+    One row per UTC day, from distinct-count sketches. A cheap first look at an outage, which
+    ``hourly_continuity_report`` then pins down.
+    """
     return quality.daily_coverage(Inputs(spark, folder)["air_readings"])

@@ -28,23 +28,39 @@ from hazecast.sources.inputs import Inputs
 
 
 def hourly_feature_job(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """The feature rows that the hourly ingest writes."""
+    """The feature rows that the hourly ingest writes.
+
+    Current responses are parsed, scored and matched with weather, then upserted into the raw, feature and latest-record
+    tables. Lag columns are placeholders. See ``jobs.hourly``.
+    """
     return hourly.run(spark, folder, scratch_folder(spark, "hourly"), as_of).written
 
 
 def history_backfill_job(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """The feature rows that a 60-day backfill writes."""
+    """The feature rows that a 60-day backfill writes.
+
+    History responses become one row per city and hour, with cached weather and true lags, so that a new city can be
+    trained at once. See ``jobs.backfill``.
+    """
     return backfill.run(spark, folder, scratch_folder(spark, "backfill"), as_of).written
 
 
 def model_training_job(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """The daily training's comparison of baselines and candidates; the winner is explained and registered."""
+    """The daily training's comparison of baselines and candidates; the winner is explained and registered.
+
+    One row for each of three baselines, ridge, the forest and the boosted trees, measured on the holdout of all cities.
+    Fails with fewer than 24 scored rows. See ``jobs.training``.
+    """
     inputs, models = Inputs(spark, folder), scratch_folder(spark, "models")
     return training.run(spark, inputs.path("stored_features"), inputs.path("cities"), models, as_of).comparison
 
 
 def city_model_training_job(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """Every city's own comparison of baselines and candidates, with the version that its winner is registered as."""
+    """Every city's own comparison of baselines and candidates, with the version that its winner is registered as.
+
+    Six rows for each city with at least 24 scores. Climate and sources differ, so a city's own model may beat the
+    fleet's. See ``jobs.city_training``.
+    """
     entries = city_training.run(spark, folder, scratch_folder(spark, "city-models"), as_of).entries
     return entries.selectExpr("*", "inline(candidate_metrics)").selectExpr(
         "city_id",
@@ -61,16 +77,46 @@ def city_model_training_job(spark: SparkSession, folder: str, as_of: datetime =
     )
 
 
+def city_model_forecast_job(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """A daily cycle: train and approve a ridge model for every city, then forecast with what each city now serves.
+
+    One row per city and horizon. ``is_new_model`` is false where a pin, or too little data to train on, keeps an older
+    version in service.
+    """
+    output = scratch_folder(spark, "city-forecast")
+    trained = city_training.run(spark, folder, output, as_of, candidates=["ridge"], approval="approved")
+    new_versions = trained.entries.selectExpr("city_id", f"{MODEL_VERSION} AS new_version")
+    return forecast.run(spark, folder, output, as_of).predictions.join(new_versions, "city_id", "left").selectExpr(
+        "city_id",
+        "forecast_horizon",
+        "event_time",
+        "model_version",
+        "model_version <=> new_version AS is_new_model",
+        "predicted_aqi_score",
+        "aqi_category",
+        "alert_level",
+    )
+
+
 def batch_forecast_job(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """The whole prediction table after a forecast run, whose own rows are marked ``is_new``."""
+    """The whole prediction table after a forecast run, whose own rows are marked ``is_new``.
+
+    Each city is forecast with its registered model. New rows replace those of the same hour, and also go to the
+    history, the alerts and a document per city. See ``jobs.forecast``.
+    """
     warehouse = Warehouse(spark, scratch_folder(spark, "forecast"))
-    new_keys = forecast.run(spark, folder, warehouse.folder, as_of).predictions.selectExpr(*KEY, "true AS is_new").distinct()
+    run = forecast.run(spark, folder, warehouse.folder, as_of)
+    new_keys = run.predictions.selectExpr(*KEY, "true AS is_new").distinct()
     marked = warehouse.predictions.read().join(new_keys, list(KEY), "left")
     return marked.selectExpr(*forecast.PREDICTION_ROW, "is_new IS NOT NULL AS is_new")
 
 
 def score_repair_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows that the repair rewrites in a copy of the stored features, with flags for what changed."""
+    """The rows that the repair rewrites in a copy of the stored features, with flags for what changed.
+
+    Scores, categories and lags are rebuilt under the current rules, and only rows that differ are written back.
+    Repairing again finds nothing. See ``jobs.repair``.
+    """
     inputs, copy = Inputs(spark, folder), scratch_folder(spark, "repair")
     KeyedTable(spark, copy).start_from(inputs["stored_features"])
     changed = repair.run(spark, copy, inputs.path("cities")).changed
@@ -78,30 +124,50 @@ def score_repair_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def exploratory_report_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Each city's coverage figures and the Markdown report written for it."""
+    """Each city's coverage figures and the Markdown report written for it.
+
+    A report shows the city's rows of the nine statistics in ``plans.exploration``, for a first look at its data. See
+    ``jobs.exploration``.
+    """
     inputs, output = Inputs(spark, folder), scratch_folder(spark, "exploration")
     return exploration.run(spark, inputs.path("stored_features"), inputs.path("cities"), output).reports
 
 
 def model_report_sync_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The most important features of each city's serving model, as written to its refreshed reports."""
+    """The most important features of each city's serving model, as written to its refreshed reports.
+
+    Up to 20 rows per city, ranked by mean absolute Shapley value on its latest holdout rows, so that reports follow the
+    data without retraining. See ``jobs.model_reports``.
+    """
     registry = Inputs(spark, folder).path("model_versions")
     return model_reports.run(spark, registry, folder, scratch_folder(spark, "model-sync")).importances
 
 
 def alert_feed_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Each city's alert list: stored alerts, else alerts among stored predictions, else those of a fresh forecast."""
+    """Each city's alert list: stored alerts, else alerts among stored predictions, else those of a fresh forecast.
+
+    Up to 20 rows per listed city, all from the one ``alert_source``. A city without alerts has a single row with
+    ``alert_no`` 0. See ``jobs.alert_feed``.
+    """
     return alert_feed.run(spark, folder)
 
 
 def model_info_job(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """Each city's model card: serving version, data freshness and leading features."""
+    """Each city's model card: serving version, data freshness and leading features.
+
+    One row per listed city with a valid model. Features are ranked as the registry has them, or else by their effect
+    over the city's last 200 rows.
+    """
     inputs = Inputs(spark, folder)
     return model_cards(inputs["model_versions"], inputs["cities"], inputs["stored_features"], as_of)
 
 
 def backfill_train_forecast_job(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """The first forecast after a cold start, which backfills, trains and registers from responses alone."""
+    """The first forecast after a cold start, which backfills, trains and registers from responses alone.
+
+    One row per city and horizon, all from the one winning model. A stopped run resumes at its unfinished stage. See
+    ``jobs.cold_start``.
+    """
     started = cold_start.run(spark, folder, scratch_folder(spark, "cold-start"), as_of)
     return started.predictions.selectExpr(
         "city_id",

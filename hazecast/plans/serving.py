@@ -15,7 +15,8 @@ from hazecast.settings import DEFAULT_ALERT_LIMIT
 from hazecast.sources.inputs import Inputs
 
 _STEP = ("city_id", "forecast_horizon", "event_time")
-_TREE_FORECAST_SCHEMA = f"city_id bigint, forecast_horizon int, event_time timestamp, {typed((*LAGS, PREDICTION), 'double')}"
+_TREE_FORECAST_SCHEMA = f"""
+    city_id bigint, forecast_horizon int, event_time timestamp, {typed((*LAGS, PREDICTION), "double")}"""
 
 
 def _models(inputs: Inputs) -> DataFrame:
@@ -23,34 +24,57 @@ def _models(inputs: Inputs) -> DataFrame:
 
 
 def serving_version_choice(spark: SparkSession, folder: str) -> DataFrame:
-    """The registry entry that each city serves: pinned, else newest approved, else newest."""
+    """The registry entry that each city serves: pinned, else newest approved, else newest.
+
+    One row per known city, with the rule that applied in ``choice``. A pin to an absent version gives 'none' rather
+    than a model that nobody asked for.
+    """
     inputs = Inputs(spark, folder)
     return registry.version_choice(inputs["model_versions"], inputs["cities"])
 
 
 def model_schema_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each registry entry's type, features and weights allow it to be served."""
+    """Whether each registry entry's type, features and weights allow it to be served.
+
+    ``verdict`` is 'ok' or the first fault found. It catches models that were trained on features which this release
+    doesn't build.
+    """
     return registry.schema_check(Inputs(spark, folder)["model_versions"])
 
 
 def candidate_selection(spark: SparkSession, folder: str) -> DataFrame:
-    """Each past training's best candidate, and whether it beat the naive baselines."""
+    """Each past training's best candidate, and whether it beat the naive baselines.
+
+    One row per registry entry, judged by holdout RMSE. The earlier candidate wins a tie.
+    """
     return registry.candidate_selection(Inputs(spark, folder)["model_versions"])
 
 
 def serving_model_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each city's serving model applied to all its stored feature rows."""
+    """Each city's serving model applied to all its stored feature rows.
+
+    Features are prepared as in serving, with 0 for missing values. Predictions are not clamped, so ``residual`` shows
+    how far a model has drifted.
+    """
     inputs = Inputs(spark, folder)
     return stored_row_scores(inputs["stored_features"], inputs["cities"], _models(inputs))
 
 
 def forecast_input_frame(spark: SparkSession, folder: str) -> DataFrame:
-    """The future rows of each city, from its newest forecast responses."""
+    """The future rows of each city, from its newest forecast responses.
+
+    The pollution service forecasts concentrations, which are scored and matched with forecast weather.
+    ``forecast_horizon`` counts them from 1, up to the city's own setting or 72.
+    """
     return read_forecast_inputs(Inputs(spark, folder))
 
 
 def recursive_forecast(spark: SparkSession, folder: str, horizon: int | None = None) -> DataFrame:
-    """Each city's serving model rolled forward up to 72 hours."""
+    """Each city's serving model rolled forward up to 72 hours.
+
+    Every clamped prediction joins the series from which the next hour's lags are taken; those lags are returned beside
+    it. Cities without a valid model are left out.
+    """
     inputs = Inputs(spark, folder)
     future = read_forecast_inputs(inputs, horizon).drop(*SCORE_COLUMNS)
     forecast = recursion.roll_linear_models(future, inputs["stored_features"], _models(inputs))
@@ -59,7 +83,11 @@ def recursive_forecast(spark: SparkSession, folder: str, horizon: int | None = N
 
 @empty_if_too_few_rows(_TREE_FORECAST_SCHEMA)
 def recursive_forecast_trees(spark: SparkSession, folder: str) -> DataFrame:
-    """One boosted-tree model, trained on all cities and rolled forward up to 72 hours in each."""
+    """One boosted-tree model, trained on all cities and rolled forward up to 72 hours in each.
+
+    The recursion is that of ``recursive_forecast``, but the registry plays no part, so every city with a forecast
+    response is covered.
+    """
     inputs, model = Inputs(spark, folder), GradientBoosting.fit(training_set(spark, folder))
     future = read_forecast_inputs(inputs).drop(*SCORE_COLUMNS)
     forecast = recursion.roll_model(future, inputs["stored_features"], model)
@@ -67,30 +95,48 @@ def recursive_forecast_trees(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recursive_backtest(spark: SparkSession, folder: str) -> DataFrame:
-    """How the error of the recursive forecast grows with the horizon, replayed over all stored history."""
+    """How the error of the recursive forecast grows with the horizon, replayed over all stored history.
+
+    Each city's rows are cut into blocks of 72, and all but the first are forecast from the rows before them. One row
+    per horizon, beside the error of just repeating the last known score.
+    """
     inputs = Inputs(spark, folder)
     return backtest(inputs["stored_features"], inputs["cities"], _models(inputs))
 
 
 def forecast_error_by_horizon(spark: SparkSession, folder: str) -> DataFrame:
-    """The errors and alert hits of logged predictions against what was observed later."""
+    """The errors and alert hits of logged predictions against what was observed later.
+
+    One row per horizon, over all cities and runs. A prediction is compared with the last score of its UTC hour, and
+    drops out if there is none yet.
+    """
     inputs = Inputs(spark, folder)
     return outlook.error_by_horizon(inputs["prediction_log"], inputs["stored_features"])
 
 
 def daily_forecast_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Each city's newest forecast, summarised by local day."""
+    """Each city's newest forecast, summarised by local day.
+
+    Range and mean of the clamped scores. A day takes the category of its worst hour, which is what people plan around.
+    """
     inputs = Inputs(spark, folder)
     return outlook.daily_summary(outlook.newest_runs(inputs["prediction_log"]), inputs["cities"])
 
 
 def forecast_alert_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """The alert hours, worst level and first alert times of each city's newest forecast."""
+    """The alert hours, worst level and first alert times of each city's newest forecast.
+
+    One row per city with a run. Up to eight times are listed; a clean forecast is 'normal', with an empty list.
+    """
     return outlook.alert_summary(outlook.newest_runs(Inputs(spark, folder)["prediction_log"]))
 
 
 def dashboard_headline(spark: SparkSession, folder: str) -> DataFrame:
-    """Each city's headline: current score, next hour, worst forecast, category and main pollutant."""
+    """Each city's headline: current score, next hour, worst forecast, category and main pollutant.
+
+    Category, pollutant and color describe the latest observation, or the next forecast hour where the observation has
+    none.
+    """
     inputs = Inputs(spark, folder)
     return outlook.headline(outlook.newest_runs(inputs["prediction_log"]), inputs["stored_features"])
 

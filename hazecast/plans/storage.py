@@ -25,7 +25,11 @@ from hazecast.sources.inputs import Inputs
 
 
 def air_readings_upsert(spark: SparkSession, folder: str, batches: int = 2) -> DataFrame:
-    """Load the reading feed batch by batch into a table by city and time. Rows without a time are set aside."""
+    """Load the reading feed batch by batch into a table by city and time. Rows without a time are set aside.
+
+    The reading with the highest id replaces the whole row, however late it comes, so the table doesn't depend on where
+    batches are cut or on a batch being loaded twice.
+    """
     output = scratch_folder(spark, "readings")
     table = KeyedTable(spark, f"{output}/readings", order=["reading_id"])
     rejected = AppendTable(spark, f"{output}/untimed_readings")
@@ -35,7 +39,11 @@ def air_readings_upsert(spark: SparkSession, folder: str, batches: int = 2) -> D
 
 
 def prediction_table_upsert(spark: SparkSession, folder: str, batches: int = 2) -> DataFrame:
-    """Fold overlapping forecast runs into a table with the last prediction for each city and time."""
+    """Fold overlapping forecast runs into a table with the last prediction for each city and time.
+
+    The log is loaded in successive batches. Hours that only an older run covered survive, and scores stay as the model
+    gave them.
+    """
     table = KeyedTable(spark, scratch_folder(spark, "predictions"), order=["prediction_id"])
     for batch in successive_batches(Inputs(spark, folder)["prediction_log"], "prediction_id", batches):
         table.upsert(batch)
@@ -43,7 +51,11 @@ def prediction_table_upsert(spark: SparkSession, folder: str, batches: int = 2)
 
 
 def feature_cache_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert the CSV copies into the feature table, which gains their ``city`` column, and export the result as CSV."""
+    """Upsert the CSV copies into the feature table, which gains their ``city`` column, and export the result as CSV.
+
+    A CSV row replaces the whole stored row, so columns that the files lack become null there. ``row_change`` tells
+    whether a row was 'inserted', 'updated' or 'kept'.
+    """
     inputs, warehouse = Inputs(spark, folder), Warehouse(spark, scratch_folder(spark, "feature-cache"))
     stored = inputs["stored_features"]
     incoming, _ = concurrently(
@@ -54,11 +66,17 @@ def feature_cache_merge(spark: SparkSession, folder: str) -> DataFrame:
     warehouse.features.upsert(incoming)
     merged = widened(warehouse.features.read(), like=incoming)
     DocumentFolder(spark, warehouse.path("feature_csv")).publish(features=csv_files(merged.orderBy(*KEY)))
-    return with_row_change(merged, stored, incoming, KEY).selectExpr(*KEY, "row_change", "city", *stored.drop(*KEY).columns)
+    return with_row_change(merged, stored, incoming, KEY).selectExpr(
+        *KEY, "row_change", "city", *stored.drop(*KEY).columns
+    )
 
 
 def latest_record_merge(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """Refresh the serving cache with each city's newest reading; the cached weather stays."""
+    """Refresh the serving cache with each city's newest reading; the cached weather stays.
+
+    Unlike an upsert, this sets only the fields that a reading has, and stamps ``updated_at``. ``row_change`` tells what
+    happened to each city's record.
+    """
     inputs, table = Inputs(spark, folder), Warehouse(spark, scratch_folder(spark, "latest")).latest
     stored, timed = inputs["latest_records"], inputs["air_readings"].where("event_time IS NOT NULL")
     newest = keep_last(timed, ["city_id"], ["event_time", "reading_id"])
@@ -72,11 +90,17 @@ def latest_record_merge(spark: SparkSession, folder: str, as_of: datetime = SNAP
 
 
 def prediction_alert_append(spark: SparkSession, folder: str) -> DataFrame:
-    """Append all logged predictions to a history and their alerts to an alerts table, and count both by run."""
+    """Append all logged predictions to a history and their alerts to an alerts table, and count both by run.
+
+    One row per city and run time, counted from the two written tables, which shows that they agree: the four levels add
+    up to ``alert_rows``.
+    """
     log, warehouse = Inputs(spark, folder)["prediction_log"], Warehouse(spark, scratch_folder(spark, "alerts"))
     score = "predicted_aqi_score"
     alerts = log.where(scale.is_alert(score)).selectExpr("*", f"{scale.alert_level(score)} AS alert_level")
-    concurrently(spark, lambda: warehouse.prediction_history.append(log, "log"), lambda: warehouse.alerts.append(alerts, "log"))
+    concurrently(
+        spark, lambda: warehouse.prediction_history.append(log, "log"), lambda: warehouse.alerts.append(alerts, "log")
+    )
     return summarize(
         union_all([warehouse.prediction_history.read(), warehouse.alerts.read()]),
         ["city_id", "created_at"],
@@ -87,7 +111,10 @@ def prediction_alert_append(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_json_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Export every feature row as a JSON record with UTC and local time text, and read the records back."""
+    """Export every feature row as a JSON record with UTC and local time text, and read the records back.
+
+    Missing values are written as explicit nulls, so that consumers always find every field.
+    """
     inputs, documents = Inputs(spark, folder), DocumentFolder(spark, scratch_folder(spark, "feature-json"))
     records = export_records(spread(inputs["stored_features"]), inputs["cities"])
     documents.publish(records=json_lines(records))
@@ -95,7 +122,11 @@ def feature_json_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def forecast_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish each city's newest forecast as one nested JSON document, and read the documents back."""
+    """Publish each city's newest forecast as one nested JSON document, and read the documents back.
+
+    A document is all that a web page needs: when the run was made, in UTC and local time, the serving model version,
+    and the labelled hours in order.
+    """
     inputs, published = Inputs(spark, folder), DocumentFolder(spark, scratch_folder(spark, "forecast-documents"))
     versions = version_choice(inputs["model_versions"], inputs["cities"])
     run = outlook.newest_runs(inputs["prediction_log"])
@@ -105,7 +136,11 @@ def forecast_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def model_report_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish every registry entry as a JSON document and a Markdown report, and list the reports' lines."""
+    """Publish every registry entry as a JSON document and a Markdown report, and list the reports' lines.
+
+    The sections are the 'candidate' metrics, the 'excluded' weather columns, the 'weather_missing' fractions and the
+    eight leading 'top_feature' lines.
+    """
     registry = Inputs(spark, folder)["model_versions"]
     published = DocumentFolder(spark, scratch_folder(spark, "model-reports"))
     published.publish(metadata=json_lines(registry), reports=text_files(entry_reports(registry), "entry_id"))

@@ -1,7 +1,7 @@
-"""Queries that replay whole input tables through a streaming job and return the table that it has built."""
+"""Queries that replay whole input tables through a streaming job and return the table that it has built.
 
-from collections.abc import Callable
-from functools import partial
+A table arrives in three deliveries, and the job is stopped and resumed between them.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +10,7 @@ from hazecast.sources.inputs import Inputs
 from hazecast.streaming.alerts import PredictionAlerts
 from hazecast.streaming.base import StreamJob
 from hazecast.streaming.closed_hours import ClosedHours
+from hazecast.streaming.features import CurrentFeatures
 from hazecast.streaming.ingest import HourlyLastReading, LatestRecord, PayloadIngest
 from hazecast.streaming.lags import LagsOnArrival, LateRowRepair
 from hazecast.streaming.replay import replay
@@ -18,47 +19,82 @@ from hazecast.streaming.weather import WeatherMatch
 _IN_TIME_ORDER = "coalesce(unix_micros(event_time), 0)"
 
 
-def _replayed(make_job: Callable[[SparkSession, str, str], StreamJob], inputs: Inputs, **feeds: str) -> DataFrame:
+def _replayed(job_class: type[StreamJob], inputs: Inputs, **feeds: str) -> DataFrame:
     scratch = scratch_folder(inputs.spark, "stream")
-    return replay(make_job(inputs.spark, f"{scratch}/landing", f"{scratch}/output"), inputs, feeds)
+    job = job_class(inputs.spark, f"{scratch}/landing", f"{scratch}/output", inputs.path("cities"))
+    return replay(job, inputs, feeds)
+
+
+def stream_current_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The feature rows of the hourly ingest, built as responses land instead of once an hour.
+
+    Weather that lands after its reading still reaches it, so the table ends up as ``runs.hourly_feature_job`` would
+    write it.
+    """
+    inputs = Inputs(spark, folder)
+    return _replayed(CurrentFeatures, inputs, pollution_responses="response_id", weather_responses="response_id")
 
 
 def stream_payload_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """The scored readings, by city and time, of pollution responses ingested as they land."""
+    """The scored readings, by city and time, of pollution responses ingested as they land.
+
+    Current and history responses count. The item of the highest response wins, in any order of arrival, and broken
+    bodies go to quarantine without stopping the stream.
+    """
     return _replayed(PayloadIngest, Inputs(spark, folder), pollution_responses="response_id")
 
 
 def stream_hourly_last_reading(spark: SparkSession, folder: str) -> DataFrame:
-    """The last reading of each city and hour, kept up to date from the feed."""
+    """The last reading of each city and hour, kept up to date from the feed.
+
+    A reading revises its UTC hour however late it comes, and the newest hours are visible at once.
+    """
     return _replayed(HourlyLastReading, Inputs(spark, folder), air_readings="reading_id")
 
 
 def stream_closed_hours(spark: SparkSession, folder: str) -> DataFrame:
-    """The final reading of each city and hour that the feed, replayed in time order, has left two hours behind."""
+    """The final reading of each city and hour that the feed, replayed in time order, has left two hours behind.
+
+    Rows are appended once and never revised, so the hours that are still open at the end are not among them.
+    """
     return _replayed(ClosedHours, Inputs(spark, folder), air_readings=_IN_TIME_ORDER)
 
 
 def stream_latest_record(spark: SparkSession, folder: str) -> DataFrame:
-    """One scored latest record per city, kept up to date from the feed."""
+    """One scored latest record per city, kept up to date from the feed.
+
+    A late reading with an older time never displaces a newer one. ``updated_at`` is when the reading was received.
+    """
     return _replayed(LatestRecord, Inputs(spark, folder), air_readings="reading_id")
 
 
 def stream_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    """An alert for every unhealthy predicted hour, raised as predictions arrive."""
-    inputs = Inputs(spark, folder)
-    return _replayed(partial(PredictionAlerts, cities_table=inputs.path("cities")), inputs, prediction_log="prediction_id")
+    """An alert for every unhealthy predicted hour, raised as predictions arrive.
+
+    A score of 101 or more raises exactly one alert, with the city's name, even across restarts.
+    """
+    return _replayed(PredictionAlerts, Inputs(spark, folder), prediction_log="prediction_id")
 
 
 def stream_lags_on_arrival(spark: SparkSession, folder: str) -> DataFrame:
-    """Every feature row with the true lags that it was given on arrival."""
+    """Every feature row with the true lags that it was given on arrival.
+
+    Rows arrive in time order and are never revised. ``rows_before`` tells how many of the 24 preceding rows there were.
+    """
     return _replayed(LagsOnArrival, Inputs(spark, folder), stored_features=_IN_TIME_ORDER)
 
 
 def stream_late_row_repair(spark: SparkSession, folder: str) -> DataFrame:
-    """Scores and lags by city and time, kept right while late and corrected readings arrive."""
+    """Scores and lags by city and time, kept right while late and corrected readings arrive.
+
+    Such a reading also changes the lags of up to 24 later rows of its city, which are rewritten with it.
+    """
     return _replayed(LateRowRepair, Inputs(spark, folder), air_readings="reading_id")
 
 
 def stream_weather_match(spark: SparkSession, folder: str) -> DataFrame:
-    """Every timed reading with its nearest weather, matched between two live feeds."""
+    """Every timed reading with its nearest weather, matched between two live feeds.
+
+    The rules are those of ``features.nearest_weather_match``, and it doesn't matter which feed is ahead.
+    """
     return _replayed(WeatherMatch, Inputs(spark, folder), air_readings="reading_id", weather_readings="weather_id")

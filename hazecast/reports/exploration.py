@@ -31,6 +31,17 @@ class _Table(NamedTuple):
             return markdown.figure(field.name, self.decimals)
         return utc_text(field.name) if isinstance(field.dataType, TimestampType) else markdown.plain(field.name)
 
+    def lines(self, number: int) -> DataFrame:
+        """Every row as a ``line`` of Markdown that sorts into its place in the report."""
+        text = markdown.table_row(map(self.cell, self.fields))
+        line = f"struct({number} AS table_no, int({self.place}) AS place, {text} AS text)"
+        return self.frame.selectExpr("city_id", f"{line} AS line")
+
+    def section(self, number: int) -> str:
+        """The table as it appears in a report, out of a city's sorted ``lines``."""
+        headings = [field.name for field in self.fields]
+        return markdown.section(self.title, headings, f"filter(lines, line -> line.table_no = {number}).text")
+
 
 def _tables(features: DataFrame, cities: DataFrame) -> list[_Table]:
     crowded = crowded_cities(features)
@@ -50,29 +61,19 @@ def _tables(features: DataFrame, cities: DataFrame) -> list[_Table]:
 
 
 def city_reports(features: DataFrame, cities: DataFrame) -> DataFrame:
-    """Each city's coverage figures and its ``report``. Only the finished lines of its nine tables are brought together."""
+    """Each city's coverage figures and its ``report``. Only the finished lines of its nine tables meet in one row."""
     tables = _tables(features, cities)
-    lines = union_all(
-        table.frame.selectExpr(
-            "city_id",
-            f"struct({number} AS table_no, int({table.place}) AS place, "
-            f"{markdown.table_row(map(table.cell, table.fields))} AS text) AS line",
-        )
-        for number, table in enumerate(tables)
-    )
+    lines = union_all(table.lines(number) for number, table in enumerate(tables))
+    gathered = summarize(lines, ["city_id"], lines="sort_array(collect_list(line))")
     overview = markdown.facts(
         {
             "Rows": "row_count",
             "Time range": f"concat({utc_text('first_time')}, ' to ', {utc_text('last_time')})",
             "Time zone": "event_timezone",
-            "Weather": "if(weather_complete, 'complete', 'incomplete; columns that are mostly missing are not trained on')",
+            "Weather": "if(weather_complete, 'complete', 'incomplete; mostly missing columns are not trained on')",
         }
     )
-    sections = (
-        markdown.section(table.title, [field.name for field in table.fields], f"filter(lines, line -> line.table_no = {number}).text")
-        for number, table in enumerate(tables)
-    )
+    sections = (table.section(number) for number, table in enumerate(tables))
     report = markdown.document("concat('Air quality in city ', city_id)", overview, *sections)
     coverage = exploration.coverage(features, cities)
-    gathered = summarize(lines, ["city_id"], lines="sort_array(collect_list(line))")
     return coverage.join(gathered, "city_id").selectExpr(*coverage.columns, f"{report} AS report")

@@ -46,7 +46,8 @@ def entry_reports(entries: DataFrame) -> DataFrame:
 def _with_sections(entries: DataFrame) -> DataFrame:
     """Set a column for each section: its lines as an array of (item, figure, mae, r2), or null for a null list."""
     left_out = f"array_except(array({text_literals(WEATHER)}), coalesce(feature_columns, array()))"
-    weather = f"transform({_named('weather_missing', 'feature')}, (one, place) -> struct(one.feature, place, one.fraction))"
+    fractions = _named("weather_missing", "feature")
+    weather = f"transform({fractions}, (one, place) -> struct(one.feature, place, one.fraction))"
     leading = f"slice({_named('top_features', 'feature')}, 1, {REPORTED_TOP_FEATURES})"
     sections = {
         "candidate": _lines(_named("candidate_metrics", "candidate"), "one.candidate", "one.rmse", "one.mae", "one.r2"),

@@ -20,6 +20,9 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Spark removes a run's own checkpoints once nothing refers to them, so a long stream doesn't pile them up.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams and training loops repeat the same plans. One class loader and a larger cache let them reuse their code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 RUNTIME_DEFAULTS = {

@@ -1,7 +1,7 @@
 """Parquet tables with upserts and repeatable appends."""
 
 from collections.abc import Callable, Iterable, Sequence
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -86,9 +86,10 @@ class KeyedTable(_Table):
         self.order = tuple(order)
         self.day_of = day_of
 
-    def read_days(self, days: Iterable[date]) -> DataFrame:
-        """The rows of some UTC days. Other days' files are not even listed."""
-        return self._scan(self._manifest(), (day.isoformat() for day in days))
+    def read_days(self, days: Iterable[date], margin: int = 0) -> DataFrame:
+        """The rows of some UTC days and of ``margin`` days around each. Other days' files are not even listed."""
+        wanted = (day + timedelta(step) for day in days for step in range(-margin, margin + 1))
+        return self._scan(self._manifest(), map(date.isoformat, wanted))
 
     def days(self) -> list[date]:
         """The UTC days that have rows."""
@@ -111,9 +112,20 @@ class KeyedTable(_Table):
     def upsert(self, batch: DataFrame, within: Iterable[date] | None = None) -> None:
         """Insert new keys and replace whole rows of known ones. New columns are added; an empty batch is ignored.
 
-        The batch is read twice, first for its days. A caller that knows days ``within`` which it lies saves that pass.
+        The batch is read once more for its days, unless the caller knows days ``within`` which it lies.
         """
-        self._merge(batch, self._replaced, within)
+        incoming = keep_last(batch, self.keys, self.order) if self.order else batch
+        if self.exists():
+            self._rewrite(self._parts_of(batch, within), lambda stored: self._replaced(stored, incoming))
+        else:
+            self._publish(1, incoming.schema, self._write(self._balanced(incoming)))
+
+    def upsert_fields(self, batch: DataFrame) -> None:
+        """Like ``upsert`` for a batch with one row per key, but columns that it lacks keep their stored values."""
+        if self.exists():
+            self._rewrite(self._parts_of(batch), lambda stored: self._balanced(merge_fields(stored, batch, self.keys)))
+        else:
+            self.upsert(batch)
 
     def load(self, batch: DataFrame, rejected: "AppendTable", batch_name: str) -> None:
         """Upsert the rows of a raw feed that have a whole key, and append the others to ``rejected``."""
@@ -124,30 +136,27 @@ class KeyedTable(_Table):
             lambda: rejected.append(batch.where(f"NOT ({keyed})"), batch_name),
         )
 
-    def upsert_fields(self, batch: DataFrame) -> None:
-        """Like ``upsert`` for a batch with one row per key, but columns that it lacks keep their stored values."""
-        self._merge(batch, lambda stored, incoming: merge_fields(stored, incoming, self.keys))
-
-    def _replaced(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        both = union_all([stored, incoming.selectExpr("*", "true AS _incoming")])
-        return keep_last(both, self.keys, self.order or ["_incoming"]).drop("_incoming")
-
-    def _merge(
-        self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], within: Iterable[date] | None = None
-    ) -> None:
-        version, manifest = self.log.latest()
-        if not version:
-            rows = keep_last(batch, self.keys, self.order) if self.order else batch
-            self._publish(1, rows.schema, self._write(rows))
+    def _rewrite(self, parts: Sequence[str], merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace ``parts`` with what ``merge`` makes of their rows, which it lays out for writing."""
+        if not parts:
             return
-        touched = self._parts_of(batch, within)
-        if not touched:
-            return
-        rows = combine(self._scan(manifest, touched), batch)
+        version, manifest = self.log.latest()
+        rows = merge(self._scan(manifest, parts))
         written = self._write(rows)
-        if unmerged := sorted(written.keys() - touched):
+        if unmerged := sorted(written.keys() - parts):
             raise ValueError(f"The batch has rows in days that were not merged: {unmerged}.")
-        self._publish(version + 1, rows.schema, manifest["parts"] | written)
+        self._publish(version + 1, rows.drop(_PART).schema, manifest["parts"] | written)
+
+    def _replaced(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        """One shuffle and one sort serve both the merge and the write. No key is hot, as each side has it only once."""
+        both = union_all([stored, incoming.selectExpr("*", "true AS _incoming")]).selectExpr("*", self._part_name())
+        ranged = both.repartitionByRange(_PART, *self.keys)
+        return keep_last(ranged, [_PART, *self.keys], self.order or ["_incoming"]).drop("_incoming")
+
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        """Rebalancing splits a large day over many tasks and packs small days together."""
+        by_part = rows.selectExpr("*", self._part_name()).hint("rebalance", *([_PART] if self.day_of else self.keys))
+        return by_part.sortWithinPartitions(_PART, *self.keys)
 
     def _part_name(self) -> str:
         name = f"coalesce(string({utc_date(self.day_of)}), '{_UNDATED_PART}')" if self.day_of else f"'{_ONLY_PART}'"
@@ -159,14 +168,10 @@ class KeyedTable(_Table):
             return [day.isoformat() for day in within]
         return [row[_PART] for row in rows.selectExpr(self._part_name()).distinct().collect()]
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
-        """Write to a new folder. Rebalancing splits a large day over many tasks and packs small days together."""
+    def _write(self, laid_out: DataFrame) -> dict[str, str]:
+        """Write to a new folder, and return where each part went."""
         folder = self.log.new_data_folder()
-        if not self.day_of:
-            rows.hint("rebalance", *self.keys).write.parquet(self.log.folder.child(folder))
-            return {_ONLY_PART: folder}
-        by_day = rows.selectExpr("*", self._part_name()).hint("rebalance", _PART)
-        by_day.sortWithinPartitions(_PART, *self.keys).write.partitionBy(_PART).parquet(self.log.folder.child(folder))
+        laid_out.write.partitionBy(_PART).parquet(self.log.folder.child(folder))
         written = (name for name in self.log.folder.names(folder) if name.startswith(f"{_PART}="))
         return {name.removeprefix(f"{_PART}="): f"{folder}/{name}" for name in written}
 

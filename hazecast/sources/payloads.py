@@ -178,6 +178,8 @@ def faulty_responses(parsed: DataFrame) -> DataFrame:
     of_body = "array(struct(0 AS item_no, fault AS reason))"
     of_items = "transform(untimed_items, number -> struct(number AS item_no, 'bad_time' AS reason))"
     # As in ``_items``, the outer explode of one element keeps the filter from repeating the parse.
-    faults = f"CASE WHEN fault IS NOT NULL THEN array({of_body}) WHEN size(untimed_items) > 0 THEN array({of_items}) END"
+    faults = f"""CASE WHEN fault IS NOT NULL THEN array({of_body})
+                      WHEN size(untimed_items) > 0 THEN array({of_items})
+                 END"""
     judged = parsed.selectExpr("feed", *_RESPONSE, "payload", f"explode_outer({faults}) AS faults")
     return judged.where("faults IS NOT NULL")

@@ -1,9 +1,8 @@
 """Alerts raised as predictions arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from hazecast.functions import scale
-from hazecast.sources.inputs import read_table
 from hazecast.streaming.base import AppendingStreamJob
 
 _SCORE = "predicted_aqi_score"
@@ -14,15 +13,9 @@ class PredictionAlerts(AppendingStreamJob):
 
     table_name = "raised_alerts"
 
-    def __init__(
-        self, spark: SparkSession, landing_folder: str, output_folder: str, cities_table: str, files_per_batch: int | None = None
-    ):
-        super().__init__(spark, landing_folder, output_folder, files_per_batch)
-        self.cities_table = cities_table
-
     def rows(self) -> DataFrame:
-        names = read_table(self.spark, "cities", self.cities_table).select("city_id", "city")
-        return self.feed("prediction_log").where(scale.is_alert(_SCORE)).join(names, "city_id", "left").selectExpr(
+        alerts = self.feed("prediction_log").where(scale.is_alert(_SCORE))
+        return alerts.join(self.cities().select("city_id", "city"), "city_id", "left").selectExpr(
             "prediction_id",
             "city_id",
             "city",

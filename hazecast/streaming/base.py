@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from hazecast.operators.frames import null_non_finite
-from hazecast.schemas import INPUT_SCHEMAS
+from hazecast.schemas import INPUT_SCHEMAS, KEY
 from hazecast.session import apply_defaults
+from hazecast.sinks.tables import KeyedTable
 from hazecast.sinks.warehouse import Warehouse
+from hazecast.sources.inputs import read_table
 
 
 class StreamJob(ABC):
@@ -21,11 +23,19 @@ class StreamJob(ABC):
 
     table_name: ClassVar[str]
 
-    def __init__(self, spark: SparkSession, landing_folder: str, output_folder: str, files_per_batch: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        landing_folder: str,
+        output_folder: str,
+        cities_table: str | None = None,
+        files_per_batch: int | None = None,
+    ):
         self.spark = apply_defaults(spark)
         self.landing_folder = str(landing_folder).rstrip("/")
         self.warehouse = Warehouse(spark, output_folder)
         self.table_path = self.warehouse.path(self.table_name)
+        self.cities_table = cities_table
         self.files_per_batch = files_per_batch
 
     def landing(self, feed: str) -> str:
@@ -38,9 +48,16 @@ class StreamJob(ABC):
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return null_non_finite(reader.parquet(self.landing(name)))
 
+    def cities(self) -> DataFrame:
+        """The settings of each city, for the jobs that need names or zones."""
+        if self.cities_table is None:
+            raise ValueError(f"The {self.table_name} stream needs the cities table.")
+        return read_table(self.spark, "cities", self.cities_table)
+
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Look for new files every ``interval``, such as '5 minutes'. Without one, end after what has landed."""
-        writer = self.writer().option("checkpointLocation", self.warehouse.path(f"checkpoints/{self.table_name}"))
+        checkpoint = self.warehouse.path(f"checkpoints/{self.table_name}")
+        writer = self._with_sink(self.rows().writeStream.option("checkpointLocation", checkpoint))
         return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
     def catch_up(self) -> None:
@@ -48,23 +65,49 @@ class StreamJob(ABC):
         self.start().awaitTermination()
 
     @abstractmethod
-    def writer(self) -> DataStreamWriter:
-        """The stream together with its sink."""
+    def rows(self) -> DataFrame:
+        """The stream that goes to the sink."""
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The maintained table as it is now."""
 
+    @abstractmethod
+    def _with_sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        """Say where the stream goes."""
+
 
 class AppendingStreamJob(StreamJob):
     """A job whose rows are final when they are emitted. Spark's file sink commits each batch exactly once."""
 
-    @abstractmethod
-    def rows(self) -> DataFrame:
-        """The stream to append."""
+    def result(self) -> DataFrame:
+        return self.spark.read.schema(self.rows().schema.toDDL()).parquet(self.table_path)
+
+    def _with_sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        return writer.format("parquet").option("path", self.table_path)
 
-    def writer(self) -> DataStreamWriter:
-        return self.rows().writeStream.format("parquet").option("path", self.table_path)
+
+class MergingStreamJob(StreamJob):
+    """A job that merges each batch into a keyed table, whose ``keys``, ``order`` and ``day_of`` it declares.
+
+    The table itself is the state. So no watermark is needed, no row is ever too late, and nothing piles up in a state
+    store.
+    """
+
+    keys: ClassVar[tuple[str, ...]] = KEY
+    order: ClassVar[tuple[str, ...]] = ()
+    day_of: ClassVar[str | None] = "event_time"
+
+    @property
+    def table(self) -> KeyedTable:
+        return KeyedTable(self.spark, self.table_path, self.keys, self.order, self.day_of)
+
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        """Bring the table up to date with one batch of ``rows``."""
+        self.table.upsert(batch)
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(self.rows().schema.toDDL()).parquet(self.table_path)
+        return self.table.read()
+
+    def _with_sink(self, writer: DataStreamWriter) -> DataStreamWriter:
+        return writer.foreachBatch(self.merge)

@@ -1,95 +1,61 @@
-"""Streams in which the greatest row of each key wins.
-
-The table itself is the state: a batch is reduced to one row per key and merged into the days that it touches. So no
-watermark is needed, no row is ever too late, and nothing piles up in a state store.
-"""
-
-from abc import abstractmethod
-from typing import ClassVar
+"""Streams in which the greatest row of each key wins, in whatever order rows arrive."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
-from hazecast.functions.clock import HOUR, hour_start, period_number
+from hazecast.functions.clock import floor_hour
 from hazecast.jobs.common import set_aside
-from hazecast.operators.ranking import keep_last
 from hazecast.operators.scoring import with_scores
 from hazecast.schemas import KEY, POLLUTANTS, SCORE_COLUMNS
-from hazecast.session import cached, concurrently
-from hazecast.sinks.tables import KeyedTable
+from hazecast.session import cached, concurrently, spread
 from hazecast.sources.payloads import parse_pollution, pollution_rows
-from hazecast.streaming.base import StreamJob
-
-
-class _GreatestRowWins(StreamJob):
-    feed_name: ClassVar[str]
-    keys: ClassVar[tuple[str, ...]]
-    order: ClassVar[tuple[str, ...]]
-    day_of: ClassVar[str | None]
-
-    @property
-    def table(self) -> KeyedTable:
-        return KeyedTable(self.spark, self.table_path, self.keys, self.order, self.day_of)
+from hazecast.streaming.base import MergingStreamJob
 
-    def writer(self) -> DataStreamWriter:
-        return self.feed(self.feed_name).writeStream.foreachBatch(lambda batch, _: self.merge(batch))
 
-    def result(self) -> DataFrame:
-        return self.table.read()
-
-    @abstractmethod
-    def merge(self, batch: DataFrame) -> None:
-        """Upsert one batch of the feed."""
-
-
-class PayloadIngest(_GreatestRowWins):
+class PayloadIngest(MergingStreamJob):
     """Landed pollution responses become scored readings by city and time; faulty ones go to quarantine."""
 
     table_name = "ingested_air"
-    feed_name = "pollution_responses"
-    keys = KEY
     order = ("response_id", "item_no")
-    day_of = "event_time"
 
-    def merge(self, batch: DataFrame) -> None:
-        with cached(parse_pollution(batch, ["current", "history"])) as bodies:
-            readings = with_scores(pollution_rows(bodies)).selectExpr(*KEY, *self.order, "ow_aqi", *SCORE_COLUMNS, *POLLUTANTS)
+    def rows(self) -> DataFrame:
+        return self.feed("pollution_responses").where("endpoint IN ('current', 'history')")
+
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(parse_pollution(spread(batch))) as bodies:
+            scored = with_scores(pollution_rows(bodies))
+            readings = scored.selectExpr(*KEY, *self.order, "ow_aqi", *SCORE_COLUMNS, *POLLUTANTS)
             concurrently(self.spark, lambda: self.table.upsert(readings), lambda: set_aside(self.warehouse, bodies))
 
 
-class HourlyLastReading(_GreatestRowWins):
+class HourlyLastReading(MergingStreamJob):
     """The last reading of each city and UTC hour."""
 
     table_name = "hourly_readings"
-    feed_name = "air_readings"
     keys = ("city_id", "window_start")
     order = ("measured_at", "reading_id")
     day_of = "window_start"
 
-    def merge(self, batch: DataFrame) -> None:
-        hour = period_number("event_time", HOUR)
-        self.table.upsert(
-            batch.where("event_time IS NOT NULL").selectExpr(
-                "city_id",
-                f"{hour_start(hour)} AS window_start",
-                f"{hour_start(f'{hour} + 1')} AS window_end",
-                "event_time AS measured_at",
-                "reading_id",
-                "ow_aqi",
-                *POLLUTANTS,
-            )
+    def rows(self) -> DataFrame:
+        timed = self.feed("air_readings").where("event_time IS NOT NULL")
+        return timed.selectExpr(
+            "city_id",
+            f"{floor_hour('event_time')} AS window_start",
+            f"{floor_hour('event_time')} + INTERVAL '1' HOUR AS window_end",
+            "event_time AS measured_at",
+            "reading_id",
+            "ow_aqi",
+            *POLLUTANTS,
         )
 
 
-class LatestRecord(_GreatestRowWins):
+class LatestRecord(MergingStreamJob):
     """Each city's newest reading, scored."""
 
     table_name = "latest_readings"
-    feed_name = "air_readings"
     keys = ("city_id",)
     order = ("event_time", "reading_id")
     day_of = None
 
-    def merge(self, batch: DataFrame) -> None:
-        newest = with_scores(keep_last(batch.where("event_time IS NOT NULL"), self.keys, self.order))
-        self.table.upsert(newest.selectExpr(*KEY, "reading_id", *SCORE_COLUMNS, *POLLUTANTS, "received_at AS updated_at"))
+    def rows(self) -> DataFrame:
+        scored = with_scores(self.feed("air_readings").where("event_time IS NOT NULL"))
+        return scored.selectExpr(*KEY, "reading_id", *SCORE_COLUMNS, *POLLUTANTS, "received_at AS updated_at")

@@ -1,9 +1,9 @@
 """Streams that keep lag features right. Both use the sliced batch windows, so a busy city never lands in one task."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from hazecast.functions.series import SERIES_LENGTH
 from hazecast.operators.city_sets import CitySet, crowded_cities
@@ -13,73 +13,81 @@ from hazecast.operators.lags import over_preceding, with_lags
 from hazecast.operators.ranking import first_rows, keep_last, latest_rows
 from hazecast.operators.scoring import with_scores
 from hazecast.schemas import KEY, LAGS
-from hazecast.session import as_lookup, materialize
+from hazecast.session import as_lookup, concurrently, materialize
 from hazecast.sinks.tables import AppendTable, KeyedTable
-from hazecast.streaming.base import StreamJob
+from hazecast.streaming.base import MergingStreamJob
 
 # How far back an hourly series, even with gaps, usually has the 24 rows that a new row's lags read.
 CONTEXT_DAYS = 3
 
+_SCORED_READING = (*KEY, "reading_id", "aqi_score")
 
-class LagsOnArrival(StreamJob):
+
+class LagsOnArrival(MergingStreamJob):
     """Gives feature rows that arrive in time order their true lags, and appends each row once.
 
-    Between batches, only each city's last 24 scores are kept, in a table of their own.
+    Between batches, only each city's last 24 scores are kept. They are the job's keyed table; its result is another.
     """
 
-    table_name = "lagged_features"
+    table_name = "recent_scores"
+    keys = ("city_id",)
+    day_of = None
+
+    @property
+    def output(self) -> AppendTable:
+        return AppendTable(self.spark, self.warehouse.path("lagged_features"))
 
-    def writer(self) -> DataStreamWriter:
-        return self.feed("stored_features").selectExpr(*KEY, "aqi_score").writeStream.foreachBatch(self._append)
+    def rows(self) -> DataFrame:
+        return self.feed("stored_features").selectExpr(*KEY, "aqi_score")
 
     def result(self) -> DataFrame:
-        return AppendTable(self.spark, self.table_path).read()
-
-    def _append(self, batch: DataFrame, batch_id: int) -> None:
-        """The history advances only after the append, so a repeated batch either sees the old history or is skipped."""
-        history = KeyedTable(self.spark, self.warehouse.path("recent_scores"), keys=["city_id"], day_of=None)
-        known = batch.selectExpr("*", "true AS arrived")
-        if history.exists():
-            spans = summarize(batch, ["city_id"], earliest="min(event_time)")
-            earlier = history.read().join(spans, "city_id").selectExpr("city_id", "earliest", "inline(scores)")
-            known = union_all([known, earlier.where("event_time < earliest").drop("earliest")])
-        lagged = with_lags(known, crowded_cities(batch), rows_before=f"int({over_preceding('count(*)', SERIES_LENGTH)})")
-        featured = lagged.where("arrived").selectExpr(*KEY, "aqi_score", *LAGS, "rows_before")
-        AppendTable(self.spark, self.table_path).append(featured, f"batch-{batch_id}")
-        scores = "collect_list(struct(event_time, aqi_score))"
-        history.upsert(summarize(latest_rows(known, SERIES_LENGTH), ["city_id"], scores=scores))
-
-
-class LateRowRepair(StreamJob):
+        return self.output.read()
+
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        """The history advances after the append, so a repeated batch either sees the old history or is skipped."""
+        known = self._with_history(batch.selectExpr("*", "true AS arrived"))
+        rows_before = f"int({over_preceding('count(*)', SERIES_LENGTH)})"
+        lagged = with_lags(known, crowded_cities(batch), rows_before=rows_before).where("arrived")
+        self.output.append(lagged.selectExpr(*KEY, "aqi_score", *LAGS, "rows_before"), f"batch-{batch_id}")
+        latest = latest_rows(known, SERIES_LENGTH)
+        self.table.upsert(summarize(latest, ["city_id"], scores="collect_list(struct(event_time, aqi_score))"))
+
+    def _with_history(self, batch: DataFrame) -> DataFrame:
+        if not self.table.exists():
+            return batch
+        spans = summarize(batch, ["city_id"], earliest="min(event_time)")
+        history = self.table.read().join(spans, "city_id").selectExpr("city_id", "earliest", "inline(scores)")
+        return union_all([batch, history.where("event_time < earliest").drop("earliest")])
+
+
+class LateRowRepair(MergingStreamJob):
     """Scores readings that arrive in any order, and corrects the lags of the stored rows that they affect."""
 
     table_name = "repaired_scores"
 
-    def writer(self) -> DataStreamWriter:
-        return self.feed("air_readings").writeStream.foreachBatch(lambda batch, _: self._merge(batch))
+    def rows(self) -> DataFrame:
+        return with_scores(self.feed("air_readings")).selectExpr(*_SCORED_READING)
 
-    def result(self) -> DataFrame:
-        return KeyedTable(self.spark, self.table_path).read()
-
-    def _merge(self, batch: DataFrame) -> None:
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
         """New and corrected rows are published together, so the table's lags are right after every write."""
-        table = KeyedTable(self.spark, self.table_path)
-        columns = (*KEY, "reading_id", "aqi_score")
-        arrived = materialize(last_per_instant(with_scores(batch).selectExpr(*columns), ["reading_id"]))
+        table, arrived = self.table, materialize(last_per_instant(batch, ["reading_id"]))
         if not table.exists():
             table.upsert(with_lags(arrived))
             return
-        days = table.days_of(arrived)
-        if not days:
-            return
-        spans = as_lookup(summarize(arrived, ["city_id"], earliest="min(event_time)", latest="max(event_time)"))
-        lags = f"struct({', '.join(LAGS)})"
-        around = _surroundings(_within_reach(table, spans, days[0]), spans)
-        stored = around.selectExpr(*columns, "is_context", f"{lags} AS stored_lags")
-        both = union_all([stored, arrived.selectExpr("*", "false AS is_context")])
-        merged = materialize(keep_last(both, KEY, ["reading_id", "stored_lags"]))
-        changed = with_lags(merged).where(f"NOT is_context AND {lags} IS DISTINCT FROM stored_lags")
-        table.upsert(materialize(changed.selectExpr(*columns, *LAGS)))
+        spans = summarize(arrived, ["city_id"], earliest="min(event_time)", latest="max(event_time)")
+        days, spans = concurrently(self.spark, partial(table.days_of, arrived), partial(as_lookup, spans))
+        if days:
+            stored = _surroundings(_within_reach(table, spans, days[0]), spans)
+            table.upsert(materialize(_changed_rows(stored, arrived)))
+
+
+def _changed_rows(surroundings: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The arrivals that win their key, and the stored rows whose lags they change. A repeated reading is neither."""
+    lags = f"struct({', '.join(LAGS)})"
+    stored = surroundings.selectExpr(*_SCORED_READING, "is_context", f"{lags} AS stored_lags")
+    both = union_all([stored, arrived.selectExpr("*", "false AS is_context")])
+    lagged = with_lags(materialize(keep_last(both, KEY, ["reading_id", "stored_lags"])))
+    return lagged.where(f"NOT is_context AND {lags} IS DISTINCT FROM stored_lags").selectExpr(*_SCORED_READING, *LAGS)
 
 
 def _within_reach(table: KeyedTable, spans: DataFrame, first_day: date) -> DataFrame:

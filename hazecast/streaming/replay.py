@@ -14,7 +14,8 @@ from hazecast.streaming.base import StreamJob
 
 def _draft_deliveries(landing: Folder, table: DataFrame, arrival: str, deliveries: int) -> list[str]:
     drafts = {landing.new_draft(): batch for batch in successive_batches(table, arrival, deliveries)}
-    concurrently(table.sparkSession, *(partial(batch.write.parquet, landing.child(name)) for name, batch in drafts.items()))
+    writes = (partial(batch.write.parquet, landing.child(name)) for name, batch in drafts.items())
+    concurrently(table.sparkSession, *writes)
     return list(drafts)
 
 

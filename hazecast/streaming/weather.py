@@ -1,22 +1,19 @@
 """The live match of pollution with weather."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
 
 from hazecast.operators.frames import union_all
-from hazecast.operators.matching import BUCKET_SECONDS, match_feeds, own_bucket, reachable_buckets
+from hazecast.operators.matching import in_buckets, match_feeds, reached_buckets
 from hazecast.schemas import KEY, WEATHER
 from hazecast.session import concurrently
 from hazecast.sinks.tables import KeyedTable
-from hazecast.streaming.base import StreamJob
+from hazecast.streaming.base import MergingStreamJob
 
 _READING = ("reading_id", *KEY)
 _WEATHER_ROW = ("weather_id", *KEY, *WEATHER)
 
 
-class WeatherMatch(StreamJob):
+class WeatherMatch(MergingStreamJob):
     """Every reading with its nearest weather, whichever of the two arrives first.
 
     A stream-stream join would drop what comes after its watermark and could not take a match back. Here, weather is
@@ -24,39 +21,26 @@ class WeatherMatch(StreamJob):
     """
 
     table_name = "matched_readings"
+    keys = ("reading_id",)
 
-    @property
-    def table(self) -> KeyedTable:
-        return KeyedTable(self.spark, self.table_path, keys=["reading_id"])
-
-    def writer(self) -> DataStreamWriter:
-        feeds = [self.feed("air_readings").selectExpr(*_READING), self.feed("weather_readings").selectExpr(*_WEATHER_ROW)]
-        return union_all(feeds).where("event_time IS NOT NULL").writeStream.foreachBatch(lambda batch, _: self._merge(batch))
-
-    def result(self) -> DataFrame:
-        return self.table.read()
+    def rows(self) -> DataFrame:
+        readings, weather = self.feed("air_readings"), self.feed("weather_readings")
+        both = union_all([readings.selectExpr(*_READING), weather.selectExpr(*_WEATHER_ROW)])
+        return both.where("event_time IS NOT NULL")
 
-    def _merge(self, batch: DataFrame) -> None:
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
         matches = self.table
-        seen_weather = KeyedTable(self.spark, self.warehouse.path("seen_weather"), keys=["weather_id"], order=["event_time"])
+        seen = KeyedTable(self.spark, self.warehouse.path("seen_weather"), keys=["weather_id"], order=["event_time"])
         readings = batch.where("reading_id IS NOT NULL").selectExpr(*_READING)
         weather = new_weather = batch.where("weather_id IS NOT NULL").selectExpr(*_WEATHER_ROW)
-        # A bucket never spans two days, so these days hold every reading whose match can change.
-        starts = batch.selectExpr(f"explode({reachable_buckets()}) AS bucket")
-        days = matches.days_of(starts.selectExpr(f"timestamp_seconds(bucket * {BUCKET_SECONDS}) AS event_time"))
+        days = matches.days_of(reached_buckets(batch))
         if matches.exists():
-            readings = readings.unionByName(_near(matches.read_days(days), new_weather))
-        if seen_weather.exists():
-            weather = weather.unionByName(seen_weather.read_days(day + timedelta(step) for day in days for step in (-1, 0, 1)))
+            affected = in_buckets(matches.read_days(days).selectExpr(*_READING), reached_buckets(new_weather))
+            readings = readings.unionByName(affected)
+        if seen.exists():
+            weather = weather.unionByName(seen.read_days(days, margin=1))
         concurrently(
             self.spark,
             lambda: matches.upsert(match_feeds(readings, weather), within=days),
-            lambda: seen_weather.upsert(new_weather),
+            lambda: seen.upsert(new_weather),
         )
-
-
-def _near(matched: DataFrame, weather: DataFrame) -> DataFrame:
-    """The stored readings in the time buckets that ``weather`` can reach."""
-    reached = weather.selectExpr("city_id", f"explode({reachable_buckets()}) AS bucket").distinct()
-    placed = matched.selectExpr(*_READING, f"{own_bucket()} AS bucket")
-    return placed.join(reached, ["city_id", "bucket"], "left_semi").selectExpr(*_READING)

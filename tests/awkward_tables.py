@@ -33,8 +33,8 @@ BROKEN_BODIES = [
     '{"list":[]}', '{"list":null}', '{"list":{"dt":1743000000}}', '{"list":"[]"}', '{"List":[{"dt":1743000000}]}',
     '{"list":[{"dt":1743000000}', '{"list":[{"dt":1743000000}]} x', '{"list":[{"dt":1743000000}]}{"dt":1}',
     '{"list":[{"dt":1743000000}]},{"dt":1}', '{"list":[{"dt":1743000000}]},null', '{"dt":1743000000}]}',
-    "{'list':[{'dt':1743000000}]}", '{"cod":401,"message":"no"}', '{"dt":null,"main":null}', '{"main":5}', '{"wind":{}}',
-    '{"main":""}', '{"clouds":[]}', '{"dt":"soon","main":{"temp":"3.5"}}', '{"DT":1743000000}',
+    "{'list':[{'dt':1743000000}]}", '{"cod":401,"message":"no"}', '{"dt":null,"main":null}', '{"main":5}',
+    '{"wind":{}}', '{"main":""}', '{"clouds":[]}', '{"dt":"soon","main":{"temp":"3.5"}}', '{"DT":1743000000}',
     '{"list":[7,null,"{\\"dt\\":1743000060}",[1],{"dt":1743000120,"main":[],"components":3},{"dt":1743000180.0}]}',
     '{"list":[{"dt":1743000240,"main":{"aqi":2.0},"components":{"pm10":{"a":1},"co":[1],"o3":true,"pm2_5":8.5}},0]}',
     '{"dt":1743000300.0,"main":7,"wind":{"speed":2}}',
@@ -88,7 +88,9 @@ class _Builder:
         rows = []
         for city in ROWS_BY_CITY:
             for time in self.times(city):
-                score = 57.3 if city == 5 else self.rarely(float(self.random.randint(0, 320)), [None, NAN, 100.5, -0.5, 2.5])
+                score = 57.3 if city == 5 else self.rarely(
+                    float(self.random.randint(0, 320)), [None, NAN, 100.5, -0.5, 2.5]
+                )
                 rows.append({
                     "city_id": city, "event_time": time, "ow_aqi": 2, "aqi_score": None if city == 6 else score,
                     "aqi_category": self.random.choice(["Good", "good", "Moderate", "", None, "É", "a|b"]),
@@ -104,36 +106,65 @@ class _Builder:
         item = {"dt": self.rarely(self.rarely(int(time.timestamp()), [str(int(time.timestamp()))]), ODD_TIMES, 0.05)}
         if is_weather:
             main = {name: value() for name in ("temp", "feels_like", "pressure", "humidity")}
-            return item | {"main": main, "wind": self.rarely({"speed": value(), "deg": value()}, [None]), "clouds": {"all": value()}}
+            return item | {
+                "main": main,
+                "wind": self.rarely({"speed": value(), "deg": value()}, [None]),
+                "clouds": {"all": value()},
+            }
         components = {name.replace("nitric_oxide", "no"): value() for name in POLLUTANTS}
         level = self.rarely(self.random.randint(0, 6), ["3", -1, 2.5, 10**9, None])
         return item | {"main": {"aqi": level}, "components": self.rarely(components, [{}, None])}
 
     def responses(self, is_weather: bool) -> list[dict]:
-        bodies = [(city, endpoint, body) for city, endpoint in enumerate(["current", "forecast", "history"], 5) for body in BROKEN_BODIES]
+        bodies = [
+            (city, endpoint, body)
+            for city, endpoint in enumerate(["current", "forecast", "history"], 5)
+            for body in BROKEN_BODIES
+        ]
         for city in ROWS_BY_CITY:
             for time in self.times(city)[:40] * 2:
                 item = self.item(time, is_weather)
-                bodies.append((city, self.rarely("current", ["Current"]), json.dumps(item if is_weather else {"list": [item]})))
+                bodies.append(
+                    (city, self.rarely("current", ["Current"]), json.dumps(item if is_weather else {"list": [item]}))
+                )
             for endpoint in ("history", "forecast", "history", "forecast"):
                 hours = [at(self.random.randint(-2, 90)) for _ in range(30 if is_weather else 85)]
-                items = [self.item(time, is_weather) for time in (hours if endpoint == "forecast" else self.times(city))]
-                bodies.append((city, endpoint, json.dumps({"extra": [{}], "list": items}, indent=self.rarely(None, [2], 0.3))))
+                items = [
+                    self.item(time, is_weather) for time in (hours if endpoint == "forecast" else self.times(city))
+                ]
+                bodies.append(
+                    (city, endpoint, json.dumps({"extra": [{}], "list": items}, indent=self.rarely(None, [2], 0.3)))
+                )
             bodies.append((city, "forecast", '{"list":[{"dt":"never"}]}'))
         return [
-            {"response_id": next(self.ids), "city_id": city, "endpoint": endpoint, "payload": body, "fetched_at": at(-number / 70)}
+            {
+                "response_id": next(self.ids),
+                "city_id": city,
+                "endpoint": endpoint,
+                "payload": body,
+                "fetched_at": at(-number / 70),
+            }
             for number, (city, endpoint, body) in enumerate(bodies)
         ]
 
     def csv_lines(self) -> list[dict]:
         rows = []
         for city, size in {2: 90, 4: 20, 8: 70, 11: 30}.items():
-            lines = [",".join(["city", "event_time", "aqi_score", "aqi_category", "primary_pollutant", *POLLUTANTS, *WEATHER])]
+            lines = [
+                ",".join(
+                    ["city", "event_time", "aqi_score", "aqi_category", "primary_pollutant", *POLLUTANTS, *WEATHER]
+                )
+            ]
             for _ in range(size):
-                time = at(-self.random.randint(0, 400)).strftime(self.random.choice(["%F %T", "%FT%TZ", "%F %T+05:30", "%FT%T-03:00"]))
+                time = at(-self.random.randint(0, 400)).strftime(
+                    self.random.choice(["%F %T", "%FT%TZ", "%F %T+05:30", "%FT%T-03:00"])
+                )
                 fields = [
                     self.random.choice(['"Upper, ""Old"" Town"', " Ünï\\ ", "", '""', "#1", '"a\\"']),
-                    self.rarely(time, ["2025-02-30 00:00:00", "2025-03-01 24:00:00", "2025-03-01", f" {time}", "2025-03-01 00:00:60"]),
+                    self.rarely(
+                        time,
+                        ["2025-02-30 00:00:00", "2025-03-01 24:00:00", "2025-03-01", f" {time}", "2025-03-01 00:00:60"],
+                    ),
                     str(self.random.randint(0, 200)), self.random.choice(["Good", " ", "", "NULL"]), "pm10",
                     *(self.rarely(str(self.number(90)), ["high", "", " 4 ", '"3.5"', "1e2", "1d"]) for _ in range(15)),
                 ]
@@ -148,7 +179,9 @@ class _Builder:
                 for horizon in range(1, 50):
                     score = self.rarely(self.random.uniform(-20, 560), [None, NAN, INF, 100.5, 101.0, 300.5], 0.3)
                     rows.append({
-                        "prediction_id": next(self.ids), "city_id": city, "created_at": at(-40 * run - 47, microseconds=7),
+                        "prediction_id": next(self.ids), "city_id": city, "created_at": at(
+                            -40 * run - 47, microseconds=7
+                        ),
                         "event_time": at(self.rarely(horizon, [1]) - 40 * run - 60), "forecast_horizon": horizon,
                         "predicted_aqi_score": {4: 20.0, 6: NAN}.get(city, score),
                         "primary_pollutant": self.random.choice(["pm2_5", "", None]),
@@ -164,8 +197,14 @@ class _Builder:
         stage = [None, {"tag_name": "stage", "tag_value": None}, {"tag_name": "stage", "tag_value": "PROD"}]
         entries = [
             (1, {"version_text": "10"}), (1, {"version_text": "4", "approval": "Approved", "top_features": None}),
-            (2, {"version_text": "3", "model_tags": stage, "top_features": []}), (2, {"version_text": "5", "approval": " prod"}),
-            (3, {"version_text": "002"}), (3, {"version_text": "2"}), (3, {"version_text": "9", "approval": "production"}),
+            (2, {"version_text": "3", "model_tags": stage, "top_features": []}), (
+                2,
+                {"version_text": "5", "approval": " prod"},
+            ),
+            (3, {"version_text": "002"}), (3, {"version_text": "2"}), (
+                3,
+                {"version_text": "9", "approval": "production"},
+            ),
             (4, {"version_text": "v1"}), (4, {"version_text": None}), (4, {"version_text": "1234567890"}),
             (5, {"top_features": None}), (6, {}), (8, {"top_features": None}), (9, {}), (-3, {}), (7, {}),
             *((7, fault) for fault in faults),
@@ -174,14 +213,31 @@ class _Builder:
 
     def model(self) -> dict:
         features = [*self.random.sample(FEATURES, 22), "aqi_lag_1h"]
-        names = ["baseline_persistence", "baseline_train_mean", "Baseline_x", "baselineX", "ridge", "random_forest", None]
-        metrics = [{"candidate": name, "rmse": self.random.choice([1.0, 1.0, 2.0, NAN, None]), "mae": INF} for name in names]
+        names = [
+            "baseline_persistence",
+            "baseline_train_mean",
+            "Baseline_x",
+            "baselineX",
+            "ridge",
+            "random_forest",
+            None,
+        ]
+        metrics = [
+            {"candidate": name, "rmse": self.random.choice([1.0, 1.0, 2.0, NAN, None]), "mae": INF} for name in names
+        ]
         return {
-            "version_text": "1", "model_type": "sklearn", "training_rows": 50, "test_rows": 10, "feature_columns": features,
+            "version_text": "1", "model_type": "sklearn", "training_rows": 50, "test_rows": 10,
+            "feature_columns": features,
             "weights": [self.random.uniform(0, 0.3 if name in LAGS else 0.01) for name in features], "intercept": 31.0,
             "candidate_metrics": self.rarely([None, *metrics], [None, []], 0.2),
-            "weather_missing": [None, *({"feature": self.random.choice([*WEATHER, None]), "fraction": self.number(1)} for _ in WEATHER)],
-            "top_features": [None, *({"feature": self.rarely(name, [None]), "importance": self.number(3)} for name in features[:10])],
+            "weather_missing": [
+                None,
+                *({"feature": self.random.choice([*WEATHER, None]), "fraction": self.number(1)} for _ in WEATHER),
+            ],
+            "top_features": [
+                None,
+                *({"feature": self.rarely(name, [None]), "importance": self.number(3)} for name in features[:10]),
+            ],
             "trained_at": self.rarely(at(-30), [None], 0.3),
         }
 
@@ -193,16 +249,28 @@ def write(folder: Path, seed: int = 7) -> str:
     return write_inputs(
         folder,
         cities=[dict(zip(city_columns, city)) for city in CITIES],
-        air_readings=build.feed("reading_id", lambda _: {"ow_aqi": build.rarely(3, [None, 0, 1, 5, 6], 0.5), **build.pollutants()}),
+        air_readings=build.feed(
+            "reading_id", lambda _: {"ow_aqi": build.rarely(3, [None, 0, 1, 5, 6], 0.5), **build.pollutants()}
+        ),
         weather_readings=build.feed("weather_id", build.weather),
         pollution_responses=build.responses(is_weather=False),
         weather_responses=build.responses(is_weather=True),
         stored_features=build.stored_features(),
         feature_csv_lines=build.csv_lines(),
         prediction_log=predictions,
-        stored_alerts=[{**row, "alert_id": next(build.ids), "alert_level": "odd"} for row in predictions if row["city_id"] in (2, 9)],
+        stored_alerts=[
+            {**row, "alert_id": next(build.ids), "alert_level": "odd"}
+            for row in predictions
+            if row["city_id"] in (2, 9)
+        ],
         latest_records=[
-            {"city_id": city, "event_time": at(5), "updated_at": at(-1), **build.pollutants(), **build.weather(city)} for city in (1, 8, 12)
+            {
+                "city_id": city,
+                "event_time": at(5),
+                "updated_at": at(-1),
+                **build.pollutants(),
+                **build.weather(city),
+            } for city in (1, 8, 12)
         ],
         model_versions=build.model_versions(),
     )

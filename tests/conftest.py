@@ -2,24 +2,22 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
-from hazecast.session import GROUP_ROWS_SETTING
+from hazecast.session import GROUP_ROWS_SETTING, build_session
 from tests import awkward_tables
 from tests.support import session_setting, write_inputs
 
 
 @pytest.fixture(scope="session")
-def spark():
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.driver.memory", "6g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
-    )
+def spark(tmp_path_factory):
+    settings = {
+        "spark.master": "local[*]",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.driver.memory": "6g",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = build_session("hazecast-tests", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -37,7 +37,10 @@ def without_registry(spark, source: str, target) -> str:
 @pytest.mark.parametrize("folder_name", ["medium_folder", "awkward_folder"])
 def test_city_ridges_equal_the_exact_solutions(spark, request, folder_name):
     folder = request.getfixturevalue(folder_name)
-    with session_setting(spark, GROUP_ROWS_SETTING, "100"), session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "37"):
+    with (
+        session_setting(spark, GROUP_ROWS_SETTING, "100"),
+        session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "37"),
+    ):
         found = records(learning.ridge_per_city(spark, folder))
     assert_same_rows(found, exact_city_ridges(folder), tolerance=6e-7)
 
@@ -118,6 +121,7 @@ def test_registered_trees_are_served_by_the_forecast_job(spark, small_folder, tm
     inputs = restated("forecast_input_frame", folder).to_pandas().query("forecast_horizon <= 14")
     assert {entry["trees"] is None for entry in entries} == {True, False}
     assert set(column(predictions, "city_id")) == {entry["city_id"] for entry in entries} & set(inputs["city_id"])
+    assert set(column(schema_check(Inputs(spark, folder, output)["model_versions"]), "verdict")) == {"ok"}
     for entry in (entry for entry in entries if entry["trees"]):
         trees = Trees.from_bytes(entry["trees"])
         expected = brute_force.roll(
@@ -127,3 +131,20 @@ def test_registered_trees_are_served_by_the_forecast_job(spark, small_folder, tm
         )
         found = column(predictions.where(f"city_id = {entry['city_id']}"), "predicted_aqi_score", "forecast_horizon")
         assert found[: len(expected)] == pytest.approx(expected)
+
+
+def test_a_daily_cycle_serves_each_citys_exact_new_model_unless_it_is_pinned(spark, awkward_folder):
+    found = runs.city_model_forecast_job(spark, awkward_folder).orderBy("forecast_horizon").toPandas()
+    history, inputs = brute_force.feature_table(awkward_folder), restated("forecast_input_frame", awkward_folder)
+    new, older = found[found["is_new_model"]], found[~found["is_new_model"]]
+    assert len(new) and 3 not in set(new["city_id"])
+    for city_id, steps in new.groupby("city_id"):
+        train, _, features = brute_force.split(history[history["city_id"] == city_id])
+        future = inputs.to_pandas().query(f"city_id == {city_id}")
+        expected = brute_force.roll(brute_force.ExactRidge(train, features).predict, future, history)
+        assert steps["predicted_aqi_score"].tolist() == pytest.approx(expected, abs=1e-6)
+    unchanged = older.merge(
+        restated("recursive_forecast", awkward_folder).to_pandas(), on=["city_id", "forecast_horizon"]
+    )
+    assert len(unchanged) == len(older)
+    np.testing.assert_allclose(unchanged["predicted_aqi_score_x"], unchanged["predicted_aqi_score_y"])

@@ -39,7 +39,9 @@ def one_city(folder: Path, scores) -> str:
 
 @pytest.mark.parametrize("size", [0, 1, 2, 5, 61, 200])
 def test_holdout_cuts_exactly_even_inside_one_shared_instant(spark, tiny_groups, size):
-    keys = sorted((at(-1) if number % 7 else at(-number), (-1) ** number * 3**(number % 40) + number) for number in range(size))
+    keys = sorted(
+        (at(-1) if number % 7 else at(-number), (-1) ** number * 3**(number % 40) + number) for number in range(size)
+    )
     rows = frame(spark, "stored_features", [{"event_time": time, "city_id": city} for time, city in keys])
     train = records(rows.where(Holdout.of(rows).is_train), *IN_HOLDOUT_ORDER)
     assert [(row["event_time"], row["city_id"]) for row in train] == keys[: int(0.8 * size)]
@@ -142,7 +144,9 @@ def test_shapley_values_of_ridge_are_its_centred_terms(spark, small_folder):
 def test_shapley_values_of_the_forest_add_up_to_its_predictions(data, fitted):
     explanation = shapley.explain(fitted[RandomForest], data.test)
     found = explanation.attributions.toPandas()
-    rows = found.groupby(list(IN_HOLDOUT_ORDER)).agg({"attribution": "sum", "predicted_aqi_score": "first", "base_value": "first"})
+    rows = found.groupby(list(IN_HOLDOUT_ORDER)).agg(
+        {"attribution": "sum", "predicted_aqi_score": "first", "base_value": "first"}
+    )
     predicted = column(fitted[RandomForest].predict(data.test), "predicted_aqi_score", *IN_HOLDOUT_ORDER)
     np.testing.assert_allclose(rows["predicted_aqi_score"], predicted[-100:])
     np.testing.assert_allclose(rows["base_value"], np.mean(predicted[-50:]))
@@ -191,7 +195,9 @@ def test_queries_are_empty_with_23_scored_rows(spark, tmp_path, query):
     assert query(spark, one_city(tmp_path, [*map(float, range(23)), None, float("nan")])).count() == 0
 
 
-@pytest.mark.parametrize("query", [learning.leak_free_ridge_holdout, learning.random_forest_holdout, learning.gradient_boosting_holdout])
+@pytest.mark.parametrize(
+    "query", [learning.leak_free_ridge_holdout, learning.random_forest_holdout, learning.gradient_boosting_holdout]
+)
 def test_24_rows_with_one_constant_score_are_enough(spark, tmp_path, query):
     assert column(query(spark, one_city(tmp_path, [57.3] * 24)), "predicted_aqi_score") == pytest.approx([57.3] * 5)
 
@@ -199,7 +205,9 @@ def test_24_rows_with_one_constant_score_are_enough(spark, tmp_path, query):
 def test_training_refuses_23_rows_and_registers_nothing(spark, tmp_path):
     folder = one_city(tmp_path / "input", map(float, range(23)))
     with pytest.raises(TooFewRowsError):
-        training.run(spark, f"{folder}/stored_features.parquet", f"{folder}/cities.parquet", str(tmp_path / "models"), NOW)
+        training.run(
+            spark, f"{folder}/stored_features.parquet", f"{folder}/cities.parquet", str(tmp_path / "models"), NOW
+        )
     assert not (tmp_path / "models").exists()
 
 

@@ -43,6 +43,9 @@ def test_hourly_run_recovers_from_a_stop_and_fills_every_table(spark, awkward_fo
     stored = records(Inputs(spark, awkward_folder)["stored_features"])
     with stopped_before_publishing("raw_weather"):
         hourly.run(spark, awkward_folder, warehouse.folder, NOW)
+    assert_same_rows(records(warehouse.features.read()), stored, tolerance=0)
+    with stopped_before_publishing("raw_air"):
+        hourly.run(spark, awkward_folder, warehouse.folder, NOW)
     after_the_stop = records(warehouse.features.read())
     run = hourly.run(spark, awkward_folder, warehouse.folder, NOW)
 
@@ -50,7 +53,9 @@ def test_hourly_run_recovers_from_a_stop_and_fills_every_table(spark, awkward_fo
     assert_same_rows(records(warehouse.features.read()), after_the_stop, tolerance=0)
     assert run.rows_inserted == len(expected) == warehouse.raw_air.read().count()
     assert len(after_the_stop) == len(keys(stored) | keys(expected))
-    assert keys(records(warehouse.raw_weather.read())) == keys(restated("current_weather_flatten", awkward_folder).to_pylist())
+    assert keys(records(warehouse.raw_weather.read())) == keys(
+        restated("current_weather_flatten", awkward_folder).to_pylist()
+    )
 
     newest = dict(sorted(keys(expected))) | {8: at(5), 12: at(5)}
     assert keys(records(warehouse.latest.read())) == set(newest.items())
@@ -67,7 +72,8 @@ def test_backfill_reports_what_it_wrote_and_a_second_run_changes_nothing(spark,
     first = [records(table.read()) for table in tables]
     expected = restated("backfill_run_summary", awkward_folder).to_pylist()
     assert_same_rows(json_documents(warehouse.backfill_summary.location("cities")), expected)
-    assert run.rows_inserted == sum(row["rows_inserted"] for row in expected) == 1441 * len(expected) - run.missing_hours
+    assert run.rows_inserted == sum(row["rows_inserted"] for row in expected)
+    assert run.rows_inserted + run.missing_hours == 1441 * len(expected)
 
     backfill.run(spark, awkward_folder, warehouse.folder, NOW)
     for table, rows in zip(tables, first):
@@ -94,7 +100,8 @@ def test_forecast_run_recovers_from_a_stop_without_doubling_rows(spark, awkward_
     table = restated("batch_forecast_job", awkward_folder).drop_columns("is_new")
     assert_same_rows(records(warehouse.predictions.read()), table.to_pylist())
     documents = json_documents(warehouse.forecast_documents.location("cities"))
-    assert {row["city_id"]: len(row["predictions"]) for row in documents} == expected.groupby("city_id").size().to_dict()
+    hours_by_city = {row["city_id"]: len(row["predictions"]) for row in documents}
+    assert hours_by_city == expected.groupby("city_id").size().to_dict()
 
 
 def test_forecast_without_storing_writes_nothing(spark, small_folder, warehouse):
@@ -147,7 +154,9 @@ def test_model_reports_carry_the_new_explanation(spark, awkward_folder, tmp_path
         assert [line.split()[1] for line in lines] == features[:8]
 
 
-def test_cold_start_resumes_at_the_unfinished_stage_and_serves_the_exact_model(spark, small_folder, warehouse, tmp_path):
+def test_cold_start_resumes_at_the_unfinished_stage_and_serves_the_exact_model(
+    spark, small_folder, warehouse, tmp_path
+):
     with stopped_before_publishing("predictions"):
         cold_start.run(spark, small_folder, warehouse.folder, NOW, candidates=["ridge"])
     with mock.patch.object(backfill, "run", None), mock.patch.object(training, "run", None):
@@ -155,11 +164,15 @@ def test_cold_start_resumes_at_the_unfinished_stage_and_serves_the_exact_model(s
 
     backfilled = restated("history_backfill_job", small_folder).to_pylist()
     cities = records(Inputs(spark, small_folder)["cities"])
-    history = brute_force.feature_table(write_inputs(tmp_path / "backfilled", stored_features=backfilled, cities=cities))
+    history = brute_force.feature_table(
+        write_inputs(tmp_path / "backfilled", stored_features=backfilled, cities=cities)
+    )
     train, _, features = brute_force.split(history)
     inputs = restated("forecast_input_frame", small_folder).to_pandas()
     expected = brute_force.roll(brute_force.ExactRidge(train, features).predict, inputs, history)
-    assert column(run.predictions, "predicted_aqi_score", "city_id", "forecast_horizon") == pytest.approx(expected, abs=1e-6)
+    assert column(run.predictions, "predicted_aqi_score", "city_id", "forecast_horizon") == pytest.approx(
+        expected, abs=1e-6
+    )
     assert (run.model_version, run.training_rows) == (1, len(backfilled))
     assert keys(records(warehouse.predictions.read())) == keys(records(run.predictions))
 
@@ -180,4 +193,6 @@ def test_the_command_line_trains_and_forecasts_on_sample_series(spark, tmp_path,
 
 def test_the_command_line_saves_a_named_query(spark, small_folder, tmp_path):
     cli.main(["query", "worst_hours", "--input", small_folder, "--to", str(tmp_path / "worst")])
-    assert_same_rows(records(spark.read.parquet(str(tmp_path / "worst"))), restated("worst_hours", small_folder).to_pylist())
+    assert_same_rows(
+        records(spark.read.parquet(str(tmp_path / "worst"))), restated("worst_hours", small_folder).to_pylist()
+    )

@@ -44,14 +44,18 @@ PREDICTIONS = [
 
 
 def test_scores_ties_gaps_and_fallbacks(spark):
-    rows = frame(spark, "air_readings", [{"reading_id": number, **values} for number, (values, _) in enumerate(READINGS)])
+    rows = frame(
+        spark, "air_readings", [{"reading_id": number, **values} for number, (values, _) in enumerate(READINGS)]
+    )
     scored = with_scores(null_non_finite(rows)).orderBy("reading_id").select(*SCORE_COLUMNS)
     assert scored.collect() == [expected for _, expected in READINGS]
 
 
 @pytest.mark.parametrize("pollutant", ["pm2_5", "pm10"])
 def test_both_ends_of_every_band_are_scored(spark, pollutant):
-    ends = [end for band in scale.BANDS[pollutant] for end in ((band.low, band.low_score), (band.high, band.high_score))]
+    ends = [
+        end for band in scale.BANDS[pollutant] for end in ((band.low, band.low_score), (band.high, band.high_score))
+    ]
     rows = frame(spark, "air_readings", [{pollutant: float(amount)} for amount, _ in ends])
     assert column(with_subscores(rows), f"{pollutant}_score", pollutant) == pytest.approx([score for _, score in ends])
 
@@ -59,7 +63,9 @@ def test_both_ends_of_every_band_are_scored(spark, pollutant):
 def test_prediction_labels_at_every_boundary(spark):
     rows = [{"prediction_id": number, "predicted_aqi_score": case[0]} for number, case in enumerate(PREDICTIONS)]
     labelled = with_prediction_labels(null_non_finite(frame(spark, "prediction_log", rows))).orderBy("prediction_id")
-    assert labelled.select("predicted_aqi_score", "aqi_category", "alert_level").collect() == [case[1:] for case in PREDICTIONS]
+    assert labelled.select("predicted_aqi_score", "aqi_category", "alert_level").collect() == [
+        case[1:] for case in PREDICTIONS
+    ]
 
 
 @pytest.mark.parametrize(

@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from hazecast.operators.city_sets import MAX_LISTED_CITIES, CitySet
 from hazecast.operators.clock_lags import clock_lags
 from hazecast.operators.lags import with_lags
 from hazecast.operators.matching import match_feeds
@@ -13,14 +14,19 @@ from hazecast.operators.quality import daily_coverage
 from hazecast.operators.quantiles import city_quantiles
 from hazecast.operators.timeline import with_history_columns, with_position
 from hazecast.plans import monitoring
+from hazecast.plans.catalog import all_queries
 from hazecast.schemas import KEY, LAGS, POLLUTANTS
-from hazecast.session import GROUP_ROWS_SETTING
-from tests.support import assert_same_rows, at, column, frame, records, session_setting
+from hazecast.session import BROADCAST_ROWS_SETTING, GROUP_ROWS_SETTING
+from tests.support import assert_same_rows, at, column, frame, records, restated, session_setting
 
 
 def series(spark, seconds, city_id=1):
     rows = [
-        {"city_id": city_id, "event_time": at(seconds=second), "aqi_score": None if second % 7 == 3 else float(second % 90)}
+        {
+            "city_id": city_id,
+            "event_time": at(seconds=second),
+            "aqi_score": None if second % 7 == 3 else float(second % 90),
+        }
         for second in seconds
     ]
     return frame(spark, "stored_features", rows).select(*KEY, "aqi_score")
@@ -42,6 +48,26 @@ def test_no_window_holds_much_more_than_a_slice(spark):
     assert max(column(sized, "size")) <= 200 + 24 + 2 * 6
 
 
+@pytest.mark.parametrize(
+    "name", ["lag_rolling_features", "pollutant_summary", "training_frame", "recursive_backtest", "alert_feed_job"]
+)
+def test_lookups_that_are_too_large_to_broadcast_give_the_same_rows(spark, awkward_folder, tiny_groups, name):
+    with (
+        session_setting(spark, BROADCAST_ROWS_SETTING, "0"),
+        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+    ):
+        found = records(all_queries()[name](spark, awkward_folder))
+    assert_same_rows(found, restated(name, awkward_folder).to_pylist())
+
+
+@pytest.mark.parametrize("size", [0, 3, MAX_LISTED_CITIES + 1])
+def test_a_set_of_cities_of_any_size_divides_a_table(spark, size):
+    rows = spark.range(-2, 2000).toDF("city_id")
+    cities = CitySet.of(rows.where(f"city_id < {size - 2}"))
+    assert (cities.count, cities.inside(rows).count(), cities.outside(rows).count()) == (size, size, 2002 - size)
+    assert len(cities.ids) <= MAX_LISTED_CITIES
+
+
 def test_clock_lags_equal_row_lags_on_an_unbroken_hourly_series(spark):
     rows = series(spark, range(0, 80 * 3600, 3600))
     assert_same_rows(records(clock_lags(rows).select(*KEY, *LAGS)), records(with_lags(rows).select(*KEY, *LAGS)))
@@ -68,11 +94,15 @@ def test_nearest_weather_equals_a_sorted_merge(spark, seed):
 
     def feed(name: str, size: int) -> list[dict]:
         times = (at(draw.randrange(300) / 2, microseconds=draw.choice([0, 0, 1, -1])) for _ in range(size))
-        return [{name: number, "city_id": draw.choice([1, 1, 2]), "event_time": time} for number, time in enumerate(times)]
+        return [
+            {name: number, "city_id": draw.choice([1, 1, 2]), "event_time": time} for number, time in enumerate(times)
+        ]
 
     readings, weather = feed("reading_id", 400), feed("weather_id", 120)
     left, right = (pd.DataFrame(rows).sort_values("event_time", kind="stable") for rows in (readings, weather))
-    merged = pd.merge_asof(left, right, on="event_time", by="city_id", direction="nearest", tolerance=pd.Timedelta("90min"))
+    merged = pd.merge_asof(
+        left, right, on="event_time", by="city_id", direction="nearest", tolerance=pd.Timedelta("90min")
+    )
     matched = match_feeds(frame(spark, "air_readings", readings), frame(spark, "weather_readings", weather * 2))
     expected = merged.sort_values("reading_id")["weather_id"].fillna(-1).tolist()
     assert column(matched.fillna(-1), "weather_id", "reading_id") == expected

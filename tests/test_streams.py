@@ -6,9 +6,11 @@ import pytest
 
 from hazecast import cli
 from hazecast.operators.batching import successive_batches
+from hazecast.sinks.tables import KeyedTable
 from hazecast.sources.inputs import Inputs
 from hazecast.streaming.alerts import PredictionAlerts
 from hazecast.streaming.closed_hours import ClosedHours
+from hazecast.streaming.features import CurrentFeatures
 from hazecast.streaming.ingest import HourlyLastReading, LatestRecord, PayloadIngest
 from hazecast.streaming.lags import LagsOnArrival, LateRowRepair
 from hazecast.streaming.weather import WeatherMatch
@@ -31,8 +33,20 @@ def land(job, feed: str, rows) -> None:
         (HourlyLastReading, "air_readings", "hash(reading_id)", "hourly_readings", "stream_hourly_last_reading"),
         (LatestRecord, "air_readings", "-reading_id", "latest_readings", "stream_latest_record"),
         (LateRowRepair, "air_readings", "-reading_id", "repaired_scores", "stream_late_row_repair"),
-        (LateRowRepair, "air_readings", "-coalesce(unix_micros(event_time), 0)", "repaired_scores", "stream_late_row_repair"),
-        (LateRowRepair, "air_readings", "coalesce(unix_micros(event_time), 0)", "repaired_scores", "stream_late_row_repair"),
+        (
+            LateRowRepair,
+            "air_readings",
+            "-coalesce(unix_micros(event_time), 0)",
+            "repaired_scores",
+            "stream_late_row_repair",
+        ),
+        (
+            LateRowRepair,
+            "air_readings",
+            "coalesce(unix_micros(event_time), 0)",
+            "repaired_scores",
+            "stream_late_row_repair",
+        ),
         (LagsOnArrival, "stored_features", "unix_micros(event_time)", "recent_scores", "stream_lags_on_arrival"),
     ],
 )
@@ -79,6 +93,47 @@ def test_alert_stream_takes_landed_files_in_small_batches_and_each_only_once(spa
 def test_a_closed_hour_is_emitted_once_and_never_revised(spark, folders):
     job = ClosedHours(spark, *folders)
     for reading_id, hours in enumerate([0.2, 2.9, 0.5, 3.0, 0.7, 9.0]):
-        land(job, "air_readings", frame(spark, "air_readings", [{"reading_id": reading_id, "city_id": 1, "event_time": at(hours)}]))
+        land(
+            job,
+            "air_readings",
+            frame(spark, "air_readings", [{"reading_id": reading_id, "city_id": 1, "event_time": at(hours)}]),
+        )
         job.catch_up()
     assert column(job.result(), "measured_at", "window_start") == [at(0.5), at(2.9), at(3.0)]
+
+
+@pytest.mark.parametrize(
+    ("ahead", "behind"), [("pollution_responses", "weather_responses"), ("weather_responses", "pollution_responses")]
+)
+def test_current_features_do_not_depend_on_which_service_is_ahead(spark, awkward_folder, folders, ahead, behind):
+    inputs = Inputs(spark, awkward_folder)
+    job = CurrentFeatures(spark, *folders, inputs.path("cities"))
+    newer, older = successive_batches(inputs[behind], "-response_id", 2)
+    land(job, ahead, inputs[ahead])
+    land(job, behind, newer)
+    job.catch_up()
+    land(job, behind, older)
+    with stopped_before_publishing("features"):
+        job.catch_up()
+    job.catch_up()
+    assert_same_rows(records(job.result()), restated("hourly_feature_job", awkward_folder).to_pylist())
+
+
+def test_late_row_repair_reads_old_days_only_for_a_city_that_lacks_recent_rows(spark, folders, monkeypatch):
+    job, days_read = LateRowRepair(spark, *folders), []
+    read_days = KeyedTable.read_days
+    monkeypatch.setattr(KeyedTable, "read_days", lambda table, days: days_read.extend(days) or read_days(table, days))
+
+    def deliver(*readings: tuple[int, int, int]) -> None:
+        rows = [
+            {"city_id": city, "event_time": at(hour), "reading_id": hour, "ow_aqi": aqi} for city, hour, aqi in readings
+        ]
+        land(job, "air_readings", frame(spark, "air_readings", rows))
+        job.catch_up()
+
+    deliver((2, -230, 5), *((1, hour, 1) for hour in range(-240, 0)))
+    deliver((1, 0, 2))
+    assert min(days_read) == at(days=-3).date()
+    deliver((2, 1, 2))
+    assert min(days_read) == at(days=-10).date()
+    assert column(job.result().where("reading_id >= 0"), "aqi_rolling_24h", "city_id") == [25, 250]

@@ -74,9 +74,18 @@ def test_a_version_is_published_only_once(spark, tmp_path):
     assert VersionLog(spark, str(tmp_path)).latest() == (1, {"writer": "first"})
 
 
+def test_the_latest_version_is_found_in_a_log_of_any_length(spark, tmp_path):
+    log = VersionLog(spark, str(tmp_path))
+    for version in range(19):
+        assert log.latest_version() == version
+        log.publish(version + 1, {})
+
+
 @pytest.mark.parametrize("query", [storage.air_readings_upsert, storage.prediction_table_upsert])
 def test_the_result_does_not_depend_on_where_batches_are_cut(spark, awkward_folder, query):
-    assert_same_rows(records(query(spark, awkward_folder, batches=5)), restated(query.__name__, awkward_folder).to_pylist())
+    assert_same_rows(
+        records(query(spark, awkward_folder, batches=5)), restated(query.__name__, awkward_folder).to_pylist()
+    )
 
 
 def test_an_ordered_table_does_not_depend_on_the_order_of_batches(spark, awkward_folder, tmp_path):
@@ -92,7 +101,11 @@ def test_a_new_edition_replaces_the_old_one_only_when_complete(spark, tmp_path):
     documents = DocumentFolder(spark, str(tmp_path / "documents"))
 
     def publish(*cities: int) -> None:
-        documents.publish(reports=text_files(spark.createDataFrame([(city, "a\nb") for city in cities], "id int, report string"), "id"))
+        documents.publish(
+            reports=text_files(
+                spark.createDataFrame([(city, "a\nb") for city in cities], "id int, report string"), "id"
+            )
+        )
 
     def published() -> dict[str, str]:
         return {file.parent.name: file.read_text() for file in Path(documents.location("reports")).glob("*/*.txt")}
@@ -107,7 +120,9 @@ def test_a_new_edition_replaces_the_old_one_only_when_complete(spark, tmp_path):
 
 def test_json_and_csv_round_trip_with_explicit_nulls(spark, tmp_path):
     texts = [' padded, "quoted" \\', "", None, "Ünï"]
-    rows = spark.createDataFrame([(n, at(microseconds=n), text) for n, text in enumerate(texts)], "n int, time timestamp, text string")
+    rows = spark.createDataFrame(
+        [(n, at(microseconds=n), text) for n, text in enumerate(texts)], "n int, time timestamp, text string"
+    )
     documents = DocumentFolder(spark, str(tmp_path))
     documents.publish(json=json_lines(rows), csv=csv_files(rows))
     lines = [line for file in Path(documents.location("json")).glob("*.json") for line in file.read_text().splitlines()]
