@@ -37,7 +37,7 @@ def preview(spark: SparkSession, input_folder: str, end: datetime, days: int = B
     """The summary by city that ``run`` would report, without scoring or writing anything."""
     inputs, window = Inputs(spark, input_folder), HourWindow.ending(end, days)
     hours = _hourly_readings(_history_bodies(inputs), window).selectExpr(*KEY)
-    matched = with_nearest_weather(hours, hourly_weather(inputs["weather_readings"], window))
+    matched = with_nearest_weather(hours, hourly_weather(inputs["weather_readings"], window), NO_CITIES)
     return _summary(inputs, matched, window)
 
 
@@ -61,11 +61,11 @@ def run(
         cached(_history_bodies(inputs)) as bodies,
         cached(hourly_weather(inputs["weather_readings"], window)) as weather,
     ):
-        # No city is crowded here, as each has at most one row per hour of the window.
+        # No city is crowded or dense here, as each has at most one row per hour of the window.
         lagged = with_lags(with_scores(_hourly_readings(bodies, window)), NO_CITIES)
         features, *_ = concurrently(
             spark,
-            lambda: materialize(feature_rows(lagged, weather, inputs["cities"])),
+            lambda: materialize(feature_rows(lagged, weather, inputs["cities"], NO_CITIES)),
             lambda: set_aside(warehouse, bodies),
             lambda: store_weather(warehouse, weather),
             *imports,

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.functions.clock import instant
 from hazecast.jobs.common import set_aside, store_features, store_weather
-from hazecast.operators.features import feature_rows, last_per_instant, with_placeholder_lags
+from hazecast.operators.features import current_features, last_per_instant
+from hazecast.operators.matching import dense_cities
 from hazecast.operators.ranking import keep_last
-from hazecast.operators.scoring import with_scores
 from hazecast.session import cached, concurrently, materialize
 from hazecast.sources import payloads
 from hazecast.sources.inputs import Inputs
@@ -38,11 +38,16 @@ def run(
         cached(payloads.parse_pollution(inputs.responses("pollution").where(is_due), ["current"])) as pollution_bodies,
         cached(payloads.parse_current_weather(inputs.responses("weather").where(is_due))) as weather_bodies,
     ):
-        readings = last_per_instant(payloads.pollution_rows(pollution_bodies), ["response_id", "item_no"])
-        weather = last_per_instant(payloads.current_weather_rows(weather_bodies), ["response_id"])
+        items, observations = payloads.pollution_rows(pollution_bodies), payloads.current_weather_rows(weather_bodies)
+        readings = last_per_instant(items, ["response_id", "item_no"])
+        weather = last_per_instant(observations, ["response_id"])
+
+        def build_features() -> DataFrame:
+            return materialize(current_features(readings, weather, inputs["cities"], dense_cities(items, observations)))
+
         features, *_ = concurrently(
             spark,
-            lambda: materialize(feature_rows(with_placeholder_lags(with_scores(readings)), weather, inputs["cities"])),
+            build_features,
             lambda: set_aside(warehouse, pollution_bodies, weather_bodies),
             lambda: store_weather(warehouse, weather),
             lambda: inputs.take_over("stored_features"),

@@ -42,6 +42,13 @@ class CitySet:
             return frame.where(f"NOT ({self._is_listed})")
         return frame.join(self.table, "city_id", "left_anti")
 
+    def marked(self, frame: DataFrame, column: str) -> DataFrame:
+        """All rows, with ``column`` telling whether they are of these cities."""
+        if self.table is None:
+            return frame.selectExpr("*", f"{self._is_listed} AS {column}")
+        joined = frame.join(self.table.selectExpr("city_id", f"true AS {column}"), "city_id", "left")
+        return joined.selectExpr(*frame.columns, f"{column} IS NOT NULL AS {column}")
+
     @property
     def _is_listed(self) -> str:
         literals = ", ".join(f"{city_id}L" for city_id in self.ids)

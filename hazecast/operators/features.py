@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 
 from hazecast.functions.clock import floor_hour, in_window, utc_text
 from hazecast.operators.calendar import with_calendar, with_local_text, with_zone
-from hazecast.operators.city_sets import crowded_cities
-from hazecast.operators.frames import summarize, with_columns
+from hazecast.operators.city_sets import CitySet, crowded_cities
+from hazecast.operators.frames import summarize, union_all, with_columns
 from hazecast.operators.lags import with_lags
-from hazecast.operators.matching import with_nearest_weather
+from hazecast.operators.matching import dense_cities, with_nearest_weather
 from hazecast.operators.merging import first_available
 from hazecast.operators.ranking import keep_last, latest_rows
 from hazecast.operators.scoring import with_scores
@@ -45,23 +45,25 @@ def hourly_weather(weather: DataFrame, window: HourWindow) -> DataFrame:
     return hourly.selectExpr(*KEY, "weather_id", *WEATHER)
 
 
-def with_placeholder_lags(scored: DataFrame) -> DataFrame:
-    """The lag columns of a row whose history isn't at hand: its own score, and no change."""
-    own = dict.fromkeys(("aqi_lag_1h", "aqi_rolling_3h", "aqi_rolling_24h"), "aqi_score")
-    return with_columns(scored, own | {"aqi_change_rate": "0D"})
-
-
-def feature_rows(lagged: DataFrame, weather: DataFrame, cities: DataFrame) -> DataFrame:
+def feature_rows(lagged: DataFrame, weather: DataFrame, cities: DataFrame, dense: CitySet) -> DataFrame:
     """Complete scored readings that have their lag columns with weather and the local calendar."""
-    complete = with_calendar(with_nearest_weather(lagged, weather), cities)
+    complete = with_calendar(with_nearest_weather(lagged, weather, dense), cities)
     return with_columns(complete, {"forecast_horizon": "0"}).selectExpr(*FEATURE_ROW)
 
 
+def current_features(readings: DataFrame, weather: DataFrame, cities: DataFrame, dense: CitySet) -> DataFrame:
+    """The feature rows of readings whose history isn't at hand. Their lags are their own score, with no change."""
+    own = dict.fromkeys(("aqi_lag_1h", "aqi_rolling_3h", "aqi_rolling_24h"), "aqi_score")
+    return feature_rows(with_columns(with_scores(readings), own | {"aqi_change_rate": "0D"}), weather, cities, dense)
+
+
 def features_from_feeds(readings: DataFrame, weather: DataFrame, cities: DataFrame) -> DataFrame:
     """The feature table of the raw feeds, in which a correction replaces the earlier row of its city and time."""
     kept = last_per_instant(readings.selectExpr(*KEY, "reading_id", "ow_aqi", *POLLUTANTS), ["reading_id"])
     kept_weather = last_per_instant(weather.selectExpr(*KEY, "weather_id", *WEATHER), ["weather_id"])
-    return feature_rows(with_lags(with_scores(kept), crowded_cities(readings)), kept_weather, cities)
+    crowded = crowded_cities(union_all([readings, weather]))
+    lagged = with_lags(with_scores(kept), crowded)
+    return feature_rows(lagged, kept_weather, cities, dense_cities(readings, weather, crowded))
 
 
 def recent_features(stored: DataFrame, csv_rows: DataFrame, limit: int = 24) -> DataFrame:

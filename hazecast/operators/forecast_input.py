@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from hazecast.operators.calendar import city_zones, with_local_calendar
+from hazecast.operators.city_sets import NO_CITIES
 from hazecast.operators.frames import with_columns
 from hazecast.operators.matching import with_nearest_weather
 from hazecast.operators.ranking import first_rows
@@ -30,5 +31,6 @@ def forecast_inputs(
     hours = first_rows(_newest_response(pollution), ["city_id"], "event_time, item_no", MAX_HORIZON, "forecast_horizon")
     kept = hours.join(city_zones(cities, "forecast_hours"), "city_id", "left").where(f"forecast_horizon <= {wanted}")
     zoned = with_columns(kept, {"event_timezone": "coalesce(event_timezone, 'UTC')"})
-    matched = with_nearest_weather(with_scores(zoned), _newest_response(weather), arrival="item_no")
+    # No city is dense, as each has only the items of one response.
+    matched = with_nearest_weather(with_scores(zoned), _newest_response(weather), NO_CITIES, arrival="item_no")
     return with_local_calendar(matched).selectExpr(*INPUT_ROW)

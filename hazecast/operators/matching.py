@@ -1,20 +1,29 @@
-"""The nearest-in-time join of readings with weather."""
+"""The nearest-in-time join of readings with weather.
+
+Both sides are sorted together in time buckets of a city, and each reading looks at the weather rows on either side of
+it, so no pairs are formed. A bucket spans three hours. In a city that is polled so densely that this would be too much
+for one task, it spans a minute and borrows the nearest weather row from before and after it.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from hazecast.functions.clock import MICROS, MINUTE, period_number
+from hazecast.operators.city_sets import NO_CITIES, CitySet, crowded_cities
 from hazecast.operators.frames import summarize, union_all
 from hazecast.schemas import KEY, WEATHER
+from hazecast.session import max_group_rows
 
-TOLERANCE_SECONDS = 90 * MINUTE
+TOLERANCE_MINUTES = 90
+TOLERANCE_SECONDS = TOLERANCE_MINUTES * MINUTE
 BUCKET_SECONDS = 2 * TOLERANCE_SECONDS
 
 # The bucket in which a reading looks for weather, and the two that hold every reading within reach of a weather row.
 _OWN_BUCKET = period_number("event_time", BUCKET_SECONDS)
 _REACHED_BUCKETS = f"""array({period_number("event_time", BUCKET_SECONDS, -TOLERANCE_SECONDS)},
                              {period_number("event_time", BUCKET_SECONDS, TOLERANCE_SECONDS)})"""
+_OWN_MINUTE = period_number("event_time", MINUTE)
 
 
 def reached_buckets(rows: DataFrame) -> DataFrame:
@@ -29,27 +38,32 @@ def in_buckets(readings: DataFrame, buckets: DataFrame) -> DataFrame:
     return placed.join(wanted, ["city_id", "_bucket"], "left_semi").selectExpr(*readings.columns)
 
 
+def dense_cities(readings: DataFrame, weather: DataFrame, crowded: CitySet | None = None) -> CitySet:
+    """The cities with too many rows for one task in some three hours. Only ``crowded`` ones can be among them."""
+    rows = union_all(feed.where("event_time IS NOT NULL").selectExpr(*KEY) for feed in (readings, weather))
+    crowded = crowded or crowded_cities(rows)
+    if not crowded.count:
+        return NO_CITIES
+    placed = crowded.inside(rows).selectExpr("city_id", f"{_OWN_BUCKET} AS bucket")
+    sizes = summarize(placed, ["city_id", "bucket"], bucket_rows="count(*)")
+    return CitySet.of(sizes.where(f"bucket_rows > {max_group_rows(rows.sparkSession)}").select("city_id").distinct())
+
+
 def with_nearest_weather(
-    readings: DataFrame, weather: DataFrame, columns: Sequence[str] = WEATHER, arrival: str = "0"
+    readings: DataFrame, weather: DataFrame, dense: CitySet, columns: Sequence[str] = WEATHER, arrival: str = "0"
 ) -> DataFrame:
     """Add ``columns`` of the city's nearest weather row within 90 minutes, or nulls. The earlier row wins a tie.
 
     Among weather rows of one time, the last by ``arrival`` is taken if that time is not after the reading, else the
-    first. Columns of the same name in ``readings`` are replaced.
-
-    Both sides are sorted together in three-hour buckets of a city, and each reading looks at its two neighbours. No
-    pairs are formed, and a busy city is spread over as many tasks as it has buckets.
+    first. Columns of the same name in ``readings`` are replaced. ``dense`` only affects how the work is divided.
     """
     kept = [name for name in readings.columns if name not in columns]
-    seekers = readings.selectExpr(*kept, f"{_OWN_BUCKET} AS _bucket")
+    seekers = dense.marked(readings, "_dense").selectExpr(*kept, f"if(_dense, {_OWN_MINUTE}, {_OWN_BUCKET}) AS _bucket")
     offers = weather.where("event_time IS NOT NULL").selectExpr(
-        *KEY,
-        f"{arrival} AS _arrival",
-        f"struct(event_time AS _time, {', '.join(columns)}) AS _offer",
-        f"explode({_REACHED_BUCKETS}) AS _bucket",
+        *KEY, f"{arrival} AS _arrival", f"struct(event_time AS _time, {', '.join(columns)}) AS _offer"
     )
     in_order = "IGNORE NULLS OVER (PARTITION BY city_id, _bucket ORDER BY event_time, _arrival NULLS LAST)"
-    neighbours = union_all([seekers, offers]).selectExpr(
+    neighbours = union_all([seekers, _placed_offers(offers, dense)]).selectExpr(
         *kept, "_offer", f"lag(_offer) {in_order} AS _before", f"lead(_offer) {in_order} AS _after"
     )
     behind = "unix_micros(event_time) - unix_micros(_before._time)"
@@ -60,6 +74,33 @@ def with_nearest_weather(
     return matched.selectExpr(*kept, *(f"_match.{name} AS {name}" for name in columns))
 
 
+def _placed_offers(offers: DataFrame, dense: CitySet) -> DataFrame:
+    """Each weather row once in every ``_bucket`` in which it may be some reading's nearest."""
+    buckets = f"explode(if(_dense, array({_OWN_MINUTE}), {_REACHED_BUCKETS})) AS _bucket"
+    placed = dense.marked(offers, "_dense").selectExpr(*offers.columns, buckets)
+    return placed.unionByName(_lent_offers(dense.inside(offers))) if dense.count else placed
+
+
+def _lent_offers(offers: DataFrame) -> DataFrame:
+    """A minute's first row for the minutes before it and its last for those after, up to the next with weather."""
+    row, order = "struct(event_time, _arrival, _offer)", "struct(event_time, _arrival)"
+    minutes = summarize(
+        offers.selectExpr("*", f"{_OWN_MINUTE} AS minute_no"),
+        ["city_id", "minute_no"],
+        earliest=f"min_by({row}, {order})",
+        latest=f"max_by({row}, {order})",
+    )
+    in_order = "OVER (PARTITION BY city_id ORDER BY minute_no)"
+    reaches = minutes.selectExpr(
+        "*",
+        f"greatest(lag(minute_no) {in_order}, minute_no - {TOLERANCE_MINUTES}) AS back_to",
+        f"least(lead(minute_no) {in_order}, minute_no + {TOLERANCE_MINUTES}) AS on_to",
+    )
+    backward = reaches.selectExpr("city_id", "earliest.*", "explode(sequence(back_to, minute_no - 1)) AS _bucket")
+    forward = reaches.selectExpr("city_id", "latest.*", "explode(sequence(minute_no + 1, on_to)) AS _bucket")
+    return backward.unionByName(forward)
+
+
 def match_feeds(readings: DataFrame, weather: DataFrame) -> DataFrame:
     """One row per reading id of the raw feeds, with the id, time and values of its nearest weather.
 
@@ -80,6 +121,6 @@ def match_feeds(readings: DataFrame, weather: DataFrame) -> DataFrame:
     )
     columns = ("weather_id", "weather_time", *WEATHER)
     instants = readings.where("event_time IS NOT NULL").selectExpr(*KEY).distinct()
-    matches = with_nearest_weather(instants, candidates, columns, arrival="weather_id")
+    matches = with_nearest_weather(instants, candidates, dense_cities(readings, weather), columns, arrival="weather_id")
     distinct_readings = readings.selectExpr("reading_id", *KEY).distinct()
     return distinct_readings.join(matches, list(KEY), "left").selectExpr("reading_id", *KEY, *columns)

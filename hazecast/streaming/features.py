@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 
 from hazecast.jobs.common import set_aside
-from hazecast.operators.features import feature_rows, with_placeholder_lags
+from hazecast.operators.features import current_features
 from hazecast.operators.frames import union_all
-from hazecast.operators.matching import in_buckets, reached_buckets
-from hazecast.operators.scoring import with_scores
+from hazecast.operators.matching import dense_cities, in_buckets, reached_buckets
 from hazecast.session import cached, concurrently, materialize, spread
 from hazecast.sinks.tables import KeyedTable
 from hazecast.sources import payloads
@@ -33,8 +32,9 @@ class CurrentFeatures(MergingStreamJob):
         weather = KeyedTable(self.spark, self.warehouse.path("current_weather"), order=["response_id"])
         reached = self._store_observations(spread(batch), readings, weather)
         days = self.table.days_of(reached)
-        affected = with_placeholder_lags(with_scores(in_buckets(readings.read_days(days), reached)))
-        features = feature_rows(affected, weather.read_days(days, margin=1), self.cities())
+        near_readings, near_weather = readings.read_days(days), weather.read_days(days, margin=1)
+        dense = dense_cities(near_readings, near_weather)
+        features = current_features(in_buckets(near_readings, reached), near_weather, self.cities(), dense)
         self.table.upsert(features, within=days)
 
     def _store_observations(self, batch: DataFrame, readings: KeyedTable, weather: KeyedTable) -> DataFrame:

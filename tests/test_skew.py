@@ -9,7 +9,7 @@ import pytest
 from hazecast.operators.city_sets import MAX_LISTED_CITIES, CitySet
 from hazecast.operators.clock_lags import clock_lags
 from hazecast.operators.lags import with_lags
-from hazecast.operators.matching import match_feeds
+from hazecast.operators.matching import dense_cities, match_feeds
 from hazecast.operators.quality import daily_coverage
 from hazecast.operators.quantiles import city_quantiles
 from hazecast.operators.timeline import with_history_columns, with_position
@@ -49,7 +49,7 @@ def test_no_window_holds_much_more_than_a_slice(spark):
 
 
 @pytest.mark.parametrize(
-    "name", ["lag_rolling_features", "pollutant_summary", "training_frame", "recursive_backtest", "alert_feed_job"]
+    "name", ["feature_frame_build", "pollutant_summary", "training_frame", "recursive_backtest", "alert_feed_job"]
 )
 def test_lookups_that_are_too_large_to_broadcast_give_the_same_rows(spark, awkward_folder, tiny_groups, name):
     with (
@@ -65,6 +65,7 @@ def test_a_set_of_cities_of_any_size_divides_a_table(spark, size):
     rows = spark.range(-2, 2000).toDF("city_id")
     cities = CitySet.of(rows.where(f"city_id < {size - 2}"))
     assert (cities.count, cities.inside(rows).count(), cities.outside(rows).count()) == (size, size, 2002 - size)
+    assert column(cities.marked(rows, "chosen"), "chosen", "city_id") == [True] * size + [False] * (2002 - size)
     assert len(cities.ids) <= MAX_LISTED_CITIES
 
 
@@ -88,8 +89,9 @@ def test_quantiles_of_crowded_cities_are_exact(spark, tiny_groups):
     assert column(found, "co_quantiles", "city_id") == [*expected, None]
 
 
+@pytest.mark.parametrize("group_rows", ["2", "20000"], ids=["by_minute", "by_three_hours"])
 @pytest.mark.parametrize("seed", range(3))
-def test_nearest_weather_equals_a_sorted_merge(spark, seed):
+def test_nearest_weather_equals_a_sorted_merge(spark, seed, group_rows):
     draw = random.Random(seed)
 
     def feed(name: str, size: int) -> list[dict]:
@@ -103,11 +105,17 @@ def test_nearest_weather_equals_a_sorted_merge(spark, seed):
     merged = pd.merge_asof(
         left, right, on="event_time", by="city_id", direction="nearest", tolerance=pd.Timedelta("90min")
     )
-    matched = match_feeds(frame(spark, "air_readings", readings), frame(spark, "weather_readings", weather * 2))
+    with session_setting(spark, GROUP_ROWS_SETTING, group_rows):
+        matched = match_feeds(frame(spark, "air_readings", readings), frame(spark, "weather_readings", weather * 2))
     expected = merged.sort_values("reading_id")["weather_id"].fillna(-1).tolist()
     assert column(matched.fillna(-1), "weather_id", "reading_id") == expected
 
 
+def test_a_burst_makes_a_city_dense_but_a_long_history_does_not(spark, tiny_groups):
+    hourly, burst = series(spark, range(0, 10**6, 3600), city_id=1), series(spark, range(11), city_id=2)
+    assert dense_cities(hourly, burst).ids == dense_cities(burst, hourly).ids == (2,)
+
+
 @pytest.mark.parametrize("folder_name", ["medium_folder", "awkward_folder"])
 def test_daily_sketches_stay_within_their_bounds(spark, request, folder_name):
     folder = request.getfixturevalue(folder_name)
