@@ -14,16 +14,10 @@ from typing import NamedTuple
 import numpy as np
 
 from hazecast.models.base import SEED
-from hazecast.models.trees import (
-    BOOSTING_LEAF_ROWS,
-    BOOSTING_RATE,
-    BOOSTING_STAGES,
-    FOREST_DEPTH,
-    FOREST_LEAF_ROWS,
-    FOREST_TREES,
-)
+from hazecast.models.trees import BOOSTING_RATE, BOOSTING_STAGES, FOREST_DEPTH, FOREST_LEAF_ROWS, FOREST_TREES
 
 BOOSTING_DEPTH = 5
+BOOSTING_LEAF_ROWS = 20
 BOOSTING_LEAF_PENALTY = 0.01
 
 _SAMPLES_PER_PASS = 6_000

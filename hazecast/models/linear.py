@@ -82,8 +82,8 @@ def model_cards(registry: DataFrame, cities: DataFrame, features: DataFrame, as_
     """
     models = serving_entries(registry, cities, "trained_at", "top_features")
     precomputed = "coalesce(array_size(top_features), 0) > 0"
-    needed = features.join(models.where(f"NOT {precomputed}"), "city_id", "left_semi")
-    with_history = latest_rows(needed, CARD_ROWS + SERIES_LENGTH)
+    unexplained = CitySet.of(models.where(f"NOT {precomputed}"))
+    with_history = latest_rows(unexplained.inside(features), CARD_ROWS + SERIES_LENGTH)
     recent = latest_rows(_serving_rows(with_history, cities, NO_CITIES), CARD_ROWS)
     spreads = feature_spreads(with_columns(recent, {name: f"coalesce({name}, 0)" for name in FEATURES}))
     return models.join(freshness(features, cities, as_of), "city_id").join(spreads, "city_id", "left").selectExpr(

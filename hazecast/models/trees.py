@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.functions.numbers import double_literal
 from hazecast.models.base import PREDICTION, SEED
+from hazecast.models.binning import MOST_LEVELS, rounded_to_levels
 from hazecast.models.dataset import LABEL, TrainingSet, as_vector
 from hazecast.schemas import KEY
 from hazecast.session import concurrently, materialize
@@ -21,10 +22,10 @@ FOREST_LEAF_ROWS = 2
 
 BOOSTING_STAGES = 250
 BOOSTING_RATE = 0.06
-BOOSTING_BINS = 255
-BOOSTING_LEAF_ROWS = 20
-# Each level of each tree is a pass over the data, and deeper trees remove more error per pass.
+# Each level of each tree is a pass over the data, and deep trees with small leaves remove the most error per pass.
 BOOSTING_DEPTH = 8
+BOOSTING_LEAF_ROWS = 5
+BOOSTING_TOLERANCE = 0.001
 
 # The fewest and most rows of a partition. Each builds and shuffles its own histograms for every node, whatever its
 # size, so small partitions multiply the work of growing a tree.
@@ -37,8 +38,10 @@ _VECTOR = "_features"
 
 
 def _train_vectors(data: TrainingSet) -> DataFrame:
-    shuffled = data.shuffled_train(data.partitions(*PARTITION_ROWS))
-    return materialize(shuffled.select(*KEY, LABEL, as_vector(data.features).alias(_VECTOR)))
+    """Rows of like scores take the same paths through a tree, so in that order they stay in the processor's cache."""
+    rounded = rounded_to_levels(data.train, data.features).repartition(data.partitions(*PARTITION_ROWS), *KEY)
+    ordered = rounded.sortWithinPartitions(LABEL, *KEY)
+    return materialize(ordered.select(*KEY, LABEL, as_vector(data.features).alias(_VECTOR)))
 
 
 @dataclass(frozen=True)
@@ -98,9 +101,12 @@ class RandomForest(_TreeEnsemble):
                 predictionCol=f"_grove_{grove}",
                 numTrees=size,
                 maxDepth=FOREST_DEPTH,
+                maxBins=MOST_LEVELS,
                 minInstancesPerNode=FOREST_LEAF_ROWS,
                 featureSubsetStrategy="all",
                 maxMemoryInMB=HISTOGRAM_MEMORY_MB // groves,
+                # With few rows, remembering each one's nodes is cheaper than sending the trees with every pass.
+                cacheNodeIds=groves > 1,
                 # Spark adds the partition's number to the seed, and no two samples should share one.
                 seed=SEED + grove * partitions,
             )
@@ -118,7 +124,7 @@ class GradientBoosting(_TreeEnsemble):
 
     @classmethod
     def fit(cls, data: TrainingSet) -> "GradientBoosting":
-        """Stops early once a tree removes less than 1% of the squared error on a random tenth of the train rows."""
+        """Stops early once a tree removes under 0.1% of the squared error on a random tenth of the train rows."""
         drawn = f"pmod(xxhash64({SEED}, {', '.join(KEY)}), 1000) < {round(1000 * VALIDATION_SHARE)} AS _validation"
         vectors = _train_vectors(data).selectExpr("*", drawn)
         booster = GBTRegressor(
@@ -128,8 +134,9 @@ class GradientBoosting(_TreeEnsemble):
             maxIter=BOOSTING_STAGES,
             stepSize=BOOSTING_RATE,
             maxDepth=BOOSTING_DEPTH,
-            maxBins=BOOSTING_BINS,
+            maxBins=MOST_LEVELS,
             minInstancesPerNode=BOOSTING_LEAF_ROWS,
+            validationTol=BOOSTING_TOLERANCE,
             seed=SEED,
         )
         if 0 < vectors.where("_validation").count() < data.holdout.train_rows:

@@ -14,15 +14,24 @@ from hazecast.operators.city_sets import CitySet, crowded_cities
 from hazecast.operators.frames import melt, summarize, with_columns
 from hazecast.session import broadcast_if_small
 
-# Cells keep the order of the values. They are 0.001 wide around 1 and 0.17 wide around 1,000.
-_CELL = "floor(signum(value) * sqrt(sqrt(abs(value))) * 4096) AS cell"
+
+def value_cells(values: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A histogram of ``value`` by group: each cell's ``lowest`` value and ``tally``, and the group's ``total``.
+
+    ``below`` counts the group's values in all lower cells.
+    """
+    group = ", ".join(keys)
+    return summarize(_with_cell(values), [*keys, "cell"], lowest="min(value)", tally="count(*)").selectExpr(
+        "*",
+        f"sum(tally) OVER (PARTITION BY {group} ORDER BY cell) - tally AS below",
+        f"sum(tally) OVER (PARTITION BY {group}) AS total",
+    )
 
 
 def exact_quantiles(values: DataFrame, keys: Sequence[str], fractions: Sequence[float], groups: int) -> DataFrame:
     """The ``quantiles`` of ``value``, as an array, in each of at most ``groups`` groups."""
-    celled = values.where("value IS NOT NULL").selectExpr(*keys, "value", _CELL)
-    wanted = broadcast_if_small(_wanted_cells(celled, keys, fractions), rows=groups * 2 * len(fractions))
-    inside = celled.join(wanted, [*keys, "cell"])
+    wanted = broadcast_if_small(_wanted_cells(values, keys, fractions), rows=groups * 2 * len(fractions))
+    inside = _with_cell(values).join(wanted, [*keys, "cell"])
     tallies = summarize(inside, [*keys, "cell", "below_cell", "total", "value"], tally="count(*)")
     through = f"sum(tally) OVER (PARTITION BY {', '.join(keys)}, cell ORDER BY value)"
     ranked = tallies.selectExpr("*", f"below_cell + {through} - tally AS below")
@@ -76,16 +85,17 @@ def _by_counting(
     return figures.join(summarize(by_column, ["city_id"], **pivot), "city_id", "left")
 
 
-def _wanted_cells(celled: DataFrame, keys: Sequence[str], fractions: Sequence[float]) -> DataFrame:
-    """The cells that hold a rank next to a wanted position, with the number of values below them and in the group."""
-    group = ", ".join(keys)
-    cells = summarize(celled, [*keys, "cell"], tally="count(*)").selectExpr(
-        "*",
-        f"sum(tally) OVER (PARTITION BY {group} ORDER BY cell) - tally AS below",
-        f"sum(tally) OVER (PARTITION BY {group}) AS total",
-    )
+def _wanted_cells(values: DataFrame, keys: Sequence[str], fractions: Sequence[float]) -> DataFrame:
+    """The cells that hold a rank next to a wanted position."""
     ranks = (f"{side}({_position(fraction, 'total')})" for fraction in fractions for side in ("floor", "ceil"))
-    return cells.where(" OR ".join(map(_holds, ranks))).selectExpr(*keys, "cell", "below AS below_cell", "total")
+    wanted = value_cells(values, keys).where(" OR ".join(map(_holds, ranks)))
+    return wanted.selectExpr(*keys, "cell", "below AS below_cell", "total")
+
+
+def _with_cell(values: DataFrame) -> DataFrame:
+    """Cells keep the order of the values. They are 0.001 wide around 1 and 0.17 wide around 1,000."""
+    cell = "floor(signum(value) * sqrt(sqrt(abs(value))) * 4096)"
+    return values.where("value IS NOT NULL").selectExpr("*", f"{cell} AS cell")
 
 
 def _quantiles(fractions: Sequence[float], count: str, value_at: Callable[[str], str]) -> str:
