@@ -5,6 +5,7 @@ import inspect
 import json
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
+from types import SimpleNamespace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from hazecast.jobs import (
     training,
 )
 from hazecast.models.city_training import CANDIDATES
-from hazecast.models.store import MODEL_CLASSES
+from hazecast.models.store import MODEL_CLASSES, ModelStore
 from hazecast.plans.catalog import all_queries
 from hazecast.session import build_session
 from hazecast.settings import as_utc
@@ -72,6 +73,11 @@ def _run_stream(spark: SparkSession, name: str, interval: str | None = None, **o
     STREAMS[name](spark, **options).start(interval).awaitTermination()
 
 
+def _serving_model(spark: SparkSession, model_folder: str, model_version: int | None = None) -> SimpleNamespace:
+    stored = ModelStore(spark, model_folder).load(model_version)
+    return SimpleNamespace(**stored.metadata | {"version": stored.version, "folder": stored.folder})
+
+
 def _run_query(spark: SparkSession, name: str, input_folder: str, as_of: datetime) -> DataFrame:
     query = all_queries()[name]
     if "as_of" in inspect.signature(query).parameters:
@@ -100,8 +106,12 @@ def _parser() -> argparse.ArgumentParser:
     own = command("train", training.run, "train one model for all cities", *tables, "--models", "--as-of", "--approval")
     own.add_argument("--candidates", nargs="+", choices=list(MODEL_CLASSES))
     own.add_argument("--leak-free", action="store_true", help="use lags as a forecast sees them")
+    own.add_argument("--max-weather-missing", type=float, help="share above which a column is left out (default: 0.5)")
     own.add_argument("--sample-if-empty", action="store_true", help="fill an empty feature table with invented series")
 
+    own = command("model-info", _serving_model, "check and describe the fleet-wide model in service", "--models")
+    own.add_argument("--model-version", type=int, help="the version to describe instead")
+
     own = command("train-cities", city_training.run, "train a model for every city", *folders, "--as-of", "--approval")
     own.add_argument("--candidates", nargs="+", choices=CANDIDATES)
 
@@ -111,9 +121,8 @@ def _parser() -> argparse.ArgumentParser:
     own.add_argument("--no-store", dest="store", action="store_false", help="write nothing")
     own.add_argument("--sample", action="store_true", help="forecast invented series instead of responses")
 
-    own = command(
-        "cold-start", cold_start.run, "backfill, train and forecast", *folders, "--as-of", "--days", "--horizon"
-    )
+    spans = ("--as-of", "--days", "--horizon")
+    own = command("cold-start", cold_start.run, "backfill, train and forecast", *folders, *spans)
     own.add_argument("--candidates", nargs="+", choices=list(MODEL_CLASSES))
 
     own = command("alerts", alert_feed.run, "list each city's alerts", *folders, "--to")

@@ -68,6 +68,5 @@ def run(
     _once(progress, fill_features)
     model = _once(progress, train_model)
     _once(progress, store_forecast)
-    return ColdStartRun(
-        **model, predictions=warehouse.prediction_history.read().where(f"created_at = {instant(as_of)}")
-    )
+    predictions = warehouse.prediction_history.read().where(f"created_at = {instant(as_of)}")
+    return ColdStartRun(**model, predictions=predictions)

@@ -74,10 +74,11 @@ def _import_log(inputs: Inputs) -> None:
         inputs.warehouse.predictions.start_from(with_prediction_labels(last_written).selectExpr(*PREDICTION_ROW))
 
 
-def _store(warehouse: Warehouse, forecast: DataFrame, cities: DataFrame, as_of: datetime) -> None:
+def _store(warehouse: Warehouse, forecast: DataFrame, cities: DataFrame, as_of: datetime, is_live: bool) -> None:
     """The run time names the appended batches, so repeating a run appends nothing twice."""
     rows, run_name = forecast.selectExpr(*PREDICTION_ROW), as_utc(as_of).isoformat()
-    documents = forecast_documents(rows, cities, forecast.where("forecast_horizon = 1"), tie_break="forecast_horizon")
+    nested = forecast_documents(rows, cities, forecast.where("forecast_horizon = 1"), tie_break="forecast_horizon")
+    documents = nested.selectExpr("*", f"{is_live} AS is_live")
     concurrently(
         warehouse.spark,
         lambda: warehouse.predictions.upsert(keep_last(rows, KEY, ["forecast_horizon"])),
@@ -107,7 +108,7 @@ def run(
         model_folder: A store of fleet-wide models to serve, in place of each city's entry in the registry.
         model_version: The version to serve from ``model_folder``, if not the newest approved one.
         import_stored: Whether a new prediction table starts from the input's ``prediction_log``.
-        sample: Whether to forecast invented series instead of the forecast responses.
+        sample: Whether to forecast invented series instead of responses. The documents then say ``is_live: false``.
     """
     inputs = Inputs(spark, input_folder, output_folder)
 
@@ -123,6 +124,6 @@ def run(
     imports = [lambda: _import_log(inputs)] if store and import_stored else []
     forecast, *_ = concurrently(spark, predict, *imports)
     if store:
-        _store(inputs.warehouse, forecast, inputs["cities"], as_of)
+        _store(inputs.warehouse, forecast, inputs["cities"], as_of, is_live=not sample)
     prediction_rows, alert_rows = forecast.selectExpr("count(*)", f"count_if({_IS_ALERT})").first()
     return ForecastRun(prediction_rows, alert_rows, forecast)

@@ -16,6 +16,7 @@ from hazecast.models.holdout import baseline_predictions, regression_metrics
 from hazecast.models.shapley import explain
 from hazecast.models.store import MODEL_CLASSES, ModelStore, StoredModel
 from hazecast.operators.frames import few_rows
+from hazecast.operators.quality import MAX_WEATHER_MISSING
 from hazecast.reports.training import training_documents
 from hazecast.schemas import FEATURES
 from hazecast.session import concurrently
@@ -48,9 +49,8 @@ class TrainingRun:
 
 
 def _measure(test: DataFrame, predictions: dict[str, str]) -> list[Metrics]:
-    measured = {
-        row["candidate"]: row.asDict() for row in regression_metrics(test, predictions).drop("test_rows").collect()
-    }
+    rows = regression_metrics(test, predictions).drop("test_rows").collect()
+    measured = {row["candidate"]: row.asDict() for row in rows}
     return [measured[name] for name in predictions]
 
 
@@ -116,20 +116,27 @@ def run(
     candidates: Sequence[str] = DEFAULT_CANDIDATES,
     approval: str | None = None,
     leak_free: bool = False,
+    max_weather_missing: float = MAX_WEATHER_MISSING,
     sample_if_empty: bool = False,
 ) -> TrainingRun:
     """Train one model for all cities. Raises ``TooFewRowsError`` with fewer than 24 scored rows.
 
-    With ``sample_if_empty``, a feature table that is absent or empty is first filled with invented series.
+    Args:
+        approval: The status to register the winner with. An approved version is served before newer ones.
+        leak_free: Whether to train on lags as a forecast sees them, which don't hold the row's own score.
+        max_weather_missing: The share of rows in which a weather column may be missing and still be trained on.
+        sample_if_empty: Whether a feature table that is absent or empty is first filled with invented series.
     """
     cities = read_table(spark, "cities", cities_table)
     if sample_if_empty and _is_empty(spark, feature_table):
         KeyedTable(spark, feature_table).upsert(sample_history(cities, as_of))
-    data = TrainingSet.prepare(read_table(spark, "stored_features", feature_table), cities, leak_free)
+    features = read_table(spark, "stored_features", feature_table)
+    data = TrainingSet.prepare(features, cities, leak_free, max_weather_missing)
     stored = train_into_store(data, ModelStore(spark, model_folder), as_of, candidates, approval)
     sizes = (data.holdout.rows, data.holdout.test_rows, len(data.features))
     rows = [
-        (*row.values(), row["candidate"] == stored.model.name, *sizes) for row in stored.metadata["candidate_metrics"]
+        (row["candidate"], row["rmse"], row["mae"], row["r2"], row["candidate"] == stored.model.name, *sizes)
+        for row in stored.metadata["candidate_metrics"]
     ]
     comparison = few_rows(spark, rows, _COMPARISON_SCHEMA)
     return TrainingRun(stored.version, stored.model.name, data.holdout.rows, stored.folder, comparison)

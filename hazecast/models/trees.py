@@ -55,12 +55,10 @@ class _TreeEnsemble:
     shares: list[float]
 
     def predict(self, frame: DataFrame) -> DataFrame:
-        scored = frame.withColumn(_VECTOR, as_vector(self.features))
-        for member in self.members:
+        scored, terms = frame.withColumn(_VECTOR, as_vector(self.features)), []
+        for member, share in zip(self.members, self.shares):
             scored = member.transform(scored)
-        terms = (
-            f"{double_literal(share)} * {member.getPredictionCol()}" for member, share in zip(self.members, self.shares)
-        )
+            terms.append(f"{double_literal(share)} * {member.getPredictionCol()}")
         return scored.selectExpr(*frame.columns, f"{' + '.join(terms)} AS {PREDICTION}")
 
     def importances(self) -> dict[str, float]:
@@ -69,9 +67,8 @@ class _TreeEnsemble:
         return dict(zip(self.features, (pooled / (pooled.sum() or 1)).tolist()))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        concurrently(
-            spark, *(partial(member.save, f"{folder}/member-{number}") for number, member in enumerate(self.members))
-        )
+        saves = (partial(member.save, f"{folder}/member-{number}") for number, member in enumerate(self.members))
+        concurrently(spark, *saves)
         Folder(spark, folder).create_text("model.json", json.dumps({"features": self.features, "shares": self.shares}))
 
     @classmethod

@@ -78,9 +78,8 @@ def recent_features(stored: DataFrame, csv_rows: DataFrame, limit: int = 24) ->
 
 def newest_features(features: DataFrame, limit: int) -> DataFrame:
     """The latest rows of all cities together. Each task passes on only its own ``limit`` latest."""
-    return features.selectExpr(*KEY, *SCORE_COLUMNS, *MEASUREMENTS).orderBy(
-        "event_time", "city_id", ascending=False
-    ).limit(limit)
+    shown = features.selectExpr(*KEY, *SCORE_COLUMNS, *MEASUREMENTS)
+    return shown.orderBy("event_time", "city_id", ascending=False).limit(limit)
 
 
 def export_records(features: DataFrame, cities: DataFrame) -> DataFrame:

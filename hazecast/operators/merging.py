@@ -21,9 +21,8 @@ def with_row_change(merged: DataFrame, stored: DataFrame, incoming: DataFrame, k
     """Tell in ``row_change`` whether a merge 'inserted', 'updated' or 'kept' each of its rows."""
     changes = incoming.selectExpr(*keys).join(stored.selectExpr(*keys, "'updated' AS _change"), list(keys), "left")
     changes = changes.selectExpr(*keys, "coalesce(_change, 'inserted') AS _change")
-    return merged.join(changes, list(keys), "left").selectExpr(
-        *merged.columns, "coalesce(_change, 'kept') AS row_change"
-    )
+    marked = merged.join(changes, list(keys), "left")
+    return marked.selectExpr(*merged.columns, "coalesce(_change, 'kept') AS row_change")
 
 
 def first_available(sources: Mapping[str, DataFrame], label: str) -> DataFrame:

@@ -17,6 +17,9 @@ from hazecast.sinks.versions import Manifest, VersionLog
 _PART = "part"
 _ONLY_PART = "all"
 _UNDATED_PART = "undated"
+# Placeholder times such as the year 1 or 9999 are kept with these days, so that arithmetic on days can't overflow.
+_FIRST_DAY = date(1900, 1, 1)
+_LAST_DAY = date(2999, 12, 31)
 
 
 def _as_days(parts: Iterable[str]) -> list[date]:
@@ -159,8 +162,10 @@ class KeyedTable(_Table):
         return by_part.sortWithinPartitions(_PART, *self.keys)
 
     def _part_name(self) -> str:
-        name = f"coalesce(string({utc_date(self.day_of)}), '{_UNDATED_PART}')" if self.day_of else f"'{_ONLY_PART}'"
-        return f"{name} AS {_PART}"
+        if not self.day_of:
+            return f"'{_ONLY_PART}' AS {_PART}"
+        day = f"least(greatest({utc_date(self.day_of)}, DATE '{_FIRST_DAY}'), DATE '{_LAST_DAY}')"
+        return f"if({self.day_of} IS NULL, '{_UNDATED_PART}', string({day})) AS {_PART}"
 
     def _parts_of(self, rows: DataFrame, within: Iterable[date] | None = None) -> list[str]:
         """One name for each calendar day in ``rows``, however many rows there are."""

@@ -183,7 +183,11 @@ def test_the_command_line_trains_and_forecasts_on_sample_series(spark, tmp_path,
     tables = ["--features", f"{output}/features", "--cities", f"{folder}/cities.parquet"]
     cli.main(["train", *tables, *common, "--sample-if-empty", "--candidates", "ridge"])
     cli.main(["forecast", "--input", folder, "--output", output, *common, "--sample"])
-    trained, predicted = map(json.loads, capsys.readouterr().out.splitlines())
+    cli.main(["model-info", "--models", f"{tmp_path}/models"])
+    trained, predicted, served = map(json.loads, capsys.readouterr().out.splitlines())
+    assert (served["version"], served["model_name"], served["folder"]) == (1, "ridge", trained["folder"])
+    documents = json_documents(Warehouse(spark, output).forecast_documents.location("cities"))
+    assert [document["is_live"] for document in documents] == [False, False]
     assert (trained["training_rows"], predicted["prediction_rows"]) == (2 * 1440, 2 * 72)
 
     own = Warehouse(spark, output).predictions.read().where("city_id = 1")

@@ -1,5 +1,6 @@
 """Streams give the same table whatever the order of deliveries, and after a stop in the middle of a batch."""
 
+from datetime import datetime, timezone
 from pathlib import Path
 
 import pytest
@@ -137,3 +138,13 @@ def test_late_row_repair_reads_old_days_only_for_a_city_that_lacks_recent_rows(s
     deliver((2, 1, 2))
     assert min(days_read) == at(days=-10).date()
     assert column(job.result().where("reading_id >= 0"), "aqi_rolling_24h", "city_id") == [25, 250]
+
+
+def test_placeholder_times_at_the_ends_of_the_calendar_do_not_stop_a_stream(spark, folders):
+    job = WeatherMatch(spark, *folders)
+    for number, moment in enumerate([datetime.min, datetime.max, datetime.min]):
+        row = {"city_id": 1, "event_time": moment.replace(tzinfo=timezone.utc)}
+        land(job, "air_readings", frame(spark, "air_readings", [row | {"reading_id": number}]))
+        land(job, "weather_readings", frame(spark, "weather_readings", [row | {"weather_id": number}]))
+        job.catch_up()
+    assert column(job.result().select("reading_id", "weather_id"), "weather_id", "reading_id") == [2, 1, 2]
