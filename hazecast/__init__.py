@@ -1,3 +1,10 @@
 """Hourly air-quality features, models, forecasts and reports for many cities, as Spark jobs."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few helpers that run in Python workers travel with their tasks, so executors need no copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

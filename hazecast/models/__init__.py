@@ -1,8 +1 @@
 """Training, explaining, registering and serving regressors of the air-quality score."""
-
-import sys
-
-from pyspark import cloudpickle
-
-# The NumPy helpers of this package travel with their tasks, so executors need no copy of the library.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

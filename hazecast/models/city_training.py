@@ -32,7 +32,7 @@ Predictor = Callable[[np.ndarray], np.ndarray]
 
 def _fit(name: str, x: np.ndarray, y: np.ndarray) -> tuple[Predictor, dict[str, Any]]:
     """A candidate's predictor, and the fields in which it would be registered."""
-    if name == Ridge.name:
+    if name not in _GROWERS:
         weights, intercept = Moments.of(np.column_stack([x, y])).ridge()
         return lambda rows: rows @ weights + intercept, {"coefficients": weights, "intercept": intercept, "trees": None}
     trees = _GROWERS[name](x, y)

@@ -1,10 +1,16 @@
 """The models that are trained for each city alone."""
 
+import subprocess
+import sys
+
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 from hazecast.jobs import city_training, forecast
+from hazecast.models import city_ridge, city_serving, network
 from hazecast.models.city_ridge import Moments
+from hazecast.models.city_training import _selected
 from hazecast.models.city_trees import Trees, grow, grow_boosted, grow_forest
 from hazecast.models.registry import schema_check
 from hazecast.plans import learning, runs
@@ -88,6 +94,12 @@ def test_ensembles_learn_a_curve_and_survive_serialisation(grower):
     assert brute_force.metrics(trees.predict(x[300:]), y[300:])["r2"] > 0.9
 
 
+def test_what_runs_in_tasks_loads_on_a_worker_that_lacks_the_library():
+    tasks = [_selected, city_ridge._summarize, city_ridge._solve, city_serving._continued, network._descend]
+    worker = "import pickle, sys; sys.modules['hazecast'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", worker], input=cloudpickle.dumps(tasks), check=True)
+
+
 def test_every_city_registers_its_best_candidate_as_its_next_version(spark, awkward_folder):
     compared = runs.city_model_training_job(spark, awkward_folder)
     expected = exact_city_ridges(awkward_folder)
