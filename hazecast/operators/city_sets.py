@@ -4,6 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from hazecast.functions.clock import period_number
 from hazecast.operators.frames import summarize
 from hazecast.session import broadcast_if_small, materialize, max_broadcast_rows, max_group_rows
 
@@ -62,3 +63,13 @@ def crowded_cities(frame: DataFrame) -> CitySet:
     """The cities with too many rows for one task. Reads only ``city_id``, and also serves any subset of ``frame``."""
     sizes = summarize(frame, ["city_id"], city_rows="count(*)")
     return CitySet.of(sizes.where(f"city_rows > {max_group_rows(frame.sparkSession)}"))
+
+
+def bursty_cities(frame: DataFrame, seconds: int, crowded: CitySet | None = None) -> CitySet:
+    """The cities with too many rows for one task even within a period of ``seconds``. All of them are ``crowded``."""
+    crowded = crowded or crowded_cities(frame)
+    if not crowded.count:
+        return NO_CITIES
+    periods = crowded.inside(frame).selectExpr("city_id", f"{period_number('event_time', seconds)} AS period_no")
+    sizes = summarize(periods, ["city_id", "period_no"], period_rows="count(period_no)")
+    return CitySet.of(sizes.where(f"period_rows > {max_group_rows(frame.sparkSession)}").select("city_id").distinct())

@@ -1,17 +1,18 @@
 """Lag features over true hours instead of rows.
 
-A sliding range window would cost the square of a city's polling rate and sort the city in one task. Instead, an N-hour
-window is put together from three pieces: the row's ``own`` hour so far, the N - 1 ``whole`` hours before that, and the
-``rest`` of the hour N hours back. The first and last are running sums within one city-hour, and the whole hours come
-from hourly totals. A row's ``phase`` is its time within its hour.
+A sliding range window would cost the square of a city's polling rate and sort the city in one task. Instead, time is
+cut into slots of an hour, or of a minute in a city whose hours are too full. An N-hour window is then put together from
+three pieces: the row's ``own`` slot so far, the ``whole`` slots before that, and the ``rest`` of the slot N hours back.
+The first and last are running sums within one slot, and the whole slots come from their totals.
 """
 
 from itertools import product
 
 from pyspark.sql import DataFrame
 
-from hazecast.functions.clock import HOUR, MICROS, period_number
+from hazecast.functions.clock import HOUR, MICROS, MINUTE
 from hazecast.functions.series import SERIES_LENGTH, SHORT_LENGTH
+from hazecast.operators.city_sets import bursty_cities
 from hazecast.operators.frames import summarize, with_columns
 from hazecast.operators.lags import with_lag_defaults
 from hazecast.schemas import KEY, LAGS
@@ -22,56 +23,60 @@ _TOTALS = ("sum", "count")
 
 def clock_lags(features: DataFrame) -> DataFrame:
     """Lag features over the 1, 3 and 24 hours before each row, and the number of scores in those 24 hours."""
-    rows = features.selectExpr(
-        *KEY,
-        "aqi_score",
-        f"{period_number('event_time', HOUR)} AS hour_no",
-        f"pmod(unix_micros(event_time), {HOUR * MICROS}) AS phase",
-    )
-    pieces = _part_hours(rows).join(_whole_hours(rows), ["city_id", "hour_no"])
+    rows = _in_slots(features.selectExpr(*KEY, "aqi_score"))
+    pieces = _part_slots(rows).join(_whole_slots(rows), ["city_id", "slot"])
+    is_recent = f"unix_micros(event_time) - unix_micros(previous_time) <= {HOUR * MICROS}"
     lagged = pieces.selectExpr(
         *KEY,
         "aqi_score",
-        "coalesce(own_last, if(previous_phase >= phase, previous_score, NULL)) AS aqi_lag_1h",
+        f"coalesce(own_last, if({is_recent}, previous_score, NULL)) AS aqi_lag_1h",
         *(f"try_divide({_pieced('sum', span)}, {_pieced('count', span)}) AS aqi_rolling_{span}h" for span in _SPANS),
         f"{_pieced('count', SERIES_LENGTH)} AS scores_in_24h",
     )
     return with_lag_defaults(lagged).selectExpr(*KEY, "aqi_score", *LAGS, "scores_in_24h")
 
 
+def _in_slots(rows: DataFrame) -> DataFrame:
+    """Add the second at which each row's ``slot`` starts, and its ``phase``: the microseconds since then."""
+    marked = bursty_cities(rows, HOUR).marked(rows, "bursty")
+    slot = f"unix_seconds(event_time) - pmod(unix_seconds(event_time), if(bursty, {MINUTE}, {HOUR}))"
+    slotted = marked.selectExpr(*rows.columns, f"{slot} AS slot")
+    return slotted.selectExpr("*", f"unix_micros(event_time) - slot * {MICROS} AS phase")
+
+
 def _pieced(total: str, span: int) -> str:
     return f"(coalesce(rest_{total}_{span}, 0) + coalesce(whole_{total}_{span}, 0) + coalesce(own_{total}, 0))"
 
 
-def _over_hours_before(aggregate: str, hours: int) -> str:
-    return f"{aggregate} OVER (PARTITION BY city_id ORDER BY hour_no RANGE BETWEEN {hours} PRECEDING AND 1 PRECEDING)"
+def _over_slots_before(aggregate: str, seconds: int) -> str:
+    return f"{aggregate} OVER (PARTITION BY city_id ORDER BY slot RANGE BETWEEN {seconds} PRECEDING AND 1 PRECEDING)"
 
 
-def _whole_hours(rows: DataFrame) -> DataFrame:
-    """For each city-hour: the last score of the hour before it, and the totals of the whole hours in each span."""
-    hourly = summarize(
+def _whole_slots(rows: DataFrame) -> DataFrame:
+    """For each slot of a city: the last score of the hour before it, and the totals of the whole slots in each span."""
+    slots = summarize(
         rows,
-        ["city_id", "hour_no"],
-        hour_sum="sum(aqi_score)",
-        hour_count="count(aqi_score)",
-        last_phase="max(phase) FILTER (WHERE aqi_score IS NOT NULL)",
-        last_score="max_by(aqi_score, phase) FILTER (WHERE aqi_score IS NOT NULL)",
+        ["city_id", "slot"],
+        slot_sum="sum(aqi_score)",
+        slot_count="count(aqi_score)",
+        last_time="max(event_time) FILTER (WHERE aqi_score IS NOT NULL)",
+        last_score="max_by(aqi_score, event_time) FILTER (WHERE aqi_score IS NOT NULL)",
     )
     windows = {
-        "previous_phase": _over_hours_before("max(last_phase)", 1),
-        "previous_score": _over_hours_before("max(last_score)", 1),
+        "previous_time": _over_slots_before("last(last_time, true)", HOUR),
+        "previous_score": _over_slots_before("last(last_score, true)", HOUR),
     }
     for total, span in product(_TOTALS, _SPANS):
-        windows[f"whole_{total}_{span}"] = _over_hours_before(f"sum(hour_{total})", span - 1)
-    return with_columns(hourly, windows).selectExpr("city_id", "hour_no", *windows)
+        windows[f"whole_{total}_{span}"] = _over_slots_before(f"sum(slot_{total})", span * HOUR - 1)
+    return with_columns(slots, windows).selectExpr("city_id", "slot", *windows)
 
 
-def _part_hours(rows: DataFrame) -> DataFrame:
+def _part_slots(rows: DataFrame) -> DataFrame:
     """Add each row's ``own`` and ``rest`` pieces. For the latter, every score is copied 3 and 24 hours ahead."""
     copies = rows.selectExpr("*", f"explode(array(0, {SHORT_LENGTH}, {SERIES_LENGTH})) AS shift")
-    shifted = with_columns(copies.where("shift = 0 OR aqi_score IS NOT NULL"), {"hour_no": "hour_no + shift"})
-    so_far = "OVER (PARTITION BY city_id, hour_no ORDER BY phase RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    from_here = "OVER (PARTITION BY city_id, hour_no ORDER BY phase DESC)"
+    shifted = with_columns(copies.where("shift = 0 OR aqi_score IS NOT NULL"), {"slot": f"slot + shift * {HOUR}"})
+    so_far = "OVER (PARTITION BY city_id, slot ORDER BY phase RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    from_here = "OVER (PARTITION BY city_id, slot ORDER BY phase DESC)"
     windows = {"own_last": f"last(if(shift = 0, aqi_score, NULL), true) {so_far}"}
     for total in _TOTALS:
         windows[f"own_{total}"] = f"{total}(if(shift = 0, aqi_score, NULL)) {so_far}"

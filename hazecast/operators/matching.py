@@ -10,10 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from hazecast.functions.clock import MICROS, MINUTE, period_number
-from hazecast.operators.city_sets import NO_CITIES, CitySet, crowded_cities
+from hazecast.operators.city_sets import CitySet, bursty_cities
 from hazecast.operators.frames import summarize, union_all
 from hazecast.schemas import KEY, WEATHER
-from hazecast.session import max_group_rows
 
 TOLERANCE_MINUTES = 90
 TOLERANCE_SECONDS = TOLERANCE_MINUTES * MINUTE
@@ -39,14 +38,8 @@ def in_buckets(readings: DataFrame, buckets: DataFrame) -> DataFrame:
 
 
 def dense_cities(readings: DataFrame, weather: DataFrame, crowded: CitySet | None = None) -> CitySet:
-    """The cities with too many rows for one task in some three hours. Only ``crowded`` ones can be among them."""
-    rows = union_all(feed.where("event_time IS NOT NULL").selectExpr(*KEY) for feed in (readings, weather))
-    crowded = crowded or crowded_cities(rows)
-    if not crowded.count:
-        return NO_CITIES
-    placed = crowded.inside(rows).selectExpr("city_id", f"{_OWN_BUCKET} AS bucket")
-    sizes = summarize(placed, ["city_id", "bucket"], bucket_rows="count(*)")
-    return CitySet.of(sizes.where(f"bucket_rows > {max_group_rows(rows.sparkSession)}").select("city_id").distinct())
+    """The cities in which some three-hour bucket has too many rows for one task."""
+    return bursty_cities(readings.selectExpr(*KEY).union(weather.selectExpr(*KEY)), BUCKET_SECONDS, crowded)
 
 
 def with_nearest_weather(

@@ -151,7 +151,7 @@ def random_forest_holdout(spark: SparkSession, folder: str) -> DataFrame:
 def gradient_boosting_holdout(spark: SparkSession, folder: str) -> DataFrame:
     """The gradient-boosted trees' holdout predictions.
 
-    One row per holdout row, with its label and the unclamped prediction of up to 250 rounds on the train rows of all
+    One row per holdout row, with its label and the unclamped prediction of up to 250 trees on the train rows of all
     cities.
     """
     return _holdout_predictions(GradientBoosting, training_set(spark, folder))

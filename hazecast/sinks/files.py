@@ -19,6 +19,10 @@ class Folder:
     def has(self, name: str = "") -> bool:
         return self._file_system.exists(self._hadoop_path(self.child(name)))
 
+    def is_folder(self) -> bool:
+        """False also for a file, below which HDFS refuses to look."""
+        return self.has() and self._file_system.getFileStatus(self._hadoop_path(self.path)).isDirectory()
+
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted entries of a subfolder; none if it is absent."""
         if not self.has(subfolder):

@@ -40,7 +40,7 @@ def read_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     It may be plain Parquet or a keyed table that the jobs maintain; the latter keeps any further columns.
     """
     table = KeyedTable(spark, path)
-    if table.exists():
+    if Folder(spark, path).is_folder() and table.exists():
         return conformed(table.read(), INPUT_SCHEMAS[name])
     return null_non_finite(spark.read.schema(INPUT_SCHEMAS[name]).parquet(path))
 

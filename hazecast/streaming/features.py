@@ -13,7 +13,7 @@ from hazecast.streaming.base import MergingStreamJob
 
 
 class CurrentFeatures(MergingStreamJob):
-    """Turns the current responses of both services into feature rows as they land, in place of the hourly job.
+    """Turns the current responses of both services into the hourly job's feature rows, as they land.
 
     A reading and its weather may land in different batches, and either may be revised later. So both are kept in
     tables of their own, and each batch rebuilds the feature rows in the time buckets that it reaches.

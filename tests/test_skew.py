@@ -74,6 +74,20 @@ def test_clock_lags_equal_row_lags_on_an_unbroken_hourly_series(spark):
     assert_same_rows(records(clock_lags(rows).select(*KEY, *LAGS)), records(with_lags(rows).select(*KEY, *LAGS)))
 
 
+@pytest.mark.parametrize("group_rows", ["2", "20000"], ids=["by_minute", "by_hour"])
+def test_clock_lags_equal_a_search_of_all_earlier_rows(spark, group_rows):
+    seconds = sorted({random.Random(step).choice([0, 0, 1, 59]) + 900 * (step // 3) for step in range(400)})
+    rows = series(spark, seconds)
+    scores = rows.toPandas().set_index("event_time")["aqi_score"]
+    with session_setting(spark, GROUP_ROWS_SETTING, group_rows):
+        found = clock_lags(rows).orderBy("event_time").toPandas()
+    previous = scores.rolling("1h", closed="left").apply(lambda window: window.dropna().iloc[-1]).fillna(scores)
+    np.testing.assert_array_equal(found["aqi_lag_1h"], previous)
+    for span in ("3h", "24h"):
+        means = scores.rolling(span, closed="left").mean()
+        np.testing.assert_allclose(found[f"aqi_rolling_{span}"], means.fillna(previous))
+
+
 def test_quantiles_of_crowded_cities_are_exact(spark, tiny_groups):
     draw = np.random.default_rng(0)
     values = {
