@@ -10,6 +10,12 @@ def double_literal(value: float) -> str:
     return f"double('{float(value)!r}')"
 
 
+def doubles_literal(values: Iterable[float]) -> str:
+    """A non-empty ARRAY<DOUBLE> literal, written as one text so that even thousands of numbers are quick to parse."""
+    spelled = " ".join(repr(float(value)) for value in values)
+    return f"cast(split('{spelled}', ' ') AS array<double>)"
+
+
 def text_literals(values: Iterable[str]) -> str:
     """Quoted and comma-separated text, for ``IN (...)`` and ``array(...)``."""
     return ", ".join("'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'" for value in values)

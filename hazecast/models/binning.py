@@ -1,21 +1,22 @@
 """Choosing the values between which Spark ML's trees may split.
 
-Spark ML cuts every feature into the same number of equally full bins. That lumps the rare, badly polluted hours into
-one bin, and spends most of the work on features that hardly matter. So train rows are first rounded to levels that
-crowd towards both ends of a feature's range, and of which a feature gets more the more a pilot tree gains from it.
-Spark splits midway between the values that it sees, so the fitted trees apply to unrounded rows as they are.
+Spark ML cuts every feature into equally full bins, which lumps the rare, badly polluted hours into one. So train rows
+are first rounded to levels that crowd towards both ends of a feature's range. Spark splits midway between the values
+that it sees, so the fitted trees apply to unrounded rows as they are.
 """
 
 import math
 from collections.abc import Sequence
+from itertools import pairwise
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
 
-from hazecast.functions.numbers import double_literal
+from hazecast.functions.numbers import doubles_literal
 from hazecast.models.base import SEED
 from hazecast.models.dataset import LABEL, as_vector
-from hazecast.operators.frames import melt, with_columns
+from hazecast.operators.frames import melt, melted_name, with_columns
 from hazecast.operators.quantiles import value_cells
 from hazecast.session import concurrently
 
@@ -23,44 +24,51 @@ MOST_LEVELS = 128
 FEWEST_LEVELS = 8
 PILOT_DEPTH = 6
 
-
-def rounded_to_levels(train: DataFrame, features: Sequence[str]) -> DataFrame:
-    """``train`` with each of ``features`` rounded to the nearest of its up to 128 levels."""
-    importances, quantiles = concurrently(
-        train.sparkSession,
-        lambda: _pilot_importances(train, features),
-        lambda: _quantiles(train, features),
-    )
-    levels = map(_levels, quantiles, importances)
-    return with_columns(train, {name: _nearest(name, own) for name, own in zip(features, levels)})
-
-
-def _pilot_importances(train: DataFrame, features: Sequence[str]) -> list[float]:
-    pilot = DecisionTreeRegressor(labelCol=LABEL, maxDepth=PILOT_DEPTH, maxBins=MOST_LEVELS, seed=SEED)
-    return pilot.fit(train.select(LABEL, as_vector(features).alias("features"))).featureImportances.toArray().tolist()
+# The ascending levels of each feature. A frequent value may be listed several times.
+Levels = dict[str, list[float]]
 
 
-def _quantiles(train: DataFrame, features: Sequence[str]) -> list[list[float]]:
+def all_levels(train: DataFrame, features: Sequence[str]) -> Levels:
     """128 values of each feature, whose ranks are spaced like the cosines of evenly spaced angles."""
 
-    def quantiles_among(lowest_values: str) -> str:
+    def levels_among(lowest_values: str) -> str:
         return f"int(rint(acos(1 - 2 * {lowest_values} / total) / pi() * {MOST_LEVELS}))"
 
     cells = value_cells(melt(train, [], features), ["column_no"])
-    held = f"{quantiles_among('(below + tally)')} - {quantiles_among('below')}"
-    found = cells.selectExpr("column_no", f"explode(array_repeat(lowest, {held}))").collect()
-    return [sorted(value for column_no, value in found if column_no == number) for number in range(len(features))]
+    held = f"{levels_among('(below + tally)')} - {levels_among('below')}"
+    found = sorted(cells.selectExpr(melted_name(features), f"explode(array_repeat(lowest, {held}))").collect())
+    return {name: [value for feature, value in found if feature == name] for name in features}
+
+
+def thinned_levels(train: DataFrame, features: Sequence[str]) -> Levels:
+    """Fewer levels the less a pilot tree gains from a feature, since the work at each node grows with their number."""
+    pilot = DecisionTreeRegressor(labelCol=LABEL, maxDepth=PILOT_DEPTH, maxBins=MOST_LEVELS, seed=SEED)
+    vectors = train.select(LABEL, as_vector(features).alias("features"))
+    tree, levels = concurrently(train.sparkSession, lambda: pilot.fit(vectors), lambda: all_levels(train, features))
+    return {name: _thinned(levels[name], share) for name, share in zip(features, tree.featureImportances.toArray())}
+
+
+def rounded_to_levels(train: DataFrame, levels: Levels) -> DataFrame:
+    """``train`` with each feature that has several levels rounded to the nearest of them."""
+    bins = {name: _by_lower_edge(own) for name, own in levels.items() if own[0] < own[-1]}
+    if not bins:
+        return train
+    bucketizer = Bucketizer(
+        inputCols=list(bins),
+        outputCols=[f"{name}_bin" for name in bins],
+        splitsArray=[[*own.keys(), math.inf] for own in bins.values()],
+    )
+    nearest = {name: f"{doubles_literal(own.values())}[int({name}_bin)]" for name, own in bins.items()}
+    return with_columns(bucketizer.transform(train), nearest).selectExpr(*train.columns)
 
 
-def _levels(quantiles: Sequence[float], importance: float) -> list[float]:
-    count = max(FEWEST_LEVELS, round(len(quantiles) * math.sqrt(importance)))
-    return sorted({quantiles[int((number + 0.5) * len(quantiles) / count)] for number in range(count)})
+def _thinned(levels: Sequence[float], importance: float) -> list[float]:
+    count = max(FEWEST_LEVELS, round(len(levels) * math.sqrt(importance)))
+    return [levels[int((number + 0.5) * len(levels) / count)] for number in range(count)]
 
 
-def _nearest(column: str, levels: Sequence[float]) -> str:
-    """A binary search for the one of the sorted ``levels`` that is nearest to ``column``."""
-    if len(levels) == 1:
-        return double_literal(levels[0])
-    lower, upper = levels[: len(levels) // 2], levels[len(levels) // 2 :]
-    midpoint = double_literal((lower[-1] + upper[0]) / 2)
-    return f"if({column} <= {midpoint}, {_nearest(column, lower)}, {_nearest(column, upper)})"
+def _by_lower_edge(levels: Sequence[float]) -> dict[float, float]:
+    """Each distinct level under the lowest value that is rounded to it. A midpoint goes down, as it does in a tree."""
+    distinct = sorted(set(levels))
+    edges = (math.nextafter((lower + upper) / 2, math.inf) for lower, upper in pairwise(distinct))
+    return dict(zip([-math.inf, *edges], distinct))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.functions.numbers import double_literal
 from hazecast.models.base import PREDICTION, SEED
-from hazecast.models.binning import MOST_LEVELS, rounded_to_levels
+from hazecast.models.binning import MOST_LEVELS, Levels, all_levels, rounded_to_levels, thinned_levels
 from hazecast.models.dataset import LABEL, TrainingSet, as_vector
 from hazecast.schemas import KEY
 from hazecast.session import concurrently, materialize
@@ -37,9 +37,9 @@ VALIDATION_SHARE = 0.1
 _VECTOR = "_features"
 
 
-def _train_vectors(data: TrainingSet) -> DataFrame:
+def _train_vectors(data: TrainingSet, levels: Levels) -> DataFrame:
     """Rows of like scores take the same paths through a tree, so in that order they stay in the processor's cache."""
-    rounded = rounded_to_levels(data.train, data.features).repartition(data.partitions(*PARTITION_ROWS), *KEY)
+    rounded = rounded_to_levels(data.train, levels).repartition(data.partitions(*PARTITION_ROWS), *KEY)
     ordered = rounded.sortWithinPartitions(LABEL, *KEY)
     return materialize(ordered.select(*KEY, LABEL, as_vector(data.features).alias(_VECTOR)))
 
@@ -88,7 +88,8 @@ class RandomForest(_TreeEnsemble):
     def fit(cls, data: TrainingSet) -> "RandomForest":
         """Where the data alone can't occupy every core, the trees are grown as several groves side by side."""
         spark = data.rows.sparkSession
-        vectors, partitions = _train_vectors(data), data.partitions(*PARTITION_ROWS)
+        vectors = _train_vectors(data, thinned_levels(data.train, data.features))
+        partitions = data.partitions(*PARTITION_ROWS)
         groves = max(1, min(spark.sparkContext.defaultParallelism // partitions, MAX_GROVES))
         sizes = [len(range(grove, FOREST_TREES, groves)) for grove in range(groves)]
         growers = [
@@ -123,7 +124,8 @@ class GradientBoosting(_TreeEnsemble):
     def fit(cls, data: TrainingSet) -> "GradientBoosting":
         """Stops early once a tree removes under 0.1% of the squared error on a random tenth of the train rows."""
         drawn = f"pmod(xxhash64({SEED}, {', '.join(KEY)}), 1000) < {round(1000 * VALIDATION_SHARE)} AS _validation"
-        vectors = _train_vectors(data).selectExpr("*", drawn)
+        # Later trees look for what the first one missed, so no feature's levels are thinned.
+        vectors = _train_vectors(data, all_levels(data.train, data.features)).selectExpr("*", drawn)
         booster = GBTRegressor(
             featuresCol=_VECTOR,
             labelCol=LABEL,

@@ -8,7 +8,7 @@ import pytest
 
 from hazecast.jobs import training
 from hazecast.models import network, shapley
-from hazecast.models.binning import FEWEST_LEVELS, MOST_LEVELS, rounded_to_levels
+from hazecast.models.binning import FEWEST_LEVELS, MOST_LEVELS, rounded_to_levels, thinned_levels
 from hazecast.models.dataset import TooFewRowsError
 from hazecast.models.holdout import Holdout, regression_metrics
 from hazecast.models.network import DenseNetwork
@@ -114,7 +114,7 @@ def test_forest_has_all_its_trees_and_stays_inside_the_train_scores(data, fitted
 def test_levels_follow_importance_reach_into_the_tails_and_are_the_nearest(spark):
     rows = spark.range(5000).selectExpr("exp(id / 500) AS pm2_5", "double(hash(id)) AS co", "7D AS o3")
     train = rows.selectExpr("*", "pm2_5 AS aqi_score")
-    rounded = rounded_to_levels(train, rows.columns).toPandas()
+    rounded = rounded_to_levels(train, thinned_levels(train, rows.columns)).toPandas()
     assert rounded[rows.columns].nunique().tolist() == [MOST_LEVELS, FEWEST_LEVELS, 1]
     assert rounded["pm2_5"].max() > rounded["aqi_score"].quantile(0.999)
     distances = np.abs(rounded["aqi_score"].to_numpy()[:, None] - rounded["pm2_5"].unique())
