@@ -9,10 +9,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from hazecast.functions.numbers import double_literal, doubles_literal
 from hazecast.functions.scale import MAX_SCORE
 from hazecast.functions.series import series_lags, starting_series
 from hazecast.models.base import PREDICTION, Regressor
 from hazecast.models.linear import coefficient, linear_score
+from hazecast.models.ridge import Ridge
 from hazecast.operators.frames import summarize, with_columns
 from hazecast.operators.lags import recent_scores
 from hazecast.schemas import CALENDAR, LAGS, MEASUREMENTS
@@ -26,22 +28,34 @@ STEPS_PER_CHECKPOINT = 12
 
 
 def roll_linear_models(inputs: DataFrame, history: DataFrame, models: DataFrame) -> DataFrame:
-    """Forecast every city that has one of the linear ``models``, and add that model's id and version.
+    """Forecast every city that has one of the linear ``models``, and add that model's id and version."""
+    weights = models.selectExpr("city_id", *MODEL_IDENTITY, "intercept", "coefficients")
+    return _folded(inputs.join(weights, "city_id"), history, MODEL_IDENTITY)
+
+
+def roll_model(inputs: DataFrame, history: DataFrame, model: Regressor) -> DataFrame:
+    """Forecast every city with one model of any kind."""
+    if not isinstance(model, Ridge):
+        return _chained(inputs, history, model)
+    coefficients, intercept = model.unscaled()
+    weights = {"coefficients": doubles_literal(coefficients), "intercept": double_literal(intercept)}
+    return _folded(with_columns(inputs, weights), history)
+
+
+def _folded(inputs: DataFrame, history: DataFrame, per_city: Sequence[str] = ()) -> DataFrame:
+    """Forecast rows that carry the ``intercept`` and ``coefficients`` of their city's linear model.
 
     The terms that need no lags are summed for all hours at once. Only the four lag terms are left to the recursion,
     which is a single expression inside the JVM.
     """
-    weighted = with_columns(inputs.join(models, "city_id"), LAG_WEIGHTS | {"known_part": linear_score(KNOWN_AHEAD)})
-    per_city = (*MODEL_IDENTITY, *LAG_WEIGHTS)
-    narrow = weighted.selectExpr(*inputs.drop(*CONDITIONS).columns, "known_part", *per_city)
-    rolled = packed_forecasts(narrow, history, per_city).selectExpr(
-        "*", f"{linear_series('step.known_part')} AS series"
-    )
-    return unpacked_forecasts(rolled, MODEL_IDENTITY).drop("known_part")
+    summed = with_columns(inputs, LAG_WEIGHTS | {"known_part": linear_score(KNOWN_AHEAD)})
+    packed = packed_forecasts(summed.drop("intercept", "coefficients", *CONDITIONS), history, (*per_city, *LAG_WEIGHTS))
+    rolled = packed.selectExpr("*", f"{linear_series('step.known_part')} AS series")
+    return unpacked_forecasts(rolled, per_city).drop("known_part")
 
 
-def roll_model(inputs: DataFrame, history: DataFrame, model: Regressor) -> DataFrame:
-    """Forecast every city with one model of any kind, as a chain of predictions without a shuffle between them."""
+def _chained(inputs: DataFrame, history: DataFrame, model: Regressor) -> DataFrame:
+    """Forecast as a chain of predictions, one for each hour of all cities, without a shuffle between them."""
     filled = with_columns(inputs, {name: f"coalesce({name}, 0)" for name in CONDITIONS})
     rolled = materialize(packed_forecasts(filled, history).selectExpr("*", "start AS series"))
     longest = rolled.selectExpr("coalesce(max(size(steps)), 0)").first()[0]
