@@ -2,8 +2,10 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -11,6 +13,7 @@ from hazecast.session import scratch_folder
 
 BROADCAST_BYTES_SETTING = "spark.hazecast.llm.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 16 << 20
+DOCUMENT_KEY_TYPE = "struct<unnamed: boolean, doc_id: long, body: long>"
 
 
 @dataclass(frozen=True)
@@ -26,11 +29,31 @@ class Staged:
         limit = self.frame.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
         return self.size <= int(limit)
 
+    def renamed(self, **new_names: str) -> "Staged":
+        return Staged(self.frame.withColumnsRenamed(new_names), self.rows, self.size)
+
+    def union(self, other: "Staged") -> "Staged":
+        return Staged(self.frame.unionByName(other.frame), self.rows + other.rows, self.size + other.size)
+
     def join_side(self) -> DataFrame:
-        """The table as the hashed side of a join, so that the other side is never sorted and, if possible, not moved."""
+        """The table as the hashed side of a join, so that the other side is never sorted and, if small, not moved."""
         return self.frame.hint("broadcast" if self.is_small else "shuffle_hash")
 
 
+class Shared[Value]:
+    """A broadcast object of bounded size. Its class travels with it, so executors need no copy of the library."""
+
+    def __init__(self, spark: SparkSession, value: Value):
+        self._pickled = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+
+    @cached_property
+    def value(self) -> Value:
+        return cloudpickle.loads(self._pickled.value)
+
+    def destroy(self) -> None:
+        self._pickled.destroy()
+
+
 def stage(frame: DataFrame, label: str) -> Staged:
     """Write ``frame`` below ``spark.checkpoint.dir``, where it outlives any executor. It goes when Spark exits."""
     spark, measures = frame.sparkSession, Observation()
@@ -79,9 +102,7 @@ def with_facts(rows: DataFrame, key: Column, facts: Staged, columns: Callable[[C
 
 def document_key() -> Column:
     """Tells documents apart even where ids are null or repeated. It orders them by id, with null last."""
-    return F.struct(
-        F.isnull("doc_id").alias("unnamed"), F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("body")
-    )
+    return F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text")).cast(DOCUMENT_KEY_TYPE)
 
 
 def unused_name(frame: DataFrame, name: str) -> str:

@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 1 << 18
@@ -25,12 +25,16 @@ def word_count(text: Column | str) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Keep Arrow batches to a few megabytes however long the texts are, unless the session sets their size."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "4m")
+
+
 def map_batches(
     frame: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
-    """``mapInArrow`` with batches of a few megabytes however long the texts are, unless the session sets their size."""
-    if frame.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        frame.sparkSession.conf.set(_BATCH_BYTES_SETTING, "4m")
+    limit_batches(frame.sparkSession)
     return frame.mapInArrow(task, schema)
 
 
