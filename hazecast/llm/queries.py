@@ -1,16 +1,26 @@
 """Each corpus operator with production settings, over the whole tables in a folder."""
 
 import os
+from itertools import cycle, islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hazecast.llm.decontamination import flag_contamination
+from hazecast.llm.language import fit_language_model, identify_languages
+from hazecast.llm.line_dedup import drop_repeated_lines
+from hazecast.llm.mixing import Recipe, plan_mix
 from hazecast.llm.repetition import repetition_report
+from hazecast.llm.simhash import simhash_groups
+from hazecast.llm.surrogates import replace_personal_data
 from hazecast.llm.token_files import read_token_files, write_token_files
 from hazecast.llm.url_rules import judge_urls, rule_table
 from hazecast.llm.warc import read_archives, resolve_revisits, write_archives
 from hazecast.session import apply_defaults, scratch_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
+SECRET_SETTING = "spark.hazecast.llm.surrogateSecret"
+MIX = Recipe(weights=lambda sources: list(islice(cycle((5, 2, 1)), len(sources))))
 
 # Verdict, host and path.
 URL_RULES = (
@@ -34,6 +44,11 @@ def export_tokens(documents: DataFrame, tokenizer_folder: str | None = None) ->
     return read_token_files(spark, output, with_ids=False)
 
 
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text without the lines that an earlier line of the corpus repeats within one edit."""
+    return drop_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
 def token_stream_index(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:
     """Where each document lies in the packed token stream, with a checksum of its decoded ids."""
     return export_tokens(read_table(spark, folder, "documents"), tokenizer_folder)
@@ -52,7 +67,40 @@ def repetition_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return repetition_report(read_table(spark, folder, "documents"))
 
 
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds a copy of a benchmark item, and which item it resembles most."""
+    flagged = flag_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return flagged.select("doc_id", "contaminated", "item_id", "similarity")
+
+
+def pseudonymised_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text with surrogates for its personal data. Unless the session sets a secret, anyone can redo the draw."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    return replace_personal_data(documents, spark.conf.get(SECRET_SETTING, "unset"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """The words taken from each document when the sources, in order, weigh 5, 2, 1, 5, 2, 1 and so on."""
+    return plan_mix(read_table(spark, folder, "documents"), MIX)
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page may be used, and the rule that says so. Pages that no rule fits are allowed."""
     judged = judge_urls(read_table(spark, folder, "pages"), rule_table(spark, URL_RULES))
     return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash and the first document of its group of near duplicates."""
+    return simhash_groups(read_table(spark, folder, "documents"))
+
+
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language by a model that never saw the held-out quarter, on which it can thus be judged."""
+    documents = read_table(spark, folder, "documents")
+    identified = identify_languages(documents, fit_language_model(documents.where(~_held_out())))
+    return identified.select("doc_id", _held_out().alias("held_out"), "lang_pred", "score")
+
+
+def _held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
