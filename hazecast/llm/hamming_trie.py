@@ -25,7 +25,7 @@ def hamming_links(fingerprints: DataFrame, max_bits: int, node_size: int = 1 <<
     """Links (``left``, ``right``) that connect the distinct values of ``fingerprint`` just as all close pairs would.
 
     Spark walks the top of the tries, with node pairs as rows, and goes deeper wherever a node has more than
-    ``node_size`` fingerprints. A task finishes each remaining pair and returns a spanning forest of what it finds, so
+    ``node_size`` fingerprints. Tasks finish the remaining pairs and return spanning forests of what they find, so
     even a dense cluster is neither gathered in one task nor expanded into all its pairs.
     """
     swapped = F.shiftleft("fingerprint", 32).bitwiseOR(F.shiftrightunsigned("fingerprint", 32))
@@ -48,18 +48,30 @@ def hamming_links(fingerprints: DataFrame, max_bits: int, node_size: int = 1 <<
             break
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for trie, errors, below, level in zip(*batch.columns, strict=True):
-                ordered = np.unique(below.values.to_numpy().view(np.uint64))
-                roots = walk_pair(ordered, level.as_py(), errors.as_py(), max_bits)
-                values = (ordered << np.uint64(32) | ordered >> np.uint64(32) if trie.as_py() else ordered).view(np.int64)
-                linked = np.flatnonzero(roots != np.arange(len(roots)))
-                yield pa.record_batch({"left": values[linked], "right": values[roots[linked]]})
+        for batch in filter(len, batches):
+            walked = [_links_below(*pair, max_bits) for pair in zip(*batch.columns, strict=True)]
+            values, ends = np.unique(np.hstack(walked), return_inverse=True)
+            roots = _unite(np.arange(len(values)), *ends.reshape(2, -1))
+            yield pa.record_batch(list(_to_roots(values, roots)), ["left", "right"])
 
     return map_batches(reduce(DataFrame.unionByName, finished), task, "left long, right long")
 
 
-def walk_pair(keys: np.ndarray, depth: int, errors: int, max_bits: int) -> np.ndarray:
+def _links_below(trie: pa.Scalar, errors: pa.Scalar, keys: pa.ListScalar, depth: pa.Scalar, max_bits: int) -> np.ndarray:
+    ordered = np.unique(keys.values.to_numpy().view(np.uint64))
+    roots = _walk(ordered, depth.as_py(), errors.as_py(), max_bits)
+    if trie.as_py():
+        ordered = ordered << np.uint64(32) | ordered >> np.uint64(32)
+    return _to_roots(ordered.view(np.int64), roots)
+
+
+def _to_roots(values: np.ndarray, roots: np.ndarray) -> np.ndarray:
+    """Two rows: the values that are no roots, and their roots."""
+    linked = np.flatnonzero(roots != np.arange(len(roots)))
+    return np.stack((values[linked], values[roots[linked]]))
+
+
+def _walk(keys: np.ndarray, depth: int, errors: int, max_bits: int) -> np.ndarray:
     """For each of the sorted ``keys`` below a pair of nodes at ``depth``, the first key that close pairs join it to."""
     prefixes, roots = keys >> np.uint64(64 - depth), np.arange(len(keys))
     a_end, b_start = np.searchsorted(prefixes, prefixes[0], "right"), np.searchsorted(prefixes, prefixes[-1])
