@@ -8,12 +8,17 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 GROUP_ROWS_SETTING = "spark.hazecast.maxGroupRows"
 DEFAULT_GROUP_ROWS = 20_000
 BROADCAST_ROWS_SETTING = "spark.hazecast.maxBroadcastRows"
 DEFAULT_BROADCAST_ROWS = 250_000
+BROADCAST_ROW_BYTES = 128
+TABLE_BUCKETS_SETTING = "spark.hazecast.tableBuckets"
+CORES_PER_BUCKET = 32
 
 STARTUP_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -63,6 +68,11 @@ def max_broadcast_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
 
 
+def table_buckets(spark: SparkSession) -> int:
+    """Into how many parts a new keyed table divides each day. By default that grows with the cluster."""
+    return int(spark.conf.get(TABLE_BUCKETS_SETTING, str(1 + spark.sparkContext.defaultParallelism // CORES_PER_BUCKET)))
+
+
 def _shared_folder(spark: SparkSession) -> str:
     """The session's folder under ``spark.checkpoint.dir``. Only a local session may do without that setting."""
     context = spark.sparkContext
@@ -91,12 +101,32 @@ def broadcast_if_small(frame: DataFrame, rows: int) -> DataFrame:
 
 
 def as_lookup(frame: DataFrame) -> DataFrame:
-    """Compute and count the small side of a join first.
+    """Compute and measure the small side of a join first. A wide row counts as several.
 
     Spark can't tell the size of a derived frame, and would have shuffled the large side by the time it found out.
     """
     stored = materialize(frame)
-    return broadcast_if_small(stored, stored.count())
+    rows, size = stored.agg(F.count("*"), F.sum(row_bytes(stored))).first()
+    return broadcast_if_small(stored, max(rows, (size or 0) // BROADCAST_ROW_BYTES))
+
+
+def row_bytes(frame: DataFrame) -> Column:
+    """About how many bytes a row of ``frame`` takes in memory, with its texts and arrays."""
+    return sum(_bytes(F.col(field.name), field.dataType) for field in frame.schema)
+
+
+def _bytes(value: Column, kind: T.DataType) -> Column:
+    if isinstance(kind, T.StringType | T.BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(kind, T.StructType):
+        content = sum(_bytes(value[field.name], field.dataType) for field in kind)
+    elif isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
+        content = 8 * F.array_size(value)
+    elif isinstance(kind, T.ArrayType):
+        content = F.aggregate(value, F.lit(0), lambda total, item: total + _bytes(item, kind.elementType))
+    else:
+        return F.lit(8)
+    return 16 + F.coalesce(content, F.lit(0))
 
 
 @contextmanager

@@ -51,6 +51,13 @@ class DocumentFolder:
         concurrently(self.spark, *(partial(writers[name], self.log.folder.child(parts[name])) for name in parts))
         self.log.publish(version + 1, {"parts": parts})
 
+    def update_json(self, name: str, documents: DataFrame, key: str) -> None:
+        """Publish a JSON set in which ``documents`` replace those with the same ``key`` and the others carry over."""
+        if self.log.latest_version():
+            others = self.read_json(name, like=documents).join(documents.select(key), key, "left_anti")
+            documents = documents.unionByName(others)
+        self.publish(**{name: json_lines(documents)})
+
     def location(self, name: str) -> str:
         """The folder that holds the current edition of a set."""
         version, manifest = self.log.latest()

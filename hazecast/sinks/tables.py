@@ -1,7 +1,9 @@
 """Parquet tables with upserts and repeatable appends."""
 
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import nullcontext
 from datetime import date, timedelta
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -11,7 +13,7 @@ from hazecast.operators.frames import no_rows, union_all, widened
 from hazecast.operators.merging import merge_fields
 from hazecast.operators.ranking import keep_last
 from hazecast.schemas import KEY
-from hazecast.session import apply_defaults, concurrently
+from hazecast.session import apply_defaults, cached, concurrently, table_buckets
 from hazecast.sinks.versions import Manifest, VersionLog
 
 _PART = "part"
@@ -22,8 +24,13 @@ _FIRST_DAY = date(1900, 1, 1)
 _LAST_DAY = date(2999, 12, 31)
 
 
+def _day_name(part: str) -> str:
+    """A part is named after its day, and after its bucket if there are several."""
+    return part.partition("_")[0]
+
+
 def _as_days(parts: Iterable[str]) -> list[date]:
-    return sorted(date.fromisoformat(part) for part in parts if part not in (_ONLY_PART, _UNDATED_PART))
+    return sorted(map(date.fromisoformat, set(map(_day_name, parts)) - {_ONLY_PART, _UNDATED_PART}))
 
 
 class _Table:
@@ -61,19 +68,21 @@ class _Table:
         paths = [self.log.folder.child(manifest["parts"][part]) for part in set(parts) if part in manifest["parts"]]
         return self.spark.read.schema(schema).parquet(*sorted(paths)) if paths else no_rows(self.spark, schema)
 
-    def _publish(self, version: int, schema: StructType, parts: dict[str, str]) -> None:
-        self.log.publish(version, {"schema": schema.toNullable().jsonValue(), "parts": parts})
+    def _publish(self, version: int, schema: StructType, parts: dict[str, str], **layout: int) -> None:
+        self.log.publish(version, {"schema": schema.toNullable().jsonValue(), "parts": parts, **layout})
 
 
 class KeyedTable(_Table):
-    """One row per key, stored by UTC day. A write rewrites only the days that it touches.
+    """One row per key, stored by UTC day and by a hash of the first key. A write rewrites only the parts it touches.
+
+    The number of hash buckets is fixed by ``spark.hazecast.tableBuckets`` when the table is first written.
 
     Args:
         keys: The primary key; its columns are never null.
         order: Columns whose greatest value wins among rows of one key, in whatever order batches arrive. Without
             them an incoming row always wins, and a batch must hold each key once.
         day_of: The timestamp that places a row in a day; it must be the same for all rows of a key. ``None`` keeps
-            the table in one part, which suits tables whose rows nearly all change in every run.
+            all days together, which suits tables whose rows nearly all change in every run.
     """
 
     def __init__(
@@ -91,8 +100,13 @@ class KeyedTable(_Table):
 
     def read_days(self, days: Iterable[date], margin: int = 0) -> DataFrame:
         """The rows of some UTC days and of ``margin`` days around each. Other days' files are not even listed."""
-        wanted = (day + timedelta(step) for day in days for step in range(-margin, margin + 1))
-        return self._scan(self._manifest(), map(date.isoformat, wanted))
+        wanted = {(day + timedelta(step)).isoformat() for day in days for step in range(-margin, margin + 1)}
+        manifest = self._manifest()
+        return self._scan(manifest, (part for part in manifest["parts"] if _day_name(part) in wanted))
+
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The rows of the parts in which ``rows`` would be stored."""
+        return self._scan(self._manifest(), self._parts_of(rows))
 
     def days(self) -> list[date]:
         """The UTC days that have rows."""
@@ -115,13 +129,15 @@ class KeyedTable(_Table):
     def upsert(self, batch: DataFrame, within: Iterable[date] | None = None) -> None:
         """Insert new keys and replace whole rows of known ones. New columns are added; an empty batch is ignored.
 
-        The batch is read once more for its days, unless the caller knows days ``within`` which it lies.
+        The batch is cached while its parts are found, unless the caller has computed it and knows days ``within``
+        which it lies.
         """
         incoming = keep_last(batch, self.keys, self.order) if self.order else batch
-        if self.exists():
+        if not self.exists():
+            self._publish(1, incoming.schema, self._write(self._balanced(incoming)), buckets=self._buckets)
+            return
+        with cached(batch) if within is None else nullcontext():
             self._rewrite(self._parts_of(batch, within), lambda stored: self._replaced(stored, incoming))
-        else:
-            self._publish(1, incoming.schema, self._write(self._balanced(incoming)))
 
     def upsert_fields(self, batch: DataFrame) -> None:
         """Like ``upsert`` for a batch with one row per key, but columns that it lacks keep their stored values."""
@@ -148,7 +164,7 @@ class KeyedTable(_Table):
         written = self._write(rows)
         if unmerged := sorted(written.keys() - parts):
             raise ValueError(f"The batch has rows in days that were not merged: {unmerged}.")
-        self._publish(version + 1, rows.drop(_PART).schema, manifest["parts"] | written)
+        self._publish(version + 1, rows.drop(_PART).schema, manifest["parts"] | written, buckets=self._buckets)
 
     def _replaced(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
         """One shuffle and one sort serve both the merge and the write. No key is hot, as each side has it only once."""
@@ -161,15 +177,23 @@ class KeyedTable(_Table):
         by_part = rows.selectExpr("*", self._part_name()).hint("rebalance", *([_PART] if self.day_of else self.keys))
         return by_part.sortWithinPartitions(_PART, *self.keys)
 
+    @cached_property
+    def _buckets(self) -> int:
+        version, manifest = self.log.latest()
+        return manifest.get("buckets", 1) if version else table_buckets(self.spark)
+
     def _part_name(self) -> str:
-        if not self.day_of:
-            return f"'{_ONLY_PART}' AS {_PART}"
-        day = f"least(greatest({utc_date(self.day_of)}, DATE '{_FIRST_DAY}'), DATE '{_LAST_DAY}')"
-        return f"if({self.day_of} IS NULL, '{_UNDATED_PART}', string({day})) AS {_PART}"
+        name = f"'{_ONLY_PART}'"
+        if self.day_of:
+            day = f"least(greatest({utc_date(self.day_of)}, DATE '{_FIRST_DAY}'), DATE '{_LAST_DAY}')"
+            name = f"if({self.day_of} IS NULL, '{_UNDATED_PART}', string({day}))"
+        if self._buckets > 1:
+            name = f"concat({name}, '_', pmod(xxhash64(string({self.keys[0]})), {self._buckets}))"
+        return f"{name} AS {_PART}"
 
     def _parts_of(self, rows: DataFrame, within: Iterable[date] | None = None) -> list[str]:
-        """One name for each calendar day in ``rows``, however many rows there are."""
-        if within is not None:
+        """One name for each calendar day and bucket in ``rows``, however many rows there are."""
+        if within is not None and self._buckets == 1:
             return [day.isoformat() for day in within]
         return [row[_PART] for row in rows.selectExpr(self._part_name()).distinct().collect()]
 
@@ -182,16 +206,18 @@ class KeyedTable(_Table):
 
 
 class AppendTable(_Table):
-    """A table that only grows, by named batches."""
+    """A table that grows by named batches."""
 
     def append(self, batch: DataFrame, batch_name: str) -> None:
         """Add ``batch`` unless one of that name is already there, so that a repeated run doubles nothing."""
+        if batch_name not in self.log.latest()[1].get("parts", {}):
+            self.put(batch, batch_name)
+
+    def put(self, batch: DataFrame, batch_name: str) -> None:
+        """Add ``batch``, in place of the one of that name if there is one."""
         version, manifest = self.log.latest()
-        parts = manifest.get("parts", {})
-        if batch_name in parts:
-            return
         if version:
             batch = self._scan(manifest, []).unionByName(batch, allowMissingColumns=True)
         folder = self.log.new_data_folder()
         batch.write.parquet(self.log.folder.child(folder))
-        self._publish(version + 1, batch.schema, parts | {batch_name: folder})
+        self._publish(version + 1, batch.schema, manifest.get("parts", {}) | {batch_name: folder})

@@ -8,12 +8,13 @@ import pytest
 from hazecast.operators.batching import successive_batches
 from hazecast.plans import storage
 from hazecast.schemas import KEY
+from hazecast.session import TABLE_BUCKETS_SETTING
 from hazecast.sinks.documents import CSV_OPTIONS, DocumentFolder, csv_files, json_lines, text_files
 from hazecast.sinks.tables import AppendTable, KeyedTable
 from hazecast.sinks.versions import VersionLog
 from hazecast.sources.feature_csv import load_feature_csv, read_csv_lines
 from hazecast.sources.inputs import Inputs
-from tests.support import assert_same_rows, at, column, records, restated, stopped_before_publishing
+from tests.support import assert_same_rows, at, column, records, restated, session_setting, stopped_before_publishing
 
 
 def scores(spark, *rows):
@@ -37,6 +38,19 @@ def test_upsert_replaces_whole_rows_and_rewrites_only_the_days_it_touches(spark,
     assert column(table.read_days([at().date(), at(999).date()]), "aqi_score") == [10]
 
 
+def test_one_late_row_rewrites_only_its_own_bucket_of_its_day(spark, tmp_path):
+    with session_setting(spark, TABLE_BUCKETS_SETTING, "4"):
+        rows = scores(spark, *((city, hour, 1.0) for city in range(40) for hour in (0, 30)))
+        KeyedTable(spark, str(tmp_path)).upsert(rows)
+    table = KeyedTable(spark, str(tmp_path))
+    before, late = set(table.live_folders()), scores(spark, (7, 0, 2.0))
+    table.upsert(late, within=[at().date()])
+    assert (len(before), len(before - set(table.live_folders()))) == (8, 1)
+    assert table.days() == [at().date(), at(30).date()]
+    assert sorted(column(table.read_days([at().date()]), "aqi_score")) == [1] * 39 + [2]
+    assert column(table.read_keys(late), "aqi_score") == [2]
+
+
 def test_upsert_adds_new_columns_and_nulls_those_that_a_batch_lacks(spark, table):
     table.upsert(scores(spark, (1, 0, 5.0)).withColumnRenamed("aqi_score", "co"))
     assert table.read().orderBy(*KEY).select("aqi_score", "co").collect() == [(None, 5), (20, None), (30, None)]
