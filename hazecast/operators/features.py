@@ -32,11 +32,15 @@ def last_per_hour(feed: DataFrame, arrival: Sequence[str]) -> DataFrame:
 def clean_hourly_readings(readings: DataFrame) -> DataFrame:
     """The last reading of each city and UTC hour, with the number of distinct readings in that hour."""
     values = ("ow_aqi", *POLLUTANTS)
-    timed = readings.where("event_time IS NOT NULL")
-    identities = timed.selectExpr("city_id", f"{floor_hour('event_time')} AS event_time", "reading_id")
-    counts = summarize(identities, KEY, readings_in_hour="count(DISTINCT reading_id)")
-    hourly = last_per_hour(timed.selectExpr(*KEY, "reading_id", *values), ["reading_id"])
-    return hourly.join(counts, list(KEY)).selectExpr(*KEY, "measured_at", "reading_id", "readings_in_hour", *values)
+    timed = readings.where("event_time IS NOT NULL").selectExpr(*KEY, "reading_id", *values).distinct()
+    hours = summarize(
+        with_columns(timed, {"event_time": floor_hour("event_time"), "measured_at": "event_time"}),
+        KEY,
+        readings_in_hour="count(*)",
+        latest=f"max(struct(measured_at, reading_id, {', '.join(values)}))",
+    )
+    flat = hours.selectExpr("*", "latest.*")
+    return flat.selectExpr(*KEY, "measured_at", "reading_id", "readings_in_hour", *values)
 
 
 def hourly_weather(weather: DataFrame, window: HourWindow) -> DataFrame:

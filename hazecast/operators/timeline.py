@@ -3,7 +3,7 @@
 A window partitioned by city alone would sort a busy city in a single task. So cities with more rows than
 ``spark.hazecast.maxGroupRows`` are cut into consecutive slices of about that many rows. The cuts follow a count of rows
 per minute, so they adapt to bursts. Each slice borrows the minutes just before it that its windows reach back into,
-and drops them again afterwards. Other cities are one slice each and borrow nothing.
+and drops them again afterwards. Other cities are one slice each, and are shuffled only for the window itself.
 """
 
 from collections.abc import Mapping
@@ -51,13 +51,13 @@ def _evaluate(frame: DataFrame, expressions: Mapping[str, str], history: str, po
 
 def _sliced(frame: DataFrame, crowded: CitySet, lookback: int) -> DataFrame:
     """Every row once in its own ``_city_slice``, and once more, ``_borrowed``, in each later slice that needs it."""
-    by_minute = frame.selectExpr("*", f"{period_number('event_time', MINUTE)} AS _minute")
-    plan = as_lookup(_slice_plan(crowded.inside(by_minute), lookback))
-    copies = by_minute.join(plan, ["city_id", "_minute"], "left").selectExpr(
+    by_minute = crowded.inside(frame).selectExpr("*", f"{period_number('event_time', MINUTE)} AS _minute")
+    cut = by_minute.join(as_lookup(_slice_plan(by_minute, lookback)), ["city_id", "_minute"], "left").selectExpr(
         *frame.columns, "_rows_before", "posexplode(coalesce(_slices, array(0L))) AS (_copy, _slice)"
     )
+    whole = crowded.outside(frame).selectExpr("*", "0L AS _rows_before", "0 AS _copy", "0L AS _slice")
     # One struct as the key keeps Spark from settling for an earlier partitioning by city alone.
-    return copies.selectExpr(
+    return cut.unionByName(whole).selectExpr(
         *frame.columns, "_rows_before", "struct(city_id, _slice) AS _city_slice", "_copy > 0 AS _borrowed"
     )
 

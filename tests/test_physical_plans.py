@@ -80,6 +80,21 @@ def test_a_derived_lookup_is_broadcast_only_while_it_is_small(spark, plan_of):
     assert "Broadcast" in small and "Broadcast" not in large
 
 
+def test_a_few_wide_rows_are_not_broadcast(spark, plan_of):
+    wide = spark.range(5).selectExpr("id", "array_repeat(id, 1000000) AS values")
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert "Broadcast" not in plan_of(spark.range(99).join(session.as_lookup(wide), "id"))
+
+
+def test_only_crowded_cities_are_joined_to_their_slices(spark, small_folder, plan_of):
+    with session_setting(spark, session.GROUP_ROWS_SETTING, "250"):
+        plan = plan_of(features.lag_rolling_features(spark, small_folder))
+    above, below = plan.split("Union")
+    ordinary = "\n".join(line for line in below.splitlines() if not line.lstrip().startswith(":"))
+    assert above.count("Exchange") == 1 and "Join" in below
+    assert "FileScan" in ordinary and not re.search("Join|Exchange", ordinary)
+
+
 def test_intermediate_results_and_scratch_folders_lie_in_the_shared_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.glob("*/rdd-*"))
