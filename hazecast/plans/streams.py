@@ -53,11 +53,12 @@ def stream_hourly_last_reading(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_closed_hours(spark: SparkSession, folder: str) -> DataFrame:
-    """The final reading of each city and hour that the feed, replayed in time order, has left two hours behind.
+    """The last reading of each city and hour, appended for good once the feed has left the hour five days behind.
 
-    Rows are appended once and never revised, so the hours that are still open at the end are not among them.
+    Readings come in their order of arrival. ``is_closed`` is false for the hours that are still open at the end.
+    Readings that fit no open hour go to a table of their own; see ``streaming.closed_hours``.
     """
-    return _replayed(ClosedHours, Inputs(spark, folder), air_readings=_IN_TIME_ORDER)
+    return _replayed(ClosedHours, Inputs(spark, folder), air_readings="reading_id")
 
 
 def stream_latest_record(spark: SparkSession, folder: str) -> DataFrame:

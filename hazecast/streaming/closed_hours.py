@@ -1,30 +1,78 @@
 """Final hourly readings, for consumers that can't take a row back."""
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from hazecast.schemas import POLLUTANTS
-from hazecast.streaming.base import AppendingStreamJob
+from hazecast.functions.clock import HOUR
+from hazecast.session import cached, concurrently
+from hazecast.sinks.tables import AppendTable
+from hazecast.sinks.versions import VersionLog
+from hazecast.streaming.ingest import HourlyLastReading, in_hours
+
+# The feed runs up to four days late.
+DEFAULT_LATENESS = timedelta(days=5)
+MAX_LEAD = timedelta(days=1)
 
-ALLOWED_LATENESS = "2 hours"
+_NOTHING_CLOSED = int(datetime.min.replace(tzinfo=UTC).timestamp())
 
 
-class ClosedHours(AppendingStreamJob):
-    """Appends the last reading of a city and hour once the feed is two hours past that hour's end.
+class ClosedHours(HourlyLastReading):
+    """Appends the last reading of a city and hour to ``closed`` once the feed is ``lateness`` past that hour's end.
 
-    State is bounded by the open hours. The price is that a reading for a closed hour is ignored;
-    ``ingest.HourlyLastReading`` accepts any lateness and revises its table instead.
+    Every reading either takes part in its hour or goes to ``set_aside`` with a reason: 'no_time', 'too_late' for a
+    closed hour, or 'ahead_of_arrival' if it is dated over a day after it was received. The last kind never moves the
+    watermark, so one wrong clock can't close every hour.
+
+    The job keeps its own watermark, one per batch, because Spark's drops late rows without handing them out.
     """
 
-    table_name = "closed_hours"
+    table_name = "pending_hours"
+
+    def __init__(self, *arguments, lateness: timedelta = DEFAULT_LATENESS, **options):
+        super().__init__(*arguments, **options)
+        self.lateness = lateness
+        self.closed = AppendTable(self.spark, self.warehouse.path("closed_hours"))
+        self.set_aside = AppendTable(self.spark, self.warehouse.path("unplaced_readings"))
+        self._watermarks = VersionLog(self.spark, self.warehouse.path("closed_hours_watermark"))
 
     def rows(self) -> DataFrame:
-        reading = f"struct(event_time AS measured_at, reading_id, ow_aqi, {', '.join(POLLUTANTS)})"
-        hours = (
-            self.feed("air_readings")
-            .where("event_time IS NOT NULL")
-            .withWatermark("event_time", ALLOWED_LATENESS)
-            .groupBy("city_id", F.window("event_time", "1 hour"))
-            .agg(F.expr(f"max_by({reading}, struct(event_time, reading_id)) AS reading"))
-        )
-        return hours.selectExpr("city_id", "window.start AS window_start", "window.end AS window_end", "reading.*")
+        return self.feed("air_readings")
+
+    def result(self) -> DataFrame:
+        """The closed hours, and with ``is_closed`` false the last readings so far of those that are still open."""
+        watermark = self._watermark(self._watermarks.latest_version())
+        still_open = self._hours_from(watermark).selectExpr("*", "false AS is_closed")
+        return self.closed.read().selectExpr("*", "true AS is_closed").unionByName(still_open)
+
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        """The watermark advances last, so a repeated batch is either judged as before or skipped."""
+        if self._watermarks.latest_version() > batch_id:
+            return
+        before, name = self._watermark(batch_id), f"batch-{batch_id}"
+        reason = f"""
+            CASE WHEN event_time IS NULL THEN 'no_time'
+                 WHEN unix_seconds(event_time) - unix_seconds(received_at) > {MAX_LEAD.total_seconds()}
+                      THEN 'ahead_of_arrival'
+                 WHEN unix_seconds(event_time) < {before} THEN 'too_late'
+            END"""
+        with cached(batch.selectExpr("*", f"{reason} AS reason")) as judged:
+            placed = judged.where("reason IS NULL")
+            (newest,), *_ = concurrently(
+                self.spark,
+                placed.selectExpr(f"coalesce(max(unix_seconds(event_time)), {before})").first,
+                lambda: self.table.upsert(in_hours(placed)),
+                lambda: self.set_aside.append(judged.where("reason IS NOT NULL"), name),
+            )
+        after = max(before, int(newest - self.lateness.total_seconds()) // HOUR * HOUR)
+        self.closed.append(self._hours_from(before).where(f"window_start < timestamp_seconds({after})"), name)
+        self._watermarks.publish(batch_id + 1, {"closed_before": after})
+
+    def _watermark(self, batches: int) -> int:
+        """The second before which all hours were closed after so many batches."""
+        return self._watermarks.read(batches)["closed_before"] if batches else _NOTHING_CLOSED
+
+    def _hours_from(self, second: int) -> DataFrame:
+        days, first = self.table.days(), datetime.fromtimestamp(second, UTC).date()
+        rows = self.table.read_days([day for day in days if day >= first] or days[-1:])
+        return rows.where(f"unix_seconds(window_start) >= {second}")

@@ -9,6 +9,7 @@ from hazecast.operators.matching import dense_cities, in_buckets, reached_bucket
 from hazecast.session import cached, concurrently, materialize, spread
 from hazecast.sinks.tables import KeyedTable
 from hazecast.sources import payloads
+from hazecast.sources.inputs import Inputs
 from hazecast.streaming.base import MergingStreamJob
 
 
@@ -16,7 +17,8 @@ class CurrentFeatures(MergingStreamJob):
     """Turns the current responses of both services into the hourly job's feature rows, as they land.
 
     A reading and its weather may land in different batches, and either may be revised later. So both are kept in
-    tables of their own, and each batch rebuilds the feature rows in the time buckets that it reaches.
+    tables of their own, and each batch rebuilds the feature rows in the time buckets that it reaches. Features that
+    were delivered into the output folder are imported first, as the stream's table takes their place.
     """
 
     table_name = "features"
@@ -28,6 +30,8 @@ class CurrentFeatures(MergingStreamJob):
         return union_all(feeds).where("endpoint = 'current'")
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
+        if not self.table.exists():
+            Inputs(self.spark, self.warehouse.folder).take_over("stored_features")
         readings = KeyedTable(self.spark, self.warehouse.path("current_air"), order=["response_id", "item_no"])
         weather = KeyedTable(self.spark, self.warehouse.path("current_weather"), order=["response_id"])
         reached = self._store_observations(spread(batch), readings, weather)

@@ -27,6 +27,19 @@ class PayloadIngest(MergingStreamJob):
             concurrently(self.spark, lambda: self.table.upsert(readings), lambda: set_aside(self.warehouse, bodies))
 
 
+def in_hours(readings: DataFrame) -> DataFrame:
+    """Timed readings under the UTC hour that holds them."""
+    return readings.selectExpr(
+        "city_id",
+        f"{floor_hour('event_time')} AS window_start",
+        f"{floor_hour('event_time')} + INTERVAL '1' HOUR AS window_end",
+        "event_time AS measured_at",
+        "reading_id",
+        "ow_aqi",
+        *POLLUTANTS,
+    )
+
+
 class HourlyLastReading(MergingStreamJob):
     """The last reading of each city and UTC hour."""
 
@@ -36,16 +49,7 @@ class HourlyLastReading(MergingStreamJob):
     day_of = "window_start"
 
     def rows(self) -> DataFrame:
-        timed = self.feed("air_readings").where("event_time IS NOT NULL")
-        return timed.selectExpr(
-            "city_id",
-            f"{floor_hour('event_time')} AS window_start",
-            f"{floor_hour('event_time')} + INTERVAL '1' HOUR AS window_end",
-            "event_time AS measured_at",
-            "reading_id",
-            "ow_aqi",
-            *POLLUTANTS,
-        )
+        return in_hours(self.feed("air_readings").where("event_time IS NOT NULL"))
 
 
 class LatestRecord(MergingStreamJob):

@@ -1,25 +1,22 @@
 """Streams that keep lag features right. Both use the sliced batch windows, so a busy city never lands in one task."""
 
-from datetime import date
-from functools import partial
-
 from pyspark.sql import DataFrame
 
+from hazecast.functions.clock import DAY, period_number
 from hazecast.functions.series import SERIES_LENGTH
 from hazecast.operators.city_sets import CitySet, crowded_cities
 from hazecast.operators.features import last_per_instant
 from hazecast.operators.frames import summarize, union_all
 from hazecast.operators.lags import over_preceding, with_lags
-from hazecast.operators.ranking import first_rows, keep_last, latest_rows
+from hazecast.operators.ranking import keep_last, latest_rows
 from hazecast.operators.scoring import with_scores
 from hazecast.schemas import KEY, LAGS
 from hazecast.session import as_lookup, concurrently, materialize
 from hazecast.sinks.tables import AppendTable, KeyedTable
 from hazecast.streaming.base import MergingStreamJob
 
-# How far back an hourly series, even with gaps, usually has the 24 rows that a new row's lags read.
-CONTEXT_DAYS = 3
-
+_DAY_START = f"timestamp_seconds({period_number('event_time', DAY)} * {DAY}) AS day_start"
+_CITY_DAY = ["city_id", "day_start"]
 _SCORED_READING = (*KEY, "reading_id", "aqi_score")
 
 
@@ -61,55 +58,64 @@ class LagsOnArrival(MergingStreamJob):
 
 
 class LateRowRepair(MergingStreamJob):
-    """Scores readings that arrive in any order, and corrects the lags of the stored rows that they affect."""
+    """Scores readings that arrive in any order, and corrects the lags of the stored rows that they affect.
+
+    The job counts its rows by city and day, and so reads only the days that hold the 24 rows on either side of an
+    arrival, however old the reading and however sparse or new its city.
+    """
 
     table_name = "repaired_scores"
 
+    @property
+    def day_counts(self) -> KeyedTable:
+        return KeyedTable(self.spark, self.warehouse.path("repaired_score_days"), _CITY_DAY, day_of=None)
+
     def rows(self) -> DataFrame:
         return with_scores(self.feed("air_readings")).selectExpr(*_SCORED_READING)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        """New and corrected rows are published together, so the table's lags are right after every write."""
-        table, arrived = self.table, materialize(last_per_instant(batch, ["reading_id"]))
-        if not table.exists():
-            table.upsert(with_lags(arrived))
-            return
-        spans = summarize(arrived, ["city_id"], earliest="min(event_time)", latest="max(event_time)")
-        days, spans = concurrently(self.spark, partial(table.days_of, arrived), partial(as_lookup, spans))
-        if days:
-            stored = _surroundings(_within_reach(table, spans, days[0]), spans)
-            table.upsert(materialize(_changed_rows(stored, arrived)))
-
-
-def _changed_rows(surroundings: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The arrivals that win their key, and the stored rows whose lags they change. A repeated reading is neither."""
-    lags = f"struct({', '.join(LAGS)})"
-    stored = surroundings.selectExpr(*_SCORED_READING, "is_context", f"{lags} AS stored_lags")
-    both = union_all([stored, arrived.selectExpr("*", "false AS is_context")])
-    lagged = with_lags(materialize(keep_last(both, KEY, ["reading_id", "stored_lags"])))
-    return lagged.where(f"NOT is_context AND {lags} IS DISTINCT FROM stored_lags").selectExpr(*_SCORED_READING, *LAGS)
-
-
-def _within_reach(table: KeyedTable, spans: DataFrame, first_day: date) -> DataFrame:
-    """Stored rows among which are all that the arrivals need, so that a batch doesn't read the whole history.
-
-    These are the days from shortly before the first arrival. Older days are searched only for the cities that still
-    lack 24 rows of context.
-    """
-    stored_days = table.days()
-    older = [day for day in stored_days if (first_day - day).days > CONTEXT_DAYS]
-    recent = table.read_days(stored_days[len(older) :])
-    if not older:
-        return recent
-    context = summarize(recent.join(spans, "city_id").where("event_time < earliest"), ["city_id"], found="count(*)")
-    lacking = CitySet.of(spans.join(context.where(f"found >= {SERIES_LENGTH}"), "city_id", "left_anti"))
-    return recent.unionByName(lacking.inside(table.read_days(older))) if lacking.count else recent
-
-
-def _surroundings(stored: DataFrame, spans: DataFrame) -> DataFrame:
-    """The stored rows from 24 before each city's first arrival to 24 after its last. Those before are only context."""
-    placed = stored.join(spans, "city_id").selectExpr("*", "event_time < earliest AS is_context")
-    inside = "event_time BETWEEN earliest AND latest"
-    distance = "abs(unix_micros(event_time) - unix_micros(earliest))"
-    nearest = first_rows(placed.where(f"NOT ({inside})"), ["city_id", "is_context"], distance, SERIES_LENGTH)
-    return placed.where(inside).unionByName(nearest)
+        """New and corrected rows are published together, so the table's lags are right after every write.
+
+        Only the counts of the batch's own days change, and those days are always read. So a repeated batch does the
+        same whichever of the two tables was written before the stop.
+        """
+        arrived = materialize(last_per_instant(batch, ["reading_id"]))
+        if self.table.exists():
+            stored = self._surroundings(arrived).selectExpr(*_SCORED_READING, f"struct({', '.join(LAGS)}) AS stored_lags")
+            merged = materialize(keep_last(union_all([stored, arrived]), KEY, ["reading_id", "stored_lags"]))
+            changed = _changed_rows(merged)
+        else:
+            merged, changed = arrived, with_lags(arrived)
+        concurrently(self.spark, lambda: self.table.upsert(changed), lambda: self.day_counts.upsert(_counted(merged)))
+
+    def _surroundings(self, arrived: DataFrame) -> DataFrame:
+        """All stored rows of the arrivals' cities in the arrivals' days and in enough days around those."""
+        self.day_counts.start_from(_counted(self.table.read()))
+        arrival_days = arrived.selectExpr("city_id", _DAY_START, "true AS has_arrivals").distinct()
+        cities = CitySet.of(arrived.select("city_id").distinct())
+        needed = as_lookup(_within_reach(cities.inside(self.day_counts.read()).join(arrival_days, _CITY_DAY, "full")))
+        stored = cities.inside(self.table.read_around(needed.withColumnRenamed("day_start", "event_time")))
+        return stored.selectExpr("*", _DAY_START).join(needed, _CITY_DAY, "left_semi")
+
+
+def _counted(whole_days: DataFrame) -> DataFrame:
+    return summarize(whole_days.selectExpr("city_id", _DAY_START), _CITY_DAY, day_rows="count(*)")
+
+
+def _within_reach(days: DataFrame) -> DataFrame:
+    """The stored days that fewer than 24 of the city's rows separate from a day with arrivals."""
+    in_order = "PARTITION BY city_id ORDER BY day_start"
+    through = days.selectExpr("*", f"coalesce(sum(day_rows) OVER ({in_order}), 0) AS through")
+    spans = through.selectExpr("*", "through - coalesce(day_rows, 0) AS before")
+    behind = f"before - max(if(has_arrivals, through, NULL)) OVER ({in_order})"
+    ahead = f"min(if(has_arrivals, before, NULL)) OVER ({in_order} DESC) - through"
+    apart = spans.selectExpr(*_CITY_DAY, "day_rows", f"least({behind}, {ahead}) AS rows_between")
+    return apart.where(f"day_rows > 0 AND rows_between < {SERIES_LENGTH}").select(*_CITY_DAY)
+
+
+def _changed_rows(merged: DataFrame) -> DataFrame:
+    """The arrivals that won their key, and those of the 24 rows after each whose lags change. Others are context."""
+    is_new = "stored_lags IS NULL"
+    lagged = with_lags(merged, follows_new=over_preceding(f"max({is_new})", SERIES_LENGTH))
+    differs = f"struct({', '.join(LAGS)}) IS DISTINCT FROM stored_lags"
+    return lagged.where(f"{is_new} OR (follows_new AND {differs})").selectExpr(*_SCORED_READING, *LAGS)

@@ -1,12 +1,13 @@
 """Streams give the same table whatever the order of deliveries, and after a stop in the middle of a batch."""
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import pytest
 
 from hazecast import cli
 from hazecast.operators.batching import successive_batches
+from hazecast.plans import streams
 from hazecast.sinks.tables import KeyedTable
 from hazecast.sources.inputs import Inputs
 from hazecast.streaming.alerts import PredictionAlerts
@@ -15,7 +16,16 @@ from hazecast.streaming.features import CurrentFeatures
 from hazecast.streaming.ingest import HourlyLastReading, LatestRecord, PayloadIngest
 from hazecast.streaming.lags import LagsOnArrival, LateRowRepair
 from hazecast.streaming.weather import WeatherMatch
-from tests.support import assert_same_rows, at, column, frame, records, restated, stopped_before_publishing
+from tests.support import (
+    assert_same_rows,
+    at,
+    column,
+    frame,
+    records,
+    restated,
+    stopped_before_publishing,
+    write_inputs,
+)
 
 
 @pytest.fixture
@@ -91,16 +101,37 @@ def test_alert_stream_takes_landed_files_in_small_batches_and_each_only_once(spa
     assert_same_rows(records(job.result()), restated("stream_alerts", awkward_folder).to_pylist())
 
 
-def test_a_closed_hour_is_emitted_once_and_never_revised(spark, folders):
-    job = ClosedHours(spark, *folders)
-    for reading_id, hours in enumerate([0.2, 2.9, 0.5, 3.0, 0.7, 9.0]):
-        land(
-            job,
-            "air_readings",
-            frame(spark, "air_readings", [{"reading_id": reading_id, "city_id": 1, "event_time": at(hours)}]),
-        )
+def test_a_closed_hour_is_emitted_once_and_every_other_reading_is_accounted_for(spark, folders):
+    job = ClosedHours(spark, *folders, lateness=timedelta(hours=2))
+    for number, hours in enumerate([[0.2, 2.9, 40_000], [0.5, 3.0], [0.7, -96, 9.0]]):
+        rows = [{"reading_id": number, "city_id": 1, "event_time": at(hour), "received_at": at(9)} for hour in hours]
+        land(job, "air_readings", frame(spark, "air_readings", rows))
+        with stopped_before_publishing("closed_hours_watermark"):
+            job.catch_up()
         job.catch_up()
-    assert column(job.result(), "measured_at", "window_start") == [at(0.5), at(2.9), at(3.0)]
+    assert column(job.closed.read(), "measured_at", "window_start") == [at(0.5), at(2.9), at(3.0)]
+    assert column(job.result().where("NOT is_closed"), "measured_at") == [at(9)]
+    unplaced = [(row["event_time"], row["reason"]) for row in records(job.set_aside.read(), "event_time")]
+    assert unplaced == [(at(-96), "too_late"), (at(0.7), "too_late"), (at(40_000), "ahead_of_arrival")]
+
+
+def test_no_hour_is_lost_when_readings_come_in_their_order_of_arrival(spark, medium_folder):
+    found = streams.stream_closed_hours(spark, medium_folder)
+    expected = restated("stream_hourly_last_reading", medium_folder).to_pylist()
+    assert_same_rows(records(found.drop("is_closed")), expected)
+    last_closed = max(row["measured_at"] for row in expected) - timedelta(days=5)
+    assert found.where("is_closed").count() == sum(row["window_end"] <= last_closed for row in expected) > 0
+
+
+def test_the_feature_stream_keeps_the_features_that_were_delivered(spark, folders):
+    landing, output = folders
+    write_inputs(Path(output), stored_features=[{"city_id": 1, "event_time": at(-50), "aqi_score": 7.0}])
+    job, body = CurrentFeatures(spark, landing, output, f"{output}/cities.parquet"), '{"list": [{"dt": 1743465600}]}'
+    fetched = {"response_id": 1, "city_id": 1, "endpoint": "current", "fetched_at": at(), "payload": body}
+    land(job, "pollution_responses", frame(spark, "pollution_responses", [fetched]))
+    land(job, "weather_responses", frame(spark, "weather_responses", []))
+    job.catch_up()
+    assert column(Inputs(spark, output)["stored_features"], "event_time", "event_time") == [at(-50), at()]
 
 
 @pytest.mark.parametrize(
@@ -120,24 +151,27 @@ def test_current_features_do_not_depend_on_which_service_is_ahead(spark, awkward
     assert_same_rows(records(job.result()), restated("hourly_feature_job", awkward_folder).to_pylist())
 
 
-def test_late_row_repair_reads_old_days_only_for_a_city_that_lacks_recent_rows(spark, folders, monkeypatch):
-    job, days_read = LateRowRepair(spark, *folders), []
-    read_days = KeyedTable.read_days
-    monkeypatch.setattr(KeyedTable, "read_days", lambda table, days: days_read.extend(days) or read_days(table, days))
+def test_late_row_repair_reads_only_the_days_with_24_rows_on_either_side(spark, folders, monkeypatch):
+    job, files = LateRowRepair(spark, *folders), []
+    read_around = KeyedTable.read_around
+
+    def watched(table: KeyedTable, wanted):
+        files[:] = (rows := read_around(table, wanted)).inputFiles()
+        return rows
 
-    def deliver(*readings: tuple[int, int, int]) -> None:
-        rows = [
-            {"city_id": city, "event_time": at(hour), "reading_id": hour, "ow_aqi": aqi} for city, hour, aqi in readings
-        ]
+    def days_read_for(*readings: tuple[int, float, int]) -> set[int]:
+        rows = [{"city_id": city, "event_time": at(hour), "reading_id": aqi, "ow_aqi": aqi} for city, hour, aqi in readings]
         land(job, "air_readings", frame(spark, "air_readings", rows))
         job.catch_up()
-
-    deliver((2, -230, 5), *((1, hour, 1) for hour in range(-240, 0)))
-    deliver((1, 0, 2))
-    assert min(days_read) == at(days=-3).date()
-    deliver((2, 1, 2))
-    assert min(days_read) == at(days=-10).date()
-    assert column(job.result().where("reading_id >= 0"), "aqi_rolling_24h", "city_id") == [25, 250]
+        return {day for day in range(-11, 2) if any(f"part={at(days=day).date()}" in file for file in files)}
+
+    monkeypatch.setattr(KeyedTable, "read_around", watched)
+    days_read_for((2, -230, 5), *((1, hour, 1) for hour in range(-240, 0)))
+    assert days_read_for((1, 0, 2), (1, -180.5, 2)) == {-9, -8, -7, -1}
+    assert days_read_for((2, 1, 2)) == {-10}
+    assert days_read_for((3, -100, 2)) == set()
+    assert column(job.result().where("reading_id = 2"), "aqi_rolling_24h", "city_id") == [25, 25, 250, 75]
+    assert job.result().where("city_id = 1 AND aqi_rolling_24h > 25").count() == 24
 
 
 def test_placeholder_times_at_the_ends_of_the_calendar_do_not_stop_a_stream(spark, folders):
