@@ -8,16 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from hazecast.functions.clock import instant
 from hazecast.jobs.common import set_aside, store_features, store_weather
 from hazecast.operators.features import current_features, last_per_instant
-from hazecast.operators.matching import dense_cities
+from hazecast.operators.frames import union_all
+from hazecast.operators.matching import dense_cities, in_buckets, reached_buckets, with_nearest_weather
 from hazecast.operators.ranking import keep_last
+from hazecast.schemas import KEY, WEATHER
 from hazecast.session import cached, concurrently, materialize
+from hazecast.sinks.warehouse import Warehouse
 from hazecast.sources import payloads
 from hazecast.sources.inputs import Inputs
+from hazecast.sources.ledger import ResponseLedger
 
 
 @dataclass(frozen=True)
 class HourlyRun:
-    """How many feature rows a run wrote, and those rows as read back."""
+    """How many feature rows a run wrote for new readings, and those rows as read back."""
 
     rows_inserted: int
     written: DataFrame
@@ -26,24 +30,32 @@ class HourlyRun:
 def run(
     spark: SparkSession, input_folder: str, output_folder: str | None, as_of: datetime, since: datetime | None = None
 ) -> HourlyRun:
-    """Ingest the responses of the 'current' endpoints: all of them, or those fetched at or after ``since``.
+    """Ingest the responses of the 'current' endpoints that no run has ingested, if fetched at or after ``since``.
 
-    Ingesting a response again is harmless, so runs may overlap. A run reads no history, so its lag columns are
-    placeholders. Training recomputes them and the repair job rewrites them.
+    A reading and its weather may come in different runs, in either order. A run reads no earlier scores, so the lag
+    columns of new rows are placeholders. Training recomputes them and the repair job rewrites them.
     """
     inputs = Inputs(spark, input_folder, output_folder)
     warehouse = inputs.warehouse
-    is_due = f"fetched_at >= {instant(since)}" if since else "true"
+    is_due = "endpoint = 'current'" + (f" AND fetched_at >= {instant(since)}" if since else "")
+    pollution_ledger, weather_ledger = ResponseLedger(warehouse, "pollution"), ResponseLedger(warehouse, "weather")
+    new_pollution, new_weather = concurrently(
+        spark,
+        lambda: pollution_ledger.pending(inputs.responses("pollution").where(is_due)),
+        lambda: weather_ledger.pending(inputs.responses("weather").where(is_due)),
+    )
+    has_run_before = pollution_ledger.table.exists()
     with (
-        cached(payloads.parse_pollution(inputs.responses("pollution").where(is_due), ["current"])) as pollution_bodies,
-        cached(payloads.parse_current_weather(inputs.responses("weather").where(is_due))) as weather_bodies,
+        cached(payloads.parse_pollution(new_pollution)) as pollution_bodies,
+        cached(payloads.parse_current_weather(new_weather)) as weather_bodies,
     ):
-        items, observations = payloads.pollution_rows(pollution_bodies), payloads.current_weather_rows(weather_bodies)
-        readings = last_per_instant(items, ["response_id", "item_no"])
-        weather = last_per_instant(observations, ["response_id"])
+        items = payloads.pollution_rows(pollution_bodies)
+        weather = last_per_instant(payloads.current_weather_rows(weather_bodies), ["response_id"])
+        nearby = _with_stored_weather(warehouse, weather, items)
 
         def build_features() -> DataFrame:
-            return materialize(current_features(readings, weather, inputs["cities"], dense_cities(items, observations)))
+            readings = last_per_instant(items, ["response_id", "item_no"])
+            return materialize(current_features(readings, nearby, inputs["cities"], dense_cities(items, nearby)))
 
         features, *_ = concurrently(
             spark,
@@ -53,11 +65,44 @@ def run(
             lambda: inputs.take_over("stored_features"),
             lambda: inputs.take_over("latest_records"),
         )
-    newest = keep_last(features, ["city_id"], ["event_time"]).selectExpr("*", f"{instant(as_of)} AS updated_at")
+        if has_run_before:
+            _rematch_earlier_readings(warehouse, weather)
     rows_inserted, written, _ = concurrently(
         spark,
         features.count,
         lambda: store_features(warehouse, features),
-        lambda: warehouse.latest.upsert_fields(newest),
+        lambda: _refresh_latest(warehouse, features, as_of, keep_newer=has_run_before),
     )
+    # Last of all, so that a stopped run is repeated in full.
+    concurrently(spark, lambda: pollution_ledger.record(new_pollution), lambda: weather_ledger.record(new_weather))
     return HourlyRun(rows_inserted, written)
+
+
+def _with_stored_weather(warehouse: Warehouse, weather: DataFrame, readings: DataFrame) -> DataFrame:
+    """The new weather, and what it doesn't replace of the stored weather around the days of ``readings``."""
+    table = warehouse.raw_weather
+    if not table.exists():
+        return weather
+    return last_per_instant(union_all([table.read_days(table.days_of(readings), margin=1), weather]), ["response_id"])
+
+
+def _rematch_earlier_readings(warehouse: Warehouse, weather: DataFrame) -> None:
+    """Set the weather columns, and nothing else, of the ingested readings to which new weather is the nearest."""
+    reached = reached_buckets(weather)
+    days = warehouse.raw_air.days_of(reached)
+    if not days:
+        return
+    readings, nearby = warehouse.raw_air.read_days(days), warehouse.raw_weather.read_days(days, margin=1)
+    stored = warehouse.features.read_keys(in_buckets(readings, reached).select(*KEY), within=days)
+    values = f"struct({', '.join(WEATHER)})"
+    matched = with_nearest_weather(stored.selectExpr("*", f"{values} AS before"), nearby, dense_cities(readings, nearby))
+    warehouse.features.upsert(matched.where(f"{values} IS DISTINCT FROM before").drop("before"))
+
+
+def _refresh_latest(warehouse: Warehouse, features: DataFrame, as_of: datetime, keep_newer: bool) -> None:
+    """The first run overrules an imported record. After that, a late response never displaces a newer reading."""
+    newest = keep_last(features, ["city_id"], ["event_time"]).selectExpr("*", f"{instant(as_of)} AS updated_at")
+    if keep_newer:
+        held = warehouse.latest.read().selectExpr("city_id", "event_time AS held")
+        newest = newest.join(held, "city_id", "left").where("held IS NULL OR held <= event_time").drop("held")
+    warehouse.latest.upsert_fields(newest)
