@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 from types import SimpleNamespace
 from typing import Any
 
@@ -22,7 +22,6 @@ from hazecast.jobs import (
     repair,
     training,
 )
-from hazecast.models.city_training import CANDIDATES
 from hazecast.models.store import MODEL_CLASSES, ModelStore
 from hazecast.plans.catalog import all_queries
 from hazecast.session import build_session
@@ -51,6 +50,10 @@ def _moment(text: str) -> datetime:
     return datetime.now(timezone.utc) if text == "now" else as_utc(datetime.fromisoformat(text))
 
 
+def _hours(text: str) -> timedelta:
+    return timedelta(hours=float(text))
+
+
 _OPTIONS: dict[str, dict[str, Any]] = {
     "--input": {"dest": "input_folder", "required": True, "help": "folder of input tables"},
     "--output": {"dest": "output_folder", "default": None, "help": "folder of maintained tables (default: --input)"},
@@ -107,23 +110,21 @@ def _parser() -> argparse.ArgumentParser:
     own.add_argument("--candidates", nargs="+", choices=list(MODEL_CLASSES))
     own.add_argument("--leak-free", action="store_true", help="use lags as a forecast sees them")
     own.add_argument("--max-weather-missing", type=float, help="share above which a column is left out (default: 0.5)")
-    own.add_argument("--sample-if-empty", action="store_true", help="fill an empty feature table with invented series")
 
     own = command("model-info", _serving_model, "check and describe the fleet-wide model in service", "--models")
     own.add_argument("--model-version", type=int, help="the version to describe instead")
 
-    own = command("train-cities", city_training.run, "train a model for every city", *folders, "--as-of", "--approval")
-    own.add_argument("--candidates", nargs="+", choices=CANDIDATES)
+    command("train-cities", city_training.run, "train a ridge model for every city", *folders, "--as-of", "--approval")
 
     own = command("forecast", forecast.run, "forecast every city", *folders, "--as-of", "--horizon")
     own.add_argument("--models", dest="model_folder", help="serve a fleet-wide model from here, not the registry")
     own.add_argument("--model-version", type=int, help="the version to serve from --models")
     own.add_argument("--no-store", dest="store", action="store_false", help="write nothing")
-    own.add_argument("--sample", action="store_true", help="forecast invented series instead of responses")
 
-    spans = ("--as-of", "--days", "--horizon")
-    own = command("cold-start", cold_start.run, "backfill, train and forecast", *folders, *spans)
+    own = command("cold-start", cold_start.run, "backfill, train and forecast", *folders, "--days", "--horizon")
+    own.add_argument("--as-of", type=_moment, help="ISO time of the run (default: that of a stopped run, else now)")
     own.add_argument("--candidates", nargs="+", choices=list(MODEL_CLASSES))
+    own.add_argument("--ignore-delivered", action="store_true", help="start empty although features were delivered")
 
     own = command("alerts", alert_feed.run, "list each city's alerts", *folders, "--to")
     own.add_argument("--limit", type=int, help="alerts per city, 1 to 500 (default: 20)")
@@ -135,6 +136,7 @@ def _parser() -> argparse.ArgumentParser:
     own.add_argument("--output", dest="output_folder", required=True, help="folder of maintained tables")
     own.add_argument("--cities", dest="cities_table", help="the cities table, for the features and alerts streams")
     own.add_argument("--files-per-batch", type=int)
+    own.add_argument("--lateness", type=_hours, help="hours that closed-hours waits for a reading (default: 120)")
     own.add_argument("--interval", help="keep running and poll this often, such as '5 minutes'")
 
     own = command("query", _run_query, "run a named query", "--input", "--as-of", "--to")

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.jobs.forecast import read_forecast_inputs
-from hazecast.models.city_serving import roll_city_models
+from hazecast.models.recursion import roll_linear_models
+from hazecast.models.registry import serving_models
 from hazecast.operators.city_sets import CitySet
 from hazecast.operators.frames import with_columns
 from hazecast.operators.outlook import forecast_alert_lists, stored_alert_lists
@@ -41,4 +42,4 @@ def run(
 def _fresh_forecast(inputs: Inputs, wanted: CitySet) -> DataFrame:
     future = read_forecast_inputs(inputs, only=wanted).drop(*SCORE_COLUMNS)
     history, registry = wanted.inside(inputs["stored_features"]), wanted.inside(inputs["model_versions"])
-    return roll_city_models(future, history, registry, inputs["cities"])
+    return roll_linear_models(future, history, serving_models(registry, inputs["cities"]))

@@ -1,6 +1,5 @@
-"""The daily training, separately for every city: compare the candidates and register each winner as a new version."""
+"""The daily training, separately for every city: fit its ridge model, judge and explain it, and register it."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -8,17 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.functions.clock import instant
 from hazecast.functions.numbers import text_literals
-from hazecast.jobs.training import train_into_store
 from hazecast.models.city_dataset import CityTrainingSets
-from hazecast.models.city_training import CANDIDATES, WINNER_SCHEMA, select_city_models
-from hazecast.models.dataset import TrainingSet
-from hazecast.models.registry import LINEAR_MODEL_TYPES, MODEL_VERSION, TREE_MODEL_TYPE, by_listed_feature
+from hazecast.models.city_ridge import fit_city_ridges
+from hazecast.models.linear import ranked_importances
+from hazecast.models.registry import LINEAR_MODEL_TYPES, MODEL_VERSION
 from hazecast.models.ridge import Ridge
 from hazecast.models.shapley import TOP_FEATURES
-from hazecast.models.store import ModelStore
-from hazecast.operators.city_sets import crowded_cities
-from hazecast.operators.frames import few_rows, summarize, union_all
-from hazecast.schemas import FEATURES
+from hazecast.operators.frames import summarize
 from hazecast.session import concurrently, materialize
 from hazecast.settings import as_utc
 from hazecast.sources.inputs import Inputs
@@ -32,68 +27,37 @@ class CityTrainingRun:
     entries: DataFrame
 
 
-def _train_on_the_cluster(inputs: Inputs, city_id: int, as_of: datetime, candidates: Sequence[str]) -> tuple:
-    """Train one crowded city like a whole fleet. Returns a row of ``WINNER_SCHEMA`` and the folder of its model."""
-    data = TrainingSet.prepare(inputs["stored_features"].where(f"city_id = {city_id}L"), inputs["cities"])
-    store = ModelStore(inputs.spark, inputs.warehouse.path(f"city_models/{city_id}"))
-    stored = train_into_store(data, store, as_of, candidates)
-    explained = {term["feature"]: term["importance"] for term in stored.metadata["explanation"]["top_features"]}
-    importances = [explained.get(name, 0.0) for name in FEATURES]
-    coefficients, intercept = stored.model.unscaled() if isinstance(stored.model, Ridge) else (None, None)
-    metrics = stored.metadata["candidate_metrics"]
-    return city_id, stored.model.name, metrics, importances, coefficients, intercept, None, stored.folder
+def _trained(inputs: Inputs) -> DataFrame:
+    """All cities train together, and by the same aggregations whatever their size."""
+    data = CityTrainingSets.prepare(inputs["stored_features"], inputs["cities"]).materialized()
+    return materialize(fit_city_ridges(data).join(data.baselines(), "city_id").join(data.holdout_spreads(), "city_id"))
 
 
-def _winners(inputs: Inputs, as_of: datetime, candidates: Sequence[str]) -> DataFrame:
-    """Ordinary cities train side by side, each inside a task. A crowded one takes its turn on the whole cluster."""
-    features = inputs["stored_features"]
-    crowded = crowded_cities(features)
-    data = CityTrainingSets.prepare(features, inputs["cities"], crowded=crowded)
-    large = [
-        _train_on_the_cluster(inputs, row["city_id"], as_of, candidates)
-        for row in crowded.inside(data.profiles).select("city_id").toLocalIterator()
-    ]
-    saved = few_rows(inputs.spark, large, f"{WINNER_SCHEMA}, model_folder string")
-    winners = union_all([select_city_models(crowded.outside(data.rows), candidates), saved])
-    return materialize(winners.join(data.profiles, "city_id"))
-
-
-def _new_entries(winners: DataFrame, registry: DataFrame, as_of: datetime, approval: str | None) -> DataFrame:
+def _new_entries(trained: DataFrame, registry: DataFrame, as_of: datetime, approval: str | None) -> DataFrame:
     """An entry's id follows from its city and the run time, so a repeated run replaces its own entries."""
     entry_id = f"xxhash64(city_id, {instant(as_of)}) & 9223372036854775807"
     newest = summarize(registry.where(f"entry_id <> ({entry_id})"), ["city_id"], last_version=f"max({MODEL_VERSION})")
-    importances = by_listed_feature("importances")
-    terms = f"zip_with(feature_columns, {importances}, (feature, importance) -> struct(feature, importance))"
-    ranked = f"array_sort({terms}, (one, other) -> int(signum(other.importance - one.importance)))"
-    return winners.join(newest, "city_id", "left").selectExpr(
+    return trained.join(newest, "city_id", "left").selectExpr(
         f"{entry_id} AS entry_id",
         "city_id",
         "string(coalesce(last_version, 0) + 1) AS version_text",
         f"string({text_literals([approval]) if approval else 'NULL'}) AS approval",
-        "array(named_struct('tag_name', 'candidate', 'tag_value', model_name)) AS model_tags",
-        f"if(coefficients IS NULL, '{TREE_MODEL_TYPE}', '{LINEAR_MODEL_TYPES[0]}') AS model_type",
+        f"array(named_struct('tag_name', 'candidate', 'tag_value', '{Ridge.name}')) AS model_tags",
+        f"'{LINEAR_MODEL_TYPES[0]}' AS model_type",
         "training_rows",
         "test_rows",
         "feature_columns",
-        f"if(coefficients IS NULL, NULL, {by_listed_feature('coefficients')}) AS weights",
+        "weights",
         "intercept",
-        "candidate_metrics",
+        f"concat(baselines, array(struct('{Ridge.name}' AS candidate, rmse, mae, r2))) AS candidate_metrics",
         "weather_missing",
-        f"slice({ranked}, 1, {TOP_FEATURES}) AS top_features",
+        f"{ranked_importances(TOP_FEATURES)} AS top_features",
         f"{instant(as_of)} AS trained_at",
-        "model_name",
-        "trees",
-        "model_folder",
     )
 
 
 def run(
-    spark: SparkSession,
-    input_folder: str,
-    output_folder: str | None,
-    as_of: datetime,
-    candidates: Sequence[str] = CANDIDATES,
-    approval: str | None = None,
+    spark: SparkSession, input_folder: str, output_folder: str | None, as_of: datetime, approval: str | None = None
 ) -> CityTrainingRun:
     """Train every city that has at least 24 scored rows on its own rows alone.
 
@@ -102,12 +66,8 @@ def run(
     """
     inputs = Inputs(spark, input_folder, output_folder)
     registry = inputs.warehouse.registry
-    winners, _ = concurrently(
-        spark,
-        lambda: _winners(inputs, as_of, candidates),
-        lambda: inputs.take_over("model_versions"),
-    )
-    entries = _new_entries(winners, inputs["model_versions"], as_of, approval)
+    trained, _ = concurrently(spark, lambda: _trained(inputs), lambda: inputs.take_over("model_versions"))
+    entries = _new_entries(trained, inputs["model_versions"], as_of, approval)
     today = [as_utc(as_of).date()]
     registry.upsert(entries, within=today)
-    return CityTrainingRun(winners.count(), registry.read_keys(entries, within=today))
+    return CityTrainingRun(trained.count(), registry.read_keys(entries, within=today))

@@ -3,7 +3,7 @@
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,8 @@ from hazecast.settings import BACKFILL_DAYS, as_utc
 from hazecast.sinks.files import Folder
 from hazecast.sources.inputs import Inputs
 
+_RUN_NAME = "%Y%m%dT%H%M%S%f"
+
 
 @dataclass(frozen=True)
 class ColdStartRun:
@@ -33,20 +35,35 @@ def _once(progress: Folder, stage: Callable[[], dict[str, Any]]) -> dict[str, An
     return json.loads(progress.read_text(note))
 
 
+def _unfinished_or_now(runs: Folder) -> datetime:
+    newest = max(runs.names(), default=None)
+    if newest is None or runs.has(f"{newest}/store_forecast.json"):
+        return datetime.now(UTC)
+    return datetime.strptime(newest, _RUN_NAME).replace(tzinfo=UTC)
+
+
 def run(
     spark: SparkSession,
     input_folder: str,
     output_folder: str | None,
-    as_of: datetime,
+    as_of: datetime | None = None,
     days: int = BACKFILL_DAYS,
     horizon: int | None = None,
     candidates: Sequence[str] = training.DEFAULT_CANDIDATES,
+    ignore_delivered: bool = False,
 ) -> ColdStartRun:
-    """Each stage reads what the one before wrote. A rerun with the same ``as_of`` resumes at the unfinished one."""
+    """Each stage reads what the one before wrote. A rerun with the same ``as_of`` or none resumes where it stopped.
+
+    The new feature table starts empty and takes the place of a delivered one in all later jobs. So where features have
+    been delivered, the run is refused unless ``ignore_delivered`` is true.
+    """
     inputs = Inputs(spark, input_folder, output_folder)
     warehouse = inputs.warehouse
-    models = warehouse.path("models")
-    progress = Folder(spark, warehouse.path(f"cold_starts/{as_utc(as_of):%Y%m%dT%H%M%S%f}"))
+    if not (ignore_delivered or warehouse.features.exists() or inputs["stored_features"].isEmpty()):
+        raise FileExistsError(f"A cold start would hide {inputs.path('stored_features')}; the backfill imports it.")
+    models, runs = warehouse.path("models"), Folder(spark, warehouse.path("cold_starts"))
+    as_of = as_of or _unfinished_or_now(runs)
+    progress = Folder(spark, runs.child(as_utc(as_of).strftime(_RUN_NAME)))
 
     def fill_features() -> dict[str, Any]:
         filled = backfill.run(spark, input_folder, output_folder, as_of, days, import_stored=False)

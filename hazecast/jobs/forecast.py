@@ -1,5 +1,6 @@
 """Batch prediction: forecast up to 72 hours for every city, and store predictions, alerts and documents."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -7,22 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.functions.clock import instant
 from hazecast.models.base import PREDICTION
-from hazecast.models.city_serving import roll_city_models
-from hazecast.models.recursion import roll_model
-from hazecast.models.store import ModelStore
+from hazecast.models.recursion import CONDITIONS, MODEL_IDENTITY, roll_linear_models, roll_model
+from hazecast.models.registry import described_models
+from hazecast.models.store import ModelStore, StoredModel
 from hazecast.operators.city_sets import CitySet
-from hazecast.operators.forecast_input import forecast_inputs
-from hazecast.operators.outlook import forecast_documents
+from hazecast.operators.forecast_input import forecast_inputs, newest_usable_rows
+from hazecast.operators.frames import few_rows
 from hazecast.operators.ranking import keep_last
 from hazecast.operators.scoring import with_prediction_labels
-from hazecast.schemas import KEY
+from hazecast.reports.forecast import MODEL_FIELDS, MODEL_SCHEMA, city_documents
+from hazecast.schemas import KEY, LAGS
 from hazecast.session import concurrently, materialize
 from hazecast.settings import as_utc
-from hazecast.sinks.documents import json_lines
 from hazecast.sinks.warehouse import Warehouse
 from hazecast.sources import payloads
 from hazecast.sources.inputs import Inputs
-from hazecast.sources.sample import sample_forecast_inputs
 
 PREDICTION_ROW = (
     *KEY,
@@ -34,37 +34,49 @@ PREDICTION_ROW = (
     "primary_pollutant",
     "created_at",
 )
+# With its features and its model, a stored prediction or alert can be explained later.
+_STORED_ROW = (*PREDICTION_ROW, *(f"model.{name}" for name in MODEL_IDENTITY), *CONDITIONS, *LAGS)
 _IS_ALERT = "alert_level <> 'normal'"
 
 
 @dataclass(frozen=True)
 class ForecastRun:
-    """The labelled ``predictions`` of a run, one per city and horizon, and their counts."""
+    """The labelled ``predictions`` of a run, one per city and horizon, their counts, and its ``documents``."""
 
     prediction_rows: int
     alert_rows: int
     predictions: DataFrame
+    documents: DataFrame
 
 
 def read_forecast_inputs(inputs: Inputs, horizon: int | None = None, only: CitySet | None = None) -> DataFrame:
     """The future rows of all cities, or of those in ``only``; other cities' responses are then not even parsed."""
-    pollution, weather = inputs.responses("pollution"), inputs.responses("weather")
-    if only is not None:
-        pollution, weather = only.inside(pollution), only.inside(weather)
-    return forecast_inputs(
-        payloads.pollution_rows(payloads.parse_pollution(pollution, ["forecast"])),
-        payloads.forecast_weather_rows(payloads.parse_forecast_weather(weather)),
-        inputs["cities"],
-        horizon,
+
+    def newest(feed: str, parse: Callable, flatten: Callable) -> DataFrame:
+        responses = inputs[f"{feed}_responses"].where("endpoint = 'forecast'")
+        return newest_usable_rows(only.inside(responses) if only else responses, lambda some: flatten(parse(some)))
+
+    pollution, weather = concurrently(
+        inputs.spark,
+        lambda: newest("pollution", payloads.parse_pollution, payloads.pollution_rows),
+        lambda: newest("weather", payloads.parse_forecast_weather, payloads.forecast_weather_rows),
     )
+    return forecast_inputs(pollution, weather, inputs["cities"], horizon)
+
+
+def _roll_city_models(inputs: Inputs, future: DataFrame) -> DataFrame:
+    models = described_models(inputs["model_versions"], inputs["cities"])
+    descriptions = models.selectExpr("city_id", f"struct({', '.join(MODEL_FIELDS)}) AS model")
+    return roll_linear_models(future, inputs["stored_features"], models).join(descriptions, "city_id")
 
 
-def _roll(inputs: Inputs, future: DataFrame, model_folder: str | None, version: int | None) -> DataFrame:
-    history = inputs["stored_features"]
-    if model_folder is None:
-        return roll_city_models(future, history, inputs["model_versions"], inputs["cities"])
-    stored = ModelStore(inputs.spark, model_folder).load(version)
-    return roll_model(future, history, stored.model).selectExpr("*", f"{stored.version} AS model_version")
+def _roll_fleet_model(inputs: Inputs, future: DataFrame, stored: StoredModel) -> DataFrame:
+    name, trained_at = stored.model.name, stored.metadata.get("trained_at")
+    metrics = next((row for row in stored.metadata.get("candidate_metrics", []) if row["candidate"] == name), {})
+    figures = (*map(metrics.get, ("rmse", "mae", "r2")), len(stored.model.features))
+    fields = (None, stored.version, name, trained_at and datetime.fromisoformat(trained_at), *figures)
+    description = few_rows(inputs.spark, [fields], MODEL_SCHEMA).selectExpr("struct(*)").scalar()
+    return roll_model(future, inputs["stored_features"], stored.model).withColumn("model", description)
 
 
 def _import_log(inputs: Inputs) -> None:
@@ -74,17 +86,15 @@ def _import_log(inputs: Inputs) -> None:
         inputs.warehouse.predictions.start_from(with_prediction_labels(last_written).selectExpr(*PREDICTION_ROW))
 
 
-def _store(warehouse: Warehouse, forecast: DataFrame, cities: DataFrame, as_of: datetime, is_live: bool) -> None:
-    """The run time names the appended batches, so repeating a run appends nothing twice."""
-    rows, run_name = forecast.selectExpr(*PREDICTION_ROW), as_utc(as_of).isoformat()
-    nested = forecast_documents(rows, cities, forecast.where("forecast_horizon = 1"), tie_break="forecast_horizon")
-    documents = nested.selectExpr("*", f"{is_live} AS is_live")
+def _store(warehouse: Warehouse, rows: DataFrame, documents: DataFrame, as_of: datetime) -> None:
+    """The run time names the appended batches, so a repeated run takes the place of the first in every table."""
+    run_name = as_utc(as_of).isoformat()
     concurrently(
         warehouse.spark,
         lambda: warehouse.predictions.upsert(keep_last(rows, KEY, ["forecast_horizon"])),
-        lambda: warehouse.prediction_history.append(rows, run_name),
-        lambda: warehouse.alerts.append(rows.where(_IS_ALERT), run_name),
-        lambda: warehouse.forecast_documents.publish(cities=json_lines(documents)),
+        lambda: warehouse.prediction_history.put(rows, run_name),
+        lambda: warehouse.alerts.put(rows.where(_IS_ALERT), run_name),
+        lambda: warehouse.forecast_documents.update_json("cities", documents, key="city_id"),
     )
 
 
@@ -98,9 +108,8 @@ def run(
     model_folder: str | None = None,
     model_version: int | None = None,
     import_stored: bool = True,
-    sample: bool = False,
 ) -> ForecastRun:
-    """Forecast every city that has a usable model and forecast response; other cities keep their old predictions.
+    """Forecast every city that has a usable model and forecast response. Others keep their predictions and document.
 
     Args:
         horizon: Hours to forecast in every city, in place of each city's own setting.
@@ -108,22 +117,25 @@ def run(
         model_folder: A store of fleet-wide models to serve, in place of each city's entry in the registry.
         model_version: The version to serve from ``model_folder``, if not the newest approved one.
         import_stored: Whether a new prediction table starts from the input's ``prediction_log``.
-        sample: Whether to forecast invented series instead of responses. The documents then say ``is_live: false``.
     """
     inputs = Inputs(spark, input_folder, output_folder)
 
     def predict() -> DataFrame:
-        if sample:
-            future = sample_forecast_inputs(inputs["cities"], as_of, horizon)
+        # The recursion fills missing features with 0 and drops them; inside a struct they pass as they are.
+        future = read_forecast_inputs(inputs, horizon).selectExpr(
+            "* EXCEPT (aqi_score, aqi_category)", f"struct({', '.join(CONDITIONS)}) AS conditions"
+        )
+        if model_folder is None:
+            rolled = _roll_city_models(inputs, future)
         else:
-            future = read_forecast_inputs(inputs, horizon)
-        rolled = _roll(inputs, future.drop("aqi_score", "aqi_category"), model_folder, model_version)
+            rolled = _roll_fleet_model(inputs, future, ModelStore(spark, model_folder).load(model_version))
         stamped = with_prediction_labels(rolled).selectExpr("*", f"{instant(as_of)} AS created_at")
-        return materialize(stamped.selectExpr(*PREDICTION_ROW, "model_version"))
+        return materialize(stamped.selectExpr(*PREDICTION_ROW, "model", "conditions.*", *LAGS))
 
     imports = [lambda: _import_log(inputs)] if store and import_stored else []
     forecast, *_ = concurrently(spark, predict, *imports)
+    rows, documents = forecast.selectExpr(*_STORED_ROW), city_documents(forecast, inputs["cities"])
     if store:
-        _store(inputs.warehouse, forecast, inputs["cities"], as_of, is_live=not sample)
-    prediction_rows, alert_rows = forecast.selectExpr("count(*)", f"count_if({_IS_ALERT})").first()
-    return ForecastRun(prediction_rows, alert_rows, forecast)
+        _store(inputs.warehouse, rows, documents, as_of)
+    prediction_rows, alert_rows = rows.selectExpr("count(*)", f"count_if({_IS_ALERT})").first()
+    return ForecastRun(prediction_rows, alert_rows, rows, documents)

@@ -5,9 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.models.city_dataset import CityTrainingSets
-from hazecast.models.linear import feature_spreads, ranked_importances
+from hazecast.models.linear import ranked_importances
 from hazecast.models.registry import serving_models
-from hazecast.models.shapley import BACKGROUND_ROWS, EXPLAINED_ROWS, TOP_FEATURES
+from hazecast.models.shapley import TOP_FEATURES
 from hazecast.operators.frames import summarize
 from hazecast.reports.registry import entry_reports
 from hazecast.schemas import KEY, MEASUREMENTS
@@ -35,9 +35,7 @@ def _explanations(inputs: Inputs, models: DataFrame) -> DataFrame:
     stored_rows = inputs["stored_features"].selectExpr(*columns).join(cached_cities, "city_id", "left_anti")
     rows = stored_rows.unionByName(csv_rows.join(cached_cities, "city_id", "left_semi"))
 
-    prepared = CityTrainingSets.prepare(rows, inputs["cities"], min_rows=2, max_missing=1).rows
-    explained = prepared.where(f"NOT is_train AND position > training_rows - {EXPLAINED_ROWS}")
-    spreads = feature_spreads(explained, is_background=f"position > training_rows - {BACKGROUND_ROWS}")
+    spreads = CityTrainingSets.prepare(rows, inputs["cities"], min_rows=2, max_missing=1).holdout_spreads()
     return models.join(spreads, "city_id").join(cached_cities, "city_id", "left").selectExpr(
         "city_id",
         "entry_id",
@@ -53,10 +51,7 @@ def _explanations(inputs: Inputs, models: DataFrame) -> DataFrame:
 def run(
     spark: SparkSession, registry_table: str, input_folder: str, report_folder: str, output_folder: str | None = None
 ) -> ModelReportRun:
-    """Publish the explanation, metadata and Markdown report of every city that has a valid linear model and data.
-
-    Tree ensembles keep the explanation that their training registered.
-    """
+    """Publish the explanation, metadata and Markdown report of every city that has a valid model and data."""
     inputs = Inputs(spark, input_folder, output_folder)
     registry = read_table(spark, "model_versions", registry_table)
     summaries = materialize(_explanations(inputs, serving_models(registry, inputs["cities"])))

@@ -13,7 +13,8 @@ from hazecast.functions.numbers import double_literal
 from hazecast.models.base import PREDICTION, Regressor
 from hazecast.models.dataset import LABEL, TooFewRowsError, TrainingSet
 from hazecast.models.holdout import baseline_predictions, regression_metrics
-from hazecast.models.shapley import explain
+from hazecast.models.network import DenseNetwork
+from hazecast.models.shapley import SKIPPED, explain
 from hazecast.models.store import MODEL_CLASSES, ModelStore, StoredModel
 from hazecast.operators.frames import few_rows
 from hazecast.operators.quality import MAX_WEATHER_MISSING
@@ -21,10 +22,7 @@ from hazecast.reports.training import training_documents
 from hazecast.schemas import FEATURES
 from hazecast.session import concurrently
 from hazecast.settings import as_utc
-from hazecast.sinks.files import Folder
-from hazecast.sinks.tables import KeyedTable
 from hazecast.sources.inputs import read_table
-from hazecast.sources.sample import sample_history
 
 DEFAULT_CANDIDATES = ("ridge", "random_forest", "hist_gradient_boosting")
 
@@ -85,10 +83,11 @@ def train_into_store(
     candidates: Sequence[str] = DEFAULT_CANDIDATES,
     approval: str | None = None,
 ) -> StoredModel:
-    """Register the best of ``candidates`` with its metadata, explanation and training report."""
+    """Register the best of ``candidates`` with its metadata, report and, unless it is the network, explanation."""
     winner, metrics = train_and_select(data, candidates)
     metadata = {
         "model_name": winner.name,
+        "model_version": store.next_version(),
         "approval": approval,
         "trained_at": f"{as_utc(as_of):%Y-%m-%dT%H:%M:%SZ}",
         "label": LABEL,
@@ -98,15 +97,11 @@ def train_into_store(
         "training_rows": data.holdout.rows,
         "test_rows": data.holdout.test_rows,
         "candidate_metrics": metrics,
-        "explanation": explain(winner, data.test).summary,
+        "explanation": SKIPPED if isinstance(winner, DenseNetwork) else explain(winner, data.test).summary,
     }
     return store.register(winner, metadata, training_documents(metadata))
 
 
-def _is_empty(spark: SparkSession, feature_table: str) -> bool:
-    return not Folder(spark, feature_table).has() or read_table(spark, "stored_features", feature_table).isEmpty()
-
-
 def run(
     spark: SparkSession,
     feature_table: str,
@@ -117,7 +112,6 @@ def run(
     approval: str | None = None,
     leak_free: bool = False,
     max_weather_missing: float = MAX_WEATHER_MISSING,
-    sample_if_empty: bool = False,
 ) -> TrainingRun:
     """Train one model for all cities. Raises ``TooFewRowsError`` with fewer than 24 scored rows.
 
@@ -125,11 +119,8 @@ def run(
         approval: The status to register the winner with. An approved version is served before newer ones.
         leak_free: Whether to train on lags as a forecast sees them, which don't hold the row's own score.
         max_weather_missing: The share of rows in which a weather column may be missing and still be trained on.
-        sample_if_empty: Whether a feature table that is absent or empty is first filled with invented series.
     """
     cities = read_table(spark, "cities", cities_table)
-    if sample_if_empty and _is_empty(spark, feature_table):
-        KeyedTable(spark, feature_table).upsert(sample_history(cities, as_of))
     features = read_table(spark, "stored_features", feature_table)
     data = TrainingSet.prepare(features, cities, leak_free, max_weather_missing)
     stored = train_into_store(data, ModelStore(spark, model_folder), as_of, candidates, approval)

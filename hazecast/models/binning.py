@@ -10,29 +10,21 @@ from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import DataFrame
 
 from hazecast.functions.numbers import doubles_literal
-from hazecast.models.base import SEED
-from hazecast.models.dataset import LABEL, as_vector
 from hazecast.operators.frames import melt, melted_name, with_columns
 from hazecast.operators.quantiles import value_cells
-from hazecast.session import concurrently
-
-MOST_LEVELS = 128
-FEWEST_LEVELS = 8
-PILOT_DEPTH = 6
 
 # The ascending levels of each feature. A frequent value may be listed several times.
 Levels = dict[str, list[float]]
 
 
-def all_levels(train: DataFrame, features: Sequence[str]) -> Levels:
-    """128 values of each feature, whose ranks are spaced like the cosines of evenly spaced angles."""
+def feature_levels(train: DataFrame, features: Sequence[str], count: int) -> Levels:
+    """``count`` values of each feature, whose ranks are spaced like the cosines of evenly spaced angles."""
 
     def levels_among(lowest_values: str) -> str:
-        return f"int(rint(acos(1 - 2 * {lowest_values} / total) / pi() * {MOST_LEVELS}))"
+        return f"int(rint(acos(1 - 2 * {lowest_values} / total) / pi() * {count}))"
 
     cells = value_cells(melt(train, [], features), ["column_no"])
     held = f"{levels_among('(below + tally)')} - {levels_among('below')}"
@@ -40,14 +32,6 @@ def all_levels(train: DataFrame, features: Sequence[str]) -> Levels:
     return {name: [value for feature, value in found if feature == name] for name in features}
 
 
-def thinned_levels(train: DataFrame, features: Sequence[str]) -> Levels:
-    """Fewer levels the less a pilot tree gains from a feature, since the work at each node grows with their number."""
-    pilot = DecisionTreeRegressor(labelCol=LABEL, maxDepth=PILOT_DEPTH, maxBins=MOST_LEVELS, seed=SEED)
-    vectors = train.select(LABEL, as_vector(features).alias("features"))
-    tree, levels = concurrently(train.sparkSession, lambda: pilot.fit(vectors), lambda: all_levels(train, features))
-    return {name: _thinned(levels[name], share) for name, share in zip(features, tree.featureImportances.toArray())}
-
-
 def rounded_to_levels(train: DataFrame, levels: Levels) -> DataFrame:
     """``train`` with each feature that has several levels rounded to the nearest of them."""
     bins = {name: _by_lower_edge(own) for name, own in levels.items() if own[0] < own[-1]}
@@ -62,11 +46,6 @@ def rounded_to_levels(train: DataFrame, levels: Levels) -> DataFrame:
     return with_columns(bucketizer.transform(train), nearest).selectExpr(*train.columns)
 
 
-def _thinned(levels: Sequence[float], importance: float) -> list[float]:
-    count = max(FEWEST_LEVELS, round(len(levels) * math.sqrt(importance)))
-    return [levels[int((number + 0.5) * len(levels) / count)] for number in range(count)]
-
-
 def _by_lower_edge(levels: Sequence[float]) -> dict[float, float]:
     """Each distinct level under the lowest value that is rounded to it. A midpoint goes down, as it does in a tree."""
     distinct = sorted(set(levels))

@@ -1,22 +1,24 @@
 """A separate model matrix for every city, as if each were the only one."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
 from hazecast.functions.numbers import double_literal
 from hazecast.models.dataset import IS_LABELLED, LABEL, MIN_TRAINING_ROWS
-from hazecast.models.holdout import train_size
+from hazecast.models.holdout import baseline_predictions, regression_metrics, train_size
+from hazecast.models.linear import feature_spreads
 from hazecast.models.registry import FEATURE_NAMES
+from hazecast.models.shapley import BACKGROUND_ROWS, EXPLAINED_ROWS
 from hazecast.operators.calendar import with_local_calendar, with_zone
 from hazecast.operators.city_sets import CitySet, crowded_cities
-from hazecast.operators.frames import with_columns
+from hazecast.operators.frames import summarize, with_columns
 from hazecast.operators.lags import with_lags
 from hazecast.operators.quality import MAX_WEATHER_MISSING
 from hazecast.operators.quantiles import city_quantiles
 from hazecast.operators.timeline import with_position
 from hazecast.schemas import FEATURES, KEY, MEASUREMENTS, WEATHER
-from hazecast.session import as_lookup, concurrently
+from hazecast.session import as_lookup, concurrently, materialize
 
 
 @dataclass(frozen=True)
@@ -65,6 +67,22 @@ class CityTrainingSets:
             profiles.selectExpr("city_id", "training_rows", "test_rows", "weather_missing", "feature_columns"),
         )
 
+    def materialized(self) -> "CityTrainingSets":
+        """The same sets, computed once for several uses."""
+        return replace(self, rows=materialize(self.rows))
+
+    def baselines(self) -> DataFrame:
+        """Each city's ``baselines``: the holdout metrics of the three naive forecasts."""
+        means = summarize(self.rows.where("is_train"), ["city_id"], train_mean=f"avg({LABEL})")
+        test = self.rows.where("NOT is_train").join(means, "city_id")
+        metrics = regression_metrics(test, baseline_predictions("train_mean"), ["city_id"])
+        return summarize(metrics, ["city_id"], baselines="sort_array(collect_list(struct(candidate, rmse, mae, r2)))")
+
+    def holdout_spreads(self) -> DataFrame:
+        """The ``linear.feature_spreads`` of each city's last 100 holdout rows, against the last 50."""
+        explained = self.rows.where(f"NOT is_train AND position > training_rows - {EXPLAINED_ROWS}")
+        return feature_spreads(explained, is_background=f"position > training_rows - {BACKGROUND_ROWS}")
+
 
 def _profiles(observations: DataFrame, crowded: CitySet, max_missing: float) -> DataFrame:
     """Missing fractions count all of a city's rows, medians only the labelled ones."""

@@ -21,7 +21,7 @@ from hazecast.models.linear import linear_score
 from hazecast.models.registry import by_listed_feature
 from hazecast.models.ridge import PENALTY, Ridge
 from hazecast.schemas import FEATURES
-from hazecast.session import as_lookup, materialize
+from hazecast.session import as_lookup
 
 _MOMENTS_SCHEMA = "city_id bigint, rows bigint, mean array<double>, scatter array<double>"
 _MODEL_SCHEMA = "city_id bigint, coefficients array<double>, intercept double"
@@ -85,8 +85,11 @@ def _solve(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def fit_city_ridges(data: CityTrainingSets) -> DataFrame:
-    """Each city's profile with its model (``weights`` by ``feature_columns``, ``intercept``) and holdout metrics."""
-    rows = materialize(data.rows)
+    """Each city's profile with its model (``weights`` by ``feature_columns``, ``intercept``) and holdout metrics.
+
+    ``data`` is read twice, so it should be materialized.
+    """
+    rows = data.rows
     train = rows.where("is_train").selectExpr("city_id", *FEATURES, LABEL).sortWithinPartitions("city_id")
     summaries = train.mapInPandas(_summarize, _MOMENTS_SCHEMA).repartition("city_id").sortWithinPartitions("city_id")
     models = as_lookup(summaries.mapInPandas(_solve, _MODEL_SCHEMA))

@@ -136,12 +136,11 @@ class TrainingSet:
             for name, mean, variance, lowest, highest in zip(columns, *figures)
         }
 
-    def partitions(self, fewest_rows: int, most_rows: int) -> int:
-        """One partition per core, or as near to that as keeps each within the given numbers of train rows."""
-        cores, rows = self.rows.sparkSession.sparkContext.defaultParallelism, self.holdout.train_rows
-        return max(min(cores, rows // fewest_rows), math.ceil(rows / most_rows))
+    def shuffled_train(self, partition_rows: int, min_partitions: int = 1) -> DataFrame:
+        """The train rows in partitions and an order that look random, but follow from the rows alone.
 
-    def shuffled_train(self, partitions: int) -> DataFrame:
-        """The train rows in an order that looks random but is the same whenever a lost partition is recomputed."""
+        So neither the cluster's size nor the recomputation of a lost partition changes a model that is fitted on them.
+        """
+        partitions = max(min_partitions, math.ceil(self.holdout.train_rows / partition_rows))
         hashed = self.train.selectExpr("*", f"xxhash64({', '.join(KEY)}) AS _shuffle")
         return hashed.repartition(partitions, "_shuffle").sortWithinPartitions("_shuffle", *KEY).drop("_shuffle")

@@ -27,14 +27,14 @@ from hazecast.session import cached
 HIDDEN_UNITS = (48, 24)
 DROPOUT = 0.1
 PASSES = 25
-BATCH_ROWS = (8, 64)
+BATCH_ROWS = 16
 LEARNING_RATE = 0.003
 MOMENTUM_DECAY = 0.9
 ENERGY_DECAY = 0.999
 # Decay of the input weights, which keeps spikes in features of little use from reaching the prediction.
 INPUT_DECAY = 1.0
 MIN_TRAIN_ROWS = 96
-PARTITION_ROWS = (2_000, 200_000)
+PARTITION_ROWS = 50_000
 
 _DESCENT_SCHEMA = "rows double, parameters array<double>"
 
@@ -74,26 +74,23 @@ def _gradient(layers: list[np.ndarray], x: np.ndarray, y: np.ndarray, kept: np.n
 
 def _descend(start: np.ndarray, number: int, chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Pass ``number`` of Adam over one partition, whose last column is the label. The rate falls from pass to pass."""
+    matrices = [chunk.to_numpy() for chunk in chunks]
+    if not matrices:
+        return
     random = np.random.default_rng([SEED, number, TaskContext.get().partitionId()])
-    rate = LEARNING_RATE * (1 - number / PASSES)
+    rows, rate = random.permutation(np.vstack(matrices)), LEARNING_RATE * (1 - number / PASSES)
     parameters = start.copy()
+    layers = _layers(parameters, rows.shape[1] - 1)
     momentum, energy = np.zeros_like(start), np.zeros_like(start)
-    steps = rows = 0
-    for chunk in chunks:
-        layers = _layers(parameters, chunk.shape[1] - 1)
-        rows += len(chunk)
-        batch_rows = np.clip(len(chunk) / 100, *BATCH_ROWS)
-        for batch in np.array_split(random.permutation(chunk.to_numpy()), math.ceil(len(chunk) / batch_rows)):
-            kept = (random.random((len(batch), HIDDEN_UNITS[0])) >= DROPOUT) / (1 - DROPOUT)
-            gradient = _gradient(layers, batch[:, :-1], batch[:, -1], kept)
-            steps += 1
-            momentum += (1 - MOMENTUM_DECAY) * (gradient - momentum)
-            energy += (1 - ENERGY_DECAY) * (gradient**2 - energy)
-            deviation = np.sqrt(energy / (1 - ENERGY_DECAY**steps)) + 1e-7
-            parameters -= rate * momentum / (1 - MOMENTUM_DECAY**steps) / deviation
-            layers[0][:-1] *= 1 - rate * INPUT_DECAY
-    if rows:
-        yield pd.DataFrame({"rows": [float(rows)], "parameters": [parameters]})
+    for step, batch in enumerate(np.array_split(rows, math.ceil(len(rows) / BATCH_ROWS)), start=1):
+        kept = (random.random((len(batch), HIDDEN_UNITS[0])) >= DROPOUT) / (1 - DROPOUT)
+        gradient = _gradient(layers, batch[:, :-1], batch[:, -1], kept)
+        momentum += (1 - MOMENTUM_DECAY) * (gradient - momentum)
+        energy += (1 - ENERGY_DECAY) * (gradient**2 - energy)
+        deviation = np.sqrt(energy / (1 - ENERGY_DECAY**step)) + 1e-7
+        parameters -= rate * momentum / (1 - MOMENTUM_DECAY**step) / deviation
+        layers[0][:-1] *= 1 - rate * INPUT_DECAY
+    yield pd.DataFrame({"rows": [float(len(rows))], "parameters": [parameters]})
 
 
 @dataclass(frozen=True)
@@ -114,7 +111,7 @@ class DenseNetwork(SavedAsJson):
         columns = (f"{data.scaling[name].standardized(name)} AS {name}" for name in (*data.features, LABEL))
         average = Summarizer.mean(array_to_vector(F.col("parameters")), F.col("rows"))
         parameters = _initial_parameters(len(data.features))
-        with cached(data.shuffled_train(data.partitions(*PARTITION_ROWS)).selectExpr(*columns)) as matrix:
+        with cached(data.shuffled_train(PARTITION_ROWS).selectExpr(*columns)) as matrix:
             for number in range(PASSES):
                 descended = matrix.mapInPandas(partial(_descend, parameters, number), _DESCENT_SCHEMA)
                 parameters = descended.select(average).first()[0].toArray()

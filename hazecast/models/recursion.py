@@ -49,21 +49,21 @@ def _folded(inputs: DataFrame, history: DataFrame, per_city: Sequence[str] = ())
     which is a single expression inside the JVM.
     """
     summed = with_columns(inputs, LAG_WEIGHTS | {"known_part": linear_score(KNOWN_AHEAD)})
-    packed = packed_forecasts(summed.drop("intercept", "coefficients", *CONDITIONS), history, (*per_city, *LAG_WEIGHTS))
+    packed = _packed(summed.drop("intercept", "coefficients", *CONDITIONS), history, (*per_city, *LAG_WEIGHTS))
     rolled = packed.selectExpr("*", f"{linear_series('step.known_part')} AS series")
-    return unpacked_forecasts(rolled, per_city).drop("known_part")
+    return _unpacked(rolled, per_city).drop("known_part")
 
 
 def _chained(inputs: DataFrame, history: DataFrame, model: Regressor) -> DataFrame:
     """Forecast as a chain of predictions, one for each hour of all cities, without a shuffle between them."""
     filled = with_columns(inputs, {name: f"coalesce({name}, 0)" for name in CONDITIONS})
-    rolled = materialize(packed_forecasts(filled, history).selectExpr("*", "start AS series"))
+    rolled = materialize(_packed(filled, history).selectExpr("*", "start AS series"))
     longest = rolled.selectExpr("coalesce(max(size(steps)), 0)").first()[0]
     for horizon in range(1, longest + 1):
         rolled = _advanced(rolled, model)
         if horizon % STEPS_PER_CHECKPOINT == 0:
             rolled = materialize(rolled)
-    return unpacked_forecasts(rolled)
+    return _unpacked(rolled)
 
 
 def _advanced(rolled: DataFrame, model: Regressor) -> DataFrame:
@@ -74,7 +74,7 @@ def _advanced(rolled: DataFrame, model: Regressor) -> DataFrame:
     return predicted.selectExpr("city_id", "steps", "start", f"concat(series, array({_clamped(PREDICTION)})) AS series")
 
 
-def packed_forecasts(inputs: DataFrame, history: DataFrame, per_city: Sequence[str] = ()) -> DataFrame:
+def _packed(inputs: DataFrame, history: DataFrame, per_city: Sequence[str] = ()) -> DataFrame:
     """One row per city: its ``per_city`` columns, the others as ``steps``, and the series to ``start`` from."""
     keys = ("city_id", *per_city)
     columns = [name for name in inputs.columns if name not in (*keys, "forecast_horizon", *LAGS)]
@@ -82,7 +82,7 @@ def packed_forecasts(inputs: DataFrame, history: DataFrame, per_city: Sequence[s
     return packed.selectExpr(*keys, "steps", f"{starting_series('scores')} AS start")
 
 
-def unpacked_forecasts(rolled: DataFrame, per_city: Sequence[str] = ()) -> DataFrame:
+def _unpacked(rolled: DataFrame, per_city: Sequence[str] = ()) -> DataFrame:
     """One row per step with the lags it saw and its prediction, from a ``series`` that continues ``start``."""
     keys = ("city_id", *per_city)
     steps = rolled.selectExpr(*keys, "series", "size(start) AS known", "posexplode_outer(steps) AS (done, step)")

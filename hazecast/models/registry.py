@@ -12,10 +12,6 @@ from hazecast.schemas import FEATURES
 LINEAR_MODEL_TYPES = ("sklearn", "tensorflow_keras")
 APPROVED_STATUSES = ("approved", "production", "prod")
 
-# The type of the forests and boosted trees that the per-city training registers. They have no weights.
-TREE_MODEL_TYPE = "tree_ensemble"
-IS_TREE_ENSEMBLE = f"model_type = '{TREE_MODEL_TYPE}'"
-
 MODEL_VERSION = whole_number_or_zero("version_text")
 FEATURE_NAMES = f"array({text_literals(FEATURES)})"
 
@@ -23,32 +19,24 @@ _MODEL_COLUMNS = ("model_type", "feature_columns", "weights", "intercept")
 _UNKNOWN_FEATURES = f"array_except(feature_columns, {FEATURE_NAMES})"
 _CHOICES = ("none", "latest", "approved", "pinned")
 
+# 'ok', or the first reason why an entry can't be served.
+_VERDICT = f"""
+    CASE WHEN model_type IS NULL OR model_type NOT IN ({text_literals(LINEAR_MODEL_TYPES)})
+              THEN 'unsupported_model_type'
+         WHEN feature_columns IS NULL OR size(feature_columns) = 0 THEN 'missing_feature_schema'
+         WHEN size({_UNKNOWN_FEATURES}) > 0 THEN 'unknown_feature_schema'
+         WHEN weights IS NULL OR exists(array_append(weights, intercept), weight -> {finite("weight")} IS NULL)
+              THEN 'missing_model_artifact'
+         WHEN size(weights) <> size(feature_columns) THEN 'feature_count_mismatch'
+         ELSE 'ok'
+    END"""
+
 
 def by_listed_feature(values: str) -> str:
     """An array that follows the 25 features, restated in the order of an entry's ``feature_columns``."""
     return f"transform(feature_columns, listed -> element_at({values}, int(array_position({FEATURE_NAMES}, listed))))"
 
 
-def can_hold_trees(registry: DataFrame) -> bool:
-    """Whether the registry has the columns in which the per-city training stores tree ensembles."""
-    return "trees" in registry.columns
-
-
-def _verdict(registry: DataFrame) -> str:
-    """'ok', or the first reason why an entry can't be served."""
-    types = (*LINEAR_MODEL_TYPES, TREE_MODEL_TYPE) if can_hold_trees(registry) else LINEAR_MODEL_TYPES
-    return f"""
-        CASE WHEN model_type IS NULL OR model_type NOT IN ({text_literals(types)}) THEN 'unsupported_model_type'
-             WHEN feature_columns IS NULL OR size(feature_columns) = 0 THEN 'missing_feature_schema'
-             WHEN size({_UNKNOWN_FEATURES}) > 0 THEN 'unknown_feature_schema'
-             WHEN {IS_TREE_ENSEMBLE} THEN 'ok'
-             WHEN weights IS NULL OR exists(array_append(weights, intercept), weight -> {finite("weight")} IS NULL)
-                  THEN 'missing_model_artifact'
-             WHEN size(weights) <> size(feature_columns) THEN 'feature_count_mismatch'
-             ELSE 'ok'
-        END"""
-
-
 def _is_approved(status: str) -> str:
     return rf"{status} RLIKE r'(?i)\A(?:{'|'.join(APPROVED_STATUSES)})\z'"
 
@@ -87,7 +75,7 @@ def schema_check(registry: DataFrame) -> DataFrame:
     return registry.selectExpr(
         "entry_id",
         "city_id",
-        f"{_verdict(registry)} AS verdict",
+        f"{_VERDICT} AS verdict",
         "coalesce(array_size(feature_columns), 0) AS feature_count",
         f"coalesce(sort_array(array_compact({_UNKNOWN_FEATURES})), array()) AS unknown_features",
     )
@@ -98,18 +86,35 @@ def serving_entries(registry: DataFrame, cities: DataFrame, *columns: str) -> Da
 
     An invalid entry is never replaced by an older one, which nobody has chosen.
     """
-    return version_choice(registry, cities, *_MODEL_COLUMNS, *columns).where(f"{_verdict(registry)} = 'ok'")
-
+    return version_choice(registry, cities, *_MODEL_COLUMNS, *columns).where(f"{_VERDICT} = 'ok'")
 
-def serving_models(registry: DataFrame, cities: DataFrame) -> DataFrame:
-    """The linear ones among the ``serving_entries``.
 
-    ``coefficients`` restates the weights in the order of the 25 features, so that predicting needs no lookup by name.
-    """
+def _with_coefficients(valid: DataFrame) -> DataFrame:
+    """Restate the weights in the order of the 25 features, so that predicting needs no lookup by name."""
     own_weights = "zip_with(feature_columns, weights, (listed, weight) -> if(listed = feature, weight, 0D))"
-    coefficients = f"transform({FEATURE_NAMES}, feature -> {array_sum(own_weights)})"
-    linear = serving_entries(registry, cities).where(f"NOT ({IS_TREE_ENSEMBLE})")
-    return linear.selectExpr("*", f"{coefficients} AS coefficients")
+    return valid.selectExpr("*", f"transform({FEATURE_NAMES}, feature -> {array_sum(own_weights)}) AS coefficients")
+
+
+def valid_models(registry: DataFrame) -> DataFrame:
+    """All entries that could be served, with their ``coefficients`` for the 25 features."""
+    return _with_coefficients(registry.where(f"{_VERDICT} = 'ok'"))
+
+
+def serving_models(registry: DataFrame, cities: DataFrame, *columns: str) -> DataFrame:
+    """The ``serving_entries`` with their ``coefficients`` for the 25 features."""
+    return _with_coefficients(serving_entries(registry, cities, *columns))
+
+
+def described_models(registry: DataFrame, cities: DataFrame) -> DataFrame:
+    """The ``serving_models`` with their training time in seconds, and the name and metrics of their best candidate."""
+    models = _with_best_candidates(serving_models(registry, cities, "trained_at", "candidate_metrics"))
+    metrics = {f"model_{name}": finite(f"candidate_metrics[fitted.place].{name}") for name in ("rmse", "mae", "r2")}
+    facts = {
+        "model_name": "fitted.candidate",
+        "trained_at": "timestamp_seconds(unix_seconds(trained_at))",
+        "feature_count": "size(feature_columns)",
+    }
+    return with_columns(models, metrics | facts)
 
 
 def readiness(registry: DataFrame, cities: DataFrame) -> DataFrame:
@@ -119,7 +124,7 @@ def readiness(registry: DataFrame, cities: DataFrame) -> DataFrame:
         "coalesce(city <> '' AND tz_name <> '' AND lat <> 0 AND lon <> 0, false) AS settings_ok",
         f"{is_known_zone(cities.sparkSession, 'tz_name')} AS zone_known",
     )
-    verdicts = version_choice(with_columns(registry, {"verdict": _verdict(registry)}), cities, "verdict")
+    verdicts = version_choice(with_columns(registry, {"verdict": _VERDICT}), cities, "verdict")
     return settings.join(verdicts, "city_id").selectExpr(
         *settings.columns,
         "coalesce(verdict, 'model_registry_unavailable') AS model_status",
@@ -127,17 +132,21 @@ def readiness(registry: DataFrame, cities: DataFrame) -> DataFrame:
     )
 
 
-def candidate_selection(registry: DataFrame) -> DataFrame:
-    """Each past training's best fitted candidate and best baseline by RMSE; the earlier one wins a tie."""
+def _with_best_candidates(registry: DataFrame) -> DataFrame:
+    """Add the ``rmse``, ``place`` and ``candidate`` of the best ``fitted`` model and of the best ``naive`` one."""
     placed = f"""transform(candidate_metrics,
                            (tried, place) -> struct({finite("tried.rmse")} AS rmse, place, tried.candidate))"""
     ranked = registry.selectExpr("*", f"sort_array(filter({placed}, tried -> tried.rmse IS NOT NULL)) AS ranking")
-    best = ranked.selectExpr(
+    return ranked.selectExpr(
         "*",
         "get(filter(ranking, tried -> NOT startswith(tried.candidate, 'baseline_')), 0) AS fitted",
         "get(filter(ranking, tried -> startswith(tried.candidate, 'baseline_')), 0) AS naive",
     )
-    return best.selectExpr(
+
+
+def candidate_selection(registry: DataFrame) -> DataFrame:
+    """Each past training's best fitted candidate and best baseline by RMSE; the earlier one wins a tie."""
+    return _with_best_candidates(registry).selectExpr(
         "entry_id",
         "city_id",
         "fitted.candidate AS best_candidate",

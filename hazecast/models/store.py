@@ -17,11 +17,6 @@ from hazecast.sinks.versions import VersionLog
 MODEL_CLASSES = {model.name: model for model in (Ridge, RandomForest, GradientBoosting, DenseNetwork)}
 
 
-def load_model(spark: SparkSession, name: str, version_folder: str) -> Regressor:
-    """Read the model of the kind ``name`` that is saved in a version's folder."""
-    return MODEL_CLASSES[name].load(spark, f"{version_folder}/model")
-
-
 class UnusableModelError(RuntimeError):
     """No model can be served. ``verdict`` says why, in the words of ``registry.schema_check``."""
 
@@ -47,9 +42,12 @@ class ModelStore:
         self.spark = spark
         self.log = VersionLog(spark, folder)
 
+    def next_version(self) -> int:
+        return self.log.latest_version() + 1
+
     def register(self, model: Regressor, metadata: Mapping[str, Any], documents: Mapping[str, str]) -> StoredModel:
         """Save ``model`` as the next version, beside ``documents``, which maps file names to their text."""
-        version = self.log.latest_version() + 1
+        version = self.next_version()
         folder = self.log.new_data_folder()
         model.save(self.spark, self.log.folder.child(f"{folder}/model"))
         for name, text in documents.items():
@@ -79,7 +77,7 @@ class ModelStore:
         self._require(set(features) <= set(FEATURES), "unknown_feature_schema")
         self._require(self.log.folder.has(f"{metadata['folder']}/model"), "missing_model_artifact")
         folder = self.log.folder.child(metadata["folder"])
-        model = load_model(self.spark, metadata["model_name"], folder)
+        model = MODEL_CLASSES[metadata["model_name"]].load(self.spark, f"{folder}/model")
         self._require(list(model.features) == features, "feature_count_mismatch")
         return StoredModel(version, model, metadata, folder)
 

@@ -2,142 +2,107 @@
 
 import json
 from dataclasses import dataclass
-from functools import partial
 from typing import Any, ClassVar, Self
 
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 
-from hazecast.functions.numbers import double_literal
 from hazecast.models.base import PREDICTION, SEED
-from hazecast.models.binning import MOST_LEVELS, Levels, all_levels, rounded_to_levels, thinned_levels
+from hazecast.models.binning import feature_levels, rounded_to_levels
 from hazecast.models.dataset import LABEL, TrainingSet, as_vector
-from hazecast.schemas import KEY
-from hazecast.session import concurrently, materialize
+from hazecast.session import materialize
 from hazecast.sinks.files import Folder
 
 FOREST_TREES = 250
 FOREST_DEPTH = 14
 FOREST_LEAF_ROWS = 2
+# Spark builds a histogram of every level of every feature for each node, and this forest has up to millions of nodes.
+FOREST_LEVELS = 32
 
-BOOSTING_STAGES = 250
+BOOSTING_ROUNDS = 250
 BOOSTING_RATE = 0.06
-# Each level of each tree is a pass over the data, and deep trees with small leaves remove the most error per pass.
-BOOSTING_DEPTH = 8
+BOOSTING_DEPTH = 3
 BOOSTING_LEAF_ROWS = 5
-BOOSTING_TOLERANCE = 0.001
+BOOSTING_LEVELS = 128
 
-# The fewest and most rows of a partition. Each builds and shuffles its own histograms for every node, whatever its
-# size, so small partitions multiply the work of growing a tree.
-PARTITION_ROWS = (50_000, 1_000_000)
-MAX_GROVES = 10
-HISTOGRAM_MEMORY_MB = 256
-VALIDATION_SHARE = 0.1
+# Each partition builds and shuffles its own histograms for every node, whatever its size, so they should be large.
+PARTITION_ROWS = 500_000
+MIN_PARTITIONS = 1
 
 _VECTOR = "_features"
+_COMMON_SETTINGS = {"featuresCol": _VECTOR, "labelCol": LABEL, "predictionCol": PREDICTION, "seed": SEED}
 
 
-def _train_vectors(data: TrainingSet, levels: Levels) -> DataFrame:
-    """Rows of like scores take the same paths through a tree, so in that order they stay in the processor's cache."""
-    rounded = rounded_to_levels(data.train, levels).repartition(data.partitions(*PARTITION_ROWS), *KEY)
-    ordered = rounded.sortWithinPartitions(LABEL, *KEY)
-    return materialize(ordered.select(*KEY, LABEL, as_vector(data.features).alias(_VECTOR)))
+def _train_vectors(data: TrainingSet, levels: int) -> DataFrame:
+    """All train rows, with every feature rounded to the same number of levels."""
+    shuffled = data.shuffled_train(PARTITION_ROWS, MIN_PARTITIONS)
+    rounded = rounded_to_levels(shuffled, feature_levels(data.train, data.features, levels))
+    return materialize(rounded.select(LABEL, as_vector(data.features).alias(_VECTOR)))
 
 
 @dataclass(frozen=True)
 class _TreeEnsemble:
-    """The weighted mean of one or more Spark ML tree models."""
+    """A Spark ML tree model and the features that it takes."""
 
-    member_class: ClassVar[type]
+    ensemble_class: ClassVar[type]
 
     features: tuple[str, ...]
-    members: list[Any]
-    shares: list[float]
+    ensemble: Any
 
     def predict(self, frame: DataFrame) -> DataFrame:
-        scored, terms = frame.withColumn(_VECTOR, as_vector(self.features)), []
-        for member, share in zip(self.members, self.shares):
-            scored = member.transform(scored)
-            terms.append(f"{double_literal(share)} * {member.getPredictionCol()}")
-        return scored.selectExpr(*frame.columns, f"{' + '.join(terms)} AS {PREDICTION}")
+        return self.ensemble.transform(frame.withColumn(_VECTOR, as_vector(self.features))).drop(_VECTOR)
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the reduction in squared error; all 0 if no tree splits."""
-        pooled = sum(share * member.featureImportances.toArray() for member, share in zip(self.members, self.shares))
-        return dict(zip(self.features, (pooled / (pooled.sum() or 1)).tolist()))
+        return dict(zip(self.features, self.ensemble.featureImportances.toArray().tolist()))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        saves = (partial(member.save, f"{folder}/member-{number}") for number, member in enumerate(self.members))
-        concurrently(spark, *saves)
-        Folder(spark, folder).create_text("model.json", json.dumps({"features": self.features, "shares": self.shares}))
+        self.ensemble.save(f"{folder}/trees")
+        Folder(spark, folder).create_text("model.json", json.dumps({"features": self.features}))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
         fields = json.loads(Folder(spark, folder).read_text("model.json"))
-        loads = (partial(cls.member_class.load, f"{folder}/member-{number}") for number in range(len(fields["shares"])))
-        return cls(tuple(fields["features"]), concurrently(spark, *loads), fields["shares"])
+        return cls(tuple(fields["features"]), cls.ensemble_class.load(f"{folder}/trees"))
 
 
 class RandomForest(_TreeEnsemble):
     """250 trees on bootstrap samples, at most 14 deep, with every feature eligible at every split."""
 
     name: ClassVar[str] = "random_forest"
-    member_class = RandomForestRegressionModel
+    ensemble_class = RandomForestRegressionModel
 
     @classmethod
     def fit(cls, data: TrainingSet) -> "RandomForest":
-        """Where the data alone can't occupy every core, the trees are grown as several groves side by side."""
-        spark = data.rows.sparkSession
-        vectors = _train_vectors(data, thinned_levels(data.train, data.features))
-        partitions = data.partitions(*PARTITION_ROWS)
-        groves = max(1, min(spark.sparkContext.defaultParallelism // partitions, MAX_GROVES))
-        sizes = [len(range(grove, FOREST_TREES, groves)) for grove in range(groves)]
-        growers = [
-            RandomForestRegressor(
-                featuresCol=_VECTOR,
-                labelCol=LABEL,
-                predictionCol=f"_grove_{grove}",
-                numTrees=size,
-                maxDepth=FOREST_DEPTH,
-                maxBins=MOST_LEVELS,
-                minInstancesPerNode=FOREST_LEAF_ROWS,
-                featureSubsetStrategy="all",
-                maxMemoryInMB=HISTOGRAM_MEMORY_MB // groves,
-                # With few rows, remembering each one's nodes is cheaper than sending the trees with every pass.
-                cacheNodeIds=groves > 1,
-                # Spark adds the partition's number to the seed, and no two samples should share one.
-                seed=SEED + grove * partitions,
-            )
-            for grove, size in enumerate(sizes)
-        ]
-        members = concurrently(spark, *(partial(grower.fit, vectors) for grower in growers))
-        return cls(data.features, members, [size / FOREST_TREES for size in sizes])
+        grower = RandomForestRegressor(
+            **_COMMON_SETTINGS,
+            numTrees=FOREST_TREES,
+            maxDepth=FOREST_DEPTH,
+            maxBins=FOREST_LEVELS,
+            minInstancesPerNode=FOREST_LEAF_ROWS,
+            featureSubsetStrategy="all",
+            # Remembering each row's nodes is cheaper than sending the growing trees with every pass.
+            cacheNodeIds=True,
+            maxMemoryInMB=128,
+        )
+        return cls(data.features, grower.fit(_train_vectors(data, FOREST_LEVELS)))
 
 
 class GradientBoosting(_TreeEnsemble):
-    """Up to 250 trees on binned features, each fitted to the squared error that the earlier ones leave."""
+    """250 shallow trees. The first is a rough starting estimate, and each other adds 6% of what it finds is missing."""
 
     name: ClassVar[str] = "hist_gradient_boosting"
-    member_class = GBTRegressionModel
+    ensemble_class = GBTRegressionModel
 
     @classmethod
     def fit(cls, data: TrainingSet) -> "GradientBoosting":
-        """Stops early once a tree removes under 0.1% of the squared error on a random tenth of the train rows."""
-        drawn = f"pmod(xxhash64({SEED}, {', '.join(KEY)}), 1000) < {round(1000 * VALIDATION_SHARE)} AS _validation"
-        # Later trees look for what the first one missed, so no feature's levels are thinned.
-        vectors = _train_vectors(data, all_levels(data.train, data.features)).selectExpr("*", drawn)
         booster = GBTRegressor(
-            featuresCol=_VECTOR,
-            labelCol=LABEL,
-            predictionCol="_boosted",
-            maxIter=BOOSTING_STAGES,
-            stepSize=BOOSTING_RATE,
+            **_COMMON_SETTINGS,
+            maxIter=BOOSTING_ROUNDS,
+            # Spark fits the gradient of the squared error, which is twice the residual.
+            stepSize=BOOSTING_RATE / 2,
             maxDepth=BOOSTING_DEPTH,
-            maxBins=MOST_LEVELS,
+            maxBins=BOOSTING_LEVELS,
             minInstancesPerNode=BOOSTING_LEAF_ROWS,
-            validationTol=BOOSTING_TOLERANCE,
-            seed=SEED,
         )
-        if 0 < vectors.where("_validation").count() < data.holdout.train_rows:
-            booster.setValidationIndicatorCol("_validation")
-        return cls(data.features, [booster.fit(vectors)], [1.0])
+        return cls(data.features, booster.fit(_train_vectors(data, BOOSTING_LEVELS)))

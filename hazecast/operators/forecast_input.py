@@ -1,36 +1,46 @@
 """The future rows over which a model is rolled."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
 from hazecast.operators.calendar import city_zones, with_local_calendar
-from hazecast.operators.city_sets import NO_CITIES
+from hazecast.operators.city_sets import NO_CITIES, CitySet
 from hazecast.operators.frames import with_columns
 from hazecast.operators.matching import with_nearest_weather
-from hazecast.operators.ranking import first_rows
+from hazecast.operators.ranking import first_rows, keep_last
 from hazecast.operators.scoring import with_scores
 from hazecast.schemas import CALENDAR, MEASUREMENTS, SCORE_COLUMNS
+from hazecast.session import materialize
 from hazecast.settings import MAX_HORIZON, clamp_horizon
 
 INPUT_ROW = ("city_id", "forecast_horizon", "event_time", *SCORE_COLUMNS, *MEASUREMENTS, *CALENDAR)
 
 
-def _newest_response(items: DataFrame) -> DataFrame:
-    """The items of each city's newest response. Each input task passes on only its own newest, before the shuffle."""
-    ranked = items.selectExpr("*", "rank() OVER (PARTITION BY city_id ORDER BY response_id DESC) AS _age")
-    return ranked.where("_age = 1").drop("_age")
+def newest_usable_rows(responses: DataFrame, flatten: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows that ``flatten`` makes of each city's newest response that has any.
+
+    Only the newest response of a city is parsed at first, and its older ones only if that gave no rows.
+    """
+    newest = materialize(flatten(keep_last(responses, ["city_id"], ["response_id"])))
+    lacking = CitySet.of(responses.select("city_id").distinct().join(newest, "city_id", "left_anti"))
+    if not lacking.count:
+        return newest
+    age = "rank() OVER (PARTITION BY city_id ORDER BY response_id DESC) AS _age"
+    return newest.unionByName(flatten(lacking.inside(responses)).selectExpr("*", age).where("_age = 1").drop("_age"))
 
 
 def forecast_inputs(
     pollution: DataFrame, weather: DataFrame, cities: DataFrame, horizon: int | None = None
 ) -> DataFrame:
-    """The first hours of each city's newest pollution forecast, scored, with forecast weather and the local calendar.
+    """The first hours of one pollution forecast per city, scored, with forecast weather and the local calendar.
 
     A city gets its own ``forecast_hours`` unless ``horizon`` is given. Either is clamped to 1..72.
     """
     wanted = clamp_horizon(horizon) if horizon else f"greatest(coalesce(nullif(forecast_hours, 0), {MAX_HORIZON}), 1)"
-    hours = first_rows(_newest_response(pollution), ["city_id"], "event_time, item_no", MAX_HORIZON, "forecast_horizon")
+    hours = first_rows(pollution, ["city_id"], "event_time, item_no", MAX_HORIZON, "forecast_horizon")
     kept = hours.join(city_zones(cities, "forecast_hours"), "city_id", "left").where(f"forecast_horizon <= {wanted}")
     zoned = with_columns(kept, {"event_timezone": "coalesce(event_timezone, 'UTC')"})
     # No city is dense, as each has only the items of one response.
-    matched = with_nearest_weather(with_scores(zoned), _newest_response(weather), NO_CITIES, arrival="item_no")
+    matched = with_nearest_weather(with_scores(zoned), weather, NO_CITIES, arrival="item_no")
     return with_local_calendar(matched).selectExpr(*INPUT_ROW)

@@ -121,7 +121,7 @@ def ridge_per_city(spark: SparkSession, folder: str) -> DataFrame:
     """
     inputs = Inputs(spark, folder)
     table = KeyedTable(spark, scratch_folder(spark, "city-ridges"), keys=["city_id"], day_of=None)
-    table.upsert(fit_city_ridges(CityTrainingSets.prepare(inputs["stored_features"], inputs["cities"])))
+    table.upsert(fit_city_ridges(CityTrainingSets.prepare(inputs["stored_features"], inputs["cities"]).materialized()))
     sizes = ("training_rows", "test_rows", "size(feature_columns) AS feature_count")
     metrics = (f"round({name}, 6) AS {name}" for name in ("rmse", "mae", "r2"))
     return table.read().selectExpr("city_id", *sizes, *metrics)
@@ -151,7 +151,7 @@ def random_forest_holdout(spark: SparkSession, folder: str) -> DataFrame:
 def gradient_boosting_holdout(spark: SparkSession, folder: str) -> DataFrame:
     """The gradient-boosted trees' holdout predictions.
 
-    One row per holdout row, with its label and the unclamped prediction of up to 250 trees on the train rows of all
+    One row per holdout row, with its label and the unclamped prediction of 250 trees on the train rows of all
     cities.
     """
     return _holdout_predictions(GradientBoosting, training_set(spark, folder))

@@ -18,8 +18,12 @@ from hazecast.jobs import (
 )
 from hazecast.models.linear import model_cards
 from hazecast.models.registry import MODEL_VERSION
+from hazecast.models.review import review_versions
+from hazecast.models.ridge import Ridge
+from hazecast.models.store import MODEL_CLASSES
 from hazecast.operators.repair import CHANGE_FLAGS
 from hazecast.plans import SNAPSHOT_TIME
+from hazecast.reports.forecast import published_hours
 from hazecast.schemas import CALENDAR, KEY, LAGS, SCORE_COLUMNS
 from hazecast.session import scratch_folder
 from hazecast.sinks.tables import KeyedTable
@@ -55,10 +59,31 @@ def model_training_job(spark: SparkSession, folder: str, as_of: datetime = SNAPS
     return training.run(spark, inputs.path("stored_features"), inputs.path("cities"), models, as_of).comparison
 
 
-def city_model_training_job(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
-    """Every city's own comparison of baselines and candidates, with the version that its winner is registered as.
+def leak_free_model_training_job(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """The daily training on lags as a forecast sees them, with the network as a fourth candidate.
 
-    Six rows for each city with at least 24 scores. Climate and sources differ, so a city's own model may beat the
+    No feature holds the row's own score, so this comparison shows which model really predicts best. The network takes
+    part from 96 train rows on.
+    """
+    inputs, models = Inputs(spark, folder), scratch_folder(spark, "models")
+    tables = (inputs.path("stored_features"), inputs.path("cities"))
+    return training.run(spark, *tables, models, as_of, candidates=list(MODEL_CLASSES), leak_free=True).comparison
+
+
+def model_version_review_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each city's valid versions, ranked by their error on the observations that came after all of them were trained.
+
+    It shows whether the serving version is still the best and beats persistence, and so which to approve or pin. The
+    registry is only read.
+    """
+    inputs = Inputs(spark, folder)
+    return review_versions(inputs["model_versions"], inputs["stored_features"], inputs["cities"])
+
+
+def city_ridge_training_job(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """Every city's own ridge model beside the three baselines, with the version that it is registered as.
+
+    Four rows for each city with at least 24 scores. Climate and sources differ, so a city's own model may beat the
     fleet's. See ``jobs.city_training``.
     """
     entries = city_training.run(spark, folder, scratch_folder(spark, "city-models"), as_of).entries
@@ -68,7 +93,7 @@ def city_model_training_job(spark: SparkSession, folder: str, as_of: datetime =
         "rmse",
         "mae",
         "r2",
-        "candidate = model_name AS selected",
+        f"candidate = '{Ridge.name}' AS selected",
         "entry_id",
         f"{MODEL_VERSION} AS model_version",
         "training_rows",
@@ -84,7 +109,7 @@ def city_model_forecast_job(spark: SparkSession, folder: str, as_of: datetime =
     version in service.
     """
     output = scratch_folder(spark, "city-forecast")
-    trained = city_training.run(spark, folder, output, as_of, candidates=["ridge"], approval="approved")
+    trained = city_training.run(spark, folder, output, as_of, approval="approved")
     new_versions = trained.entries.selectExpr("city_id", f"{MODEL_VERSION} AS new_version")
     return forecast.run(spark, folder, output, as_of).predictions.join(new_versions, "city_id", "left").selectExpr(
         "city_id",
@@ -111,6 +136,17 @@ def batch_forecast_job(spark: SparkSession, folder: str, as_of: datetime = SNAPS
     return marked.selectExpr(*forecast.PREDICTION_ROW, "is_new IS NOT NULL AS is_new")
 
 
+def forecast_publication_job(spark: SparkSession, folder: str, as_of: datetime = SNAPSHOT_TIME) -> DataFrame:
+    """Every predicted hour with the inputs and the model behind it, as read back from its city's published document.
+
+    The prediction table, the history and the alerts keep the same features and entry, so a past alert can be
+    explained. Missing inputs stay null, although the model took them as 0. See ``jobs.forecast``.
+    """
+    warehouse = Warehouse(spark, scratch_folder(spark, "publication"))
+    run = forecast.run(spark, folder, warehouse.folder, as_of, import_stored=False)
+    return published_hours(warehouse.forecast_documents.read_json("cities", like=run.documents))
+
+
 def score_repair_job(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that the repair rewrites in a copy of the stored features, with flags for what changed.
 
@@ -168,7 +204,7 @@ def backfill_train_forecast_job(spark: SparkSession, folder: str, as_of: datetim
     One row per city and horizon, all from the one winning model. A stopped run resumes at its unfinished stage. See
     ``jobs.cold_start``.
     """
-    started = cold_start.run(spark, folder, scratch_folder(spark, "cold-start"), as_of)
+    started = cold_start.run(spark, folder, scratch_folder(spark, "cold-start"), as_of, ignore_delivered=True)
     return started.predictions.selectExpr(
         "city_id",
         "forecast_horizon",

@@ -37,8 +37,14 @@ def training_documents(metadata: Mapping[str, Any]) -> dict[str, str]:
         "",
         *("- {feature}: {importance:.4f}".format(**row) for row in explanation["top_features"]),
     ]
+    provenance = {
+        "computed_at": metadata["trained_at"],
+        "model_version": metadata["model_version"],
+        "metrics": next(row for row in metadata["candidate_metrics"] if row["candidate"] == metadata["model_name"]),
+        "feature_columns": metadata["feature_columns"],
+    }
     return {
         "metadata.json": _json(metadata),
         "training_report.md": "\n".join(report) + "\n",
-        **explanation_documents(metadata["model_name"], explanation),
+        **explanation_documents(metadata["model_name"], explanation | provenance),
     }

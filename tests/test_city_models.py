@@ -7,19 +7,16 @@ import numpy as np
 import pytest
 from pyspark import cloudpickle
 
-from hazecast.jobs import city_training, forecast
-from hazecast.models import city_ridge, city_serving, network
+from hazecast.jobs import city_training
+from hazecast.models import city_ridge, network
 from hazecast.models.city_ridge import Moments
-from hazecast.models.city_training import _selected
-from hazecast.models.city_trees import Trees, grow, grow_boosted, grow_forest
 from hazecast.models.registry import schema_check
 from hazecast.plans import learning, runs
-from hazecast.schemas import FEATURES
 from hazecast.session import GROUP_ROWS_SETTING
 from hazecast.sinks.warehouse import Warehouse
 from hazecast.sources.inputs import Inputs
 from tests import brute_force
-from tests.support import NOW, assert_same_rows, at, column, records, restated, session_setting, write_inputs
+from tests.support import NOW, assert_same_rows, at, column, records, restated, session_setting
 
 
 def exact_city_ridges(folder: str) -> list[dict]:
@@ -33,13 +30,6 @@ def exact_city_ridges(folder: str) -> list[dict]:
     return expected
 
 
-def without_registry(spark, source: str, target) -> str:
-    inputs = Inputs(spark, source)
-    cities = [city | {"pinned_version": None} for city in records(inputs["cities"])]
-    copied = {name: records(inputs[name]) for name in ("stored_features", "pollution_responses", "weather_responses")}
-    return write_inputs(target, cities=cities, **copied)
-
-
 @pytest.mark.parametrize("folder_name", ["medium_folder", "awkward_folder"])
 def test_city_ridges_equal_the_exact_solutions(spark, request, folder_name):
     folder = request.getfixturevalue(folder_name)
@@ -58,93 +48,37 @@ def test_moments_merge_exactly_and_keep_constants_constant():
     assert merged.ridge()[0][0] == 0
 
 
-def best_tree(x, y, weight, depth, leaf_rows):
-    """Each row's prediction from a tree grown by trying every split in turn."""
-
-    def error(rows):
-        return np.sum(weight[rows] * (y[rows] - np.average(y[rows], weights=weight[rows])) ** 2)
-
-    sides = [x[:, feature] <= value for feature in range(x.shape[1]) for value in x[:, feature]]
-    sides = [left for left in sides if min(left.sum(), (~left).sum()) >= leaf_rows]
-    predicted = np.full(len(y), np.average(y, weights=weight))
-    if depth and sides:
-        left = min(sides, key=lambda left: error(left) + error(~left))
-        for rows in (left, ~left):
-            predicted[rows] = best_tree(x[rows], y[rows], weight[rows], depth - 1, leaf_rows)
-    return predicted
-
-
-@pytest.mark.parametrize(("depth", "leaf_rows"), [(0, 1), (2, 1), (4, 5), (14, 2)])
-def test_trees_grown_together_equal_an_exhaustive_search(depth, leaf_rows):
-    random = np.random.default_rng(depth)
-    x = np.column_stack([random.normal(size=60), random.integers(0, 3, 60), np.zeros(60)])
-    y, draws = random.normal(size=60), random.poisson(1, (3, 60))
-    trees = grow(x, y, draws, depth, leaf_rows, shrink=1.0)
-    for root, weight in enumerate(draws):
-        drawn = weight > 0
-        found = trees._replace(roots=trees.roots[[root]]).predict(x[drawn])
-        np.testing.assert_allclose(found, best_tree(x[drawn], y[drawn], weight[drawn], depth, leaf_rows))
-
-
-@pytest.mark.parametrize("grower", [grow_forest, grow_boosted])
-def test_ensembles_learn_a_curve_and_survive_serialisation(grower):
-    x = np.random.default_rng(5).uniform(-2, 2, (400, 3))
-    y = x[:, 0] ** 2 + (x[:, 1] > 0)
-    trees = Trees.from_bytes(grower(x[:300], y[:300]).to_bytes())
-    assert brute_force.metrics(trees.predict(x[300:]), y[300:])["r2"] > 0.9
-
-
 def test_what_runs_in_tasks_loads_on_a_worker_that_lacks_the_library():
-    tasks = [_selected, city_ridge._summarize, city_ridge._solve, city_serving._continued, network._descend]
+    tasks = [city_ridge._summarize, city_ridge._solve, network._descend]
     worker = "import pickle, sys; sys.modules['hazecast'] = None; pickle.load(sys.stdin.buffer)"
     subprocess.run([sys.executable, "-c", worker], input=cloudpickle.dumps(tasks), check=True)
 
 
-def test_every_city_registers_its_best_candidate_as_its_next_version(spark, awkward_folder):
-    compared = runs.city_model_training_job(spark, awkward_folder)
+def test_every_city_registers_its_ridge_beside_the_baselines_as_its_next_version(spark, awkward_folder):
+    compared = runs.city_ridge_training_job(spark, awkward_folder)
     expected = exact_city_ridges(awkward_folder)
-    assert_same_rows(records(compared.where("candidate = 'ridge'").select(*expected[0])), expected)
-    table = compared.toPandas()
-    fitted = table[~table["candidate"].str.startswith("baseline_")]
-    assert set(table.groupby("city_id").size()) == {6}
-    assert sorted(table.index[table["selected"]]) == sorted(fitted.groupby("city_id")["rmse"].idxmin())
+    assert_same_rows(records(compared.where("selected").select(*expected[0])), expected)
+    table, history = compared.toPandas(), brute_force.feature_table(awkward_folder)
+    for city_id, naive in table[~table["selected"]].groupby("city_id"):
+        train, test, _ = brute_force.split(history[history["city_id"] == city_id])
+        guesses = [test["aqi_rolling_24h"], test["aqi_lag_1h"], train["aqi_score"].mean()]
+        errors = [brute_force.metrics(guess, test["aqi_score"])["rmse"] for guess in guesses]
+        assert naive.sort_values("candidate")["rmse"].tolist() == pytest.approx(errors, abs=1e-9)
     assert table.groupby("city_id")["model_version"].max().to_dict() == {-3: 2, 1: 11, 2: 6, 3: 10, 4: 1, 5: 2, 9: 2}
 
 
-def test_crowded_cities_train_alike_and_a_repeated_run_adds_no_version(spark, small_folder, tmp_path):
-    with session_setting(spark, GROUP_ROWS_SETTING, "250"):
-        crowded = city_training.run(spark, small_folder, str(tmp_path), NOW, ["ridge"])
-    assert crowded.entries.where("model_folder IS NOT NULL").count() > 0
-    again = city_training.run(spark, small_folder, str(tmp_path), NOW, ["ridge"])
-    compared = ("entry_id", "version_text", "feature_columns", "weights", "intercept", "candidate_metrics")
-    assert_same_rows(records(crowded.entries.select(*compared)), records(again.entries.select(*compared)))
+def test_cities_of_any_size_train_alike_and_a_repeated_run_adds_no_version(spark, small_folder, tmp_path):
+    with session_setting(spark, GROUP_ROWS_SETTING, "10"):
+        crowded = city_training.run(spark, small_folder, str(tmp_path), NOW)
+    again = city_training.run(spark, small_folder, str(tmp_path), NOW)
+    assert_same_rows(records(crowded.entries), records(again.entries))
     assert set(column(schema_check(again.entries), "verdict")) == {"ok"}
 
-    later = city_training.run(spark, small_folder, str(tmp_path), at(24), ["ridge"])
+    later = city_training.run(spark, small_folder, str(tmp_path), at(24))
     imported = Inputs(spark, small_folder)["model_versions"].count()
     assert Warehouse(spark, str(tmp_path)).registry.read().count() == imported + 2 * later.cities_trained
 
 
-def test_registered_trees_are_served_by_the_forecast_job(spark, small_folder, tmp_path):
-    folder, output = without_registry(spark, small_folder, tmp_path / "input"), str(tmp_path / "output")
-    with session_setting(spark, GROUP_ROWS_SETTING, "250"):
-        entries = records(city_training.run(spark, folder, output, NOW, ["hist_gradient_boosting"]).entries)
-    predictions = forecast.run(spark, folder, output, NOW, horizon=14, store=False).predictions
-    inputs = restated("forecast_input_frame", folder).to_pandas().query("forecast_horizon <= 14")
-    assert {entry["trees"] is None for entry in entries} == {True, False}
-    assert set(column(predictions, "city_id")) == {entry["city_id"] for entry in entries} & set(inputs["city_id"])
-    assert set(column(schema_check(Inputs(spark, folder, output)["model_versions"]), "verdict")) == {"ok"}
-    for entry in (entry for entry in entries if entry["trees"]):
-        trees = Trees.from_bytes(entry["trees"])
-        expected = brute_force.roll(
-            lambda row, trees=trees: trees.predict(row[list(FEATURES)].to_numpy(float)),
-            inputs[inputs["city_id"] == entry["city_id"]],
-            brute_force.feature_table(folder),
-        )
-        found = column(predictions.where(f"city_id = {entry['city_id']}"), "predicted_aqi_score", "forecast_horizon")
-        assert found[: len(expected)] == pytest.approx(expected)
-
-
 def test_a_daily_cycle_serves_each_citys_exact_new_model_unless_it_is_pinned(spark, awkward_folder):
     found = runs.city_model_forecast_job(spark, awkward_folder).orderBy("forecast_horizon").toPandas()
     history, inputs = brute_force.feature_table(awkward_folder), restated("forecast_input_frame", awkward_folder)

@@ -1,15 +1,18 @@
 """The models that are trained on all cities together."""
 
 import json
+from functools import partial
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 
 from hazecast.jobs import training
-from hazecast.models import network, shapley
-from hazecast.models.binning import FEWEST_LEVELS, MOST_LEVELS, rounded_to_levels, thinned_levels
-from hazecast.models.dataset import TooFewRowsError
+from hazecast.models import network, shapley, trees
+from hazecast.models.binning import feature_levels, rounded_to_levels
+from hazecast.models.dataset import TooFewRowsError, TrainingSet, as_vector
 from hazecast.models.holdout import Holdout, regression_metrics
 from hazecast.models.network import DenseNetwork
 from hazecast.models.ridge import Ridge
@@ -17,8 +20,9 @@ from hazecast.models.store import ModelStore, UnusableModelError
 from hazecast.models.trees import GradientBoosting, RandomForest
 from hazecast.plans import learning, runs, serving
 from hazecast.schemas import KEY, LAGS
+from hazecast.session import concurrently
 from tests import brute_force
-from tests.support import NOW, assert_same_rows, at, column, frame, records, restated, write_inputs
+from tests.support import NOW, assert_same_rows, at, column, frame, records, restated, session_setting, write_inputs
 
 IN_HOLDOUT_ORDER = ("event_time", "city_id")
 
@@ -30,7 +34,25 @@ def data(spark, small_folder):
 
 @pytest.fixture(scope="module")
 def fitted(data):
-    return {kind: kind.fit(data) for kind in (Ridge, RandomForest, GradientBoosting, DenseNetwork)}
+    kinds = (Ridge, RandomForest, GradientBoosting, DenseNetwork)
+    return dict(zip(kinds, concurrently(data.rows.sparkSession, *(partial(kind.fit, data) for kind in kinds))))
+
+
+@pytest.fixture(scope="module")
+def answers(spark, small_folder):
+    """The results of the queries that fit trees. One of them alone would leave most cores idle."""
+    queries = (
+        learning.random_forest_holdout,
+        learning.gradient_boosting_holdout,
+        learning.forest_feature_importance,
+        learning.forest_shapley_attribution,
+        serving.recursive_forecast_trees,
+        runs.model_training_job,
+        runs.leak_free_model_training_job,
+        runs.backfill_train_forecast_job,
+    )
+    results = concurrently(spark, *(lambda query=query: query(spark, small_folder).toPandas() for query in queries))
+    return dict(zip(queries, results))
 
 
 def one_city(folder: Path, scores) -> str:
@@ -106,23 +128,83 @@ def test_model_predicts_the_same_after_saving(spark, data, fitted, kind, tmp_pat
 
 def test_forest_has_all_its_trees_and_stays_inside_the_train_scores(data, fitted):
     forest = fitted[RandomForest]
-    assert sum(member.getNumTrees for member in forest.members) == 250
+    assert (forest.ensemble.getNumTrees, forest.ensemble.getSeed()) == (250, 42)
     lowest, highest = data.train.selectExpr("min(aqi_score)", "max(aqi_score)").first()
     assert all(lowest <= score <= highest for score in column(forest.predict(data.test), "predicted_aqi_score"))
 
 
-def test_levels_follow_importance_reach_into_the_tails_and_are_the_nearest(spark):
-    rows = spark.range(5000).selectExpr("exp(id / 500) AS pm2_5", "double(hash(id)) AS co", "7D AS o3")
+def test_boosting_clearly_beats_its_first_tree(data, fitted):
+    boosted = fitted[GradientBoosting]
+    first = boosted.ensemble.trees[0].transform(data.test.withColumn("features", as_vector(boosted.features)))
+    alone = error_relative_to_the_train_mean(first.selectExpr("aqi_score", "prediction AS predicted_aqi_score"), data)
+    assert boosted.ensemble.getNumTrees == 250
+    assert error_relative_to_the_train_mean(boosted.predict(data.test), data) < 0.75 * alone
+
+
+def test_a_round_of_boosting_adds_six_percent_of_the_residual_of_all_train_rows(spark, monkeypatch):
+    monkeypatch.setattr(trees, "BOOSTING_ROUNDS", 2)
+    monkeypatch.setattr(trees, "BOOSTING_DEPTH", 1)
+    rows = spark.range(40).selectExpr("id AS city_id", "now() AS event_time", "id % 2 AS co", "id DIV 2 % 2 AS o3")
+    rows = rows.selectExpr("*", "100D * co + 2 * o3 + pow(city_id DIV 4, 2) AS aqi_score")
+    model = GradientBoosting.fit(TrainingSet(rows, Holdout(40, 40, "true"), ("co", "o3"), {}))
+    predicted = column(model.predict(rows.where("city_id < 4")), "predicted_aqi_score", "city_id")
+    assert predicted == pytest.approx([29.5 - 0.06, 129.5 - 0.06, 29.5 + 0.06, 129.5 + 0.06])
+
+
+def test_neither_cores_nor_batch_sizes_change_the_forest_or_the_network(spark, small_folder, data, fitted):
+    kinds = (RandomForest, DenseNetwork)
+    with (
+        mock.patch.object(SparkContext, "defaultParallelism", 1),
+        session_setting(spark, "spark.sql.shuffle.partitions", "3"),
+        session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "37"),
+    ):
+        elsewhere = learning.training_set(spark, small_folder)
+        refitted = concurrently(spark, *(partial(kind.fit, elsewhere) for kind in kinds))
+    for kind, model in zip(kinds, refitted):
+        assert_same_rows(records(model.predict(data.test)), records(fitted[kind].predict(data.test)), tolerance=1e-6)
+
+
+@pytest.mark.parametrize(
+    ("query", "kind"),
+    [(learning.random_forest_holdout, RandomForest), (learning.gradient_boosting_holdout, GradientBoosting)],
+)
+def test_holdout_queries_predict_every_holdout_row_as_the_training_job_measures_it(data, answers, query, kind):
+    found, measured = answers[query], answers[runs.model_training_job].set_index("candidate").loc[kind.name]
+    assert len(found) == data.holdout.test_rows == measured["test_rows"]
+    expected = brute_force.metrics(found["predicted_aqi_score"], found["aqi_score"])
+    assert measured[list(expected)].to_dict() == pytest.approx(expected)
+
+
+def test_the_network_competes_in_the_leak_free_training(small_folder, answers):
+    found = answers[runs.leak_free_model_training_job].set_index("candidate")
+    table = brute_force.with_serving_lags(brute_force.feature_table(small_folder))
+    train, test, features = brute_force.split(table, train_medians=True)
+    guesses = {"baseline_persistence": test["aqi_lag_1h"], "ridge": brute_force.ExactRidge(train, features).predict(test)}
+    for name, guess in guesses.items():
+        assert found.loc[name, "rmse"] == pytest.approx(brute_force.metrics(guess, test["aqi_score"])["rmse"])
+    assert list(found.index[3:]) == ["ridge", "random_forest", "hist_gradient_boosting", "dense_network"]
+    assert list(found.index[found["selected"]]) == [found["rmse"].iloc[3:].idxmin()]
+
+
+def test_a_cold_start_forecasts_every_input_row_with_one_model(small_folder, answers):
+    found = answers[runs.backfill_train_forecast_job]
+    assert len(found) == len(restated("forecast_input_frame", small_folder))
+    assert set(found["training_rows"]) == {len(restated("history_backfill_job", small_folder))}
+    assert found["model_name"].nunique() == 1 and found["predicted_aqi_score"].between(0, 500).all()
+
+
+def test_all_features_get_as_many_levels_which_reach_into_the_tails_and_are_the_nearest(spark):
+    rows = spark.range(5000).selectExpr("exp(id / 500) AS pm2_5", "exp(id * 37 % 5000 / 500) AS co", "7D AS o3")
     train = rows.selectExpr("*", "pm2_5 AS aqi_score")
-    rounded = rounded_to_levels(train, thinned_levels(train, rows.columns)).toPandas()
-    assert rounded[rows.columns].nunique().tolist() == [MOST_LEVELS, FEWEST_LEVELS, 1]
+    rounded = rounded_to_levels(train, feature_levels(train, rows.columns, 128)).toPandas()
+    assert rounded[rows.columns].nunique().tolist() == [128, 128, 1]
     assert rounded["pm2_5"].max() > rounded["aqi_score"].quantile(0.999)
     distances = np.abs(rounded["aqi_score"].to_numpy()[:, None] - rounded["pm2_5"].unique())
     np.testing.assert_array_equal((rounded["aqi_score"] - rounded["pm2_5"]).abs(), distances.min(axis=1))
 
 
-def test_forest_importances_are_ranked_shares(spark, small_folder):
-    ranked = learning.forest_feature_importance(spark, small_folder).orderBy("importance_rank").toPandas()
+def test_forest_importances_are_ranked_shares(answers):
+    ranked = answers[learning.forest_feature_importance].sort_values("importance_rank")
     shares = ranked.set_index("feature")["importance"]
     assert shares.is_monotonic_decreasing
     assert shares.sum() == pytest.approx(1)
@@ -152,9 +234,8 @@ def test_shapley_values_of_ridge_are_its_centred_terms(spark, small_folder):
     np.testing.assert_allclose(table[features], terms, atol=1e-7)
 
 
-def test_shapley_values_of_the_forest_add_up_to_its_predictions(data, fitted):
-    explanation = shapley.explain(fitted[RandomForest], data.test)
-    found = explanation.attributions.toPandas()
+def test_shapley_values_of_the_forest_add_up_to_its_predictions(data, fitted, answers):
+    explanation, found = shapley.explain(fitted[RandomForest], data.test), answers[learning.forest_shapley_attribution]
     rows = found.groupby(list(IN_HOLDOUT_ORDER)).agg(
         {"attribution": "sum", "predicted_aqi_score": "first", "base_value": "first"}
     )
@@ -173,8 +254,8 @@ def test_a_failed_explanation_falls_back_on_the_models_own_importances(data, fit
     assert summary["top_features"][0]["feature"] == "aqi_lag_1h"
 
 
-def test_tree_forecast_feeds_each_prediction_into_the_next_lags(spark, small_folder):
-    found = serving.recursive_forecast_trees(spark, small_folder).orderBy("city_id", "forecast_horizon").toPandas()
+def test_tree_forecast_feeds_each_prediction_into_the_next_lags(small_folder, answers):
+    found = answers[serving.recursive_forecast_trees].sort_values(["city_id", "forecast_horizon"])
     inputs = restated("forecast_input_frame", small_folder).to_pandas().sort_values(["city_id", "forecast_horizon"])
     history = brute_force.feature_table(small_folder)
     for city_id, steps in found.groupby("city_id"):
@@ -198,7 +279,7 @@ def test_tree_forecast_feeds_each_prediction_into_the_next_lags(spark, small_fol
         learning.forest_feature_importance,
         learning.forest_shapley_attribution,
         learning.ridge_per_city,
-        runs.city_model_training_job,
+        runs.city_ridge_training_job,
         serving.recursive_forecast_trees,
     ],
 )
@@ -233,11 +314,16 @@ def test_training_selects_explains_and_registers(spark, small_folder, tmp_path):
 
     metadata = json.loads(Path(run.folder, "metadata.json").read_text())
     assert len(metadata["feature_columns"]) + len(metadata["excluded_feature_columns"]) == 25
-    assert json.loads(Path(run.folder, "explanation_summary.json").read_text())["status"] == "ok"
+    summary = json.loads(Path(run.folder, "explanation_summary.json").read_text())
+    assert [summary[name] for name in ("status", "scope", "model_version")] == ["ok", "latest_holdout_rows", 1]
+    assert (summary["computed_at"], summary["metrics"]["candidate"]) == ("2025-04-01T00:00:00Z", run.model_name)
+    assert summary["feature_columns"] == metadata["feature_columns"]
     assert json.loads(Path(run.folder, "feature_importance.json").read_text())["top_features"]
     assert f"Selected: {run.model_name}" in Path(run.folder, "training_report.md").read_text()
 
-    assert training.run(spark, *tables, str(tmp_path), NOW, candidates=["ridge"]).version == 2
+    second = training.run(spark, *tables, str(tmp_path), NOW, candidates=["dense_network"])
+    summary = json.loads(Path(second.folder, "explanation_summary.json").read_text())
+    assert (second.version, summary["model_version"], summary["status"]) == (2, 2, "skipped")
     assert ModelStore(spark, str(tmp_path)).load(pinned=1).folder == run.folder
 
 

@@ -18,7 +18,8 @@ from hazecast.jobs import (
     repair,
     training,
 )
-from hazecast.plans import serving
+from hazecast.plans import runs, serving
+from hazecast.schemas import KEY
 from hazecast.sinks.documents import DocumentFolder
 from hazecast.sinks.warehouse import Warehouse
 from hazecast.sources.inputs import Inputs
@@ -66,6 +67,34 @@ def test_hourly_run_recovers_from_a_stop_and_fills_every_table(spark, awkward_fo
     assert "<html>busy</html>" in column(quarantined, "payload")
 
 
+def response(response_id: int, hour: float, body: dict) -> dict:
+    item = {"dt": int(at(hour).timestamp()), **body}
+    payload = json.dumps({"list": [item]} if "components" in body else item)
+    return {"response_id": response_id, "city_id": 1, "endpoint": "current", "fetched_at": at(hour), "payload": payload}
+
+
+def test_hourly_runs_ingest_each_response_once_and_match_weather_across_runs(spark, warehouse, tmp_path):
+    delivered = {"pollution_responses": [], "weather_responses": []}
+
+    def ingest(**new: list[dict]) -> int:
+        for table, rows in new.items():
+            delivered[f"{table}_responses"] += rows
+        return hourly.run(spark, write_inputs(tmp_path / "input", **delivered), warehouse.folder, NOW).rows_inserted
+
+    def repaired_rows() -> int:
+        return repair.run(spark, warehouse.path("features"), str(tmp_path / "input" / "cities.parquet")).rows_written
+
+    readings = [response(10 + hour, hour, {"components": {"pm2_5": 10 * hour}}) for hour in (1, 4, 8)]
+    assert ingest(pollution=readings[:2], weather=[response(1, 7, {"main": {"temp": 20}})]) == 2
+    assert repaired_rows() == 1
+    assert ingest(weather=[response(2, 3, {"main": {"temp": 15}})]) == 0
+    assert repaired_rows() == 0
+    assert ingest(pollution=readings[2:]) == 1
+    assert ingest(pollution=[response(3, -2000, {"components": {"pm2_5": 1}})]) == 1
+    assert column(warehouse.features.read(), "temperature", "event_time") == [None, None, 15, 20]
+    assert column(warehouse.latest.read(), "event_time") == [at(8)]
+
+
 def test_backfill_reports_what_it_wrote_and_a_second_run_changes_nothing(spark, awkward_folder, warehouse):
     run = backfill.run(spark, awkward_folder, warehouse.folder, NOW)
     tables = (warehouse.features, warehouse.raw_air, warehouse.raw_weather, warehouse.quarantine)
@@ -98,12 +127,34 @@ def test_forecast_run_recovers_from_a_stop_without_doubling_rows(spark, awkward_
     assert warehouse.prediction_history.read().count() == run.prediction_rows == len(expected)
     assert warehouse.alerts.read().count() == run.alert_rows == (expected["predicted_aqi_score"] >= 101).sum() > 0
     table = restated("batch_forecast_job", awkward_folder).drop_columns("is_new")
-    assert_same_rows(records(warehouse.predictions.read()), table.to_pylist())
+    assert_same_rows(records(warehouse.predictions.read().select(table.column_names)), table.to_pylist())
     documents = json_documents(warehouse.forecast_documents.location("cities"))
     hours_by_city = {row["city_id"]: len(row["predictions"]) for row in documents}
     assert hours_by_city == expected.groupby("city_id").size().to_dict()
 
 
+def test_another_run_at_the_same_time_replaces_the_first_and_a_skipped_city_keeps_its_document(
+    spark, small_folder, warehouse
+):
+    short = forecast.run(spark, small_folder, warehouse.folder, NOW, horizon=6)
+    skipped, registry = min(column(short.predictions, "city_id")), Inputs(spark, small_folder)["model_versions"]
+    warehouse.registry.upsert(registry.where(f"city_id <> {skipped}"))
+    full = forecast.run(spark, small_folder, warehouse.folder, NOW, horizon=30)
+
+    alerts = records(warehouse.alerts.read())
+    assert warehouse.prediction_history.read().count() == full.prediction_rows > short.prediction_rows
+    assert len(alerts) == full.alert_rows > 0
+    documents = json_documents(warehouse.forecast_documents.location("cities"))
+    hours = dict.fromkeys(column(full.predictions, "city_id"), 30) | {skipped: 6}
+    assert sorted((row["city_id"], row["horizon_hours"]) for row in documents) == sorted(hours.items())
+
+    entries = {entry["entry_id"]: entry for entry in records(registry)}
+    for row in alerts + records(warehouse.predictions.read_keys(full.predictions.select(*KEY))):
+        entry = entries[row["entry_id"]]
+        terms = (weight * (row[name] or 0) for name, weight in zip(entry["feature_columns"], entry["weights"]))
+        assert row["predicted_aqi_score"] == pytest.approx(min(max(entry["intercept"] + sum(terms), 0), 500), abs=1e-6)
+
+
 def test_forecast_without_storing_writes_nothing(spark, small_folder, warehouse):
     assert forecast.run(spark, small_folder, warehouse.folder, NOW, store=False).prediction_rows > 0
     assert not Path(warehouse.folder).exists()
@@ -142,6 +193,12 @@ def test_exploration_writes_nine_tables_for_every_city(spark, awkward_folder, tm
         assert all(f"| {term.feature} | {term.correlation:.3f} |" in sections[7] for term in own[7].itertuples())
 
 
+def test_the_exploration_query_reports_on_every_city(spark, small_folder):
+    found = records(runs.exploratory_report_job(spark, small_folder))
+    assert {row["city_id"] for row in found} == set(restated("dataset_coverage", small_folder)["city_id"].to_pylist())
+    assert {row["report"].count("\n## ") for row in found} == {9}
+
+
 def test_model_reports_carry_the_new_explanation(spark, awkward_folder, tmp_path):
     run = model_reports.run(spark, f"{awkward_folder}/model_versions.parquet", awkward_folder, str(tmp_path))
     ranked = run.importances.orderBy("importance_rank").toPandas().groupby("city_id")["feature"].agg(list).to_dict()
@@ -157,10 +214,13 @@ def test_model_reports_carry_the_new_explanation(spark, awkward_folder, tmp_path
 def test_cold_start_resumes_at_the_unfinished_stage_and_serves_the_exact_model(
     spark, small_folder, warehouse, tmp_path
 ):
+    with pytest.raises(FileExistsError, match="would hide"):
+        cold_start.run(spark, small_folder, warehouse.folder, NOW)
     with stopped_before_publishing("predictions"):
-        cold_start.run(spark, small_folder, warehouse.folder, NOW, candidates=["ridge"])
+        cold_start.run(spark, small_folder, warehouse.folder, NOW, candidates=["ridge"], ignore_delivered=True)
     with mock.patch.object(backfill, "run", None), mock.patch.object(training, "run", None):
-        run = cold_start.run(spark, small_folder, warehouse.folder, NOW, candidates=["ridge"])
+        run = cold_start.run(spark, small_folder, warehouse.folder)
+    assert set(column(run.predictions, "created_at")) == {NOW}
 
     backfilled = restated("history_backfill_job", small_folder).to_pylist()
     cities = records(Inputs(spark, small_folder)["cities"])
@@ -177,22 +237,22 @@ def test_cold_start_resumes_at_the_unfinished_stage_and_serves_the_exact_model(
     assert keys(records(warehouse.predictions.read())) == keys(records(run.predictions))
 
 
-def test_the_command_line_trains_and_forecasts_on_sample_series(spark, tmp_path, capsys):
-    folder = write_inputs(tmp_path / "input", cities=[{"city_id": 1, "tz_name": "Asia/Tashkent"}, {"city_id": 2}])
-    output, common = f"{tmp_path}/output", ["--models", f"{tmp_path}/models", "--as-of", "2025-04-01T05:30+05:30"]
-    tables = ["--features", f"{output}/features", "--cities", f"{folder}/cities.parquet"]
-    cli.main(["train", *tables, *common, "--sample-if-empty", "--candidates", "ridge"])
-    cli.main(["forecast", "--input", folder, "--output", output, *common, "--sample"])
+def test_the_command_line_trains_and_forecasts(spark, small_folder, warehouse, tmp_path, capsys):
+    common = ["--models", f"{tmp_path}/models", "--as-of", "2025-04-01T05:30+05:30"]
+    tables = ["--features", f"{small_folder}/stored_features.parquet", "--cities", f"{small_folder}/cities.parquet"]
+    cli.main(["train", *tables, *common, "--candidates", "ridge"])
+    cli.main(["forecast", "--input", small_folder, "--output", warehouse.folder, *common])
     cli.main(["model-info", "--models", f"{tmp_path}/models"])
     trained, predicted, served = map(json.loads, capsys.readouterr().out.splitlines())
     assert (served["version"], served["model_name"], served["folder"]) == (1, "ridge", trained["folder"])
-    documents = json_documents(Warehouse(spark, output).forecast_documents.location("cities"))
-    assert [document["is_live"] for document in documents] == [False, False]
-    assert (trained["training_rows"], predicted["prediction_rows"]) == (2 * 1440, 2 * 72)
-
-    own = Warehouse(spark, output).predictions.read().where("city_id = 1")
-    assert column(own, "event_time", "forecast_horizon") == [at(hour) for hour in range(1, 73)]
-    assert len(set(column(own, "predicted_aqi_score"))) > 1
+    assert trained["training_rows"] == len(restated("training_frame", small_folder))
+
+    future, history = restated("forecast_input_frame", small_folder), records(warehouse.prediction_history.read())
+    assert (predicted["prediction_rows"], keys(history)) == (len(future), keys(future.to_pylist()))
+    assert len({row["predicted_aqi_score"] for row in history}) > 1
+    for document in json_documents(warehouse.forecast_documents.location("cities")):
+        described = [document["model"][name] for name in ("model_name", "model_version", "model_rmse", "feature_count")]
+        assert described == ["ridge", 1, served["candidate_metrics"][3]["rmse"], len(served["feature_columns"])]
 
 
 def test_the_command_line_saves_a_named_query(spark, small_folder, tmp_path):
