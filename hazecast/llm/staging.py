@@ -93,10 +93,16 @@ def lookup(rows: DataFrame, table: Staged, on: str, spread_by: str, how: str = "
     return salted.join(copies.hint("shuffle_hash"), [on, salt], how).drop(salt)
 
 
-def with_facts(rows: DataFrame, key: Column, facts: Staged, columns: Callable[[Column], dict[str, Column]]) -> DataFrame:
-    """Set ``columns`` on ``rows`` from the row of ``facts`` with the same ``key``, given as a struct that may be null."""
+def with_facts(
+    rows: DataFrame, key: Column, facts: Staged | DataFrame, columns: Callable[[Column], dict[str, Column]]
+) -> DataFrame:
+    """Set ``columns`` on ``rows`` from the row of ``facts`` with the same ``key``, given as a struct that may be null.
+
+    Facts about many of the rows are not worth staging and measuring. Given as a plain frame, they are always shuffled.
+    """
     name = unused_name(rows, "facts")
-    joined = rows.join(facts.join_side().select(F.struct("*").alias(name)), key == F.col(name)["key"], "left")
+    side = facts.join_side() if isinstance(facts, Staged) else facts.hint("shuffle_hash")
+    joined = rows.join(side.select(F.struct("*").alias(name)), key == F.col(name)["key"], "left")
     return joined.withColumns(columns(F.col(name))).drop(name)
 
 

@@ -47,7 +47,7 @@ def replace_personal_data(documents: DataFrame, secret: str) -> DataFrame:
             "replaced_kinds": F.coalesce(edit["kinds"], F.array().cast("array<string>")),
         }
 
-    return with_facts(documents, document_key(), stage(edits, "edits"), columns)
+    return with_facts(documents, document_key(), edits, columns)
 
 
 def _mentions(documents: DataFrame) -> DataFrame:
