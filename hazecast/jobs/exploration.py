@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.reports.exploration import city_reports
 from hazecast.session import materialize
-from hazecast.sinks.documents import DocumentFolder, text_files
+from hazecast.sinks.documents import DocumentFolder, markdown_files
 from hazecast.sources.inputs import read_table
 
 
@@ -23,5 +23,5 @@ def run(spark: SparkSession, feature_table: str, cities_table: str, report_folde
     features = read_table(spark, "stored_features", feature_table)
     reports = materialize(city_reports(features, read_table(spark, "cities", cities_table)))
     documents = DocumentFolder(spark, report_folder)
-    documents.publish(reports=text_files(reports, "city_id"))
+    documents.publish(reports=markdown_files(reports, "city_id"))
     return ExplorationRun(documents.location("reports"), reports)

@@ -94,8 +94,8 @@ def _rematch_earlier_readings(warehouse: Warehouse, weather: DataFrame) -> None:
         return
     readings, nearby = warehouse.raw_air.read_days(days), warehouse.raw_weather.read_days(days, margin=1)
     stored = warehouse.features.read_keys(in_buckets(readings, reached).select(*KEY), within=days)
-    values = f"struct({', '.join(WEATHER)})"
-    matched = with_nearest_weather(stored.selectExpr("*", f"{values} AS before"), nearby, dense_cities(readings, nearby))
+    values, dense = f"struct({', '.join(WEATHER)})", dense_cities(readings, nearby)
+    matched = with_nearest_weather(stored.selectExpr("*", f"{values} AS before"), nearby, dense)
     warehouse.features.upsert(matched.where(f"{values} IS DISTINCT FROM before").drop("before"))
 
 

@@ -12,7 +12,7 @@ from hazecast.operators.frames import summarize
 from hazecast.reports.registry import entry_reports
 from hazecast.schemas import KEY, MEASUREMENTS
 from hazecast.session import materialize
-from hazecast.sinks.documents import DocumentFolder, json_lines, text_files
+from hazecast.sinks.documents import DocumentFolder, json_lines, markdown_files
 from hazecast.sources.feature_csv import load_feature_csv
 from hazecast.sources.inputs import Inputs, read_table
 
@@ -62,7 +62,7 @@ def run(
         explanation_summary=json_lines(summaries),
         feature_importance=json_lines(rankings),
         metadata=json_lines(entries),
-        reports=text_files(entry_reports(entries), "city_id"),
+        reports=markdown_files(entry_reports(entries), "city_id"),
     )
     importances = summaries.selectExpr("*", "posexplode(top_features) AS (place, term)").selectExpr(
         "city_id", "place + 1 AS importance_rank", "entry_id", "term.*", "data_source", "explained_rows"

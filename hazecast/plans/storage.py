@@ -17,7 +17,7 @@ from hazecast.plans import SNAPSHOT_TIME
 from hazecast.reports.registry import entry_reports, report_lines
 from hazecast.schemas import KEY, POLLUTANTS
 from hazecast.session import concurrently, materialize, scratch_folder, spread
-from hazecast.sinks.documents import DocumentFolder, csv_files, json_lines, text_files
+from hazecast.sinks.documents import DocumentFolder, csv_files, json_lines, markdown_files
 from hazecast.sinks.tables import AppendTable, KeyedTable
 from hazecast.sinks.warehouse import Warehouse
 from hazecast.sources.feature_csv import load_feature_csv
@@ -143,5 +143,5 @@ def model_report_documents(spark: SparkSession, folder: str) -> DataFrame:
     """
     registry = Inputs(spark, folder)["model_versions"]
     published = DocumentFolder(spark, scratch_folder(spark, "model-reports"))
-    published.publish(metadata=json_lines(registry), reports=text_files(entry_reports(registry), "entry_id"))
+    published.publish(metadata=json_lines(registry), reports=markdown_files(entry_reports(registry), "entry_id"))
     return report_lines(registry)

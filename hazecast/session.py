@@ -70,7 +70,8 @@ def max_broadcast_rows(spark: SparkSession) -> int:
 
 def table_buckets(spark: SparkSession) -> int:
     """Into how many parts a new keyed table divides each day. By default that grows with the cluster."""
-    return int(spark.conf.get(TABLE_BUCKETS_SETTING, str(1 + spark.sparkContext.defaultParallelism // CORES_PER_BUCKET)))
+    usual = 1 + spark.sparkContext.defaultParallelism // CORES_PER_BUCKET
+    return int(spark.conf.get(TABLE_BUCKETS_SETTING, str(usual)))
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -144,13 +145,6 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
 
 
-def fan_out(frame: DataFrame, key: str, tasks_per_core: int = 1) -> DataFrame:
-    """Partition by ``key`` for a step that costs far more than its input suggests, which Spark would give few tasks."""
-    spark = frame.sparkSession
-    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return frame.repartition(max(usual, tasks_per_core * spark.sparkContext.defaultParallelism), key)
-
-
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:

@@ -1,15 +1,19 @@
 """JSON, CSV and Markdown output, published in editions: a new one replaces the old only once it is complete."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from hazecast.session import concurrently, fan_out
+from hazecast.session import concurrently
+from hazecast.sinks.files import Folder, task_file_system
 from hazecast.sinks.versions import VersionLog
 
 Writer = Callable[[str], None]
 
+REPORT_SHARDS = 256
+
 _TIME_OPTIONS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 JSON_OPTIONS = {"ignoreNullFields": "false", **_TIME_OPTIONS}
 CSV_OPTIONS = {
@@ -31,9 +35,32 @@ def csv_files(rows: DataFrame) -> Writer:
     return lambda path: rows.write.options(**CSV_OPTIONS).csv(path)
 
 
-def text_files(documents: DataFrame, key: str, text: str = "report") -> Writer:
-    """One file per row, in a folder named after its key, such as ``city_id=7``."""
-    return lambda path: fan_out(documents.selectExpr(key, text), key).write.partitionBy(key).text(path)
+def report_name(key: int) -> str:
+    """Where a report lies within its set, such as ``007/263.md``."""
+    return f"{key % REPORT_SHARDS:03d}/{key}.md"
+
+
+def markdown_files(documents: DataFrame, key: str, text: str = "report") -> Writer:
+    """One file per row, under the ``report_name`` of its key.
+
+    Tasks write the files themselves, as Spark would commit a folder per row one after another. A repeated task
+    overwrites its own files, and none is visible before the edition is published.
+    """
+
+    def write(address: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, folder = task_file_system(address)
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            file = f"{folder}/{report_name(row[key])}"
+            system.create_dir(file.rpartition("/")[0])
+            with system.open_output_stream(file) as sink:
+                sink.write(f"{row[text]}\n".encode())
+        return iter(())
+
+    def writer(path: str) -> None:
+        task = partial(write, Folder(documents.sparkSession, path).address)
+        documents.select(key, text).mapInArrow(task, "written int").write.format("noop").mode("append").save()
+
+    return writer
 
 
 class DocumentFolder:

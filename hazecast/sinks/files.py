@@ -1,10 +1,18 @@
 """The few file operations that tables need, through Hadoop, so that any file system of the cluster works."""
 
+import re
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
+def task_file_system(path: str) -> tuple[fs.FileSystem, str]:
+    """PyArrow's file system and its name for ``path``, for Python tasks, which can't reach Hadoop's."""
+    local = re.fullmatch(r"(?:file:(?://)?)?(/.*)", path)
+    return (fs.LocalFileSystem(), local[1]) if local else fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", path))
+
+
 class Folder:
     """A folder, which need not exist yet. Nothing in it is ever overwritten or removed."""
 
@@ -13,6 +21,11 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._file_system = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def address(self) -> str:
+        """The absolute path with its scheme, which means the same on every machine."""
+        return self._file_system.makeQualified(self._hadoop_path(self.path)).toString()
+
     def child(self, name: str) -> str:
         return f"{self.path}/{name}" if name else self.path
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hazecast.functions.clock import parse_time
 from hazecast.functions.numbers import parse_decimal
-from hazecast.operators.frames import no_rows, null_non_finite
+from hazecast.operators.frames import no_rows, null_non_finite, summarize
 from hazecast.operators.ranking import keep_last
 from hazecast.schemas import INPUT_SCHEMAS, KEY, MEASUREMENTS, SCORE_COLUMNS, typed
 from hazecast.sinks.files import Folder
@@ -19,13 +19,20 @@ _LINE_OPTIONS = """map('escape', '"', 'columnNameOfCorruptRecord', 'unfit')"""
 def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The numbered lines of each city's file, kept as ``<folder>/city_id=<id>/<any name>.csv``.
 
-    An absent folder or an empty file gives no lines.
+    A large file is read and numbered in splits, never whole. An absent folder or an empty file gives no lines.
     """
     if not Folder(spark, folder).has():
         return no_rows(spark, INPUT_SCHEMAS["feature_csv_lines"])
-    files = spark.read.schema("value string, city_id bigint").text(folder, wholetext=True, pathGlobFilter="*.csv")
-    lines = files.selectExpr("city_id", r"posexplode(split(value, r'\r?\n')) AS (index, csv_line)")
-    return lines.where("csv_line <> ''").selectExpr("city_id", "bigint(index + 1) AS line_no", "csv_line")
+    files = spark.read.schema("value string, city_id bigint").text(folder, pathGlobFilter="*.csv")
+    lines = files.selectExpr(
+        "*", "_metadata.file_path", "_metadata.file_block_start AS split", "monotonically_increasing_id() AS place"
+    )
+    splits = summarize(lines, ["file_path", "split"], size="count(*)").selectExpr(
+        "*", "sum(size) OVER (PARTITION BY file_path ORDER BY split) - size AS lines_before"
+    )
+    line_no = "lines_before + row_number() OVER (PARTITION BY file_path, split ORDER BY place) AS line_no"
+    numbered = lines.join(splits, ["file_path", "split"]).selectExpr("city_id", line_no, "value AS csv_line")
+    return numbered.where("csv_line <> ''")
 
 
 def load_feature_csv(lines: DataFrame) -> DataFrame:

@@ -18,7 +18,8 @@ class ResponseLedger:
     """The ids of one feed's ingested responses, by the day of their fetch."""
 
     def __init__(self, warehouse: Warehouse, feed: str):
-        self.table = KeyedTable(warehouse.spark, warehouse.path(f"ingested_{feed}"), ["response_id"], day_of="fetched_at")
+        path = warehouse.path(f"ingested_{feed}")
+        self.table = KeyedTable(warehouse.spark, path, keys=["response_id"], day_of="fetched_at")
 
     def pending(self, responses: DataFrame) -> DataFrame:
         """The responses that are not recorded yet.

@@ -16,6 +16,7 @@ from hazecast.sinks.tables import AppendTable, KeyedTable
 from hazecast.streaming.base import MergingStreamJob
 
 _DAY_START = f"timestamp_seconds({period_number('event_time', DAY)} * {DAY}) AS day_start"
+_ALL_LAGS = f"struct({', '.join(LAGS)})"
 _CITY_DAY = ["city_id", "day_start"]
 _SCORED_READING = (*KEY, "reading_id", "aqi_score")
 
@@ -81,7 +82,7 @@ class LateRowRepair(MergingStreamJob):
         """
         arrived = materialize(last_per_instant(batch, ["reading_id"]))
         if self.table.exists():
-            stored = self._surroundings(arrived).selectExpr(*_SCORED_READING, f"struct({', '.join(LAGS)}) AS stored_lags")
+            stored = self._surroundings(arrived).selectExpr(*_SCORED_READING, f"{_ALL_LAGS} AS stored_lags")
             merged = materialize(keep_last(union_all([stored, arrived]), KEY, ["reading_id", "stored_lags"]))
             changed = _changed_rows(merged)
         else:
@@ -117,5 +118,5 @@ def _changed_rows(merged: DataFrame) -> DataFrame:
     """The arrivals that won their key, and those of the 24 rows after each whose lags change. Others are context."""
     is_new = "stored_lags IS NULL"
     lagged = with_lags(merged, follows_new=over_preceding(f"max({is_new})", SERIES_LENGTH))
-    differs = f"struct({', '.join(LAGS)}) IS DISTINCT FROM stored_lags"
+    differs = f"{_ALL_LAGS} IS DISTINCT FROM stored_lags"
     return lagged.where(f"{is_new} OR (follows_new AND {differs})").selectExpr(*_SCORED_READING, *LAGS)

@@ -179,8 +179,8 @@ def test_the_network_competes_in_the_leak_free_training(small_folder, answers):
     found = answers[runs.leak_free_model_training_job].set_index("candidate")
     table = brute_force.with_serving_lags(brute_force.feature_table(small_folder))
     train, test, features = brute_force.split(table, train_medians=True)
-    guesses = {"baseline_persistence": test["aqi_lag_1h"], "ridge": brute_force.ExactRidge(train, features).predict(test)}
-    for name, guess in guesses.items():
+    exact = brute_force.ExactRidge(train, features)
+    for name, guess in {"baseline_persistence": test["aqi_lag_1h"], "ridge": exact.predict(test)}.items():
         assert found.loc[name, "rmse"] == pytest.approx(brute_force.metrics(guess, test["aqi_score"])["rmse"])
     assert list(found.index[3:]) == ["ridge", "random_forest", "hist_gradient_boosting", "dense_network"]
     assert list(found.index[found["selected"]]) == [found["rmse"].iloc[3:].idxmin()]

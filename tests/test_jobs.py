@@ -20,7 +20,7 @@ from hazecast.jobs import (
 )
 from hazecast.plans import runs, serving
 from hazecast.schemas import KEY
-from hazecast.sinks.documents import DocumentFolder
+from hazecast.sinks.documents import DocumentFolder, report_name
 from hazecast.sinks.warehouse import Warehouse
 from hazecast.sources.inputs import Inputs
 from tests import brute_force
@@ -184,7 +184,7 @@ def test_exploration_writes_nine_tables_for_every_city(spark, awkward_folder, tm
     )
     tables = [restated(name, awkward_folder).to_pandas() for name in queries.split()]
     for row in records(run.reports):
-        [file] = Path(run.folder, f"city_id={row['city_id']}").glob("*.txt")
+        file = Path(run.folder, report_name(row["city_id"]))
         assert file.read_text() == row["report"] + "\n"
         sections = row["report"].split("\n## ")[1:]
         own = [table[table["city_id"] == row["city_id"]] for table in tables]
@@ -206,7 +206,7 @@ def test_model_reports_carry_the_new_explanation(spark, awkward_folder, tmp_path
         documents = json_documents(DocumentFolder(spark, str(tmp_path)).location(name))
         assert {row["city_id"]: [term["feature"] for term in row["top_features"]] for row in documents} == ranked
     for city_id, features in ranked.items():
-        [file] = Path(run.folder, f"city_id={city_id}").glob("*.txt")
+        file = Path(run.folder, report_name(city_id))
         lines = file.read_text().split("## Most important features")[1].strip().splitlines()[2:]
         assert [line.split()[1] for line in lines] == features[:8]
 

@@ -160,7 +160,9 @@ def test_late_row_repair_reads_only_the_days_with_24_rows_on_either_side(spark,
         return rows
 
     def days_read_for(*readings: tuple[int, float, int]) -> set[int]:
-        rows = [{"city_id": city, "event_time": at(hour), "reading_id": aqi, "ow_aqi": aqi} for city, hour, aqi in readings]
+        rows = [
+            {"city_id": city, "event_time": at(hour), "reading_id": aqi, "ow_aqi": aqi} for city, hour, aqi in readings
+        ]
         land(job, "air_readings", frame(spark, "air_readings", rows))
         job.catch_up()
         return {day for day in range(-11, 2) if any(f"part={at(days=day).date()}" in file for file in files)}

@@ -9,7 +9,7 @@ from hazecast.operators.batching import successive_batches
 from hazecast.plans import storage
 from hazecast.schemas import KEY
 from hazecast.session import TABLE_BUCKETS_SETTING
-from hazecast.sinks.documents import CSV_OPTIONS, DocumentFolder, csv_files, json_lines, text_files
+from hazecast.sinks.documents import CSV_OPTIONS, DocumentFolder, csv_files, json_lines, markdown_files
 from hazecast.sinks.tables import AppendTable, KeyedTable
 from hazecast.sinks.versions import VersionLog
 from hazecast.sources.feature_csv import load_feature_csv, read_csv_lines
@@ -116,20 +116,20 @@ def test_a_new_edition_replaces_the_old_one_only_when_complete(spark, tmp_path):
 
     def publish(*cities: int) -> None:
         documents.publish(
-            reports=text_files(
+            reports=markdown_files(
                 spark.createDataFrame([(city, "a\nb") for city in cities], "id int, report string"), "id"
             )
         )
 
     def published() -> dict[str, str]:
-        return {file.parent.name: file.read_text() for file in Path(documents.location("reports")).glob("*/*.txt")}
+        return {file.name: file.read_text() for file in Path(documents.location("reports")).glob("*/*.md")}
 
     publish(1, 2)
     with stopped_before_publishing("documents"):
         publish(3)
-    assert published() == {"id=1": "a\nb\n", "id=2": "a\nb\n"}
+    assert published() == {"1.md": "a\nb\n", "2.md": "a\nb\n"}
     publish(3)
-    assert list(published()) == ["id=3"]
+    assert list(published()) == ["3.md"]
 
 
 def test_json_and_csv_round_trip_with_explicit_nulls(spark, tmp_path):
@@ -151,6 +151,7 @@ def test_csv_files_load_like_their_lines_and_empty_or_absent_ones_give_no_rows(s
     for city_id, text in [*lines.groupby("city_id")["csv_line"].agg("\r\n".join).items(), (99, "")]:
         (tmp_path / f"city_id={city_id}").mkdir()
         (tmp_path / f"city_id={city_id}" / "features.csv").write_bytes(text.encode())
-    loaded = load_feature_csv(read_csv_lines(spark, str(tmp_path)))
-    assert_same_rows(records(loaded), restated("feature_csv_load", awkward_folder).to_pylist())
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "2k"):
+        loaded = records(load_feature_csv(read_csv_lines(spark, str(tmp_path))))
+    assert_same_rows(loaded, restated("feature_csv_load", awkward_folder).to_pylist())
     assert load_feature_csv(read_csv_lines(spark, str(tmp_path / "absent"))).count() == 0
