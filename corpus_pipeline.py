@@ -48,7 +48,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents in ``sf_dir``. Each result is written as Parquet to shared storage and reread."""
+    """Apply the stages to the documents in ``sf_dir``. Each result is written as Parquet and read again."""
     docs = read_table(spark, sf_dir, "documents")
     for name, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir), name).frame
