@@ -113,7 +113,7 @@ def as_lookup(frame: DataFrame) -> DataFrame:
 
 def row_bytes(frame: DataFrame) -> Column:
     """About how many bytes a row of ``frame`` takes in memory, with its texts and arrays."""
-    return sum(_bytes(F.col(field.name), field.dataType) for field in frame.schema)
+    return sum(_bytes(F.col(f"`{field.name.replace('`', '``')}`"), field.dataType) for field in frame.schema)
 
 
 def _bytes(value: Column, kind: T.DataType) -> Column:
