@@ -9,12 +9,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hazecast.llm.balancing import Tilt, balance
+from hazecast.llm.balancing import balance
 from hazecast.llm.staging import stage, unused_name, with_facts
 from hazecast.llm.text import word_count
 
 Weights = Mapping[str | None, float] | Callable[[list[str | None]], Sequence[float]]
 
+# The share of its target that a source may miss without a document being exchanged for it.
+_NEAR_ENOUGH = 1e-4
+
 
 def log_length(size: Column) -> list[Column]:
     return [F.log1p(size)]
@@ -43,7 +46,7 @@ def plan_mix(documents: DataFrame, recipe: Recipe) -> DataFrame:
     """Per row: ``doc_id``, ``size`` in words, ``source_size``, ``target``, ``taken``, ``source``, ``rate``, ``copies``.
 
     Rates come from entropy balancing. Each is rounded up or down by a hash of the document, so reruns agree, and the
-    words taken from a source miss its target by at most half of one document.
+    words taken from a source miss its target by at most half of one document, and mostly by a few words.
 
     A null source is a source of its own. A null or empty text has size 0, and a source without words gets no copies.
     Rows with the same id and text are rounded alike, as one large document. An empty table gives no rows.
@@ -98,21 +101,27 @@ def _fit(documents: DataFrame, recipe: Recipe) -> tuple[DataFrame, Callable[[Dat
     name = unused_name(documents, "item")
     rows = stage(_with_item(documents, recipe, name).select("doc_id", F.col(name).alias("item")), "mix-items").frame
     table = _source_table(rows, recipe)
-    sources = documents.sparkSession.createDataFrame(table).withColumn("key", F.struct("source")).drop("source")
-    items = rows.select("item.*", F.struct("item.source").alias("key")).join(F.broadcast(sources), "key")
+    items = rows.select("item.*", F.struct("item.source").alias("key"))
 
     sizes, targets = table["source_size"].to_numpy(), table["target"].to_numpy()
-    tilt = balance(items, sizes, targets, len(recipe.covariates(F.lit(0))), recipe.max_copies)
-    levels = F.broadcast(documents.sparkSession.createDataFrame(pa.table([table["group"], tilt.levels], ["group", "level"])))
-    cutoffs = _cutoffs(items.join(levels, "group"), tilt)
-    decisions = stage(sources.join(levels, "group").join(cutoffs, "group", "left"), "mix-sources")
+    grouped = items.join(_keyed_by_source(documents, table), "key")
+    tilt = balance(grouped, sizes, targets, len(recipe.covariates(F.lit(0))), recipe.max_copies)
+    sources = _keyed_by_source(documents, table.append_column("level", [tilt.levels]))
+
+    def rate_of(level: Column, covariates: Column) -> Column:
+        return F.round(tilt.rate(level, covariates), 8)
+
+    rated = items.join(sources, "key").withColumn("rate", rate_of(F.col("level"), F.col("covariates")))
+    decisions = stage(sources.join(_rounding(rated), "group", "left"), "mix-sources")
 
     def decide(frame: DataFrame, column: str) -> DataFrame:
         item = F.col(column)
 
         def columns(source: Column) -> dict[str, Column]:
-            rate = _rate(tilt, source["level"], item["covariates"])
-            rounded_up = _priority(rate, item["luck"]) < F.coalesce(source["cutoff"], F.lit(math.inf))
+            rate = rate_of(source["level"], item["covariates"])
+            priority = _priority(rate, item["luck"])
+            below_cutoff = priority < F.coalesce(source["cutoff"], F.lit(math.inf))
+            rounded_up = below_cutoff != priority.eqNullSafe(source["turned"])
             copies = (F.floor(rate) + F.when(rounded_up, 1).otherwise(0)).cast("int")
             known = {field: item[field] for field in ("source", "size")}
             added = {"source_size": source["source_size"], "target": source["target"], "rate": rate, "copies": copies}
@@ -136,8 +145,10 @@ def _source_table(rows: DataFrame, recipe: Recipe) -> pa.Table:
     return table.append_column("target", [targets]).append_column("group", [np.arange(len(table))])
 
 
-def _rate(tilt: Tilt, level: Column, covariates: Column) -> Column:
-    return F.round(tilt.rate(level, covariates), 8)
+def _keyed_by_source(documents: DataFrame, table: pa.Table) -> DataFrame:
+    """A table of at most ``max_sources`` rows. Inside a struct, the null source joins like any other."""
+    keyed = documents.sparkSession.createDataFrame(table).withColumn("key", F.struct("source"))
+    return F.broadcast(keyed.drop("source"))
 
 
 def _priority(rate: Column, luck: Column) -> Column:
@@ -146,18 +157,34 @@ def _priority(rate: Column, luck: Column) -> Column:
     return F.when(fraction > 0, luck - F.log(fraction / (1 - fraction)))
 
 
-def _cutoffs(items: DataFrame, tilt: Tilt) -> DataFrame:
-    """Per group, the priority below which rounding up comes nearest to the target; none if all are rounded up.
+def _rounding(rated: DataFrame) -> DataFrame:
+    """Per group, the ``cutoff`` below which priorities are rounded up, and one that is ``turned`` the other way.
+
+    That one is the document whose size best closes the gap that a long document at the cutoff leaves.
+    """
+    ranked = rated.withColumn("priority", _priority(F.col("rate"), F.col("luck")))
+    cutoffs = stage(_cutoffs(ranked), "mix-cutoffs").frame
+    gap = F.col("gap")
+    candidates = ranked.join(F.broadcast(cutoffs), "group").where(F.abs(gap) > _NEAR_ENOUGH * F.col("target"))
+    change = F.sum(F.when(F.col("priority") < F.col("cutoff"), -F.col("size")).otherwise(F.col("size")))
+    outcomes = candidates.dropna(subset="priority").groupBy("group", "gap", "priority").agg(change.alias("change"))
+    left = F.abs(gap - F.col("change"))
+    best = outcomes.where(left < F.abs(gap)).groupBy("group").agg(F.min_by("priority", F.struct(left, "priority")))
+    return cutoffs.join(best.toDF("group", "turned"), "group", "left")
+
+
+def _cutoffs(ranked: DataFrame) -> DataFrame:
+    """The cutoff that comes nearest to each group's target, and the ``gap`` left. None if all are rounded up.
 
     Words are summed in bands of priority, and only the band in which the target is passed is sorted. The bands and
     their documents both number about the square root of the source's documents.
     """
-    rate, resolution = _rate(tilt, F.col("level"), F.col("covariates")), F.ceil(F.sqrt("documents") / 8)
-    banded = items.withColumns({"priority": _priority(rate, F.col("luck")), "sure": F.col("size") * F.floor(rate)})
-    banded = banded.withColumn("band_end", (F.floor(F.col("priority") * resolution) + 1) / resolution)
+    resolution = F.ceil(F.sqrt("documents") / 8)
+    banded = ranked.withColumn("band_end", (F.floor(F.col("priority") * resolution) + 1) / resolution)
 
     words, group = F.sum("size").alias("words"), Window.partitionBy("group")
-    bands = banded.groupBy("group", "target", "band_end").agg(words, F.sum("sure").alias("sure"))
+    sure = F.sum(F.col("size") * F.floor("rate")).alias("sure")
+    bands = banded.groupBy("group", "target", "band_end").agg(words, sure)
     earlier = F.sum("words").over(group.orderBy(F.asc_nulls_last("band_end"))) - F.col("words")
     bands = bands.withColumn("lacking", F.greatest(F.col("target") - F.sum("sure").over(group), F.lit(0.0)) - earlier)
     passing = bands.where((F.col("lacking") >= 0) & (F.col("lacking") < F.col("words")))
@@ -165,5 +192,7 @@ def _cutoffs(items: DataFrame, tilt: Tilt) -> DataFrame:
     inside = banded.join(F.broadcast(passing.select("group", "band_end", "lacking")), ["group", "band_end"])
     steps = inside.groupBy("group", "band_end", "lacking", "priority").agg(words)
     too_many = F.sum("words").over(group.orderBy("priority")) - F.col("words") / 2 > F.col("lacking")
-    stops = steps.select("group", F.when(too_many, F.col("priority")).otherwise(F.col("band_end")).alias("stop"))
-    return stops.groupBy("group").agg(F.min("stop").alias("cutoff"))
+    cutoff = F.min(F.when(F.col("too_many"), F.col("priority")).otherwise(F.col("band_end")))
+    gap = F.col("lacking") - F.sum(F.when(F.col("too_many"), 0).otherwise(F.col("words")))
+    judged = steps.withColumn("too_many", too_many)
+    return judged.groupBy("group", "lacking").agg(cutoff.alias("cutoff"), gap.alias("gap")).drop("lacking")

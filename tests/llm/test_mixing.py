@@ -67,11 +67,11 @@ def test_rates_meet_the_constraints_and_are_an_exponential_tilt(plan):
     assert 3 < (~below_cap).sum() < 500
 
 
-def test_rounding_misses_no_target_by_more_than_half_a_document(plan):
+def test_rounding_is_unbiased_and_misses_no_target_by_more_than_a_short_document(plan):
     assert ((plan["copies"] - plan["rate"]).abs() < 1).all() and plan["copies"].max() == 3
     assert (plan["taken"] == plan["copies"] * plan["size"]).all()
     for _, source in plan.groupby("source", dropna=False):
-        assert abs(source["taken"].sum() - source["target"].iloc[0]) <= source["size"].max() / 2
+        assert abs(source["taken"].sum() - source["target"].iloc[0]) <= source["size"].quantile(0.05)
     fraction, rounded_up = plan["rate"] % 1, plan["copies"] > plan["rate"]
     for part in (fraction < 0.5, fraction >= 0.5):
         assert rounded_up[part].mean() == pytest.approx(fraction[part].mean(), abs=0.04)
