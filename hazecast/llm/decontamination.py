@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hazecast.llm.alignment import MATCH, align
 from hazecast.llm.bloom import BloomFilter
-from hazecast.llm.staging import DOCUMENT_KEY_TYPE, Shared, Staged, document_key, lookup, stage, unused_name, with_facts
+from hazecast.llm.staging import DOCUMENT_KEY_TYPE, Shared, document_key, lookup, stage, unused_name, with_facts
 from hazecast.llm.text import (
     ODD_MULTIPLIER,
     chunks,
@@ -69,7 +69,7 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, rules: OverlapRule
 
 
 def flag_contamination(documents: DataFrame, benchmark: DataFrame, rules: OverlapRules = OverlapRules()) -> DataFrame:
-    """Add ``contaminated``, and the most similar ``item_id`` (the smallest on a tie) with its ``similarity``, else 0."""
+    """Add ``contaminated``, the most similar ``item_id`` (the smallest on a tie) and its ``similarity``, else 0."""
     closest = F.min(F.struct((-F.col("best.similarity")).alias("distance"), "item_id")).alias("closest")
     found = stage(_overlaps(documents, benchmark, rules).groupBy("key").agg(closest), "contaminated")
 

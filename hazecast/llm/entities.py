@@ -33,11 +33,12 @@ NUMBERS = ("iban", "card", "ssn", "phone")
 _TITLE = f"(?:{'|'.join(TITLES.values())}) "
 _NAME_WORD = r"\p{Lu}(?:\p{Ll}|['’]\p{Lu})[\p{L}\p{M}]*+(?:-\p{Lu}\p{L}++)?"
 _GIVEN_NAME = "|".join(given_names("female") + given_names("male"))
-_FULL_NAME = rf"(?=\p{{Lu}}){_START}(?:(?:{_TITLE}){{1,3}}+(?:{_NAME_WORD} )?|(?:(?:{_GIVEN_NAME}) ){{1,3}}){_NAME_WORD}"
+_NAME_OPENING = f"(?:{_TITLE}){{1,3}}+(?:{_NAME_WORD} )?|(?:(?:{_GIVEN_NAME}) ){{1,3}}"
+_FULL_NAME = rf"(?=\p{{Lu}}){_START}(?:{_NAME_OPENING}){_NAME_WORD}"
 
 
 def name_roles(text: Column) -> Column:
-    """The distinct ``word`` and ``role`` of the names that follow a form of address or begin with a known given name."""
+    """Each ``word`` and ``role`` in the names that follow a form of address or begin with a known given name."""
 
     def words_of(name: Column) -> Column:
         words = F.split(F.regexp_replace(name, f"^(?:{_TITLE})+", ""), " ")

@@ -69,4 +69,5 @@ def fit_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     doubt = 1 / (len(labels) + 2)
     targets = np.full(logits.shape, doubt / logits.shape[1])
     targets[np.arange(len(labels)), labels] += 1 - doubt
-    return float(min(np.geomspace(0.01, 100, 401), key=lambda divisor: -(targets * log_softmax(logits / divisor)).sum()))
+    divisors = np.geomspace(0.01, 100, 401).tolist()
+    return min(divisors, key=lambda divisor: -(targets * log_softmax(logits / divisor)).sum())

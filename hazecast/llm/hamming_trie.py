@@ -31,7 +31,8 @@ def hamming_links(fingerprints: DataFrame, max_bits: int, node_size: int = 1 <<
     swapped = F.shiftleft("fingerprint", 32).bitwiseOR(F.shiftrightunsigned("fingerprint", 32))
     keys = fingerprints.select(F.posexplode(F.array("fingerprint", swapped)).alias("trie", "key"))
     root = _node(F.col("id").cast("int"), F.lit(0).cast("long"))
-    pairs = fingerprints.sparkSession.range(0, 2, 1, 1).select(root.alias("a"), root.alias("b"), F.lit(0).alias("errors"))
+    tries = fingerprints.sparkSession.range(2, numPartitions=1)
+    pairs = tries.select(root.alias("a"), root.alias("b"), F.lit(0).alias("errors"))
 
     finished = []
     for depth in range(_LEVELS_PER_ROUND, 65, _LEVELS_PER_ROUND):
@@ -57,7 +58,7 @@ def hamming_links(fingerprints: DataFrame, max_bits: int, node_size: int = 1 <<
     return map_batches(reduce(DataFrame.unionByName, finished), task, "left long, right long")
 
 
-def _links_below(trie: pa.Scalar, errors: pa.Scalar, keys: pa.ListScalar, depth: pa.Scalar, max_bits: int) -> np.ndarray:
+def _links_below(trie: pa.Scalar, errors: pa.Scalar, keys: pa.Scalar, depth: pa.Scalar, max_bits: int) -> np.ndarray:
     ordered = np.unique(keys.values.to_numpy().view(np.uint64))
     roots = _walk(ordered, depth.as_py(), errors.as_py(), max_bits)
     if trie.as_py():
@@ -121,7 +122,7 @@ def _with_keys(pairs: DataFrame, members: DataFrame) -> DataFrame:
 def _children(keys: np.ndarray, pairs: np.ndarray, depth: int, budget: int) -> np.ndarray:
     a_start, a_end, b_start, b_end, errors = pairs
     bit = np.uint64(63 - depth)
-    a_split, b_split = (np.searchsorted(keys, (keys[start] >> bit | np.uint64(1)) << bit) for start in (a_start, b_start))
+    a_split, b_split = np.searchsorted(keys, (keys[[a_start, b_start]] >> bit | np.uint64(1)) << bit)
     children = np.hstack(
         [
             (a_start, a_split, b_start, b_split, errors),

@@ -78,7 +78,8 @@ def fit_language_model(
     shard = F.floor(F.col("rank") / _CALIBRATE_ONE_IN) % max(1, math.ceil(examples.rows / _SHARD_EXAMPLES))
     training = examples.frame.where(~set_aside).withColumn("shard", shard)
     for epoch in range(epochs if languages else 0):
-        shuffled = training.repartition("shard").sortWithinPartitions("shard", F.xxhash64("rank", F.lit(epoch)), "label")
+        order = ("shard", F.xxhash64("rank", F.lit(epoch)), "label")
+        shuffled = training.repartition("shard").sortWithinPartitions(*order)
         state = _learn_epoch(shuffled, vectorizer, learner, state)
     model = LanguageModel(languages, vectorizer, learner.weights(state))
     return _calibrated(model, examples.frame.where(set_aside)) if languages else model
@@ -88,7 +89,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its calibrated probability, ``score``, from each whole ``text`` alone, without a shuffle.
 
     A text that is null or has no letter is 'und' with score 0, as is any text for a model that knows no language. A
-    tie goes to the language that sorts first. Text in a script never seen scores about one over the number of languages.
+    tie goes to the language that sorts first. In a script never seen, all languages are about equally likely.
     """
     prediction = _prediction(documents, model)
     return documents.withColumns({"lang_pred": prediction["lang_pred"], "score": prediction["score"]})

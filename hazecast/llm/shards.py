@@ -5,20 +5,18 @@ its partition. A lost or repeated attempt thus leaves neither a partial nor a se
 last, so a folder without one is unfinished. Folders may be on any file system that PyArrow reaches.
 """
 
-import re
 import uuid
 from collections.abc import Callable, Iterator
 from itertools import chain
 from typing import BinaryIO
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazecast.llm.text import map_batches
-from hazecast.sinks.files import Folder
+from hazecast.sinks.files import Folder, task_file_system
 
 _MANIFEST = "manifest"
 _MANIFEST_SCHEMA = "file string, items long, items_before long"
@@ -32,12 +30,13 @@ def write_shards(
     target = Folder(rows.sparkSession, folder)
     if target.names():
         raise FileExistsError(f"{folder} is not empty.")
+    address = target.address
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = next((batch for batch in batches if batch.num_rows), None)
         if first is None:
             return
-        system, path = _locate(folder)
+        system, path = task_file_system(address)
         name, draft = f"part-{TaskContext.get().partitionId():08d}{suffix}", f"{path}/_draft-{uuid.uuid4().hex}"
         system.create_dir(path)
         with system.open_output_stream(draft, compression=None, buffer_size=_BUFFER_BYTES) as sink:
@@ -54,7 +53,8 @@ def write_shards(
 def list_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The ``path``, ``items`` and ``items_before`` of every file in a finished folder."""
     manifest = spark.read.schema(_MANIFEST_SCHEMA).json(f"{folder}/{_MANIFEST}")
-    return manifest.select(F.concat(F.lit(f"{folder}/"), "file").alias("path"), "items", "items_before")
+    path = F.concat_ws("/", F.lit(Folder(spark, folder).address), "file")
+    return manifest.select(path.alias("path"), "items", "items_before")
 
 
 def one_file_per_task(files: DataFrame) -> DataFrame:
@@ -62,10 +62,5 @@ def one_file_per_task(files: DataFrame) -> DataFrame:
 
 
 def open_shard(path: str) -> pa.NativeFile:
-    system, located = _locate(path)
+    system, located = task_file_system(path)
     return system.open_input_file(located)
-
-
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    local = re.fullmatch(r"(?:file:(?://)?)?(/.*)", path)
-    return (fs.LocalFileSystem(), local[1]) if local else fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", path))

@@ -61,7 +61,8 @@ def _led(documents: DataFrame, shingle_words: int, max_bits: int, seed: int) ->
     roots = component_roots(hamming_links(distinct, max_bits)).renamed(node="fingerprint")
 
     def rooted(rows: DataFrame, spread_by: str) -> DataFrame:
-        return lookup(rows, roots, "fingerprint", spread_by, "left").withColumn("root", F.coalesce("root", "fingerprint"))
+        joined = lookup(rows, roots, "fingerprint", spread_by, "left")
+        return joined.withColumn("root", F.coalesce("root", "fingerprint"))
 
     groups = rooted(distinct, "first").groupBy("root").agg(F.min("first").alias("leader"), F.sum("rows").alias("rows"))
     leaders = stage(groups.where(F.col("rows") > 1).drop("rows"), "leaders")

@@ -7,9 +7,8 @@ from functools import cached_property
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from hazecast.session import scratch_folder
+from hazecast.session import row_bytes, scratch_folder
 
 BROADCAST_BYTES_SETTING = "spark.hazecast.llm.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 16 << 20
@@ -59,26 +58,11 @@ def stage(frame: DataFrame, label: str) -> Staged:
     spark, measures = frame.sparkSession, Observation()
     folder = scratch_folder(spark, label)
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
-    row_bytes = sum(_bytes(F.col(field.name), field.dataType) for field in frame.schema)
-    frame.observe(measures, F.count("*").alias("rows"), F.sum(row_bytes).alias("size")).write.parquet(folder)
+    frame.observe(measures, F.count("*").alias("rows"), F.sum(row_bytes(frame)).alias("size")).write.parquet(folder)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
     return Staged(spark.read.schema(frame.schema).parquet(folder), measures.get["rows"], measures.get["size"] or 0)
 
 
-def _bytes(value: Column, kind: T.DataType) -> Column:
-    if isinstance(kind, T.StringType | T.BinaryType):
-        content = F.octet_length(value)
-    elif isinstance(kind, T.StructType):
-        content = sum(_bytes(value[field.name], field.dataType) for field in kind)
-    elif isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
-        content = 8 * F.array_size(value)
-    elif isinstance(kind, T.ArrayType):
-        content = F.aggregate(value, F.lit(0), lambda total, item: total + _bytes(item, kind.elementType))
-    else:
-        return F.lit(8)
-    return 16 + F.coalesce(content, F.lit(0))
-
-
 def lookup(rows: DataFrame, table: Staged, on: str, spread_by: str, how: str = "inner") -> DataFrame:
     """Join ``rows`` to ``table``, which has few rows per key, even if one key holds most of ``rows``.
 
@@ -90,7 +74,7 @@ def lookup(rows: DataFrame, table: Staged, on: str, spread_by: str, how: str = "
     salt, salts = unused_name(rows, "salt"), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), F.lit(4 * salts)))
     copies = salted.select(on, salt).distinct().join(table.frame, on)
-    return salted.join(copies.hint("shuffle_hash"), [on, salt], how).drop(salt)
+    return salted.join(copies, [on, salt], how).drop(salt)
 
 
 def with_facts(
@@ -100,10 +84,12 @@ def with_facts(
 
     Facts about many of the rows are not worth staging and measuring. Given as a plain frame, they are always shuffled.
     """
-    name = unused_name(rows, "facts")
+    own_key, name = unused_name(rows, "key"), unused_name(rows, "facts")
     side = facts.join_side() if isinstance(facts, Staged) else facts.hint("shuffle_hash")
-    joined = rows.join(side.select(F.struct("*").alias(name)), key == F.col(name)["key"], "left")
-    return joined.withColumns(columns(F.col(name))).drop(name)
+    # With the key in a column, a text that only the key needs is not shuffled.
+    keyed = rows.withColumn(own_key, key)
+    joined = keyed.join(side.select(F.struct("*").alias(name)), F.col(own_key) == F.col(name)["key"], "left")
+    return joined.withColumns(columns(F.col(name))).drop(own_key, name)
 
 
 def document_key() -> Column:

@@ -29,8 +29,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", prefi
 
     The host runs from the first '://' to '/', '?' or '#', with A-Z lower-cased, and the path on to '?' or '#'. Both
     are empty for a null URL or one without '://', which no rule fits. Every row is returned, also with a null or
-    repeated id. A rule without a host or verdict is ignored, a null path fits every path, and another verdict than
-    'allow' or 'block' is an error.
+    repeated id. A rule is ignored if it has no verdict or could fit no URL, a null path fits every path, and another
+    verdict than 'allow' or 'block' is an error.
     """
     if default not in VERDICTS:
         raise ValueError(f"The default verdict must be one of {VERDICTS}.")
@@ -81,7 +81,7 @@ def _ranked(rules: DataFrame) -> DataFrame:
         F.when(F.col("verdict").isin(*VERDICTS), F.col("verdict")).otherwise(unknown).alias("verdict"),
         F.concat(host, path).alias("rule"),
     )
-    usable = rules.where((F.col("host") != "") & F.col("verdict").isNotNull())
+    usable = rules.where(host.rlike("^[^/]+$") & path.rlike("^(/|$)") & F.col("verdict").isNotNull())
     labels = F.size(F.split(host, r"\."))
     return usable.select(choice.alias("choice"), labels.alias("labels"), F.length(path).alias("path_length")).distinct()
 

@@ -196,4 +196,5 @@ def _as_row(headers: dict[str, str], block: bytes, with_payloads: bool) -> dict:
     digest = hashlib.sha256(payload).hexdigest()
     if re.fullmatch("sha256:[0-9a-f]{64}", declared or "") and declared != f"sha256:{digest}":
         raise ValueError(f"The payload of {row['record_id']} contradicts its digest.")
-    return row | {"payload_bytes": len(payload), "payload_digest": digest, "payload": payload if with_payloads else None}
+    kept = payload if with_payloads else None
+    return row | {"payload_bytes": len(payload), "payload_digest": digest, "payload": kept}

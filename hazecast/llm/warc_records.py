@@ -37,7 +37,8 @@ def parse_records(source: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def http_head(payload_bytes: int) -> bytes:
-    return f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {payload_bytes}\r\n\r\n".encode()
+    fields = f"Content-Type: text/html; charset=utf-8\r\nContent-Length: {payload_bytes}"
+    return f"HTTP/1.1 200 OK\r\n{fields}\r\n\r\n".encode()
 
 
 def payload_of(headers: Mapping[str, str], block: bytes) -> bytes:

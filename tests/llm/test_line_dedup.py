@@ -46,7 +46,7 @@ def similar_lines(seed: int, lengths: list[int]) -> list[tuple]:
     return list(zip(random.sample(range(-30, 30), 50), texts + [text and text[:40] for text in ODD_TEXTS]))
 
 
-@pytest.mark.parametrize(("edits", "lengths"), [(0, [3, 70]), (1, [1, 4, 9, 63, 64, 65, 128, 200]), (2, [2, 7, 20, 66])])
+@pytest.mark.parametrize(("edits", "lengths"), [*enumerate([[3, 70], [1, 4, 9, 63, 64, 65, 128, 200], [2, 7, 20, 66]])])
 def test_it_removes_what_comparing_all_pairs_removes(spark, edits, lengths):
     rows = similar_lines(edits, lengths)
     assert tuples(drop_repeated_lines(documents(spark, rows), edits)) == by_all_pairs(rows, edits)
@@ -71,9 +71,8 @@ def test_odd_rows_long_lines_and_clashing_columns(spark):
         (4, "shared line"),
     ]
     result = drop_repeated_lines(cluttered(documents(spark, rows), "lines", "numbers", "place", "n_lines"))
-    assert tuples(result, "doc_id", "text", "n_removed_lines") == unordered(
-        [(None, "from nobody", 1), (1, rows[1][1], 0), (2, "abdcef\n ", 2), (3, "twice", 1), (3, "twice", 1), (4, "", 1)]
-    )
+    expected = [(None, "from nobody", 1), (1, rows[1][1], 0), (2, "abdcef\n ", 2), *[(3, "twice", 1)] * 2, (4, "", 1)]
+    assert tuples(result, "doc_id", "text", "n_removed_lines") == unordered(expected)
     assert set(tuples(result, "lines", "numbers", "key")) == {("lines", "numbers", "key")}
 
 

@@ -9,7 +9,8 @@ import pytest
 
 import corpus_pipeline
 from hazecast.llm import queries, sql
-from tests.llm.support import words_of
+from hazecast.llm.__main__ import main
+from tests.llm.support import ODD_TEXTS, cluttered, documents, words_of
 from tests.support import assert_same_rows, records
 
 PERSONAL_DATA = r"\S+@\S+\.com|\d{16}|\d+\.\d+\.\d+\.\d+|\(\d{3}\) 555-\d{4}|[0-9a-fA-F]{40}"
@@ -32,7 +33,8 @@ def by_document(query, spark, folder: str) -> pd.DataFrame:
 
 
 @pytest.mark.parametrize(
-    ("query", "statement"), [(queries.archived_pages, sql.ARCHIVED_PAGES), (queries.url_verdicts, sql.URL_VERDICTS)],
+    ("query", "statement"),
+    [(queries.archived_pages, sql.ARCHIVED_PAGES), (queries.url_verdicts, sql.URL_VERDICTS)],
     ids=["archives", "urls"],
 )
 def test_page_queries_match_their_sql(spark, medium_folder, query, statement):
@@ -110,3 +112,21 @@ def test_every_stage_of_the_pipeline_works_on_what_the_last_one_kept(spark, medi
     assert set(clean["doc_id"]) == set(distinct["doc_id"]) - set(given.index[given["leaks"]])
     assert set(mixed["doc_id"]) < set(clean["doc_id"]) and mixed["doc_id"].value_counts().max() > 1
     assert tokens.sort_values("start")["doc_id"].tolist() == sorted(mixed["doc_id"])
+
+
+@pytest.mark.parametrize("size", [0, 14])
+def test_the_pipeline_takes_odd_rows_and_clashing_columns_or_no_rows(spark, tmp_path, size):
+    rows = [(number, text, "xa", None) for number, text in enumerate(ODD_TEXTS)]
+    rows += [(None, "a text without an id", None, None), *[(20, "a repeated row", "xa", None)] * 2]
+    rows += [(21, "what is asked in the test", "xa", "web")]
+    table = cluttered(documents(spark, rows[:size], "lang string, source string"), "item", "score", "clean")
+    table.write.parquet(f"{tmp_path}/documents.parquet")
+    items = documents(spark, [(1, "asked in the test"), (None, None)]).withColumnRenamed("doc_id", "item_id")
+    items.write.parquet(f"{tmp_path}/benchmark.parquet")
+    found = records(corpus_pipeline.run(spark, str(tmp_path)), "start")
+    assert [row["doc_id"] for row in found] == [4, 5, 6, 9, 20, None][:size]
+
+
+def test_the_command_line_saves_a_query(spark, small_folder, tmp_path):
+    main(["repetition_verdicts", "--input", small_folder, "--to", f"{tmp_path}/verdicts"])
+    assert len(pd.read_parquet(f"{tmp_path}/verdicts")) == len(pd.read_parquet(f"{small_folder}/documents.parquet"))

@@ -38,13 +38,13 @@ def by_trying_all(url: str | None, rules: list[tuple], default: str) -> tuple:
     return host, path, rule, verdict
 
 
-def compare(spark, **options) -> None:
+def compare(spark, default: str = "allow", **options) -> None:
     random = Random(10)
     rules = [(random.choice(["allow", "block"]), random.choice(HOSTS), random.choice(PATHS)) for _ in range(70)]
     urls = [f"https://{host}{path}?q=/en/" for host in HOSTS for path in PATHS] + ODD_URLS + ["http://org/"] * 200
     rows = [(number % 400 or None, url, None) for number, url in enumerate(urls)]
-    judged = judge_urls(cluttered(pages(spark, rows), "host", "verdict"), rule_table(spark, rules), **options)
-    expected = [(page_id, "key", *by_trying_all(url, rules, options.get("default", "allow"))) for page_id, url, _ in rows]
+    judged = judge_urls(cluttered(pages(spark, rows), "host", "verdict"), rule_table(spark, rules), default, **options)
+    expected = [(page_id, "key", *by_trying_all(url, rules, default)) for page_id, url, _ in rows]
     assert tuples(judged, "page_id", "key", "host", "path", "rule", "verdict") == unordered(expected)
 
 
