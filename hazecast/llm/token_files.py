@@ -16,7 +16,6 @@ import struct
 import zlib
 from collections.abc import Iterator
 from itertools import pairwise
-from pathlib import Path
 from typing import BinaryIO, NamedTuple
 
 import numpy as np
@@ -26,8 +25,9 @@ from pyspark.sql import functions as F
 
 from hazecast.llm import simple8b
 from hazecast.llm.shards import list_shards, one_file_per_task, open_shard, write_shards
+from hazecast.llm.staging import Shared
 from hazecast.llm.text import chunks, list_array, map_batches, offsets_of
-from hazecast.llm.tokenizing import BatchEncoder
+from hazecast.llm.tokenizing import BatchEncoder, Vocabulary
 
 _MAGIC = b"S8B1"
 _HEADER = "<4sI7Q"
@@ -49,11 +49,11 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, en
     their text, and null ids come last. An empty table gives a manifest without files. Only this process needs to see
     ``tokenizer_file``. There is one file per shuffle partition, and a task holds one frame at a time.
     """
-    definition = documents.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    vocabulary = Shared(documents.sparkSession, Vocabulary.read(tokenizer_file))
 
     def write(batches: Iterator[pa.RecordBatch], sink: BinaryIO) -> int:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, written = BatchEncoder(definition.value), 0
+        encoder, written = BatchEncoder(vocabulary.value), 0
         for chunk in chunks(batches, _FRAME_TEXT_BYTES):
             ids, offsets = encoder.encode(chunk["text"])
             ids = np.insert(ids, offsets[1:], end_id)
@@ -66,8 +66,8 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, en
     )
     # The origin lets a boundary fall among the copies of a row that is repeated very often.
     order = (F.asc_nulls_last("doc_id"), "body", "origin")
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
-    write_shards(ordered, folder, ".s8b", write)
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    write_shards(ordered.select("doc_id", F.make_valid_utf8("text").alias("text")), folder, ".s8b", write)
 
 
 def read_token_files(

@@ -1,41 +1,85 @@
 """Token ids of many texts at once, from a vocabulary file of the ``tokenizers`` library."""
 
 import json
-from itertools import chain, count, repeat
+from dataclasses import dataclass
+from itertools import chain, count, pairwise, repeat
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from hazecast.llm.text import distinct_pieces, offsets_of, ranges, utf8
 
 # First bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
-_PIECES_PER_CALL = 4096
+_PIECES_PER_CALL = 256
 # What a remembered piece takes besides its own bytes and ids.
 _ENTRY_BYTES = 130
 
 
-class BatchEncoder:
-    """Gives exactly the tokenizer's ids, but hands it each distinct word only once.
+@dataclass(frozen=True)
+class Vocabulary:
+    """A tokenizer's definition, and where its input may be cut without changing the ids.
 
-    A byte-level tokenizer never merges across the space before a word, so texts can be cut there, and the pieces'
-    ids can be remembered, up to about ``memory_bytes``. Any other kind of tokenizer is given whole texts.
+    A byte-level tokenizer never merges across the space before a word. ``begins_word`` says by byte value what may
+    follow such a space, and ``token_bytes`` how long each token is. Texts are never cut for other tokenizers.
     """
 
-    def __init__(self, definition: str, memory_bytes: int = 96 << 20):
-        self._tokenizer = Tokenizer.from_str(definition)
+    definition: str
+    begins_word: np.ndarray
+    token_bytes: np.ndarray | None
+
+    @classmethod
+    def read(cls, path: str) -> "Vocabulary":
+        definition, begins_word = Path(path).read_text(encoding="utf-8"), np.zeros(256, bool)
+        fields = json.loads(definition)
+        if not _is_plain_byte_level(fields):
+            return cls(definition, begins_word, None)
+        added = {token["id"]: token["content"].encode() for token in fields["added_tokens"]}
+        begins_word[0x21:] = True
+        begins_word[[*_WIDE_SPACE_LEADS, *(content[0] for content in added.values())]] = False
+        tokens = {number: token for token, number in fields["model"]["vocab"].items()} | added
+        lengths = [len(tokens.get(number, "")) for number in range(max(tokens) + 1)]
+        return cls(definition, begins_word, np.array(lengths))
+
+    def may_cut_before(self, data: np.ndarray) -> np.ndarray:
+        """For every byte, and for the end."""
+        allowed = np.zeros(len(data) + 1, bool)
+        allowed[:-2] = (data[:-1] == 0x20) & self.begins_word.take(data[1:])
+        return allowed
+
+
+def _is_plain_byte_level(fields: dict) -> bool:
+    splitter, model = fields.get("pre_tokenizer") or {}, fields["model"]
+    return (
+        splitter.get("type") == "ByteLevel"
+        and splitter.get("use_regex", True)
+        and not splitter.get("add_prefix_space")
+        and not fields.get("normalizer")
+        and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
+        and not any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in fields["added_tokens"])
+    )
+
+
+class BatchEncoder:
+    """Gives exactly the tokenizer's ids, but remembers those of about ``memory_bytes`` of distinct words."""
+
+    def __init__(self, vocabulary: Vocabulary, memory_bytes: int = 96 << 20):
+        self._vocabulary, self._memory_bytes = vocabulary, memory_bytes
+        self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._begins_piece = _piece_beginnings(json.loads(definition))
-        self._memory_bytes = memory_bytes
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and the offsets of each text's ids. No special tokens are added; null is empty."""
         data, text_offsets = utf8(texts, ending=b"")
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[:-2] = (data[:-1] == 0x20) & self._begins_piece[data[1:]]
+        is_cut = self._vocabulary.may_cut_before(data)
+        # A space that ends a text stands before no word.
+        is_cut[text_offsets - 1] = False
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
 
@@ -59,30 +103,20 @@ class BatchEncoder:
         return entries
 
     def _learn(self, pieces: list[bytes]) -> None:
-        ids, lengths = [self._ids], []
-        for first in range(0, len(pieces), _PIECES_PER_CALL):
-            texts = [piece.decode(errors="replace") for piece in pieces[first : first + _PIECES_PER_CALL]]
-            found = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
-            lengths.extend(map(len, found))
-        self._offsets = np.concatenate((self._offsets, len(self._ids) + offsets_of(lengths)[1:]))
-        self._ids = np.concatenate(ids)
-        self._entries.update(zip(pieces, count(len(self._entries))))
-        self._held_bytes += sum(map(len, pieces)) + _ENTRY_BYTES * len(pieces)
-
+        """Pieces can be joined wherever a text can be cut, and the tokenizer is much faster on fewer, longer texts."""
+        joined, bounds = b"".join(pieces), offsets_of(np.fromiter(map(len, pieces), np.int64, len(pieces)))
+        follows_on = self._vocabulary.may_cut_before(np.frombuffer(joined, np.uint8))[bounds]
+        follows_on[:-1] &= np.diff(bounds) > 1
+        follows_on[::_PIECES_PER_CALL] = False
+        texts = (joined[start:end].decode() for start, end in pairwise(bounds[~follows_on].tolist()))
+        found = [self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
+        ids = np.fromiter(chain.from_iterable(found), np.uint32)
 
-def _piece_beginnings(definition: dict) -> np.ndarray:
-    """By byte value: may a text be cut before a space that this byte follows?"""
-    splitter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens") or []
-    allowed = np.zeros(256, bool)
-    if (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not definition.get("normalizer")
-        and not definition["model"].get("dropout")
-        and not any(token["rstrip"] or " " in token["content"] for token in added)
-    ):
-        allowed[0x21:] = True
-        allowed[[*_WIDE_SPACE_LEADS, *(token["content"].encode()[0] for token in added)]] = False
-    return allowed
+        if self._vocabulary.token_bytes is None:
+            offsets = offsets_of([len(own) for own in found])
+        else:
+            offsets = np.searchsorted(offsets_of(self._vocabulary.token_bytes[ids]), bounds)
+        self._offsets = np.concatenate((self._offsets, len(self._ids) + offsets[1:]))
+        self._ids = np.concatenate((self._ids, ids))
+        self._entries.update(zip(pieces, count(len(self._entries))))
+        self._held_bytes += len(joined) + _ENTRY_BYTES * len(pieces)
