@@ -12,7 +12,7 @@ from pyspark import SparkContext
 from hazecast.jobs import training
 from hazecast.models import network, shapley, trees
 from hazecast.models.binning import feature_levels, rounded_to_levels
-from hazecast.models.dataset import TooFewRowsError, TrainingSet, as_vector
+from hazecast.models.dataset import TooFewRowsError, TrainingSet
 from hazecast.models.holdout import Holdout, regression_metrics
 from hazecast.models.network import DenseNetwork
 from hazecast.models.ridge import Ridge
@@ -135,8 +135,8 @@ def test_forest_has_all_its_trees_and_stays_inside_the_train_scores(data, fitted
 
 def test_boosting_clearly_beats_its_first_tree(data, fitted):
     boosted = fitted[GradientBoosting]
-    first = boosted.ensemble.trees[0].transform(data.test.withColumn("features", as_vector(boosted.features)))
-    alone = error_relative_to_the_train_mean(first.selectExpr("aqi_score", "prediction AS predicted_aqi_score"), data)
+    first = boosted.ensemble.trees[0].setFeaturesCol("_features").setPredictionCol("predicted_aqi_score")
+    alone = error_relative_to_the_train_mean(GradientBoosting(boosted.features, first).predict(data.test), data)
     assert boosted.ensemble.getNumTrees == 250
     assert error_relative_to_the_train_mean(boosted.predict(data.test), data) < 0.75 * alone
 
