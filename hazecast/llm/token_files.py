@@ -26,13 +26,14 @@ from pyspark.sql import functions as F
 from hazecast.llm import simple8b
 from hazecast.llm.shards import list_shards, one_file_per_task, open_shard, write_shards
 from hazecast.llm.staging import Shared
-from hazecast.llm.text import chunks, list_array, map_batches, offsets_of
+from hazecast.llm.text import list_array, map_batches, offsets_of
 from hazecast.llm.tokenizing import BatchEncoder, Vocabulary
 
 _MAGIC = b"S8B1"
 _HEADER = "<4sI7Q"
 _HEADER_BYTES = struct.calcsize(_HEADER)
-_FRAME_TEXT_BYTES = 2 << 20
+_WINDOW_BYTES = 20 << 20
+_FRAME_IDS = 1 << 19
 _STREAM_END = (1 << 63) - 1
 
 
@@ -47,18 +48,17 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, en
 
     A null or empty text is the end id alone. Repeated rows are all written; rows that share an id follow a hash of
     their text, and null ids come last. An empty table gives a manifest without files. Only this process needs to see
-    ``tokenizer_file``. There is one file per shuffle partition, and a task holds one frame at a time.
+    ``tokenizer_file``. There is one file per shuffle partition, and a task holds about 20 MB of text at a time.
     """
     vocabulary = Shared(documents.sparkSession, Vocabulary.read(tokenizer_file))
 
     def write(batches: Iterator[pa.RecordBatch], sink: BinaryIO) -> int:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder, written = BatchEncoder(vocabulary.value), 0
-        for chunk in chunks(batches, _FRAME_TEXT_BYTES):
-            ids, offsets = encoder.encode(chunk["text"])
-            ids = np.insert(ids, offsets[1:], end_id)
-            sink.write(_frame_bytes(_Frame(chunk["doc_id"], np.diff(offsets) + 1, simple8b.encode(ids))))
-            written += len(ids)
+        for window in _windows(batches):
+            ids, offsets = encoder.encode(window["text"])
+            sink.writelines(map(_frame_bytes, _packed_frames(window["doc_id"].combine_chunks(), ids, offsets, end_id)))
+            written += len(ids) + len(window)
         return written
 
     rows = documents.select(
@@ -82,7 +82,7 @@ def read_token_files(
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file in (file for batch in batches for file in batch.to_pylist()):
-            for position, frame in _frames(file, start, end):
+            for position, frame in _stored_frames(file, start, end):
                 yield from _documents(frame, position, start, end, with_ids)
 
     first = F.col("items_before")
@@ -91,6 +91,25 @@ def read_token_files(
     return map_batches(one_file_per_task(files), task, schema)
 
 
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        if (size := size + batch.nbytes) >= _WINDOW_BYTES:
+            yield pa.Table.from_batches(held)
+            held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _packed_frames(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, end_id: int) -> Iterator[_Frame]:
+    firsts = np.flatnonzero(np.diff(offsets[:-1] // _FRAME_IDS, prepend=-1))
+    for low, high in pairwise([*firsts, len(doc_ids)]):
+        bounds = offsets[low : high + 1]
+        ended = np.insert(ids[bounds[0] : bounds[-1]], bounds[1:] - bounds[0], end_id)
+        yield _Frame(doc_ids[low:high], np.diff(bounds) + 1, simple8b.encode(ended))
+
+
 def _frame_bytes(frame: _Frame) -> bytes:
     words, escapes, word_offsets, escape_offsets = frame.packed
     escape_bytes = 2 if escapes.max(initial=0) < 1 << 16 else 4
@@ -108,7 +127,7 @@ def _frame_bytes(frame: _Frame) -> bytes:
     return struct.pack(_HEADER, _MAGIC, zlib.crc32(body), len(body), *counts) + body
 
 
-def _frames(file: dict, start: int, end: int) -> Iterator[tuple[int, _Frame]]:
+def _stored_frames(file: dict, start: int, end: int) -> Iterator[tuple[int, _Frame]]:
     """The frames of a file that overlap the wanted range, with their positions in the stream."""
     position = file["items_before"]
     end = min(end, position + file["items"])

@@ -1,122 +1,128 @@
-"""Token ids of many texts at once, from a vocabulary file of the ``tokenizers`` library."""
+"""Token ids of many texts at once, from a vocabulary file of the ``tokenizers`` library.
+
+The ids are exactly the library's, but it is spared repeated work. A byte-level tokenizer first splits a text into words
+and never merges across them. So texts are cut where that split is certain, each distinct piece is encoded once, and
+pieces that are plainly one word skip the splitting. Any other kind of tokenizer is given whole texts.
+"""
 
 import json
+from collections.abc import Iterable
 from dataclasses import dataclass
-from itertools import chain, count, pairwise, repeat
+from itertools import batched, chain
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from hazecast.llm.text import distinct_pieces, offsets_of, ranges, utf8
+from hazecast.llm.text import distinct_pieces, offsets_of, utf8
 
-# First bytes of the white space characters beyond ASCII.
+# Letters of Latin, Greek, Cyrillic, Hebrew, Arabic and Hangul on which all versions of Unicode agree.
+_ONE_WORD = (
+    r"^ ?[A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{217}\x{3A3}-\x{3CE}\x{410}-\x{44F}\x{5D0}-\x{5EA}\x{621}-\x{63A}"
+    r"\x{641}-\x{64A}\x{AC00}-\x{D7A3}]+$"
+)
+# The first bytes of the white space characters beyond ASCII, and how a byte-level vocabulary spells the byte 0.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
-_PIECES_PER_CALL = 256
-# What a remembered piece takes besides its own bytes and ids.
-_ENTRY_BYTES = 130
+_SEPARATOR = "Ā"
+_WORDS_PER_TEXT = 64
+_TEXTS_PER_CALL = 64
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A tokenizer's definition, and where its input may be cut without changing the ids.
-
-    A byte-level tokenizer never merges across the space before a word. ``begins_word`` says by byte value what may
-    follow such a space, and ``token_bytes`` how long each token is. Texts are never cut for other tokenizers.
-    """
+    """A tokenizer's definition. For a byte-level one, also the bytes that surely begin a word or end one."""
 
     definition: str
-    begins_word: np.ndarray
-    token_bytes: np.ndarray | None
+    beginning_bytes: frozenset[int] = frozenset()
+    ending_bytes: frozenset[int] = frozenset()
 
     @classmethod
     def read(cls, path: str) -> "Vocabulary":
-        definition, begins_word = Path(path).read_text(encoding="utf-8"), np.zeros(256, bool)
+        definition = Path(path).read_text(encoding="utf-8")
         fields = json.loads(definition)
         if not _is_plain_byte_level(fields):
-            return cls(definition, begins_word, None)
-        added = {token["id"]: token["content"].encode() for token in fields["added_tokens"]}
-        begins_word[0x21:] = True
-        begins_word[[*_WIDE_SPACE_LEADS, *(content[0] for content in added.values())]] = False
-        tokens = {number: token for token, number in fields["model"]["vocab"].items()} | added
-        lengths = [len(tokens.get(number, "")) for number in range(max(tokens) + 1)]
-        return cls(definition, begins_word, np.array(lengths))
-
-    def may_cut_before(self, data: np.ndarray) -> np.ndarray:
-        """For every byte, and for the end."""
-        allowed = np.zeros(len(data) + 1, bool)
-        allowed[:-2] = (data[:-1] == 0x20) & self.begins_word.take(data[1:])
-        return allowed
-
-
-def _is_plain_byte_level(fields: dict) -> bool:
-    splitter, model = fields.get("pre_tokenizer") or {}, fields["model"]
-    return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not fields.get("normalizer")
-        and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
-        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
-        and not any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in fields["added_tokens"])
-    )
+            return cls(definition)
+        added = [token["content"].encode() for token in fields["added_tokens"]]
+        beginning = frozenset(range(0x21, 0x100)) - {*_WIDE_SPACE_LEADS, *(content[0] for content in added)}
+        return cls(definition, beginning, frozenset(range(0x80)) - {*ascii_letters.encode(), *b"".join(added)})
 
 
 class BatchEncoder:
-    """Gives exactly the tokenizer's ids, but remembers those of about ``memory_bytes`` of distinct words."""
+    """The more text it gets at once, the fewer distinct words it has to encode."""
 
-    def __init__(self, vocabulary: Vocabulary, memory_bytes: int = 96 << 20):
-        self._vocabulary, self._memory_bytes = vocabulary, memory_bytes
+    def __init__(self, vocabulary: Vocabulary):
+        self._vocabulary = vocabulary
         self._tokenizer = Tokenizer.from_str(vocabulary.definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._forget()
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts and the offsets of each text's ids. No special tokens are added; null is empty."""
         data, text_offsets = utf8(texts, ending=b"")
-        is_cut = self._vocabulary.may_cut_before(data)
+        cuts = self._cuts(data, text_offsets)
+        pieces = distinct_pieces(data, cuts)
+        encoded = self._encode_distinct(pieces.dictionary.cast(pa.large_string())).take(pieces.indices)
+        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
+
+    def _cuts(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
+        """Before the space before a word, after a lone line break before a word, after a word, and between texts."""
+
+        def among(values: Iterable[int]) -> np.ndarray:
+            return np.frombuffer(data.tobytes().translate(np.isin(np.arange(256), list(values))), bool)
+
+        begins_word, is_cut = among(self._vocabulary.beginning_bytes), np.zeros(len(data) + 1, bool)
+        is_cut[:-2] = (data[:-1] == 0x20) & begins_word[1:]
         # A space that ends a text stands before no word.
         is_cut[text_offsets - 1] = False
+        is_cut[2:-1] |= (data[:-2].view(np.int8) > 0x20) & (data[1:-1] == 0x0A) & begins_word[2:]
+        is_cut[1:-1] |= among(ascii_letters.encode())[:-1] & among(self._vocabulary.ending_bytes)[1:]
         is_cut[text_offsets] = True
-        cuts = np.flatnonzero(is_cut)
+        return np.flatnonzero(is_cut)
+
+    def _encode_distinct(self, pieces: pa.Array) -> pa.LargeListArray:
+        if not self._vocabulary.beginning_bytes:
+            return _encode_each(self._tokenizer, pieces.to_pylist())
+        is_word = pc.match_substring_regex(pieces, _ONE_WORD).to_numpy(zero_copy_only=False)
+        others = _encode_each(self._tokenizer, pieces.filter(~is_word).to_pylist())
+        places = np.where(is_word, len(others) + np.cumsum(is_word), np.cumsum(~is_word)) - 1
+        return pa.concat_arrays([others, self._encode_words(pieces.filter(is_word))]).take(places)
+
+    def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
+        """Many words make one unsplit text, in which each is followed by a byte that merges with nothing."""
+        unsplit = Tokenizer(self._tokenizer.model)
+        unsplit.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+        groups = pa.LargeListArray.from_arrays([*range(0, len(words), _WORDS_PER_TEXT), len(words)], words)
+        joined = pc.binary_join(groups, pa.scalar("\0", words.type)).to_pylist()
+        ids = _encode_each(unsplit, (f"{text}\0" for text in joined)).values.to_numpy()
+        ends = np.flatnonzero(ids == self._tokenizer.token_to_id(_SEPARATOR))
+        return pa.LargeListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
+
+
+def _encode_each(tokenizer: Tokenizer, texts: Iterable[str]) -> pa.LargeListArray:
+    ids, lengths = [np.zeros(0, np.uint32)], []
+    for some in batched(texts, _TEXTS_PER_CALL):
+        found = [encoding.ids for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+        ids.append(np.fromiter(chain.from_iterable(found), np.uint32))
+        lengths.extend(map(len, found))
+    return pa.LargeListArray.from_arrays(offsets_of(lengths), np.concatenate(ids))
 
-        pieces = distinct_pieces(data, cuts)
-        entries = self._entries_of(pieces.dictionary.to_numpy(zero_copy_only=False))[pieces.indices.to_numpy()]
-        starts = self._offsets[entries]
-        lengths = self._offsets[entries + 1] - starts
-        return self._ids[ranges(starts, lengths)], offsets_of(lengths)[np.searchsorted(cuts, text_offsets)]
-
-    def _forget(self) -> None:
-        self._entries: dict[bytes, int] = {}
-        self._ids, self._offsets, self._held_bytes = np.zeros(0, np.uint32), np.zeros(1, np.int64), 0
-
-    def _entries_of(self, pieces: np.ndarray) -> np.ndarray:
-        if self._held_bytes + self._ids.nbytes > self._memory_bytes:
-            self._forget()
-        entries = np.fromiter(map(self._entries.get, pieces, repeat(-1)), np.int64, len(pieces))
-        new = np.flatnonzero(entries < 0)
-        entries[new] = len(self._entries) + np.arange(len(new))
-        self._learn(pieces[new].tolist())
-        return entries
-
-    def _learn(self, pieces: list[bytes]) -> None:
-        """Pieces can be joined wherever a text can be cut, and the tokenizer is much faster on fewer, longer texts."""
-        joined, bounds = b"".join(pieces), offsets_of(np.fromiter(map(len, pieces), np.int64, len(pieces)))
-        follows_on = self._vocabulary.may_cut_before(np.frombuffer(joined, np.uint8))[bounds]
-        follows_on[:-1] &= np.diff(bounds) > 1
-        follows_on[::_PIECES_PER_CALL] = False
-        texts = (joined[start:end].decode() for start, end in pairwise(bounds[~follows_on].tolist()))
-        found = [self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
-        ids = np.fromiter(chain.from_iterable(found), np.uint32)
-
-        if self._vocabulary.token_bytes is None:
-            offsets = offsets_of([len(own) for own in found])
-        else:
-            offsets = np.searchsorted(offsets_of(self._vocabulary.token_bytes[ids]), bounds)
-        self._offsets = np.concatenate((self._offsets, len(self._ids) + offsets[1:]))
-        self._ids = np.concatenate((self._ids, ids))
-        self._entries.update(zip(pieces, count(len(self._entries))))
-        self._held_bytes += len(joined) + _ENTRY_BYTES * len(pieces)
+
+def _is_plain_byte_level(fields: dict) -> bool:
+    splitter, model = fields.get("pre_tokenizer") or {}, fields["model"]
+    options = ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")
+    return (
+        (splitter.get("type"), model.get("type")) == ("ByteLevel", "BPE")
+        and splitter.get("use_regex", True)
+        and not (splitter.get("add_prefix_space") or fields.get("normalizer") or any(map(model.get, options)))
+        and [token for token in model["vocab"] if _SEPARATOR in token] == [_SEPARATOR]
+        and all(_stands_apart(token) for token in fields["added_tokens"])
+    )
+
+
+def _stands_apart(added_token: dict) -> bool:
+    content = added_token["content"]
+    return content.split() == [content] and not any(map(added_token.get, ("lstrip", "rstrip", "single_word")))

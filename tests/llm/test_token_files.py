@@ -1,10 +1,11 @@
-"""Simple-8b coding, cached tokenizing, and the round trip through token files."""
+"""Simple-8b coding, tokenizing by distinct words, and the round trip through token files."""
 
 import os
 import zlib
 from itertools import accumulate, pairwise
 from pathlib import Path
 from random import Random
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from hazecast.llm import simple8b
+from hazecast.llm import simple8b, token_files
 from hazecast.llm.token_files import read_token_files, write_token_files
 from hazecast.llm.tokenizing import BatchEncoder, Vocabulary
 from tests.llm.support import ODD_TEXTS, cluttered, documents, prose
@@ -63,12 +64,12 @@ def test_an_escaped_id_does_not_widen_its_neighbours():
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k", "word_bpe_49k"])
-def test_remembering_words_never_changes_the_ids(name):
-    parts = [*"    \n\t\r\xa0\x85\u2003\u3000\x1c\x00aé1.'<日😀", "the", "'s", "<|endoftext|>"]
+def test_encoding_each_distinct_piece_once_never_changes_the_ids(name):
+    parts = [*"    \n\t\r\xa0\x85\u2003\u3000\x1c\x00aéà×яש1.,|'<日😀", "the", "'s", "ll", "\n\n", "<|endoftext|>"]
     random, plain = Random(2), Tokenizer.from_file(vocabulary_file(name))
-    encoder = BatchEncoder(Vocabulary.read(vocabulary_file(name)), memory_bytes=100_000)
-    for _ in range(10):
-        texts = ["".join(random.choices(parts, k=random.randrange(14))) for _ in range(400)]
+    encoder = BatchEncoder(Vocabulary.read(vocabulary_file(name)))
+    for size in (0, 1, 2, *[400] * 20):
+        texts = ["".join(random.choices(parts, k=random.randrange(14))) for _ in range(size)]
         ids, offsets = encoder.encode(pa.array(texts))
         expected = [encoding.ids for encoding in plain.encode_batch(texts, add_special_tokens=False)]
         assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == expected
@@ -81,7 +82,11 @@ def corpus(spark, tmp_path_factory) -> tuple[str, list[tuple]]:
     texts = [*ODD_TEXTS, *(prose(random, 300) for _ in range(30)), "lo mu " * 400_000, "after the long one"]
     rows = [*enumerate(texts, start=-5), *[(99, "a repeated row")] * 3, (None, "no id")]
     folder = str(tmp_path_factory.mktemp("tokens") / "stream")
-    with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+    with (
+        session_setting(spark, "spark.sql.adaptive.enabled", "false"),
+        session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "2"),
+        mock.patch.object(token_files, "_WINDOW_BYTES", 5000),
+    ):
         shuffled = cluttered(documents(spark, random.sample(rows, len(rows))), "body", "origin")
         write_token_files(shuffled, folder, vocabulary_file())
     plain = Tokenizer.from_file(vocabulary_file())
