@@ -136,11 +136,11 @@ class TrainingSet:
             for name, mean, variance, lowest, highest in zip(columns, *figures)
         }
 
-    def shuffled_train(self, partition_rows: int, min_partitions: int = 1) -> DataFrame:
+    def shuffled_train(self, partition_rows: int) -> DataFrame:
         """The train rows in partitions and an order that look random, but follow from the rows alone.
 
         So neither the cluster's size nor the recomputation of a lost partition changes a model that is fitted on them.
         """
-        partitions = max(min_partitions, math.ceil(self.holdout.train_rows / partition_rows))
+        partitions = math.ceil(self.holdout.train_rows / partition_rows)
         hashed = self.train.selectExpr("*", f"xxhash64({', '.join(KEY)}) AS _shuffle")
         return hashed.repartition(partitions, "_shuffle").sortWithinPartitions("_shuffle", *KEY).drop("_shuffle")

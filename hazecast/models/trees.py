@@ -27,7 +27,7 @@ BOOSTING_LEVELS = 128
 
 # Each partition builds and shuffles its own histograms for every node, whatever its size, so they should be large.
 PARTITION_ROWS = 500_000
-MIN_PARTITIONS = 1
+HISTOGRAM_MEMORY_MB = 128
 
 _VECTOR = "_features"
 _COMMON_SETTINGS = {"featuresCol": _VECTOR, "labelCol": LABEL, "predictionCol": PREDICTION, "seed": SEED}
@@ -35,7 +35,7 @@ _COMMON_SETTINGS = {"featuresCol": _VECTOR, "labelCol": LABEL, "predictionCol":
 
 def _train_vectors(data: TrainingSet, levels: int) -> DataFrame:
     """All train rows, with every feature rounded to the same number of levels."""
-    shuffled = data.shuffled_train(PARTITION_ROWS, MIN_PARTITIONS)
+    shuffled = data.shuffled_train(PARTITION_ROWS)
     rounded = rounded_to_levels(shuffled, feature_levels(data.train, data.features, levels))
     return materialize(rounded.select(LABEL, as_vector(data.features).alias(_VECTOR)))
 
@@ -83,7 +83,7 @@ class RandomForest(_TreeEnsemble):
             featureSubsetStrategy="all",
             # Remembering each row's nodes is cheaper than sending the growing trees with every pass.
             cacheNodeIds=True,
-            maxMemoryInMB=128,
+            maxMemoryInMB=HISTOGRAM_MEMORY_MB,
         )
         return cls(data.features, grower.fit(_train_vectors(data, FOREST_LEVELS)))
 

@@ -95,7 +95,7 @@ def test_a_day_of_commands_in_one_folder_needs_only_cities_and_responses(spark,
         ["backfill", "--input", folder, "--end", now],
         ["hourly", "--input", folder, "--as-of", now],
         ["repair", *features],
-        ["train-cities", "--input", folder, "--as-of", now, "--candidates", "ridge"],
+        ["train-cities", "--input", folder, "--as-of", now],
         ["forecast", "--input", folder, "--as-of", now],
         ["model-reports", "--registry", f"{folder}/registry", "--input", folder, "--reports", f"{folder}/reports"],
     ):
@@ -107,4 +107,4 @@ def test_a_day_of_commands_in_one_folder_needs_only_cities_and_responses(spark,
     assert set(column(monitoring.repair_run_summary(spark, folder), "rows_written")) == {0}
     assert predicted["prediction_rows"] == serving.recursive_forecast(spark, folder).count() > 0
     served = monitoring.city_readiness_check(spark, folder).where("model_status = 'ok'").count()
-    assert 0 < served <= len(list(Path(reported["folder"]).glob("city_id=*"))) <= trained["cities_trained"]
+    assert 0 < served <= len(list(Path(reported["folder"]).glob("*/*.md"))) <= trained["cities_trained"]
