@@ -92,13 +92,13 @@ def _with_company(rows: DataFrame, column: str) -> DataFrame:
     return lookup(rows, stage(shared, f"shared-{column}s"), column, spread_by="place")
 
 
-def _by_document(places: DataFrame) -> Staged:
-    numbers = places.groupBy(F.col("place.key").alias("key")).agg(F.collect_set("place.number").alias("numbers"))
-    return stage(numbers, "line-numbers")
+def _by_document(places: DataFrame) -> DataFrame:
+    return places.groupBy(F.col("place.key").alias("key")).agg(F.collect_set("place.number").alias("numbers"))
 
 
 def _lines_at(documents: DataFrame, places: DataFrame) -> DataFrame:
-    holders = documents.select(document_key().alias("key"), "text").join(_by_document(places).join_side(), "key")
+    wanted = stage(_by_document(places), "line-numbers")
+    holders = documents.select(document_key().alias("key"), "text").join(wanted.join_side(), "key")
     holders = holders.select("key", "numbers", F.explode(F.array(F.split("text", "\n"))).alias("lines"))
     chosen = holders.select("key", "lines", F.explode("numbers").alias("number"))
     return chosen.select(F.struct("key", "number").alias("place"), F.get("lines", "number").alias("line")).distinct()
