@@ -33,7 +33,6 @@ _MAGIC = b"S8B1"
 _HEADER = "<4sI7Q"
 _HEADER_BYTES = struct.calcsize(_HEADER)
 _WINDOW_BYTES = 20 << 20
-_FRAME_IDS = 1 << 19
 _STREAM_END = (1 << 63) - 1
 
 
@@ -56,9 +55,10 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer_file: str, en
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder, written = BatchEncoder(vocabulary.value), 0
         for window in _windows(batches):
-            ids, offsets = encoder.encode(window["text"])
-            sink.writelines(map(_frame_bytes, _packed_frames(window["doc_id"].combine_chunks(), ids, offsets, end_id)))
-            written += len(ids) + len(window)
+            for frame in _packed_frames(window, encoder, end_id):
+                sink.write(_frame_bytes(frame))
+                written += int(frame.lengths.sum())
+            pa.default_memory_pool().release_unused()
         return written
 
     rows = documents.select(
@@ -102,12 +102,12 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def _packed_frames(doc_ids: pa.Array, ids: np.ndarray, offsets: np.ndarray, end_id: int) -> Iterator[_Frame]:
-    firsts = np.flatnonzero(np.diff(offsets[:-1] // _FRAME_IDS, prepend=-1))
-    for low, high in pairwise([*firsts, len(doc_ids)]):
-        bounds = offsets[low : high + 1]
-        ended = np.insert(ids[bounds[0] : bounds[-1]], bounds[1:] - bounds[0], end_id)
-        yield _Frame(doc_ids[low:high], np.diff(bounds) + 1, simple8b.encode(ended))
+def _packed_frames(window: pa.Table, encoder: BatchEncoder, end_id: int) -> Iterator[_Frame]:
+    doc_ids = window["doc_id"].combine_chunks()
+    for ids, offsets in encoder.encode(window["text"]):
+        lengths = np.diff(offsets) + 1
+        yield _Frame(doc_ids[: len(lengths)], lengths, simple8b.encode(np.insert(ids, offsets[1:], end_id)))
+        doc_ids = doc_ids[len(lengths) :]
 
 
 def _frame_bytes(frame: _Frame) -> bytes:

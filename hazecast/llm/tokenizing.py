@@ -6,9 +6,9 @@ pieces that are plainly one word skip the splitting. Any other kind of tokenizer
 """
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import batched, chain
+from itertools import batched, chain, pairwise
 from pathlib import Path
 from string import ascii_letters
 
@@ -28,6 +28,7 @@ _ONE_WORD = (
 # The first bytes of the white space characters beyond ASCII, and how a byte-level vocabulary spells the byte 0.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 _SEPARATOR = "Ā"
+_RUN_BYTES = 1 << 20
 _WORDS_PER_TEXT = 64
 _TEXTS_PER_CALL = 64
 
@@ -60,13 +61,22 @@ class BatchEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
 
-    def encode(self, texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts and the offsets of each text's ids. No special tokens are added; null is empty."""
+    def encode(self, texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For one run of about a megabyte of texts after another: their ids, and the offsets of each text's ids.
+
+        No special tokens are added, and null is the empty text.
+        """
         data, text_offsets = utf8(texts, ending=b"")
-        cuts = self._cuts(data, text_offsets)
+        firsts = np.flatnonzero(np.diff(text_offsets[:-1] // _RUN_BYTES, prepend=-1))
+        runs = [text_offsets[low : high + 1] for low, high in pairwise([*firsts, len(texts)])]
+        starts = (run[0] + self._cuts(data[run[0] : run[-1]], run - run[0])[:-1] for run in runs)
+        cuts = np.concatenate([*starts, [len(data)]])
         pieces = distinct_pieces(data, cuts)
-        encoded = self._encode_distinct(pieces.dictionary.cast(pa.large_string())).take(pieces.indices)
-        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)]
+        distinct = self._encode_distinct(pieces.dictionary.cast(pa.large_string()))
+        for run in runs:
+            bounds = np.searchsorted(cuts, run)
+            encoded = distinct.take(pieces.indices[bounds[0] : bounds[-1]])
+            yield encoded.values.to_numpy(), encoded.offsets.to_numpy()[bounds - bounds[0]]
 
     def _cuts(self, data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
         """Before the space before a word, after a lone line break before a word, after a word, and between texts."""

@@ -14,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from hazecast.llm import simple8b, token_files
+from hazecast.llm import simple8b, token_files, tokenizing
 from hazecast.llm.token_files import read_token_files, write_token_files
 from hazecast.llm.tokenizing import BatchEncoder, Vocabulary
 from tests.llm.support import ODD_TEXTS, cluttered, documents, prose
@@ -64,15 +64,16 @@ def test_an_escaped_id_does_not_widen_its_neighbours():
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k", "word_bpe_49k"])
-def test_encoding_each_distinct_piece_once_never_changes_the_ids(name):
+def test_encoding_each_distinct_piece_once_never_changes_the_ids(name, monkeypatch):
+    monkeypatch.setattr(tokenizing, "_RUN_BYTES", 500)
     parts = [*"    \n\t\r\xa0\x85\u2003\u3000\x1c\x00aéà×яש1.,|'<日😀", "the", "'s", "ll", "\n\n", "<|endoftext|>"]
     random, plain = Random(2), Tokenizer.from_file(vocabulary_file(name))
     encoder = BatchEncoder(Vocabulary.read(vocabulary_file(name)))
     for size in (0, 1, 2, *[400] * 20):
         texts = ["".join(random.choices(parts, k=random.randrange(14))) for _ in range(size)]
-        ids, offsets = encoder.encode(pa.array(texts))
+        runs = encoder.encode(pa.array(texts))
         expected = [encoding.ids for encoding in plain.encode_batch(texts, add_special_tokens=False)]
-        assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == expected
+        assert [ids[start:end].tolist() for ids, offsets in runs for start, end in pairwise(offsets)] == expected
 
 
 @pytest.fixture(scope="module")
