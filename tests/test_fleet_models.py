@@ -133,8 +133,9 @@ def test_forest_has_all_its_trees_and_stays_inside_the_train_scores(data, fitted
     assert all(lowest <= score <= highest for score in column(forest.predict(data.test), "predicted_aqi_score"))
 
 
-def test_boosting_clearly_beats_its_first_tree(data, fitted):
-    boosted = fitted[GradientBoosting]
+def test_boosting_clearly_beats_its_first_tree_given_thousands_of_rows(spark, medium_folder):
+    data = learning.training_set(spark, medium_folder)
+    boosted = GradientBoosting.fit(data)
     first = boosted.ensemble.trees[0].setFeaturesCol("_features").setPredictionCol("predicted_aqi_score")
     alone = error_relative_to_the_train_mean(GradientBoosting(boosted.features, first).predict(data.test), data)
     assert boosted.ensemble.getNumTrees == 250
