@@ -7,9 +7,12 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hazecast.llm.bisection import shared_prefix
 from hazecast.llm.staging import Staged, document_key, lookup, stage, unused_name, with_facts
 
 _BLOCK_CHARS = 64
+# The characters that a replacement, an insertion and a deletion use up in a line and in the earlier one.
+_EDIT_STEPS = [[1, 1], [1, 0], [0, 1]]
 
 
 def drop_repeated_lines(documents: DataFrame, max_edits: int = 1) -> DataFrame:
@@ -118,8 +121,22 @@ def _edited_lines(lines: Staged, max_edits: int) -> DataFrame:
     pairs = answered.where(F.col("earlier") < F.col("place")).select("place", "earlier").distinct()
 
     compared = lookup(pairs, lines.renamed(place="earlier", line="earlier_line"), "earlier", spread_by="place")
-    compared = compared.join(lines.join_side(), "place")
-    return compared.where(F.levenshtein("line", "earlier_line", max_edits) >= 0).select("place").distinct()
+    return _within_edits(compared.join(lines.join_side(), "place"), max_edits).select("place").distinct()
+
+
+def _within_edits(pairs: DataFrame, max_edits: int) -> DataFrame:
+    """At least one row for each pair whose edit distance from ``line`` to ``earlier_line`` is within the bound.
+
+    Each round skips what both begin with, and tries every kind of edit at the first difference. Spark's
+    ``levenshtein`` takes quadratic time even with a threshold, so one pair of very long lines would stall its task.
+    """
+    sides = ("line", "earlier_line")
+    for _ in range(max_edits):
+        pairs = pairs.withColumn("differs_at", shared_prefix(*map(F.col, sides)) + 1)
+        pairs = pairs.withColumn("step", F.explode(F.lit(_EDIT_STEPS)))
+        rests = {name: F.substr(name, F.col("differs_at") + F.col("step")[side]) for side, name in enumerate(sides)}
+        pairs = pairs.withColumns(rests)
+    return pairs.where(F.col("line") == F.col("earlier_line"))
 
 
 def _neighbourhoods(lines: DataFrame, max_edits: int) -> Iterator[DataFrame]:

@@ -76,5 +76,12 @@ def test_odd_rows_long_lines_and_clashing_columns(spark):
     assert set(tuples(result, "lines", "numbers", "key")) == {("lines", "numbers", "key")}
 
 
+def test_lines_of_half_a_million_characters_are_compared_whole(spark):
+    line = prose(Random(2), 85_000)
+    rows = [(1, line), (2, f"{line[:300_000]}é{line[300_000:]}"), (3, f"{line[:400_000]}é{line[400_000:]}é")]
+    result = drop_repeated_lines(documents(spark, rows))
+    assert tuples(result, "doc_id", "n_removed_lines") == [(1, 0), (2, 1), (3, 0)]
+
+
 def test_an_empty_table(spark):
     assert drop_repeated_lines(documents(spark, [])).collect() == []
