@@ -3,11 +3,12 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hazecast.llm.person_names import FEMALE_SURNAME, TITLES, given_names
+from hazecast.llm.person_names import FEMALE_SURNAME, INTRODUCTIONS, PARTICLES, TITLES, given_names
 
-# The parts of a mention that tell its type, and so stay: a country calling code and the prefixes of well-known keys.
+# The parts of a mention that tell its type, and so stay: a calling code, a well-known key's prefix, a kind of street.
 CALLING_CODE = r"^(?:\+[0-9]{1,3}(?![0-9])|\+[0-9]|1(?![0-9]))"
 KEY_PREFIX = r"AKIA|AIza|gh[pousr]_|[sp]k_(?:live|test)_|sk-|xox[abp]-"
+STREET_TYPE = r" (?:Street|Road|Avenue|Lane|Boulevard)"
 
 _START = r"(?<![\p{Ll}\p{Lu}0-9])"
 _END_OF_NUMBER = r"(?![0-9]|[.-][0-9])"
@@ -21,49 +22,68 @@ IDENTIFIERS = {
     "email": r"[\p{L}0-9][\p{L}\p{M}0-9._%+-]{0,253}+@(?:[\p{L}0-9-]{1,63}+\.){1,8}\p{L}{2,24}",
     "ipv4": rf"(?<![0-9]\.)(?:{_OCTET}\.){{3}}{_OCTET}(?![0-9]|\.[0-9])",
     "ipv6": rf"[23Ff][0-9A-Fa-f]{{3}}(?:(?::{_HEXTET}){{7}}|(?::{_HEXTET}){{0,5}}:(?::{_HEXTET}){{1,6}})(?!\w)",
+    "mac": r"(?<!\b[0-9A-Fa-f]{2}:)[0-9A-Fa-f]{2}(?::[0-9A-Fa-f]{2}){5}(?!:?\w)",
     "iban": r"[A-Z]{2}[0-9]{2} ?[A-Z0-9]{4}(?: ?[0-9]{4}){2,6}(?: ?[0-9]{1,3})?(?!\w)",
     "card": r"(?<![0-9]\.)(?:[0-9]{14,19}|[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})(?!\w)",
     "ssn": rf"[0-9]{{3}}-[0-9]{{2}}-[0-9]{{4}}{_END_OF_NUMBER}",
     "phone": r"(?:(?:\+1[ .-]?|1[ .-])?(?:\([0-9]{3}\)[ .-]?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
+    r"|(?<![0-9][ .-])0[1-9](?:(?:[ .][0-9]{2}){4}(?! [0-9])|[0-9]{1,3}[ /-][0-9]{3,4} ?[0-9]{3,4})"
     rf"|\+[0-9]{{1,3}}(?:[ .-]?\([0-9]{{1,4}}\))?(?:[ .-]?[0-9]){{7,12}}){_END_OF_NUMBER}",
+    "address": rf"[1-9][0-9]{{0,4}}(?: \p{{Lu}}\p{{Ll}}{{1,30}}+){{1,3}}?{STREET_TYPE}(?!\p{{L}})",
     "secret": rf"(?={_KEY_CHARACTER}{{16}})(?:{KEY_PREFIX}|{_AFTER_KEY_NAME}){_KEY_CHARACTER}++",
 }
 NUMBERS = ("iban", "card", "ssn", "phone")
+CASELESS = ("email", "ipv6", "mac")
+
+_ANY_IDENTIFIER = "|".join(IDENTIFIERS.values())
+_CAPITALISED = rf"(?:O['’](?!{_ANY_IDENTIFIER}))?\p{{Lu}}[\p{{Ll}}\p{{Lu}}\p{{M}}]++"
+IDENTIFIER = f"{_START}(?:{_ANY_IDENTIFIER})"
+# For texts with names: an identifier or, as the only group, a word that may be one of those names.
+IDENTIFIER_OR_WORD = f"{_START}(?:{_ANY_IDENTIFIER}|({_CAPITALISED}))"
 
 _TITLE = f"(?:{'|'.join(TITLES.values())}) "
 _NAME_WORD = r"\p{Lu}(?:\p{Ll}|['’]\p{Lu})[\p{L}\p{M}]*+(?:-\p{Lu}\p{L}++)?"
 _GIVEN_NAME = "|".join(given_names("female") + given_names("male"))
-_NAME_OPENING = f"(?:{_TITLE}){{1,3}}+(?:{_NAME_WORD} )?|(?:(?:{_GIVEN_NAME}) ){{1,3}}"
-_FULL_NAME = rf"(?=\p{{Lu}}){_START}(?:{_NAME_OPENING}){_NAME_WORD}"
+_SURNAME = rf"(?:\p{{Lu}}\. ?){{0,3}}(?:(?:{PARTICLES}) )?{_NAME_WORD}"
+_NAME_FORMS = (
+    f"(?:{_TITLE}){{1,3}}+(?:{_NAME_WORD} )?{_SURNAME}",
+    f"(?:(?:{_GIVEN_NAME}) ){{1,3}}{_SURNAME}",
+    f"(?<=(?:{INTRODUCTIONS}) ){_NAME_WORD} {_SURNAME}",
+    rf"{_NAME_WORD} {_SURNAME}(?= <[^\s<>@]{{1,64}}+@)",
+)
+_FULL_NAME = rf"(?=\p{{Lu}}){_START}(?:{'|'.join(_NAME_FORMS)})"
 
 
 def name_roles(text: Column) -> Column:
-    """Each ``word`` and ``role`` in the names that follow a form of address or begin with a known given name."""
+    """Each ``word`` of each name with its ``role``, sorted by the word in ``capitals`` and then by place in the text.
+
+    A name follows a form of address or an introduction, begins with a known given name, or stands before an e-mail
+    address in angle brackets. The parts of a double name are words of their own; initials and particles are none.
+    """
+
+    def words_of(name: Column, number: Column) -> Column:
+        words = F.regexp_extract_all(F.regexp_replace(name, f"^(?:{_TITLE})+", ""), F.lit(_NAME_WORD), 0)
 
-    def words_of(name: Column) -> Column:
-        words = F.split(F.regexp_replace(name, f"^(?:{_TITLE})+", ""), " ")
+        def parts_of(word: Column, place: Column) -> Column:
+            def entry(part: Column) -> Column:
+                role = _role(part, name, is_last=place == F.size(words) - 1).alias("role")
+                return F.struct(F.upper(part).alias("capitals"), number.alias("number"), part.alias("word"), role)
 
-        def with_role(word: Column, place: Column) -> Column:
-            role = F.when(word.isin(given_names("female")), "female").when(word.isin(given_names("male")), "male")
-            is_last = place == F.size(words) - 1
-            role = role.when(is_last & word.rlike(FEMALE_SURNAME), "female surname").when(is_last, "surname")
-            for gender in ("female", "male"):
-                role = role.when(name.rlike(f"^(?:{TITLES[gender]}) "), gender)
-            role = role.when(word.rlike("[aаяαη]$"), "female").otherwise("male")
-            return F.struct(word.alias("word"), role.alias("role"))
+            return F.transform(F.regexp_extract_all(word, F.lit(_CAPITALISED), 0), entry)
 
-        return F.transform(words, with_role)
+        return F.flatten(F.transform(words, parts_of))
 
     names = F.array_distinct(F.regexp_extract_all(text, F.lit(_FULL_NAME), 0))
-    return F.array_distinct(F.flatten(F.transform(names, words_of)))
+    return F.sort_array(F.flatten(F.transform(names, words_of)))
 
 
-def mention_pattern(name_words: Column) -> Column:
-    """Matches every identifier, and each of a text's ``name_words`` wherever it stands, also alone."""
-    # Descending order tries a double name before its first part.
-    names = F.concat(F.lit(r"|(?=\p{Lu})(?:"), F.array_join(F.sort_array(name_words, False), "|"), F.lit(r")(?!\p{L})"))
-    identifiers = F.lit(f"{_START}(?:{'|'.join(IDENTIFIERS.values())}")
-    return F.concat(identifiers, F.when(F.size(name_words) > 0, names).otherwise(""), F.lit(")"))
+def _role(word: Column, name: Column, is_last: Column) -> Column:
+    """An unlisted given name takes its gender from the form of address, or else from its ending."""
+    role = F.when(word.isin(given_names("female")), "female").when(word.isin(given_names("male")), "male")
+    role = role.when(is_last & word.rlike(FEMALE_SURNAME), "female surname").when(is_last, "surname")
+    for gender in ("female", "male"):
+        role = role.when(name.rlike(f"^(?:{TITLES[gender]}) "), gender)
+    return role.when(word.rlike("[aаяαη]$"), "female").otherwise("male")
 
 
 def identifier_kind(mention: Column) -> Column:
@@ -77,6 +97,6 @@ def canonical_value(mention: Column, kind: Column) -> Column:
     national = F.when(kind == "phone", F.regexp_replace(mention, CALLING_CODE, "")).otherwise(mention)
     return (
         F.when(kind.isin(*NUMBERS), F.regexp_replace(national, "[^0-9A-Z]", ""))
-        .when(kind.isin("email", "ipv6"), F.lower(mention))
+        .when(kind.isin(*CASELESS), F.lower(mention))
         .otherwise(mention)
     )

@@ -5,7 +5,7 @@ from string import ascii_lowercase, digits
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hazecast.llm.entities import CALLING_CODE, KEY_PREFIX, NUMBERS
+from hazecast.llm.entities import CALLING_CODE, CASELESS, KEY_PREFIX, NUMBERS, STREET_TYPE
 from hazecast.llm.person_names import NAMES
 
 # The characters that may replace one that fits each pattern. Vowels stay vowels, so that words stay pronounceable.
@@ -40,6 +40,8 @@ def lookalike(entity: Column, seed: Column, domain_seed: Column, extra: int) ->
         .when(kind == "email", _email(value, seed, domain_seed, extra))
         .when(kind == "ipv4", _ipv4(value, seed, extra))
         .when(kind == "ipv6", _keeping("^.", value, seed, _HEX_ALPHABETS))
+        .when(kind == "mac", _redrawn(value, seed, _HEX_ALPHABETS))
+        .when(kind == "address", _street_address(value, seed, extra))
         .when(kind == "card", _with_luhn_sum(_keeping("^.", longer, seed), _luhn_sum(value)))
         .when(kind == "iban", _with_iban_check(_keeping("^..", longer, seed)))
         .when(kind.isin("phone", "ssn"), _keeping("^0?", longer, seed))
@@ -55,7 +57,8 @@ def spelled_like(mention: Column, kind: Column, value: Column) -> Column:
     separated = F.zip_with(separators, _characters(value), lambda before, new: F.concat_ws("", before, new))
     return (
         F.when(kind.isin(*NUMBERS), F.concat(code, F.array_join(separated, "")))
-        .when(~kind.isin("email", "ipv6"), value)
+        .when((kind == "name") & (mention == F.upper(mention)), F.upper(value))
+        .when(~kind.isin(*CASELESS), value)
         .otherwise(F.array_join(F.zip_with(_characters(mention), _characters(value), _in_case_of), ""))
     )
 
@@ -103,6 +106,12 @@ def _email(address: Column, seed: Column, domain_seed: Column, extra: int) -> Co
     return F.concat(_redrawn(F.concat(mailbox, F.lit("0" * extra)), seed), _redrawn(domain, domain_seed), top_level)
 
 
+def _street_address(address: Column, seed: Column, extra: int) -> Column:
+    """Another house number and street name, with the same kind of street."""
+    place, street_type = (F.regexp_extract(address, f"^(.*)({STREET_TYPE})$", part) for part in (1, 2))
+    return F.concat(F.regexp_replace(_redrawn(F.concat(F.lit("0" * extra), place), seed), "^0", "1"), street_type)
+
+
 def _ipv4(address: Column, seed: Column, extra: int) -> Column:
     def redraw(octet: Column, place: Column) -> Column:
         bounds = F.lit([0, 10, 100, 256])

@@ -30,6 +30,10 @@ TITLES = {
     "any": r"Dr\.?|Prof\.?",
 }
 
+# Patterns for phrases with which people introduce themselves, and for the particles that may precede a surname.
+INTRODUCTIONS = r"[Mm]y name is|[Mm]ein Name ist|[Ii]ch heiße|[Jj]e m['’]appelle|[Mm]e llamo|[Мм]еня зовут|[Μμ]ε λένε"
+PARTICLES = r"van(?: de[nr]?)?|von(?: der)?|de(?: la)?|del|da|di|du|dos|bin|ibn"
+
 # The endings of women's surnames in Russian and Greek.
 FEMALE_SURNAME = r"(?:ова|ева|ёва|ина|ая|ου|ού|[ηήαά])$"
 

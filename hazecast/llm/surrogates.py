@@ -5,7 +5,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hazecast.llm.entities import canonical_value, identifier_kind, mention_pattern, name_roles
+from hazecast.llm.bisection import first_with
+from hazecast.llm.entities import IDENTIFIER, IDENTIFIER_OR_WORD, canonical_value, identifier_kind, name_roles
 from hazecast.llm.lookalikes import lookalike, spelled_like
 from hazecast.llm.staging import Staged, document_key, lookup, stage, with_facts
 
@@ -16,10 +17,10 @@ _MAX_ATTEMPTS = 60
 def replace_personal_data(documents: DataFrame, secret: str) -> DataFrame:
     """Rewrite ``text`` with a surrogate for every mention, and add ``n_replaced`` and the sorted ``replaced_kinds``.
 
-    Mentions are e-mail and IP addresses, phone, card, bank account and US social security numbers, access keys, and
-    names (see ``entities``). A surrogate has the type, script, case and separators of its mention, the gender of a
-    name, and right check digits. It is drawn from ``secret`` and the entity, so runs agree, and nobody without the
-    secret can test a guess. Query plans show the secret.
+    Mentions are e-mail, IP, MAC and street addresses, phone, card, bank account and US social security numbers, access
+    keys, and names (see ``entities``). A surrogate has the type, script, case and separators of its mention, the
+    gender of a name, and right check digits. It is drawn from ``secret`` and the entity, so runs agree, and nobody
+    without the secret can test a guess. Query plans show the secret.
 
     All spellings of an entity get one surrogate, and a lone first name or surname that of the full name. No two
     entities share one, and none equals a real value: in the whole corpus for identifiers, and within the document for
@@ -33,16 +34,19 @@ def replace_personal_data(documents: DataFrame, secret: str) -> DataFrame:
     kind = F.col("entity.kind")
     replacement = F.struct("ordinal", spelled_like(F.col("mention"), kind, F.col("surrogate")).alias("text"))
     edits = lookup(mentions, surrogates, "entity", spread_by="key").groupBy("key").agg(
-        F.sort_array(F.collect_set(replacement))["text"].alias("replacements"),
-        F.collect_set(F.when(kind == "name", F.col("mention"))).alias("name_words"),
+        F.sort_array(F.collect_set(replacement)).alias("replacements"),
+        F.max("has_names").alias("has_names"),
         F.sort_array(F.collect_set(kind)).alias("kinds"),
     )
 
     def columns(edit: Column) -> dict[str, Column]:
-        between = F.split("text", mention_pattern(edit["name_words"]))
-        pieces = F.zip_with(between, edit["replacements"], lambda before, new: F.concat_ws("", before, new))
+        def replaced(match: Column, ordinal: Column) -> Column:
+            return F.coalesce(first_with(edit["replacements"], "ordinal", ordinal)["text"], match)
+
+        with_names = _substituted(IDENTIFIER_OR_WORD, F.transform(_matches(IDENTIFIER_OR_WORD), replaced))
+        without_names = _substituted(IDENTIFIER, edit["replacements"]["text"])
         return {
-            "text": F.when(edit.isNull(), F.col("text")).otherwise(F.array_join(pieces, "")),
+            "text": F.when(edit.isNull(), F.col("text")).when(edit["has_names"], with_names).otherwise(without_names),
             "n_replaced": F.coalesce(F.array_size(edit["replacements"]), F.lit(0)).cast("long"),
             "replaced_kinds": F.coalesce(edit["kinds"], F.array().cast("array<string>")),
         }
@@ -50,26 +54,45 @@ def replace_personal_data(documents: DataFrame, secret: str) -> DataFrame:
     return with_facts(documents, document_key(), edits, columns)
 
 
-def _mentions(documents: DataFrame) -> DataFrame:
-    """Each ``mention`` with its document's ``key``, its ``ordinal`` there, and the ``entity`` that it means."""
-    named = documents.select(document_key().alias("key"), "text", name_roles(F.col("text")).alias("names"))
-    named = named.select("key", "text", F.col("names.word").alias("words"), F.col("names.role").alias("roles"))
+def _matches(pattern: str, group: int = 0) -> Column:
+    return F.regexp_extract_all("text", F.lit(pattern), group)
+
+
+def _substituted(pattern: str, replacements: Column) -> Column:
+    """The text with one of ``replacements`` for each match of ``pattern``."""
+    pieces = F.zip_with(F.split("text", pattern), replacements, lambda before, new: F.concat_ws("", before, new))
+    return F.array_join(pieces, "")
 
-    def with_role(mention: Column) -> Column:
-        role = F.get("roles", (F.array_position("words", mention) - 1).cast("int"))
-        return F.struct(mention.alias("mention"), role.alias("role"))
 
-    found = F.transform(F.regexp_extract_all("text", mention_pattern(F.col("words")), 0), with_role)
-    rows = named.select("key", F.posexplode(found).alias("ordinal", "found")).select("key", "ordinal", "found.*")
-    is_name = F.col("role").isNotNull()
+def _mentions(documents: DataFrame) -> DataFrame:
+    """Each ``mention`` with its document's ``key``, its ``ordinal`` among the matches there, and its ``entity``.
+
+    In a text that ``has_names``, every capitalised word is a match and is looked up among them. The patterns are thus
+    the same for all texts, and a directory of thousands of people costs little more per word than a letter.
+    """
+    named = documents.select(document_key().alias("key"), "text", name_roles(F.col("text")).alias("names"))
+    has_names = F.array_size("names") > 0
+
+    def described(match: Column, word: Column) -> Column:
+        is_word = F.coalesce(word != "", F.lit(False))
+        name = F.when(is_word, first_with(F.col("names"), "capitals", F.upper(word)))
+        return F.struct(match.alias("mention"), is_word.alias("is_word"), name.alias("name"))
+
+    matches = F.when(has_names, _matches(IDENTIFIER_OR_WORD)).otherwise(_matches(IDENTIFIER))
+    found = F.zip_with(matches, F.when(has_names, _matches(IDENTIFIER_OR_WORD, 1)).otherwise(F.array()), described)
+    # The flag is computed first, so that the list of names is not copied into the row of every match.
+    rows = named.withColumn("has_names", has_names)
+    rows = rows.select("key", "has_names", F.posexplode(found).alias("ordinal", "found"))
+    is_name = F.col("name").isNotNull()
+    rows = rows.select("key", "has_names", "ordinal", "found.*").where(is_name | ~F.col("is_word"))
     rows = rows.withColumn("kind", F.when(is_name, "name").otherwise(identifier_kind(F.col("mention"))))
     entity = F.struct(
         F.when(is_name, F.xxhash64("key")).alias("scope"),
         "kind",
-        canonical_value(F.col("mention"), F.col("kind")).alias("value"),
-        "role",
+        F.coalesce("name.word", canonical_value(F.col("mention"), F.col("kind"))).alias("value"),
+        "name.role",
     )
-    return rows.select("key", "ordinal", "mention", entity.alias("entity"))
+    return rows.select("key", "has_names", "ordinal", "mention", entity.alias("entity"))
 
 
 def _assign(entities: Staged, secret: str) -> Staged:
