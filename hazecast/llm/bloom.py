@@ -1,18 +1,15 @@
 """A Bloom filter of bounded size, with which tasks skip most values that a later join would not match."""
 
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
-from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hazecast.llm.sieve import FIELD_SHIFTS, filled_slots
 from hazecast.llm.staging import Staged
 
 _SLOTS_PER_VALUE = 8
 _MAX_SLOTS = 1 << 22
-# Each of these fields of six bits picks one bit of the value's slot.
-_FIELD_SHIFTS = (40, 46, 52, 58)
 
 
 @dataclass(frozen=True)
@@ -25,9 +22,7 @@ class BloomFilter:
     def of(cls, table: Staged, column: str) -> "BloomFilter":
         """The filter of a column of well-mixed 64-bit hashes."""
         size = min(_MAX_SLOTS, 1 << (_SLOTS_PER_VALUE * table.rows).bit_length())
-        bits = (F.expr(f"shiftleft(1L, int(shiftright({column}, {shift}) & 63))") for shift in _FIELD_SHIFTS)
-        filled = table.frame.groupBy(F.col(column).bitwiseAND(size - 1)).agg(F.bit_or(reduce(Column.bitwiseOR, bits)))
-        places, contents = (values.to_numpy() for values in filled.toArrow())
+        places, contents = (values.to_numpy() for values in filled_slots(table.frame, F.col(column), size).toArrow())
         slots = np.zeros(size, np.int64)
         slots[places] = contents
         return cls(slots)
@@ -36,6 +31,6 @@ class BloomFilter:
         """The positions of the values that may be in the filter."""
         contents = self.slots.take(values & (len(self.slots) - 1))
         at = np.flatnonzero(contents)
-        for shift in _FIELD_SHIFTS:
+        for shift in FIELD_SHIFTS:
             at = at[contents[at] >> (values[at] >> shift & 63) & 1 == 1]
         return at

@@ -39,9 +39,9 @@ def drop_repeated_lines(documents: DataFrame, max_edits: int = 1) -> DataFrame:
     lines, blanks = unused_name(documents, "lines"), unused_name(documents, "blanks")
     numbers = unused_name(documents, "numbers")
     none = F.array().cast("array<int>")
-    marked = with_facts(
-        documents, document_key(), _by_document(kept), lambda row: {numbers: F.coalesce(row["numbers"], none)}
-    )
+    # Nearly every document keeps a line, so staging these facts would spare no text the shuffle.
+    keeping = _by_document(kept).hint("shuffle_hash")
+    marked = with_facts(documents, document_key(), keeping, lambda row: {numbers: F.coalesce(row["numbers"], none)})
     marked = marked.withColumn(lines, F.split("text", "\n")).withColumn(
         blanks, F.array_compact(F.transform(lines, lambda line, number: F.when(_is_blank(line), number)))
     )
@@ -101,7 +101,8 @@ def _by_document(places: DataFrame) -> DataFrame:
 
 def _lines_at(documents: DataFrame, places: DataFrame) -> DataFrame:
     wanted = stage(_by_document(places), "line-numbers")
-    holders = documents.select(document_key().alias("key"), "text").join(wanted.join_side(), "key")
+    candidates, _ = wanted.sift(documents.select(document_key().alias("key"), "text"), "key")
+    holders = candidates.join(wanted.join_side(), "key")
     holders = holders.select("key", "numbers", F.explode(F.array(F.split("text", "\n"))).alias("lines"))
     chosen = holders.select("key", "lines", F.explode("numbers").alias("number"))
     return chosen.select(F.struct("key", "number").alias("place"), F.get("lines", "number").alias("line")).distinct()

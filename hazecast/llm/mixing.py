@@ -112,7 +112,8 @@ def _fit(documents: DataFrame, recipe: Recipe) -> tuple[DataFrame, Callable[[Dat
         return F.round(tilt.rate(level, covariates), 8)
 
     rated = items.join(sources, "key").withColumn("rate", rate_of(F.col("level"), F.col("covariates")))
-    decisions = stage(sources.join(_rounding(rated), "group", "left"), "mix-sources")
+    # One row for each of at most ``max_sources``. A shuffled join would send a whole source to one partition.
+    decisions = F.broadcast(stage(sources.join(_rounding(rated), "group", "left"), "mix-sources").frame)
 
     def decide(frame: DataFrame, column: str) -> DataFrame:
         item = F.col(column)

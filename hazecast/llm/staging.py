@@ -8,12 +8,17 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from hazecast.llm.sieve import SLOT_BYTES, filled_slots, with_passing
 from hazecast.session import row_bytes, scratch_folder
 
 BROADCAST_BYTES_SETTING = "spark.hazecast.llm.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 16 << 20
 DOCUMENT_KEY_TYPE = "struct<unnamed: boolean, doc_id: long, body: long>"
 
+# A Bloom filter lets about 0.1% of other keys through at the first load, and about 17% at the second.
+_USUAL_KEYS_PER_SLOT = 2
+_MOST_KEYS_PER_SLOT = 16
+
 
 @dataclass(frozen=True)
 class Staged:
@@ -25,8 +30,11 @@ class Staged:
 
     @property
     def is_small(self) -> bool:
-        limit = self.frame.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        return self.size <= int(limit)
+        return self.size <= self._broadcast_bytes
+
+    @property
+    def _broadcast_bytes(self) -> int:
+        return int(self.frame.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
     def renamed(self, **new_names: str) -> "Staged":
         return Staged(self.frame.withColumnsRenamed(new_names), self.rows, self.size)
@@ -38,6 +46,18 @@ class Staged:
         """The table as the hashed side of a join, so that the other side is never sorted and, if small, not moved."""
         return self.frame.hint("broadcast" if self.is_small else "shuffle_hash")
 
+    def sift(self, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+        """Split ``rows`` into those that may match this table's column ``key`` and others, which need not be joined.
+
+        Rows are set aside where the table is too large to broadcast but a useful Bloom filter of its keys is not.
+        """
+        slots = min(self.rows // _USUAL_KEYS_PER_SLOT + 1, self._broadcast_bytes // SLOT_BYTES)
+        if self.is_small or self.rows > _MOST_KEYS_PER_SLOT * slots:
+            return rows, rows.limit(0)
+        passing, hashes = unused_name(rows, "passing"), F.xxhash64(F.col(key).cast(self.frame.schema["key"].dataType))
+        probed = with_passing(rows, passing, hashes, filled_slots(self.frame, F.xxhash64("key"), slots), slots)
+        return probed.where(F.col(passing)).drop(passing), probed.where(~F.col(passing)).drop(passing)
+
 
 class Shared[Value]:
     """A broadcast object of bounded size. Its class travels with it, so executors need no copy of the library."""
@@ -82,14 +102,18 @@ def with_facts(
 ) -> DataFrame:
     """Set ``columns`` on ``rows`` from the row of ``facts`` with the same ``key``, given as a struct that may be null.
 
-    Facts about many of the rows are not worth staging and measuring. Given as a plain frame, they are always shuffled.
+    Staged facts are broadcast or else sift the rows, so that those without facts mostly stay where they are. A plain
+    frame is joined to all rows, as its own hint says.
     """
     own_key, name = unused_name(rows, "key"), unused_name(rows, "facts")
-    side = facts.join_side() if isinstance(facts, Staged) else facts.hint("shuffle_hash")
     # With the key in a column, a text that only the key needs is not shuffled.
     keyed = rows.withColumn(own_key, key)
-    joined = keyed.join(side.select(F.struct("*").alias(name)), F.col(own_key) == F.col(name)["key"], "left")
-    return joined.withColumns(columns(F.col(name))).drop(own_key, name)
+    unmatched = keyed.limit(0)
+    if isinstance(facts, Staged):
+        keyed, unmatched = facts.sift(keyed, own_key)
+        facts = facts.join_side()
+    joined = keyed.join(facts.select(F.struct("*").alias(name)), F.col(own_key) == F.col(name)["key"], "left")
+    return joined.union(unmatched.withColumn(name, F.lit(None))).withColumns(columns(F.col(name))).drop(own_key, name)
 
 
 def document_key() -> Column:

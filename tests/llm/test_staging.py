@@ -3,9 +3,11 @@
 from pathlib import Path
 from urllib.parse import urlparse
 
+import pytest
 from pyspark.sql import functions as F
 
-from hazecast.llm.staging import BROADCAST_BYTES_SETTING, lookup, stage
+from hazecast.llm.staging import BROADCAST_BYTES_SETTING, document_key, lookup, stage, with_facts
+from tests.llm.support import ODD_TEXTS, cluttered, documents, tuples
 from tests.support import session_setting
 
 
@@ -27,3 +29,28 @@ def test_a_hot_key_is_spread_over_the_tasks_of_a_shuffled_lookup(spark, no_broad
     assert len(found) == 9000
     assert (found["doubled"].isna() == (found["word"] >= 3000)).all()
     assert found["task"].value_counts().max() < 9000 / 3
+
+
+@pytest.mark.parametrize(("limit", "most_others"), [(15_000, 0.01), (2000, 0.25)])
+def test_sifting_loses_no_match_and_sets_most_other_rows_aside(spark, limit, most_others):
+    table = stage(spark.range(0, 20_000, 10).toDF("key"), "trial")
+    with session_setting(spark, BROADCAST_BYTES_SETTING, str(limit)):
+        parts = table.sift(spark.range(20_000).selectExpr("int(id) AS passing"), "passing")
+    candidates, others = ([row.passing for row in part.collect()] for part in parts)
+    assert sorted(candidates + others) == list(range(20_000))
+    assert all(number % 10 for number in others)
+    assert len(candidates) < 2000 + most_others * 18_000
+
+
+def test_facts_are_the_same_whether_broadcast_sifted_or_shuffled(spark):
+    rows = [*enumerate(ODD_TEXTS * 30), (None, None), (None, "x"), *[(0, "repeated")] * 3]
+    table = cluttered(documents(spark, rows), "passing", "slot", "bits")
+    chosen = table.where("doc_id IS NULL OR doc_id % 3 = 0").select(document_key().alias("key"), F.lit(7).alias("mark"))
+    facts = stage(chosen.distinct(), "trial")
+    expected = tuples(table.withColumn("mark", F.expr("if(doc_id IS NULL OR doc_id % 3 = 0, 7, NULL)")))
+    for limit, steps in [(10**6, [True, False]), (500, [True, True]), (50, [False, True])]:
+        with session_setting(spark, BROADCAST_BYTES_SETTING, str(limit)):
+            marked = with_facts(table, document_key(), facts, lambda row: {"mark": row["mark"]})
+        plan = marked._jdf.queryExecution().executedPlan().toString()
+        assert ["BroadcastHashJoin" in plan, "ShuffledHashJoin" in plan] == steps
+        assert tuples(marked) == expected
