@@ -101,7 +101,7 @@ def _by_document(places: DataFrame) -> DataFrame:
 
 def _lines_at(documents: DataFrame, places: DataFrame) -> DataFrame:
     wanted = stage(_by_document(places), "line-numbers")
-    candidates, _ = wanted.sift(documents.select(document_key().alias("key"), "text"), "key")
+    candidates, _ = wanted.sift(documents.select(document_key().alias("key"), "text"), "key", among="key")
     holders = candidates.join(wanted.join_side(), "key")
     holders = holders.select("key", "numbers", F.explode(F.array(F.split("text", "\n"))).alias("lines"))
     chosen = holders.select("key", "lines", F.explode("numbers").alias("number"))

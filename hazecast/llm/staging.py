@@ -46,16 +46,16 @@ class Staged:
         """The table as the hashed side of a join, so that the other side is never sorted and, if small, not moved."""
         return self.frame.hint("broadcast" if self.is_small else "shuffle_hash")
 
-    def sift(self, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
-        """Split ``rows`` into those that may match this table's column ``key`` and others, which need not be joined.
+    def sift(self, rows: DataFrame, key: str, among: str) -> tuple[DataFrame, DataFrame]:
+        """Split ``rows`` into those whose ``key`` may be in this table's column ``among``, and others where it is not.
 
         Rows are set aside where the table is too large to broadcast but a useful Bloom filter of its keys is not.
         """
         slots = min(self.rows // _USUAL_KEYS_PER_SLOT + 1, self._broadcast_bytes // SLOT_BYTES)
         if self.is_small or self.rows > _MOST_KEYS_PER_SLOT * slots:
             return rows, rows.limit(0)
-        passing, hashes = unused_name(rows, "passing"), F.xxhash64(F.col(key).cast(self.frame.schema["key"].dataType))
-        probed = with_passing(rows, passing, hashes, filled_slots(self.frame, F.xxhash64("key"), slots), slots)
+        passing, hashes = unused_name(rows, "passing"), F.xxhash64(F.col(key).cast(self.frame.schema[among].dataType))
+        probed = with_passing(rows, passing, hashes, filled_slots(self.frame, F.xxhash64(among), slots), slots)
         return probed.where(F.col(passing)).drop(passing), probed.where(~F.col(passing)).drop(passing)
 
 
@@ -87,10 +87,13 @@ def lookup(rows: DataFrame, table: Staged, on: str, spread_by: str, how: str = "
     """Join ``rows`` to ``table``, which has few rows per key, even if one key holds most of ``rows``.
 
     A small table is broadcast. Otherwise rows are salted by ``spread_by``, and each row of the table is copied only to
-    the salts under which its key occurs. ``rows`` is then read twice, so it should be cheap to compute.
+    the salts under which its key occurs. ``rows`` is then read twice, so it should be cheap to compute. An inner join
+    sifts the rows first.
     """
     if table.is_small:
         return rows.join(table.join_side(), on, how)
+    if how == "inner":
+        rows, _ = table.sift(rows, on, among=on)
     salt, salts = unused_name(rows, "salt"), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), F.lit(4 * salts)))
     copies = salted.select(on, salt).distinct().join(table.frame, on)
@@ -110,7 +113,7 @@ def with_facts(
     keyed = rows.withColumn(own_key, key)
     unmatched = keyed.limit(0)
     if isinstance(facts, Staged):
-        keyed, unmatched = facts.sift(keyed, own_key)
+        keyed, unmatched = facts.sift(keyed, own_key, among="key")
         facts = facts.join_side()
     joined = keyed.join(facts.select(F.struct("*").alias(name)), F.col(own_key) == F.col(name)["key"], "left")
     return joined.union(unmatched.withColumn(name, F.lit(None))).withColumns(columns(F.col(name))).drop(own_key, name)

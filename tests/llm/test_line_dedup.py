@@ -7,7 +7,9 @@ from random import Random
 import pytest
 
 from hazecast.llm.line_dedup import drop_repeated_lines
+from hazecast.llm.staging import BROADCAST_BYTES_SETTING
 from tests.llm.support import ODD_TEXTS, PYTHON_STEP, cluttered, documents, prose, tuples, unordered
+from tests.support import session_setting
 
 
 @cache
@@ -52,9 +54,11 @@ def test_it_removes_what_comparing_all_pairs_removes(spark, edits, lengths):
     assert tuples(drop_repeated_lines(documents(spark, rows), edits)) == by_all_pairs(rows, edits)
 
 
-def test_the_plan_for_large_tables_agrees_and_stays_in_the_jvm(spark, no_broadcasts, written_plans):
+@pytest.mark.parametrize("limit", ["-1", "800"], ids=["shuffled", "sifted"])
+def test_the_plans_for_large_tables_agree_and_stay_in_the_jvm(spark, no_broadcasts, written_plans, limit):
     rows = similar_lines(7, [5, 30, 130]) + [(100 + copy, "the same footer") for copy in range(300)]
-    result = drop_repeated_lines(documents(spark, rows))
+    with session_setting(spark, BROADCAST_BYTES_SETTING, limit):
+        result = drop_repeated_lines(documents(spark, rows))
     result.write.format("noop").mode("append").save()
     assert tuples(result) == by_all_pairs(rows, 1)
     assert not re.search(f"{PYTHON_STEP}|Cartesian|NestedLoop|SinglePartition", "".join(written_plans))

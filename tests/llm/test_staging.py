@@ -35,7 +35,7 @@ def test_a_hot_key_is_spread_over_the_tasks_of_a_shuffled_lookup(spark, no_broad
 def test_sifting_loses_no_match_and_sets_most_other_rows_aside(spark, limit, most_others):
     table = stage(spark.range(0, 20_000, 10).toDF("key"), "trial")
     with session_setting(spark, BROADCAST_BYTES_SETTING, str(limit)):
-        parts = table.sift(spark.range(20_000).selectExpr("int(id) AS passing"), "passing")
+        parts = table.sift(spark.range(20_000).selectExpr("int(id) AS passing"), "passing", among="key")
     candidates, others = ([row.passing for row in part.collect()] for part in parts)
     assert sorted(candidates + others) == list(range(20_000))
     assert all(number % 10 for number in others)
