@@ -5,10 +5,17 @@ from pyspark.sql import functions as F
 
 from hazecast.llm.person_names import FEMALE_SURNAME, INTRODUCTIONS, PARTICLES, TITLES, given_names
 
+# Kinds of street, with the spaces and articles that join them to the street's name.
+_ENGLISH_STREET = r" (?:Street|Road|Avenue|Lane|Boulevard)"
+_FRENCH_STREET = r" (?:rue|avenue|boulevard|impasse) (?:de la |des? |du )?"
+_GERMAN_STREET = r"(?:straße|strasse|gasse|allee|weg)"
+_SPANISH_STREET = r"(?:Calle|Avenida|Paseo) (?:de la |del? )?"
+
 # The parts of a mention that tell its type, and so stay: a calling code, a well-known key's prefix, a kind of street.
 CALLING_CODE = r"^(?:\+[0-9]{1,3}(?![0-9])|\+[0-9]|1(?![0-9]))"
 KEY_PREFIX = r"AKIA|AIza|gh[pousr]_|[sp]k_(?:live|test)_|sk-|xox[abp]-"
-STREET_TYPE = r" (?:Street|Road|Avenue|Lane|Boulevard)"
+WEB_TOKEN_PREFIX = "eyJ"
+STREET_TYPE = rf"{_ENGLISH_STREET}$|{_FRENCH_STREET}|{_GERMAN_STREET}(?= [0-9])|^{_SPANISH_STREET}"
 
 _START = r"(?<![\p{Ll}\p{Lu}0-9])"
 _END_OF_NUMBER = r"(?![0-9]|[.-][0-9])"
@@ -16,6 +23,16 @@ _OCTET = r"(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]{1,2})"
 _HEXTET = r"[0-9A-Fa-f]{1,4}"
 _KEY_CHARACTER = r"[A-Za-z0-9_/+-]"
 _AFTER_KEY_NAME = r"""(?<=(?i:token|secret|password|passwd|[_-]key|apikey)["']?\s{0,3}[=:]\s{0,3}["']?)"""
+_AFTER_HEADER = r"(?<=Authorization: (?:Bearer|Basic) )"
+_STREET_WORD = r"\p{Lu}\p{Ll}{1,40}+"
+_HOUSE_NUMBER = r" [1-9][0-9]{0,2}(?![ .-]?[0-9])"
+_ADDRESS_FORMS = (
+    rf"[1-9][0-9]{{0,4}}(?: {_STREET_WORD}){{1,3}}?{_ENGLISH_STREET}(?!\p{{L}})",
+    rf"[1-9][0-9]{{0,3}},?{_FRENCH_STREET}{_STREET_WORD}(?:[ -]{_STREET_WORD}){{0,2}}",
+    rf"{_STREET_WORD}(?= [1-9])(?<={_GERMAN_STREET}){_HOUSE_NUMBER}",
+    rf"{_SPANISH_STREET}{_STREET_WORD}(?: {_STREET_WORD}){{0,2}},?{_HOUSE_NUMBER}",
+)
+_YEAR = r"(?:19|20)[0-9]{2}"
 
 # Java patterns by kind of identifier, in the order in which they are tried.
 IDENTIFIERS = {
@@ -29,13 +46,25 @@ IDENTIFIERS = {
     "phone": r"(?:(?:\+1[ .-]?|1[ .-])?(?:\([0-9]{3}\)[ .-]?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}"
     r"|(?<![0-9][ .-])0[1-9](?:(?:[ .][0-9]{2}){4}(?! [0-9])|[0-9]{1,3}[ /-][0-9]{3,4} ?[0-9]{3,4})"
     rf"|\+[0-9]{{1,3}}(?:[ .-]?\([0-9]{{1,4}}\))?(?:[ .-]?[0-9]){{7,12}}){_END_OF_NUMBER}",
-    "address": rf"[1-9][0-9]{{0,4}}(?: \p{{Lu}}\p{{Ll}}{{1,30}}+){{1,3}}?{STREET_TYPE}(?!\p{{L}})",
-    "secret": rf"(?={_KEY_CHARACTER}{{16}})(?:{KEY_PREFIX}|{_AFTER_KEY_NAME}){_KEY_CHARACTER}++",
+    "birth_date": rf"(?:{_YEAR}-[01][0-9]-[0-3][0-9]|(?:[0-3]?[0-9][./-]){{2}}{_YEAR})(?![0-9])",
+    "address": "|".join(_ADDRESS_FORMS),
+    "secret": rf"(?={_KEY_CHARACTER}{{16}})"
+    rf"(?:(?:{WEB_TOKEN_PREFIX}[\w-]++\.){{2}}|{KEY_PREFIX}|{_AFTER_KEY_NAME}|{_AFTER_HEADER}){_KEY_CHARACTER}++",
 }
+# What must stand before the kinds whose form alone is not personal.
+_CUES = {"birth_date": r"(?=[0-9])(?<=\b(?i:born|born on|birth|birthday|DOB|geboren am|née? le|nacid[oa] el):? )"}
+# Quoted passwords, except for placeholders, and the bodies of private keys. They may contain any other form.
+_ENCLOSED_SECRETS = (
+    r"""(?<=["'])(?<=(?i:password|passwd|passphrase)["']?\s{0,3}[=:]\s{0,3}["'])"""
+    r"""(?![$<{%])(?=[^"'\n]{0,127}?[\p{L}0-9])[^\s"'][^"'\n]{3,127}+(?=["'])""",
+    r"(?<=\n)(?<=-----BEGIN [A-Z ]{0,10}PRIVATE KEY-----\r?\n)[A-Za-z0-9+/][A-Za-z0-9+/=\r\n]++",
+)
 NUMBERS = ("iban", "card", "ssn", "phone")
 CASELESS = ("email", "ipv6", "mac")
+# Many people share a value of these kinds, so it stands for one entity only within its document.
+LOCAL = ("name", "birth_date")
 
-_ANY_IDENTIFIER = "|".join(IDENTIFIERS.values())
+_ANY_IDENTIFIER = "|".join([*_ENCLOSED_SECRETS, *(_CUES.get(kind, "") + form for kind, form in IDENTIFIERS.items())])
 _CAPITALISED = rf"(?:O['’](?!{_ANY_IDENTIFIER}))?\p{{Lu}}[\p{{Ll}}\p{{Lu}}\p{{M}}]++"
 IDENTIFIER = f"{_START}(?:{_ANY_IDENTIFIER})"
 # For texts with names: an identifier or, as the only group, a word that may be one of those names.

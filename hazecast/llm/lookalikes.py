@@ -5,7 +5,7 @@ from string import ascii_lowercase, digits
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hazecast.llm.entities import CALLING_CODE, CASELESS, KEY_PREFIX, NUMBERS, STREET_TYPE
+from hazecast.llm.entities import CALLING_CODE, CASELESS, KEY_PREFIX, NUMBERS, STREET_TYPE, WEB_TOKEN_PREFIX
 from hazecast.llm.person_names import NAMES
 
 # The characters that may replace one that fits each pattern. Vowels stay vowels, so that words stay pronounceable.
@@ -41,12 +41,13 @@ def lookalike(entity: Column, seed: Column, domain_seed: Column, extra: int) ->
         .when(kind == "ipv4", _ipv4(value, seed, extra))
         .when(kind == "ipv6", _keeping("^.", value, seed, _HEX_ALPHABETS))
         .when(kind == "mac", _redrawn(value, seed, _HEX_ALPHABETS))
+        .when(kind == "birth_date", _date(value, seed, extra))
         .when(kind == "address", _street_address(value, seed, extra))
         .when(kind == "card", _with_luhn_sum(_keeping("^.", longer, seed), _luhn_sum(value)))
         .when(kind == "iban", _with_iban_check(_keeping("^..", longer, seed)))
         .when(kind.isin("phone", "ssn"), _keeping("^0?", longer, seed))
         .when(value.rlike("^[0-9A-Fa-f-]+$"), _redrawn(longer, seed, _HEX_ALPHABETS))
-        .otherwise(_keeping(f"^(?:{KEY_PREFIX})?", longer, seed))
+        .otherwise(_keeping(f"^(?:{KEY_PREFIX}|{WEB_TOKEN_PREFIX})?", longer, seed, _ASCII_ALPHABETS | _ALPHABETS))
     )
 
 
@@ -54,15 +55,19 @@ def spelled_like(mention: Column, kind: Column, value: Column) -> Column:
     """A canonical ``value`` with the calling code, separators and case of ``mention``."""
     code = F.when(kind == "phone", F.regexp_extract(mention, CALLING_CODE, 0)).otherwise("")
     separators = F.split(F.substr(mention, F.length(code) + 1), "[0-9A-Z]")
-    separated = F.zip_with(separators, _characters(value), lambda before, new: F.concat_ws("", before, new))
     return (
-        F.when(kind.isin(*NUMBERS), F.concat(code, F.array_join(separated, "")))
+        F.when(kind.isin(*NUMBERS), F.concat(code, interleaved(separators, _characters(value))))
         .when((kind == "name") & (mention == F.upper(mention)), F.upper(value))
         .when(~kind.isin(*CASELESS), value)
         .otherwise(F.array_join(F.zip_with(_characters(mention), _characters(value), _in_case_of), ""))
     )
 
 
+def interleaved(gaps: Column, pieces: Column) -> Column:
+    """One text in which each of the ``pieces`` follows the gap at the same place."""
+    return F.array_join(F.zip_with(gaps, pieces, lambda gap, piece: F.concat_ws("", gap, piece)), "")
+
+
 def _characters(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit("(?s)."), 0)
 
@@ -92,11 +97,12 @@ def _keeping(prefix: str, text: Column, seed: Column, alphabets: dict[str, str]
 
 def _name(word: Column, role: Column, seed: Column, extra: int) -> Column:
     """A name of the same script and role; a Latin surname where none is listed."""
-    pools = (
-        F.when((role == listed_role) & word.rlike(rf"^\p{{Is{script}}}"), " ".join(names))
-        for (script, listed_role), names in NAMES.items()
+    pools = {listing: F.split(F.lit(" ".join(names)), " ") for listing, names in NAMES.items()}
+    fitting = (
+        F.when((role == listed_role) & word.rlike(rf"^\p{{Is{script}}}"), names)
+        for (script, listed_role), names in pools.items()
     )
-    pool = F.split(F.coalesce(*pools, F.lit(" ".join(NAMES["Latin", "surname"]))), " ")
+    pool = F.coalesce(*fitting, pools["Latin", "surname"])
     return F.concat_ws("-", *(pool[_draw(seed, F.lit(part), F.size(pool))] for part in range(extra + 1)))
 
 
@@ -108,8 +114,22 @@ def _email(address: Column, seed: Column, domain_seed: Column, extra: int) -> Co
 
 def _street_address(address: Column, seed: Column, extra: int) -> Column:
     """Another house number and street name, with the same kind of street."""
-    place, street_type = (F.regexp_extract(address, f"^(.*)({STREET_TYPE})$", part) for part in (1, 2))
-    return F.concat(F.regexp_replace(_redrawn(F.concat(F.lit("0" * extra), place), seed), "^0", "1"), street_type)
+    longer = F.regexp_replace(address, "(?<=[0-9])(?![0-9])", "0" * extra)
+    drawn, street_type = F.regexp_replace(_redrawn(longer, seed), "(?<![0-9])0", "1"), F.lit(STREET_TYPE)
+    before = F.regexp_extract(longer, f"^(.*?)(?:{STREET_TYPE})", 1)
+    return F.overlay(drawn, F.regexp_substr(longer, street_type), F.length(before) + 1)
+
+
+def _date(date: Column, seed: Column, extra: int) -> Column:
+    """A day within a few years of ``date``. It is valid whether the day or the month is written first."""
+
+    def redraw(number: Column, place: Column) -> Column:
+        value, width, years = number.cast("int"), F.length(number), 3 * (extra + 1) ** 2
+        low = F.when(width == 4, value - years).when(value > 12, 13).otherwise(1)
+        high = F.when(width == 4, value + years).when(value > 12, 28).when(width == 2, 12).otherwise(9)
+        return F.lpad((low + _draw(seed, place, high - low + 1)).cast("string"), width, "0")
+
+    return interleaved(F.split(date, "[0-9]+"), F.transform(F.split(date, "[^0-9]"), redraw))
 
 
 def _ipv4(address: Column, seed: Column, extra: int) -> Column:

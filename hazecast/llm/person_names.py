@@ -7,12 +7,17 @@ _SURNAMES = {
     "Greek": "Αντωνόπουλος Βλάχος Γιαννόπουλος Δημόπουλος Ζερβάκος Λαμπρόπουλος Νικολόπουλος Παπαδόπουλος",
 }
 
+# English place-name elements. Each pair is a further surname, so that people seldom draw the same one.
+_SURNAME_STEMS = "Ash Brad Brook Clay Craw Dun Fair Glen Hal Hart Kings Lang Lind Mil Oak Pem Rad Shel Stan Thorn Whit"
+_SURNAME_ENDINGS = "bourne bridge bury by combe croft dale field ford gate ham ley more ton wick wood worth"
+_COMPOUND_SURNAMES = [stem + ending for stem in _SURNAME_STEMS.split() for ending in _SURNAME_ENDINGS.split()]
+
 NAMES = {
     ("Latin", "female"): "Alice Anna Barbara Camille Carmen Claire Elena Elizabeth Emily Emma Fatima Isabel Jane Julia "
     "Laura Linda Lucía Maria Marie Mary Olivia Priya Sarah Sophie Susan".split(),
     ("Latin", "male"): "Ahmed Antonio Carlos Daniel David George Hans James Javier John José Juan Klaus Luis Lukas "
     "Michael Miguel Paul Peter Pierre Richard Robert Stefan Thomas William".split(),
-    ("Latin", "surname"): _SURNAMES["Latin"].split(),
+    ("Latin", "surname"): _SURNAMES["Latin"].split() + _COMPOUND_SURNAMES,
     ("Cyrillic", "female"): "Анна Дарья Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна".split(),
     ("Cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей".split(),
     ("Cyrillic", "surname"): _SURNAMES["Cyrillic"].split(),

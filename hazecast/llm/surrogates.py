@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hazecast.llm.bisection import first_with
-from hazecast.llm.entities import IDENTIFIER, IDENTIFIER_OR_WORD, canonical_value, identifier_kind, name_roles
-from hazecast.llm.lookalikes import lookalike, spelled_like
+from hazecast.llm.entities import IDENTIFIER, IDENTIFIER_OR_WORD, LOCAL, canonical_value, identifier_kind, name_roles
+from hazecast.llm.lookalikes import interleaved, lookalike, spelled_like
 from hazecast.llm.staging import Staged, document_key, lookup, stage, with_facts
 
 _ATTEMPTS_PER_FORMAT = 3
@@ -18,13 +18,14 @@ def replace_personal_data(documents: DataFrame, secret: str) -> DataFrame:
     """Rewrite ``text`` with a surrogate for every mention, and add ``n_replaced`` and the sorted ``replaced_kinds``.
 
     Mentions are e-mail, IP, MAC and street addresses, phone, card, bank account and US social security numbers, access
-    keys, and names (see ``entities``). A surrogate has the type, script, case and separators of its mention, the
-    gender of a name, and right check digits. It is drawn from ``secret`` and the entity, so runs agree, and nobody
-    without the secret can test a guess. Query plans show the secret.
+    keys, passwords, dates of birth, and names (see ``entities``). A surrogate has the type, script, case and separators
+    of its mention, the gender of a name, and right check digits. It is drawn from ``secret`` and the entity, so runs
+    agree, and nobody without the secret can test a guess. Query plans show the secret.
 
     All spellings of an entity get one surrogate, and a lone first name or surname that of the full name. No two
     entities share one, and none equals a real value: in the whole corpus for identifiers, and within the document for
-    names. An entity that collides draws again, and its format grows by a digit or a name part when values run out.
+    names and dates. An entity that collides draws again, and its format grows by a digit, a name part or some years
+    when values run out.
 
     Texts without mentions, null and empty ones too, stay as they are. Every row is returned, whatever its id.
     """
@@ -60,8 +61,7 @@ def _matches(pattern: str, group: int = 0) -> Column:
 
 def _substituted(pattern: str, replacements: Column) -> Column:
     """The text with one of ``replacements`` for each match of ``pattern``."""
-    pieces = F.zip_with(F.split("text", pattern), replacements, lambda before, new: F.concat_ws("", before, new))
-    return F.array_join(pieces, "")
+    return interleaved(F.split("text", pattern), replacements)
 
 
 def _mentions(documents: DataFrame) -> DataFrame:
@@ -87,7 +87,7 @@ def _mentions(documents: DataFrame) -> DataFrame:
     rows = rows.select("key", "has_names", "ordinal", "found.*").where(is_name | ~F.col("is_word"))
     rows = rows.withColumn("kind", F.when(is_name, "name").otherwise(identifier_kind(F.col("mention"))))
     entity = F.struct(
-        F.when(is_name, F.xxhash64("key")).alias("scope"),
+        F.when(F.col("kind").isin(*LOCAL), F.xxhash64("key")).alias("scope"),
         "kind",
         F.coalesce("name.word", canonical_value(F.col("mention"), F.col("kind"))).alias("value"),
         "name.role",
