@@ -52,7 +52,7 @@ def replace_personal_data(documents: DataFrame, secret: str) -> DataFrame:
             "replaced_kinds": F.coalesce(edit["kinds"], F.array().cast("array<string>")),
         }
 
-    return with_facts(documents, document_key(), edits.hint("shuffle_hash"), columns)
+    return with_facts(documents, document_key(), stage(edits, "text-edits"), columns)
 
 
 def _matches(pattern: str, group: int = 0) -> Column:
