@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hazecast.llm.alignment import MATCH, align
@@ -38,8 +38,9 @@ class OverlapRules:
     """What is looked up and what counts as a copy.
 
     A seed is ``seed_words`` consecutive words of an item. It is rare if the corpus's word frequencies give it a chance
-    of at most ``max_seed_chance`` and at most ``max_seed_owners`` segments have it. Each segment also keeps its
-    ``min_seeds`` rarest, so that none goes without. Items are aligned in overlapping segments of ``segment_words``.
+    of at most ``max_seed_chance``, or if it is the rarest in some run of ``run_words``, so that an excerpt of common
+    words is found too. Seeds that over ``max_seed_owners`` segments have are a template and don't count. Each segment
+    also keeps its ``min_seeds`` rarest. Items are aligned in overlapping segments of ``segment_words``.
 
     A copy either scores as much as ``run_words`` unchanged words, or reaches ``min_similarity`` of the segment's full
     score with ``min_matches`` equal words; a shorter segment must match whole.
@@ -152,16 +153,29 @@ def _rare_seeds(segments: DataFrame, texts: DataFrame, rules: OverlapRules) -> D
     total = counts.frame.agg(F.max("count")).first()[0] or 0
 
     log_chance = F.log1p(F.coalesce("count", F.lit(0))) - math.log1p(total)
-    own_words = Window.partitionBy("segment").orderBy("position").rowsBetween(0, rules.seed_words - 1)
+    own_words = _in_item_order().rowsBetween(0, rules.seed_words - 1)
     counted = lookup(words.frame, counts, "word", spread_by="segment", how="left")
-    seeds = counted.select("segment", "seed", F.sum(log_chance).over(own_words).alias("log_chance")).dropna().distinct()
+    seeds = counted.select("segment", "position", "seed", F.sum(log_chance).over(own_words).alias("log_chance"))
     sharing = words.frame.dropna().groupBy("seed").agg(F.count_distinct("segment").alias("owners"))
     common = stage(sharing.where(F.col("owners") > rules.max_seed_owners), "common-seeds")
 
     rarest_first = Window.partitionBy("segment").orderBy(F.asc_nulls_first("owners"), "log_chance", "seed")
-    ranked = lookup(seeds, common, "seed", "segment", "left").withColumn("rank", F.row_number().over(rarest_first))
-    rare = F.isnull("owners") & (F.col("log_chance") <= math.log(rules.max_seed_chance))
-    return ranked.where(rare | (F.col("rank") <= rules.min_seeds)).select("seed", "segment")
+    rated = lookup(seeds.dropna(), common, "seed", spread_by="segment", how="left")
+    ranked = rated.withColumn("rank", F.dense_rank().over(rarest_first))
+    ranked = _with_run_leaders(ranked, max(1, rules.run_words - rules.seed_words + 1))
+    rare = F.isnull("owners") & (F.col("leads_run") | (F.col("log_chance") <= math.log(rules.max_seed_chance)))
+    return ranked.where(rare | (F.col("rank") <= rules.min_seeds)).select("seed", "segment").distinct()
+
+
+def _with_run_leaders(ranked: DataFrame, run_seeds: int) -> DataFrame:
+    """Add ``leads_run``: whether a seed has the best ``rank`` of some ``run_seeds`` in a row, as in winnowing."""
+    ahead, behind = _in_item_order().rowsBetween(0, run_seeds - 1), _in_item_order().rowsBetween(1 - run_seeds, 0)
+    runs = ranked.withColumn("best_ahead", F.when(F.count("*").over(ahead) == run_seeds, F.min("rank").over(ahead)))
+    return runs.withColumn("leads_run", F.col("rank") == F.max("best_ahead").over(behind))
+
+
+def _in_item_order() -> WindowSpec:
+    return Window.partitionBy("segment").orderBy("position")
 
 
 def _word_counts(texts: DataFrame, wanted: BloomFilter) -> DataFrame:

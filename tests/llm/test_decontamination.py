@@ -110,3 +110,14 @@ def test_a_clean_row_stays_although_it_shares_its_id(spark, benchmark):
 def test_empty_tables(spark, benchmark):
     assert flag_contamination(documents(spark, []), benchmark).collect() == []
     assert drop_contaminated(documents(spark, ROWS[:3]), benchmark.limit(0)).count() == 3
+
+
+def test_an_unchanged_run_is_found_even_if_all_its_words_are_common(spark):
+    random = Random(11)
+    common = [f"word{number}" for number in range(40)]
+    ordinary = random.choices(common, k=25)
+    item = documents(spark, [(1, " ".join([prose(random, 30), *ordinary, prose(random, 30)]))])
+    excerpts = [" ".join(ordinary[first : first + 13]) for first in range(13)]
+    clean = [" ".join(random.choices(common, k=200)) for _ in range(30)] + [" ".join(ordinary[:12])]
+    found = find_overlaps(documents(spark, enumerate(excerpts + clean)), item.withColumnRenamed("doc_id", "item_id"))
+    assert sorted(row.doc_id for row in found.collect()) == list(range(13))
