@@ -46,21 +46,23 @@ def write_archives(
     payload: str = "html",
     min_revisit_bytes: int = 100,
     captured_at: datetime | None = None,
+    dates: str | None = None,
 ) -> None:
-    """Write one record per page to ``.warc.gz`` files in a new folder, with new ids, dates, lengths and digests.
+    """Write one record per page to ``.warc.gz`` files in a new folder, with new ids, lengths and digests.
 
     Of the pages with equal payloads of at least ``min_revisit_bytes``, the one with the smallest ``page_id`` becomes a
     response and the others revisit it. Only headers are shuffled by digest. ``payload`` names a text or binary column,
-    so the result of ``resolve_revisits`` can be written again to deduplicate existing archives.
+    and ``dates`` one with each page's WARC date as text. Pages without a date get ``captured_at``, by default now.
 
-    A null payload is empty, and a null URL is written as 'about:invalid'. Null ids rank last, and the URL breaks ties
-    between equal ids. Rows that agree in id, URL and payload give equal records. An empty table gives no archive.
+    A null payload is empty, and a null URL is written as 'about:invalid'. Null ids rank last; date and then URL break
+    ties. Rows that agree in id, date, URL and payload give equal records. An empty table gives no archive.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     content = F.coalesce(F.col(payload).cast("binary"), F.lit(b""))
-    captures = pages.select(F.col("page_id").cast("long"), "url", content.alias("payload"))
+    own_date = F.coalesce(dates, F.lit(date)) if dates else F.lit(date)
+    captures = pages.select(F.col("page_id").cast("long"), own_date.alias("date"), "url", content.alias("payload"))
     captures = captures.withColumn("digest", F.sha2("payload", 256))
-    page = F.struct(F.isnull("page_id").alias("unnamed"), "page_id", "url")
+    page = F.struct(F.isnull("page_id").alias("unnamed"), "page_id", "date", "url")
 
     large = captures.where(F.length("payload") >= min_revisit_bytes)
     headers = stage(large.select("digest", page.alias("page")), "warc-headers").frame
@@ -76,7 +78,7 @@ def write_archives(
         written = 0
         for batch in batches:
             for row in batch.to_pylist():
-                sink.write(gzip.compress(_page_record(row, date), _GZIP_LEVEL, mtime=0))
+                sink.write(gzip.compress(_page_record(row), _GZIP_LEVEL, mtime=0))
             written += batch.num_rows
         return written
 
@@ -129,6 +131,17 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     return complete.unionByName(resolved.drop("original"))
 
 
+def deduplicate_archives(spark: SparkSession, source: str, target: str) -> DataFrame:
+    """Rewrite the archives below ``source`` into a new folder, with each payload stored once across all files.
+
+    Records keep their URL, date and payload, and all other headers are new. A revisit whose original is in none of the
+    files has no payload to write; such records are returned instead.
+    """
+    records = resolve_revisits(read_archives(spark, source))
+    write_archives(records.where("resolved"), target, payload="payload", dates="captured_at")
+    return records.where(~F.col("resolved"))
+
+
 def _info_record(date: str) -> bytes:
     headers = {
         "WARC-Type": "warcinfo",
@@ -139,13 +152,13 @@ def _info_record(date: str) -> bytes:
     return format_record(headers, b"software: hazecast\r\nformat: WARC File Format 1.1\r\n")
 
 
-def _page_record(row: dict, date: str) -> bytes:
+def _page_record(row: dict) -> bytes:
     original = row["original"]
     block = http_head(len(row["payload"])) + (b"" if original else row["payload"])
     headers = {
         "WARC-Type": "revisit" if original else "response",
-        "WARC-Record-ID": _record_id(row, row["digest"], date),
-        "WARC-Date": date,
+        "WARC-Record-ID": _record_id(row, row["digest"]),
+        "WARC-Date": row["date"],
         "WARC-Target-URI": _target(row),
         "WARC-Page-ID": row["page_id"],
         "WARC-Payload-Digest": f"sha256:{row['digest']}",
@@ -155,16 +168,16 @@ def _page_record(row: dict, date: str) -> bytes:
     if original:
         headers |= {
             "WARC-Profile": _REVISIT_PROFILE,
-            "WARC-Refers-To": _record_id(original, row["digest"], date),
+            "WARC-Refers-To": _record_id(original, row["digest"]),
             "WARC-Refers-To-Target-URI": _target(original),
-            "WARC-Refers-To-Date": date,
+            "WARC-Refers-To-Date": original["date"],
         }
     return format_record(headers, block)
 
 
-def _record_id(page: dict, digest: str, date: str) -> str:
+def _record_id(page: dict, digest: str) -> str:
     """Derived from the capture, so that a revisit can name a record that another task writes."""
-    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, repr((page['page_id'], page['url'], digest, date))).urn}>"
+    return f"<{uuid.uuid5(uuid.NAMESPACE_URL, repr((page['page_id'], page['url'], digest, page['date']))).urn}>"
 
 
 def _target(page: dict) -> str:

@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pytest
 
-from hazecast.llm.warc import read_archives, resolve_revisits, write_archives
+from hazecast.llm.warc import deduplicate_archives, read_archives, resolve_revisits, write_archives
 from hazecast.llm.warc_records import format_record, parse_records
 from tests.llm.support import cluttered, pages, tuples, unordered
 from tests.support import NOW
@@ -107,3 +107,17 @@ def test_a_cut_record_or_a_wrong_digest_is_an_error(spark, tmp_path):
 def test_an_empty_table(spark, tmp_path):
     write_archives(pages(spark, []), str(tmp_path))
     assert read_pages(spark, tmp_path) == []
+
+
+def test_later_crawls_of_an_unchanged_page_revisit_the_first_and_keep_their_dates(spark, tmp_path):
+    # The crawls are made up for the test.
+    body, dates = b"<p>unchanged</p>" * 10, [f"2024-0{month}-01T00:00:00Z" for month in (3, 1, 2, 4)]
+    (tmp_path / "crawls").mkdir()
+    for number, (date, kind) in enumerate(zip(dates, ["response"] * 3 + ["revisit"], strict=True)):
+        headers = {"WARC-Type": kind, "WARC-Date": date, "WARC-Target-URI": "https://example.org/"}
+        (tmp_path / "crawls" / f"{number}.warc").write_bytes(format_record(headers, b"" if kind == "revisit" else body))
+    orphans = deduplicate_archives(spark, f"{tmp_path}/crawls", f"{tmp_path}/merged")
+    merged = resolve_revisits(read_archives(spark, f"{tmp_path}/merged"))
+    expected = [(dates[1], "response", body), (dates[2], "revisit", body), (dates[0], "revisit", body)]
+    assert tuples(merged, "captured_at", "record_type", "payload") == expected
+    assert tuples(orphans, "captured_at") == [(dates[3],)]
