@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from hazecast.llm.alignment import MATCH, align
 from hazecast.llm.bloom import BloomFilter
-from hazecast.llm.staging import DOCUMENT_KEY_TYPE, Shared, document_key, lookup, stage, unused_name, with_facts
+from hazecast.llm.staging import DOCUMENT_KEY_TYPE, Shared, Staged, document_key, lookup, stage, unused_name, with_facts
 from hazecast.llm.text import (
     ODD_MULTIPLIER,
     chunks,
@@ -39,8 +39,8 @@ class OverlapRules:
 
     A seed is ``seed_words`` consecutive words of an item. It is rare if the corpus's word frequencies give it a chance
     of at most ``max_seed_chance``, or if it is the rarest in some run of ``run_words``, so that an excerpt of common
-    words is found too. Seeds that over ``max_seed_owners`` segments have are a template and don't count. Each segment
-    also keeps its ``min_seeds`` rarest. Items are aligned in overlapping segments of ``segment_words``.
+    words is found too. A rare seed counts however many items have it. Items are aligned in overlapping segments of
+    ``segment_words``. Each also keeps its ``min_seeds`` rarest seeds, and as many of those that set it apart best.
 
     A copy either scores as much as ``run_words`` unchanged words, or reaches ``min_similarity`` of the segment's full
     score with ``min_matches`` equal words; a shorter segment must match whole.
@@ -48,7 +48,6 @@ class OverlapRules:
 
     seed_words: int = 3
     max_seed_chance: float = 1e-8
-    max_seed_owners: int = 16
     min_seeds: int = 4
     segment_words: int = 96
     run_words: int = 13
@@ -95,9 +94,7 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame, rules: OverlapRules) -
     seeds = stage(_rare_seeds(segments, texts, rules), "benchmark-seeds")
     passages = stage(_passages(texts, BloomFilter.of(seeds, "seed"), rules).distinct(), "passages").frame
 
-    probes = passages.select("key", "offset", F.explode("seeds").alias("seed"))
-    pairs = lookup(probes, seeds, "seed", spread_by="key").drop("seed").distinct()
-    pairs = pairs.join(passages.drop("seeds"), ["key", "offset"])
+    pairs = _candidates(passages, seeds).join(passages.drop("seeds"), ["key", "offset"])
     pairs = lookup(pairs, items, "segment", spread_by="key").select("key", "item_id", "offset", "passage", "words")
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,6 +120,19 @@ def _overlaps(documents: DataFrame, benchmark: DataFrame, rules: OverlapRules) -
     return aligned.where(is_copy).groupBy("key", "item_id").agg(F.max(copy).alias("best"))
 
 
+def _candidates(passages: DataFrame, seeds: Staged) -> DataFrame:
+    """Every passage (``key``, ``offset``) with every ``segment`` of which it has a seed.
+
+    Seeds that the same segments have form a family. A passage meets each family once, so a stretch that many items
+    share gives one row per item rather than one per item and seed.
+    """
+    families = stage(seeds.frame.groupBy("seed").agg(F.bit_xor("segment").alias("family")), "seed-families")
+    members = lookup(seeds.frame, families, "seed", spread_by="segment").drop("seed").distinct()
+    probes = passages.select("key", "offset", F.explode("seeds").alias("seed"))
+    met = lookup(probes, families, "seed", spread_by="key").drop("seed").distinct()
+    return lookup(met, stage(members, "family-members"), "family", spread_by="key").drop("family").distinct()
+
+
 def _segments(benchmark: DataFrame, rules: OverlapRules) -> DataFrame:
     """Each item's segments with their ``words``, the ``seeds`` that start at them, and a hash, ``segment``."""
     folding, step = folding_table("LMN"), max(1, rules.segment_words - rules.run_words + 1)
@@ -157,14 +167,15 @@ def _rare_seeds(segments: DataFrame, texts: DataFrame, rules: OverlapRules) -> D
     counted = lookup(words.frame, counts, "word", spread_by="segment", how="left")
     seeds = counted.select("segment", "position", "seed", F.sum(log_chance).over(own_words).alias("log_chance"))
     sharing = words.frame.dropna().groupBy("seed").agg(F.count_distinct("segment").alias("owners"))
-    common = stage(sharing.where(F.col("owners") > rules.max_seed_owners), "common-seeds")
+    shared = stage(sharing.where(F.col("owners") > 1), "shared-seeds")
 
-    rarest_first = Window.partitionBy("segment").orderBy(F.asc_nulls_first("owners"), "log_chance", "seed")
-    rated = lookup(seeds.dropna(), common, "seed", spread_by="segment", how="left")
-    ranked = rated.withColumn("rank", F.dense_rank().over(rarest_first))
+    rarest_first = Window.partitionBy("segment").orderBy("log_chance", "seed")
+    own_first = Window.partitionBy("segment").orderBy(F.asc_nulls_first("owners"), "log_chance", "seed")
+    rated = lookup(seeds.dropna(), shared, "seed", spread_by="segment", how="left")
+    ranked = rated.withColumns({"rank": F.dense_rank().over(rarest_first), "own_rank": F.dense_rank().over(own_first)})
     ranked = _with_run_leaders(ranked, max(1, rules.run_words - rules.seed_words + 1))
-    rare = F.isnull("owners") & (F.col("leads_run") | (F.col("log_chance") <= math.log(rules.max_seed_chance)))
-    return ranked.where(rare | (F.col("rank") <= rules.min_seeds)).select("seed", "segment").distinct()
+    rare = F.col("leads_run") | (F.col("log_chance") <= math.log(rules.max_seed_chance))
+    return ranked.where(rare | (F.least("rank", "own_rank") <= rules.min_seeds)).select("seed", "segment").distinct()
 
 
 def _with_run_leaders(ranked: DataFrame, run_seeds: int) -> DataFrame:

@@ -121,3 +121,37 @@ def test_an_unchanged_run_is_found_even_if_all_its_words_are_common(spark):
     clean = [" ".join(random.choices(common, k=200)) for _ in range(30)] + [" ".join(ordinary[:12])]
     found = find_overlaps(documents(spark, enumerate(excerpts + clean)), item.withColumnRenamed("doc_id", "item_id"))
     assert sorted(row.doc_id for row in found.collect()) == list(range(13))
+
+
+def assert_a_shared_passage_is_found(spark, n_items: int) -> None:
+    # The passage, its questions and the edited copies are made up for the test.
+    random = Random(12)
+    passage = prose(random, 60)
+    items = [f"{passage} " + " ".join(f"q{number}w{place}" for place in range(8)) for number in range(n_items)]
+    benchmark = documents(spark, enumerate(items)).withColumnRenamed("doc_id", "item_id")
+    copies = [passage, f"{passage} {prose(random, 8)}", reworded(passage), " ".join(passage.split()[20:33]), items[-1]]
+    clean = [" ".join(passage.split()[20:32]), *(prose(random, 300) for _ in range(20))]
+    corpus = documents(spark, enumerate(copies + clean))
+
+    every_pair = [(copy, item) for copy in range(len(copies)) for item in range(n_items)]
+    assert tuples(find_overlaps(corpus, benchmark), "doc_id", "item_id") == unordered(every_pair)
+    assert tuples(drop_contaminated(corpus, benchmark), "text") == unordered((text,) for text in clean)
+
+
+@pytest.mark.parametrize("n_items", [17, 1000])
+def test_a_shared_passage_is_found_for_all_its_items(spark, n_items):
+    assert_a_shared_passage_is_found(spark, n_items)
+
+
+def test_a_shared_passage_is_found_by_the_plan_for_large_tables(spark, no_broadcasts):
+    assert_a_shared_passage_is_found(spark, 1000)
+
+
+def test_a_question_of_common_words_is_found_without_its_rare_template(spark):
+    random = Random(13)
+    common = [f"word{number}" for number in range(40)]
+    template, questions = prose(random, 8), [" ".join(random.choices(common, k=10)) for _ in range(20)]
+    items = documents(spark, enumerate(f"{template} {question}" for question in questions))
+    corpus = documents(spark, enumerate(questions + [" ".join(random.choices(common, k=200)) for _ in range(30)]))
+    found = find_overlaps(corpus, items.withColumnRenamed("doc_id", "item_id"))
+    assert tuples(found, "doc_id", "item_id") == unordered((number, number) for number in range(20))
