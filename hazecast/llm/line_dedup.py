@@ -1,6 +1,6 @@
 """Removal of lines that repeat an earlier line of the corpus, exactly or within a few edits. All in Spark SQL."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import combinations
 
@@ -11,17 +11,20 @@ from hazecast.llm.bisection import shared_prefix
 from hazecast.llm.staging import Staged, document_key, lookup, stage, unused_name, with_facts
 
 _BLOCK_CHARS = 64
-# The characters that a replacement, an insertion and a deletion use up in a line and in the earlier one.
+# The characters or words that a replacement, an insertion and a deletion use up in a line and in the earlier one.
 _EDIT_STEPS = [[1, 1], [1, 0], [0, 1]]
 
 
-def drop_repeated_lines(documents: DataFrame, max_edits: int = 1) -> DataFrame:
+def drop_repeated_lines(documents: DataFrame, max_edits: int = 1, long_line_words: int | None = None) -> DataFrame:
     """Rewrite ``text`` without the lines that have an earlier one within ``max_edits``, and add two counts.
 
     Lines end at '\\n', and are ordered by ``doc_id`` and then by position. An edit inserts, deletes or replaces one
     character. The earlier line counts even if it is itself removed, so of similar lines the earliest stays.
     ``n_lines`` counts the lines that are not blank, and ``n_removed_lines`` those that went.
 
+    Lines of at least ``long_line_words`` words, if that is given, also repeat each other when at most one word is
+    inserted, deleted or replaced. Words are runs of anything but ASCII white space.
+
     Equal lines are reduced to their first occurrence by digest. The others are joined on the hashes of their deletion
     neighbourhoods, and each match is verified by edit distance. A line of n characters has about n ** max_edits
     variants, so they are skipped for lines that provably have no neighbour. Lines of any length are compared whole.
@@ -29,11 +32,12 @@ def drop_repeated_lines(documents: DataFrame, max_edits: int = 1) -> DataFrame:
     Blank lines always stay. A null text stays null, and a text that loses all lines becomes empty. Null ids come last,
     and rows that share an id follow a hash of their text. Rows with the same id and text get the same result.
     """
-    firsts = stage(_first_occurrences(documents, max_edits), "distinct-lines").frame
+    firsts = stage(_first_occurrences(documents, max_edits, long_line_words), "distinct-lines").frame
     kept = firsts.select("place")
-    if max_edits:
-        suspects = _with_company(firsts.select("place", F.explode("segments").alias("segment")), "segment")
-        edited = _edited_lines(stage(_lines_at(documents, suspects), "suspect-lines"), max_edits)
+    if max_edits or long_line_words is not None:
+        suspects = stage(_suspects(firsts), "suspects")
+        suspect_lines = stage(_lines_at(documents, suspects.frame), "suspect-lines")
+        edited = _edited_lines(suspect_lines, suspects, max_edits, long_line_words)
         kept = kept.join(stage(edited, "edited-lines").join_side(), "place", "left_anti")
 
     lines, blanks = unused_name(documents, "lines"), unused_name(documents, "blanks")
@@ -55,8 +59,12 @@ def _is_blank(line: Column) -> Column:
     return ~line.rlike(r"\S")
 
 
-def _first_occurrences(documents: DataFrame, max_edits: int) -> DataFrame:
-    """The ``place`` and ``segments`` of each distinct line. No text is shuffled, and tasks merge their own copies."""
+def _words(line: str) -> Column:
+    return F.regexp_extract_all(line, F.lit(r"\S+"), 0)
+
+
+def _first_occurrences(documents: DataFrame, max_edits: int, long_line_words: int | None) -> DataFrame:
+    """The ``place`` and the segments of each distinct line. No text is shuffled, and tasks merge their own copies."""
     keyed = documents.select(document_key().alias("key"), "text")
     lines = keyed.select("key", F.posexplode(F.split("text", "\n")).alias("number", "line"))
     hashed = lines.where(~_is_blank(F.col("line"))).select(
@@ -64,14 +72,19 @@ def _first_occurrences(documents: DataFrame, max_edits: int) -> DataFrame:
         F.struct("key", "number").alias("place"),
         "line",
         F.length("line").alias("length"),
+        _words("line").alias("words"),
     )
-    occurrence = F.struct("place", _segment_hashes(F.col("line"), F.col("length"), max_edits).alias("segments"))
+    by_chars, by_words = _segment_hashes(F.col("line"), F.col("length"), max_edits), F.lit(None).cast("array<long>")
+    if long_line_words is not None:
+        n_words = F.array_size("words")
+        by_words = F.when(n_words >= long_line_words, _segment_hashes(F.col("words"), n_words, 1, cut=F.slice))
+    occurrence = F.struct("place", by_chars.alias("char_segments"), by_words.alias("word_segments"))
     # Exploding one row computes it here. Otherwise the aggregation would sort the lines' texts and hash them after.
     narrow = hashed.select("digest", F.explode(F.array(occurrence)).alias("occurrence"))
     return narrow.groupBy("digest").agg(F.min("occurrence").alias("first")).select("first.*")
 
 
-def _segment_hashes(line: Column, length: Column, max_edits: int) -> Column:
+def _segment_hashes(line: Column, length: Column, max_edits: int, cut: Callable[..., Column] = F.substring) -> Column:
     """Hashes of which any two lines within ``max_edits`` share one (Li et al., 2011).
 
     If the shorter line is cut into one more segment than there are edits, some segment is untouched, and the edits
@@ -84,11 +97,18 @@ def _segment_hashes(line: Column, length: Column, max_edits: int) -> Column:
         for part in range(max_edits + 1):
             later = max_edits - part
             for shift in range(max(-part, surplus - later), min(part, surplus + later) + 1):
-                segment = F.substring(line, cuts[part] + shift + 1, cuts[part + 1] - cuts[part])
+                segment = cut(line, cuts[part] + shift + 1, cuts[part + 1] - cuts[part])
                 hashes.append(F.xxhash64(shorter, F.lit(part), segment))
     return F.array_distinct(F.array(*hashes))
 
 
+def _suspects(firsts: DataFrame) -> DataFrame:
+    """The ``place`` of each line that may have a neighbour, and whether ``by_words`` or by characters."""
+    by_chars = firsts.select("place", F.lit(False).alias("by_words"), F.explode("char_segments").alias("segment"))
+    by_words = firsts.select("place", F.lit(True).alias("by_words"), F.explode("word_segments").alias("segment"))
+    return _with_company(by_chars.union(by_words), "segment").drop("segment").distinct()
+
+
 def _with_company(rows: DataFrame, column: str) -> DataFrame:
     """The rows whose value of ``column`` another row has too. Only that column is shuffled to find out."""
     shared = rows.groupBy(column).count().where(F.col("count") > 1).select(column)
@@ -108,13 +128,17 @@ def _lines_at(documents: DataFrame, places: DataFrame) -> DataFrame:
     return chosen.select(F.struct("key", "number").alias("place"), F.get("lines", "number").alias("line")).distinct()
 
 
-def _edited_lines(lines: Staged, max_edits: int) -> DataFrame:
-    """The places of the lines that have an earlier, different line within ``max_edits``.
+def _edited_lines(lines: Staged, suspects: Staged, max_edits: int, long_line_words: int | None) -> DataFrame:
+    """The places of the lines that have an earlier, different line within ``max_edits`` or, if long, within a word.
 
     All lines that offer a key are within the bound of all that ask for it. So an asking line is compared with the
     earliest offering one only, and lines that share a variant are never paired with each other.
     """
-    variants = reduce(DataFrame.unionByName, _neighbourhoods(lines.frame, max_edits))
+    by_chars, by_words = (
+        lines.frame.join(suspects.join_side().where(chosen), "place", "left_semi")
+        for chosen in (~F.col("by_words"), F.col("by_words"))
+    )
+    variants = reduce(DataFrame.unionByName, [*_neighbourhoods(by_chars, max_edits), *_word_neighbourhoods(by_words)])
     shared = stage(_with_company(variants, "variant"), "line-variants").frame
     offers = shared.select("place", F.explode("offers").alias("match"))
     earliest = stage(offers.groupBy("match").agg(F.min("place").alias("earlier")), "earliest-offers")
@@ -122,7 +146,11 @@ def _edited_lines(lines: Staged, max_edits: int) -> DataFrame:
     pairs = answered.where(F.col("earlier") < F.col("place")).select("place", "earlier").distinct()
 
     compared = lookup(pairs, lines.renamed(place="earlier", line="earlier_line"), "earlier", spread_by="place")
-    return _within_edits(compared.join(lines.join_side(), "place"), max_edits).select("place").distinct()
+    compared = compared.join(lines.join_side(), "place")
+    edited = _within_edits(compared, max_edits).select("place")
+    if long_line_words is not None:
+        edited = edited.union(_within_a_word(compared, long_line_words).select("place"))
+    return edited.distinct()
 
 
 def _within_edits(pairs: DataFrame, max_edits: int) -> DataFrame:
@@ -140,6 +168,46 @@ def _within_edits(pairs: DataFrame, max_edits: int) -> DataFrame:
     return pairs.where(F.col("line") == F.col("earlier_line"))
 
 
+def _within_a_word(pairs: DataFrame, long_line_words: int) -> DataFrame:
+    """The pairs of long lines that are equal after some kind of edit at the first word in which they differ."""
+    # Exploding one row keeps the filter from splitting the lines again for each of its terms.
+    sides = F.struct(_words("line").alias("own"), _words("earlier_line").alias("other"))
+    pairs = pairs.select("place", F.inline(F.array(sides)))
+    differs_at = F.greatest(F.array_position(F.zip_with("own", "other", lambda a, b: a.eqNullSafe(b)), False), F.lit(1))
+    pairs = pairs.withColumn("differs_at", differs_at.cast("int"))
+
+    def rest(words: str, skipped: Column) -> Column:
+        return F.slice(words, F.col("differs_at") + skipped, F.array_size(words))
+
+    both_long = F.least(F.array_size("own"), F.array_size("other")) >= long_line_words
+    mended = F.exists(F.lit(_EDIT_STEPS), lambda step: rest("own", step[0]) == rest("other", step[1]))
+    return pairs.where(both_long & mended)
+
+
+def _word_neighbourhoods(lines: DataFrame) -> Iterator[DataFrame]:
+    """The hashed variants with all words and with one deleted, and their keys.
+
+    A variant's hash is the XOR of those of its numbered words. A deletion lowers the number of each word after it.
+    """
+
+    def word_hash(word: Column, number: Column) -> Column:
+        return F.xxhash64(F.lit("word"), number, word)
+
+    lines = lines.select("place", _words("line").alias("words"))
+    whole = F.aggregate(F.transform("words", word_hash), F.lit(0).cast("long"), lambda a, b: a.bitwiseXOR(b))
+    yield _keyed(lines.withColumn("variant", F.explode(F.array(whole))), [], 1)
+
+    # Whole lines are smaller to shuffle than their words, each with its place.
+    words = lines.repartition("place").select("place", F.posexplode("words").alias("gap", "word"))
+    own, moved = (word_hash(F.col("word"), F.col("gap") - shift) for shift in (0, 1))
+    in_order = Window.partitionBy("place").orderBy("gap")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    everywhere = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    exchanged = F.bit_xor(own.bitwiseXOR(moved)).over(so_far)
+    variant = F.bit_xor(moved).over(everywhere).bitwiseXOR(exchanged).bitwiseXOR(own)
+    yield _keyed(words.withColumn("variant", variant), ["gap"], 1)
+
+
 def _neighbourhoods(lines: DataFrame, max_edits: int) -> Iterator[DataFrame]:
     """For each number of deletions, the hashed variants with their keys. Deletions go from left to right."""
     gaps: list[str] = []

@@ -20,6 +20,8 @@ from hazecast.session import apply_defaults, scratch_folder
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SECRET_SETTING = "spark.hazecast.llm.surrogateSecret"
+# In a shorter line, one word is too much of the meaning for the line to count as a copy.
+LONG_LINE_WORDS = 10
 MIX = Recipe(weights=lambda sources: list(islice(cycle((5, 2, 1)), len(sources))))
 
 # Verdict, host and path.
@@ -45,8 +47,9 @@ def export_tokens(documents: DataFrame, tokenizer_folder: str | None = None) ->
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every text without the lines that an earlier line of the corpus repeats within one edit."""
-    return drop_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
+    """Every text without the lines that an earlier line repeats within one character or, if long, one word."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    return drop_repeated_lines(documents, long_line_words=LONG_LINE_WORDS)
 
 
 def token_stream_index(spark: SparkSession, folder: str, tokenizer_folder: str | None = None) -> DataFrame:

@@ -7,26 +7,34 @@ from random import Random
 import pytest
 
 from hazecast.llm.line_dedup import drop_repeated_lines
+from hazecast.llm.queries import deduplicated_lines
 from hazecast.llm.staging import BROADCAST_BYTES_SETTING
-from tests.llm.support import ODD_TEXTS, PYTHON_STEP, cluttered, documents, prose, tuples, unordered
+from tests.llm.support import ODD_TEXTS, PYTHON_STEP, cluttered, documents, prose, tuples, unordered, words_of
 from tests.support import session_setting
 
 
 @cache
-def within(one: str, other: str, edits: int) -> bool:
+def within(one: str | tuple, other: str | tuple, edits: int) -> bool:
     shared = next((place for place, (a, b) in enumerate(zip(one, other)) if a != b), min(len(one), len(other)))
     one, other = one[shared:], other[shared:]
     rests = ((one[1:], other[1:]), (one[1:], other), (one, other[1:]))
     return one == other or (edits > 0 and any(within(*rest, edits - 1) for rest in rests))
 
 
-def by_all_pairs(rows: list[tuple], edits: int) -> list[tuple]:
+def within_a_word(one: str, other: str, long_line_words: int) -> bool:
+    sides = tuple(words_of(one)), tuple(words_of(other))
+    return min(map(len, sides)) >= long_line_words and within(*sides, 1)
+
+
+def by_all_pairs(rows: list[tuple], edits: int, long_line_words: int | None = None) -> list[tuple]:
     earlier, result = set(), []
     for doc_id, text in sorted(rows):
         kept, counted, removed = [], 0, 0
         for line in (text or "").split("\n"):
             blank = not line.strip(" \t\r\f\v")
             repeats = not blank and any(within(line, other, edits) for other in earlier)
+            if long_line_words:
+                repeats = repeats or any(within_a_word(line, other, long_line_words) for other in earlier)
             counted, removed = counted + (not blank), removed + repeats
             kept += [] if repeats else [line]
             earlier |= set() if blank else {line}
@@ -87,5 +95,34 @@ def test_lines_of_half_a_million_characters_are_compared_whole(spark):
     assert tuples(result, "doc_id", "n_removed_lines") == [(1, 0), (2, 1), (3, 0)]
 
 
+def test_the_query_removes_long_lines_that_differ_by_one_word(spark, tmp_path):
+    # The lines and their edited copies are made up for the test.
+    line, huge = "one two three four five six seven eight nine ten eleven", prose(Random(3), 20_000)
+    staying = [line, huge, line.replace("two three", "three two"), "the air is clean", "the air is hazy"]
+    going = [line.replace("six", "several"), line.replace("one ", ""), f"{line} twelve", f"meanwhile {huge}"]
+    documents(spark, enumerate(staying + going)).write.parquet(f"{tmp_path}/documents.parquet")
+    removed = tuples(deduplicated_lines(spark, str(tmp_path)), "doc_id", "n_removed_lines")
+    assert removed == list(enumerate([0] * len(staying) + [1] * len(going)))
+
+
+@pytest.mark.parametrize(("edits", "limit"), [(0, "800"), (1, "-1")], ids=["sifted", "shuffled"])
+def test_word_edits_agree_with_all_pairs_and_stay_in_the_jvm(spark, no_broadcasts, written_plans, edits, limit):
+    random, vocabulary = Random(4), ["a", "ab", "haze", "né", "😀😀"]
+    originals = [random.choices(vocabulary, k=length) for length in (3, 9, 10, 11, 12, 41)]
+
+    def reworded(words: list[str]) -> str:
+        for _ in range(random.randint(0, 3)):
+            at = random.choice([0, len(words) // 2, len(words) - 1, len(words), random.randrange(len(words) + 1)])
+            words = words[:at] + random.choices(vocabulary, k=random.randint(0, 1)) + words[at + random.randint(0, 1) :]
+        return random.choice([" ", " ", " \t"]).join(words)
+
+    texts = ["\n".join(reworded(random.choice(originals)) for _ in range(5)) for _ in range(60)]
+    rows = list(enumerate(texts + ODD_TEXTS))
+    with session_setting(spark, BROADCAST_BYTES_SETTING, limit):
+        result = drop_repeated_lines(documents(spark, rows), edits, long_line_words=10)
+    assert tuples(result) == by_all_pairs(rows, edits, 10) != by_all_pairs(rows, edits)
+    assert not re.search(f"{PYTHON_STEP}|Cartesian|NestedLoop|SinglePartition", "".join(written_plans))
+
+
 def test_an_empty_table(spark):
     assert drop_repeated_lines(documents(spark, [])).collect() == []
