@@ -1,8 +1,9 @@
 """Removal of lines that repeat an earlier line of the corpus, exactly or within a few edits. All in Spark SQL."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import reduce
 from itertools import combinations
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from hazecast.llm.bisection import shared_prefix
 from hazecast.llm.staging import Staged, document_key, lookup, stage, unused_name, with_facts
 
-_BLOCK_CHARS = 64
+# Spark finds a character by walking from the start of its text, so each variant costs as much as its block is long.
+_BLOCK_CHARS = 16
 # The characters or words that a replacement, an insertion and a deletion use up in a line and in the earlier one.
 _EDIT_STEPS = [[1, 1], [1, 0], [0, 1]]
 
@@ -63,6 +65,12 @@ def _words(line: str) -> Column:
     return F.regexp_extract_all(line, F.lit(r"\S+"), 0)
 
 
+def _single_spaced(line: Column) -> Column:
+    """The words of a line with one space between them. Most lines are like that, and skip the regular expression."""
+    irregular = reduce(or_, (line.contains(space) for space in ("  ", *"\t\v\f\r")))
+    return F.trim(F.when(irregular, F.regexp_replace(line, r"\s+", " ")).otherwise(line))
+
+
 def _first_occurrences(documents: DataFrame, max_edits: int, long_line_words: int | None) -> DataFrame:
     """The ``place`` and the segments of each distinct line. No text is shuffled, and tasks merge their own copies."""
     keyed = documents.select(document_key().alias("key"), "text")
@@ -72,19 +80,22 @@ def _first_occurrences(documents: DataFrame, max_edits: int, long_line_words: in
         F.struct("key", "number").alias("place"),
         "line",
         F.length("line").alias("length"),
-        _words("line").alias("words"),
+        F.col("line").cast("binary").alias("bytes"),
     )
-    by_chars, by_words = _segment_hashes(F.col("line"), F.col("length"), max_edits), F.lit(None).cast("array<long>")
+    # Bytes are cut without a walk through the line, and hash like the text that they encode.
+    of_bytes, of_text = (_segment_hashes(F.col(form), F.col("length"), max_edits) for form in ("bytes", "line"))
+    by_chars = F.when(F.col("length") == F.octet_length("bytes"), of_bytes).otherwise(of_text)
+    by_words = F.lit(None).cast("array<long>")
     if long_line_words is not None:
-        n_words = F.array_size("words")
-        by_words = F.when(n_words >= long_line_words, _segment_hashes(F.col("words"), n_words, 1, cut=F.slice))
+        hashed = _with_word_halves(hashed)
+        by_words = F.when(F.col("n_words") >= long_line_words, _word_segment_hashes())
     occurrence = F.struct("place", by_chars.alias("char_segments"), by_words.alias("word_segments"))
     # Exploding one row computes it here. Otherwise the aggregation would sort the lines' texts and hash them after.
     narrow = hashed.select("digest", F.explode(F.array(occurrence)).alias("occurrence"))
     return narrow.groupBy("digest").agg(F.min("occurrence").alias("first")).select("first.*")
 
 
-def _segment_hashes(line: Column, length: Column, max_edits: int, cut: Callable[..., Column] = F.substring) -> Column:
+def _segment_hashes(line: Column, length: Column, max_edits: int) -> Column:
     """Hashes of which any two lines within ``max_edits`` share one (Li et al., 2011).
 
     If the shorter line is cut into one more segment than there are edits, some segment is untouched, and the edits
@@ -97,11 +108,31 @@ def _segment_hashes(line: Column, length: Column, max_edits: int, cut: Callable[
         for part in range(max_edits + 1):
             later = max_edits - part
             for shift in range(max(-part, surplus - later), min(part, surplus + later) + 1):
-                segment = cut(line, cuts[part] + shift + 1, cuts[part + 1] - cuts[part])
+                segment = F.substring(line, cuts[part] + shift + 1, cuts[part + 1] - cuts[part])
                 hashes.append(F.xxhash64(shorter, F.lit(part), segment))
     return F.array_distinct(F.array(*hashes))
 
 
+def _with_word_halves(lines: DataFrame) -> DataFrame:
+    """Add ``n_words``, and the words as ``head`` and ``tail``, which gets the odd one. No line is split into words."""
+    lines = lines.withColumn("spaced", _single_spaced(F.col("line")))
+    spaces = F.octet_length("spaced") - F.octet_length(F.replace("spaced", F.lit(" ")))
+    lines = lines.withColumn("n_words", spaces + 1)
+    lines = lines.withColumn("head", F.expr("substring_index(spaced, ' ', int(n_words DIV 2))"))
+    after_head = F.substr(F.col("spaced").cast("binary"), F.octet_length("head") + 1)
+    return lines.withColumn("tail", F.ltrim(after_head.cast("string")))
+
+
+def _word_segment_hashes() -> Column:
+    """The segments for one word edit: the halves of a line, and those that it has without its middle word."""
+    n_words, head, tail = F.col("n_words"), F.col("head").cast("binary"), F.col("tail").cast("binary")
+    last, first = (F.octet_length(F.substring_index(half, " ", end)) for half, end in (("head", -1), ("tail", 1)))
+    short_head = F.when(n_words % 2 == 0, F.substring(head, 1, F.octet_length("head") - last - 1)).otherwise(head)
+    short_tail = F.when(n_words % 2 == 1, F.substr(tail, first + 2)).otherwise(tail)
+    cuts = [(n_words, 0, head), (n_words, 1, tail), (n_words - 1, 0, short_head), (n_words - 1, 1, short_tail)]
+    return F.array(*(F.xxhash64(F.lit("words"), shorter, F.lit(part), half) for shorter, part, half in cuts))
+
+
 def _suspects(firsts: DataFrame) -> DataFrame:
     """The ``place`` of each line that may have a neighbour, and whether ``by_words`` or by characters."""
     by_chars = firsts.select("place", F.lit(False).alias("by_words"), F.explode("char_segments").alias("segment"))
@@ -109,9 +140,9 @@ def _suspects(firsts: DataFrame) -> DataFrame:
     return _with_company(by_chars.union(by_words), "segment").drop("segment").distinct()
 
 
-def _with_company(rows: DataFrame, column: str) -> DataFrame:
-    """The rows whose value of ``column`` another row has too. Only that column is shuffled to find out."""
-    shared = rows.groupBy(column).count().where(F.col("count") > 1).select(column)
+def _with_company(rows: DataFrame, column: str, counted: str = "true") -> DataFrame:
+    """The rows whose value of ``column`` several ``counted`` rows have. Only that column is shuffled to find out."""
+    shared = rows.where(counted).groupBy(column).count().where(F.col("count") > 1).select(column)
     return lookup(rows, stage(shared, f"shared-{column}s"), column, spread_by="place")
 
 
@@ -139,7 +170,8 @@ def _edited_lines(lines: Staged, suspects: Staged, max_edits: int, long_line_wor
         for chosen in (~F.col("by_words"), F.col("by_words"))
     )
     variants = reduce(DataFrame.unionByName, [*_neighbourhoods(by_chars, max_edits), *_word_neighbourhoods(by_words)])
-    shared = stage(_with_company(variants, "variant"), "line-variants").frame
+    # All deletions in a run of equal words or characters give one variant, which a line must not share with itself.
+    shared = stage(_with_company(variants, "variant", counted="NOT repeated"), "line-variants").frame
     offers = shared.select("place", F.explode("offers").alias("match"))
     earliest = stage(offers.groupBy("match").agg(F.min("place").alias("earlier")), "earliest-offers")
     answered = lookup(shared.select("place", F.explode("asks").alias("match")), earliest, "match", spread_by="place")
@@ -199,13 +231,20 @@ def _word_neighbourhoods(lines: DataFrame) -> Iterator[DataFrame]:
 
     # Whole lines are smaller to shuffle than their words, each with its place.
     words = lines.repartition("place").select("place", F.posexplode("words").alias("gap", "word"))
-    own, moved = (word_hash(F.col("word"), F.col("gap") - shift) for shift in (0, 1))
+    words = words.select(
+        "place",
+        "gap",
+        word_hash(F.col("word"), F.col("gap")).alias("own"),
+        word_hash(F.col("word"), F.col("gap") - 1).alias("moved"),
+    )
+    own, moved = F.col("own"), F.col("moved")
     in_order = Window.partitionBy("place").orderBy("gap")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     everywhere = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     exchanged = F.bit_xor(own.bitwiseXOR(moved)).over(so_far)
     variant = F.bit_xor(moved).over(everywhere).bitwiseXOR(exchanged).bitwiseXOR(own)
-    yield _keyed(words.withColumn("variant", variant), ["gap"], 1)
+    repeated = F.lag(own).over(in_order).eqNullSafe(moved)
+    yield _keyed(words.withColumns({"variant": variant, "repeated": repeated}), ["gap"], 1)
 
 
 def _neighbourhoods(lines: DataFrame, max_edits: int) -> Iterator[DataFrame]:
@@ -222,6 +261,8 @@ def _neighbourhoods(lines: DataFrame, max_edits: int) -> Iterator[DataFrame]:
         spliced = F.concat(F.left("own", "offset"), F.substring("shifted", F.col("offset") + 1, _BLOCK_CHARS))
         variant = F.col("rest").bitwiseXOR(_block_hash(spliced))
         chars = chars.withColumns({gap: F.col("block") * _BLOCK_CHARS + F.col("offset"), "variant": variant})
+        previous, deleted = (F.substring(text, F.col("offset") + 1, 1) for text in ("delayed", "own"))
+        chars = chars.withColumn("repeated", (F.col(gap) > earliest_gap) & (previous == deleted))
         yield _keyed(chars.where(F.col(gap) >= earliest_gap), gaps, max_edits)
 
         lines = lines.where(earliest_gap < F.length("line"))
@@ -234,6 +275,7 @@ def _blocks(lines: DataFrame, gaps: list[str]) -> DataFrame:
 
     A text's hash is the XOR of those of its blocks. Before the deletion, a variant has the line's ``own`` blocks, and
     after it those of the line ``shifted`` by one. ``rest`` covers all blocks but the one with the deletion.
+    ``delayed`` holds the character before each of a block's own.
     """
     block = F.lit(f"(?s).{{1,{_BLOCK_CHARS}}}")
     own, shifted = (F.regexp_extract_all(F.substr("line", F.lit(start)), block, 0) for start in (1, 2))
@@ -246,16 +288,19 @@ def _blocks(lines: DataFrame, gaps: list[str]) -> DataFrame:
     everywhere = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     own_hash, shifted_hash = _block_hash(F.col("own")), _block_hash(F.col("shifted"))
     exchanged = F.coalesce(F.bit_xor(own_hash.bitwiseXOR(shifted_hash)).over(before), F.lit(0))
-    rest = F.bit_xor(shifted_hash).over(everywhere).bitwiseXOR(shifted_hash).bitwiseXOR(exchanged)
-    return blocks.withColumns({"whole": F.bit_xor(own_hash).over(everywhere), "rest": rest})
+    # If this could be null, a join on the variants would compute each once more to filter nulls out.
+    rest = F.coalesce(F.bit_xor(shifted_hash).over(everywhere), F.lit(0)).bitwiseXOR(shifted_hash).bitwiseXOR(exchanged)
+    delayed = F.concat(F.lag(F.right("own", F.lit(1)), default="\n").over(in_order), "own")
+    return blocks.withColumns({"whole": F.bit_xor(own_hash).over(everywhere), "rest": rest, "delayed": delayed})
 
 
 def _block_hash(text: Column) -> Column:
-    return F.when(text == "", 0).otherwise(F.xxhash64("block", text))
+    """It is 0 for an empty text, so that an emptied block is the same as none."""
+    return F.xxhash64("block", text).bitwiseXOR(F.xxhash64("block", F.lit("")))
 
 
 def _keyed(variants: DataFrame, gaps: list[str], max_edits: int) -> DataFrame:
-    """The keys that a variant offers and asks for.
+    """The keys that a variant offers and asks for, and whether it is ``repeated`` from the deletion before.
 
     Two deletions at the same gap of a shared variant are one replacement (Bocek et al., 2007). So a key is the
     variant, the deletions of the offering line, and as many common gaps as bring the edits within the bound.
@@ -266,4 +311,5 @@ def _keyed(variants: DataFrame, gaps: list[str], max_edits: int) -> DataFrame:
 
     offers = [key for common in range(len(gaps) + 1) for key in keys(len(gaps), common)]
     asks = [key for other in range(max_edits + 1) for key in keys(other, max(0, len(gaps) + other - max_edits))]
-    return variants.select("place", "variant", F.array(*offers).alias("offers"), F.array(*asks).alias("asks"))
+    repeated = F.col("repeated") if gaps else F.lit(False).alias("repeated")
+    return variants.select("place", "variant", repeated, F.array(*offers).alias("offers"), F.array(*asks).alias("asks"))

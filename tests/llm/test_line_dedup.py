@@ -6,9 +6,10 @@ from random import Random
 
 import pytest
 
+from hazecast.llm import line_dedup
 from hazecast.llm.line_dedup import drop_repeated_lines
 from hazecast.llm.queries import deduplicated_lines
-from hazecast.llm.staging import BROADCAST_BYTES_SETTING
+from hazecast.llm.staging import BROADCAST_BYTES_SETTING, stage
 from tests.llm.support import ODD_TEXTS, PYTHON_STEP, cluttered, documents, prose, tuples, unordered, words_of
 from tests.support import session_setting
 
@@ -124,5 +125,24 @@ def test_word_edits_agree_with_all_pairs_and_stay_in_the_jvm(spark, no_broadcast
     assert not re.search(f"{PYTHON_STEP}|Cartesian|NestedLoop|SinglePartition", "".join(written_plans))
 
 
+def test_runs_within_one_line_give_no_variants_to_match(spark, monkeypatch):
+    staged = {}
+    monkeypatch.setattr(line_dedup, "stage", lambda frame, label: staged.setdefault(label, stage(frame, label)))
+    # The lines are made up for the test. Each pair shares its first half, but is three edits apart.
+    lines = ["haze " * 200 + "one two three", "haze " * 200 + "four five six", "=" * 300 + "abc", "=" * 300 + "xyz"]
+    result = drop_repeated_lines(documents(spark, enumerate(lines)), long_line_words=10)
+    assert tuples(result, "doc_id", "text") == list(enumerate(lines))
+    assert (staged["suspect-lines"].rows, staged["line-variants"].rows) == (4, 0)
+
+
+def test_edits_inside_runs_are_found_whatever_separates_the_words(spark):
+    # The lines are made up for the test.
+    run = ["haze"] * 30
+    lines = [" ".join(run), " ".join([*run[:17], "smog", *run[18:]]), "=" * 200, "=" * 64 + "-" + "=" * 135, "=" * 199]
+    lines += [f"{space}{space.join(run[1:])}{space}" for space in (" ", "  ", *"\t\v\f\r", "\u00a0")]
+    rows = list(enumerate(lines))
+    assert tuples(drop_repeated_lines(documents(spark, rows), long_line_words=10)) == by_all_pairs(rows, 1, 10)
+
+
 def test_an_empty_table(spark):
     assert drop_repeated_lines(documents(spark, [])).collect() == []
