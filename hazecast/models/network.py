@@ -8,7 +8,7 @@ thousand parameters leave the executors.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cache, partial
 from itertools import pairwise
 from typing import ClassVar
 
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from hazecast.models.base import PREDICTION, SEED, SavedAsJson
 from hazecast.models.dataset import LABEL, Scaling, TooFewRowsError, TrainingSet
-from hazecast.session import cached
+from hazecast.session import materialize
 
 HIDDEN_UNITS = (48, 24)
 DROPOUT = 0.1
@@ -37,6 +37,10 @@ MIN_TRAIN_ROWS = 96
 PARTITION_ROWS = 50_000
 
 _DESCENT_SCHEMA = "rows double, parameters array<double>"
+_MASKS_PER_DRAW = 32
+# The weights and momentum of idle units decay towards subnormal numbers, with which processors are many times slower.
+_NEGLIGIBLE = 1e-60
+_STEPS_PER_FLUSH = 128
 
 
 def _layers(parameters: np.ndarray, inputs: int) -> list[np.ndarray]:
@@ -62,34 +66,90 @@ def _forward(layers: list[np.ndarray], x: np.ndarray, kept: np.ndarray | float =
     return [x, first, second, second @ layers[2][:-1] + layers[2][-1]]
 
 
-def _gradient(layers: list[np.ndarray], x: np.ndarray, y: np.ndarray, kept: np.ndarray) -> np.ndarray:
-    """The flat gradient of the mean squared error."""
-    *inputs, output = _forward(layers, x, kept)
-    at_output = 2 * (output - y[:, None]) / len(y)
-    at_second = (at_output @ layers[2][:-1].T) * (inputs[2] > 0)
-    at_first = (at_second @ layers[1][:-1].T) * (inputs[1] > 0) * kept
-    by_layer = zip(inputs, (at_first, at_second, at_output))
-    return np.concatenate([np.append(fed.T @ error, error.sum(axis=0)) for fed, error in by_layer])
-
-
-def _descend(start: np.ndarray, number: int, chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+class _Workspace:
+    """The buffers for batches of one size. Each input ends in a unit of ones, so one product also adds the bias."""
+
+    def __init__(self, layers: list[np.ndarray], rows: int):
+        self.gradient = np.zeros(sum(layer.size for layer in layers))
+        self.slopes = _layers(self.gradient, len(layers[0]) - 1)
+        self.weights = [layer[:-1] for layer in layers]
+        self.transposed = [layer.T for layer in layers]
+        # Units run along the first axis, which keeps them contiguous with or without the ones.
+        self.fed = [np.ones((len(layer), rows)) for layer in layers]
+        self.units = [fed[:-1] for fed in self.fed]
+
+
+def _gradient(
+    layers: list[np.ndarray], x: np.ndarray, y: np.ndarray, kept: np.ndarray, space: _Workspace | None = None
+) -> np.ndarray:
+    """The flat gradient of the mean squared error. The next call with the same ``space`` overwrites it."""
+    space = space or _Workspace(layers, len(y))
+    (own, first, second), fed, slopes = space.units, space.fed, space.slopes
+    own[:] = x.T
+    space.transposed[0].dot(fed[0], first)
+    passing = kept.T * (first > 0.0)
+    first *= passing
+    np.maximum(space.transposed[1].dot(fed[1], second), 0.0, out=second)
+    at_output = space.transposed[2].dot(fed[2])
+    at_output -= y
+    at_output *= 2 / len(y)
+    at_second = space.weights[2].dot(at_output)
+    at_second *= np.sign(second)
+    at_first = space.weights[1].dot(at_second)
+    at_first *= passing
+    fed[0].dot(at_first.T, slopes[0])
+    fed[1].dot(at_second.T, slopes[1])
+    fed[2].dot(at_output.T, slopes[2])
+    return space.gradient
+
+
+def _packed(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Rows as the bytes of matrices, which every pass can hand to Python without converting each value again."""
+    for chunk in chunks:
+        yield pd.DataFrame({"matrix": [chunk.to_numpy(float).tobytes()]})
+
+
+def _batches(rows: np.ndarray, random: np.random.Generator) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The features, labels and dropout mask of batches whose sizes differ by at most 1, the larger ones first."""
+    count = math.ceil(len(rows) / BATCH_ROWS)
+    size, larger = divmod(len(rows), count)
+    for part, part_size in zip(np.split(rows, [larger * (size + 1)]), (size + 1, size)):
+        batches = part.reshape(-1, part_size, rows.shape[1])
+        for start in range(0, len(batches), _MASKS_PER_DRAW):
+            some = batches[start : start + _MASKS_PER_DRAW]
+            drawn = random.random((len(some), part_size, HIDDEN_UNITS[0])) >= DROPOUT
+            by_unit = np.ascontiguousarray(drawn.swapaxes(1, 2)) * (1 / (1 - DROPOUT))
+            yield from zip(some[:, :, :-1], some[:, :, -1], by_unit.swapaxes(1, 2))
+
+
+def _descend(start: np.ndarray, inputs: int, number: int, chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Pass ``number`` of Adam over one partition, whose last column is the label. The rate falls from pass to pass."""
-    matrices = [chunk.to_numpy() for chunk in chunks]
-    if not matrices:
+    values = np.frombuffer(b"".join(matrix for chunk in chunks for matrix in chunk["matrix"]))
+    if not len(values):
         return
     random = np.random.default_rng([SEED, number, TaskContext.get().partitionId()])
-    rows, rate = random.permutation(np.vstack(matrices)), LEARNING_RATE * (1 - number / PASSES)
+    rows, rate = random.permutation(values.reshape(-1, inputs + 1)), LEARNING_RATE * (1 - number / PASSES)
     parameters = start.copy()
-    layers = _layers(parameters, rows.shape[1] - 1)
-    momentum, energy = np.zeros_like(start), np.zeros_like(start)
-    for step, batch in enumerate(np.array_split(rows, math.ceil(len(rows) / BATCH_ROWS)), start=1):
-        kept = (random.random((len(batch), HIDDEN_UNITS[0])) >= DROPOUT) / (1 - DROPOUT)
-        gradient = _gradient(layers, batch[:, :-1], batch[:, -1], kept)
-        momentum += (1 - MOMENTUM_DECAY) * (gradient - momentum)
-        energy += (1 - ENERGY_DECAY) * (gradient**2 - energy)
-        deviation = np.sqrt(energy / (1 - ENERGY_DECAY**step)) + 1e-7
-        parameters -= rate * momentum / (1 - MOMENTUM_DECAY**step) / deviation
-        layers[0][:-1] *= 1 - rate * INPUT_DECAY
+    layers = _layers(parameters, inputs)
+    workspace, input_weights = cache(partial(_Workspace, layers)), layers[0][:-1]
+    # Adam's two means are kept as decaying sums, which leaves all their factors to one scalar per step.
+    momentum, energy, change = np.zeros((3, len(start)))
+    for step, (x, y, kept) in enumerate(_batches(rows, random), start=1):
+        gradient = _gradient(layers, x, y, kept, workspace(len(y)))
+        momentum *= MOMENTUM_DECAY
+        momentum += gradient
+        energy *= ENERGY_DECAY
+        energy += np.square(gradient, out=gradient)
+        to_deviation = math.sqrt((1 - ENERGY_DECAY) / (1 - ENERGY_DECAY**step))
+        np.sqrt(energy, out=change)
+        change += 1e-7 / to_deviation
+        np.divide(momentum, change, out=change)
+        change *= rate * (1 - MOMENTUM_DECAY) / (1 - MOMENTUM_DECAY**step) / to_deviation
+        parameters -= change
+        input_weights *= 1 - rate * INPUT_DECAY
+        if step % _STEPS_PER_FLUSH == 0:
+            for decaying in (parameters, momentum, energy):
+                decaying[np.abs(decaying) < _NEGLIGIBLE] = 0
     yield pd.DataFrame({"rows": [float(len(rows))], "parameters": [parameters]})
 
 
@@ -111,10 +171,11 @@ class DenseNetwork(SavedAsJson):
         columns = (f"{data.scaling[name].standardized(name)} AS {name}" for name in (*data.features, LABEL))
         average = Summarizer.mean(array_to_vector(F.col("parameters")), F.col("rows"))
         parameters = _initial_parameters(len(data.features))
-        with cached(data.shuffled_train(PARTITION_ROWS).selectExpr(*columns)) as matrix:
-            for number in range(PASSES):
-                descended = matrix.mapInPandas(partial(_descend, parameters, number), _DESCENT_SCHEMA)
-                parameters = descended.select(average).first()[0].toArray()
+        shuffled = data.shuffled_train(PARTITION_ROWS).selectExpr(*columns)
+        matrices = materialize(shuffled.mapInPandas(_packed, "matrix binary"))
+        for number in range(PASSES):
+            descended = matrices.mapInPandas(partial(_descend, parameters, len(data.features), number), _DESCENT_SCHEMA)
+            parameters = descended.select(average).first()[0].toArray()
         return cls(data.features, data.scaling, parameters.tolist())
 
     def predict(self, frame: DataFrame) -> DataFrame:
