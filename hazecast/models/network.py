@@ -8,7 +8,7 @@ thousand parameters leave the executors.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache, partial
+from functools import partial
 from itertools import pairwise
 from typing import ClassVar
 
@@ -67,39 +67,35 @@ def _forward(layers: list[np.ndarray], x: np.ndarray, kept: np.ndarray | float =
 
 
 class _Workspace:
-    """The buffers for batches of one size. Each input ends in a unit of ones, so one product also adds the bias."""
+    """A buffer for the gradient, and views of the weights and biases in it and in the layers."""
 
-    def __init__(self, layers: list[np.ndarray], rows: int):
+    def __init__(self, layers: list[np.ndarray]):
         self.gradient = np.zeros(sum(layer.size for layer in layers))
-        self.slopes = _layers(self.gradient, len(layers[0]) - 1)
-        self.weights = [layer[:-1] for layer in layers]
-        self.transposed = [layer.T for layer in layers]
-        # Units run along the first axis, which keeps them contiguous with or without the ones.
-        self.fed = [np.ones((len(layer), rows)) for layer in layers]
-        self.units = [fed[:-1] for fed in self.fed]
+        self.slopes = [(layer[:-1], layer[-1]) for layer in _layers(self.gradient, len(layers[0]) - 1)]
+        self.weights, self.biases = [layer[:-1] for layer in layers], [layer[-1] for layer in layers]
 
 
 def _gradient(
     layers: list[np.ndarray], x: np.ndarray, y: np.ndarray, kept: np.ndarray, space: _Workspace | None = None
 ) -> np.ndarray:
     """The flat gradient of the mean squared error. The next call with the same ``space`` overwrites it."""
-    space = space or _Workspace(layers, len(y))
-    (own, first, second), fed, slopes = space.units, space.fed, space.slopes
-    own[:] = x.T
-    space.transposed[0].dot(fed[0], first)
-    passing = kept.T * (first > 0.0)
+    space = space or _Workspace(layers)
+    weights, biases = space.weights, space.biases
+    first = x.dot(weights[0])
+    first += biases[0]
+    passing = kept * (first > 0.0)
     first *= passing
-    np.maximum(space.transposed[1].dot(fed[1], second), 0.0, out=second)
-    at_output = space.transposed[2].dot(fed[2])
-    at_output -= y
-    at_output *= 2 / len(y)
-    at_second = space.weights[2].dot(at_output)
+    second = first.dot(weights[1])
+    second += biases[1]
+    np.maximum(second, 0.0, out=second)
+    at_output = (second.dot(weights[2]) + biases[2] - y[:, None]) / (len(y) / 2)
+    at_second = at_output.dot(weights[2].T)
     at_second *= np.sign(second)
-    at_first = space.weights[1].dot(at_second)
+    at_first = at_second.dot(weights[1].T)
     at_first *= passing
-    fed[0].dot(at_first.T, slopes[0])
-    fed[1].dot(at_second.T, slopes[1])
-    fed[2].dot(at_output.T, slopes[2])
+    for fed, error, (of_weights, of_bias) in zip((x, first, second), (at_first, at_second, at_output), space.slopes):
+        fed.T.dot(error, of_weights)
+        np.add.reduce(error, 0, None, of_bias)
     return space.gradient
 
 
@@ -118,8 +114,7 @@ def _batches(rows: np.ndarray, random: np.random.Generator) -> Iterator[tuple[np
         for start in range(0, len(batches), _MASKS_PER_DRAW):
             some = batches[start : start + _MASKS_PER_DRAW]
             drawn = random.random((len(some), part_size, HIDDEN_UNITS[0])) >= DROPOUT
-            by_unit = np.ascontiguousarray(drawn.swapaxes(1, 2)) * (1 / (1 - DROPOUT))
-            yield from zip(some[:, :, :-1], some[:, :, -1], by_unit.swapaxes(1, 2))
+            yield from zip(some[:, :, :-1].copy(), some[:, :, -1], drawn * (1 / (1 - DROPOUT)))
 
 
 def _descend(start: np.ndarray, inputs: int, number: int, chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -131,21 +126,20 @@ def _descend(start: np.ndarray, inputs: int, number: int, chunks: Iterator[pd.Da
     rows, rate = random.permutation(values.reshape(-1, inputs + 1)), LEARNING_RATE * (1 - number / PASSES)
     parameters = start.copy()
     layers = _layers(parameters, inputs)
-    workspace, input_weights = cache(partial(_Workspace, layers)), layers[0][:-1]
-    # Adam's two means are kept as decaying sums, which leaves all their factors to one scalar per step.
+    workspace, input_weights = _Workspace(layers), layers[0][:-1]
     momentum, energy, change = np.zeros((3, len(start)))
     for step, (x, y, kept) in enumerate(_batches(rows, random), start=1):
-        gradient = _gradient(layers, x, y, kept, workspace(len(y)))
-        momentum *= MOMENTUM_DECAY
-        momentum += gradient
-        energy *= ENERGY_DECAY
-        energy += np.square(gradient, out=gradient)
-        to_deviation = math.sqrt((1 - ENERGY_DECAY) / (1 - ENERGY_DECAY**step))
-        np.sqrt(energy, out=change)
-        change += 1e-7 / to_deviation
-        np.divide(momentum, change, out=change)
-        change *= rate * (1 - MOMENTUM_DECAY) / (1 - MOMENTUM_DECAY**step) / to_deviation
-        parameters -= change
+        gradient = _gradient(layers, x, y, kept, workspace)
+        np.subtract(gradient, momentum, change)
+        momentum += np.multiply(change, 1 - MOMENTUM_DECAY, change)
+        np.subtract(np.square(gradient, change), energy, change)
+        energy += np.multiply(change, 1 - ENERGY_DECAY, change)
+        deviation = np.sqrt(np.divide(energy, 1 - ENERGY_DECAY**step, gradient), gradient)
+        deviation += 1e-7
+        np.multiply(momentum, rate, change)
+        if (warmed_up := 1 - MOMENTUM_DECAY**step) < 1:
+            change /= warmed_up
+        parameters -= np.divide(change, deviation, change)
         input_weights *= 1 - rate * INPUT_DECAY
         if step % _STEPS_PER_FLUSH == 0:
             for decaying in (parameters, momentum, energy):
