@@ -15,6 +15,7 @@ from hazecast.functions.series import series_lags, starting_series
 from hazecast.models.base import PREDICTION, Regressor
 from hazecast.models.linear import coefficient, linear_score
 from hazecast.models.ridge import Ridge
+from hazecast.models.trees import RandomForest
 from hazecast.operators.frames import summarize, with_columns
 from hazecast.operators.lags import recent_scores
 from hazecast.schemas import CALENDAR, LAGS, MEASUREMENTS
@@ -25,6 +26,8 @@ KNOWN_AHEAD = (*CONDITIONS, "forecast_horizon")
 MODEL_IDENTITY = ("entry_id", "model_version")
 LAG_WEIGHTS = {f"{name}_weight": coefficient(name) for name in LAGS}
 STEPS_PER_CHECKPOINT = 12
+# Each step between two checkpoints keeps a Python worker with its own copy of the forest.
+FOREST_STEPS_PER_CHECKPOINT = 3
 
 
 def roll_linear_models(inputs: DataFrame, history: DataFrame, models: DataFrame) -> DataFrame:
@@ -59,9 +62,10 @@ def _chained(inputs: DataFrame, history: DataFrame, model: Regressor) -> DataFra
     filled = with_columns(inputs, {name: f"coalesce({name}, 0)" for name in CONDITIONS})
     rolled = materialize(_packed(filled, history).selectExpr("*", "start AS series"))
     longest = rolled.selectExpr("coalesce(max(size(steps)), 0)").first()[0]
+    chain = FOREST_STEPS_PER_CHECKPOINT if isinstance(model, RandomForest) else STEPS_PER_CHECKPOINT
     for horizon in range(1, longest + 1):
         rolled = _advanced(rolled, model)
-        if horizon % STEPS_PER_CHECKPOINT == 0:
+        if horizon % chain == 0:
             rolled = materialize(rolled)
     return _unpacked(rolled)
 
