@@ -4,6 +4,12 @@ from hazecast.plans import runs
 from tests.training_support import scored_city, with_job_count
 
 
+def test_the_daily_training_takes_few_jobs(spark, tmp_path):
+    folder = scored_city(tmp_path, 130)
+    rows, jobs = with_job_count(spark, lambda: runs.model_training_job(spark, folder).collect())
+    assert len(rows) == 6 and 0 < jobs < 250
+
+
 def test_the_leak_free_training_takes_few_jobs(spark, tmp_path):
     folder = scored_city(tmp_path, 130)
     rows, jobs = with_job_count(spark, lambda: runs.leak_free_model_training_job(spark, folder).collect())
