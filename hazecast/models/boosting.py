@@ -1,7 +1,9 @@
 """Growing gradient-boosted trees from histograms that tasks count over blocks of one-byte bins.
 
 Each level of a tree takes one pass. Only the smaller side of a split is counted, as the other is what remains of their
-parent. The grown trees become a Spark ML model, which predicts inside the JVM.
+parent. A tree takes the same amount from all rows of a leaf, so the next root's histogram follows from the row counts
+of the leaves. The pass that counts those also counts the likely first split of the next tree, which saves a pass
+whenever the exact histogram confirms it. The grown trees become a Spark ML model, which predicts inside the JVM.
 """
 
 import json
@@ -16,10 +18,11 @@ from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import SparkSession
 
 from hazecast.models.binning import Block
-from hazecast.models.splits import NO_CUT, Region, best_splits, halves, rows_in
+from hazecast.models.splits import NO_CUT, Region, best_splits, halves, rows_in, tallies
 from hazecast.session import scratch_folder
 from hazecast.sinks.files import Folder
 
+# Once in so many rounds all residuals are brought up to date and counted, so that no rounding errors pile up.
 ROUNDS_PER_CACHE = 10
 # The histograms of more tasks than this are added up on the executors first.
 _DIRECT_SUMS = 64
@@ -33,6 +36,10 @@ _NODE_SCHEMA = """
 Tree = dict
 # The row counts and the sums of what the trees so far have missed, as an array by region, feature, those two, and bin.
 Histograms = Callable[[list[Tree], list[Region]], np.ndarray]
+# The same for the trees that have been grown when it is called.
+Count = Callable[[list[Region]], Iterable[np.ndarray]]
+# A node with its region and its histogram.
+Counted = tuple[Tree, Region, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -62,30 +69,33 @@ def grow_boosted_trees(blocks: RDD[Block], shape: BoostingShape) -> list[Tree]:
 
 
 class _Residuals:
-    """Cached blocks whose labels are reduced by the first ``applied`` trees. Each pass subtracts the newer ones itself.
+    """Cached blocks whose labels are reduced by the first ``applied`` trees.
 
-    Every cache is computed from the stored blocks, so the lineage doesn't grow with the rounds.
+    A pass subtracts the newer trees from the rows that it counts. One that counts all rows keeps them as the next
+    cache. A lost block is recomputed from the stored one, through the caches before it.
     """
 
     def __init__(self, blocks: RDD[Block], shape: BoostingShape):
-        self.blocks, self.shape = blocks.coalesce(blocks.context.defaultParallelism), shape
-        self._cache([])
+        self.shape, self.applied = shape, 0
+        self.cached = blocks.coalesce(blocks.context.defaultParallelism)
 
     def histograms(self, trees: list[Tree], regions: list[Region]) -> np.ndarray:
-        if len(trees) - self.applied >= ROUNDS_PER_CACHE:
-            self.release()
-            self._cache(trees)
-        counted = self.cached.map(partial(_reduced, self.shape, trees[self.applied :], self.applied)).map(
-            partial(_block_histograms, regions, self.shape.levels, not trees)
-        )
-        return counted.treeReduce(add) if counted.getNumPartitions() > _DIRECT_SUMS else counted.reduce(add)
+        if () not in regions:
+            return self._counted(trees, regions)
+        older = self.cached
+        reduced = older.map(partial(_reduced, self.shape, trees[self.applied :], self.applied))
+        self.cached, self.applied = reduced.persist(StorageLevel.MEMORY_AND_DISK_DESER), len(trees)
+        try:
+            return self._counted(trees, regions)
+        finally:
+            older.unpersist()
 
     def release(self) -> None:
         self.cached.unpersist()
 
-    def _cache(self, trees: list[Tree]) -> None:
-        reduced = self.blocks.map(partial(_reduced, self.shape, list(trees), 0))
-        self.cached, self.applied = reduced.persist(StorageLevel.MEMORY_AND_DISK_DESER), len(trees)
+    def _counted(self, trees: list[Tree], regions: list[Region]) -> np.ndarray:
+        counted = self.cached.map(partial(_block_histograms, self.shape, trees[self.applied :], self.applied, regions))
+        return counted.treeReduce(add) if counted.getNumPartitions() > _DIRECT_SUMS else counted.reduce(add)
 
 
 def _boost_block(shape: BoostingShape, block: Block) -> list[Tree]:
@@ -93,57 +103,100 @@ def _boost_block(shape: BoostingShape, block: Block) -> list[Tree]:
 
     def histograms(trees: list[Tree], regions: list[Region]) -> np.ndarray:
         nonlocal block, applied
-        block, applied = _reduced(shape, trees[applied:], applied, block), len(trees)
-        return _block_histograms(regions, shape.levels, not trees, block)
+        if len(trees) > applied:
+            block, applied = _reduced(shape, trees[applied:], applied, block), len(trees)
+        return _block_histograms(shape, [], applied, regions, block)
 
     return _boost(histograms, shape)
 
 
 def _boost(histograms: Histograms, shape: BoostingShape) -> list[Tree]:
-    trees, root = [], histograms([], [()])[0]
-    for _ in range(shape.rounds):
-        if trees:
-            root[:, 1] = histograms(trees, [()])[0, :, 1]
-        trees.append(_next_tree(root, partial(histograms, trees), shape))
+    trees, likely, known = [], [], {}
+
+    def count(regions: list[Region]) -> list[np.ndarray]:
+        if any(region not in known for region in regions):
+            wanted = [region for region in dict.fromkeys(regions + likely) if region not in known]
+            known.update(zip(wanted, histograms(trees, wanted)))
+        return [known[region] for region in regions]
+
+    (root,) = count([()])
+    for number in range(shape.rounds):
+        tree, lowest = _next_tree(root, count, shape)
+        trees.append(tree)
+        likely, known = _likely_regions(root, lowest, shape.weight(number), shape), {}
+        if number % ROUNDS_PER_CACHE == 0:
+            (root,) = count([()])
+        else:
+            root = _less(root, _one_level_down(lowest, count), shape.weight(number))
     return trees
 
 
-def _next_tree(root: np.ndarray, count: Callable[[list[Region]], np.ndarray], shape: BoostingShape) -> Tree:
+def _likely_regions(root: np.ndarray, lowest: list[Counted], weight: float, shape: BoostingShape) -> list[Region]:
+    """The smaller side of the next root's split, if each of the last splits were independent of all other features."""
+    leaves = [own for own in lowest if "sides" not in own[0]]
+    for node, region, histogram in lowest:
+        for right, side in enumerate(node.get("sides", [])):
+            share, feature = histogram * (side["rows"] / node["rows"]), node["feature"]
+            share[feature] = histogram[feature] * ((np.arange(shape.levels) > node["cut"]) == right)
+            leaves.append((side, region, share))
+    split = best_splits(_less(root, leaves, weight)[:, :, None], shape.leaf_rows)
+    if split.cut.item() == NO_CUT:
+        return []
+    return [halves((), split.feature.item(), split.cut.item())[split.rows.argmin()]]
+
+
+def _next_tree(root: np.ndarray, count: Count, shape: BoostingShape) -> tuple[Tree, list[Counted]]:
+    """The tree, and its lowest nodes that have a histogram. Every row is in one of them."""
     rows, total = root[0].sum(axis=1).tolist()
     tree = {"rows": rows, "mean": total / rows}
     frontier = [(tree, (), root)]
-    for level in range(1, shape.depth + 1):
+    for level in range(shape.depth):
+        if level:
+            frontier = _one_level_down(frontier, count)
         splits = best_splits(np.stack([histogram for *_, histogram in frontier], axis=2), shape.leaf_rows)
-        families = []
-        for (node, region, histogram), feature, cut, gain, sizes, means in zip(frontier, *(s.tolist() for s in splits)):
+        for (node, *_), feature, cut, gain, sizes, means in zip(frontier, *(part.tolist() for part in splits)):
             if cut != NO_CUT:
                 sides = [{"rows": size, "mean": mean} for size, mean in zip(sizes, means)]
                 node.update(feature=feature, cut=cut, gain=gain, sides=sides)
-                by_size = sorted(zip(sides, halves(region, feature, cut)), key=lambda side: side[0]["rows"])
-                families.append((*by_size, histogram))
-        if level == shape.depth or not families:
-            break
-        frontier = []
+    return tree, frontier
+
+
+def _one_level_down(frontier: list[Counted], count: Count) -> list[Counted]:
+    """The two sides of each node that is split, and the other nodes as they are."""
+    below = [own for own in frontier if "sides" not in own[0]]
+    families = [(*_by_size(node, region), histogram) for node, region, histogram in frontier if "sides" in node]
+    if families:
         for (smaller, larger, parent), counted in zip(families, count([region for (_, region), *_ in families])):
             rest = parent - counted
             # An empty bin must not keep the rounding error of the subtraction.
-            frontier += [(*smaller, counted), (*larger, rest * (rest[:, :1] > 0))]
-    return tree
-
-
-def _block_histograms(regions: list[Region], levels: int, count_root: bool, block: Block) -> np.ndarray:
-    """The root's row counts are the same in every round, so they are left at 0 unless ``count_root`` is true."""
-    _, bins, residuals = block
-    histograms = np.zeros((len(regions), len(bins), 2, levels))
-    for region, by_feature in zip(regions, histograms):
-        inside = rows_in(region, bins) if region else None
-        own_bins, own_residuals = (bins.take(inside, axis=1), residuals.take(inside)) if region else (bins, residuals)
-        for own, (counts, sums) in zip(own_bins, by_feature):
-            places = own.astype(np.intp)
-            sums += np.bincount(places, own_residuals, levels)
-            if region or count_root:
-                counts += np.bincount(places, minlength=levels)
-    return histograms
+            below += [(*smaller, counted), (*larger, rest * (rest[:, :1] > 0))]
+    return below
+
+
+def _by_size(node: Tree, region: Region) -> list[tuple[Tree, Region]]:
+    return sorted(zip(node["sides"], halves(region, node["feature"], node["cut"])), key=lambda side: side[0]["rows"])
+
+
+def _less(root: np.ndarray, leaves: list[Counted], weight: float) -> np.ndarray:
+    """The histogram of all rows once a tree with these leaves is subtracted. Only the leaves' row counts are used."""
+    reduced = root.copy()
+    reduced[:, 1] -= weight * sum(leaf["mean"] * histogram[:, 0] for leaf, _, histogram in leaves)
+    return reduced
+
+
+def _block_histograms(
+    shape: BoostingShape, trees: list[Tree], first_round: int, regions: list[Region], block: Block
+) -> np.ndarray:
+    """The histograms of ``regions``. ``trees`` are yet to be subtracted, which is done for the counted rows alone."""
+    first, bins, residuals = block
+    members = [rows_in(region, bins) for region in regions]
+    inside, starts = np.concatenate(members), np.repeat(np.arange(len(regions)) * shape.levels, list(map(len, members)))
+    _, bins, residuals = _reduced(shape, trees, first_round, (first, bins.take(inside, axis=1), residuals.take(inside)))
+    histograms, paired = np.zeros((len(bins), len(regions) * shape.levels), complex), tallies(residuals)
+    for own, cells in zip(bins, histograms):
+        np.add.at(cells, starts + own, paired)
+    by_region = histograms.reshape(len(bins), len(regions), shape.levels).swapaxes(0, 1)
+    return np.stack([by_region.real, by_region.imag], axis=2)
 
 
 def _reduced(shape: BoostingShape, trees: Iterable[Tree], first_round: int, block: Block) -> Block:
