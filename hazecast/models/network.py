@@ -3,13 +3,17 @@
 In each pass every partition starts from the same parameters and runs Adam over its own rows; Spark then averages the
 results (McDonald, Hall and Mann, "Distributed Training Strategies for the Structured Perceptron", 2010). Only the few
 thousand parameters leave the executors.
+
+A step on one small batch is mostly the overhead of its calls. So a task takes several partitions and stacks their
+steps, which changes none of their arithmetic.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import batched, groupby, pairwise
+from operator import itemgetter
 from typing import ClassVar
 
 import numpy as np
@@ -35,19 +39,23 @@ ENERGY_DECAY = 0.999
 INPUT_DECAY = 1.0
 MIN_TRAIN_ROWS = 96
 PARTITION_ROWS = 50_000
+STACKED_PARTITIONS = 6
 
-_DESCENT_SCHEMA = "rows double, parameters array<double>"
+_DESCENT_SCHEMA = "part int, rows double, parameters array<double>"
 _MASKS_PER_DRAW = 32
 # The weights and momentum of idle units decay towards subnormal numbers, with which processors are many times slower.
 _NEGLIGIBLE = 1e-60
 _STEPS_PER_FLUSH = 128
 
+# Features, labels and the dropout mask.
+Batch = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 def _layers(parameters: np.ndarray, inputs: int) -> list[np.ndarray]:
     """Views of the flat parameters: one matrix per layer, whose last row is the bias."""
     shapes = [(fan_in + 1, fan_out) for fan_in, fan_out in pairwise((inputs, *HIDDEN_UNITS, 1))]
-    pieces = np.split(parameters, np.cumsum([math.prod(shape) for shape in shapes])[:-1])
-    return [piece.reshape(shape) for piece, shape in zip(pieces, shapes)]
+    pieces = np.split(parameters, np.cumsum([math.prod(shape) for shape in shapes])[:-1], axis=-1)
+    return [piece.reshape(parameters.shape[:-1] + shape) for piece, shape in zip(pieces, shapes)]
 
 
 def _initial_parameters(inputs: int) -> np.ndarray:
@@ -70,65 +78,97 @@ class _Workspace:
     """A buffer for the gradient, and views of the weights and biases in it and in the layers."""
 
     def __init__(self, layers: list[np.ndarray]):
-        self.gradient = np.zeros(sum(layer.size for layer in layers))
-        self.slopes = [(layer[:-1], layer[-1]) for layer in _layers(self.gradient, len(layers[0]) - 1)]
-        self.weights, self.biases = [layer[:-1] for layer in layers], [layer[-1] for layer in layers]
+        *stack, fan_in, _ = layers[0].shape
+        self.gradient = np.zeros((*stack, sum(math.prod(layer.shape[-2:]) for layer in layers)))
+        self.slopes = [(layer[..., :-1, :], layer[..., -1, :]) for layer in _layers(self.gradient, fan_in - 1)]
+        self.weights, self.biases = [layer[..., :-1, :] for layer in layers], [layer[..., -1:, :] for layer in layers]
 
 
 def _gradient(
     layers: list[np.ndarray], x: np.ndarray, y: np.ndarray, kept: np.ndarray, space: _Workspace | None = None
 ) -> np.ndarray:
-    """The flat gradient of the mean squared error. The next call with the same ``space`` overwrites it."""
+    """The flat gradient of the mean squared error. The next call with the same ``space`` overwrites it.
+
+    All arrays may have a leading axis of stacked networks.
+    """
     space = space or _Workspace(layers)
     weights, biases = space.weights, space.biases
-    first = x.dot(weights[0])
+    first = x @ weights[0]
     first += biases[0]
     passing = kept * (first > 0.0)
     first *= passing
-    second = first.dot(weights[1])
+    second = first @ weights[1]
     second += biases[1]
     np.maximum(second, 0.0, out=second)
-    at_output = (second.dot(weights[2]) + biases[2] - y[:, None]) / (len(y) / 2)
-    at_second = at_output.dot(weights[2].T)
-    at_second *= np.sign(second)
-    at_first = at_second.dot(weights[1].T)
+    at_output = (second @ weights[2] + biases[2] - y[..., None]) / (y.shape[-1] / 2)
+    at_second = at_output * weights[2].swapaxes(-1, -2)
+    at_second *= second > 0.0
+    at_first = at_second @ weights[1].swapaxes(-1, -2)
     at_first *= passing
     for fed, error, (of_weights, of_bias) in zip((x, first, second), (at_first, at_second, at_output), space.slopes):
-        fed.T.dot(error, of_weights)
-        np.add.reduce(error, 0, None, of_bias)
+        np.matmul(fed.swapaxes(-1, -2), error, of_weights)
+        np.add.reduce(error, -2, None, of_bias)
     return space.gradient
 
 
 def _packed(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Rows as the bytes of matrices, which every pass can hand to Python without converting each value again."""
     for chunk in chunks:
-        yield pd.DataFrame({"matrix": [chunk.to_numpy(float).tobytes()]})
+        yield pd.DataFrame({"part": [TaskContext.get().partitionId()], "matrix": [chunk.to_numpy(float).tobytes()]})
+
+
+class _Partition:
+    """A partition's rows in pass ``number``, in batches whose sizes differ by at most 1, the larger ones first."""
+
+    def __init__(self, part: int, rows: np.ndarray, number: int):
+        self.part, self.rows, self.random = part, len(rows), np.random.default_rng([SEED, number, part])
+        count = math.ceil(len(rows) / BATCH_ROWS)
+        size, larger = divmod(len(rows), count)
+        self.unseen, self.sizes = self.random.permutation(rows), [size + 1] * larger + [size] * (count - larger)
+
+    def take(self, count: int, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The next ``count`` batches, and the units that dropout keeps in them."""
+        some, self.unseen = np.split(self.unseen, [count * size])
+        return some.reshape(count, size, -1), self.random.random((count, size, HIDDEN_UNITS[0])) >= DROPOUT
+
+
+def _partitions(inputs: int, number: int, chunks: Iterator[pd.DataFrame]) -> Iterator[_Partition]:
+    matrices = (pair for chunk in chunks for pair in zip(chunk["part"], chunk["matrix"]) if pair[1])
+    for part, own in groupby(matrices, itemgetter(0)):
+        yield _Partition(part, np.frombuffer(b"".join(matrix for _, matrix in own)).reshape(-1, inputs + 1), number)
 
 
-def _batches(rows: np.ndarray, random: np.random.Generator) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """The features, labels and dropout mask of batches whose sizes differ by at most 1, the larger ones first."""
-    count = math.ceil(len(rows) / BATCH_ROWS)
-    size, larger = divmod(len(rows), count)
-    for part, part_size in zip(np.split(rows, [larger * (size + 1)]), (size + 1, size)):
-        batches = part.reshape(-1, part_size, rows.shape[1])
-        for start in range(0, len(batches), _MASKS_PER_DRAW):
-            some = batches[start : start + _MASKS_PER_DRAW]
-            drawn = random.random((len(some), part_size, HIDDEN_UNITS[0])) >= DROPOUT
-            yield from zip(some[:, :, :-1].copy(), some[:, :, -1], drawn * (1 / (1 - DROPOUT)))
+def _batches(partitions: Iterable[_Partition], sizes: list[int]) -> Iterator[Batch]:
+    """The next batches of all ``partitions``, which have these sizes, stacked."""
+    for size, equal in groupby(sizes):
+        for some in batched(equal, _MASKS_PER_DRAW):
+            taken = (partition.take(len(some), size) for partition in partitions)
+            rows, drawn = (np.stack(own, axis=1) for own in zip(*taken))
+            yield from zip(rows[..., :-1].copy(), rows[..., -1], drawn * (1 / (1 - DROPOUT)))
 
 
 def _descend(start: np.ndarray, inputs: int, number: int, chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pass ``number`` of Adam over one partition, whose last column is the label. The rate falls from pass to pass."""
-    values = np.frombuffer(b"".join(matrix for chunk in chunks for matrix in chunk["matrix"]))
-    if not len(values):
-        return
-    random = np.random.default_rng([SEED, number, TaskContext.get().partitionId()])
-    rows, rate = random.permutation(values.reshape(-1, inputs + 1)), LEARNING_RATE * (1 - number / PASSES)
-    parameters = start.copy()
-    layers = _layers(parameters, inputs)
-    workspace, input_weights = _Workspace(layers), layers[0][:-1]
-    momentum, energy, change = np.zeros((3, len(start)))
-    for step, (x, y, kept) in enumerate(_batches(rows, random), start=1):
+    """Pass ``number`` of Adam over each partition, whose last column is the label. The rate falls from pass to pass.
+
+    Partitions advance together as long as all have full batches, and then each finishes alone.
+    """
+    rate = LEARNING_RATE * (1 - number / PASSES)
+    for stack in batched(_partitions(inputs, number, chunks), STACKED_PARTITIONS):
+        state, together = np.zeros((3, len(stack), len(start))), min(own.sizes.count(BATCH_ROWS) for own in stack)
+        state[0] = start
+        _adam(state, inputs, rate, enumerate(_batches(stack, [BATCH_ROWS] * together), start=1))
+        for place, own in enumerate(stack):
+            rest = enumerate(_batches([own], own.sizes[together:]), start=together + 1)
+            _adam(state[:, place : place + 1], inputs, rate, rest)
+            yield pd.DataFrame({"part": [own.part], "rows": [float(own.rows)], "parameters": [state[0, place]]})
+
+
+def _adam(state: np.ndarray, inputs: int, rate: float, steps: Iterable[tuple[int, Batch]]) -> None:
+    """Take numbered steps, which update the parameters, momentum and energy of the stacked networks in ``state``."""
+    parameters, momentum, energy = state
+    layers, change = _layers(parameters, inputs), np.zeros_like(parameters)
+    workspace, input_weights = _Workspace(layers), layers[0][:, :-1]
+    for step, (x, y, kept) in steps:
         gradient = _gradient(layers, x, y, kept, workspace)
         np.subtract(gradient, momentum, change)
         momentum += np.multiply(change, 1 - MOMENTUM_DECAY, change)
@@ -144,7 +184,6 @@ def _descend(start: np.ndarray, inputs: int, number: int, chunks: Iterator[pd.Da
         if step % _STEPS_PER_FLUSH == 0:
             for decaying in (parameters, momentum, energy):
                 decaying[np.abs(decaying) < _NEGLIGIBLE] = 0
-    yield pd.DataFrame({"rows": [float(len(rows))], "parameters": [parameters]})
 
 
 @dataclass(frozen=True)
@@ -166,10 +205,13 @@ class DenseNetwork(SavedAsJson):
         average = Summarizer.mean(array_to_vector(F.col("parameters")), F.col("rows"))
         parameters = _initial_parameters(len(data.features))
         shuffled = data.shuffled_train(PARTITION_ROWS).selectExpr(*columns)
-        matrices = materialize(shuffled.mapInPandas(_packed, "matrix binary"))
+        packed = materialize(shuffled.mapInPandas(_packed, "part int, matrix binary"))
+        parts, matrices = packed.rdd.getNumPartitions(), packed.coalesce(packed.rdd.context.defaultParallelism)
         for number in range(PASSES):
             descended = matrices.mapInPandas(partial(_descend, parameters, len(data.features), number), _DESCENT_SCHEMA)
-            parameters = descended.select(average).first()[0].toArray()
+            # Apart again, the results are averaged in an order that doesn't depend on the number of cores.
+            apart = descended.repartitionById(parts, "part") if parts > 1 else descended
+            parameters = apart.select(average).first()[0].toArray()
         return cls(data.features, data.scaling, parameters.tolist())
 
     def predict(self, frame: DataFrame) -> DataFrame:

@@ -28,3 +28,17 @@ def test_a_pass_over_packed_rows_equals_plain_adam(size):
         layers[0][:-1] *= 1 - rate
     assert found["rows"][0] == size
     np.testing.assert_allclose(found["parameters"][0], parameters, atol=1e-10)
+
+
+def test_stacked_partitions_take_fewer_steps_and_keep_every_bit():
+    random, start = np.random.default_rng(0), network._initial_parameters(4)
+    chunks = [
+        pd.DataFrame({"part": [part], "matrix": [random.normal(size=(size, 5)).tobytes()]})
+        for part, size in enumerate([2101, 2080, 2150, 2099, 2111, 2200, 7, 40])
+    ]
+    alone = pd.concat(found for chunk in chunks for found in network._descend(start, 4, 5, [chunk]))
+    with mock.patch.object(network, "_gradient", wraps=network._gradient) as gradient:
+        stacked = pd.concat(network._descend(start, 4, 5, chunks))
+    assert gradient.call_count < 250
+    for name in ("part", "rows", "parameters"):
+        np.testing.assert_array_equal(stacked[name].tolist(), alone[name].tolist())
